@@ -1,0 +1,38 @@
+"""Replaying a stored table as a stream, to backfill a streaming job."""
+
+from __future__ import annotations
+
+import math
+import time
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.session import task_slots
+from shelfwise.sources.files import Files
+from shelfwise.sources.outputs import Table
+
+ROWS_PER_FILE = 2_000_000
+
+
+def replay(rows: DataFrame, arrival: str, landing: Table, batches: int = 3) -> DataFrame:
+    """Stream ``rows``, unchanged and in order of ``arrival``, in at least ``batches`` micro-batches.
+
+    The rows are cut into files in ``landing`` once, so a restarted query finds the files its checkpoint names.
+    """
+    spark = rows.sparkSession
+
+    def deliveries() -> DataFrame:
+        n_files = batches * max(1, math.ceil(rows.count() / batches / ROWS_PER_FILE))
+        numbered = rows.withColumn("copy", F.monotonically_increasing_id())
+        return numbered.repartitionByRange(n_files, arrival, "copy").drop("copy")
+
+    landing.write_once(0, deliveries)
+    folder = landing.versions()[0]
+    files = Files(spark)
+    parts = files.matching(folder, "part-*")
+    # The file source takes the oldest files first.
+    for stamp, part in enumerate(parts, int(time.time()) * 1000 - len(parts)):
+        files.set_modified(part, stamp)
+    per_batch = max(1, min(len(parts) // batches, task_slots(spark)))
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
