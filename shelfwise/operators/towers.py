@@ -128,7 +128,7 @@ def fit_towers(
     spark = feedback.sparkSession
     (pairs, n_shards), scaled_behaviour, scaled_sales = concurrently(
         spark,
-        partial(_deal_into_shards, feedback, settings),
+        partial(deal_into_shards, feedback, settings),
         partial(_rescaled, behaviour, "customer"),
         partial(_rescaled, sales, "article"),
     )
@@ -165,7 +165,7 @@ def _rescaled(table: DataFrame, tower: str) -> DataFrame:
     return logs.withColumns({name: scaling.z_score(name) for name in names})
 
 
-def _deal_into_shards(feedback: DataFrame, settings: TowerSettings) -> tuple[DataFrame, int]:
+def deal_into_shards(feedback: DataFrame, settings: TowerSettings) -> tuple[DataFrame, int]:
     """Rows (tile, customer_idx, article_idx, n), and the number of shards.
 
     Most customers stay in one shard, so their embedding travels once. A heavy buyer's purchases, repeats

@@ -56,6 +56,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Model parameters or other few local rows as a single-partition table that needs no Python task to read."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
-    return spark.createDataFrame(table).coalesce(1)
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)

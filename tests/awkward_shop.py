@@ -10,12 +10,12 @@ NAN, INFINITY = float("nan"), float("inf")
 AS_OF = datetime(2020, 9, 8)
 
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_IDS = ["", " ", "007", "7", "all", "A", "a", "a,b", "～", "\U0001f600"]
+ODD_IDS = ["", " ", "007", "7", "all", "A", "a", "a,b", "\uff5e", "\U0001f600"]
 ARTICLES = [*ODD_IDS, *[f"{number:04d}" for number in range(110)]]
 CUSTOMERS = [*ODD_IDS, *[f"c{number}" for number in range(50)]]
 AGES = [None, NAN, -3.0, 0.0, 0.5, 25.0, 25.5, 35.0, 35.0001, 55.0001, 100.0, 100.5, 19.0, 31.0, 40.0]
 TYPES = [None, "", "unknown", "unk", "T-shirt", "t-shirt ", "Dress", "Dress dress", "Café apron", "藍染 wrap", "x"]
-COLOURS = [None, "", "Black", "BLACK", "Écru", "Pale blue", "No_2 ½½"]
+COLOURS = [None, "", "Black", "BLACK", "Écru", "Pale\xa0blue", "No_2 ½½"]
 SECTIONS = [None, "", "Basics", "basics", "Große Linie", "Black label"]
 
 
@@ -78,7 +78,7 @@ def _export_lines() -> list[tuple]:
             *["2020-09-23,c1,007"] * 2,
             '"2020-09-23 23:59:59","c ""1""","a,b"',
             '2020-02-29, c1 ,"two\nlines"',
-            "2020-09-23, #\\,\x00￿",
+            "2020-09-23,\u2028#\\,\x00\uffff",
             *[f"{day},c1,7" for day in ("2021-02-29", "2020-9-3", "2020-09-23 24:00:00", "2020-09-23T10:00:00", "")],
             *[f"{day},c1,7" for day in (" 2020-09-23", "２０２０-09-23", "0000-01-01", "1582-10-10", '"2020-09-23\n"')],
             *["2020-09-23,,7", '2020-09-23,c1,""', "soon,,", ",,", " ", "2020-09-23,c1", "2020-09-23,c1,7,"],

@@ -26,6 +26,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps every shuffle partition apart, so that tiny tables are spread over several tasks as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Maps the name of a sample data set, such as ``sf0.01``, to its folder."""

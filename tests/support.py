@@ -34,8 +34,8 @@ def write_tables(folder, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def read_rows(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+def table_of(rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows)
 
 
 def stated(data_dir: str, name: str, **replaced: pa.Table) -> list[dict]:
