@@ -1,18 +1,31 @@
-"""Collaborative filtering by implicit-feedback alternating least squares (Hu, Koren and Volinsky, 2008)."""
+"""Collaborative filtering by implicit-feedback alternating least squares (Hu, Koren and Volinsky, 2008).
+
+MLlib does the fitting. It solves for an id inside one task, which must hold the factors of everything
+that id is paired with: too much for an article that most customers bought. Such a crowded id is fitted
+as several stand-ins that share its pairs, and is afterwards solved for as a whole from distributed sums.
+"""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import from_matrix, to_matrix
+from shelfwise.operators.ordering import collect_bounded
+from shelfwise.operators.tiles import block_of
 from shelfwise.session import task_slots
 from shelfwise.settings import AlsSettings
 from shelfwise.sources.workspace import materialize
 
-BLOCK_PAIRS = 2_000_000
+BLOCK_PAIRS = 1_000_000
+CROWDED_PAIRS = 500_000
+CHUNK_FACTORS = 50_000
+OTHER = {"article": "customer", "customer": "article"}
 
 
 def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -21,6 +34,11 @@ def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) ->
     n_pairs = ratings.count()
     if not n_pairs:
         return index.select("entity", "entity_id", F.array().cast("array<float>").alias("factors"))
+
+    crowded = _crowded_ids(ratings) if n_pairs > CROWDED_PAIRS else {}
+    spread = ratings
+    for entity, ids in crowded.items():
+        spread = _with_stand_ins(spread, entity, ids)
     blocks = max(task_slots(ratings.sparkSession), math.ceil(n_pairs / BLOCK_PAIRS))
     model = ALS(
         userCol="customer_idx",
@@ -35,9 +53,68 @@ def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) ->
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         checkpointInterval=5,
-    ).fit(ratings)
-    factors = model.userFactors.withColumn("entity", F.lit("customer")).unionByName(
-        model.itemFactors.withColumn("entity", F.lit("article"))
+    ).fit(spread)
+
+    fitted = {"customer": model.userFactors, "article": model.itemFactors}
+    factors = {
+        entity: rows.where(F.col("id") >= 0).select(F.col("id").cast("long"), "features").toDF("idx", "factors")
+        for entity, rows in fitted.items()
+    }
+    for entity, ids in crowded.items():
+        own = ratings.select(f"{entity}_idx", f"{OTHER[entity]}_idx", "confidence").toDF("idx", "partner", "confidence")
+        solved = materialize(_solve(own, ids, factors[OTHER[entity]].toDF("partner", "factors"), settings))
+        factors[entity] = factors[entity].join(ids, "idx", "left_anti").unionByName(solved)
+    customers, articles = (rows.withColumn("entity", F.lit(entity)) for entity, rows in factors.items())
+    return index.join(customers.unionByName(articles), ["entity", "idx"]).select("entity", "entity_id", "factors")
+
+
+def _crowded_ids(ratings: DataFrame) -> dict[str, DataFrame]:
+    """Rows (idx, n_pairs) for each entity that has crowded ids."""
+    sizes = {entity: ratings.groupBy(f"{entity}_idx").count().toDF("idx", "n_pairs") for entity in OTHER}
+    crowded = {entity: materialize(rows.where(F.col("n_pairs") > CROWDED_PAIRS)) for entity, rows in sizes.items()}
+    return {entity: rows for entity, rows in crowded.items() if not rows.isEmpty()}
+
+
+def _with_stand_ins(ratings: DataFrame, entity: str, crowded: DataFrame) -> DataFrame:
+    """Deal each crowded id's pairs to its own run of negative ids."""
+    own, needed = f"{entity}_idx", F.ceil(F.col("n_pairs") / CROWDED_PAIRS)
+    # This window sees one row per CROWDED_PAIRS pairs at most.
+    runs = crowded.select("idx", needed, -F.sum(needed).over(Window.orderBy("idx"))).toDF(own, "stand_ins", "first")
+    stand_in = F.col("first") + block_of(f"{OTHER[entity]}_idx", F.col("stand_ins"))
+    return ratings.join(runs, own, "left").withColumn(own, F.coalesce(stand_in, own)).select(*ratings.columns)
+
+
+def _solve(ratings: DataFrame, ids: DataFrame, partners: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The least-squares factors of ``ids`` given their partners' factors, under MLlib's objective."""
+    width, extra = settings.factors, settings.alpha * F.col("confidence")
+    constants = {"idx": 0, "n_pairs": partners.count(), "weight": 1.0, "target": 0.0}
+    over_all = _normal_equations(partners.withColumns({name: F.lit(value) for name, value in constants.items()}))
+    unbought = [total for _, total in sorted(collect_bounded(over_all.select("cell", "total"), width**2 + width, "sums"))]
+
+    def solve(sums: pa.Table) -> pa.Table:
+        system = (sums.sort_by("cell")["total"].to_numpy() + unbought).reshape(width, width + 1)
+        ridge = settings.regularization * sums["n_pairs"][0].as_py() * np.eye(width)
+        solution = np.linalg.solve(system[:, :-1] + ridge, system[:, -1])
+        return pa.table({"idx": sums["idx"][:1], "factors": from_matrix(solution[None].astype(np.float32))})
+
+    bought = ratings.join(ids, "idx").join(partners, "partner").withColumns({"weight": extra, "target": 1 + extra})
+    return _normal_equations(bought).groupBy("idx").applyInArrow(solve, "idx long, factors array<float>")
+
+
+def _normal_equations(rows: DataFrame) -> DataFrame:
+    """Per ``idx``, the cells of the matrix [sum of weight * y * y' | sum of target * y] over its partners' factors y."""
+
+    def chunk_sums(chunk: pa.Table) -> pa.Table:
+        factors, weight, target = to_matrix(chunk["factors"]), chunk["weight"].to_numpy(), chunk["target"].to_numpy()
+        sums = factors.T @ np.column_stack([factors * weight[:, None], target])
+        keys = {name: chunk[name][:1].cast(pa.int64()) for name in ("idx", "n_pairs")}
+        return pa.table({**keys, "sums": from_matrix(sums.reshape(1, -1))})
+
+    return (
+        rows.withColumn("chunk", block_of("partner", F.ceil(F.col("n_pairs") / CHUNK_FACTORS)))
+        .groupBy("idx", "chunk")
+        .applyInArrow(chunk_sums, "idx long, n_pairs long, sums array<double>")
+        .select("idx", "n_pairs", F.posexplode("sums").alias("cell", "part"))
+        .groupBy("idx", "n_pairs", "cell")
+        .agg(F.sum("part").alias("total"))
     )
-    factors = factors.select("entity", F.col("id").cast("long").alias("idx"), F.col("features").alias("factors"))
-    return index.join(factors, ["entity", "idx"]).select("entity", "entity_id", "factors")

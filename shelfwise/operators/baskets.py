@@ -16,16 +16,13 @@ BLOCK_ARTICLES = 256
 def article_pairs(items: DataFrame, basket: list[str]) -> DataFrame:
     """Each pair of a basket's articles once, as structs ``a`` and ``b`` of the item columns, lower id first.
 
-    ``items`` has one row per basket and ``article_id``. The pairs are the result, so none can be skipped;
-    instead a large basket is cut into blocks, and every two of its blocks make a separate piece of work.
+    Repeated rows of ``items`` count once. The pairs are the result, so none can be skipped; instead a large
+    basket is cut into blocks, and every two of its blocks make a separate piece of work.
     """
     item = F.struct("article_id", *[name for name in items.columns if name not in (*basket, "article_id")])
-    contents = F.collect_list(item).alias("items")
-    large = (
-        items.groupBy(*basket)
-        .agg(F.ceil(F.count("*") / BLOCK_ARTICLES).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
+    contents = F.collect_set(item).alias("items")
+    rough_size = F.approx_count_distinct("article_id", 0.2)
+    large = items.groupBy(*basket).agg(F.ceil(rough_size / BLOCK_ARTICLES).alias("blocks")).where("blocks > 1")
     if large.isEmpty():
         pairs = _within(items.groupBy(*basket).agg(contents))
     else:
@@ -63,7 +60,7 @@ def by_pair(pairs: DataFrame):
 
 def shared_baskets(purchases: DataFrame) -> DataFrame:
     """For each pair of articles, the number of ``baskets`` (one customer, one day) that hold both."""
-    items = purchases.select(*BASKET, "article_id").distinct()
+    items = purchases.select(*BASKET, "article_id")
     return by_pair(article_pairs(items, BASKET)).agg(F.count("*").alias("baskets"))
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.age import lookup_group
 from shelfwise.operators.content import content_candidates
+from shelfwise.operators.history import History
 from shelfwise.operators.ordering import position
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.session import wide_partitions
@@ -24,14 +23,13 @@ def with_lookup_group(customers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def cold_lists(
-    audience: DataFrame, history: DataFrame, neighbors: DataFrame, popular: PopularLists, settings: Settings
+    audience: DataFrame, history: History, neighbors: DataFrame, popular: PopularLists, settings: Settings
 ) -> DataFrame:
     """The :func:`blend` for cold customers, with content candidates from their few purchases."""
-    content, warm_from = settings.content, settings.lists.warm_from
-    own_history = history.join(audience.select("customer_id"), "customer_id", "left_semi")
+    own, warm_from = history.of(audience), settings.lists.warm_from
     # A long list may use every neighbour of those purchases.
-    uncut = replace(content, candidates=content.neighbors * min(warm_from, content.recent_purchases))
-    return blend(audience, content_candidates(own_history, neighbors, uncut), popular, warm_from)
+    similar = content_candidates(own.latest, own.bought, neighbors, settings.content.neighbors * warm_from)
+    return blend(audience, similar, popular, warm_from)
 
 
 def blend(audience: DataFrame, content: DataFrame, popular: PopularLists, warm_from: int) -> DataFrame:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import best_first, ratio
 from shelfwise.functions.text import terms
 from shelfwise.operators.features import ATTRIBUTES
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE
+from shelfwise.operators.interactions import CUSTOMER_ARTICLE, PURCHASE
 from shelfwise.operators.ordering import ordered_list, top_k
 from shelfwise.operators.sparse_search import sparse_top_k
-from shelfwise.session import wide_partitions
-from shelfwise.settings import ContentSettings
 from shelfwise.sources.workspace import materialize
 
 MAX_BROADCAST_TERMS = 100_000
@@ -90,23 +88,22 @@ def neighbor_rows(neighbors: DataFrame) -> DataFrame:
     )
 
 
-def content_candidates(history: DataFrame, neighbors: DataFrame, settings: ContentSettings) -> DataFrame:
-    """Rows (customer_id, rank, article_id, score): unbought neighbours of a customer's latest purchases.
+def latest_purchases(purchases: DataFrame, n: int) -> DataFrame:
+    """Rows (customer_id, article_id, weight) for each customer's last ``n`` purchases.
 
-    The latest purchase weighs 1 and the earliest one considered 1/e. A sole purchase weighs 1/e.
+    The latest weighs 1 and the earliest of them 1/e. A sole purchase weighs 1/e.
     """
-    newest_first = [F.desc("t_dat"), F.desc("article_id")]
-    latest = top_k(history.select(*CUSTOMER_ARTICLE, "t_dat"), ["customer_id"], newest_first, settings.recent_purchases)
+    latest = top_k(purchases.select(*PURCHASE), ["customer_id"], [F.desc("t_dat"), F.desc("article_id")], n)
     considered = F.count("*").over(Window.partitionBy("customer_id"))
-    weight = F.exp(ratio(considered - F.col("rank"), considered - 1) - 1)
-    votes = (
-        latest.withColumn("weight", weight)
-        .join(neighbors, "article_id")
-        .repartition(wide_partitions(history.sparkSession), "customer_id")
-        .select("customer_id", "weight", F.inline(F.slice("neighbors", 1, settings.neighbors)))
-        .groupBy(*CUSTOMER_ARTICLE)
-        .agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
-        .join(history.select(*CUSTOMER_ARTICLE).distinct(), CUSTOMER_ARTICLE, "left_anti")
-    )
-    best = top_k(votes, ["customer_id"], best_first("score", "article_id"), settings.candidates)
-    return best.select("customer_id", "rank", "article_id", "score")
+    return latest.select(*CUSTOMER_ARTICLE, F.exp(ratio(considered - F.col("rank"), considered - 1) - 1).alias("weight"))
+
+
+def content_candidates(latest: DataFrame, bought: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+    """Rows (customer_id, rank, article_id, score): the neighbours of the ``latest`` purchases, less all ``bought``.
+
+    All three tables should be stored ones.
+    """
+    queries = latest.select(*CUSTOMER_ARTICLE, "weight").unionByName(bought.select(*CUSTOMER_ARTICLE), True)
+    links = neighbors.select("article_id", F.inline("neighbors")).toDF("key", "target_id", "strength")
+    matches = sparse_top_k(queries.toDF("query_id", "key", "weight"), links, k, skip_own_keys=True)
+    return matches.toDF("customer_id", "rank", "article_id", "score")

@@ -13,13 +13,13 @@ from shelfwise.operators.vector_search import exact_top_k
 INDEXED_RECALL = 0.95
 
 
-def unbought_best(vectors: DataFrame, history: DataFrame, k: int, indexed_from: int | None = None) -> DataFrame:
-    """Rows (customer_id, rank, article_id, score): the best unbought articles for the customers in ``history``.
+def unbought_best(vectors: DataFrame, bought: DataFrame, k: int, indexed_from: int | None = None) -> DataFrame:
+    """Rows (customer_id, rank, article_id, score): the best other articles for the customers of ``bought`` pairs.
 
     The search is exact below ``indexed_from`` articles. From there on it uses an inverted-file index,
     with as many probes as it takes to find 95% of the exact lists.
     """
-    bought = history.select(*CUSTOMER_ARTICLE).toDF("query_id", "target_id")
+    bought = bought.select(*CUSTOMER_ARTICLE).toDF("query_id", "target_id")
     customers = of_entity(vectors, "customer").toDF("query_id", "vector")
     customers = customers.join(bought.select("query_id").distinct(), "query_id")
     articles = of_entity(vectors, "article").toDF("target_id", "vector")

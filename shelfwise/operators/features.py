@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.age import fit_group
 from shelfwise.functions.numeric import or_zero
-from shelfwise.operators.interactions import pair_counts
 from shelfwise.operators.ordering import exact_median, position
 from shelfwise.sources.workspace import materialize
 
@@ -31,13 +30,12 @@ RANKER_FEATURES = [
 ]
 
 
-def _attribute_totals(purchases: DataFrame, articles: DataFrame, attributes: list[str]) -> DataFrame:
-    """Purchases per customer, ``attribute`` and ``attribute_value``; the value is null where it is unknown."""
-    labelled = [part for name in attributes for part in (F.lit(name), F.col(AFFINITY_ATTRIBUTES[name]))]
+def attribute_totals(pairs: DataFrame, articles: DataFrame) -> DataFrame:
+    """Pair totals summed per customer, ``attribute`` and ``attribute_value``; the value is null where it is unknown."""
+    labelled = [part for name, column in AFFINITY_ATTRIBUTES.items() for part in (F.lit(name), F.col(column))]
     return (
-        pair_counts(purchases)
-        .join(articles, "article_id", "left")
-        .select("*", F.stack(F.lit(len(attributes)), *labelled).alias("attribute", "attribute_value"))
+        pairs.join(articles, "article_id", "left")
+        .select("*", F.stack(F.lit(len(AFFINITY_ATTRIBUTES)), *labelled).alias("attribute", "attribute_value"))
         .groupBy("customer_id", "attribute", "attribute_value")
         .agg(
             F.sum("n_purchases").alias("n_purchases"),
@@ -56,12 +54,12 @@ def activity_rates() -> dict[str, Column]:
     }
 
 
-def customer_behaviour(purchases: DataFrame, articles: DataFrame, as_of: Column) -> DataFrame:
-    """How much, how recently and how variedly each customer buys, and their favourite section."""
+def customer_behaviour(by_attribute: DataFrame, as_of: Column) -> DataFrame:
+    """From attribute totals: how much, how recently and how variedly each customer buys, and where most."""
     colour, known = F.col("attribute") == "color", F.col("attribute_value").isNotNull()
     most_bought = F.struct(-F.col("n_purchases"), "attribute_value")
     totals = (
-        _attribute_totals(purchases, articles, ["color", "section"])
+        by_attribute.where(F.col("attribute").isin("color", "section"))
         .groupBy("customer_id")
         .agg(
             F.sum(F.when(colour, F.col("n_purchases"))).alias("purchase_count"),
@@ -93,18 +91,14 @@ def with_age(customers: DataFrame, profiles: DataFrame, unknown_age: float | Non
     return customers.join(profiles, "customer_id", "left").withColumns({"age": age, "age_group": fit_group(age)})
 
 
-def article_sales(purchases: DataFrame, articles: DataFrame, as_of: Column) -> DataFrame:
+def article_sales(pairs: DataFrame, articles: DataFrame, as_of: Column) -> DataFrame:
     """Attributes, sales, repurchase rate and lifecycle of each catalog article that has sold."""
-    sales = (
-        pair_counts(purchases)
-        .groupBy("article_id")
-        .agg(
-            F.sum("n_purchases").alias("total_purchases"),
-            F.count("*").alias("unique_buyers"),
-            ((F.sum("n_purchases") - F.count("*")) / F.sum("n_purchases")).alias("repurchase_rate"),
-            F.datediff(as_of, F.min("first_date")).alias("days_since_first_purchase"),
-            F.datediff(as_of, F.max("last_date")).alias("days_since_last_purchase"),
-        )
+    sales = pairs.groupBy("article_id").agg(
+        F.sum("n_purchases").alias("total_purchases"),
+        F.count("*").alias("unique_buyers"),
+        ((F.sum("n_purchases") - F.count("*")) / F.sum("n_purchases")).alias("repurchase_rate"),
+        F.datediff(as_of, F.min("first_date")).alias("days_since_first_purchase"),
+        F.datediff(as_of, F.max("last_date")).alias("days_since_last_purchase"),
     )
     return articles.join(sales, "article_id")
 
@@ -122,16 +116,12 @@ def with_section_rank(sales: DataFrame) -> DataFrame:
     return sales.join(levels, level, "left").select(*sales.columns, "section_popularity_rank")
 
 
-def customer_affinities(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each customer's share of purchases per section, colour and product type."""
-    totals = purchases.groupBy("customer_id").agg(F.count("*").alias("total"))
-    return (
-        _attribute_totals(purchases, articles, list(AFFINITY_ATTRIBUTES))
-        .where(F.col("attribute_value").isNotNull())
-        .join(totals, "customer_id")
-        .withColumn("affinity", F.col("n_purchases") / F.col("total"))
-        .select("customer_id", "attribute", "attribute_value", "n_purchases", "affinity")
-    )
+def customer_affinities(by_attribute: DataFrame) -> DataFrame:
+    """From attribute totals: each customer's share of purchases per section, colour and product type."""
+    all_purchases = F.sum("n_purchases").over(Window.partitionBy("customer_id", "attribute"))
+    affinity = (F.col("n_purchases") / all_purchases).alias("affinity")
+    shares = by_attribute.select("customer_id", "attribute", "attribute_value", "n_purchases", affinity)
+    return shares.where(F.col("attribute_value").isNotNull())
 
 
 def feature_vector(names: list[str]) -> Column:

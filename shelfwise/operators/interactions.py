@@ -43,10 +43,17 @@ def latest_date(purchases: DataFrame) -> Column:
     return value_range(purchases, "t_dat")[1]
 
 
-def pair_counts(purchases: DataFrame) -> DataFrame:
-    """``n_purchases``, ``first_date`` and ``last_date`` per customer and article."""
+def pair_totals(purchases: DataFrame, **weights: Column) -> DataFrame:
+    """Per customer and article: ``n_purchases``, ``first_date``, ``last_date`` and the sum of each named weight.
+
+    Most tables start from this one. Its map-side aggregation removes repeated rows before any shuffle,
+    and afterwards no customer has more rows than there are articles.
+    """
     return purchases.groupBy(*CUSTOMER_ARTICLE).agg(
-        F.count("*").alias("n_purchases"), F.min("t_dat").alias("first_date"), F.max("t_dat").alias("last_date")
+        F.count("*").alias("n_purchases"),
+        F.min("t_dat").alias("first_date"),
+        F.max("t_dat").alias("last_date"),
+        *[F.sum(weight).alias(name) for name, weight in weights.items()],
     )
 
 
@@ -78,11 +85,10 @@ def entity_index(index: DataFrame, entity: str) -> DataFrame:
     return of_entity(index, entity).withColumnRenamed("idx", f"{entity}_idx")
 
 
-def interaction_confidence(purchases: DataFrame, index: DataFrame) -> DataFrame:
+def interaction_confidence(pairs: DataFrame, index: DataFrame) -> DataFrame:
     """The sparse feedback matrix. Confidence grows with the logarithm of how often the pair was bought."""
     return (
-        pair_counts(purchases)
-        .join(entity_index(index, "article"), "article_id")
+        pairs.join(entity_index(index, "article"), "article_id")
         .join(entity_index(index, "customer"), "customer_id")
         .select(*CUSTOMER_ARTICLE, "customer_idx", "article_idx", "n_purchases")
         .withColumn("confidence", F.log1p("n_purchases"))

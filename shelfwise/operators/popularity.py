@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.age import fit_group
 from shelfwise.functions.numeric import best_first, time_decay
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE
 from shelfwise.operators.ordering import row_numbers, top_k
 from shelfwise.settings import PopularitySettings
 from shelfwise.sources.workspace import materialize
@@ -41,17 +40,10 @@ def overall_scores(purchases: DataFrame, as_of: Column, settings: PopularitySett
     return sales.select(F.lit(EVERYONE).alias("age_group"), "article_id", score.alias("score"))
 
 
-def age_group_scores(
-    purchases: DataFrame, profiles: DataFrame, as_of: Column, settings: PopularitySettings
-) -> DataFrame:
-    """Time-decayed sales within each age group."""
-    return relative_scores(
-        purchases.groupBy(*CUSTOMER_ARTICLE)
-        .agg(F.sum(time_decay(as_of, settings.decay_days)).alias("sales"))
-        .join(profiles, "customer_id", "left")
-        .groupBy(buyer_group(settings).alias("age_group"), "article_id")
-        .agg(F.sum("sales").alias("sales"))
-    )
+def age_group_scores(pairs: DataFrame, profiles: DataFrame, settings: PopularitySettings) -> DataFrame:
+    """Time-decayed sales within each age group, from each customer's ``sales`` of each article."""
+    by_group = pairs.join(profiles, "customer_id", "left").groupBy(buyer_group(settings).alias("age_group"), "article_id")
+    return relative_scores(by_group.agg(F.sum("sales").alias("sales")))
 
 
 def full_ranking(scores: DataFrame) -> DataFrame:

@@ -195,19 +195,22 @@ class _Pass:
                 sums = [values.tobytes() for values in by_slot.values()]
                 yield pa.record_batch({"tree": [number] * len(sums), "slot": list(by_slot), "sums": sums})
 
-    def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in batches:
-            for number, slot, sums in zip(batch["tree"].to_pylist(), batch["slot"].to_pylist(), batch["sums"]):
-                totals[number, slot] += np.frombuffer(sums.as_buffer())
-        rows = [{"tree": key[0], "slot": key[1], "finding": self._conclude(key[0], sums)} for key, sums in totals.items()]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
 
-    def _conclude(self, number: int, sums: np.ndarray) -> list[float]:
+def _findings(batches: Iterator[pa.RecordBatch], settings: RankerSettings) -> Iterator[pa.RecordBatch]:
+    """Add up the tasks' sums as they stream in, then turn each total into a best split or a pair of NDCG means."""
+    totals = defaultdict(float)
+    for batch in batches:
+        for number, slot, sums in zip(batch["tree"].to_pylist(), batch["slot"].to_pylist(), batch["sums"]):
+            totals[number, slot] += np.frombuffer(sums.as_buffer())
+    rows = []
+    for (number, slot), sums in totals.items():
         if number == QUALITY:
-            return np.round(sums[:2] / np.maximum(sums[2:], 1), 12).tolist()
-        return best_split(sums.reshape(-1, 3, self.settings.bins), self.settings.min_leaf_rows, self.settings.l2)
+            finding = np.round(sums[:2] / np.maximum(sums[2:], 1), 12).tolist()
+        else:
+            finding = best_split(sums.reshape(-1, 3, settings.bins), settings.min_leaf_rows, settings.l2)
+        rows.append({"tree": number, "slot": slot, "finding": finding})
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _run_pass(lists: DataFrame, tasks: int, work: _Pass) -> dict[tuple[int, int], list[float]]:
@@ -215,7 +218,7 @@ def _run_pass(lists: DataFrame, tasks: int, work: _Pass) -> dict[tuple[int, int]
     rows = (
         lists.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
         .repartition(tasks, "tree", "slot")
-        .mapInArrow(work.findings, "tree long, slot long, finding array<double>")
+        .mapInArrow(partial(_findings, settings=work.settings), "tree long, slot long, finding array<double>")
         .collect()
     )
     without_lists = {(QUALITY, n_trees): [0.0, 0.0] for n_trees in work.measured}

@@ -20,7 +20,7 @@ def cooccurrence(purchases: DataFrame, as_of: Column, settings: RecencySettings)
     first gives the same totals from far fewer pairs; repeats of one article make its self-edge.
     """
     weight = time_decay(as_of, settings.decay_days)
-    items = (
+    items = materialize(
         purchases.where(F.col("t_dat") >= F.date_sub(as_of, settings.window_days))
         .groupBy(*CUSTOMER_ARTICLE)
         .agg(F.sum(weight).alias("weight"), F.sum(weight * weight).alias("squares"), F.count("*").alias("n"))
@@ -38,18 +38,15 @@ def cooccurrence(purchases: DataFrame, as_of: Column, settings: RecencySettings)
 
 
 def recency_candidates(
-    history: DataFrame, edges: DataFrame, settings: RecencySettings, edges_per_article: int | None = None
+    bought: DataFrame, edges: DataFrame, settings: RecencySettings, edges_per_article: int | None = None
 ) -> DataFrame:
-    """Rows (customer_id, rank, article_id, score): unbought articles linked to a customer's weighted history.
+    """Rows (customer_id, rank, article_id, score): unbought articles linked to what a customer bought.
 
-    ``edges`` is a stored :func:`cooccurrence` graph. The search is exact unless ``edges_per_article`` is
-    given: then only each article's strongest edges are followed, and scores are lower bounds.
+    ``bought`` has stored rows (customer_id, article_id, weight) and ``edges`` is a stored :func:`cooccurrence`
+    graph. The search is exact unless ``edges_per_article`` is given: then only each article's strongest
+    edges are followed, and scores are lower bounds.
     """
-    queries = materialize(
-        history.groupBy(F.col("customer_id").alias("query_id"), F.col("article_id").alias("key")).agg(
-            (settings.boost * F.sum("weight")).alias("weight")
-        )
-    )
+    queries = bought.select(*CUSTOMER_ARTICLE, settings.boost * F.col("weight")).toDF("query_id", "key", "weight")
     links = edges.select("article_a", "article_b", "score").toDF("key", "target_id", "strength")
     if edges_per_article is None:
         matches = hub_aware_top_k(queries, links, settings.candidates, skip_own_keys=True)

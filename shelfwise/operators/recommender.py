@@ -15,7 +15,8 @@ from shelfwise.operators.embeddings import unbought_best, within_unit_range
 from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, ranker_order
 from shelfwise.operators.fusion import fuse_sources
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE, with_purchase_count
+from shelfwise.operators.history import History
+from shelfwise.operators.interactions import CUSTOMER_ARTICLE
 from shelfwise.operators.ordering import ordered_list, position
 from shelfwise.operators.popularity import EVERYONE, PopularLists
 from shelfwise.operators.recency import recency_candidates
@@ -61,14 +62,14 @@ class Ranker:
 class Recommender:
     """The tables that lists are made from. A retriever or ranker that is None is left out.
 
-    ``history`` has rows (customer_id, article_id, t_dat, weight), ``popularity`` rows (age_group,
-    article_id, score) including the group ``all``, and ``age_groups`` rows (customer_id, age_group).
+    ``popularity`` has rows (age_group, article_id, score), including the group ``all``, and ``age_groups``
+    has rows (customer_id, age_group) for the customers known from training.
     """
 
     settings: Settings
     articles: DataFrame
     profiles: DataFrame
-    history: DataFrame
+    history: History
     popularity: DataFrame
     neighbors: DataFrame
     age_groups: DataFrame
@@ -78,27 +79,29 @@ class Recommender:
     ranker: Ranker | None = None
 
     def candidates(self, customers: DataFrame, popular: PopularLists | None = None) -> DataFrame:
-        """Fused candidates for distinct customers. Only popularity can propose an article they already bought."""
+        """Fused candidates for stored ``customers``. Only popularity can propose an article they already bought."""
         settings = self.settings
         customers = customers.select("customer_id")
-        history = self.history.join(customers, "customer_id", "left_semi")
+        history = self.history.of(customers)
 
         def trending() -> DataFrame:
             lists = popular or PopularLists(self.popularity, settings.popularity.candidates)
-            audience = customers.join(self.age_groups, "customer_id", "left")
+            audience = customers.distinct().join(self.age_groups, "customer_id", "left")
             return lists.for_audience(audience, settings.popularity.candidates)
 
         retrievers = {
             "popularity": trending,
-            "content": partial(content_candidates, history, self.neighbors, settings.content),
+            "content": partial(
+                content_candidates, history.latest, history.bought, self.neighbors, settings.content.candidates
+            ),
         }
         if self.cooccurrence is not None:
-            retrievers["recency"] = partial(recency_candidates, history, self.cooccurrence, settings.recency)
+            retrievers["recency"] = partial(recency_candidates, history.bought, self.cooccurrence, settings.recency)
         if self.factors is not None:
-            retrievers["als"] = partial(unbought_best, self.factors, history, settings.als.candidates)
+            retrievers["als"] = partial(unbought_best, self.factors, history.bought, settings.als.candidates)
         if self.embeddings is not None:
             towers = settings.towers
-            search = partial(unbought_best, self.embeddings, history, towers.candidates, towers.indexed_from)
+            search = partial(unbought_best, self.embeddings, history.bought, towers.candidates, towers.indexed_from)
             retrievers["two_tower"] = lambda: within_unit_range(search())
         sources = concurrently(customers.sparkSession, *retrievers.values())
         return fuse_sources(dict(zip(retrievers, sources)), settings.fusion)
@@ -113,25 +116,32 @@ class Recommender:
         settings = self.settings
         n = F.col("n") if "n" in requests.columns else F.lit(settings.lists.size)
         asked = requests.select("customer_id", n.alias("n")).distinct()
+        counts = self.history.bought.groupBy("customer_id").agg(F.sum("n_purchases").alias("n_train"))
         audience = materialize(
-            cold_start.with_lookup_group(with_purchase_count(asked, self.history, "customer_id"), self.profiles)
+            cold_start.with_lookup_group(asked, self.profiles)
+            .join(counts, "customer_id", "left")
+            .fillna({"n_train": 0})
             .withColumn("is_cold_start", F.col("n_train") < settings.lists.warm_from)
         )
         longest = audience.agg(F.max("n")).first()[0] or 0
         popular = PopularLists(self.popularity, max(longest, settings.popularity.candidates))
         cold, warm = audience.where("is_cold_start"), audience.where("NOT is_cold_start").select(*REQUEST)
+        blended, ranked = concurrently(
+            requests.sparkSession,
+            partial(cold_start.cold_lists, cold, self.history, self.neighbors, popular, settings),
+            partial(self._warm_lists, warm, delivered, popular, longest),
+        )
+        blended = blended.drop("source_name").withColumns({"source_list": F.lit(""), "is_cold_start": F.lit(True)})
+        entries = blended.unionByName(ranked.withColumn("is_cold_start", F.lit(False)))
+        return Recommendations(audience.select(*REQUEST, "is_cold_start"), entries)
 
+    def _warm_lists(self, warm: DataFrame, delivered: DataFrame | None, popular: PopularLists, longest: int):
         if delivered is None:
-            warm_entries = self._ranked(warm, self.candidates(warm.select("customer_id").distinct(), popular), longest)
-        else:
-            unserved = warm.join(delivered.where(F.col("fusion_rank") == 1), "customer_id", "left_anti")
-            fallback = popular.for_audience(unserved.withColumn("age_group", F.lit(EVERYONE)))
-            fallback = fallback.where(F.col("rank") <= F.col("n")).withColumn("source_list", F.lit(""))
-            warm_entries = self._ranked(warm, delivered, longest).unionByName(fallback.select(*REQUEST, *ENTRY))
-        cold_entries = cold_start.cold_lists(cold, self.history, self.neighbors, popular, settings).drop("source_name")
-        cold_entries = cold_entries.withColumns({"source_list": F.lit(""), "is_cold_start": F.lit(True)})
-        entries = cold_entries.unionByName(warm_entries.withColumn("is_cold_start", F.lit(False)))
-        return Recommendations(audience.select(*REQUEST, "is_cold_start"), entries)
+            return self._ranked(warm, self.candidates(warm, popular), longest)
+        unserved = warm.join(delivered.where(F.col("fusion_rank") == 1), "customer_id", "left_anti")
+        fallback = popular.for_audience(unserved.withColumn("age_group", F.lit(EVERYONE)))
+        fallback = fallback.where(F.col("rank") <= F.col("n")).withColumn("source_list", F.lit(""))
+        return self._ranked(warm, delivered, longest).unionByName(fallback.select(*REQUEST, *ENTRY))
 
     def _ranked(self, warm: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
         """Whether a candidate passes the cap does not depend on n, so each customer is ranked only once."""

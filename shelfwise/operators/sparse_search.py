@@ -1,8 +1,8 @@
 """Exact top-k of a sparse matrix product.
 
-``queries`` has rows (query_id, key, weight) and ``links`` has rows (key, target_id, strength), both
-unique in their ids and not negative. A target's score is the sum of weight times strength over the keys
-that lead to it. Both tables are read several times, so pass stored or materialised ones.
+``queries`` has rows (query_id, key, weight) and ``links`` has one row (key, target_id, strength) per link;
+no number is negative. A target's score is the sum of weight times strength over the keys that lead to it.
+A key with a null weight leads nowhere. Both tables are read several times, so they should be cheap to read.
 """
 
 from __future__ import annotations
@@ -16,25 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, list_lengths
+from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
 from shelfwise.operators.ordering import top_k
 from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
-from shelfwise.session import concurrently, task_slots
+from shelfwise.session import concurrently
 from shelfwise.sources.workspace import materialize
 
 BLOCK_QUERY_ROWS = 50_000
 TILE_LINKS = 4_000_000
-HUB_LINKS = 4096
+HUB_LINKS = 8192
 HEAD_LINKS = 1000
 FINALISTS_PER_PLACE = 3
 
 
-def sparse_top_k(queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bool = False) -> DataFrame:
+def sparse_top_k(
+    queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bool = False, runners_up: int = 0
+) -> DataFrame:
     """Each query's ``k`` best targets as (query_id, rank, target_id, score), ties to the lowest id.
 
     A key's links travel once per block of queries instead of once per query. ``skip_own_keys`` leaves
-    out targets that are among the query's keys.
+    out targets that are among the query's keys. Up to ``runners_up`` further targets follow if they trail
+    the k-th by no more than the sum of the query's ``slack`` column.
     """
     sizes = queries.groupBy("query_id").count()
     (rows, longest), target_blocks = concurrently(
@@ -42,13 +45,14 @@ def sparse_top_k(queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bo
         sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first,
         partial(_target_blocks, links),
     )
-    slots = math.ceil(task_slots(queries.sparkSession) / target_blocks)
-    grid = Grid(slots * max(1, math.ceil(rows / BLOCK_QUERY_ROWS / slots)), target_blocks)
+    grid = Grid.covering(queries.sparkSession, rows / BLOCK_QUERY_ROWS, target_blocks)
+    score_tile = partial(_score_tile, k=k, runners_up=runners_up, skip_own_keys=skip_own_keys)
     if longest <= BLOCK_QUERY_ROWS:
-        return _search_tiles(queries, links, grid, k, skip_own_keys)
+        return grid.search(*_tile_sides(queries, links, grid), score_tile, k + runners_up)
     oversized = materialize(sizes.where(F.col("count") > BLOCK_QUERY_ROWS).select("query_id"))
-    tiled = _search_tiles(queries.join(oversized, "query_id", "left_anti"), links, grid, k, skip_own_keys)
-    return tiled.unionByName(_search_by_join(queries.join(oversized, "query_id", "left_semi"), links, k, skip_own_keys))
+    fitting, too_long = (queries.join(oversized, "query_id", how) for how in ("left_anti", "left_semi"))
+    tiled = grid.search(*_tile_sides(fitting, links, grid), score_tile, k + runners_up)
+    return tiled.unionByName(_search_by_join(too_long, links, k + runners_up, skip_own_keys))
 
 
 def _target_blocks(links: DataFrame) -> int:
@@ -59,55 +63,66 @@ def _target_blocks(links: DataFrame) -> int:
     return math.ceil(best_linked.agg(F.sum("count")).first()[0] / TILE_LINKS)
 
 
-def _search_tiles(queries: DataFrame, links: DataFrame, grid: Grid, k: int, skip_own_keys: bool) -> DataFrame:
+def _tile_sides(queries: DataFrame, links: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """Each tile's query rows, and the lists of links that lead from their keys into its target block."""
     blocked = queries.withColumn("query_block", block_of("query_id", grid.query_blocks))
     every_target_block = F.explode(F.sequence(F.lit(0), F.lit(grid.target_blocks - 1)))
     query_side = blocked.withColumn("target_block", every_target_block).select(grid.tile(), *queries.columns)
     link_side = (
         links.groupBy("key", block_of("target_id", grid.target_blocks).alias("target_block"))
         .agg(F.collect_list(F.struct("target_id", "strength")).alias("links"))
-        .join(blocked.select("query_block", "key").distinct(), "key")
-        .select(grid.tile(), "key", "links")
+        .select("key", "target_block", "links.target_id", "links.strength")
+        .join(blocked.where(F.col("weight").isNotNull()).select("query_block", "key").distinct(), "key")
+        .select(grid.tile(), "key", "target_id", "strength")
     )
-    return grid.search(query_side, link_side, partial(_score_tile, k=k, skip_own_keys=skip_own_keys), k)
+    return query_side, link_side
 
 
-def _score_tile(queries: pa.Table, link_lists: pa.Table, k: int, skip_own_keys: bool) -> pa.Table:
-    links = pc.list_flatten(link_lists["links"])
-    target_ids = pc.unique(pc.struct_field(links, "target_id")).sort()
-    # Splitting at every list's end leaves an empty last list, which keys without links point to.
-    ends = np.cumsum(list_lengths(link_lists["links"]))
-    targets = np.split(pc.index_in(pc.struct_field(links, "target_id"), target_ids).to_numpy().astype(np.intp), ends)
-    strengths = np.split(pc.struct_field(links, "strength").to_numpy(), ends)
+def _score_tile(queries: pa.Table, links: pa.Table, k: int, runners_up: int, skip_own_keys: bool) -> pa.Table:
+    linked_ids = pc.list_flatten(links["target_id"])
+    target_ids = pc.unique(linked_ids).sort()
+    ends = np.cumsum(list_lengths(links["target_id"]))
+    targets = np.split(pc.index_in(linked_ids, target_ids).to_numpy().astype(np.intp), ends)
+    strengths = np.split(flat_values(links["strength"]), ends)
 
-    queries = queries.sort_by([("query_id", "ascending"), ("key", "ascending")])
+    queries = queries.sort_by([("query_id", "ascending"), ("key", "ascending"), ("weight", "ascending")])
     runs = pc.run_end_encode(queries["query_id"].combine_chunks())
-    lists = pc.index_in(queries["key"], link_lists["key"].combine_chunks()).fill_null(-1).to_numpy()
+    lists = pc.index_in(queries["key"], links["key"].combine_chunks())
+    lists = pc.if_else(pc.is_valid(queries["weight"]), lists, None).fill_null(-1).to_numpy().tolist()
+    weights = queries["weight"].to_numpy().tolist()
     own_targets = pc.index_in(queries["key"], target_ids).fill_null(-1).to_numpy()
-    weights = queries["weight"].to_numpy()
+    slack = queries["slack"].to_numpy() if runners_up else None
 
     last_seen = np.zeros(len(target_ids) + 1, np.intp)
     contenders, start = [], 0
     for query, end in enumerate(runs.run_ends.to_pylist()):
         rows, start = slice(start, end), end
-        reached = np.concatenate([targets[i] for i in lists[rows]])
-        gains = np.concatenate([weight * strengths[i] for i, weight in zip(lists[rows], weights[rows])])
+        walks = [(i, weight) for i, weight in zip(lists[rows], weights[rows]) if i >= 0]
+        if not walks:
+            continue
+        reached = np.concatenate([targets[i] for i, _ in walks])
+        gains = np.concatenate([weight * strengths[i] for i, weight in walks])
         # Sum each target's gains at one of its occurrences, so the cost follows the links, not the tile.
         places = np.arange(len(reached))
         last_seen[reached] = places
         totals = np.bincount(last_seen[reached], gains, len(reached))
         if skip_own_keys:
             last_seen[own_targets[rows]] = -1
-        places = places[last_seen[reached] == places]
-        places = places[totals[places] >= contention_floor(totals[places], k)]
+        places = np.flatnonzero(last_seen[reached] == places)
+        scores = totals[places]
+        floor = contention_floor(scores, k)
+        if runners_up:
+            floor = max(floor - slack[rows].sum(), contention_floor(scores, k + runners_up))
+        places = places[scores >= floor]
         contenders.append((np.full(len(places), query), reached[places], totals[places]))
-    return tile_matches(runs.values, target_ids, contenders, k)
+    return tile_matches(runs.values, target_ids, contenders, k + runners_up)
 
 
 def _search_by_join(queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bool) -> DataFrame:
     """The same result for queries with too many keys for one tile, spread over the cluster by target."""
     scored = (
-        queries.join(links, "key")
+        queries.where(F.col("weight").isNotNull())
+        .join(links, "key")
         .groupBy("query_id", "target_id")
         .agg(F.sum(F.col("weight") * F.col("strength")).alias("score"))
     )
@@ -138,29 +153,32 @@ def hub_aware_top_k(queries: DataFrame, links: DataFrame, k: int, skip_own_keys:
     ceilings = materialize(heads.groupBy("key").agg(F.min("strength").alias("ceiling")))
     above_ceiling = heads.join(ceilings, "key").withColumn("strength", F.col("strength") - F.col("ceiling"))
     walked = materialize(links.join(ceilings, "key", "left_anti").unionByName(above_ceiling.drop("ceiling")))
+    with_slack = queries.join(ceilings, "key", "left").withColumn("slack", or_zero(F.col("weight") * F.col("ceiling")))
     n_finalists = FINALISTS_PER_PLACE * k
-    finalists = materialize(sparse_top_k(queries, walked, n_finalists, skip_own_keys))
+    finalists = materialize(sparse_top_k(with_slack.drop("ceiling"), walked, k, skip_own_keys, n_finalists - k))
 
-    hub_keys = queries.join(ceilings, "key")
+    hub_keys = with_slack.dropna()
     below_ceiling = (
         finalists.select("query_id", "target_id")
         .join(hub_keys, "query_id")
         .join(links.join(ceilings, "key", "left_semi"), ["key", "target_id"])
         .select("query_id", "target_id", (F.col("weight") * F.least("strength", "ceiling")).alias("score"))
     )
-    exact = finalists.drop("rank").unionByName(below_ceiling).groupBy("query_id", "target_id")
-    best = materialize(best_matches(exact.agg(F.sum("score").alias("score")), k))
+    terms = finalists.drop("rank").unionByName(below_ceiling).repartition("query_id")
+    best = materialize(best_matches(terms.groupBy("query_id", "target_id").agg(F.sum("score").alias("score")), k))
 
     def score_at(matches: DataFrame, rank: int, name: str) -> DataFrame:
         return matches.where(F.col("rank") == rank).select("query_id", F.col("score").alias(name))
 
     unproven = materialize(
         hub_keys.groupBy("query_id")
-        .agg(F.sum(F.col("weight") * F.col("ceiling")).alias("unwalked"))
+        .agg(F.sum("slack").alias("slack"))
         .join(score_at(finalists, n_finalists, "last_finalist"), "query_id", "left")
         .join(score_at(best, k, "kth_best"), "query_id", "left")
-        .where(or_zero("kth_best") <= (or_zero("last_finalist") + F.col("unwalked")) * (1 + TIE_MARGIN))
+        .where(or_zero("kth_best") <= (or_zero("last_finalist") + F.col("slack")) * (1 + TIE_MARGIN))
         .select("query_id")
     )
+    if unproven.isEmpty():
+        return best
     in_full = sparse_top_k(materialize(queries.join(unproven, "query_id", "left_semi")), links, k, skip_own_keys)
     return best.join(unproven, "query_id", "left_anti").unionByName(in_full)

@@ -6,18 +6,19 @@ and lets only each query's best k leave it, so scored pairs never become rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import rank_within
 from shelfwise.functions.numeric import best_first
 from shelfwise.operators.ordering import top_k
-from shelfwise.session import wide_partitions
+from shelfwise.session import task_slots, wide_partitions
 
 MATCHES = "query_id string, rank int, target_id string, score double"
 NO_MATCHES = pa.schema(
@@ -48,6 +49,12 @@ class Grid:
     query_blocks: int
     target_blocks: int
 
+    @classmethod
+    def covering(cls, spark: SparkSession, query_blocks: float, target_blocks: int) -> Grid:
+        """At least that many blocks, with the queries cut finer so that the tiles fill the cluster evenly."""
+        per_wave = math.ceil(task_slots(spark) / target_blocks)
+        return cls(per_wave * max(1, math.ceil(query_blocks / per_wave)), target_blocks)
+
     def tile(self) -> Column:
         """The tile of a row with ``query_block`` and ``target_block``."""
         return (F.col("query_block") * self.target_blocks + F.col("target_block")).alias("tile")

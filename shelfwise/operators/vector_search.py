@@ -1,7 +1,7 @@
 """Top-k by inner product over dense vectors.
 
-``queries`` has rows (query_id, vector) and ``targets`` has rows (target_id, vector). ``excluded`` has rows
-(query_id, target_id) that must not be matched. Results are (query_id, rank, target_id, score), scored in
+``queries`` has rows (query_id, vector) and ``targets`` has rows (target_id, vector). ``excluded`` has distinct
+rows (query_id, target_id) that must not be matched. Results are (query_id, rank, target_id, score), scored in
 double precision with ties to the lowest id.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import contention_floor, to_matrix, unit_rows
 from shelfwise.operators.tiles import Grid, block_of, tile_matches
-from shelfwise.session import task_slots, wide_partitions
+from shelfwise.session import wide_partitions
 
 BLOCK_QUERIES = 65_536
 BLOCK_TARGETS = 65_536
@@ -51,8 +51,7 @@ def search_cells(
     sizes = np.maximum(cell_sizes, 1)
     target_blocks = math.ceil(sizes.sum() / BLOCK_TARGETS)
     block_size = math.ceil(sizes.sum() / target_blocks)
-    slots = math.ceil(task_slots(spark) / target_blocks)
-    grid = Grid(slots * max(1, math.ceil(n_queries / BLOCK_QUERIES / slots)), target_blocks)
+    grid = Grid.covering(spark, n_queries / BLOCK_QUERIES, target_blocks)
 
     def per_cell(values: np.ndarray):
         return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
@@ -72,8 +71,7 @@ def search_cells(
     ).select(grid.tile(), "query_id", "vector", "cells")
     if excluded is not None:
         bans = (
-            excluded.distinct()
-            .join(targets.select("target_id", "target_block"), "target_id")
+            excluded.join(targets.select("target_id", "target_block"), "target_id")
             .withColumn("query_block", block_of("query_id", grid.query_blocks))
             .select(grid.tile(), "query_id", F.col("target_id").alias("banned_id"))
         )

@@ -9,7 +9,7 @@ from shelfwise.operators import cold_start, content
 from shelfwise.operators.interactions import with_purchase_count
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.plans.retrieval import CANDIDATE
-from shelfwise.plans.tables import Tables
+from shelfwise.plans.tables import CONTENT_STAGES, Tables
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.workspace import materialize
@@ -39,15 +39,15 @@ def new_user_recs(spark: SparkSession, data_dir: str, *, settings: Settings = DE
 
 def cold_user_blend(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """For cold customers, articles like their one or two purchases followed by trending ones."""
-    tables, n = Tables(spark, data_dir, settings), settings.lists.size
+    tables, n = Tables(spark, data_dir, settings, CONTENT_STAGES), settings.lists.size
     cold = tables.flagged_customers().where("is_cold").withColumn("n", F.lit(n))
-    audience, neighbors, popular = concurrently(
+    audience, (history, neighbors), popular = concurrently(
         spark,
         lambda: materialize(cold_start.with_lookup_group(cold, tables.profiles)),
-        lambda: tables.content_neighbors,
+        lambda: tables.together("history", "content_neighbors"),
         lambda: PopularLists(tables.popularity, n),
     )
-    return cold_start.cold_lists(audience, tables.training, neighbors, popular, settings).drop("n")
+    return cold_start.cold_lists(audience, history, neighbors, popular, settings).drop("n")
 
 
 def new_item_neighbors(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, k: int = 5) -> DataFrame:

@@ -13,7 +13,8 @@ from shelfwise.functions.vectors import is_usable
 from shelfwise.operators import interactions
 from shelfwise.operators.evaluation import ModelLists
 from shelfwise.settings import DEFAULTS, Settings
-from shelfwise.sources.inputs import read_table
+from shelfwise.sources.files import Files
+from shelfwise.sources.inputs import read_table, table_path
 
 
 class once:
@@ -52,6 +53,11 @@ class RetailData:
         for name in ("purchases", "articles", "profiles"):
             getattr(self, name)
 
+    def signature(self) -> dict[str, list]:
+        """A description of the files of purchases, catalog and profiles that changes when they do."""
+        paths = [table_path(self.spark, self.data_dir, name) for name in ("purchases", "articles", "customer_profiles")]
+        return {path: Files(self.spark).signature(path) for path in paths if path}
+
     @once
     def purchases(self) -> DataFrame:
         return self.table("purchases", interactions.PURCHASE)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import cold_start, content, embeddings, evaluation, recency
 from shelfwise.operators.bootstrap import bootstrap_mean
 from shelfwise.operators.evaluation import HEADLINE_CUTOFF, INTERVAL_METRICS, ModelLists
+from shelfwise.operators.history import History
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.plans.data import RetailData
 from shelfwise.plans.model import Trainer
-from shelfwise.plans.tables import Tables
+from shelfwise.plans.tables import CONTENT_STAGES, RECENCY_STAGES, Tables
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.workspace import materialize
 
@@ -25,20 +26,20 @@ class Baselines:
         self.settings = settings
         self.n = settings.lists.size
 
-    def _own(self, history: DataFrame) -> DataFrame:
-        return history.join(self.customers, "customer_id", "left_semi")
-
     def popularity(self, scores: DataFrame, profiles: DataFrame) -> DataFrame:
         return PopularLists(scores, self.n).for_audience(cold_start.with_lookup_group(self.customers, profiles))
 
-    def als(self, factors: DataFrame, history: DataFrame) -> DataFrame:
-        return embeddings.unbought_best(factors, self._own(history), self.n)
+    def als(self, factors: DataFrame, pairs: DataFrame) -> DataFrame:
+        return embeddings.unbought_best(factors, self._own(pairs), self.n)
+
+    def content(self, neighbors: DataFrame, history: History) -> DataFrame:
+        return content.content_candidates(self._own(history.latest), self._own(history.bought), neighbors, self.n)
 
-    def content(self, neighbors: DataFrame, history: DataFrame) -> DataFrame:
-        return content.content_candidates(self._own(history), neighbors, replace(self.settings.content, candidates=self.n))
+    def recency(self, edges: DataFrame, pairs: DataFrame) -> DataFrame:
+        return recency.recency_candidates(self._own(pairs), edges, replace(self.settings.recency, candidates=self.n))
 
-    def recency(self, edges: DataFrame, history: DataFrame) -> DataFrame:
-        return recency.recency_candidates(self._own(history), edges, replace(self.settings.recency, candidates=self.n))
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.customers, "customer_id", "left_semi")
 
 
 def summarize_ranked(ranked: DataFrame, truth: DataFrame) -> DataFrame:
@@ -85,20 +86,19 @@ def baseline_als(
 ) -> DataFrame:
     """Evaluate the factor model's top 12 alone. Customers it does not know score 0."""
     trainer = Trainer(spark, data_dir, settings, model_dir)
-    ranked = Baselines(trainer.buyers("test"), settings).als(trainer.als_fit, trainer.training)
+    ranked = Baselines(trainer.buyers("test"), settings).als(trainer.als_fit, trainer.pairs)
     return summarize_ranked(ranked, trainer.truth())
 
 
 def baseline_content(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Evaluate content similarity's top 12 alone. Customers without history score 0."""
-    tables = Tables(spark, data_dir, settings)
-    ranked = Baselines(tables.buyers("test"), settings).content(tables.content_neighbors, tables.training)
+    tables = Tables(spark, data_dir, settings, CONTENT_STAGES)
+    ranked = Baselines(tables.buyers("test"), settings).content(*tables.together("content_neighbors", "history"))
     return summarize_ranked(ranked, tables.truth())
 
 
 def baseline_recency(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Evaluate recent co-purchases' top 12 alone. Customers without history score 0."""
-    tables = Tables(spark, data_dir, settings)
-    edges = materialize(tables.recency_cooccurrence)
-    ranked = Baselines(tables.buyers("test"), settings).recency(edges, tables.weighted_history)
+    tables = Tables(spark, data_dir, settings, RECENCY_STAGES)
+    ranked = Baselines(tables.buyers("test"), settings).recency(*tables.together("recency_cooccurrence", "pairs"))
     return summarize_ranked(ranked, tables.truth())

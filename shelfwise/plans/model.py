@@ -15,15 +15,16 @@ import shelfwise
 from shelfwise.operators import als, ranker, towers
 from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, feature_importance
+from shelfwise.operators.history import History
 from shelfwise.operators.popularity import EVERYONE
 from shelfwise.operators.recommender import Ranker, Recommender
 from shelfwise.operators.segments import Centres
+from shelfwise.plans.data import RetailData
 from shelfwise.plans.tables import Tables, stage
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.files import Files
-from shelfwise.sources.inputs import table_path
-from shelfwise.sources.outputs import Output
+from shelfwise.sources.outputs import Output, Table
 from shelfwise.sources.workspace import materialize, shared_folder, small_table
 
 ARTIFACTS = (
@@ -43,12 +44,16 @@ ARTIFACTS = (
     "ranker",
 )
 # Stages that let a model serve from its folder alone, and tables that other stages write on the side.
-SERVING_STAGES = ("catalog", "customer_ages", "content_neighbors")
+SERVING_STAGES = ("catalog", "customer_ages", "pairs", "latest_purchases", "content_neighbors")
 SIDE_TABLES = ("tower_units", "tower_inputs", "tower_losses", "segment_centres", "segment_scaling")
 RECIPE = "recipe.json"
 MANIFEST = "manifest.json"
 
 
+def _digest(document: dict) -> str:
+    return hashlib.sha256(json.dumps(document, sort_keys=True).encode()).hexdigest()[:20]
+
+
 def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recommender:
     """The first stage, with all five retrievers, from a model's tables."""
     overall = table("popularity_global").where(F.col("rank").isNotNull()).withColumn("age_group", F.lit(EVERYONE))
@@ -56,7 +61,7 @@ def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recomme
         settings,
         articles=table("catalog"),
         profiles=table("customer_ages"),
-        history=table("user_history"),
+        history=History(table("pairs"), table("latest_purchases")),
         popularity=table("popularity_by_segment").unionByName(overall).drop("rank"),
         neighbors=table("content_neighbors"),
         age_groups=table("user_features").select("customer_id", "age_group"),
@@ -83,10 +88,28 @@ class SavedModel:
     def table(self, name: str) -> DataFrame:
         return self.folder.table(name).latest()
 
+    def retrieval(self) -> Recommender:
+        """The five retrievers without the ranker."""
+        return _retrieval(self.table, self.settings)
+
     def recommender(self) -> Recommender:
+        """Both stages."""
         features = FeatureTables(*map(self.table, ("user_features", "item_features", "user_affinities", "catalog")))
         second_stage = Ranker(Forest.from_table(self.table("ranker")), features)
-        return replace(_retrieval(self.table, self.settings), ranker=second_stage)
+        return replace(self.retrieval(), ranker=second_stage)
+
+    def publish_lists(self, data: RetailData, output: str | None = None) -> DataFrame:
+        """Recommend for every customer in ``data``, replacing the lists in ``output`` or else those beside the model."""
+        table = Output(data.spark, "lists", output).table("lists") if output else self._own_lists(data)
+        return table.publish(self.recommender().recommend(data.customers).rows())
+
+    def lists(self, data: RetailData) -> DataFrame:
+        """The lists published beside the model for exactly these inputs, made now if there are none."""
+        table = self._own_lists(data)
+        return table.latest() if table.versions() else self.publish_lists(data)
+
+    def _own_lists(self, data: RetailData) -> Table:
+        return self.folder.table(f"lists-{_digest(data.signature())}")
 
     def inventory(self) -> DataFrame:
         """Rows (artifact, n_rows) as read back; for the ranker, ``n_rows`` counts its trees."""
@@ -130,11 +153,8 @@ class Trainer(Tables):
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None):
         super().__init__(spark, data_dir, settings)
-        paths = [table_path(spark, data_dir, name) for name in ("purchases", "articles", "customer_profiles")]
-        inputs = {path: Files(spark).signature(path) for path in paths if path}
-        self.recipe = {"library": shelfwise.__version__, "inputs": inputs, "settings": asdict(settings)}
-        digest = hashlib.sha256(json.dumps(self.recipe, sort_keys=True).encode()).hexdigest()[:20]
-        self.folder = Output(spark, "model", model_dir or f"{shared_folder(spark)}/model-{digest}")
+        self.recipe = {"library": shelfwise.__version__, "inputs": self.signature(), "settings": asdict(settings)}
+        self.folder = Output(spark, "model", model_dir or f"{shared_folder(spark)}/model-{_digest(self.recipe)}")
         _claim(self.folder, self.recipe)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -153,7 +173,6 @@ class Trainer(Tables):
         self.together(
             "als_fit",
             "tower_fit",
-            "user_history",
             "user_features",
             "popularity_global",
             "popularity_by_segment",

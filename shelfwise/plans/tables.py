@@ -2,35 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import or_zero, time_decay
 from shelfwise.operators import baskets, content, features, interactions, popularity, recency
+from shelfwise.operators.history import History
 from shelfwise.operators.recommender import Recommender
 from shelfwise.operators.scaling import Scaling
 from shelfwise.operators.segments import standardize
 from shelfwise.plans.data import RetailData, once
 from shelfwise.session import concurrently
+from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.workspace import materialize
 
+# The stages that a piece of work reads more than once.
+CONTENT_STAGES = ("pairs", "latest_purchases", "content_neighbors")
+RECENCY_STAGES = ("pairs", "recency_cooccurrence")
+RULE_STAGES = (*CONTENT_STAGES, *RECENCY_STAGES, "popularity")
+FEATURE_STAGES = ("pairs", "attribute_totals")
+
 
 class stage(once):
-    """A named table of the model. Its owner decides whether it stays a plan or is stored."""
+    """A named table of the model. Its owner decides whether it stays a plan or is written."""
 
     def compute(self, owner: Tables) -> DataFrame:
         return owner.keep(self.name, partial(self.build, owner))
 
 
 class Tables(RetailData):
-    """The inputs together with everything derived from them without learning."""
+    """The inputs together with everything derived from them without learning.
+
+    Stages stay lazy plans, so Spark prunes whatever a job does not use. Those named in ``reused`` are
+    computed once instead, when they are first needed.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reused: Iterable[str] = ()):
+        super().__init__(spark, data_dir, settings)
+        self.reused = frozenset(reused)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Stages stay lazy here; training stores them instead."""
-        return build()
+        return materialize(build()) if name in self.reused else build()
+
+    def together(self, *names: str) -> list:
+        """Several tables, whose preparatory jobs run side by side."""
+        return concurrently(self.spark, *[partial(getattr, self, name) for name in names])
+
+    @stage
+    def pairs(self) -> DataFrame:
+        return interactions.pair_totals(
+            self.training,
+            sales=time_decay(self.as_of, self.settings.popularity.decay_days),
+            weight=time_decay(self.as_of, self.settings.recency.decay_days),
+        )
+
+    @stage
+    def latest_purchases(self) -> DataFrame:
+        return content.latest_purchases(self.training, self.settings.content.recent_purchases)
+
+    @once
+    def history(self) -> History:
+        return History(*self.together("pairs", "latest_purchases"))
 
     @stage
     def id_index(self) -> DataFrame:
@@ -38,15 +73,19 @@ class Tables(RetailData):
 
     @once
     def feedback(self) -> DataFrame:
-        return interactions.interaction_confidence(self.training, self.id_index)
+        return interactions.interaction_confidence(*self.together("pairs", "id_index"))
 
     @stage
     def user_history(self) -> DataFrame:
         return interactions.user_history(self.training, self.as_of, self.settings.recency.decay_days)
 
+    @stage
+    def attribute_totals(self) -> DataFrame:
+        return features.attribute_totals(*self.together("pairs", "articles"))
+
     @stage
     def behaviour(self) -> DataFrame:
-        return features.customer_behaviour(self.training, self.articles, self.as_of)
+        return features.customer_behaviour(self.attribute_totals, self.as_of)
 
     @once
     def median_age(self) -> float | None:
@@ -64,7 +103,7 @@ class Tables(RetailData):
 
     @stage
     def article_sales(self) -> DataFrame:
-        return features.article_sales(self.training, self.articles, self.as_of)
+        return features.article_sales(*self.together("pairs", "articles", "as_of"))
 
     @stage
     def item_features(self) -> DataFrame:
@@ -72,7 +111,7 @@ class Tables(RetailData):
 
     @stage
     def user_affinities(self) -> DataFrame:
-        return features.customer_affinities(self.training, self.articles)
+        return features.customer_affinities(self.attribute_totals)
 
     @stage
     def covisitation(self) -> DataFrame:
@@ -84,12 +123,12 @@ class Tables(RetailData):
 
     @once
     def age_group_popularity(self) -> DataFrame:
-        return popularity.age_group_scores(self.training, self.profiles, self.as_of, self.settings.popularity)
+        return popularity.age_group_scores(*self.together("pairs", "profiles"), self.settings.popularity)
 
-    @once
+    @stage
     def popularity(self) -> DataFrame:
         """Unranked scores of all age groups and of the group ``all``."""
-        return self.overall_popularity.unionByName(self.age_group_popularity)
+        return self.age_group_popularity.unionByName(self.overall_popularity)
 
     @stage
     def popularity_global(self) -> DataFrame:
@@ -113,11 +152,6 @@ class Tables(RetailData):
     def content_neighbors(self) -> DataFrame:
         return content.similar_articles(self.tfidf_vectors, self.settings.content.neighbors)
 
-    @once
-    def weighted_history(self) -> DataFrame:
-        """``user_history`` without its positions, which retrieval does not need."""
-        return self.training.withColumn("weight", time_decay(self.as_of, self.settings.recency.decay_days))
-
     @once
     def standardized(self) -> tuple[DataFrame, Scaling]:
         """The behavioural features with their z-scores, and the scaling that gave them."""
@@ -125,14 +159,6 @@ class Tables(RetailData):
         scaling = Scaling.fit(behaviour, features.BEHAVIOUR_FEATURES)
         return standardize(behaviour, scaling), scaling
 
-    def together(self, *names: str) -> list:
-        """Several tables, whose preparatory jobs run side by side."""
-        return concurrently(self.spark, *[partial(getattr, self, name) for name in names])
-
-    def materialized(self, *names: str) -> list[DataFrame]:
-        """Several tables computed side by side, for callers that read them more than once."""
-        return concurrently(self.spark, *[lambda name=name: materialize(getattr(self, name)) for name in names])
-
     def feature_tables(self) -> features.FeatureTables:
         return features.FeatureTables(*self.together("user_features", "item_features", "user_affinities", "articles"))
 
@@ -144,5 +170,5 @@ class Tables(RetailData):
     def rule_recommender(self) -> Recommender:
         """The recommender without anything learned: content, popularity and recency, in fusion order."""
         self.check_columns()
-        fitted = self.materialized("popularity", "content_neighbors", "age_groups", "recency_cooccurrence")
-        return Recommender(self.settings, self.articles, self.profiles, self.weighted_history, *fitted)
+        fitted = self.together("history", "popularity", "content_neighbors", "age_groups", "recency_cooccurrence")
+        return Recommender(self.settings, self.articles, self.profiles, *fitted)

@@ -14,6 +14,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Best sellers and kiosk accounts skew many lookups; split them even if that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The longer jobs generate more than the default 100 classes; keeping them saves compiling each again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from shelfwise.operators import bootstrap
-from shelfwise.operators.diversity import maximal_marginal_relevance
 from shelfwise.operators.evaluation import ModelLists, customer_metrics
 from shelfwise.plans.evaluation import bootstrap_ci
 from shelfwise.plans.segments import segment_metrics

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfwise.functions import tower_network as network
-from shelfwise.operators import towers
+from shelfwise.operators import als, towers
 from shelfwise.plans import learned_retrieval
 from shelfwise.plans.model import Trainer
 from shelfwise.settings import Settings, TowerSettings
@@ -50,6 +50,24 @@ def test_an_article_is_its_own_nearest_neighbour_and_the_rest_share_its_communit
         assert neighbors[0]["score"] == 1 and {row["neighbor_id"][0] for row in neighbors} == {article[0]}
 
 
+def test_crowded_articles_fitted_in_parts_end_at_their_least_squares_factors(spark, communities, tmp_path, monkeypatch):
+    monkeypatch.setattr(als, "CROWDED_PAIRS", 18)
+    monkeypatch.setattr(als, "CHUNK_FACTORS", 7)
+    data_dir, purchases = communities
+    fitted = learned_retrieval.als_fit(spark, data_dir, settings=SETTINGS, model_dir=str(tmp_path))
+    factors = {row["entity_id"]: np.array(row["factors"]) for row in rows_of(fitted)}
+    counts = Counter(purchase[1:3] for purchase in purchases)
+    customers, buyers = sorted({customer for customer, _ in counts}), Counter(article for _, article in counts)
+    crowded = [article for article, n in buyers.items() if n > 18]
+    assert crowded and sorted(factors) == sorted([*customers, *buyers])
+    matrix = np.array([factors[customer] for customer in customers])
+    for article in crowded:
+        weights = 1 + np.log1p([counts[customer, article] for customer in customers])
+        system = matrix.T @ (matrix * weights[:, None]) + 0.01 * buyers[article] * np.eye(4)
+        np.testing.assert_allclose(factors[article], np.linalg.solve(system, matrix.T @ (weights * (weights > 1))), atol=1e-5)
+        assert {customers[i][0] for i in np.argsort(matrix @ factors[article])[-20:]} == {article[0]}
+
+
 def test_saved_tower_weights_reproduce_the_embeddings(spark, communities):
     trainer = Trainer(spark, communities[0], SETTINGS)
     fitted = rows_of(trainer.tower_fit)
