@@ -49,7 +49,7 @@ def blend(audience: DataFrame, content: DataFrame, popular: PopularLists, warm_f
         return rows.select(*request, place, "article_id", "score", F.lit(source).alias("source_name"))
 
     similar = proposals(audience.join(content, "customer_id").where(F.col("rank") <= F.col("slots")), "content", 0)
-    trending = proposals(popular.for_audience(audience), "popularity", F.col("slots")).where(F.col("place") <= n)
+    trending = proposals(popular.for_audience(audience, n - F.col("slots")), "popularity", F.col("slots"))
     return (
         similar.unionByName(trending)
         .repartition(wide_partitions(audience.sparkSession), *request)

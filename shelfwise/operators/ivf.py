@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import from_matrix, to_matrix
 from shelfwise.functions.vectors import EMBEDDING_WIDTH
 from shelfwise.operators.ordering import collect_bounded
+from shelfwise.operators.tiles import query_sample
 from shelfwise.operators.vector_search import exact_top_k, search_cells
 from shelfwise.session import wide_partitions
 from shelfwise.sources.outputs import Output
@@ -22,7 +23,6 @@ from shelfwise.sources.workspace import materialize, small_table
 
 MAX_CELLS = 256
 MAX_PROBES = 32
-CALIBRATION_QUERIES = 2000
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class IvfIndex:
 
     def probes_for_recall(self, queries: DataFrame, k: int, recall: float, excluded: DataFrame | None = None) -> int:
         """The fewest probes that find a share ``recall`` of the exact top ``k``, measured on a sample of queries."""
-        sample = materialize(queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
+        sample = materialize(query_sample(queries))
         if excluded is not None:
             excluded = excluded.join(F.broadcast(sample.select("query_id")), "query_id", "left_semi")
         probe_order = sample.select("query_id", _nearest_cells(self.centroids, len(self.centroids)).alias("cells"))

@@ -13,6 +13,7 @@ from shelfwise.sources.workspace import materialize
 
 EVERYONE = "all"
 MAX_BROADCAST_DEPTH = 20_000
+PAGE_ENTRIES = 50
 
 
 def buyer_group(settings: PopularitySettings) -> Column:
@@ -62,8 +63,8 @@ class PopularLists:
     """The first ``depth`` articles of each group, computed once and handed out to any audience."""
 
     def __init__(self, scores: DataFrame, depth: int):
-        self.depth = depth
         self.lists = materialize(top_lists(scores, depth).withColumnRenamed("age_group", "list_used"))
+        self.depth = depth if depth <= MAX_BROADCAST_DEPTH else self.lists.agg(F.max("rank")).first()[0] or 0
 
     def with_list_used(self, audience: DataFrame) -> DataFrame:
         """Add ``list_used``: the row's ``age_group``, or ``all`` if that is null or has no list."""
@@ -72,9 +73,17 @@ class PopularLists:
         matched = audience.join(groups, F.col("age_group") == F.col("known_group"), "left")
         return matched.select(*audience.columns, F.coalesce("known_group", F.lit(EVERYONE)).alias("list_used"))
 
-    def for_audience(self, audience: DataFrame, depth: int | None = None) -> DataFrame:
-        """Repeat each row for the entries of its list, adding list_used, rank, article_id and score."""
-        depth = self.depth if depth is None else min(depth, self.depth)
-        lists = self.lists.where(F.col("rank") <= depth)
-        lists = F.broadcast(lists) if depth <= MAX_BROADCAST_DEPTH else lists
-        return self.with_list_used(audience).join(lists, "list_used")
+    def for_audience(self, audience: DataFrame, n: Column | int | None = None) -> DataFrame:
+        """Repeat each row for the first ``n`` entries of its list, adding list_used, rank, article_id and score.
+
+        A row joins only the pages it needs, so one request for a very long list costs the others nothing.
+        """
+        wanted = F.least(F.lit(n), F.lit(self.depth))
+        pages = self.lists.withColumn("page", F.ceil(F.col("rank") / PAGE_ENTRIES))
+        return (
+            self.with_list_used(audience.where(wanted >= 1))
+            .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(wanted / PAGE_ENTRIES))))
+            .join(F.broadcast(pages) if self.depth <= MAX_BROADCAST_DEPTH else pages, ["list_used", "page"])
+            .where(F.col("rank") <= wanted)
+            .drop("page")
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import time_decay
 from shelfwise.operators.baskets import article_pairs, by_pair
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE
-from shelfwise.operators.sparse_search import hub_aware_top_k, sparse_top_k, strongest_links
+from shelfwise.operators.sparse_search import hub_aware_top_k, pruned_top_k
 from shelfwise.settings import RecencySettings
 from shelfwise.sources.workspace import materialize
 
@@ -38,19 +38,18 @@ def cooccurrence(purchases: DataFrame, as_of: Column, settings: RecencySettings)
 
 
 def recency_candidates(
-    bought: DataFrame, edges: DataFrame, settings: RecencySettings, edges_per_article: int | None = None
+    bought: DataFrame, edges: DataFrame, settings: RecencySettings, recall: float | None = None
 ) -> DataFrame:
     """Rows (customer_id, rank, article_id, score): unbought articles linked to what a customer bought.
 
     ``bought`` has stored rows (customer_id, article_id, weight) and ``edges`` is a stored :func:`cooccurrence`
-    graph. The search is exact unless ``edges_per_article`` is given: then only each article's strongest
-    edges are followed, and scores are lower bounds.
+    graph. The search is exact unless a ``recall`` is given: then only as many of each article's strongest
+    edges are followed as it takes to find that share of the exact candidates.
     """
     queries = bought.select(*CUSTOMER_ARTICLE, settings.boost * F.col("weight")).toDF("query_id", "key", "weight")
     links = edges.select("article_a", "article_b", "score").toDF("key", "target_id", "strength")
-    if edges_per_article is None:
+    if recall is None:
         matches = hub_aware_top_k(queries, links, settings.candidates, skip_own_keys=True)
     else:
-        links = materialize(strongest_links(links, edges_per_article))
-        matches = sparse_top_k(queries, links, settings.candidates, skip_own_keys=True)
+        matches = pruned_top_k(queries, links, settings.candidates, recall, skip_own_keys=True)
     return matches.toDF("customer_id", "rank", "article_id", "score")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
 from shelfwise.operators.ordering import top_k
-from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
+from shelfwise.operators.tiles import Grid, best_matches, block_of, query_sample, tile_matches
 from shelfwise.session import concurrently
 from shelfwise.sources.workspace import materialize
 
@@ -28,6 +28,9 @@ TILE_LINKS = 4_000_000
 HUB_LINKS = 8192
 HEAD_LINKS = 1000
 FINALISTS_PER_PLACE = 3
+FIRST_CUT = 500
+MIN_ANSWERED = 0.997
+PAIR = ["query_id", "target_id"]
 
 
 def sparse_top_k(
@@ -127,7 +130,7 @@ def _search_by_join(queries: DataFrame, links: DataFrame, k: int, skip_own_keys:
         .agg(F.sum(F.col("weight") * F.col("strength")).alias("score"))
     )
     if skip_own_keys:
-        scored = scored.join(queries.withColumnRenamed("key", "target_id"), ["query_id", "target_id"], "left_anti")
+        scored = scored.join(queries.withColumnRenamed("key", "target_id"), PAIR, "left_anti")
     return best_matches(scored, k)
 
 
@@ -136,6 +139,28 @@ def strongest_links(links: DataFrame, n: int) -> DataFrame:
     return top_k(links, ["key"], [F.desc("strength"), "target_id"], n).drop("rank")
 
 
+def pruned_top_k(queries: DataFrame, links: DataFrame, k: int, recall: float, skip_own_keys: bool = False) -> DataFrame:
+    """An approximation of :func:`sparse_top_k` that follows only each key's strongest links. Scores are lower bounds.
+
+    How many links suffice depends on the graph. So a sample of queries is also searched exactly, and
+    the cut is widened until it finds a share ``recall`` of their matches and something for nearly all of them.
+    """
+    search = partial(sparse_top_k, k=k, skip_own_keys=skip_own_keys)
+    sample = materialize(queries.join(query_sample(queries.select("query_id").distinct()), "query_id"))
+    cut = FIRST_CUT
+    exact, pruned = concurrently(
+        queries.sparkSession, lambda: materialize(search(sample, links)), lambda: materialize(strongest_links(links, cut))
+    )
+    n_matches, n_queries = exact.agg(F.count("*"), F.count_if(F.col("rank") == 1)).first()
+    while True:
+        found = search(sample, pruned).join(exact.select(*PAIR, F.lit(1).alias("hit")), PAIR, "left")
+        hits, answered = found.agg(F.count("hit"), F.count_if(F.col("rank") == 1)).first()
+        if hits >= recall * n_matches and answered >= MIN_ANSWERED * n_queries:
+            return search(queries, pruned)
+        cut *= 4
+        pruned = materialize(strongest_links(links, cut))
+
+
 def hub_aware_top_k(queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bool = False) -> DataFrame:
     """The result of :func:`sparse_top_k` for graphs in which some keys, the hubs, link to most targets.
 

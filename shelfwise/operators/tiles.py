@@ -20,6 +20,7 @@ from shelfwise.functions.numeric import best_first
 from shelfwise.operators.ordering import top_k
 from shelfwise.session import task_slots, wide_partitions
 
+CALIBRATION_QUERIES = 2000
 MATCHES = "query_id string, rank int, target_id string, score double"
 NO_MATCHES = pa.schema(
     [("query_id", pa.string()), ("rank", pa.int32()), ("target_id", pa.string()), ("score", pa.float64())]
@@ -31,6 +32,11 @@ def block_of(key: Column | str, blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
+def query_sample(queries: DataFrame) -> DataFrame:
+    """A fixed pseudo-random sample of the rows, on which an approximate search measures what it misses."""
+    return queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
+
+
 def apply_to_tiles(left: DataFrame, right: DataFrame, tiles: int, work: Callable, schema: str) -> DataFrame:
     """Call ``work`` with the two Arrow tables of each ``tile``. Tiles are dealt to tasks in turn, not by hash."""
     partitions = min(tiles, 4 * wide_partitions(left.sparkSession))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -60,10 +61,15 @@ class Files:
         system, location = self._locate(path)
         system.setTimes(location, epoch_millis, -1)
 
-    def make_scratch_folder(self, parent: str) -> str:
-        """Create a folder with a new name that is removed again when the application ends."""
+    def make_scratch_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Create a folder with a new name, to be removed by the returned function or else when the application ends."""
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return path
+
+        def remove() -> None:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+        return path, remove

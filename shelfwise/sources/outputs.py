@@ -112,6 +112,10 @@ class KeyedTable:
         narrowed = narrow(changes).select(*changes.columns)
         return narrowed.drop("_version") if len(folders) == 1 else self._newest(narrowed)
 
+    def with_stored_rows(self, additions: DataFrame) -> DataFrame:
+        """``additions`` together with the stored rows of the same keys, ready to be combined and upserted."""
+        return additions.unionByName(self.current(lambda rows: rows.join(additions, self.keys, "left_semi")))
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key. Repeating a ``version``, as a replayed batch does, has no effect."""
         version = self._log.next_version() if version is None else version

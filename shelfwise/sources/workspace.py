@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from shelfwise.sources.files import Files
 
-_lock = threading.RLock()
+SCOPE_PROPERTY = "shelfwise.scratch"
+
+_lock = threading.Lock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 
 
@@ -33,17 +37,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, whose contents last until the application ends."""
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
-    with _lock:
-        if key not in _scratch_folders:
-            _scratch_folders[key] = Files(spark).make_scratch_folder(parent)
-    return f"{_scratch_folders[key]}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    folder = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+    if folder is None:
+        parent = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, parent)
+        with _lock:
+            if key not in _scratch_folders:
+                _scratch_folders[key], _ = Files(spark).make_scratch_folder(parent)
+            folder = _scratch_folders[key]
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends, so a long-running job does not pile them up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    folder, remove = Files(spark).make_scratch_folder(shared_folder(spark))
+    context.setLocalProperty(SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCOPE_PROPERTY, outer)
+        remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a table that lasts until the application ends, and read it back.
+    """Compute ``frame`` once, into a scratch table in the shared folder, and read it back.
 
     This cuts lineage like a checkpoint. Being Parquet, it also tells the planner the table's real size
     and lets each reader skip the columns and rows it does not need.
@@ -55,7 +76,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """Model parameters or other few local rows as a single-partition table that needs no Python task to read."""
+    """Model parameters or other few local rows as a table that needs no Python task to read."""
     columns = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns).coalesce(1)
+    return spark.createDataFrame(table, columns)

@@ -11,17 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators.features import activity_rates
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE, complete
+from shelfwise.operators.interactions import complete
+from shelfwise.operators.tiles import block_of
 from shelfwise.plans.data import RetailData
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.outputs import KeyedTable, Output
 from shelfwise.streaming.backfill import backfill, each_batch
 
+MAX_BROADCAST_BYTES = 200_000_000
+SALTS = 32
+
 
 def activity_table(folder: Output) -> KeyedTable:
     return folder.keyed_table("activity", ["customer_id"])
 
 
+def _with_colour(purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """Look up each article's colour. A stateful query cannot split skewed joins by itself, so best sellers are salted."""
+    colours = articles.select("article_id", "colour_group_name").dropna()
+    size = colours.agg(F.sum(F.octet_length("article_id") + F.octet_length("colour_group_name") + 32)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return purchases.join(F.broadcast(colours), "article_id", "left")
+    copies = colours.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return purchases.withColumn("salt", block_of("customer_id", SALTS)).join(copies, ["article_id", "salt"], "left")
+
+
 def _without_adjacent_copies(rows: DataFrame) -> DataFrame:
     """Drop repeats within each Arrow batch. Streaming deduplication has no map-side step of its own."""
 
@@ -41,9 +55,8 @@ def track_activity(
     counts are exact and no entry grows with a customer's history.
     """
     purchases = complete(purchases)
-    coloured = purchases.select(*CUSTOMER_ARTICLE).join(articles, "article_id", "left")
     facts = F.stack(F.lit(2), F.lit("article"), "article_id", F.lit("colour"), "colour_group_name")
-    seen = coloured.select("customer_id", facts.alias("kind", "value")).dropna()
+    seen = _with_colour(purchases, articles).select("customer_id", facts.alias("kind", "value")).dropna()
     first_seen = _without_adjacent_copies(seen).dropDuplicates()
     totals = (
         purchases.unionByName(first_seen, allowMissingColumns=True)

@@ -41,9 +41,8 @@ def track_covisitation(purchases: DataFrame, folder: Output) -> DataStreamWriter
         new_pairs = baskets.article_pairs(touched, BASKET).where(F.col("a.is_new") | F.col("b.is_new"))
         raised = baskets.by_pair(new_pairs).agg(F.count("*").alias("baskets"))
         if counts.exists():
-            gains = materialize(raised)
-            so_far = counts.current(lambda rows: rows.join(gains, PAIR, "left_semi"))
-            raised = gains.unionByName(so_far).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
+            both = counts.with_stored_rows(materialize(raised))
+            raised = both.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
         counts.upsert(raised, batch_id)
 
     return each_batch(complete(purchases), folder, handle)

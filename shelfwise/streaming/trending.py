@@ -1,4 +1,4 @@
-"""Trending lists, kept current in Spark's state store."""
+"""Trending lists, kept current as purchases arrive."""
 
 from __future__ import annotations
 
@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwise.functions.numeric import time_decay
 from shelfwise.operators import popularity
-from shelfwise.operators.interactions import complete
+from shelfwise.operators.interactions import complete, latest_date, pair_totals
 from shelfwise.plans.data import RetailData
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.outputs import Output
+from shelfwise.sources.workspace import materialize
 from shelfwise.streaming.backfill import backfill, each_batch
 
 LIST_DEPTH = 100
-# The length of an era in decay constants. Weights within one stay below e to this power.
-ERA_LENGTH = 200
+GROUP_ARTICLE = ["age_group", "article_id"]
 
 
 def track_trending(
@@ -25,32 +26,32 @@ def track_trending(
 ) -> DataStreamWriter:
     """Publish the top 100 of every age group, and of all buyers, after each batch.
 
-    Scores are ratios, so instead of fading old purchases the job lets new ones weigh more (forward decay,
-    Cormode et al., 2009). That makes the state one running sum per group and article. To stay within
-    floating point, weights restart in every era, and eras are put on one scale when publishing.
+    Decayed sales are stored per group and article with the day ``t_dat`` they refer to. They can be
+    moved to any later day by one multiplication, so only the sums that a batch adds to are rewritten.
     """
-    clock = F.unix_date("t_dat") / settings.popularity.decay_days
-    era = F.floor(clock / ERA_LENGTH)
-    sums = (
-        complete(purchases)
-        .join(profiles, "customer_id", "left")
-        .withColumn("age_group", popularity.buyer_groups(settings.popularity))
-        .groupBy("age_group", "article_id", era.alias("era"))
-        .agg(F.sum(F.exp(clock - era * ERA_LENGTH)).alias("sales"))
-    )
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        state.persist()
-        try:
-            latest_era = state.agg(F.max("era")).first()[0] or 0
-            rescaled = F.col("sales") * F.exp((F.col("era") - latest_era) * ERA_LENGTH)
-            sales = state.groupBy("age_group", "article_id").agg(F.sum(rescaled).alias("sales"))
-            lists = partial(popularity.top_lists, popularity.relative_scores(sales), LIST_DEPTH)
-            folder.table("lists").write_once(batch_id, lists)
-        finally:
-            state.unpersist()
-
-    return each_batch(sums, folder, publish).outputMode("complete")
+    stored, lists = folder.keyed_table("sales", GROUP_ARTICLE), folder.table("lists")
+    decay_days = settings.popularity.decay_days
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = batch.select("t_dat").union(stored.current().select("t_dat")) if stored.exists() else batch
+        today = latest_date(days)
+        sales_today = F.col("sales") * time_decay(today, decay_days)
+        if not stored.has_version(batch_id):
+            changed = (
+                pair_totals(batch, sales=time_decay(today, decay_days))
+                .join(profiles, "customer_id", "left")
+                .withColumn("age_group", popularity.buyer_groups(settings.popularity))
+                .groupBy(*GROUP_ARTICLE)
+                .agg(F.sum("sales").alias("sales"), today.alias("t_dat"))
+            )
+            if stored.exists():
+                both = stored.with_stored_rows(materialize(changed))
+                changed = both.groupBy(*GROUP_ARTICLE).agg(F.sum(sales_today).alias("sales"), today.alias("t_dat"))
+            stored.upsert(changed, batch_id)
+        scores = popularity.relative_scores(stored.current().withColumn("sales", sales_today))
+        lists.write_once(batch_id, partial(popularity.top_lists, scores, LIST_DEPTH))
+
+    return each_batch(complete(purchases), folder, handle)
 
 
 def stream_popularity(

@@ -6,7 +6,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfwise.plans import ingestion, serving
+from shelfwise.session import concurrently
 from shelfwise.sources import workspace
+from shelfwise.sources.files import Files
 from shelfwise.sources.outputs import KeyedTable, Output, Table
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_rows, rows_of, stated, write_tables
@@ -40,6 +42,14 @@ def test_intermediate_tables_go_below_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope(spark):
+        (passing,) = concurrently(spark, lambda: workspace.materialize(spark.range(3)))
+        assert passing.count() == 3
+    assert lasting.count() == 3 and not any(map(Files(spark).exists, passing.inputFiles()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

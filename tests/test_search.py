@@ -60,6 +60,16 @@ def test_sparse_search_is_exact(graph, monkeypatch, limits, skip_own_keys):
     assert_same_rows(sparse_search.hub_aware_top_k(*frames, K, skip_own_keys).collect(), brute_force(allowed))
 
 
+def test_a_cut_that_loses_too_much_is_widened(graph, monkeypatch):
+    monkeypatch.setattr(sparse_search, "FIRST_CUT", 2)
+    frames, scores, own = graph
+    allowed = {pair: score for pair, score in scores.items() if pair not in own}
+    found = {(row.query_id, row.target_id): row.score for row in sparse_search.pruned_top_k(*frames, K, 0.9, True).collect()}
+    exact = {(query, target) for query, _, target, _ in brute_force(allowed)}
+    assert 0.9 * len(exact) <= len(exact & found.keys()) < len(exact)
+    assert all(score <= allowed[pair] * (1 + 1e-9) for pair, score in found.items())
+
+
 class Space:
     """Clustered vectors, a third of the targets identical, with all-zero ones on both sides."""
 

@@ -73,6 +73,7 @@ LIVE_JOBS = {
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_rows_may_arrive_in_any_order_between_restarts(spark, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(KeyedTable, "full_every", 2)
+    monkeypatch.setattr(activity, "MAX_BROADCAST_BYTES", 0)
     table, start, result = LIVE_JOBS[name]
     rows, folder = awkward_tables()[table], Output(spark, name, str(tmp_path / "output"))
     random.Random(0).shuffle(rows)
