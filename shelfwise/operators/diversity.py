@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from shelfwise.operators.ordering import position
 from shelfwise.session import wide_partitions
 
 UNKNOWN_CATEGORY = "unknown"
+LIST = ["customer_id", "n"]
 LISTS_AT_ONCE = 128
 
 
@@ -29,41 +29,43 @@ def with_category(rows: DataFrame, articles: DataFrame, unknown: str = UNKNOWN_C
 def cap_categories(candidates: DataFrame, order: str, max_per_category: int) -> DataFrame:
     """Keep each customer's first few candidates per ``category`` by column ``order``, and ``rank`` what is left."""
     return (
-        candidates.withColumn("_in_category", position(["customer_id", "category"], [order]))
+        candidates.repartition("customer_id")
+        .withColumn("_in_category", position(["customer_id", "category"], [order]))
         .where(F.col("_in_category") <= max_per_category)
         .drop("_in_category")
         .withColumn("rank", position(["customer_id"], [order]))
     )
 
 
-def maximal_marginal_relevance(
-    candidates: DataFrame, vectors: DataFrame, k: int, relevance_weight: float = 0.7
-) -> DataFrame:
-    """Pick ``k`` of each customer's candidates, trading relevance against similarity to earlier picks.
+def maximal_marginal_relevance(candidates: DataFrame, vectors: DataFrame, relevance_weight: float) -> DataFrame:
+    """Pick ``n`` of each list's candidates, trading relevance against similarity to earlier picks.
 
-    ``candidates`` and the result have rows (customer_id, rank, article_id, score); ``vectors`` has rows
-    (article_id, embedding). An article without a usable embedding resembles nothing. Lists of at most
-    ``k`` keep their order. The method is that of Carbonell and Goldstein (1998); its picks depend on one
-    another, so each candidate list, which retrieval has already cut to size, is handled inside one task.
+    ``candidates`` has rows (customer_id, n, rank, article_id, score, ...) and ``vectors`` has rows
+    (article_id, embedding). The result holds the picked rows, with ``rank`` now the order of picking. An
+    article without a usable embedding resembles nothing, and a list of at most ``n`` keeps its order.
+
+    The method is that of Carbonell and Goldstein (1998). Its picks depend on one another, so each list,
+    which retrieval has already cut to size, is handled inside one task.
     """
+    fields = ["article_id", *[name for name in candidates.columns if name not in (*LIST, "article_id")]]
     lists = (
         candidates.join(vectors.where(is_usable("embedding")), "article_id", "left")
-        .repartition(wide_partitions(candidates.sparkSession), "customer_id")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(F.struct("article_id", "rank", "score", "embedding"))).alias("entries"))
+        .repartition(wide_partitions(candidates.sparkSession), *LIST)
+        .groupBy(*LIST)
+        .agg(F.sort_array(F.collect_list(F.struct(*fields, "embedding"))).alias("entries"))
     )
-    pick = partial(_pick_batches, k=k, relevance_weight=relevance_weight)
-    return lists.mapInArrow(pick, "customer_id string, rank int, article_id string, score double")
 
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), LISTS_AT_ONCE):
+                yield _pick(batch.slice(start, LISTS_AT_ONCE), fields, relevance_weight)
 
-def _pick_batches(batches: Iterator[pa.RecordBatch], k: int, relevance_weight: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), LISTS_AT_ONCE):
-            yield _pick(batch.slice(start, LISTS_AT_ONCE), k, relevance_weight)
+    return lists.mapInArrow(pick, candidates.select(*LIST, *fields).schema).select(*candidates.columns)
 
 
-def _pick(lists: pa.RecordBatch, k: int, relevance_weight: float) -> pa.RecordBatch:
+def _pick(lists: pa.RecordBatch, fields: list[str], relevance_weight: float) -> pa.RecordBatch:
     entries, lengths = lists["entries"].flatten(), list_lengths(lists["entries"])
+    wanted = np.minimum(lists["n"].to_numpy(), lengths)[:, None]
     filled = np.arange(lengths.max()) < lengths[:, None]
     entry_at = np.minimum(np.arange(lengths.max()), lengths[:, None] - 1) + (np.cumsum(lengths) - lengths)[:, None]
     embeddings = np.zeros((len(entries), EMBEDDING_WIDTH))
@@ -74,23 +76,17 @@ def _pick(lists: pa.RecordBatch, k: int, relevance_weight: float) -> pa.RecordBa
     given_order = -entries.field("rank").to_numpy()[entry_at]
 
     customers, closest, picks = np.arange(len(lists)), np.zeros(filled.shape), []
-    for _ in range(min(k, lengths.max())):
+    for _ in range(max(wanted.max(), 1)):
         merit = np.round(relevance_weight * relevance - (1 - relevance_weight) * closest, 9)
-        chosen = np.where(filled, np.where(lengths[:, None] > k, merit, given_order), -np.inf).argmax(axis=1)
+        chosen = np.where(filled, np.where(lengths[:, None] > wanted, merit, given_order), -np.inf).argmax(axis=1)
         filled[customers, chosen] = False
         closest = np.maximum(closest, (directions @ directions[customers, chosen][:, :, None])[:, :, 0])
         picks.append(entry_at[customers, chosen])
 
-    customers, places = np.nonzero(np.arange(len(picks)) < lengths[:, None])
+    customers, places = np.nonzero(np.arange(len(picks)) < wanted)
     picked = entries.take(np.column_stack(picks)[customers, places])
-    return pa.record_batch(
-        {
-            "customer_id": lists["customer_id"].take(customers),
-            "rank": (places + 1).astype(np.int32),
-            "article_id": picked.field("article_id"),
-            "score": picked.field("score"),
-        }
-    )
+    columns = {name: lists[name].take(customers) for name in LIST} | {name: picked.field(name) for name in fields}
+    return pa.record_batch(columns | {"rank": (places + 1).astype(np.int32)})
 
 
 def _relevance(scores: np.ndarray) -> np.ndarray:

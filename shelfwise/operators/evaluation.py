@@ -63,12 +63,15 @@ class ModelLists:
         """Repeat ``rows`` with every ``model_name``."""
         return rows.withColumn("model_name", F.explode(F.lit(self.models).cast("array<string>")))
 
-    def per_model(self, figures: DataFrame, **levels: Sequence) -> DataFrame:
-        """Complete a small report to one row per model and combination of ``levels``, with 0 for absent figures."""
-        grid = small_table(figures.sparkSession, [(name,) for name in self.models], "model_name string")
+    def per_model(self, *figures: DataFrame, **levels: Sequence) -> DataFrame:
+        """Merge small reports into one row per model and combination of ``levels``, with 0 for absent figures."""
+        rows = small_table(self.table.sparkSession, [(name,) for name in self.models], "model_name string")
         for name, values in levels.items():
-            grid = grid.withColumn(name, F.explode(F.lit(list(values))))
-        return grid.join(F.broadcast(figures), grid.columns, "left").fillna(0)
+            rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+        keys = rows.columns
+        for report in figures:
+            rows = rows.unionByName(report, allowMissingColumns=True)
+        return rows.groupBy(*keys).agg(*[or_zero(F.max(name)).alias(name) for name in rows.columns[len(keys) :]])
 
 
 def truth_sizes(truth: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def summarize(lists: ModelLists, truth: DataFrame, cutoffs: Sequence[int] = CUTO
             ratio(F.count(F.when(F.col("judged"), F.col("article_id"))), F.count("article_id")).alias("coverage"),
         )
     )
-    return lists.per_model(means.join(F.broadcast(reach), "model_name"), k=cutoffs).select(
+    return lists.per_model(means, reach.withColumn("k", F.explode(F.lit(list(cutoffs)))), k=cutoffs).select(
         "model_name", "k", "users", "evaluated_users", *means.columns[3:], F.col("coverage").alias("catalog_coverage")
     )
 
@@ -183,6 +186,22 @@ def list_diversity(lists: ModelLists, articles: DataFrame, unknown: str = "unk")
     return lists.per_model(figures).withColumn("catalog_categories", or_zero(in_catalog.scalar()))
 
 
+def source_recall(fused: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per source of fused candidates, and for ``any``: its hits, those no other source found, and its recall."""
+    hit = F.col("bought").isNotNull()
+    return (
+        fused.join(truth.withColumn("bought", F.lit(True)), CUSTOMER_ARTICLE, "left")
+        .withColumn("source_name", F.explode(F.array_append(F.split("source_list", ","), "any")))
+        .groupBy("source_name")
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_if(hit).alias("hits"),
+            F.count_if(hit & (F.col("n_sources") == 1)).alias("single_source_hits"),
+        )
+        .withColumn("recall", ratio("hits", truth.agg(F.count("*")).scalar()))
+    )
+
+
 def search_recall(queries: DataFrame, exact: DataFrame, found: DataFrame) -> DataFrame:
     """Per query: its exact and its approximate matches, and the share of the former among the latter."""
     for name, matches in {"exact_ids": exact, "found_ids": found}.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.age import fit_group
 from shelfwise.functions.numeric import best_first, time_decay
-from shelfwise.operators.ordering import row_numbers, top_k
+from shelfwise.operators.ordering import ordered_list, row_numbers, top_k
 from shelfwise.settings import PopularitySettings
 from shelfwise.sources.workspace import materialize
 
@@ -87,3 +87,9 @@ class PopularLists:
             .where(F.col("rank") <= wanted)
             .drop("page")
         )
+
+    def overall_for(self, audience: DataFrame, n: Column) -> DataFrame:
+        """Repeat each row for the first ``n`` entries of the overall list, adding rank, article_id and score."""
+        entries = ordered_list("rank", F.struct("rank", "article_id", "score"))
+        overall = self.lists.where(F.col("list_used") == EVERYONE).agg(entries).scalar()
+        return audience.select("*", F.inline(F.slice(overall, 1, F.greatest(n, F.lit(0)))))

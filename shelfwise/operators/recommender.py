@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cold_start
 from shelfwise.operators.content import content_candidates
-from shelfwise.operators.diversity import cap_categories, with_category
+from shelfwise.operators.diversity import cap_categories, maximal_marginal_relevance, with_category
 from shelfwise.operators.embeddings import unbought_best, within_unit_range
 from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, ranker_order
 from shelfwise.operators.fusion import fuse_sources
 from shelfwise.operators.history import History
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE
+from shelfwise.operators.interactions import CUSTOMER_ARTICLE, of_entity
 from shelfwise.operators.ordering import ordered_list, position
-from shelfwise.operators.popularity import EVERYONE, PopularLists
+from shelfwise.operators.popularity import PopularLists
 from shelfwise.operators.recency import recency_candidates
 from shelfwise.session import concurrently, wide_partitions
 from shelfwise.settings import Settings
@@ -63,7 +63,8 @@ class Recommender:
     """The tables that lists are made from. A retriever or ranker that is None is left out.
 
     ``popularity`` has rows (age_group, article_id, score), including the group ``all``, and ``age_groups``
-    has rows (customer_id, age_group) for the customers known from training.
+    has rows (customer_id, age_group) for the customers known from training. With a ``relevance_weight``,
+    lists are diversified by maximal marginal relevance over the ``embeddings`` instead of by the cap.
     """
 
     settings: Settings
@@ -77,6 +78,7 @@ class Recommender:
     factors: DataFrame | None = None
     embeddings: DataFrame | None = None
     ranker: Ranker | None = None
+    relevance_weight: float | None = None
 
     def candidates(self, customers: DataFrame, popular: PopularLists | None = None) -> DataFrame:
         """Fused candidates for stored ``customers``. Only popularity can propose an article they already bought."""
@@ -135,30 +137,33 @@ class Recommender:
         entries = blended.unionByName(ranked.withColumn("is_cold_start", F.lit(False)))
         return Recommendations(audience.select(*REQUEST, "is_cold_start"), entries)
 
-    def _warm_lists(self, warm: DataFrame, delivered: DataFrame | None, popular: PopularLists, longest: int):
+    def _warm_lists(
+        self, warm: DataFrame, delivered: DataFrame | None, popular: PopularLists, longest: int
+    ) -> DataFrame:
+        candidates = self.candidates(warm, popular) if delivered is None else delivered
+        listed = self._diversified(self._shortlist(candidates, 2 * longest), warm).select(*REQUEST, *ENTRY)
         if delivered is None:
-            return self._ranked(warm, self.candidates(warm, popular), longest)
+            return listed
         unserved = warm.join(delivered.where(F.col("fusion_rank") == 1), "customer_id", "left_anti")
-        fallback = popular.for_audience(unserved.withColumn("age_group", F.lit(EVERYONE)))
-        fallback = fallback.where(F.col("rank") <= F.col("n")).withColumn("source_list", F.lit(""))
-        return self._ranked(warm, delivered, longest).unionByName(fallback.select(*REQUEST, *ENTRY))
+        fallback = popular.overall_for(unserved, F.col("n"))
+        return listed.unionByName(fallback.withColumn("source_list", F.lit("")).select(*REQUEST, *ENTRY))
 
-    def _ranked(self, warm: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-        """Whether a candidate passes the cap does not depend on n, so each customer is ranked only once."""
+    def _shortlist(self, candidates: DataFrame, length: int) -> DataFrame:
+        """Each customer's best candidates with their ``category``, final ``score`` and ``place``."""
         if self.ranker is None:
-            scored = candidates.where(F.col("fusion_rank") <= 2 * longest).withColumnRenamed("fused_score", "rank_score")
-            scored = with_category(scored, self.articles).repartition("customer_id")
+            first = with_category(candidates.where(F.col("fusion_rank") <= length), self.articles)
+            ordered = first.withColumnsRenamed({"fused_score": "score", "fusion_rank": "place"})
         else:
             scored = self.ranker.score(with_category(candidates, self.articles))
-        ordered = scored.select(
-            *CUSTOMER_ARTICLE,
-            "category",
-            "source_list",
-            F.col("rank_score").alias("score"),
-            position(["customer_id"], ranker_order()).alias("place"),
-        )
-        shortlist = ordered.where(F.col("place") <= 2 * longest)
+            ordered = scored.withColumns({"score": F.col("rank_score"), "place": position(["customer_id"], ranker_order())})
+        return ordered.select(*CUSTOMER_ARTICLE, "category", "source_list", "score", "place").where(F.col("place") <= length)
+
+    def _diversified(self, shortlist: DataFrame, warm: DataFrame) -> DataFrame:
+        """The n articles that each request keeps of its customer's first 2n, with their ``rank``."""
+        in_reach = F.col("place") <= 2 * F.col("n").cast("long")
+        if self.relevance_weight is not None:
+            rows = shortlist.join(warm, "customer_id").where(in_reach).withColumnRenamed("place", "rank")
+            return maximal_marginal_relevance(rows, of_entity(self.embeddings, "article"), self.relevance_weight)
+        # Whether a candidate passes the cap does not depend on n, so each customer is capped only once.
         capped = cap_categories(shortlist, "place", self.settings.lists.max_per_category)
-        n = F.col("n").cast("long")
-        listed = capped.join(warm, "customer_id").where((F.col("place") <= 2 * n) & (F.col("rank") <= n))
-        return listed.select(*REQUEST, *ENTRY)
+        return capped.join(warm, "customer_id").where(in_reach & (F.col("rank") <= F.col("n")))

@@ -29,8 +29,8 @@ class Baselines:
     def popularity(self, scores: DataFrame, profiles: DataFrame) -> DataFrame:
         return PopularLists(scores, self.n).for_audience(cold_start.with_lookup_group(self.customers, profiles))
 
-    def als(self, factors: DataFrame, pairs: DataFrame) -> DataFrame:
-        return embeddings.unbought_best(factors, self._own(pairs), self.n)
+    def learned(self, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+        return embeddings.unbought_best(vectors, self._own(pairs), self.n)
 
     def content(self, neighbors: DataFrame, history: History) -> DataFrame:
         return content.content_candidates(self._own(history.latest), self._own(history.bought), neighbors, self.n)
@@ -86,7 +86,16 @@ def baseline_als(
 ) -> DataFrame:
     """Evaluate the factor model's top 12 alone. Customers it does not know score 0."""
     trainer = Trainer(spark, data_dir, settings, model_dir)
-    ranked = Baselines(trainer.buyers("test"), settings).als(trainer.als_fit, trainer.pairs)
+    ranked = Baselines(trainer.buyers("test"), settings).learned(trainer.als_fit, trainer.pairs)
+    return summarize_ranked(ranked, trainer.truth())
+
+
+def baseline_two_tower(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
+    """Evaluate the two-tower retriever's exact top 12 alone. Customers it does not know score 0."""
+    trainer = Trainer(spark, data_dir, settings, model_dir)
+    ranked = Baselines(trainer.buyers("test"), settings).learned(trainer.tower_fit, trainer.pairs)
     return summarize_ranked(ranked, trainer.truth())
 
 
@@ -102,3 +111,11 @@ def baseline_recency(spark: SparkSession, data_dir: str, *, settings: Settings =
     tables = Tables(spark, data_dir, settings, RECENCY_STAGES)
     ranked = Baselines(tables.buyers("test"), settings).recency(*tables.together("recency_cooccurrence", "pairs"))
     return summarize_ranked(ranked, tables.truth())
+
+
+def candidate_recall(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
+    """How many test purchases each retriever brings into the fused candidates, which is all the ranker can find."""
+    trainer = Trainer(spark, data_dir, settings, model_dir)
+    return evaluation.source_recall(trainer.retrieval().candidates(materialize(trainer.buyers("test"))), trainer.truth())

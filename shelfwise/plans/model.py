@@ -71,6 +71,11 @@ def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recomme
     )
 
 
+def _both_stages(table: Callable[[str], DataFrame], settings: Settings) -> Recommender:
+    features = FeatureTables(*map(table, ("user_features", "item_features", "user_affinities", "catalog")))
+    return replace(_retrieval(table, settings), ranker=Ranker(Forest.from_table(table("ranker")), features))
+
+
 class SavedModel:
     """A model loaded from its folder alone. A folder without the manifest, which is written last, is refused."""
 
@@ -94,9 +99,7 @@ class SavedModel:
 
     def recommender(self) -> Recommender:
         """Both stages."""
-        features = FeatureTables(*map(self.table, ("user_features", "item_features", "user_affinities", "catalog")))
-        second_stage = Ranker(Forest.from_table(self.table("ranker")), features)
-        return replace(self.retrieval(), ranker=second_stage)
+        return _both_stages(self.table, self.settings)
 
     def publish_lists(self, data: RetailData, output: str | None = None) -> DataFrame:
         """Recommend for every customer in ``data``, replacing the lists in ``output`` or else those beside the model."""
@@ -181,6 +184,10 @@ class Trainer(Tables):
         )
         return _retrieval(partial(getattr, self), self.settings)
 
+    def recommender(self) -> Recommender:
+        """Both stages as fitted, without going through the manifest."""
+        return _both_stages(partial(getattr, self), self.settings)
+
     @stage
     def catalog(self) -> DataFrame:
         return self.articles

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Results must not depend on the session's time zone, so test in one with daylight saving.
             "spark.sql.session.timeZone": "America/Santiago",
+            # Any join that degenerates into a cartesian product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
