@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--master", help="Spark master; by default that of spark-submit, else local")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")

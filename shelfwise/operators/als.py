@@ -89,7 +89,8 @@ def _solve(ratings: DataFrame, ids: DataFrame, partners: DataFrame, settings: Al
     width, extra = settings.factors, settings.alpha * F.col("confidence")
     constants = {"idx": 0, "n_pairs": partners.count(), "weight": 1.0, "target": 0.0}
     over_all = _normal_equations(partners.withColumns({name: F.lit(value) for name, value in constants.items()}))
-    unbought = [total for _, total in sorted(collect_bounded(over_all.select("cell", "total"), width**2 + width, "sums"))]
+    cells = collect_bounded(over_all.select("cell", "total"), width * (width + 1), "matrix cells")
+    unbought = [total for _, total in sorted(cells)]
 
     def solve(sums: pa.Table) -> pa.Table:
         system = (sums.sort_by("cell")["total"].to_numpy() + unbought).reshape(width, width + 1)
@@ -102,7 +103,7 @@ def _solve(ratings: DataFrame, ids: DataFrame, partners: DataFrame, settings: Al
 
 
 def _normal_equations(rows: DataFrame) -> DataFrame:
-    """Per ``idx``, the cells of the matrix [sum of weight * y * y' | sum of target * y] over its partners' factors y."""
+    """Per ``idx``, the cells of [sum of weight * y * y' | sum of target * y] over its partners' factors y."""
 
     def chunk_sums(chunk: pa.Table) -> pa.Table:
         factors, weight, target = to_matrix(chunk["factors"]), chunk["weight"].to_numpy(), chunk["target"].to_numpy()

@@ -95,7 +95,8 @@ def latest_purchases(purchases: DataFrame, n: int) -> DataFrame:
     """
     latest = top_k(purchases.select(*PURCHASE), ["customer_id"], [F.desc("t_dat"), F.desc("article_id")], n)
     considered = F.count("*").over(Window.partitionBy("customer_id"))
-    return latest.select(*CUSTOMER_ARTICLE, F.exp(ratio(considered - F.col("rank"), considered - 1) - 1).alias("weight"))
+    newness = ratio(considered - F.col("rank"), considered - 1)
+    return latest.select(*CUSTOMER_ARTICLE, F.exp(newness - 1).alias("weight"))
 
 
 def content_candidates(latest: DataFrame, bought: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:

@@ -16,7 +16,9 @@ ATTRIBUTES = ["product_type_name", "colour_group_name", "section_name"]
 AFFINITY_ATTRIBUTES = {"section": "section_name", "color": "colour_group_name", "product_type": "product_type_name"}
 
 # Feature names, in the order in which the models take them.
-BEHAVIOUR_FEATURES = ["purchase_count", "unique_items", "purchase_recency_days", "purchase_frequency", "color_diversity"]
+BEHAVIOUR_FEATURES = [
+    "purchase_count", "unique_items", "purchase_recency_days", "purchase_frequency", "color_diversity"
+]
 SALES_FEATURES = ["total_purchases", "unique_buyers", "repurchase_rate", "days_since_first_purchase"]
 AFFINITY_FEATURES = ["user_section_affinity", "user_color_affinity", "user_product_type_affinity"]
 RETRIEVAL_FEATURES = ["als_score", "content_score", "popularity_score", "two_tower_score", "fused_score", "n_sources"]

@@ -23,13 +23,8 @@ def fuse_sources(sources: dict[str, DataFrame], settings: FusionSettings) -> Dat
     Those lists are short and hold no article twice, so one shuffle by customer serves both the merge
     and the final cut.
     """
-    votes = reduce(
-        DataFrame.unionByName,
-        [
-            rows.select(*CUSTOMER_ARTICLE, F.lit(name).alias("source_name"), F.col("rank").alias("source_rank"), "score")
-            for name, rows in sources.items()
-        ],
-    )
+    named = [rows.select(*CUSTOMER_ARTICLE, F.lit(name), "rank", "score") for name, rows in sources.items()]
+    votes = reduce(DataFrame.union, named).toDF(*CUSTOMER_ARTICLE, "source_name", "source_rank", "score")
     names = sorted(sources)
     listed = F.concat_ws(",", *[F.when(_score_of(name).isNotNull(), name) for name in names])
     return _fuse(votes.repartition(wide_partitions(votes.sparkSession), "customer_id"), names, listed, settings)

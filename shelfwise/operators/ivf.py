@@ -23,6 +23,7 @@ from shelfwise.sources.workspace import materialize, small_table
 
 MAX_CELLS = 256
 MAX_PROBES = 32
+CLUSTERING_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class IvfIndex:
                 .sortWithinPartitions("target_id")
                 .select(array_to_vector("vector").alias("features"))
             )
-            centres = np.array(KMeans(k=n_cells, seed=seed, distanceMeasure="cosine").fit(points).clusterCenters())
+            clustering = KMeans(k=n_cells, seed=seed, distanceMeasure="cosine", maxIter=CLUSTERING_ITERATIONS)
+            centres = np.array(clustering.fit(points).clusterCenters())
         # With too few distinct vectors, the spare cells repeat a centroid and stay empty.
         centroids = centres[np.minimum(np.arange(n_cells), len(centres) - 1)]
         return cls(centroids, targets.withColumn("cell_id", _nearest_cells(centres, 1)[0]))

@@ -43,8 +43,8 @@ def overall_scores(purchases: DataFrame, as_of: Column, settings: PopularitySett
 
 def age_group_scores(pairs: DataFrame, profiles: DataFrame, settings: PopularitySettings) -> DataFrame:
     """Time-decayed sales within each age group, from each customer's ``sales`` of each article."""
-    by_group = pairs.join(profiles, "customer_id", "left").groupBy(buyer_group(settings).alias("age_group"), "article_id")
-    return relative_scores(by_group.agg(F.sum("sales").alias("sales")))
+    banded = pairs.join(profiles, "customer_id", "left").withColumn("age_group", buyer_group(settings))
+    return relative_scores(banded.groupBy("age_group", "article_id").agg(F.sum("sales").alias("sales")))
 
 
 def full_ranking(scores: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ LISTS = "held_out boolean, labels array<int>, bins binary, scores array<double>"
 EMPTY_RANKING_SET = "the ranking set is empty: no customer with candidates bought in both training and validation"
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 5_000_000
+MAX_REDUCERS = 512
 # Finished trees are re-applied in every pass until this many are folded into the stored scores.
 UNFOLDED_TREES = 80
 # The tree number under which NDCG sums travel beside the histograms.
@@ -217,7 +218,7 @@ def _run_pass(lists: DataFrame, tasks: int, work: _Pass) -> dict[tuple[int, int]
     """The best split of every growing node and the requested NDCG means: a few hundred small rows."""
     rows = (
         lists.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
-        .repartition(tasks, "tree", "slot")
+        .repartition(min(tasks, MAX_REDUCERS), "tree", "slot")
         .mapInArrow(partial(_findings, settings=work.settings), "tree long, slot long, finding array<double>")
         .collect()
     )

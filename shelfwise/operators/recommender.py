@@ -155,8 +155,9 @@ class Recommender:
             ordered = first.withColumnsRenamed({"fused_score": "score", "fusion_rank": "place"})
         else:
             scored = self.ranker.score(with_category(candidates, self.articles))
-            ordered = scored.withColumns({"score": F.col("rank_score"), "place": position(["customer_id"], ranker_order())})
-        return ordered.select(*CUSTOMER_ARTICLE, "category", "source_list", "score", "place").where(F.col("place") <= length)
+            place = position(["customer_id"], ranker_order())
+            ordered = scored.withColumns({"score": F.col("rank_score"), "place": place}).where(F.col("place") <= length)
+        return ordered.select(*CUSTOMER_ARTICLE, "category", "source_list", "score", "place")
 
     def _diversified(self, shortlist: DataFrame, warm: DataFrame) -> DataFrame:
         """The n articles that each request keeps of its customer's first 2n, with their ``rank``."""

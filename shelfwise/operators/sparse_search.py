@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
-from shelfwise.operators.ordering import top_k
+from shelfwise.operators.ordering import collect_bounded, top_k
 from shelfwise.operators.tiles import Grid, best_matches, block_of, query_sample, tile_matches
 from shelfwise.session import concurrently
 from shelfwise.sources.workspace import materialize
@@ -62,8 +62,12 @@ def _target_blocks(links: DataFrame) -> int:
     """Enough target blocks that even a block of queries on the best-linked keys fits in a tile."""
     if links.count() <= TILE_LINKS:
         return 1
-    best_linked = links.groupBy("key").count().orderBy(F.desc("count")).limit(BLOCK_QUERY_ROWS)
-    return math.ceil(best_linked.agg(F.sum("count")).first()[0] / TILE_LINKS)
+    octaves = links.groupBy("key").count().groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.avg("count"))
+    keys_left, most_links = BLOCK_QUERY_ROWS, 0
+    for _, n_keys, mean_links in sorted(collect_bounded(octaves, 64, "size classes"), reverse=True):
+        most_links += min(n_keys, keys_left) * mean_links
+        keys_left -= min(n_keys, keys_left)
+    return math.ceil(most_links / TILE_LINKS)
 
 
 def _tile_sides(queries: DataFrame, links: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
@@ -149,7 +153,9 @@ def pruned_top_k(queries: DataFrame, links: DataFrame, k: int, recall: float, sk
     sample = materialize(queries.join(query_sample(queries.select("query_id").distinct()), "query_id"))
     cut = FIRST_CUT
     exact, pruned = concurrently(
-        queries.sparkSession, lambda: materialize(search(sample, links)), lambda: materialize(strongest_links(links, cut))
+        queries.sparkSession,
+        lambda: materialize(search(sample, links)),
+        lambda: materialize(strongest_links(links, cut)),
     )
     n_matches, n_queries = exact.agg(F.count("*"), F.count_if(F.col("rank") == 1)).first()
     while True:

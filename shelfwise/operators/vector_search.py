@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import contention_floor, to_matrix, unit_rows
-from shelfwise.operators.tiles import Grid, block_of, tile_matches
+from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, to_matrix, unit_rows
+from shelfwise.operators.tiles import NO_MATCHES, Grid, block_of, tile_matches
 from shelfwise.session import wide_partitions
 
 BLOCK_QUERIES = 65_536
 BLOCK_TARGETS = 65_536
-SCORES_AT_ONCE = 2_000_000
+SLAB_TARGETS = 4096
+SCORES_AT_ONCE = 8_000_000
 
 
 def exact_top_k(
@@ -84,58 +86,93 @@ def search_cells(
     return grid.search(visits, copies, partial(_score_tile, k=k, cosine=cosine), k)
 
 
+class _Slab(NamedTuple):
+    """Targets of one cell that are scored together: their ascending positions, vectors and greatest length."""
+
+    cell: int
+    positions: np.ndarray
+    vectors: np.ndarray
+    longest: float
+
+
 def _score_tile(visits: pa.Table, targets: pa.Table, k: int, cosine: bool) -> pa.Table:
-    queries = visits.filter(pc.is_valid(visits["vector"]))
-    targets = targets.sort_by("target_id")
-    query_ids, target_ids = queries["query_id"].combine_chunks(), targets["target_id"].combine_chunks()
+    queries, targets = visits.filter(pc.is_valid(visits["vector"])), targets.sort_by("target_id")
     if not len(queries):
-        return tile_matches(query_ids, target_ids, [], k)
+        return NO_MATCHES
+    query_ids, target_ids = queries["query_id"].combine_chunks(), targets["target_id"].combine_chunks()
     query_vectors, target_vectors = to_matrix(queries["vector"]), to_matrix(targets["vector"])
     if cosine:
         query_vectors, target_vectors = unit_rows(query_vectors), unit_rows(target_vectors)
 
-    cell_of = targets["cell_id"].to_numpy()
-    probes = to_matrix(queries["cells"], np.intp)
-    members = {cell: np.flatnonzero(cell_of == cell) for cell in np.unique(cell_of)}
-    cells = {cell: (columns, target_vectors[columns].T) for cell, columns in members.items()}
-    banned_queries, banned_targets = _banned_pairs(visits, query_ids, target_ids)
+    cell_of, probes = targets["cell_id"].to_numpy(), to_matrix(queries["cells"], np.intp)
+    slabs = _slabs(target_vectors, cell_of)
+    banned = _banned_pairs(visits, query_ids, target_ids, slabs)
     most_scored = np.bincount(cell_of, minlength=probes.max() + 1)[probes].sum(axis=1).max()
     step = max(32, SCORES_AT_ONCE // max(most_scored, 1))
 
     matches = []
     for start in range(0, len(queries), step):
         chunk = slice(start, start + step)
-        bans = slice(*np.searchsorted(banned_queries, [start, start + step]))
-        banned = (banned_queries[bans] - start, banned_targets[bans], cell_of[banned_targets[bans]])
-        contenders = _contenders(query_vectors[chunk], probes[chunk], cells, banned, k)
+        own_bans = banned[:, slice(*np.searchsorted(banned[0], [start, start + step]))] - [[start], [0], [0]]
+        contenders = _contenders(query_vectors[chunk], probes[chunk], slabs, own_bans, k)
         matches.append(tile_matches(query_ids[chunk], target_ids, contenders, k))
     return pa.concat_tables(matches)
 
 
-def _banned_pairs(visits: pa.Table, query_ids: pa.Array, target_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's exclusions as positions in the id arrays, sorted by query."""
+def _slabs(vectors: np.ndarray, cell_of: np.ndarray) -> list[_Slab]:
+    """Each cell's targets, longest vectors first: those tend to score highest and let the rest be skipped."""
+    lengths, slabs = np.linalg.norm(vectors, axis=1), []
+    longest_first = np.argsort(-lengths, kind="stable")
+    for cell in np.unique(cell_of):
+        members = longest_first[cell_of[longest_first] == cell]
+        for part in np.array_split(members, math.ceil(len(members) / SLAB_TARGETS)):
+            slabs.append(_Slab(cell, np.sort(part), vectors[np.sort(part)].T, lengths[part[0]]))
+    return slabs
+
+
+def _banned_pairs(visits: pa.Table, query_ids: pa.Array, target_ids: pa.Array, slabs: list[_Slab]) -> np.ndarray:
+    """The tile's exclusions as three rows: the query's position (sorted), the target's slab, its column there."""
     if "banned_id" not in visits.column_names:
-        return np.empty(0, np.intp), np.empty(0, np.intp)
-    positions = {
-        "query": pc.index_in(visits["query_id"], query_ids),
-        "target": pc.index_in(visits["banned_id"], target_ids),
-    }
-    pairs = pa.table(positions).drop_null().sort_by("query")
-    return pairs["query"].to_numpy(), pairs["target"].to_numpy()
-
-
-def _contenders(vectors: np.ndarray, probes: np.ndarray, cells: dict, banned: tuple, k: int) -> list[tuple]:
-    """Arrays of (query, target, score) that include each query's best ``k`` in its cells."""
-    banned_queries, banned_targets, banned_cells = banned
-    floor = np.full(len(vectors), np.finfo(np.float64).min)
-    found = []
-    for cell, (columns, cell_vectors) in cells.items():
-        probing = (probes == cell).any(axis=1)
-        rows = np.flatnonzero(probing)
-        scores = vectors[rows] @ cell_vectors
-        here = (banned_cells == cell) & probing[banned_queries]
-        scores[np.searchsorted(rows, banned_queries[here]), np.searchsorted(columns, banned_targets[here])] = -np.inf
-        floor[rows] = np.maximum(floor[rows], contention_floor(scores, k))
-        row, column = np.divmod(np.flatnonzero(scores >= floor[rows, None]), len(columns))
-        found.append((rows[row], columns[column], scores[row, column]))
-    return [(q[s >= floor[q]], t[s >= floor[q]], s[s >= floor[q]]) for q, t, s in found]
+        return np.empty((3, 0), np.intp)
+    homes = np.empty((2, len(target_ids)), np.intp)
+    for number, slab in enumerate(slabs):
+        homes[0, slab.positions], homes[1, slab.positions] = number, np.arange(len(slab.positions))
+    query, target = pc.index_in(visits["query_id"], query_ids), pc.index_in(visits["banned_id"], target_ids)
+    pairs = pa.table({"query": query, "target": target}).drop_null().sort_by("query")
+    return np.vstack([pairs["query"].to_numpy(), homes[:, pairs["target"].to_numpy()]])
+
+
+def _contenders(vectors: np.ndarray, probes: np.ndarray, slabs: list[_Slab], banned: np.ndarray, k: int) -> list[tuple]:
+    """Arrays of (query, target, score) that include each query's best ``k`` in its cells.
+
+    Each query keeps a floor that its k-th score is known to reach. It skips a slab whose vectors are too
+    short to reach that floor even when they point the same way.
+    """
+    banned_queries, banned_slabs, banned_columns = banned
+    reach = np.linalg.norm(vectors, axis=1) * (1 + TIE_MARGIN)
+    floor, found = np.full(len(vectors), np.finfo(np.float64).min), []
+    for number, slab in enumerate(slabs):
+        visiting = (probes == slab.cell).any(axis=1) & (reach * slab.longest >= floor)
+        rows = np.flatnonzero(visiting)
+        scores = vectors[rows] @ slab.vectors
+        here = (banned_slabs == number) & visiting[banned_queries]
+        scores[np.searchsorted(rows, banned_queries[here]), banned_columns[here]] = -np.inf
+        alive, floor[rows] = _survivors(scores, floor[rows], k)
+        row, column = np.divmod(np.flatnonzero(alive), len(slab.positions))
+        found.append((rows[row], slab.positions[column], scores[row, column]))
+    queries, targets, scores = map(np.concatenate, zip(*found))
+    kept = scores >= floor[queries]
+    return [(queries[kept], targets[kept], scores[kept])]
+
+
+def _survivors(scores: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A mask that keeps each row's top ``k``, and the new floors. Selection is paid for only if many scores pass."""
+    alive, few = scores >= floor[:, None], 2 * k * len(scores)
+    if np.count_nonzero(alive) > few:
+        floor = np.maximum(floor, contention_floor(scores, k))
+        alive = scores >= floor[:, None]
+    if np.count_nonzero(alive) > few:
+        # Copies of one vector, or an all-zero query, tie in their thousands; only the first k ids can win.
+        tied = scores == np.partition(scores, -k, axis=1)[:, [-k]]
+        alive &= ~tied | (tied.cumsum(axis=1) <= k)
+    return alive, floor

@@ -118,4 +118,5 @@ def candidate_recall(
 ) -> DataFrame:
     """How many test purchases each retriever brings into the fused candidates, which is all the ranker can find."""
     trainer = Trainer(spark, data_dir, settings, model_dir)
-    return evaluation.source_recall(trainer.retrieval().candidates(materialize(trainer.buyers("test"))), trainer.truth())
+    fused = trainer.retrieval().candidates(materialize(trainer.buyers("test")))
+    return evaluation.source_recall(fused, trainer.truth())

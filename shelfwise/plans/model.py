@@ -102,7 +102,7 @@ class SavedModel:
         return _both_stages(self.table, self.settings)
 
     def publish_lists(self, data: RetailData, output: str | None = None) -> DataFrame:
-        """Recommend for every customer in ``data``, replacing the lists in ``output`` or else those beside the model."""
+        """Recommend for every customer in ``data``, replacing the lists in ``output`` or beside the model."""
         table = Output(data.spark, "lists", output).table("lists") if output else self._own_lists(data)
         return table.publish(self.recommender().recommend(data.customers).rows())
 
@@ -127,8 +127,11 @@ class SavedModel:
         """Write the whole model to another folder, which must not hold a different one."""
         target = Output(self.folder.spark, "model", model_dir)
         _claim(target, {key: value for key, value in self.manifest.items() if key != "tables"})
-        copies = [partial(target.table(name).write_once, 0, partial(self.table, name)) for name in self.manifest["tables"]]
-        concurrently(target.spark, *copies)
+
+        def copy(name: str) -> None:
+            target.table(name).write_once(0, partial(self.table, name))
+
+        concurrently(target.spark, *[partial(copy, name) for name in self.manifest["tables"]])
         _publish(target, self.manifest)
 
 

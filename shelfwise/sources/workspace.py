@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. It lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    """An unused path in the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
     folder = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
     if folder is None:
         parent = shared_folder(spark)
@@ -51,7 +51,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block when it ends, so a long-running job does not pile them up."""
+    """Remove the intermediate tables made inside the block when it ends, so that a stream does not pile them up."""
     context = spark.sparkContext
     outer = context.getLocalProperty(SCOPE_PROPERTY)
     folder, remove = Files(spark).make_scratch_folder(shared_folder(spark))

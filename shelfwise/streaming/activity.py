@@ -27,7 +27,7 @@ def activity_table(folder: Output) -> KeyedTable:
 
 
 def _with_colour(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """Look up each article's colour. A stateful query cannot split skewed joins by itself, so best sellers are salted."""
+    """Look up each article's colour. A stateful query cannot split skewed joins, so a large catalog is salted."""
     colours = articles.select("article_id", "colour_group_name").dropna()
     size = colours.agg(F.sum(F.octet_length("article_id") + F.octet_length("colour_group_name") + 32)).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:

@@ -46,7 +46,9 @@ def decide_reuse(
         if decisions.has_version(batch_id):
             return
         checked = requests.validated(batch, ["recommend"], ["customer_id", "requested_at"])
-        open_requests = checked.where(requests.is_valid()).select(*REQUEST, F.lit(None).cast("long").alias("computed_by"))
+        open_requests = checked.where(requests.is_valid()).select(
+            *REQUEST, F.lit(None).cast("long").alias("computed_by")
+        )
         if decisions.exists():
             open_requests = affected_by(open_requests).unionByName(open_requests)
         open_requests = materialize(open_requests.groupBy(*REQUEST).agg(F.max("computed_by").alias("previously")))

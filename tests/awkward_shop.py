@@ -53,14 +53,19 @@ def _purchases(draw: random.Random) -> list[tuple]:
     stock = [*ARTICLES[:100], *ARTICLES[:12] * 4, "uncatalogued"]
     rows = []
     for i, customer in enumerate(CUSTOMERS):
-        for days, n in ((training_days, [0, 1, 2, 3, 5, 6, 15, 16, 30, 31, 70][i % 11]), (later_days, [4, 0, 9, 1, 35][i % 5])):
+        for days, n in (
+            (training_days, [0, 1, 2, 3, 5, 6, 15, 16, 30, 31, 70][i % 11]), (later_days, [4, 0, 9, 1, 35][i % 5])
+        ):
             rows += [(draw.choice(days), customer, draw.choice(stock)) for _ in range(n)]
     rows += [(date(2020, 8, 30), "thrice", "007")] * 3 + [(date(2020, 9, 9), "thrice", "007")]
     rows += [(date(2011, 1, 1), "long ago", "0001"), (date(2020, 8, 31), "off catalog", "uncatalogued")]
     rows += [(None, "undated", "7"), (date(2020, 8, 31), None, "0105"), (date(2020, 9, 30), "empty handed", None)]
     arrivals = [time(9), time(23, 56), time(23, 57), time(23, 59, 59)]
     return [
-        (*row, datetime.combine(row[0] or date(2020, 9, 7), draw.choice(arrivals)) + timedelta(draw.choice([0, 0, 0, 7])))
+        (
+            *row,
+            datetime.combine(row[0] or date(2020, 9, 7), draw.choice(arrivals)) + timedelta(draw.choice([0, 0, 0, 7])),
+        )
         for row in rows
     ]
 
@@ -92,12 +97,17 @@ def _export_lines() -> list[tuple]:
         ],
         "customers": [
             "customer_id,age",
-            *[f"new{i},{age}" for i, age in enumerate(["", '""', "NaN", "nan", "-0.50", "1e3", "+5", "5.", ".5", " 5", "٥"])],
+            *[
+                f"new{i},{age}"
+                for i, age in enumerate(["", '""', "NaN", "nan", "-0.50", "1e3", "+5", "5.", ".5", " 5", "٥"])
+            ],
             *["c1,20", "c1,", "c1,old", " ,NaN", "c2,19.000", ",30", "c4", "c4,1,2"],
         ],
         "returns": ["t_dat,customer_id,article_id", "2020-09-23,c1,7"],
     }
-    rows = [(name, f"{name}.csv", number, text) for name, texts in lines.items() for number, text in enumerate(texts, 1)]
+    rows = [
+        (name, f"{name}.csv", number, text) for name, texts in lines.items() for number, text in enumerate(texts, 1)
+    ]
     rows = [(line_id, *row) for line_id, row in enumerate(rows)]
     return rows + rows[::4]
 
@@ -119,8 +129,13 @@ def _requests(draw: random.Random, purchases: list[tuple]) -> list[tuple]:
     ]
     # Bursts around a customer's purchases, which arrive just before midnight, on exact multiples of the list's life.
     for _, customer, _, received_at in draw.sample(purchases, 12):
-        offsets = [timedelta(seconds=60 * draw.randrange(-12, 15), microseconds=draw.choice([0, 0, -1])) for _ in range(25)]
-        rows += [(received_at + offset, "recommend", customer, None, None, None, draw.choice([None, 12, 5])) for offset in offsets]
+        offsets = [
+            timedelta(seconds=60 * draw.randrange(-12, 15), microseconds=draw.choice([0, 0, -1])) for _ in range(25)
+        ]
+        rows += [
+            (received_at + offset, "recommend", customer, None, None, None, draw.choice([None, 12, 5]))
+            for offset in offsets
+        ]
     draw.shuffle(rows)
     rows = [(request_id, *row) for request_id, row in enumerate(rows, -3)]
     return rows + rows[::5]
@@ -130,7 +145,13 @@ def _feeds(draw: random.Random) -> list[tuple]:
     sources = ["als", "two_tower", "recency", "content", "popularity", "editorial", "ALS", ""]
     scores = [None, NAN, -0.5, 0.0, 0.25, 0.25, 0.9, 3.0]
     rows = [
-        (customer, draw.choice(sources), draw.randrange(-1, 25), draw.choice([*ARTICLES, None, "uncatalogued"]), draw.choice(scores))
+        (
+            customer,
+            draw.choice(sources),
+            draw.randrange(-1, 25),
+            draw.choice([*ARTICLES, None, "uncatalogued"]),
+            draw.choice(scores),
+        )
         for i, customer in enumerate([*CUSTOMERS[:30], "stranger"])
         for _ in range([1, 12, 16, 40, 400][i % 5])
     ]
@@ -172,7 +193,18 @@ def _ranker_nodes(draw: random.Random) -> list[tuple]:
         node_id, is_leaf = next(ids), levels == 0
         children = (-1, -1) if is_leaf else (grow(tree, depth + 1, levels - 1), grow(tree, depth + 1, levels // 2))
         feature = draw.choice([*RANKER_FEATURES[1:], "AGE", "recency_score", ""])
-        nodes.append((node_id, tree, depth, is_leaf, feature, draw.choice([-1.0, 0.0, 0.25, 3.0]), *children, draw.randrange(-8, 9) / 64))
+        nodes.append(
+            (
+                node_id,
+                tree,
+                depth,
+                is_leaf,
+                feature,
+                draw.choice([-1.0, 0.0, 0.25, 3.0]),
+                *children,
+                draw.randrange(-8, 9) / 64,
+            )
+        )
         return node_id
 
     for tree, levels in enumerate([0, 1, 3, 5, 12]):

@@ -78,7 +78,9 @@ def _sort_key(row) -> tuple:
 
 def assert_same_rows(actual: list, expected: list, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with the same column names; floating-point values may differ slightly."""
-    actual, expected = (sorted(((_sort_key(row), row) for row in rows), key=lambda pair: pair[0]) for rows in (actual, expected))
+    actual, expected = (
+        sorted(((_sort_key(row), row) for row in rows), key=lambda pair: pair[0]) for rows in (actual, expected)
+    )
     for ((exact, floats), row), ((wanted_exact, wanted_floats), wanted) in zip(actual, expected):
         close = all(math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-13) for a, b in zip(floats, wanted_floats))
         assert exact == wanted_exact and close, f"got      {row}\nexpected {wanted}"

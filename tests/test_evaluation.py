@@ -13,10 +13,19 @@ from tests.support import grouped, rows_of, stated
 
 def test_metrics_match_hand_computed_values(spark):
     listed = {"partly": ["a", "x", "b"], "perfect": ["b", "a"], "empty": [], "late": [*"vwxyz", "a"]}
-    table = small_table(spark, [("m", *row) for row in listed.items()], "model_name string, customer_id string, article_ids array<string>")
-    truth = small_table(spark, [(c, a) for c in [*listed, "unserved"] for a in "ab"], "customer_id string, article_id string")
+    table = small_table(
+        spark,
+        [("m", *row) for row in listed.items()],
+        "model_name string, customer_id string, article_ids array<string>",
+    )
+    truth = small_table(
+        spark, [(c, a) for c in [*listed, "unserved"] for a in "ab"], "customer_id string, article_id string"
+    )
     metrics = customer_metrics(ModelLists(table, ["m"]), truth, [5])
-    found = {row[0]: row[1:] for row in metrics.select("customer_id", "precision_at_k", "recall", "ap", "ndcg", "hit").collect()}
+    found = {
+        row[0]: row[1:]
+        for row in metrics.select("customer_id", "precision_at_k", "recall", "ap", "ndcg", "hit").collect()
+    }
     assert found["partly"] == pytest.approx((0.4, 1, 5 / 6, 1.5 / (1 + 1 / math.log2(3)), 1))
     assert found["perfect"] == pytest.approx((0.4, 1, 1, 1, 1))
     assert found["empty"] == found["late"] == found["unserved"] == (0, 0, 0, 0, 0)
@@ -39,9 +48,12 @@ def test_bootstrap_matches_plain_resampling_and_ignores_partitioning(spark, monk
         "single": [0.3],
         "constant": [0.1] * 30,
     }
-    table = small_table(spark, [(name, value) for name in groups for value in groups[name]], "name string, value double")
+    table = small_table(
+        spark, [(name, value) for name in groups for value in groups[name]], "name string, value double"
+    )
     first, second = (
-        {row["name"]: row for row in rows_of(bootstrap.bootstrap_mean(frame, ["name"]))} for frame in (table, table.repartition(5))
+        {row["name"]: row for row in rows_of(bootstrap.bootstrap_mean(frame, ["name"]))}
+        for frame in (table, table.repartition(5))
     )
     for name, values in groups.items():
         assert_plausible_interval(first[name], values)
@@ -65,6 +77,8 @@ def test_every_stored_segment_gets_a_label_and_intervals(spark, awkward_dir):
     rows = rows_of(segment_metrics(spark, awkward_dir))
     assert len(rows) == 4 * len(described)
     for row in rows:
-        assert_plausible_interval(row, [c[row["metric"]] for c in live if segment_of[c["customer_id"]] == row["segment_id"]])
+        assert_plausible_interval(
+            row, [c[row["metric"]] for c in live if segment_of[c["customer_id"]] == row["segment_id"]]
+        )
         for name in ("segment_label", "mean_purchases", "mean_diversity"):
             assert row[name] == pytest.approx(described[row["segment_id"]][name])

@@ -64,7 +64,9 @@ def test_crowded_articles_fitted_in_parts_end_at_their_least_squares_factors(spa
     for article in crowded:
         weights = 1 + np.log1p([counts[customer, article] for customer in customers])
         system = matrix.T @ (matrix * weights[:, None]) + 0.01 * buyers[article] * np.eye(4)
-        np.testing.assert_allclose(factors[article], np.linalg.solve(system, matrix.T @ (weights * (weights > 1))), atol=1e-5)
+        np.testing.assert_allclose(
+            factors[article], np.linalg.solve(system, matrix.T @ (weights * (weights > 1))), atol=1e-5
+        )
         assert {customers[i][0] for i in np.argsort(matrix @ factors[article])[-20:]} == {article[0]}
 
 

@@ -20,7 +20,9 @@ def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
         table.latest()
     table.publish(spark.range(3))
     with pytest.raises(SparkRuntimeException):
-        table.publish(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.publish(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+        )
     assert table.latest().count() == 3
     table.publish(spark.range(5))
     assert table.latest().count() == 5
@@ -91,7 +93,11 @@ def test_reruns_leave_each_response_and_rejection_once_as_json_lines(spark, awkw
     for data_dir in (half_delivered, awkward_dir):
         serving.export_campaign_lists(spark, data_dir, output=str(tmp_path / "output"))
     responses, rejected = (
-        [json.loads(line) for path in tmp_path.glob(f"output/{name}/*/part-*.json") for line in path.read_bytes().splitlines()]
+        [
+            json.loads(line)
+            for path in tmp_path.glob(f"output/{name}/*/part-*.json")
+            for line in path.read_bytes().splitlines()
+        ]
         for name in ("responses", "rejected")
     )
     assert_same_rows(responses, stated(awkward_dir, "export_campaign_lists"))

@@ -25,7 +25,9 @@ def ndcg(labels, k=None):
 
 
 def mean_ndcg(rows):
-    lists = [sorted(rows, key=lambda row: -row["score"]) for rows in grouped(rows, "customer_id", "fusion_rank").values()]
+    lists = [
+        sorted(rows, key=lambda row: -row["score"]) for rows in grouped(rows, "customer_id", "fusion_rank").values()
+    ]
     return np.mean([ndcg([row["label"] for row in rows], 12) for rows in lists if any(row["label"] for row in rows)])
 
 
@@ -93,7 +95,8 @@ def test_trees_respect_the_leaf_limits(planted, fitted):
     reached = np.array(planted.where("customer_id < 'c110'").select(*leaf_of).collect())
     for tree, leaves in zip(trees, reached.T):
         sizes = np.unique(leaves, return_counts=True)[1]
-        assert len(sizes) == sum(node.is_leaf for node in tree) <= SMALL.max_leaves and sizes.min() >= SMALL.min_leaf_rows
+        assert len(sizes) == sum(node.is_leaf for node in tree) <= SMALL.max_leaves
+        assert sizes.min() >= SMALL.min_leaf_rows
 
 
 def test_neither_the_number_of_tasks_nor_folding_scores_changes_the_trees(planted, fitted, monkeypatch):
@@ -130,6 +133,8 @@ def test_the_saved_ranker_scores_like_the_fitted_one(spark, awkward_dir, tmp_pat
     fitted = ranking.ranker_fit(spark, awkward_dir, settings=replace(DEFAULTS, ranker=SMALL), output=str(tmp_path))
     folder = Output(spark, "check", str(tmp_path))
     loaded = Forest.from_table(folder.table("ranker").latest())
-    rescored = folder.table("ranking_set").latest().select("customer_id", "article_id", "label", loaded.score("features"))
+    rescored = folder.table("ranking_set").latest().select(
+        "customer_id", "article_id", "label", loaded.score("features")
+    )
     assert sorted(fitted.drop("rank").collect()) == sorted(rescored.collect())
     assert sum(folder.last_report()["splits"].values()) == sum(not node.is_leaf for node in loaded.nodes) > 0

@@ -35,8 +35,12 @@ def graph(spark):
     keys = {f"q{i}": draw.sample(nodes, i % 6) + nodes[: i % 3] for i in range(90)} | {"heavy": nodes[:100]}
     weights = {(query, key): draw.choice([1e-30, 0.01, 1.0, 1.0]) for query, own in keys.items() for key in own}
     frames = (
-        small_table(spark, [(*ids, value) for ids, value in weights.items()], "query_id string, key string, weight double"),
-        small_table(spark, [(*ids, value) for ids, value in links.items()], "key string, target_id string, strength double"),
+        small_table(
+            spark, [(*ids, value) for ids, value in weights.items()], "query_id string, key string, weight double"
+        ),
+        small_table(
+            spark, [(*ids, value) for ids, value in links.items()], "key string, target_id string, strength double"
+        ),
     )
     scores = defaultdict(float)
     for (query, key), weight in weights.items():
@@ -49,7 +53,12 @@ def graph(spark):
 @pytest.mark.parametrize("skip_own_keys", [False, True])
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"BLOCK_QUERY_ROWS": 30, "TILE_LINKS": 150}, {"HUB_LINKS": 50, "HEAD_LINKS": 25}, {"HUB_LINKS": 5, "HEAD_LINKS": 2}],
+    [
+        {},
+        {"BLOCK_QUERY_ROWS": 30, "TILE_LINKS": 150},
+        {"HUB_LINKS": 50, "HEAD_LINKS": 25},
+        {"HUB_LINKS": 5, "HEAD_LINKS": 2},
+    ],
     ids=["one target block", "many tiles and an oversized query", "two hubs", "only hubs"],
 )
 def test_sparse_search_is_exact(graph, monkeypatch, limits, skip_own_keys):
@@ -64,7 +73,9 @@ def test_a_cut_that_loses_too_much_is_widened(graph, monkeypatch):
     monkeypatch.setattr(sparse_search, "FIRST_CUT", 2)
     frames, scores, own = graph
     allowed = {pair: score for pair, score in scores.items() if pair not in own}
-    found = {(row.query_id, row.target_id): row.score for row in sparse_search.pruned_top_k(*frames, K, 0.9, True).collect()}
+    found = {
+        (row.query_id, row.target_id): row.score for row in sparse_search.pruned_top_k(*frames, K, 0.9, True).collect()
+    }
     exact = {(query, target) for query, _, target, _ in brute_force(allowed)}
     assert 0.9 * len(exact) <= len(exact & found.keys()) < len(exact)
     assert all(score <= allowed[pair] * (1 + 1e-9) for pair, score in found.items())
@@ -83,14 +94,18 @@ class Space:
             return {f"{prefix}{i}": point.astype(float) for i, point in enumerate(points)}
 
         def table(vectors, name):
-            return small_table(spark, [(i, v.tolist()) for i, v in vectors.items()], f"{name} string, vector array<float>")
+            return small_table(
+                spark, [(i, v.tolist()) for i, v in vectors.items()], f"{name} string, vector array<float>"
+            )
 
         self.queries, self.targets = around_centres("q", 70), around_centres("t", 150)
         self.banned = {(q, t) for q in self.queries for t in draw.sample(sorted(self.targets), 20)}
         self.banned |= {("q2", t) for t in self.targets} | {("q3", t) for t in list(self.targets)[2:]}
         self.query_table, self.target_table = table(self.queries, "query_id"), table(self.targets, "target_id")
         strangers = [("nobody", "t1"), ("q1", "nothing")]
-        self.excluded = small_table(spark, [*self.banned, *self.banned, *strangers], "query_id string, target_id string")
+        self.excluded = small_table(
+            spark, [*self.banned, *self.banned, *strangers], "query_id string, target_id string"
+        )
         self.scores = {
             (q, t): query @ target
             for q, query in self.queries.items()
@@ -104,8 +119,10 @@ def space(spark):
     return Space(spark)
 
 
-@pytest.fixture(params=["one target block", "many tiles"])
+@pytest.fixture(params=["one slab", "many slabs", "many tiles"])
 def any_tiling(request, monkeypatch):
+    if request.param == "many slabs":
+        monkeypatch.setattr(vector_search, "SLAB_TARGETS", 24)
     if request.param == "many tiles":
         monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 40)
         monkeypatch.setattr(vector_search, "BLOCK_TARGETS", 16)

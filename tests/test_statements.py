@@ -20,6 +20,11 @@ def test_awkward_rows(spark, awkward_dir, name):
     assert check(spark, awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", ["recommend_without_ranker", "recommend_with_stored_ranker", "evaluation_summary"])
+def test_main_jobs_on_sample_data(spark, sample_dir, name):
+    assert check(spark, sample_dir("sf0.001"), name)
+
+
 @pytest.mark.slow
 @each_stated_job
 def test_empty_tables(spark, empty_dir, name):
