@@ -28,7 +28,7 @@ from shelfwise.functions.numeric import or_zero
 from shelfwise.operators.features import RANKER_FEATURES, feature_vector
 from shelfwise.operators.forest import Forest, Node
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE
-from shelfwise.operators.ordering import ordered_list, row_numbers
+from shelfwise.operators.ordering import collect_bounded, ordered_list, row_numbers
 from shelfwise.session import task_slots
 from shelfwise.settings import RankerSettings
 from shelfwise.sources.workspace import materialize
@@ -38,6 +38,11 @@ EMPTY_RANKING_SET = "the ranking set is empty: no customer with candidates bough
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 5_000_000
 MAX_REDUCERS = 512
+# Bin edges come from a grid that covers the sizes 2^-OCTAVES to 2^OCTAVES.
+OCTAVES = 32
+GRID_POINTS_PER_OCTAVE = 64
+# Edges lie this much above their grid point, so summation noise cannot carry a value across.
+NOISE_MARGIN = 1e-9
 # Finished trees are re-applied in every pass until this many are folded into the stored scores.
 UNFOLDED_TREES = 80
 # The tree number under which NDCG sums travel beside the histograms.
@@ -120,18 +125,34 @@ def _stopping_point(curve: list[tuple[float, float]], settings: RankerSettings)
     return best, min(best + settings.patience, settings.trees)
 
 
+def _bin_edges(labelled: DataFrame, n_bins: int) -> tuple[list[np.ndarray], int]:
+    """The upper edges of each feature's quantile bins, and the number of rows.
+
+    Values are counted on a fixed logarithmic grid. Unlike a quantile sketch, such counts do not depend on
+    row order, so the same rows always give the same trees.
+    """
+    value = F.greatest(F.least("value", F.lit(2.0**OCTAVES)), F.lit(-(2.0**OCTAVES)))
+    step = F.pow(2.0, F.floor(F.log2(F.greatest(F.abs(value), F.lit(2.0**-OCTAVES))))) / GRID_POINTS_PER_OCTAVE
+    values = labelled.select(F.posexplode("features").alias("feature", "value"))
+    on_grid = values.groupBy("feature", F.ceil(value / step - NOISE_MARGIN) * step).count()
+    most_points = len(RANKER_FEATURES) * 4 * (OCTAVES + 1) * GRID_POINTS_PER_OCTAVE
+    counts = np.array(sorted(collect_bounded(on_grid, most_points, "grid points")))
+    if not len(counts):
+        raise ValueError(EMPTY_RANKING_SET)
+    edges = []
+    for feature in range(len(RANKER_FEATURES)):
+        _, points, rows = counts[counts[:, 0] == feature].T
+        chosen = np.unique(points[np.searchsorted(rows.cumsum(), rows.sum() * np.arange(1, n_bins) / n_bins)])
+        edges.append(chosen + NOISE_MARGIN * np.abs(chosen))
+    return edges, int(rows.sum())
+
+
 def _binned_lists(labelled: DataFrame, settings: RankerSettings) -> tuple[DataFrame, list[np.ndarray], int]:
-    """One row per customer with features cut into quantile bins; the bins' upper edges; the number of tasks.
+    """One row per customer with features cut into bins; the bins' upper edges; the number of tasks.
 
     A list without a positive label has no pair to order and no NDCG, so it adds nothing to any sum.
     """
-    shares = ", ".join(str(i / settings.bins) for i in range(1, settings.bins))
-    quantiles = [f"percentile_approx(features[{i}], array({shares}), 2000)" for i in range(len(RANKER_FEATURES))]
-    n_rows, *quantiles = labelled.selectExpr("count(*)", *quantiles).first()
-    if not n_rows:
-        raise ValueError(EMPTY_RANKING_SET)
-    # Edges lie just above the values they were read from, so summation noise cannot carry a value across.
-    edges = [values + 1e-9 * np.abs(values) for values in map(np.unique, np.nan_to_num(quantiles))]
+    edges, n_rows = _bin_edges(labelled, settings.bins)
     tasks = max(math.ceil(n_rows / MAX_TASK_ROWS), min(task_slots(labelled.sparkSession), n_rows // MIN_TASK_ROWS))
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,7 +102,7 @@ def test_trees_respect_the_leaf_limits(planted, fitted):
 def test_neither_the_number_of_tasks_nor_folding_scores_changes_the_trees(planted, fitted, monkeypatch):
     monkeypatch.setattr(ranker, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(ranker, "UNFOLDED_TREES", 4)
-    assert ranker.fit_ranker(planted.where("customer_id < 'c110'"), SMALL).forest == fitted
+    assert ranker.fit_ranker(planted.where("customer_id < 'c110'").repartition(5), SMALL).forest == fitted
 
 
 def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkeypatch):
