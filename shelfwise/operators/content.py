@@ -89,14 +89,14 @@ def neighbor_rows(neighbors: DataFrame) -> DataFrame:
 
 
 def latest_purchases(purchases: DataFrame, n: int) -> DataFrame:
-    """Rows (customer_id, article_id, weight) for each customer's last ``n`` purchases.
+    """Each customer's last ``n`` purchases, with a ``weight``.
 
     The latest weighs 1 and the earliest of them 1/e. A sole purchase weighs 1/e.
     """
     latest = top_k(purchases.select(*PURCHASE), ["customer_id"], [F.desc("t_dat"), F.desc("article_id")], n)
     considered = F.count("*").over(Window.partitionBy("customer_id"))
     newness = ratio(considered - F.col("rank"), considered - 1)
-    return latest.select(*CUSTOMER_ARTICLE, F.exp(newness - 1).alias("weight"))
+    return latest.select(*PURCHASE, F.exp(newness - 1).alias("weight"))
 
 
 def content_candidates(latest: DataFrame, bought: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:

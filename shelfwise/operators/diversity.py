@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import flat_values, list_lengths, unit_rows
@@ -20,10 +20,15 @@ LIST = ["customer_id", "n"]
 LISTS_AT_ONCE = 128
 
 
+def category(unknown: str = UNKNOWN_CATEGORY) -> Column:
+    """The article's product type, or ``unknown`` if the catalog gives none."""
+    return F.coalesce("product_type_name", F.lit(unknown))
+
+
 def with_category(rows: DataFrame, articles: DataFrame, unknown: str = UNKNOWN_CATEGORY) -> DataFrame:
-    """Add ``category``: the article's product type, or ``unknown`` if the catalog gives none."""
-    types = articles.select("article_id", F.col("product_type_name").alias("category"))
-    return rows.join(types, "article_id", "left").withColumn("category", F.coalesce("category", F.lit(unknown)))
+    """Look up each row's :func:`category`."""
+    typed = rows.join(articles.select("article_id", "product_type_name"), "article_id", "left")
+    return typed.select(*rows.columns, category(unknown).alias("category"))
 
 
 def cap_categories(candidates: DataFrame, order: str, max_per_category: int) -> DataFrame:

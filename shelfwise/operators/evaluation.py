@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import or_zero, ratio
-from shelfwise.operators.diversity import with_category
+from shelfwise.operators.diversity import category, with_category
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE
 from shelfwise.operators.ordering import collect_bounded, ordered_list, top_k
 from shelfwise.sources.workspace import small_table
@@ -182,7 +182,7 @@ def list_diversity(lists: ModelLists, articles: DataFrame, unknown: str = "unk")
         F.avg(F.col("categories") / F.col("length")).alias("mean_diversity"),
         F.avg("categories").alias("mean_categories"),
     )
-    in_catalog = articles.agg(F.count_distinct(F.coalesce("product_type_name", F.lit(unknown))))
+    in_catalog = articles.agg(F.count_distinct(category(unknown)))
     return lists.per_model(figures).withColumn("catalog_categories", or_zero(in_catalog.scalar()))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.age import fit_group
 from shelfwise.functions.numeric import or_zero
 from shelfwise.operators.ordering import exact_median, position
+from shelfwise.session import wide_partitions
 from shelfwise.sources.workspace import materialize
 
 ATTRIBUTES = ["product_type_name", "colour_group_name", "section_name"]
@@ -141,24 +142,25 @@ class FeatureTables:
     articles: DataFrame
 
     def attach(self, candidates: DataFrame) -> DataFrame:
-        """Give fused candidates all ``RANKER_FEATURES`` as doubles. Whatever is unknown becomes 0.
+        """Give fused candidates their attributes and all ``RANKER_FEATURES``. An unknown feature becomes 0.
 
-        Each attribute's text is dropped as soon as it has found its affinity, and the customer's own
-        columns come last, so the shuffles in between carry narrow rows.
+        Candidates are the largest table of all, so they are shuffled at most twice: by article, then by customer.
         """
         item_columns = ["article_id", *SALES_FEATURES, "section_popularity_rank"]
         catalog = self.articles.join(self.items.select(*item_columns), "article_id", "left")
         rows = candidates.join(catalog, "article_id", "left")
+        rows = rows.repartition(wide_partitions(rows.sparkSession), "customer_id")
         for attribute, column in AFFINITY_ATTRIBUTES.items():
-            affinity = self.affinities.where(F.col("attribute") == attribute).select(
-                "customer_id",
-                F.col("attribute_value").alias(column),
-                F.col("affinity").alias(f"user_{attribute}_affinity"),
-            )
-            rows = rows.join(affinity, ["customer_id", column], "left").drop(column)
+            shares = self.affinities.where(F.col("attribute") == attribute)
+            shares = shares.select("customer_id", "attribute_value", "affinity")
+            shares = shares.toDF("buyer", "value", f"user_{attribute}_affinity")
+            # An equality on the value would become a join key and cost another shuffle. A customer has few values.
+            matches = (F.col("customer_id") == F.col("buyer")) & F.col(column).between(F.col("value"), F.col("value"))
+            rows = rows.join(shares, matches, "left").drop("buyer", "value")
         rows = rows.join(self.customers.select("customer_id", *BEHAVIOUR_FEATURES, "age"), "customer_id", "left")
         present = set(rows.columns)
         return rows.select(
             *[name for name in candidates.columns if name not in RANKER_FEATURES],
+            *ATTRIBUTES,
             *[(or_zero(name) if name in present else F.lit(0)).cast("double").alias(name) for name in RANKER_FEATURES],
         )

@@ -5,9 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfwise.functions.numeric import time_decay
+from shelfwise.operators.content import latest_purchases
+from shelfwise.operators.interactions import CUSTOMER_ARTICLE, PURCHASE
 from shelfwise.session import concurrently
+from shelfwise.settings import Settings
 from shelfwise.sources.workspace import materialize
 
 
@@ -16,7 +21,7 @@ class History:
     """Two views of the same purchases.
 
     ``bought`` has one row (customer_id, article_id, n_purchases, weight) per pair, weighted by recency.
-    ``latest`` has rows (customer_id, article_id, weight) for the last few purchases, weighted by position.
+    ``latest`` has rows (t_dat, customer_id, article_id, weight) for the last few purchases, weighted by position.
     """
 
     bought: DataFrame
@@ -27,6 +32,27 @@ class History:
         ids = customers.select("customer_id")
         return History(*[rows.join(ids, "customer_id", "left_semi") for rows in (self.bought, self.latest)])
 
+    def extended(self, arrivals: DataFrame, as_of: Column, settings: Settings) -> History:
+        """The history of the customers in ``arrivals``, which date from after this history's day ``as_of``.
+
+        The new weights count back from each customer's own latest purchase, so nobody's list depends on
+        when others buy.
+        """
+        last_days = arrivals.groupBy("customer_id").agg(F.max("t_dat").alias("last_day"))
+        known = self.of(last_days)
+        earlier = known.bought.select(as_of.alias("t_dat"), *CUSTOMER_ARTICLE, "n_purchases", "weight")
+        later = arrivals.groupBy(*PURCHASE).agg(F.count("*").alias("n_purchases"), F.count("*").alias("weight"))
+        weight = F.col("weight") * time_decay(F.col("last_day"), settings.recency.decay_days)
+        bought = (
+            earlier.unionByName(later)
+            .join(last_days, "customer_id")
+            .groupBy(*CUSTOMER_ARTICLE)
+            .agg(F.sum("n_purchases").alias("n_purchases"), F.sum(weight).alias("weight"))
+        )
+        contenders = known.latest.select(*PURCHASE).unionByName(arrivals)
+        return History(bought, latest_purchases(contenders, settings.content.recent_purchases))
+
     def materialized(self) -> History:
+        """The same history, computed once for the several retrievers that read it."""
         steps = [partial(materialize, rows) for rows in (self.bought, self.latest)]
         return History(*concurrently(self.bought.sparkSession, *steps))

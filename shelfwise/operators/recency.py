@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import time_decay
 from shelfwise.operators.baskets import article_pairs, by_pair
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE
-from shelfwise.operators.sparse_search import hub_aware_top_k, pruned_top_k
+from shelfwise.operators.link_pruning import hub_aware_top_k, pruned_top_k
 from shelfwise.settings import RecencySettings
 from shelfwise.sources.workspace import materialize
 

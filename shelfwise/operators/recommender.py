@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cold_start
 from shelfwise.operators.content import content_candidates
-from shelfwise.operators.diversity import cap_categories, maximal_marginal_relevance, with_category
+from shelfwise.operators.diversity import cap_categories, category, maximal_marginal_relevance, with_category
 from shelfwise.operators.embeddings import unbought_best, within_unit_range
 from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, ranker_order
@@ -20,7 +20,7 @@ from shelfwise.operators.interactions import CUSTOMER_ARTICLE, of_entity
 from shelfwise.operators.ordering import ordered_list, position
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.operators.recency import recency_candidates
-from shelfwise.session import concurrently, wide_partitions
+from shelfwise.session import concurrently
 from shelfwise.settings import Settings
 from shelfwise.sources.workspace import materialize
 
@@ -54,8 +54,7 @@ class Ranker:
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add all features and ``rank_score`` to fused candidates."""
-        featured = self.features.attach(candidates).repartition(wide_partitions(candidates.sparkSession), "customer_id")
-        return featured.withColumn("rank_score", self.forest.score())
+        return self.features.attach(candidates).withColumn("rank_score", self.forest.score())
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,7 @@ class Recommender:
         """Fused candidates for stored ``customers``. Only popularity can propose an article they already bought."""
         settings = self.settings
         customers = customers.select("customer_id")
-        history = self.history.of(customers)
+        history = self.history.of(customers).materialized()
 
         def trending() -> DataFrame:
             lists = popular or PopularLists(self.popularity, settings.popularity.candidates)
@@ -154,7 +153,7 @@ class Recommender:
             first = with_category(candidates.where(F.col("fusion_rank") <= length), self.articles)
             ordered = first.withColumnsRenamed({"fused_score": "score", "fusion_rank": "place"})
         else:
-            scored = self.ranker.score(with_category(candidates, self.articles))
+            scored = self.ranker.score(candidates).withColumn("category", category())
             place = position(["customer_id"], ranker_order())
             ordered = scored.withColumns({"score": F.col("rank_score"), "place": place}).where(F.col("place") <= length)
         return ordered.select(*CUSTOMER_ARTICLE, "category", "source_list", "score", "place")

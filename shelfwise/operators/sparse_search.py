@@ -16,20 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, flat_values, list_lengths
+from shelfwise.functions.arrays import contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
-from shelfwise.operators.ordering import collect_bounded, top_k
-from shelfwise.operators.tiles import Grid, best_matches, block_of, query_sample, tile_matches
+from shelfwise.operators.ordering import collect_bounded
+from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
 from shelfwise.session import concurrently
 from shelfwise.sources.workspace import materialize
 
 BLOCK_QUERY_ROWS = 50_000
 TILE_LINKS = 4_000_000
-HUB_LINKS = 8192
-HEAD_LINKS = 1000
-FINALISTS_PER_PLACE = 3
-FIRST_CUT = 500
-MIN_ANSWERED = 0.997
 PAIR = ["query_id", "target_id"]
 
 
@@ -136,80 +131,3 @@ def _search_by_join(queries: DataFrame, links: DataFrame, k: int, skip_own_keys:
     if skip_own_keys:
         scored = scored.join(queries.withColumnRenamed("key", "target_id"), PAIR, "left_anti")
     return best_matches(scored, k)
-
-
-def strongest_links(links: DataFrame, n: int) -> DataFrame:
-    """Each key's ``n`` strongest links."""
-    return top_k(links, ["key"], [F.desc("strength"), "target_id"], n).drop("rank")
-
-
-def pruned_top_k(queries: DataFrame, links: DataFrame, k: int, recall: float, skip_own_keys: bool = False) -> DataFrame:
-    """An approximation of :func:`sparse_top_k` that follows only each key's strongest links. Scores are lower bounds.
-
-    How many links suffice depends on the graph. So a sample of queries is also searched exactly, and
-    the cut is widened until it finds a share ``recall`` of their matches and something for nearly all of them.
-    """
-    search = partial(sparse_top_k, k=k, skip_own_keys=skip_own_keys)
-    sample = materialize(queries.join(query_sample(queries.select("query_id").distinct()), "query_id"))
-    cut = FIRST_CUT
-    exact, pruned = concurrently(
-        queries.sparkSession,
-        lambda: materialize(search(sample, links)),
-        lambda: materialize(strongest_links(links, cut)),
-    )
-    n_matches, n_queries = exact.agg(F.count("*"), F.count_if(F.col("rank") == 1)).first()
-    while True:
-        found = search(sample, pruned).join(exact.select(*PAIR, F.lit(1).alias("hit")), PAIR, "left")
-        hits, answered = found.agg(F.count("hit"), F.count_if(F.col("rank") == 1)).first()
-        if hits >= recall * n_matches and answered >= MIN_ANSWERED * n_queries:
-            return search(queries, pruned)
-        cut *= 4
-        pruned = materialize(strongest_links(links, cut))
-
-
-def hub_aware_top_k(queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bool = False) -> DataFrame:
-    """The result of :func:`sparse_top_k` for graphs in which some keys, the hubs, link to most targets.
-
-    Walking a hub's links for every query would cost queries times targets. Here only each hub's head is
-    walked. The rest of its links are at most as strong as the head's last, which bounds every score from
-    above. The targets with the highest bounds are then scored exactly by looking up their hub links. If
-    the k-th of them beats the bound of all other targets the list is proven; any other query is searched
-    in full. This is the threshold algorithm of Fagin, Lotem and Naor (2003).
-    """
-    hubs = links.groupBy("key").count().where(F.col("count") > HUB_LINKS).select("key")
-    if hubs.isEmpty():
-        return sparse_top_k(queries, links, k, skip_own_keys)
-
-    heads = materialize(strongest_links(links.join(materialize(hubs), "key", "left_semi"), HEAD_LINKS))
-    ceilings = materialize(heads.groupBy("key").agg(F.min("strength").alias("ceiling")))
-    above_ceiling = heads.join(ceilings, "key").withColumn("strength", F.col("strength") - F.col("ceiling"))
-    walked = materialize(links.join(ceilings, "key", "left_anti").unionByName(above_ceiling.drop("ceiling")))
-    with_slack = queries.join(ceilings, "key", "left").withColumn("slack", or_zero(F.col("weight") * F.col("ceiling")))
-    n_finalists = FINALISTS_PER_PLACE * k
-    finalists = materialize(sparse_top_k(with_slack.drop("ceiling"), walked, k, skip_own_keys, n_finalists - k))
-
-    hub_keys = with_slack.dropna()
-    below_ceiling = (
-        finalists.select("query_id", "target_id")
-        .join(hub_keys, "query_id")
-        .join(links.join(ceilings, "key", "left_semi"), ["key", "target_id"])
-        .select("query_id", "target_id", (F.col("weight") * F.least("strength", "ceiling")).alias("score"))
-    )
-    terms = finalists.drop("rank").unionByName(below_ceiling).repartition("query_id")
-    best = materialize(best_matches(terms.groupBy("query_id", "target_id").agg(F.sum("score").alias("score")), k))
-
-    def score_at(matches: DataFrame, rank: int, name: str) -> DataFrame:
-        return matches.where(F.col("rank") == rank).select("query_id", F.col("score").alias(name))
-
-    unproven = materialize(
-        hub_keys.groupBy("query_id")
-        .agg(F.sum("slack").alias("slack"))
-        .join(score_at(finalists, n_finalists, "last_finalist"), "query_id", "left")
-        .join(score_at(best, k, "kth_best"), "query_id", "left")
-        .where(or_zero("kth_best") <= (or_zero("last_finalist") + F.col("slack")) * (1 + TIE_MARGIN))
-        .select("query_id")
-    )
-    if unproven.isEmpty():
-        return best
-    in_full = sparse_top_k(materialize(queries.join(unproven, "query_id", "left_semi")), links, k, skip_own_keys)
-    return best.join(unproven, "query_id", "left_anti").unionByName(in_full)

@@ -22,7 +22,7 @@ from shelfwise.sources.workspace import materialize
 # The stages that a piece of work reads more than once.
 CONTENT_STAGES = ("pairs", "latest_purchases", "content_neighbors")
 RECENCY_STAGES = ("pairs", "recency_cooccurrence")
-RULE_STAGES = (*CONTENT_STAGES, *RECENCY_STAGES, "popularity")
+RULE_STAGES = (*CONTENT_STAGES, *RECENCY_STAGES, "popularity", "age_groups")
 FEATURE_STAGES = ("pairs", "attribute_totals")
 
 
@@ -96,7 +96,7 @@ class Tables(RetailData):
         behaviour, median_age = self.together("behaviour", "median_age")
         return features.with_age(behaviour, self.profiles, median_age)
 
-    @once
+    @stage
     def age_groups(self) -> DataFrame:
         """The age groups of ``user_features``, without computing the other features."""
         return features.with_age(self.buyers("train"), self.profiles, self.median_age).drop("age")

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.operators import embeddings, sparse_search, vector_search
+from shelfwise.operators import embeddings, link_pruning, sparse_search, vector_search
 from shelfwise.operators.ivf import IvfIndex
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize, small_table
@@ -63,18 +63,18 @@ def graph(spark):
 )
 def test_sparse_search_is_exact(graph, monkeypatch, limits, skip_own_keys):
     for name, value in limits.items():
-        monkeypatch.setattr(sparse_search, name, value)
+        monkeypatch.setattr(sparse_search if hasattr(sparse_search, name) else link_pruning, name, value)
     frames, scores, own = graph
     allowed = {pair: score for pair, score in scores.items() if not (skip_own_keys and pair in own)}
-    assert_same_rows(sparse_search.hub_aware_top_k(*frames, K, skip_own_keys).collect(), brute_force(allowed))
+    assert_same_rows(link_pruning.hub_aware_top_k(*frames, K, skip_own_keys).collect(), brute_force(allowed))
 
 
 def test_a_cut_that_loses_too_much_is_widened(graph, monkeypatch):
-    monkeypatch.setattr(sparse_search, "FIRST_CUT", 2)
+    monkeypatch.setattr(link_pruning, "FIRST_CUT", 2)
     frames, scores, own = graph
     allowed = {pair: score for pair, score in scores.items() if pair not in own}
     found = {
-        (row.query_id, row.target_id): row.score for row in sparse_search.pruned_top_k(*frames, K, 0.9, True).collect()
+        (row.query_id, row.target_id): row.score for row in link_pruning.pruned_top_k(*frames, K, 0.9, True).collect()
     }
     exact = {(query, target) for query, _, target, _ in brute_force(allowed)}
     assert 0.9 * len(exact) <= len(exact & found.keys()) < len(exact)
