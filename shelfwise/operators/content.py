@@ -9,6 +9,7 @@ from shelfwise.functions.numeric import best_first, ratio
 from shelfwise.functions.text import terms
 from shelfwise.operators.features import ATTRIBUTES
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE, PURCHASE
+from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import ordered_list, top_k
 from shelfwise.operators.sparse_search import sparse_top_k
 from shelfwise.sources.workspace import materialize
@@ -75,7 +76,8 @@ def similar_articles(vectors: DataFrame, k: int, wanted: DataFrame | None = None
         .agg(ordered_list("rank", F.struct("article_id", "score")).alias("nearest"))
     )
     others = F.filter("nearest", lambda neighbor: neighbor["article_id"] != F.col("article_id"))
-    return asking.join(lists, "digest").select("article_id", F.slice(others, 1, k).alias("neighbors"))
+    listed = salted_lookup(asking, lists, ["digest"], "article_id")
+    return listed.select("article_id", F.slice(others, 1, k).alias("neighbors"))
 
 
 def neighbor_rows(neighbors: DataFrame) -> DataFrame:

@@ -21,16 +21,10 @@ BEHAVIOUR_FEATURES = [
     "purchase_count", "unique_items", "purchase_recency_days", "purchase_frequency", "color_diversity"
 ]
 SALES_FEATURES = ["total_purchases", "unique_buyers", "repurchase_rate", "days_since_first_purchase"]
+ARTICLE_FEATURES = [*SALES_FEATURES, "section_popularity_rank"]
 AFFINITY_FEATURES = ["user_section_affinity", "user_color_affinity", "user_product_type_affinity"]
 RETRIEVAL_FEATURES = ["als_score", "content_score", "popularity_score", "two_tower_score", "fused_score", "n_sources"]
-RANKER_FEATURES = [
-    *BEHAVIOUR_FEATURES,
-    "age",
-    *SALES_FEATURES,
-    "section_popularity_rank",
-    *AFFINITY_FEATURES,
-    *RETRIEVAL_FEATURES,
-]
+RANKER_FEATURES = [*BEHAVIOUR_FEATURES, "age", *ARTICLE_FEATURES, *AFFINITY_FEATURES, *RETRIEVAL_FEATURES]
 
 
 def attribute_totals(pairs: DataFrame, articles: DataFrame) -> DataFrame:
@@ -119,6 +113,11 @@ def with_section_rank(sales: DataFrame) -> DataFrame:
     return sales.join(levels, level, "left").select(*sales.columns, "section_popularity_rank")
 
 
+def featured_catalog(articles: DataFrame, item_features: DataFrame) -> DataFrame:
+    """Every catalog article with the ranker's article features, which are null if it has not sold."""
+    return articles.join(item_features.select("article_id", *ARTICLE_FEATURES), "article_id", "left")
+
+
 def customer_affinities(by_attribute: DataFrame) -> DataFrame:
     """From attribute totals: each customer's share of purchases per section, colour and product type."""
     all_purchases = F.sum("n_purchases").over(Window.partitionBy("customer_id", "attribute"))
@@ -134,21 +133,22 @@ def feature_vector(names: list[str]) -> Column:
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """Everything the ranker knows about customers and articles."""
+    """Everything the ranker knows about customers and articles.
+
+    ``catalog`` should be a stored :func:`featured_catalog`. Best sellers are in every candidate list, and
+    Spark splits such a skewed join only if nothing else runs in its stage.
+    """
 
     customers: DataFrame
-    items: DataFrame
     affinities: DataFrame
-    articles: DataFrame
+    catalog: DataFrame
 
     def attach(self, candidates: DataFrame) -> DataFrame:
         """Give fused candidates their attributes and all ``RANKER_FEATURES``. An unknown feature becomes 0.
 
         Candidates are the largest table of all, so they are shuffled at most twice: by article, then by customer.
         """
-        item_columns = ["article_id", *SALES_FEATURES, "section_popularity_rank"]
-        catalog = self.articles.join(self.items.select(*item_columns), "article_id", "left")
-        rows = candidates.join(catalog, "article_id", "left")
+        rows = candidates.join(self.catalog, "article_id", "left")
         rows = rows.repartition(wide_partitions(rows.sparkSession), "customer_id")
         for attribute, column in AFFINITY_ATTRIBUTES.items():
             shares = self.affinities.where(F.col("attribute") == attribute)

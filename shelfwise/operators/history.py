@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import time_decay
 from shelfwise.operators.content import latest_purchases
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE, PURCHASE
+from shelfwise.operators.lookup import salted_lookup
 from shelfwise.session import concurrently
 from shelfwise.settings import Settings
 from shelfwise.sources.workspace import materialize
@@ -44,8 +45,7 @@ class History:
         later = arrivals.groupBy(*PURCHASE).agg(F.count("*").alias("n_purchases"), F.count("*").alias("weight"))
         weight = F.col("weight") * time_decay(F.col("last_day"), settings.recency.decay_days)
         bought = (
-            earlier.unionByName(later)
-            .join(last_days, "customer_id")
+            salted_lookup(earlier.unionByName(later), last_days, ["customer_id"], "article_id", counted=arrivals)
             .groupBy(*CUSTOMER_ARTICLE)
             .agg(F.sum("n_purchases").alias("n_purchases"), F.sum(weight).alias("weight"))
         )

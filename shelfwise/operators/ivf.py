@@ -59,7 +59,7 @@ class IvfIndex:
 
     def save(self, output: Output) -> None:
         """Store the centroids, and the vectors with one folder per cell."""
-        output.table("cells").publish(self.members.hint("rebalance", "cell_id"), partition_by=["cell_id"])
+        output.table("cells").publish(self.members.repartitionByRange("cell_id", "target_id"), partition_by=["cell_id"])
         output.table("centroids").publish(self.centroid_table())
 
     @classmethod

@@ -46,18 +46,19 @@ class Centres:
     @classmethod
     def fit(cls, standardized: DataFrame, settings: SegmentSettings) -> Centres:
         """The cheapest of several k-means runs, which share the cached points and run side by side."""
-        n_customers = standardized.count()
-        if not n_customers:
-            return cls({})
+        distinct = standardized.select(*Z_SCORES).distinct().limit(settings.segments + 1).collect()
+        if len(distinct) <= settings.segments:
+            return cls(dict(enumerate(sorted(map(list, distinct)))))
         points = (
-            standardized.repartition(max(2, math.ceil(n_customers / TASK_CUSTOMERS)), "customer_id")
+            standardized.repartition(max(2, math.ceil(standardized.count() / TASK_CUSTOMERS)), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(array_to_vector(F.array(*Z_SCORES)).alias("features"))
             .persist()
         )
 
         def run(seed: int) -> tuple[float, list]:
-            model = KMeans(k=settings.segments, seed=seed, maxIter=300, tol=0.005).fit(points)
+            # The default block solver fails if its start finds fewer than k distinct centres.
+            model = KMeans(k=settings.segments, seed=seed, maxIter=300, tol=0.005, solver="row").fit(points)
             return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
         try:

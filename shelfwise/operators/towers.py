@@ -23,6 +23,7 @@ from shelfwise.functions.arrays import from_matrix, to_matrix, unit_rows
 from shelfwise.functions.vectors import EMBEDDING_WIDTH
 from shelfwise.operators.features import BEHAVIOUR_FEATURES, SALES_FEATURES, feature_vector
 from shelfwise.operators.interactions import entity_index
+from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import collect_bounded
 from shelfwise.operators.scaling import Scaling
 from shelfwise.operators.tiles import apply_to_tiles, block_of
@@ -115,10 +116,11 @@ def with_tower_features(entities: DataFrame, behaviour: DataFrame, sales: DataFr
 def tower_pairs(purchases: DataFrame, index: DataFrame, behaviour: DataFrame, sales: DataFrame) -> DataFrame:
     """One positive pair per purchase: both indexes and both sides' unscaled features."""
     entities = with_tower_features(index, behaviour, sales)
+    pairs = purchases.withColumn("copy", F.monotonically_increasing_id())
     for tower in ("article", "customer"):
         side = entity_index(entities, tower).withColumnRenamed("features", f"{tower}_features")
-        purchases = purchases.join(side, f"{tower}_id")
-    return purchases.select("customer_idx", "article_idx", "customer_features", "article_features")
+        pairs = salted_lookup(pairs, side, [f"{tower}_id"], "copy", counted=purchases)
+    return pairs.select("customer_idx", "article_idx", "customer_features", "article_features")
 
 
 def fit_towers(

@@ -46,6 +46,7 @@ ARTIFACTS = (
 # Stages that let a model serve from its folder alone, and tables that other stages write on the side.
 SERVING_STAGES = ("catalog", "customer_ages", "pairs", "latest_purchases", "content_neighbors")
 SIDE_TABLES = ("tower_units", "tower_inputs", "tower_losses", "segment_centres", "segment_scaling")
+FEATURE_TABLES = ("user_features", "user_affinities", "catalog")
 RECIPE = "recipe.json"
 MANIFEST = "manifest.json"
 
@@ -72,8 +73,8 @@ def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recomme
 
 
 def _both_stages(table: Callable[[str], DataFrame], settings: Settings) -> Recommender:
-    features = FeatureTables(*map(table, ("user_features", "item_features", "user_affinities", "catalog")))
-    return replace(_retrieval(table, settings), ranker=Ranker(Forest.from_table(table("ranker")), features))
+    second_stage = Ranker(Forest.from_table(table("ranker")), FeatureTables(*map(table, FEATURE_TABLES)))
+    return replace(_retrieval(table, settings), ranker=second_stage)
 
 
 class SavedModel:
@@ -191,10 +192,6 @@ class Trainer(Tables):
         """Both stages as fitted, without going through the manifest."""
         return _both_stages(partial(getattr, self), self.settings)
 
-    @stage
-    def catalog(self) -> DataFrame:
-        return self.articles
-
     @stage
     def customer_ages(self) -> DataFrame:
         return self.profiles
@@ -228,7 +225,7 @@ class Trainer(Tables):
         learners = materialize(self.buyers("val").join(self.buyers("train"), "customer_id"))
         if learners.isEmpty():
             raise ValueError(ranker.EMPTY_RANKING_SET)
-        retrieval, features = concurrently(self.spark, self.retrieval, self.feature_tables)
+        retrieval, features = self.retrieval(), FeatureTables(*self.together(*FEATURE_TABLES))
         labelled = materialize(ranker.ranking_set(features.attach(retrieval.candidates(learners)), self.truth("val")))
         nodes = ranker.fit_ranker(labelled, self.settings.ranker).forest.to_table(self.spark)
         most_used = {row.feature_name: row.importance for row in feature_importance(nodes).head(10)}

@@ -23,7 +23,7 @@ from shelfwise.sources.workspace import materialize
 CONTENT_STAGES = ("pairs", "latest_purchases", "content_neighbors")
 RECENCY_STAGES = ("pairs", "recency_cooccurrence")
 RULE_STAGES = (*CONTENT_STAGES, *RECENCY_STAGES, "popularity", "age_groups")
-FEATURE_STAGES = ("pairs", "attribute_totals")
+FEATURE_STAGES = ("pairs", "catalog")
 
 
 class stage(once):
@@ -109,6 +109,10 @@ class Tables(RetailData):
     def item_features(self) -> DataFrame:
         return features.with_section_rank(self.article_sales)
 
+    @stage
+    def catalog(self) -> DataFrame:
+        return features.featured_catalog(self.articles, self.item_features)
+
     @stage
     def user_affinities(self) -> DataFrame:
         return features.customer_affinities(self.attribute_totals)
@@ -159,8 +163,18 @@ class Tables(RetailData):
         scaling = Scaling.fit(behaviour, features.BEHAVIOUR_FEATURES)
         return standardize(behaviour, scaling), scaling
 
-    def feature_tables(self) -> features.FeatureTables:
-        return features.FeatureTables(*self.together("user_features", "item_features", "user_affinities", "articles"))
+    def features_of(self, customers: DataFrame) -> features.FeatureTables:
+        """The ranker's feature tables, with the customer side computed only for ``customers``."""
+
+        def own_totals() -> DataFrame:
+            own_pairs = self.pairs.join(customers.select("customer_id").distinct(), "customer_id")
+            return materialize(features.attribute_totals(own_pairs, self.articles))
+
+        totals, (median_age, catalog) = concurrently(
+            self.spark, own_totals, partial(self.together, "median_age", "catalog")
+        )
+        described = features.with_age(features.customer_behaviour(totals, self.as_of), self.profiles, median_age)
+        return features.FeatureTables(described, features.customer_affinities(totals), catalog)
 
     def flagged_customers(self) -> DataFrame:
         """Every customer with ``n_train`` and ``is_cold``."""

@@ -2,6 +2,7 @@
 
 A table is a folder of numbered versions. A version counts only once its marker file exists, so a job
 that stops in mid-write changes nothing that readers see. Nothing is ever overwritten or removed.
+Only one job at a time may write to a table.
 """
 
 from __future__ import annotations

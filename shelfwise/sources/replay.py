@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,8 @@ from shelfwise.session import task_slots
 from shelfwise.sources.files import Files
 from shelfwise.sources.outputs import Table
 
-ROWS_PER_FILE = 2_000_000
+MIN_FILE_ROWS = 10_000
+MAX_FILE_ROWS = 2_000_000
 
 
 def replay(rows: DataFrame, arrival: str, landing: Table, batches: int = 3) -> DataFrame:
@@ -23,7 +23,9 @@ def replay(rows: DataFrame, arrival: str, landing: Table, batches: int = 3) -> D
     spark = rows.sparkSession
 
     def deliveries() -> DataFrame:
-        n_files = batches * max(1, math.ceil(rows.count() / batches / ROWS_PER_FILE))
+        batch_rows = rows.count() / batches
+        file_rows = min(max(batch_rows / task_slots(spark), MIN_FILE_ROWS), MAX_FILE_ROWS)
+        n_files = batches * max(1, round(batch_rows / file_rows))
         numbered = rows.withColumn("copy", F.monotonically_increasing_id())
         return numbered.repartitionByRange(n_files, arrival, "copy").drop("copy")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators import requests
+from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import value_range
 from shelfwise.operators.reuse import CACHE_KEY, serving_requests
 from shelfwise.plans.data import RetailData
@@ -38,7 +39,8 @@ def decide_reuse(
     def affected_by(new: DataFrame) -> DataFrame:
         since = new.groupBy(*CACHE_KEY).agg(F.min("requested_at").alias("since"))
         earliest, _ = value_range(new, "requested_at")
-        recent = decisions.current(lambda rows: rows.where(requested_at > earliest - ttl)).join(since, CACHE_KEY)
+        recent = decisions.current(lambda rows: rows.where(requested_at > earliest - ttl))
+        recent = salted_lookup(recent, since, CACHE_KEY, "request_id", counted=new)
         live_miss = ~F.col("cache_hit") & (requested_at > F.col("since") - ttl)
         return recent.where((requested_at >= F.col("since")) | live_miss).select(*REQUEST, "computed_by")
 

@@ -1,6 +1,7 @@
 """Building small data folders and comparing results."""
 
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -62,6 +63,18 @@ def grouped(rows: list[dict], key: str, order: str = "rank") -> dict[object, lis
     return groups
 
 
+def best_by_brute_force(scores: dict[tuple[str, str], float], k: int) -> list[tuple]:
+    """Rows (query, rank, target, score) from the scores of all pairs."""
+    by_query = defaultdict(list)
+    for (query, target), score in scores.items():
+        by_query[query].append((-float(f"{score:.8e}"), target, score))
+    return [
+        (query, rank, target, float(score))
+        for query, entries in by_query.items()
+        for rank, (_, target, score) in enumerate(sorted(entries)[:k], 1)
+    ]
+
+
 def _leaves(value) -> list:
     if isinstance(value, dict):
         return [leaf for item in value.items() for leaf in _leaves(item)]

@@ -12,7 +12,7 @@ from shelfwise.plans import ranking
 from shelfwise.settings import DEFAULTS, RankerSettings
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize, small_table
-from tests.support import grouped, rows_of
+from tests.support import grouped, rows_of, stated
 
 SMALL = RankerSettings(trees=12, max_leaves=7, trees_per_pass=4, learning_rate=0.2)
 
@@ -138,3 +138,16 @@ def test_the_saved_ranker_scores_like_the_fitted_one(spark, awkward_dir, tmp_pat
     )
     assert sorted(fitted.drop("rank").collect()) == sorted(rescored.collect())
     assert sum(folder.last_report()["splits"].values()) == sum(not node.is_leaf for node in loaded.nodes) > 0
+
+
+def test_the_early_stopping_job_starts_from_fusion_order_and_saves_the_best_ranker(spark, awkward_dir):
+    folder, settings = Output(spark, "check"), replace(DEFAULTS, ranker=SMALL)
+    curve = sorted(ranking.ranker_early_stopping(spark, awkward_dir, settings=settings, output=folder.path).collect())
+    rows = [{**row, "score": 0.0} for row in stated(awkward_dir, "ranking_labels")]
+    held_out = sorted({row["customer_id"] for row in rows})[::5]
+    sides = [[row for row in rows if (row["customer_id"] in held_out) == side] for side in (False, True)]
+    assert [row.n_trees for row in curve] == list(range(SMALL.trees + 1))
+    assert curve[0][1:3] == pytest.approx([mean_ndcg(side) for side in sides])
+    (best,) = [row for row in curve if row.is_best]
+    assert best == max(curve[1:], key=lambda row: row.holdout_ndcg)
+    assert folder.table("ranker").latest().select("tree_id").distinct().count() == best.n_trees

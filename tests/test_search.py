@@ -10,22 +10,11 @@ from shelfwise.operators import embeddings, link_pruning, sparse_search, vector_
 from shelfwise.operators.ivf import IvfIndex
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize, small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, best_by_brute_force
 
 K = 5
 
 
-def brute_force(scores: dict[tuple[str, str], float], k: int = K) -> list[tuple]:
-    by_query = defaultdict(list)
-    for (query, target), score in scores.items():
-        by_query[query].append((-float(f"{score:.8e}"), target, score))
-    return [
-        (query, rank, target, float(score))
-        for query, entries in by_query.items()
-        for rank, (_, target, score) in enumerate(sorted(entries)[:k], 1)
-    ]
-
-
 @pytest.fixture(scope="module")
 def graph(spark):
     """Two hubs link to nearly everything, strengths often tie, and one query holds most keys."""
@@ -66,7 +55,7 @@ def test_sparse_search_is_exact(graph, monkeypatch, limits, skip_own_keys):
         monkeypatch.setattr(sparse_search if hasattr(sparse_search, name) else link_pruning, name, value)
     frames, scores, own = graph
     allowed = {pair: score for pair, score in scores.items() if not (skip_own_keys and pair in own)}
-    assert_same_rows(link_pruning.hub_aware_top_k(*frames, K, skip_own_keys).collect(), brute_force(allowed))
+    assert_same_rows(link_pruning.hub_aware_top_k(*frames, K, skip_own_keys).collect(), best_by_brute_force(allowed, K))
 
 
 def test_a_cut_that_loses_too_much_is_widened(graph, monkeypatch):
@@ -76,7 +65,7 @@ def test_a_cut_that_loses_too_much_is_widened(graph, monkeypatch):
     found = {
         (row.query_id, row.target_id): row.score for row in link_pruning.pruned_top_k(*frames, K, 0.9, True).collect()
     }
-    exact = {(query, target) for query, _, target, _ in brute_force(allowed)}
+    exact = {(query, target) for query, _, target, _ in best_by_brute_force(allowed, K)}
     assert 0.9 * len(exact) <= len(exact & found.keys()) < len(exact)
     assert all(score <= allowed[pair] * (1 + 1e-9) for pair, score in found.items())
 
@@ -131,7 +120,7 @@ def any_tiling(request, monkeypatch):
 
 def test_dense_search_is_exact(space, any_tiling):
     found = vector_search.exact_top_k(space.query_table, space.target_table, K, space.excluded)
-    assert_same_rows(found.collect(), brute_force(space.scores))
+    assert_same_rows(found.collect(), best_by_brute_force(space.scores, K))
 
 
 @pytest.fixture(scope="module")
@@ -152,12 +141,12 @@ def test_indexed_search_is_exact_within_the_probed_cells(space, index, any_tilin
     cell_of = dict(index.members.select("target_id", "cell_id").collect())
     probed = {q: np.argsort(-(index.centroids @ vector), kind="stable")[:3] for q, vector in space.queries.items()}
     reachable = {(q, t): score for (q, t), score in space.scores.items() if cell_of[t] in probed[q]}
-    assert_same_rows(index.search(space.query_table, K, space.excluded).collect(), brute_force(reachable))
+    assert_same_rows(index.search(space.query_table, K, space.excluded).collect(), best_by_brute_force(reachable, K))
 
 
 def test_probing_every_cell_equals_the_exact_search(space, index):
     found = index.search(space.query_table, K, space.excluded, probes=len(index.centroids))
-    assert_same_rows(found.collect(), brute_force(space.scores))
+    assert_same_rows(found.collect(), best_by_brute_force(space.scores, K))
 
 
 @pytest.mark.parametrize("vectors", [[], [[0.0] * 64] * 9, [[1.0] * 64] * 9, [[1.0] * 64, [-1.0] * 64] * 2])
@@ -173,5 +162,5 @@ def test_large_catalogs_are_searched_with_enough_probes(spark, space):
     rows += [("article", i, v.tolist()) for i, v in space.targets.items()]
     vectors = materialize(small_table(spark, rows, "entity string, entity_id string, embedding array<float>"))
     found = embeddings.unbought_best(vectors, space.excluded.toDF("customer_id", "article_id"), K, indexed_from=100)
-    exact = {(query, target) for query, _, target, _ in brute_force(space.scores)}
+    exact = {(query, target) for query, _, target, _ in best_by_brute_force(space.scores, K)}
     assert len(exact & {(row.customer_id, row.article_id) for row in found.collect()}) >= 0.95 * len(exact)
