@@ -8,6 +8,8 @@ import numpy as np
 
 # A cut that no bin exceeds: the node is not split and all its rows go left.
 NO_CUT = 255
+# What best_split says about a node without rows.
+NO_SPLIT = [0.0] * 6
 # Sums of multiples of this are exact, so the trees do not depend on how the rows are partitioned.
 GRADIENT_GRID = 2.0**-24
 
@@ -20,6 +22,28 @@ class LevelTree:
     levels: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     values: np.ndarray | None = None
 
+    @property
+    def n_slots(self) -> int:
+        return 2 ** len(self.levels)
+
+    @property
+    def is_finished(self) -> bool:
+        return self.values is not None
+
+    def add_level(self, splits: np.ndarray, max_leaves: int, learning_rate: float) -> None:
+        """Apply the most gainful of the slots' splits that the leaf budget allows. The last level fixes the values."""
+        gains, positions, cuts, whole_steps, left_steps, right_steps = splits.T
+        budget = max_leaves - 1 - sum((earlier != NO_CUT).sum() for _, earlier in self.levels)
+        chosen = (gains > 0) & (np.argsort(-gains, kind="stable").argsort() < budget)
+        self.levels.append((self.features[positions.astype(np.intp)], np.where(chosen, cuts, NO_CUT).astype(np.uint8)))
+        if self.n_slots >= max_leaves:
+            steps = np.column_stack([np.where(chosen, left_steps, whole_steps), right_steps])
+            self.values = learning_rate * steps.ravel()
+
+    def scores(self, bins: np.ndarray) -> np.ndarray:
+        """What the finished tree adds to each row's score."""
+        return self.values.take(self.slots(bins))
+
     def slots(self, bins: np.ndarray) -> np.ndarray:
         """The slot of the lowest level that each row reaches. ``bins`` has one column per row."""
         rows, slots = np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.intp)
@@ -29,7 +53,7 @@ class LevelTree:
 
     def histograms(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, n_bins: int) -> np.ndarray:
         """Sums of (gradient, hessian, rows), shaped (slot, usable feature, 3, bin)."""
-        n_slots, first_cells = 2 ** len(self.levels), self.slots(bins) * n_bins
+        n_slots, first_cells = self.n_slots, self.slots(bins) * n_bins
         sums = np.empty((n_slots, len(self.features), 3, n_bins))
         for i, feature in enumerate(self.features):
             cells = first_cells + bins[feature]

@@ -138,19 +138,20 @@ def summarize(lists: ModelLists, truth: DataFrame, cutoffs: Sequence[int] = CUTO
             F.avg("hit").alias("hit_rate"),
         )
     )
-    judged = F.col("truth_size").isNotNull()
+    evaluated = F.col("truth_size").isNotNull()
     listed = (
         lists.table.join(truth_sizes(truth), "customer_id", "left")
-        .select("model_name", judged.alias("judged"), F.posexplode("article_ids").alias("pos", "article_id"))
+        .select("model_name", evaluated.alias("evaluated"), F.posexplode("article_ids").alias("pos", "article_id"))
         .unionByName(lists.for_each_model(truth.select("article_id").distinct()), allowMissingColumns=True)
     )
+    opens_a_list = F.col("evaluated") & (F.col("pos") == 0)
     reach = (
         listed.groupBy("model_name", "article_id")
-        .agg(F.bool_or("judged").alias("judged"), F.count_if(F.col("judged") & (F.col("pos") == 0)).alias("opened"))
+        .agg(F.bool_or("evaluated").alias("evaluated"), F.count_if(opens_a_list).alias("opened"))
         .groupBy("model_name")
         .agg(
             F.sum("opened").alias("evaluated_users"),
-            ratio(F.count(F.when(F.col("judged"), F.col("article_id"))), F.count("article_id")).alias("coverage"),
+            ratio(F.count(F.when(F.col("evaluated"), F.col("article_id"))), F.count("article_id")).alias("coverage"),
         )
     )
     return lists.per_model(means, reach.withColumn("k", F.explode(F.lit(list(cutoffs)))), k=cutoffs).select(

@@ -4,276 +4,110 @@ MLlib has no ranking loss, so the trees are grown here. Each pass over the candi
 gradients and per-node histograms where the lists lie, shuffles the histograms by node, and returns only
 each node's best split. Every split and leaf value therefore rests on all lists.
 
-One pass per level of each tree would make 1,800 passes. Instead the trees form a pipeline: every pass
-starts ``trees_per_pass`` new trees and deepens all unfinished ones by a level, always with the gradients
-left by the trees finished so far. The default model takes 35 passes.
+One pass per level of each tree would make 1,800 passes. Instead the trees overlap: every pass starts
+``trees_per_pass`` new trees and deepens all unfinished ones by a level, always with the gradients left by
+the trees finished so far. The default model takes 35 passes. With ``trees_per_pass=1``, each tree's leaf
+values follow from all the trees before it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfwise.functions.arrays import flat_values, list_lengths, to_lists, to_matrix
-from shelfwise.functions.boosting import NO_CUT, CandidateLists, LevelTree, best_split
-from shelfwise.functions.numeric import or_zero
-from shelfwise.operators.features import RANKER_FEATURES, feature_vector
+from shelfwise.functions.boosting import NO_CUT, LevelTree
+from shelfwise.operators.binned_lists import BinnedLists
+from shelfwise.operators.features import RANKER_FEATURES
 from shelfwise.operators.forest import Forest, Node
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE
-from shelfwise.operators.ordering import collect_bounded, ordered_list, row_numbers
-from shelfwise.session import task_slots
 from shelfwise.settings import RankerSettings
-from shelfwise.sources.workspace import materialize
 
-LISTS = "held_out boolean, labels array<int>, bins binary, scores array<double>"
-EMPTY_RANKING_SET = "the ranking set is empty: no customer with candidates bought in both training and validation"
-MIN_TASK_ROWS = 5_000
-MAX_TASK_ROWS = 5_000_000
-MAX_REDUCERS = 512
-# Bin edges come from a grid that covers the sizes 2^-OCTAVES to 2^OCTAVES.
-OCTAVES = 32
-GRID_POINTS_PER_OCTAVE = 64
-# Edges lie this much above their grid point, so summation noise cannot carry a value across.
-NOISE_MARGIN = 1e-9
-# Finished trees are re-applied in every pass until this many are folded into the stored scores.
-UNFOLDED_TREES = 80
-# The tree number under which NDCG sums travel beside the histograms.
-QUALITY = -1
+# Finished trees are applied anew in every pass until this many are added to the stored scores at once.
+MAX_UNAPPLIED_TREES = 80
 
 
-def ranking_set(featured: DataFrame, bought: DataFrame) -> DataFrame:
-    """Label featured candidates with 1 if they are among the distinct ``bought`` pairs, else 0."""
-    return featured.join(bought.withColumn("label", F.lit(1)), CUSTOMER_ARTICLE, "left").select(
-        *CUSTOMER_ARTICLE,
-        "fusion_rank",
-        feature_vector(RANKER_FEATURES).alias("features"),
-        or_zero("label").alias("label"),
-        F.count("*").over(Window.partitionBy("customer_id")).cast("int").alias("group_size"),
-    )
+@dataclass
+class LearningCurve:
+    """The (training, held-out) mean NDCG after 0, 1, 2, ... trees, up to the point where training should stop."""
 
-
-def describe_ranking_set(labelled: DataFrame) -> dict:
-    """Rows, customers and share of positive labels. An empty set is an error: nothing can be learned from it."""
-    rows, customers, share = labelled.agg(F.count("*"), F.count_distinct("customer_id"), F.avg("label")).first()
-    if not rows:
-        raise ValueError(EMPTY_RANKING_SET)
-    return {"rows": rows, "customers": customers, "positive_share": share}
-
-
-def hold_out(labelled: DataFrame, every: int = 5) -> DataFrame:
-    """Add ``held_out``: true for every fifth customer in id order, starting with the first."""
-    numbered = row_numbers(labelled.select("customer_id").distinct(), [], ["customer_id"], "place")
-    return labelled.join(numbered.select("customer_id", (F.col("place") % every == 1).alias("held_out")), "customer_id")
-
-
-@dataclass(frozen=True)
-class RankerFit:
-    """The ranker and, if it was validated, the (training, held-out) mean NDCG after 0, 1, 2, ... trees."""
-
-    forest: Forest
-    curve: list[tuple[float, float]]
-    n_trees: int
-
-
-def fit_ranker(labelled: DataFrame, settings: RankerSettings) -> RankerFit:
-    """Fit trees to a stored :func:`ranking_set`.
-
-    With a ``held_out`` column, those customers are only measured. Training then ends after ``patience``
-    trees without a better held-out NDCG, and the forest is cut at the best one.
-    """
-    validated = "held_out" in labelled.columns
-    lists, edges, tasks = _binned_lists(labelled, settings)
-    random = np.random.default_rng(settings.seed)
-    n_usable = max(1, round(settings.feature_fraction * len(RANKER_FEATURES)))
-    trees: list[LevelTree] = []
-    curve: list[tuple[float, float]] = []
-    finished = folded = 0
-
-    while True:
-        best, last = _stopping_point(curve, settings) if validated else (settings.trees, settings.trees)
-        if len(curve) > last if validated else finished == last:
-            return RankerFit(_as_forest(trees[:best], edges), curve[: last + 1], best)
-        if finished - folded >= UNFOLDED_TREES:
-            upto = len(curve) - 1 if validated else finished
-            lists, folded = materialize(lists.mapInArrow(partial(_fold_in, trees=trees[folded:upto]), LISTS)), upto
-        for _ in range(min(settings.trees_per_pass, settings.trees - len(trees))):
-            trees.append(LevelTree(np.sort(random.permutation(len(RANKER_FEATURES))[:n_usable])))
-
-        growing = dict(enumerate(trees[finished:], finished))
-        measured = range(len(curve), finished + 1) if validated else range(0)
-        findings = _run_pass(lists, tasks, _Pass(folded, trees[folded:finished], measured, growing, settings))
-        curve += [tuple(findings[QUALITY, n_trees]) for n_trees in measured]
-        for number, tree in growing.items():
-            _add_level(tree, np.array([findings[number, slot] for slot in range(2 ** len(tree.levels))]), settings)
-        finished = sum(tree.values is not None for tree in trees)
-
-
-def _stopping_point(curve: list[tuple[float, float]], settings: RankerSettings) -> tuple[int, int]:
-    """The best number of trees so far, and the number at which training ends unless a better one comes."""
-    best = 1
-    for n_trees in range(2, len(curve)):
-        if n_trees <= best + settings.patience and curve[n_trees][1] > curve[best][1]:
-            best = n_trees
-    return best, min(best + settings.patience, settings.trees)
-
-
-def _bin_edges(labelled: DataFrame, n_bins: int) -> tuple[list[np.ndarray], int]:
-    """The upper edges of each feature's quantile bins, and the number of rows.
-
-    Values are counted on a fixed logarithmic grid. Unlike a quantile sketch, such counts do not depend on
-    row order, so the same rows always give the same trees.
-    """
-    value = F.greatest(F.least("value", F.lit(2.0**OCTAVES)), F.lit(-(2.0**OCTAVES)))
-    step = F.pow(2.0, F.floor(F.log2(F.greatest(F.abs(value), F.lit(2.0**-OCTAVES))))) / GRID_POINTS_PER_OCTAVE
-    values = labelled.select(F.posexplode("features").alias("feature", "value"))
-    on_grid = values.groupBy("feature", F.ceil(value / step - NOISE_MARGIN) * step).count()
-    most_points = len(RANKER_FEATURES) * 4 * (OCTAVES + 1) * GRID_POINTS_PER_OCTAVE
-    counts = np.array(sorted(collect_bounded(on_grid, most_points, "grid points")))
-    if not len(counts):
-        raise ValueError(EMPTY_RANKING_SET)
-    edges = []
-    for feature in range(len(RANKER_FEATURES)):
-        _, points, rows = counts[counts[:, 0] == feature].T
-        chosen = np.unique(points[np.searchsorted(rows.cumsum(), rows.sum() * np.arange(1, n_bins) / n_bins)])
-        edges.append(chosen + NOISE_MARGIN * np.abs(chosen))
-    return edges, int(rows.sum())
-
-
-def _binned_lists(labelled: DataFrame, settings: RankerSettings) -> tuple[DataFrame, list[np.ndarray], int]:
-    """One row per customer with features cut into bins; the bins' upper edges; the number of tasks.
-
-    A list without a positive label has no pair to order and no NDCG, so it adds nothing to any sum.
-    """
-    edges, n_rows = _bin_edges(labelled, settings.bins)
-    tasks = max(math.ceil(n_rows / MAX_TASK_ROWS), min(task_slots(labelled.sparkSession), n_rows // MIN_TASK_ROWS))
-
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, lengths = batch["rows"].flatten(), list_lengths(batch["rows"])
-            bins = np.column_stack(list(map(np.searchsorted, edges, to_matrix(rows.field("features")).T)))
-            packed = [part.tobytes() for part in np.split(bins.astype(np.uint8), np.cumsum(lengths)[:-1])]
-            labels, scores = to_lists(rows.field("label").to_numpy(), lengths), to_lists(np.zeros(len(rows)), lengths)
-            yield pa.record_batch({"held_out": batch["held_out"], "labels": labels, "bins": packed, "scores": scores})
-
-    held_out = F.col("held_out") if "held_out" in labelled.columns else F.lit(False)
-    lists = (
-        labelled.repartition(tasks, "customer_id")
-        .groupBy("customer_id", held_out.alias("held_out"))
-        .agg(ordered_list("fusion_rank", F.struct("label", "features")).alias("rows"), F.max("label").alias("top"))
-        .where(F.col("top") > 0)
-        .select("held_out", "rows")
-    )
-    return materialize(lists.mapInArrow(to_bins, LISTS)), edges, tasks
-
-
-def _bins_of(batch: pa.RecordBatch) -> np.ndarray:
-    by_row = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(-1, len(RANKER_FEATURES))
-    return np.ascontiguousarray(by_row.T)
-
-
-def _fold_in(batches: Iterator[pa.RecordBatch], trees: list[LevelTree]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bins = _bins_of(batch)
-        scores = sum((tree.values[tree.slots(bins)] for tree in trees), flat_values(batch["scores"]))
-        yield batch.set_column(batch.num_columns - 1, "scores", to_lists(scores, list_lengths(batch["scores"])))
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """What one pass sends to the tasks: recently finished trees, the forest sizes to measure, the growing trees."""
-
-    folded: int
-    unfolded: list[LevelTree]
-    measured: range
-    growing: dict[int, LevelTree]
     settings: RankerSettings
+    points: list[tuple[float, float]] = field(default_factory=list)
+    best: int = 1
+
+    @property
+    def is_complete(self) -> bool:
+        return len(self.points) > min(self.best + self.settings.patience, self.settings.trees)
+
+    def extend(self, points: list[tuple[float, float]]) -> None:
+        for point in points:
+            if self.is_complete:
+                return
+            if len(self.points) > self.best and point[1] > self.points[self.best][1]:
+                self.best = len(self.points)
+            self.points.append(point)
+
+
+class _Booster:
+    """The trees of one training run, finished and growing."""
+
+    def __init__(self, labelled: DataFrame, settings: RankerSettings):
+        self.settings = settings
+        self.lists = BinnedLists.pack(labelled, settings)
+        self.random = np.random.default_rng(settings.seed)
+        self.finished: list[LevelTree] = []
+        self.growing: list[LevelTree] = []
+
+    def advance(self, measured: range = range(0)) -> list[tuple[float, float]]:
+        """Run one pass. Returns the NDCG means for the numbers of already finished trees in ``measured``."""
+        settings = self.settings
+        settled = measured.start if measured else len(self.finished)
+        if settled - self.lists.applied >= MAX_UNAPPLIED_TREES:
+            self.lists = self.lists.with_scores_of(self.finished[:settled])
+        n_usable = max(1, round(settings.feature_fraction * len(RANKER_FEATURES)))
+        for _ in range(min(settings.trees_per_pass, settings.trees - len(self.finished) - len(self.growing))):
+            self.growing.append(LevelTree(np.sort(self.random.permutation(len(RANKER_FEATURES))[:n_usable])))
+
+        splits, quality = self.lists.examine(self.finished, self.growing, measured)
+        for tree, own_splits in zip(self.growing, splits):
+            tree.add_level(own_splits, settings.max_leaves, settings.learning_rate)
+        self.finished += [tree for tree in self.growing if tree.is_finished]
+        self.growing = [tree for tree in self.growing if not tree.is_finished]
+        return quality
+
+    def forest(self, n_trees: int) -> Forest:
+        """The first ``n_trees`` as nodes with real thresholds, leaving out the levels at which a node was not split."""
+        nodes: list[Node] = []
+
+        def add(tree_id: int, level: int, slot: int, depth: int) -> int:
+            tree = self.finished[tree_id]
+            if level == len(tree.levels):
+                nodes.append(Node(len(nodes), tree_id, depth, True, "", 0.0, len(nodes), len(nodes), tree.values[slot]))
+                return len(nodes) - 1
+            feature, cut = (values[slot] for values in tree.levels[level])
+            if cut == NO_CUT:
+                return add(tree_id, level + 1, 2 * slot, depth)
+            children = [add(tree_id, level + 1, 2 * slot + side, depth + 1) for side in (0, 1)]
+            split = RANKER_FEATURES[feature], self.lists.edges[feature][cut]
+            nodes.append(Node(len(nodes), tree_id, depth, False, *split, *children, 0.0))
+            return len(nodes) - 1
 
-    def partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms, quality = defaultdict(float), defaultdict(float)
-        for batch in batches:
-            bins, scores, lengths = _bins_of(batch), flat_values(batch["scores"]), list_lengths(batch["labels"])
-            lists = CandidateLists(flat_values(batch["labels"]), lengths)
-            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-            for n_trees, tree in enumerate([None, *self.unfolded], self.folded):
-                scores = scores + tree.values[tree.slots(bins)] if tree else scores
-                if n_trees in self.measured:
-                    ndcg = lists.ndcg(scores, self.settings.ndcg_at)
-                    quality[n_trees] += np.array([np.bincount(held_out, ndcg, 2), np.bincount(held_out, None, 2)])
-            learning = np.repeat(~held_out, lengths)
-            inputs = [values.compress(learning, axis=-1) for values in (bins, *lists.lambdas(scores))]
-            for number, tree in self.growing.items():
-                histograms[number] += tree.histograms(*inputs, self.settings.bins)
-        by_tree = {QUALITY: quality, **{number: dict(enumerate(sums)) for number, sums in histograms.items()}}
-        for number, by_slot in by_tree.items():
-            if by_slot:
-                sums = [values.tobytes() for values in by_slot.values()]
-                yield pa.record_batch({"tree": [number] * len(sums), "slot": list(by_slot), "sums": sums})
-
-
-def _findings(batches: Iterator[pa.RecordBatch], settings: RankerSettings) -> Iterator[pa.RecordBatch]:
-    """Add up the tasks' sums as they stream in, then turn each total into a best split or a pair of NDCG means."""
-    totals = defaultdict(float)
-    for batch in batches:
-        for number, slot, sums in zip(batch["tree"].to_pylist(), batch["slot"].to_pylist(), batch["sums"]):
-            totals[number, slot] += np.frombuffer(sums.as_buffer())
-    rows = []
-    for (number, slot), sums in totals.items():
-        if number == QUALITY:
-            finding = np.round(sums[:2] / np.maximum(sums[2:], 1), 12).tolist()
-        else:
-            finding = best_split(sums.reshape(-1, 3, settings.bins), settings.min_leaf_rows, settings.l2)
-        rows.append({"tree": number, "slot": slot, "finding": finding})
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _run_pass(lists: DataFrame, tasks: int, work: _Pass) -> dict[tuple[int, int], list[float]]:
-    """The best split of every growing node and the requested NDCG means: a few hundred small rows."""
-    rows = (
-        lists.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
-        .repartition(min(tasks, MAX_REDUCERS), "tree", "slot")
-        .mapInArrow(partial(_findings, settings=work.settings), "tree long, slot long, finding array<double>")
-        .collect()
-    )
-    without_lists = {(QUALITY, n_trees): [0.0, 0.0] for n_trees in work.measured}
-    return defaultdict(lambda: [0.0] * 6, without_lists | {(row.tree, row.slot): row.finding for row in rows})
-
-
-def _add_level(tree: LevelTree, splits: np.ndarray, settings: RankerSettings) -> None:
-    """Apply the most gainful splits that the leaf budget allows. The last level also fixes the leaf values."""
-    gains, positions, cuts, whole_steps, left_steps, right_steps = splits.T
-    budget = settings.max_leaves - 1 - sum((earlier != NO_CUT).sum() for _, earlier in tree.levels)
-    chosen = (gains > 0) & (np.argsort(-gains, kind="stable").argsort() < budget)
-    tree.levels.append((tree.features[positions.astype(np.intp)], np.where(chosen, cuts, NO_CUT).astype(np.uint8)))
-    if 2 ** len(tree.levels) >= settings.max_leaves:
-        steps = np.column_stack([np.where(chosen, left_steps, whole_steps), right_steps])
-        tree.values = settings.learning_rate * steps.ravel()
+        for number in range(n_trees):
+            add(number, 0, 0, 0)
+        return Forest(nodes)
 
 
-def _as_forest(trees: list[LevelTree], edges: list[np.ndarray]) -> Forest:
-    nodes: list[Node] = []
+def fit_ranker(labelled: DataFrame, settings: RankerSettings) -> Forest:
+    """Fit all trees to a stored ranking set."""
+    booster = _Booster(labelled, settings)
+    while len(booster.finished) < settings.trees:
+        booster.advance()
+    return booster.forest(settings.trees)
 
-    def add(tree_id: int, level: int, slot: int, depth: int) -> int:
-        tree = trees[tree_id]
-        if level == len(tree.levels):
-            nodes.append(Node(len(nodes), tree_id, depth, True, "", 0.0, len(nodes), len(nodes), tree.values[slot]))
-            return len(nodes) - 1
-        feature, cut = (values[slot] for values in tree.levels[level])
-        if cut == NO_CUT:
-            return add(tree_id, level + 1, 2 * slot, depth)
-        children = [add(tree_id, level + 1, 2 * slot + side, depth + 1) for side in (0, 1)]
-        split = RANKER_FEATURES[feature], edges[feature][cut]
-        nodes.append(Node(len(nodes), tree_id, depth, False, *split, *children, 0.0))
-        return len(nodes) - 1
 
-    for number in range(len(trees)):
-        add(number, 0, 0, 0)
-    return Forest(nodes)
+def fit_with_early_stopping(labelled: DataFrame, settings: RankerSettings) -> tuple[Forest, LearningCurve]:
+    """Fit until ``patience`` trees bring no better NDCG for the ``held_out`` customers, and cut at the best tree."""
+    booster, curve = _Booster(labelled, settings), LearningCurve(settings)
+    while not curve.is_complete:
+        curve.extend(booster.advance(range(len(curve.points), len(booster.finished) + 1)))
+    return booster.forest(curve.best), curve

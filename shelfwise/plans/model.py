@@ -17,6 +17,7 @@ from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, feature_importance
 from shelfwise.operators.history import History
 from shelfwise.operators.popularity import EVERYONE
+from shelfwise.operators.ranking_set import EmptyRankingSet, describe_labels, label_candidates
 from shelfwise.operators.recommender import Ranker, Recommender
 from shelfwise.operators.segments import Centres
 from shelfwise.plans.data import RetailData
@@ -46,6 +47,7 @@ ARTIFACTS = (
 # Stages that let a model serve from its folder alone, and tables that other stages write on the side.
 SERVING_STAGES = ("catalog", "customer_ages", "pairs", "latest_purchases", "content_neighbors")
 SIDE_TABLES = ("tower_units", "tower_inputs", "tower_losses", "segment_centres", "segment_scaling")
+RETRIEVER_STAGES = ("als_fit", "tower_fit", "popularity_global", "popularity_by_segment", "recency_cooccurrence")
 FEATURE_TABLES = ("user_features", "user_affinities", "catalog")
 RECIPE = "recipe.json"
 MANIFEST = "manifest.json"
@@ -92,6 +94,7 @@ class SavedModel:
             raise FileNotFoundError(f"the model in {model_dir} lacks the tables {missing}")
 
     def table(self, name: str) -> DataFrame:
+        """One of the tables that the manifest names."""
         return self.folder.table(name).latest()
 
     def retrieval(self) -> Recommender:
@@ -177,15 +180,7 @@ class Trainer(Tables):
     def retrieval(self) -> Recommender:
         """The five retrievers, fitted as far as needed."""
         self.check_columns()
-        self.together(
-            "als_fit",
-            "tower_fit",
-            "user_features",
-            "popularity_global",
-            "popularity_by_segment",
-            "recency_cooccurrence",
-            *SERVING_STAGES,
-        )
+        self.together(*RETRIEVER_STAGES, *SERVING_STAGES, "user_features")
         return _retrieval(partial(getattr, self), self.settings)
 
     def recommender(self) -> Recommender:
@@ -224,12 +219,12 @@ class Trainer(Tables):
         """The only stage that sees validation purchases, as its labels."""
         learners = materialize(self.buyers("val").join(self.buyers("train"), "customer_id"))
         if learners.isEmpty():
-            raise ValueError(ranker.EMPTY_RANKING_SET)
+            raise EmptyRankingSet
         retrieval, features = self.retrieval(), FeatureTables(*self.together(*FEATURE_TABLES))
-        labelled = materialize(ranker.ranking_set(features.attach(retrieval.candidates(learners)), self.truth("val")))
-        nodes = ranker.fit_ranker(labelled, self.settings.ranker).forest.to_table(self.spark)
+        labelled = materialize(label_candidates(features.attach(retrieval.candidates(learners)), self.truth("val")))
+        nodes = ranker.fit_ranker(labelled, self.settings.ranker).to_table(self.spark)
         most_used = {row.feature_name: row.importance for row in feature_importance(nodes).head(10)}
-        self.folder.report(ranking_set=ranker.describe_ranking_set(labelled), most_used_features=most_used)
+        self.folder.report(ranking_set=describe_labels(labelled), most_used_features=most_used)
         return nodes
 
 

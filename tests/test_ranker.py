@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.boosting import CandidateLists, LevelTree, best_split
-from shelfwise.operators import ranker
+from shelfwise.operators import binned_lists, ranker
 from shelfwise.operators.forest import Forest, Node, feature_importance
+from shelfwise.operators.ranking_set import hold_out
 from shelfwise.plans import ranking
 from shelfwise.settings import DEFAULTS, RankerSettings
 from shelfwise.sources.outputs import Output
@@ -79,7 +80,7 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def fitted(planted):
-    return ranker.fit_ranker(planted.where("customer_id < 'c110'"), SMALL).forest
+    return ranker.fit_ranker(planted.where("customer_id < 'c110'"), SMALL)
 
 
 def test_the_ranker_recovers_planted_structure_on_unseen_customers(spark, planted, fitted):
@@ -99,28 +100,28 @@ def test_trees_respect_the_leaf_limits(planted, fitted):
         assert sizes.min() >= SMALL.min_leaf_rows
 
 
-def test_neither_the_number_of_tasks_nor_folding_scores_changes_the_trees(planted, fitted, monkeypatch):
-    monkeypatch.setattr(ranker, "MIN_TASK_ROWS", 100)
-    monkeypatch.setattr(ranker, "UNFOLDED_TREES", 4)
-    assert ranker.fit_ranker(planted.where("customer_id < 'c110'").repartition(5), SMALL).forest == fitted
+def test_neither_the_number_of_tasks_nor_storing_scores_changes_the_trees(planted, fitted, monkeypatch):
+    monkeypatch.setattr(binned_lists, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
+    assert ranker.fit_ranker(planted.where("customer_id < 'c110'").repartition(5), SMALL) == fitted
 
 
 def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkeypatch):
-    monkeypatch.setattr(ranker, "UNFOLDED_TREES", 4)
-    split = ranker.hold_out(planted)
-    fit = ranker.fit_ranker(split, replace(SMALL, trees=100, patience=5))
-    held_out = [value for _, value in fit.curve]
-    assert fit.n_trees == held_out.index(max(held_out[1:]), 1) == len(fit.curve) - 6
-    assert {node.tree_id for node in fit.forest.nodes} == set(range(fit.n_trees))
-    for n_trees, score in ((0, F.lit(0.0)), (fit.n_trees, fit.forest.score("features"))):
+    monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
+    split = hold_out(planted)
+    forest, curve = ranker.fit_with_early_stopping(split, replace(SMALL, trees=100, patience=5))
+    held_out = [value for _, value in curve.points]
+    assert curve.best == held_out.index(max(held_out[1:]), 1) == len(curve.points) - 6
+    assert {node.tree_id for node in forest.nodes} == set(range(curve.best))
+    for n_trees, score in ((0, F.lit(0.0)), (curve.best, forest.score("features"))):
         rows = rows_of(split.withColumn("score", score))
         sides = [[row for row in rows if row["held_out"] == side] for side in (False, True)]
-        assert fit.curve[n_trees] == pytest.approx([mean_ndcg(side) for side in sides])
+        assert curve.points[n_trees] == pytest.approx([mean_ndcg(side) for side in sides])
     assert {row["customer_id"] for row in sides[1]} == {f"c{customer:03d}" for customer in range(0, 150, 5)}
 
 
 def test_without_positive_labels_every_tree_is_one_leaf(planted):
-    forest = ranker.fit_ranker(planted.withColumn("label", F.lit(0)), SMALL).forest
+    forest = ranker.fit_ranker(planted.withColumn("label", F.lit(0)), SMALL)
     assert [(node.is_leaf, node.node_value) for node in forest.nodes] == [(True, 0.0)] * SMALL.trees
 
 
