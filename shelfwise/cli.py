@@ -37,6 +37,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("shelfwise", description="Run a recommendation job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
@@ -53,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job, and print or write the rows it returns."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shelfwise").setLevel(logging.INFO)

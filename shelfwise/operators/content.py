@@ -106,7 +106,8 @@ def content_candidates(latest: DataFrame, bought: DataFrame, neighbors: DataFram
 
     All three tables should be stored ones.
     """
-    queries = latest.select(*CUSTOMER_ARTICLE, "weight").unionByName(bought.select(*CUSTOMER_ARTICLE), True)
+    only_excluded = bought.select(*CUSTOMER_ARTICLE, F.lit(None))
+    queries = latest.select(*CUSTOMER_ARTICLE, "weight").union(only_excluded)
     links = neighbors.select("article_id", F.inline("neighbors")).toDF("key", "target_id", "strength")
     matches = sparse_top_k(queries.toDF("query_id", "key", "weight"), links, k, skip_own_keys=True)
     return matches.toDF("customer_id", "rank", "article_id", "score")

@@ -51,6 +51,7 @@ class ModelLists:
         return cls(reduce(DataFrame.unionByName, tables), list(ranked))
 
     def of_model(self, name: str) -> ModelLists:
+        """The lists of one model; there is nothing to report on if it is unknown."""
         return ModelLists(self.table.where(F.col("model_name") == name), [name] if name in self.models else [])
 
     def entries(self, depth: int | None = None) -> DataFrame:

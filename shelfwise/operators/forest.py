@@ -43,9 +43,11 @@ class Forest:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Forest:
+        """Load a table with the columns of :class:`Node`."""
         return cls(sorted(Node(*row) for row in collect_bounded(table.select(*Node._fields), MAX_NODES, "tree nodes")))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` loads."""
         return small_table(spark, self.nodes, SCHEMAS["ranker_nodes"])
 
     def score(self, features: Column | str | None = None) -> Column:

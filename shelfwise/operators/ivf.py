@@ -64,6 +64,7 @@ class IvfIndex:
 
     @classmethod
     def load(cls, output: Output) -> IvfIndex:
+        """Open an index written by :meth:`save`."""
         rows = sorted(collect_bounded(output.table("centroids").latest(), MAX_CELLS, "centroids"))
         return cls(np.array([row.centroid for row in rows]), output.table("cells").latest())
 

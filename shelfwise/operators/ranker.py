@@ -37,9 +37,11 @@ class LearningCurve:
 
     @property
     def is_complete(self) -> bool:
+        """Whether patience or the number of trees has run out."""
         return len(self.points) > min(self.best + self.settings.patience, self.settings.trees)
 
     def extend(self, points: list[tuple[float, float]]) -> None:
+        """Record the next points, ignoring those beyond the end. The earliest of equally good ones stays the best."""
         for point in points:
             if self.is_complete:
                 return

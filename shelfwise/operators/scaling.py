@@ -21,6 +21,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, table: DataFrame, features: list[str]) -> Scaling:
+        """Measure the named columns in one pass."""
         summaries = [F.array(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in features]
         # A constant feature is recognised by its range: its computed mean can be off in the last bit.
         return cls(
@@ -32,10 +33,12 @@ class Scaling:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaling:
+        """Load rows (feature_name, mean, deviation)."""
         rows = collect_bounded(table, MAX_FEATURES, "scaled features")
         return cls({row.feature_name: (row.mean, row.deviation) for row in rows})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` loads."""
         rows = [(name, *moments) for name, moments in self.moments.items()]
         return small_table(spark, rows, "feature_name string, mean double, deviation double")
 

@@ -40,6 +40,7 @@ class Centres:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Centres:
+        """Load rows of ``segment_id`` and the five z-scores."""
         rows = collect_bounded(table.select("segment_id", *Z_SCORES), MAX_SEGMENTS, "segment centres")
         return cls({segment_id: point for segment_id, *point in sorted(rows)})
 
@@ -69,6 +70,7 @@ class Centres:
         return cls(dict(enumerate(centres)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` loads."""
         rows = [(segment_id, *point) for segment_id, point in self.points.items()]
         return small_table(spark, rows, SCHEMAS["segment_centres"])
 

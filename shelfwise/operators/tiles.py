@@ -37,9 +37,14 @@ def query_sample(queries: DataFrame) -> DataFrame:
     return queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
 
 
+def most_tile_tasks(spark: SparkSession) -> int:
+    """Each tile is a task of its own up to this number; beyond it, tasks take several."""
+    return 4 * wide_partitions(spark)
+
+
 def apply_to_tiles(left: DataFrame, right: DataFrame, tiles: int, work: Callable, schema: str) -> DataFrame:
     """Call ``work`` with the two Arrow tables of each ``tile``. Tiles are dealt to tasks in turn, not by hash."""
-    partitions = min(tiles, 4 * wide_partitions(left.sparkSession))
+    partitions = min(tiles, most_tile_tasks(left.sparkSession))
 
     def grouped(side: DataFrame):
         numbered = side.withColumn("tile", F.col("tile").cast("int"))
@@ -57,13 +62,18 @@ class Grid:
 
     @classmethod
     def covering(cls, spark: SparkSession, query_blocks: float, target_blocks: int) -> Grid:
-        """At least that many blocks, with the queries cut finer so that the tiles fill the cluster evenly."""
-        per_wave = math.ceil(task_slots(spark) / target_blocks)
-        return cls(per_wave * max(1, math.ceil(query_blocks / per_wave)), target_blocks)
+        """At least that many blocks, with the queries cut finer so that the tiles fill the cluster evenly.
+
+        Once there are query blocks enough for every task, all tiles of a block go to the same task, which
+        can then merge a query's partial lists before they are shuffled.
+        """
+        tasks = most_tile_tasks(spark)
+        step = tasks if query_blocks >= tasks else math.ceil(task_slots(spark) / target_blocks)
+        return cls(step * max(1, math.ceil(query_blocks / step)), target_blocks)
 
     def tile(self) -> Column:
         """The tile of a row with ``query_block`` and ``target_block``."""
-        return (F.col("query_block") * self.target_blocks + F.col("target_block")).alias("tile")
+        return (F.col("target_block") * self.query_blocks + F.col("query_block")).alias("tile")
 
     def search(self, queries: DataFrame, targets: DataFrame, score_tile: Callable, k: int) -> DataFrame:
         """Run ``score_tile`` on every tile with rows on both sides and merge each query's partial lists."""

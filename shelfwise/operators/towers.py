@@ -68,6 +68,7 @@ class TowerWeights:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` loads."""
         units = [
             (tower, layer_no, unit_no, unit_weights.tolist(), float(bias))
             for tower, layers in self.layers.items()

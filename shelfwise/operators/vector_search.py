@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, to_matrix, unit_rows
@@ -35,6 +35,34 @@ def exact_top_k(
     return search_cells(queries, targets, [targets.count()], queries.count(), k, excluded, cosine)
 
 
+class _CellLayout:
+    """Cells laid end to end and cut into equal blocks: small cells share a block, a crowded one spans several."""
+
+    def __init__(self, cell_sizes: list[int]):
+        sizes = np.maximum(cell_sizes, 1)
+        self.blocks = math.ceil(sizes.sum() / BLOCK_TARGETS)
+        self._block_size = math.ceil(sizes.sum() / self.blocks)
+        self._starts, self._sizes = (
+            F.expr(f"array({', '.join(f'{value}L' for value in values)})") for values in (sizes.cumsum() - sizes, sizes)
+        )
+
+    def _block_at(self, cell: Column, offset: Column | int) -> Column:
+        return F.floor((self._starts[cell] + offset) / self._block_size)
+
+    def home(self) -> Column:
+        """The block of a target with ``target_id`` and ``cell_id``."""
+        cell = F.col("cell_id")
+        return self._block_at(cell, block_of("target_id", self._sizes[cell]))
+
+    def visited(self) -> Column:
+        """The blocks that hold part of any of a query's ``cells``."""
+
+        def span(cell: Column) -> Column:
+            return F.sequence(self._block_at(cell, 0), self._block_at(cell, self._sizes[cell] - 1))
+
+        return F.array_distinct(F.flatten(F.transform("cells", span)))
+
+
 def search_cells(
     queries: DataFrame,
     targets: DataFrame,
@@ -44,33 +72,15 @@ def search_cells(
     excluded: DataFrame | None = None,
     cosine: bool = False,
 ) -> DataFrame:
-    """Each query's ``k`` best among the targets whose ``cell_id`` is in the query's ``cells``.
-
-    Cells are laid end to end and cut into equal blocks, so small cells share a block and a crowded one
-    spans several. A query visits only the blocks that hold one of its cells.
-    """
-    spark = queries.sparkSession
-    sizes = np.maximum(cell_sizes, 1)
-    target_blocks = math.ceil(sizes.sum() / BLOCK_TARGETS)
-    block_size = math.ceil(sizes.sum() / target_blocks)
-    grid = Grid.covering(spark, n_queries / BLOCK_QUERIES, target_blocks)
-
-    def per_cell(values: np.ndarray):
-        return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
-
-    starts, lengths = per_cell(np.cumsum(sizes) - sizes), per_cell(sizes)
-
-    def block_at(cell, offset):
-        return F.floor((starts[cell] + offset) / block_size)
-
-    cell = F.col("cell_id")
-    targets = targets.withColumn("target_block", block_at(cell, block_of("target_id", lengths[cell])))
-    spans = F.transform("cells", lambda c: F.sequence(block_at(c, 0), block_at(c, lengths[c] - 1)))
-    visits = queries.select(
-        "*",
-        block_of("query_id", grid.query_blocks).alias("query_block"),
-        F.explode(F.array_distinct(F.flatten(spans))).alias("target_block"),
-    ).select(grid.tile(), "query_id", "vector", "cells")
+    """Each query's ``k`` best among the targets whose ``cell_id`` is in the query's ``cells``."""
+    spark, layout = queries.sparkSession, _CellLayout(cell_sizes)
+    grid = Grid.covering(spark, n_queries / BLOCK_QUERIES, layout.blocks)
+    targets = targets.withColumn("target_block", layout.home())
+    visits = (
+        queries.withColumn("query_block", block_of("query_id", grid.query_blocks))
+        .withColumn("target_block", F.explode(layout.visited()))
+        .select(grid.tile(), "query_id", "vector", "cells")
+    )
     if excluded is not None:
         bans = (
             excluded.join(targets.select("target_id", "target_block"), "target_id")

@@ -46,6 +46,7 @@ class RetailData:
         self.settings = settings
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Any input table, checked and typed."""
         return read_table(self.spark, self.data_dir, name, columns)
 
     def check_columns(self) -> None:
@@ -73,6 +74,7 @@ class RetailData:
 
     @once
     def profiles(self) -> DataFrame:
+        """Customer ages, with NaN as unknown."""
         return self.table("customer_profiles").withColumn("age", nan_as_null("age"))
 
     @once
@@ -82,10 +84,12 @@ class RetailData:
 
     @once
     def served_lists(self) -> ModelLists:
+        """The latest stored list of each model and customer."""
         return ModelLists.latest_served(self.table("served_lists"))
 
     @once
     def training(self) -> DataFrame:
+        """The only purchases that models learn from."""
         return self.split("train")
 
     @once
@@ -98,6 +102,7 @@ class RetailData:
         return interactions.complete(self.purchases).where(interactions.in_split(name, self.settings.periods))
 
     def after_training(self) -> Column:
+        """A filter for the validation and test periods together."""
         return ~interactions.in_split("train", self.settings.periods)
 
     def truth(self, split: str = "test") -> DataFrame:

@@ -27,15 +27,19 @@ class Baselines:
         self.n = settings.lists.size
 
     def popularity(self, scores: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The best sellers of the customer's own age group, bought or not."""
         return PopularLists(scores, self.n).for_audience(cold_start.with_lookup_group(self.customers, profiles))
 
     def learned(self, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The best unbought articles by factors or tower embeddings."""
         return embeddings.unbought_best(vectors, self._own(pairs), self.n)
 
     def content(self, neighbors: DataFrame, history: History) -> DataFrame:
+        """The unbought articles most like the latest purchases."""
         return content.content_candidates(self._own(history.latest), self._own(history.bought), neighbors, self.n)
 
     def recency(self, edges: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The unbought articles that lately sold together with the customer's."""
         return recency.recency_candidates(self._own(pairs), edges, replace(self.settings.recency, candidates=self.n))
 
     def _own(self, rows: DataFrame) -> DataFrame:

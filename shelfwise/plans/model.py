@@ -168,6 +168,7 @@ class Trainer(Tables):
         _claim(self.folder, self.recipe)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read a stage from the folder, building it first if no earlier run did."""
         return self.folder.table(name).write_once(0, build)
 
     def train(self) -> SavedModel:
@@ -193,10 +194,12 @@ class Trainer(Tables):
 
     @stage
     def als_fit(self) -> DataFrame:
+        """Rows (entity, entity_id, factors)."""
         return als.fit_factors(self.feedback, self.id_index, self.settings.als)
 
     @stage
     def tower_fit(self) -> DataFrame:
+        """Rows (entity, entity_id, embedding). Weights, inputs and losses are stored first, as side tables."""
         inputs = self.together("feedback", "id_index", "behaviour", "article_sales")
         model = towers.fit_towers(*inputs, self.settings.towers)
         losses = small_table(self.spark, list(enumerate(model.epoch_losses, 1)), "epoch int, mean_loss double")
@@ -208,6 +211,7 @@ class Trainer(Tables):
 
     @stage
     def segment_fit(self) -> DataFrame:
+        """Each training customer's segment. Scaling and centres are stored first, as side tables."""
         customers, scaling = self.standardized
         centres = Centres.fit(customers, self.settings.segments)
         self.folder.table("segment_scaling").publish(scaling.to_table(self.spark))

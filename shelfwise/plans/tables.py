@@ -45,6 +45,7 @@ class Tables(RetailData):
         self.reused = frozenset(reused)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build the stage ``name``."""
         return materialize(build()) if name in self.reused else build()
 
     def together(self, *names: str) -> list:
@@ -53,6 +54,7 @@ class Tables(RetailData):
 
     @stage
     def pairs(self) -> DataFrame:
+        """Totals per customer and article, with ``sales`` decayed for popularity and ``weight`` for recency."""
         return interactions.pair_totals(
             self.training,
             sales=time_decay(self.as_of, self.settings.popularity.decay_days),
@@ -73,6 +75,7 @@ class Tables(RetailData):
 
     @once
     def feedback(self) -> DataFrame:
+        """The matrix that ALS and the towers learn from."""
         return interactions.interaction_confidence(*self.together("pairs", "id_index"))
 
     @stage
@@ -85,6 +88,7 @@ class Tables(RetailData):
 
     @stage
     def behaviour(self) -> DataFrame:
+        """The customer features that need no profile."""
         return features.customer_behaviour(self.attribute_totals, self.as_of)
 
     @once
@@ -103,6 +107,7 @@ class Tables(RetailData):
 
     @stage
     def article_sales(self) -> DataFrame:
+        """The article features that need no comparison with other articles."""
         return features.article_sales(*self.together("pairs", "articles", "as_of"))
 
     @stage
@@ -111,6 +116,7 @@ class Tables(RetailData):
 
     @stage
     def catalog(self) -> DataFrame:
+        """All articles with their attributes and, if they have sold, their features."""
         return features.featured_catalog(self.articles, self.item_features)
 
     @stage
@@ -136,6 +142,7 @@ class Tables(RetailData):
 
     @stage
     def popularity_global(self) -> DataFrame:
+        """Every sold or catalogued article; the unsold score 0 and have no rank."""
         ranked = popularity.full_ranking(self.overall_popularity)
         with_unsold = ranked.join(self.articles.select("article_id"), "article_id", "full")
         return with_unsold.select("article_id", or_zero("score").alias("score"), "rank")

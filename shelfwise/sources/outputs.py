@@ -100,6 +100,7 @@ class KeyedTable:
         return bool(self._log.versions())
 
     def has_version(self, version: int) -> bool:
+        """Whether the upsert of this number, such as a batch's, has been committed."""
         return version in self._log.versions()
 
     def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -155,5 +156,6 @@ class Output:
         Files(self.spark).write_json(f"{self.path}/reports/{time.time_ns()}.json", figures)
 
     def last_report(self) -> dict:
+        """The figures most recently passed to :meth:`report`."""
         files = Files(self.spark)
         return files.read_json(files.matching(f"{self.path}/reports", "*.json")[-1])

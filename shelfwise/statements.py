@@ -14,6 +14,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether the job or building block ``name`` can be stated in SQL."""
     return name in _FILES
 
 

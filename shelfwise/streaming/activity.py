@@ -23,6 +23,7 @@ SALTS = 32
 
 
 def activity_table(folder: Output) -> KeyedTable:
+    """One row of features per customer."""
     return folder.keyed_table("activity", ["customer_id"])
 
 

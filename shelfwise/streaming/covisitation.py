@@ -19,6 +19,7 @@ from shelfwise.streaming.backfill import backfill, each_batch
 
 
 def pair_table(folder: Output) -> KeyedTable:
+    """Rows (article_a, article_b, baskets)."""
     return folder.keyed_table("pair_counts", PAIR)
 
 

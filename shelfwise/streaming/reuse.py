@@ -22,6 +22,7 @@ REQUEST = ["request_id", *CACHE_KEY, "requested_at"]
 
 
 def decision_table(folder: Output) -> KeyedTable:
+    """One row per valid request, with ``cache_hit`` and ``computed_by``."""
     return folder.keyed_table("decisions", REQUEST)
 
 
@@ -48,9 +49,8 @@ def decide_reuse(
         if decisions.has_version(batch_id):
             return
         checked = requests.validated(batch, ["recommend"], ["customer_id", "requested_at"])
-        open_requests = checked.where(requests.is_valid()).select(
-            *REQUEST, F.lit(None).cast("long").alias("computed_by")
-        )
+        undecided = F.lit(None).cast("long").alias("computed_by")
+        open_requests = checked.where(requests.is_valid()).select(*REQUEST, undecided)
         if decisions.exists():
             open_requests = affected_by(open_requests).unionByName(open_requests)
         open_requests = materialize(open_requests.groupBy(*REQUEST).agg(F.max("computed_by").alias("previously")))
