@@ -6,6 +6,7 @@ those of :mod:`shelfwise.operators.sparse_search`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,9 @@ from shelfwise.operators.tiles import best_matches, query_sample
 from shelfwise.session import concurrently
 from shelfwise.sources.workspace import materialize
 
-# A key with more links than this is a hub; its head is its HEAD_LINKS strongest.
-HUB_LINKS = 8192
+# A key with more links than this is a hub; below it, walking them all costs less than proving that
+# one need not. A hub's head is its HEAD_LINKS strongest links.
+HUB_LINKS = 25_000
 HEAD_LINKS = 1000
 FINALISTS_PER_PLACE = 3
 # The approximate search starts with this many links per key, and must find something for this share of queries.
@@ -107,14 +109,15 @@ def pruned_top_k(queries: DataFrame, links: DataFrame, k: int, recall: float, sk
         partial(materialize, strongest_links(links, cut)),
         links.count,
     )
-    while pruned.count() < n_links and not _finds_enough(partial(search, sample), links, pruned, recall):
+    while pruned.count() < n_links and not _finds_enough(search, sample, links, pruned, recall):
         cut *= 4
         pruned = materialize(strongest_links(links, cut))
     return search(queries, pruned)
 
 
-def _finds_enough(search, links: DataFrame, pruned: DataFrame, recall: float) -> bool:
-    exact, found = concurrently(links.sparkSession, partial(search, links), partial(search, pruned))
+def _finds_enough(search: Callable, sample: DataFrame, links: DataFrame, pruned: DataFrame, recall: float) -> bool:
+    searches = [partial(search, sample, graph.join(sample, "key", "left_semi")) for graph in (links, pruned)]
+    exact, found = concurrently(links.sparkSession, *searches)
     compared = exact.select(*PAIR, "rank").join(found.select(*PAIR, F.col("rank").alias("found")), PAIR, "full")
     rank, found_rank = F.col("rank"), F.col("found")
     enough_matches = F.count_if(rank.isNotNull() & found_rank.isNotNull()) >= recall * F.count(rank)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Santiago",
             # Any join that degenerates into a cartesian product fails its test.
             "spark.sql.crossJoin.enabled": "false",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
         },
     )
