@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import best_first, ratio
 from shelfwise.functions.text import terms
 from shelfwise.operators.features import ATTRIBUTES
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE, PURCHASE
+from shelfwise.operators.interactions import CANDIDATE, CUSTOMER_ARTICLE, PURCHASE
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import ordered_list, top_k
 from shelfwise.operators.sparse_search import sparse_top_k
@@ -110,4 +110,4 @@ def content_candidates(latest: DataFrame, bought: DataFrame, neighbors: DataFram
     queries = latest.select(*CUSTOMER_ARTICLE, "weight").union(only_excluded)
     links = neighbors.select("article_id", F.inline("neighbors")).toDF("key", "target_id", "strength")
     matches = sparse_top_k(queries.toDF("query_id", "key", "weight"), links, k, skip_own_keys=True)
-    return matches.toDF("customer_id", "rank", "article_id", "score")
+    return matches.toDF(*CANDIDATE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import round_nine_digits
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE, of_entity
+from shelfwise.operators.interactions import CANDIDATE, CUSTOMER_ARTICLE, of_entity
 from shelfwise.operators.ivf import IvfIndex
 from shelfwise.operators.vector_search import exact_top_k
 
@@ -28,7 +28,7 @@ def unbought_best(vectors: DataFrame, bought: DataFrame, k: int, indexed_from: i
     else:
         index = IvfIndex.fit(articles)
         matches = index.search(customers, k, bought, index.probes_for_recall(customers, k, INDEXED_RECALL, bought))
-    return _as_ranked(matches).toDF("customer_id", "rank", "article_id", "score")
+    return _as_ranked(matches).toDF(*CANDIDATE)
 
 
 def nearest_articles(vectors: DataFrame, k: int) -> DataFrame:

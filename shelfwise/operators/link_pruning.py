@@ -7,6 +7,7 @@ those of :mod:`shelfwise.operators.sparse_search`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,36 +36,51 @@ def strongest_links(links: DataFrame, n: int) -> DataFrame:
     return top_k(links, ["key"], [F.desc("strength"), "target_id"], n).drop("rank")
 
 
-def hub_aware_top_k(queries: DataFrame, links: DataFrame, k: int, skip_own_keys: bool = False) -> DataFrame:
-    """Exactly the result of :func:`sparse_top_k`, by the threshold algorithm of Fagin, Lotem and Naor (2003).
+@dataclass(frozen=True)
+class HubGraph:
+    """Links prepared once for any number of exact searches by the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-    Only each hub's head is walked. Its other links are at most as strong as the head's last, its
-    ``ceiling``, which bounds every score from above. The targets with the highest bounds are then scored
+    Only each hub's head is ``walked``. Its other links are at most as strong as the head's last, its
+    ceiling, which bounds every score from above. The targets with the highest bounds are then scored
     exactly by looking up their hub links. If the k-th of them beats the bound of all other targets, the
-    list is proven; any other query is searched in full.
+    list is proven; any other query is searched in full. ``ceilings`` is None if there are no hubs.
     """
-    hubs = links.groupBy("key").count().where(F.col("count") > HUB_LINKS).select("key")
-    if hubs.isEmpty():
-        return sparse_top_k(queries, links, k, skip_own_keys)
-
-    hub_links = links.join(materialize(hubs), "key", "left_semi")
-    heads = materialize(strongest_links(hub_links, HEAD_LINKS))
-    ceilings = materialize(heads.groupBy("key").agg(F.min("strength").alias("ceiling")))
-    above_ceiling = heads.join(ceilings, "key").withColumn("strength", F.col("strength") - F.col("ceiling"))
-    walked = materialize(links.join(ceilings, "key", "left_anti").unionByName(above_ceiling.drop("ceiling")))
-
-    # A target's true score lies between its walked score and that plus the query's total slack.
-    with_slack = queries.join(ceilings, "key", "left").withColumn("slack", or_zero(F.col("weight") * F.col("ceiling")))
-    runners_up = (FINALISTS_PER_PLACE - 1) * k
-    finalists = materialize(sparse_top_k(with_slack.drop("ceiling"), walked, k, skip_own_keys, runners_up))
-    hub_keys = with_slack.dropna()
-    best = materialize(best_matches(_true_scores(finalists, hub_keys, hub_links), k))
-
-    unproven = materialize(_unproven(hub_keys, finalists, best, k))
-    if unproven.isEmpty():
-        return best
-    in_full = sparse_top_k(materialize(queries.join(unproven, "query_id", "left_semi")), links, k, skip_own_keys)
-    return best.join(unproven, "query_id", "left_anti").unionByName(in_full)
+
+    links: DataFrame
+    walked: DataFrame
+    ceilings: DataFrame | None
+
+    @classmethod
+    def prepare(cls, links: DataFrame) -> HubGraph:
+        """Find the hubs of stored ``links`` and cut them to their heads."""
+        hubs = links.groupBy("key").count().where(F.col("count") > HUB_LINKS).select("key")
+        if hubs.isEmpty():
+            return cls(links, links, None)
+        heads = materialize(strongest_links(links.join(materialize(hubs), "key", "left_semi"), HEAD_LINKS))
+        ceilings = materialize(heads.groupBy("key").agg(F.min("strength").alias("ceiling")))
+        above_ceiling = heads.join(ceilings, "key").withColumn("strength", F.col("strength") - F.col("ceiling"))
+        walked = materialize(links.join(ceilings, "key", "left_anti").unionByName(above_ceiling.drop("ceiling")))
+        return cls(links, walked, ceilings)
+
+    def top_k(self, queries: DataFrame, k: int, skip_own_keys: bool = False) -> DataFrame:
+        """Exactly the result of :func:`sparse_top_k`."""
+        search = partial(sparse_top_k, k=k, skip_own_keys=skip_own_keys)
+        if self.ceilings is None:
+            return search(queries, self.links)
+
+        # A target's true score lies between its walked score and that plus the query's total slack.
+        slack = or_zero(F.col("weight") * F.col("ceiling"))
+        with_slack = queries.join(self.ceilings, "key", "left").withColumn("slack", slack)
+        runners_up = (FINALISTS_PER_PLACE - 1) * k
+        finalists = materialize(search(with_slack.drop("ceiling"), self.walked, runners_up=runners_up))
+        hub_keys, hub_links = with_slack.dropna(), self.links.join(self.ceilings, "key", "left_semi")
+        best = materialize(best_matches(_true_scores(finalists, hub_keys, hub_links), k))
+
+        unproven = materialize(_unproven(hub_keys, finalists, best, k))
+        if unproven.isEmpty():
+            return best
+        in_full = search(materialize(queries.join(unproven, "query_id", "left_semi")), self.links)
+        return best.join(unproven, "query_id", "left_anti").unionByName(in_full)
 
 
 def _true_scores(finalists: DataFrame, hub_keys: DataFrame, hub_links: DataFrame) -> DataFrame:
@@ -116,8 +132,7 @@ def pruned_top_k(queries: DataFrame, links: DataFrame, k: int, recall: float, sk
 
 
 def _finds_enough(search: Callable, sample: DataFrame, links: DataFrame, pruned: DataFrame, recall: float) -> bool:
-    searches = [partial(search, sample, graph.join(sample, "key", "left_semi")) for graph in (links, pruned)]
-    exact, found = concurrently(links.sparkSession, *searches)
+    exact, found = concurrently(links.sparkSession, partial(search, sample, links), partial(search, sample, pruned))
     compared = exact.select(*PAIR, "rank").join(found.select(*PAIR, F.col("rank").alias("found")), PAIR, "full")
     rank, found_rank = F.col("rank"), F.col("found")
     enough_matches = F.count_if(rank.isNotNull() & found_rank.isNotNull()) >= recall * F.count(rank)

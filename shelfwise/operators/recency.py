@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import time_decay
 from shelfwise.operators.baskets import article_pairs, by_pair
-from shelfwise.operators.interactions import CUSTOMER_ARTICLE
-from shelfwise.operators.link_pruning import hub_aware_top_k, pruned_top_k
+from shelfwise.operators.interactions import CANDIDATE, CUSTOMER_ARTICLE
+from shelfwise.operators.link_pruning import HubGraph, pruned_top_k
 from shelfwise.settings import RecencySettings
 from shelfwise.sources.workspace import materialize
 
@@ -37,19 +37,30 @@ def cooccurrence(purchases: DataFrame, as_of: Column, settings: RecencySettings)
     return edges.select(both_ways, "score").unionByName(self_edges)
 
 
-def recency_candidates(
-    bought: DataFrame, edges: DataFrame, settings: RecencySettings, recall: float | None = None
-) -> DataFrame:
+def searchable(edges: DataFrame) -> HubGraph:
+    """A stored :func:`cooccurrence` graph, prepared for :func:`recency_candidates`."""
+    return HubGraph.prepare(_links(edges))
+
+
+def recency_candidates(bought: DataFrame, graph: HubGraph, settings: RecencySettings) -> DataFrame:
     """Rows (customer_id, rank, article_id, score): unbought articles linked to what a customer bought.
 
-    ``bought`` has stored rows (customer_id, article_id, weight) and ``edges`` is a stored :func:`cooccurrence`
-    graph. The search is exact unless a ``recall`` is given: then only as many of each article's strongest
-    edges are followed as it takes to find that share of the exact candidates.
+    ``bought`` has stored rows (customer_id, article_id, weight).
     """
-    queries = bought.select(*CUSTOMER_ARTICLE, settings.boost * F.col("weight")).toDF("query_id", "key", "weight")
-    links = edges.select("article_a", "article_b", "score").toDF("key", "target_id", "strength")
-    if recall is None:
-        matches = hub_aware_top_k(queries, links, settings.candidates, skip_own_keys=True)
-    else:
-        matches = pruned_top_k(queries, links, settings.candidates, recall, skip_own_keys=True)
-    return matches.toDF("customer_id", "rank", "article_id", "score")
+    return graph.top_k(_queries(bought, settings), settings.candidates, skip_own_keys=True).toDF(*CANDIDATE)
+
+
+def approximate_recency_candidates(
+    bought: DataFrame, edges: DataFrame, settings: RecencySettings, recall: float
+) -> DataFrame:
+    """:func:`recency_candidates` from only as many of each article's strongest edges as find a share ``recall``."""
+    matches = pruned_top_k(_queries(bought, settings), _links(edges), settings.candidates, recall, skip_own_keys=True)
+    return matches.toDF(*CANDIDATE)
+
+
+def _queries(bought: DataFrame, settings: RecencySettings) -> DataFrame:
+    return bought.select(*CUSTOMER_ARTICLE, settings.boost * F.col("weight")).toDF("query_id", "key", "weight")
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    return edges.select("article_a", "article_b", "score").toDF("key", "target_id", "strength")

@@ -17,6 +17,7 @@ from shelfwise.operators.forest import Forest, ranker_order
 from shelfwise.operators.fusion import fuse_sources
 from shelfwise.operators.history import History
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE, of_entity
+from shelfwise.operators.link_pruning import HubGraph
 from shelfwise.operators.ordering import ordered_list, position
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.operators.recency import recency_candidates
@@ -73,7 +74,7 @@ class Recommender:
     popularity: DataFrame
     neighbors: DataFrame
     age_groups: DataFrame
-    cooccurrence: DataFrame | None = None
+    cooccurrence: HubGraph | None = None
     factors: DataFrame | None = None
     embeddings: DataFrame | None = None
     ranker: Ranker | None = None

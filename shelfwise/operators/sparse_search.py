@@ -25,6 +25,8 @@ from shelfwise.sources.workspace import materialize
 
 BLOCK_QUERY_ROWS = 50_000
 TILE_LINKS = 4_000_000
+MAX_BROADCAST_KEYS = 1_000_000
+FEW_QUERIES_RATIO = 20
 PAIR = ["query_id", "target_id"]
 
 
@@ -38,11 +40,13 @@ def sparse_top_k(
     the k-th by no more than the sum of the query's ``slack`` column.
     """
     sizes = queries.groupBy("query_id").count()
-    (rows, longest), target_blocks = concurrently(
-        queries.sparkSession,
-        sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first,
-        partial(_target_blocks, links),
+    (rows, longest), n_links = concurrently(
+        queries.sparkSession, sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first, links.count
     )
+    if rows <= min(MAX_BROADCAST_KEYS, n_links / FEW_QUERIES_RATIO):
+        # A small batch of queries should not pay for shuffling the whole graph.
+        links = links.join(F.broadcast(queries.select("key")), "key", "left_semi")
+    target_blocks = 1 if n_links <= TILE_LINKS else _target_blocks(links)
     grid = Grid.covering(queries.sparkSession, rows / BLOCK_QUERY_ROWS, target_blocks)
     score_tile = partial(_score_tile, k=k, runners_up=runners_up, skip_own_keys=skip_own_keys)
     if longest <= BLOCK_QUERY_ROWS:
@@ -55,14 +59,12 @@ def sparse_top_k(
 
 def _target_blocks(links: DataFrame) -> int:
     """Enough target blocks that even a block of queries on the best-linked keys fits in a tile."""
-    if links.count() <= TILE_LINKS:
-        return 1
     octaves = links.groupBy("key").count().groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.avg("count"))
     keys_left, most_links = BLOCK_QUERY_ROWS, 0
     for _, n_keys, mean_links in sorted(collect_bounded(octaves, 64, "size classes"), reverse=True):
         most_links += min(n_keys, keys_left) * mean_links
         keys_left -= min(n_keys, keys_left)
-    return math.ceil(most_links / TILE_LINKS)
+    return max(1, math.ceil(most_links / TILE_LINKS))
 
 
 def _tile_sides(queries: DataFrame, links: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cold_start, content
-from shelfwise.operators.interactions import with_purchase_count
+from shelfwise.operators.interactions import CANDIDATE, with_purchase_count
 from shelfwise.operators.popularity import PopularLists
-from shelfwise.plans.retrieval import CANDIDATE
 from shelfwise.plans.tables import CONTENT_STAGES, Tables
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings

@@ -10,6 +10,7 @@ from shelfwise.operators import cold_start, content, embeddings, evaluation, rec
 from shelfwise.operators.bootstrap import bootstrap_mean
 from shelfwise.operators.evaluation import HEADLINE_CUTOFF, INTERVAL_METRICS, ModelLists
 from shelfwise.operators.history import History
+from shelfwise.operators.link_pruning import HubGraph
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.plans.data import RetailData
 from shelfwise.plans.model import Trainer
@@ -38,9 +39,9 @@ class Baselines:
         """The unbought articles most like the latest purchases."""
         return content.content_candidates(self._own(history.latest), self._own(history.bought), neighbors, self.n)
 
-    def recency(self, edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    def recency(self, graph: HubGraph, pairs: DataFrame) -> DataFrame:
         """The unbought articles that lately sold together with the customer's."""
-        return recency.recency_candidates(self._own(pairs), edges, replace(self.settings.recency, candidates=self.n))
+        return recency.recency_candidates(self._own(pairs), graph, replace(self.settings.recency, candidates=self.n))
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.customers, "customer_id", "left_semi")
@@ -113,7 +114,7 @@ def baseline_content(spark: SparkSession, data_dir: str, *, settings: Settings =
 def baseline_recency(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Evaluate recent co-purchases' top 12 alone. Customers without history score 0."""
     tables = Tables(spark, data_dir, settings, RECENCY_STAGES)
-    ranked = Baselines(tables.buyers("test"), settings).recency(*tables.together("recency_cooccurrence", "pairs"))
+    ranked = Baselines(tables.buyers("test"), settings).recency(*tables.together("recency_graph", "pairs"))
     return summarize_ranked(ranked, tables.truth())
 
 

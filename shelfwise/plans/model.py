@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shelfwise
-from shelfwise.operators import als, ranker, towers
+from shelfwise.operators import als, ranker, recency, towers
 from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, feature_importance
 from shelfwise.operators.history import History
@@ -68,7 +68,7 @@ def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recomme
         popularity=table("popularity_by_segment").unionByName(overall).drop("rank"),
         neighbors=table("content_neighbors"),
         age_groups=table("user_features").select("customer_id", "age_group"),
-        cooccurrence=table("recency_cooccurrence"),
+        cooccurrence=recency.searchable(table("recency_cooccurrence")),
         factors=table("als_fit"),
         embeddings=table("tower_fit"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import or_zero, time_decay
 from shelfwise.operators import baskets, content, features, interactions, popularity, recency
 from shelfwise.operators.history import History
+from shelfwise.operators.link_pruning import HubGraph
 from shelfwise.operators.recommender import Recommender
 from shelfwise.operators.scaling import Scaling
 from shelfwise.operators.segments import standardize
@@ -155,6 +156,10 @@ class Tables(RetailData):
     def recency_cooccurrence(self) -> DataFrame:
         return recency.cooccurrence(self.training, self.as_of, self.settings.recency)
 
+    @once
+    def recency_graph(self) -> HubGraph:
+        return recency.searchable(self.recency_cooccurrence)
+
     @stage
     def tfidf_vectors(self) -> DataFrame:
         return content.tfidf_vectors(self.articles, self.settings.content.vocabulary)
@@ -191,5 +196,5 @@ class Tables(RetailData):
     def rule_recommender(self) -> Recommender:
         """The recommender without anything learned: content, popularity and recency, in fusion order."""
         self.check_columns()
-        fitted = self.together("history", "popularity", "content_neighbors", "age_groups", "recency_cooccurrence")
+        fitted = self.together("history", "popularity", "content_neighbors", "age_groups", "recency_graph")
         return Recommender(self.settings, self.articles, self.profiles, *fitted)

@@ -53,9 +53,18 @@ def graph(spark):
 def test_sparse_search_is_exact(graph, monkeypatch, limits, skip_own_keys):
     for name, value in limits.items():
         monkeypatch.setattr(sparse_search if hasattr(sparse_search, name) else link_pruning, name, value)
-    frames, scores, own = graph
+    (queries, links), scores, own = graph
     allowed = {pair: score for pair, score in scores.items() if not (skip_own_keys and pair in own)}
-    assert_same_rows(link_pruning.hub_aware_top_k(*frames, K, skip_own_keys).collect(), best_by_brute_force(allowed, K))
+    found = link_pruning.HubGraph.prepare(links).top_k(queries, K, skip_own_keys)
+    assert_same_rows(found.collect(), best_by_brute_force(allowed, K))
+
+
+@pytest.mark.parametrize("chosen", ["q5", "nobody"])
+def test_a_few_queries_get_the_same_lists_from_just_their_links(graph, monkeypatch, chosen):
+    monkeypatch.setattr(sparse_search, "TILE_LINKS", 150)
+    (queries, links), scores, _ = graph
+    found = sparse_search.sparse_top_k(queries.where(queries.query_id == chosen), links, K)
+    assert_same_rows(found.collect(), [row for row in best_by_brute_force(scores, K) if row[0] == chosen])
 
 
 def test_a_cut_that_loses_too_much_is_widened(graph, monkeypatch):
