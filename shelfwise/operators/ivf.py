@@ -86,6 +86,7 @@ class IvfIndex:
 
     def probes_for_recall(self, queries: DataFrame, k: int, recall: float, excluded: DataFrame | None = None) -> int:
         """The fewest probes that find a share ``recall`` of the exact top ``k``, measured on a sample of queries."""
+        # The sample has a fixed size, so it can be broadcast.
         sample = materialize(query_sample(queries))
         if excluded is not None:
             excluded = excluded.join(F.broadcast(sample.select("query_id")), "query_id", "left_semi")
