@@ -25,9 +25,16 @@ def salted_lookup(
     A frequent key's rows are dealt out by their ``spread_by`` column, and its row of ``table`` is repeated
     for each part. Finding those keys takes one more pass over ``rows``, or over ``counted`` if that is given.
     """
+    counts = (rows if counted is None else counted).groupBy(*keys).count()
+    return lookup_by_counts(rows, table, keys, spread_by, counts, how)
+
+
+def lookup_by_counts(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_lookup` for a caller that already has the number of rows per key, in column ``count``."""
     parts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * wide_partitions(rows.sparkSession)))
-    counted = rows if counted is None else counted
-    frequent = counted.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
+    frequent = counts.where(F.col("count") > ROWS_PER_SALT)
     hot = F.broadcast(frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys, parts.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, keys, "left").withColumn("_salt", block_of(spread_by, salts))
