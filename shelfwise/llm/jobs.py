@@ -1,28 +1,97 @@
-"""The corpus operators as jobs on a data folder, with the settings used in production."""
+"""The corpus operators as jobs on a data folder, with the settings used in production.
+
+Where an operator returns texts or token ids, its job reports their digests, which are small enough to keep and compare.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm import tables
+from shelfwise.llm.classifier import fit_quality_model
 from shelfwise.llm.licenses import find_licenses
 from shelfwise.llm.mixing import plan_mixture
+from shelfwise.llm.near_duplicates import near_duplicate_groups
+from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.quality_rules import assess_quality
+from shelfwise.llm.secret_scan import PATTERNS, find_secrets
+from shelfwise.llm.sketches import Similarity
+from shelfwise.llm.substrings import remove_repeated_spans
+from shelfwise.llm.urls import Rule, filter_urls, thin_or_repetitive
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+GOOD_SCORE = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many secrets each pattern finds, a digest of those, and all spans as ``kind:start:end``."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_secrets(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licence notices each document contains."""
     return find_licenses(tables.documents(spark, data_dir))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or because its path template leads to worthless pages."""
+    return filter_urls(tables.pages(spark, data_dir), thin_or_repetitive(F.col("html")), URL_RULES)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its divergence from ordinary text, and whether it is kept."""
     return assess_quality(tables.documents(spark, data_dir))
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 80% of their four-word shingles."""
+    return near_duplicate_groups(tables.documents(spark, data_dir), Similarity(shingle_words=4))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for every document. A fifth of the ids is held out of training, for evaluation."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    training = tables.labels(spark, data_dir).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    documents = tables.documents(spark, data_dir)
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    scores = fit_quality_model(documents, training).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = pack_documents(tables.documents(spark, data_dir))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, with no source more than twice."""
     return plan_mixture(tables.documents(spark, data_dir), SOURCE_WEIGHTS, budget=MIX_BUDGET).shares()
+
+
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because an earlier one has the same 13 in a row, and a digest of the rest."""
+    cut = remove_repeated_spans(tables.documents(spark, data_dir), min_words=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -25,9 +25,14 @@ def stage(frame: DataFrame) -> DataFrame:
         config.set(SHUFFLE_CLEANUP, before)
 
 
+def fits_broadcast(size_in_bytes: int) -> bool:
+    """Whether data of a measured or proven size may be sent to every executor."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, size_in_bytes: int) -> DataFrame:
     """One side of a join: broadcast if its measured size allows, and otherwise left to a shuffle."""
-    return F.broadcast(table) if size_in_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(size_in_bytes) else table
 
 
 def id_filter(ids: DataFrame) -> DataFrame:
