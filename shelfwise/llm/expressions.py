@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,17 +20,32 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def words_of(text: Column, separator: str = r"\s") -> Column:
-    """The non-empty runs between matches of ``separator``, by default ASCII white space."""
+def contains_any(text: Column, characters: str) -> Column:
+    """Whether a text holds one of a few characters. This is many times faster than a character class."""
+    return reduce(or_, [text.contains(character) for character in characters])
+
+
+def runs_between(text: Column, separator: str) -> Column:
+    """The non-empty runs between matches of a pattern."""
     return F.array_remove(F.split(text, separator), "")
 
 
+def words_of(text: Column) -> Column:
+    """The runs between ASCII white space. Texts with only spaces and line feeds need no pattern matching."""
+
+    def spaced(bound: Column) -> Column:
+        plain = F.replace(bound, F.lit("\n"), F.lit(" "))
+        return F.when(contains_any(bound, "\t\v\f\r"), F.regexp_replace(bound, r"[\t-\r]", " ")).otherwise(plain)
+
+    return runs_between(let(text, spaced), " ")
+
+
 def run_hashes(items: Column, length: int) -> Column:
     """A 64-bit hash for every ``length`` consecutive items."""
 
     def hashes(bound: Column) -> Column:
-        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - (length - 1), F.lit(0)))
-        return F.transform(firsts, lambda item, i: F.xxhash64(item, *[bound[i + j] for j in range(1, length)]))
+        starts = F.when(F.size(bound) >= length, F.sequence(F.lit(0), F.size(bound) - length)).otherwise(F.array())
+        return F.transform(starts, lambda i: F.xxhash64(bound[i], *[bound[i + j] for j in range(1, length)]))
 
     return let(items, hashes)
 
@@ -45,5 +62,5 @@ def count_below(ascending: Column, value: Column) -> Column:
         further = count + F.call_function("shiftleft", F.lit(1), bit)
         return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
 
-    highest_bit = F.log2(F.size(ascending) + 0.5).cast("int")
+    highest_bit = F.length(F.bin(F.size(ascending))) - 1
     return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)

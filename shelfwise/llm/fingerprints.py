@@ -26,7 +26,12 @@ HEX_DIGITS = HASH_BITS // 4
 
 def by_words(text: Column) -> Column:
     """Words, with each kana and ideograph as one, since those scripts have no spaces."""
-    return words_of(F.regexp_replace(text, r"[\u3040-\u9FFF]", " $0 "))
+
+    def spaced(bound: Column) -> Column:
+        is_ascii = F.length(bound) == F.octet_length(bound)
+        return F.when(is_ascii, bound).otherwise(F.regexp_replace(bound, r"[\u3040-\u9FFF]", " $0 "))
+
+    return words_of(let(text, spaced))
 
 
 def by_characters(text: Column) -> Column:
@@ -114,9 +119,10 @@ def _number_occurrences(entries: Column) -> Column:
     """Hash each k-mer together with the number of its earlier occurrences, which sort just before it."""
 
     def numbered(entry: Column, index: Column) -> Column:
-        kmer = entry - _place(entry)
-        earlier = F.when(F.get(entries, index - 1) >= kmer, index - count_below(entries, kmer)).otherwise(0)
-        return _entry(F.xxhash64(kmer, earlier), _place(entry))
+        kmer = entry.bitwiseAND(-1 << PLACE_BITS)
+        is_repeat = F.get(entries, index - 1) >= kmer
+        earlier = F.call_function("if", is_repeat, index - count_below(entries, kmer), F.lit(0))
+        return _entry(F.xxhash64(kmer + earlier), _place(entry))
 
     return F.transform(entries, numbered)
 

@@ -117,7 +117,7 @@ def _common_words(texts: DataFrame, count: int) -> dict[str, tuple[list[str], li
         "lang", "weight", "n", F.explode(F.concat("words", F.lit([""]))).alias("word")
     )
     share = F.when(F.col("word") == "", F.col("weight")).otherwise(F.col("weight") / F.col("n"))
-    mass = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"), F.round(F.sum(share), 6)).alias("mass")
+    mass = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"), F.rint(1e6 * F.sum(share))).alias("mass")
     ranked = top_k(occurrences.groupBy("lang", "word").agg(mass), ["lang"], [F.desc("mass"), "word"], count + 1).dropna()
     by_language: dict[str, list] = {}
     for row in sorted(ranked.collect(), key=lambda row: row["rank"]):

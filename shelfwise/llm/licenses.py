@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import let, run_hashes, text_or_empty, words_of
+from shelfwise.llm.expressions import let, run_hashes, runs_between, text_or_empty
 from shelfwise.llm.license_templates import TEMPLATES
 from shelfwise.sources.workspace import small_table
 
@@ -82,7 +82,7 @@ def find_licenses(
 
 
 def _shingles(scan: LicenseScan) -> Column:
-    return run_hashes(words_of(F.lower(text_or_empty()), SEPARATOR), scan.shingle_tokens)
+    return run_hashes(runs_between(F.lower(text_or_empty()), SEPARATOR), scan.shingle_tokens)
 
 
 def _template_pieces(templates: DataFrame, scan: LicenseScan) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import array_sum, let, run_hashes
+from shelfwise.llm.expressions import array_sum, contains_any, let, run_hashes
 
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -58,7 +58,7 @@ def text_counts(text: Column, words: Column) -> Column:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_symbols": F.when(contains_any(text, SYMBOLS), F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))).otherwise(0),
         "n_dup_lines": repeated_lines(text),
         "n_repeat_words": repeated_words(words),
     }

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import words_of
+from shelfwise.llm.expressions import runs_between
 from shelfwise.llm.staging import stage
 from shelfwise.operators.lookup import lookup_by_counts
 
@@ -40,7 +40,8 @@ class TemplateTree:
 
 def path_shape(path: Column) -> Column:
     """A path with identifiers as ``<id>``, numbers as ``<n>`` and no empty segments."""
-    return F.concat_ws("/", words_of(F.regexp_replace(F.regexp_replace(path, IDENTIFIER, "<id>"), r"\d+", "<n>"), "/"))
+    masked = F.regexp_replace(F.regexp_replace(path, IDENTIFIER, "<id>"), r"\d+", "<n>")
+    return F.concat_ws("/", runs_between(masked, "/"))
 
 
 def learn_templates(urls: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -51,7 +52,7 @@ def learn_templates(urls: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """
     counts = [F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")]
     shapes = stage(urls.groupBy("host", "shape").agg(*counts).withColumns({"count": F.lit(1), "template": F.lit("")}))
-    segments = words_of(F.col("shape"), "/")
+    segments = runs_between(F.col("shape"), "/")
     depth, bad, labelled = shapes.agg(F.max(F.size(segments)), F.sum("bad"), F.sum("labelled")).first()
     for level in range(min(depth or 0, tree.max_depth)):
         deeper = shapes.where(F.size(segments) > level).withColumn("segment", segments[level])
