@@ -24,11 +24,12 @@ CLASS_PATTERNS = [
 ]
 # Copies of one text that make up more than this share of a language count as a single document.
 MASS_COPY_SHARE = 0.01
+CENTRING_STEPS = 3
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """Mean shares per document. Each list of shares ends with that of everything else, so it adds up to 1."""
+    """Typical shares per document. Each list of shares ends with that of everything else, so it adds up to 1."""
 
     language: str
     class_shares: list[float]
@@ -91,19 +92,26 @@ def fit_references(
     families = stage(families).dropna(subset="family")
     support = families.groupBy("lang").agg(F.sum("copies"), _mean_shares(F.lit(1)), F.count("*").alias("families"))
     found = collect_bounded(support.where(F.col("families") >= min_documents), max_languages, "languages")
-    schema = "lang string, documents long, mean array<double>, families long"
-    languages = F.broadcast(small_table(documents.sparkSession, found, schema))
-    families = families.join(languages, "lang")
+    sizes = small_table(documents.sparkSession, [row[:2] for row in found], "lang string, documents long")
+    languages, classes = F.broadcast(sizes), {row.lang: row.shares for row in found}
+    for _ in range(CENTRING_STEPS):
+        classes = _recentred(families, classes)
 
-    # One step from the mean towards the median, which junk with extreme shares hardly moves.
-    closeness = 1 / (0.01 + jensen_shannon_distance(F.col("shares"), F.col("mean")) ** 2)
-    classes = dict(families.withColumn("weight", closeness).groupBy("lang").agg(_mean_shares(F.col("weight"))).collect())
+    families = families.join(languages, "lang")
     masses = families.where(F.col("copies") > MASS_COPY_SHARE * F.col("documents")).select("lang", "family", "copies")
     weighted = texts.join(languages, "lang", "left_semi").join(F.broadcast(masses), ["lang", "family"], "left")
     vocabulary = _common_words(weighted, common_words)
     return [LanguageReference(name, _rounded(classes[name]), *vocabulary[name]) for name in sorted(classes)]
 
 
+def _recentred(families: DataFrame, centres: dict[str, list[float]]) -> dict[str, list[float]]:
+    """Means that favour the texts near the last ones. Repeated, they settle on the majority and ignore junk."""
+    known = F.broadcast(small_table(families.sparkSession, list(centres.items()), "lang string, centre array<double>"))
+    closeness = 1 / (0.001 + jensen_shannon_distance(F.col("shares"), F.col("centre")) ** 2)
+    weighted = families.join(known, "lang").withColumn("weight", closeness)
+    return dict(weighted.groupBy("lang").agg(_mean_shares(F.col("weight"))).collect())
+
+
 def _mean_shares(weight: Column) -> Column:
     means = [F.sum(weight * F.col("shares")[i]) / F.sum(weight) for i in range(len(CLASS_PATTERNS) + 2)]
     return F.array(*means).alias("shares")
