@@ -12,6 +12,7 @@ from shelfwise.functions.numeric import nan_as_null
 from shelfwise.functions.vectors import is_usable
 from shelfwise.operators import interactions
 from shelfwise.operators.evaluation import ModelLists
+from shelfwise.session import split_skewed_joins
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.files import Files
 from shelfwise.sources.inputs import read_table, table_path
@@ -41,6 +42,7 @@ class RetailData:
     """The tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+        split_skewed_joins(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Streaming state grows with customers and their articles, so it belongs on disk and not on the heap.
+STATE_STORE_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Best sellers and kiosk accounts skew many lookups; split them even if that costs one more shuffle.
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Best sellers and kiosk accounts skew many lookups; split them even if that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
+    **STATE_STORE_CONFIG,
     # The longer jobs generate more than the default 100 classes; keeping them saves compiling each again.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
@@ -25,6 +36,27 @@ def start_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Switch on the splitting of skewed joins in a caller's session, unless the caller has decided that."""
+    spark.conf.set(SPLIT_SKEWED_JOINS, spark.conf.get(SPLIT_SKEWED_JOINS, "true"))
+
+
+@contextmanager
+def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in config}
+    for name, value in config.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
