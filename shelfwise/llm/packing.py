@@ -155,11 +155,14 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, sett
     ``tokenizer_file`` is read on the driver; the default is ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
     end = settings.end_id.to_bytes(ID_BYTES, "little")
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(definition.value), BestFitPacker(settings, 0, TaskContext.get().partitionId())
+        # A worker process loads a broadcast once, so an encoder left in it keeps its cache for later tasks.
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+        encoder, packer = tokenizer.value["encoder"], BestFitPacker(settings, 0, TaskContext.get().partitionId())
         for chunk in chunks(batches, 4 << 20):
             rows = zip(chunk["doc_id"].to_pylist(), chunk["row_id"].to_pylist(), encoder.encode(chunk["text"]))
             for doc_id, row_id, ids in rows:

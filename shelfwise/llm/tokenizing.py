@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import re
+from array import array
+from functools import lru_cache, partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from shelfwise.functions.arrays import flat_values, list_lengths, to_lists
 
 CACHED_WORDS = 1_000_000
 CACHED_BYTES = 32 << 20
-WORDS_PER_CALL = 1000
+CACHED_PIECES = 200_000
+
+# Most words are some Latin-1 letters followed by some marks.
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@]*)")
+_PROBES = [word for code in range(256) for word in (f"{chr(code)}He{chr(code)}", f"and.{chr(code)}")]
+# Byte-level vocabularies spell a byte as that Latin-1 character, and the unprintable ones as characters from 256 on.
+_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class TextEncoder:
     """Encodes texts without special tokens, given the JSON definition of a ``tokenizers`` model.
 
     A tokenizer that splits at white space and drops it gives a word the same ids everywhere, so the ids of recent
-    words are kept in a cache of bounded size. Any other tokenizer sees the whole texts.
+    words are kept in a cache of bounded size. If it also just lower-cases a plain word and cuts it before its marks,
+    those pieces go straight to its model, which is four times faster. Probes at the start establish both properties;
+    any other tokenizer sees whole words or whole texts.
     """
 
     def __init__(self, definition: str):
@@ -26,14 +39,15 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._drops_white_space()
+        self._piece_ids = lru_cache(CACHED_PIECES)(partial(_model_ids, self._tokenizer.model))
+        self._by_piece = all(self._quick_ids(word) == self._full_ids(word) for word in _PROBES)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._by_word:
-            encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-            return [np.array(encoding.ids, np.uint32) for encoding in encodings]
+            return [np.frombuffer(self._full_ids(text.as_py()), np.uint32) for text in texts]
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         ids = self._word_ids(words.flatten())
         ends = np.r_[0, np.cumsum(list_lengths(ids))][np.cumsum(list_lengths(words))]
@@ -52,12 +66,20 @@ class TextEncoder:
             self._words, self._ids = (column[: len(column) // 2] for column in (self._words, self._ids))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        unseen = list(map(self._quick_ids if self._by_piece else self._full_ids, coded.dictionary[known:].to_pylist()))
+        lengths = np.array([len(ids) for ids in unseen], np.int64) // 4
+        self._ids = pa.concat_arrays([self._ids, to_lists(np.frombuffer(b"".join(unseen), np.uint32), lengths)])
         self._words = coded.dictionary
-        unseen = (self._words[i : i + WORDS_PER_CALL] for i in range(known, len(self._words), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, unseen)])
         return self._ids.take(coded.indices[known:])
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return to_lists(np.array(encoding.ids, np.uint32), lengths)
+    def _full_ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _quick_ids(self, word: str) -> bytes:
+        plain = _LETTERS_AND_MARKS.fullmatch(word)
+        return self._piece_ids(plain[1].lower()) + self._piece_ids(plain[2]) if plain else self._full_ids(word)
+
+
+def _model_ids(model: Model, piece: str) -> bytes:
+    spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+    return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
