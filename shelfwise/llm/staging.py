@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import configured
 from shelfwise.sources.workspace import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STAGE_CONFIG = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows with texts or packed arrays are large, and a batch of them is held twice: by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 BROADCAST_BYTES = 32 << 20
 
 
@@ -16,13 +21,8 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Nothing can need those files again, so a job's peak disk use is that of its largest step, not of all steps.
     """
-    config = frame.sparkSession.conf
-    before = config.get(SHUFFLE_CLEANUP)
-    config.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(frame.sparkSession, STAGE_CONFIG):
         return materialize(frame)
-    finally:
-        config.set(SHUFFLE_CLEANUP, before)
 
 
 def fits_broadcast(size_in_bytes: int) -> bool:
