@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text_arrays import chunks, ngram_hashes, places_within, split_words, word_hashes
+from shelfwise.llm.text_arrays import chunks, mix, ngram_hashes, places_within, split_words, word_hashes
 from shelfwise.session import wide_partitions
 
 # No stretch has windows from more than one segment of this many, which bounds it even in a very long text.
 SEGMENT = 1024
 CHUNK_BYTES = 4 << 20
 TEXT_BYTES_PER_PART = 8 << 20
-PENDING_WINDOWS = 2_000_000
+PENDING_RECORDS = 2_000_000
 
 WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 MATCH_COLUMNS = ("doc_id", "first", "last", "source_id", "source_first", "source_last")
+MATCH = np.dtype([(name, "<i8" if name.endswith("id") else "<i4") for name in MATCH_COLUMNS])
 
 
 def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -35,12 +36,14 @@ def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(math.ceil(total_bytes / TEXT_BYTES_PER_PART), wide_partitions(texts.sparkSession))
-    dealt = texts.mapInArrow(lambda batches: _deal(batches, window, parts), "part int, windows binary, matches binary")
-    schema = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
-    found = dealt.groupBy("part").applyInArrow(_match_part, schema)
-    hulls = [(F.min if name.endswith("first") else F.max)(name).alias(name) for name in MATCH_COLUMNS if "_id" not in name]
-    pairs = found.groupBy("doc_id", segment_of("first"), "source_id", segment_of("source_first"))
-    return pairs.agg(*hulls).select(*MATCH_COLUMNS)
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, window, parts), "part int, packed binary, matches binary")
+
+    def match_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matches in _part_matches(batches):
+            yield _by_part(matches, mix(matches["doc_id"].astype(np.uint64)), parts)
+
+    found = dealt.groupBy("part").applyInArrow(match_part, "part int, packed binary")
+    return found.groupBy("part").applyInArrow(_merge_part, ", ".join(f"{name} long" for name in MATCH_COLUMNS))
 
 
 def segment_of(place: str) -> Column:
@@ -52,30 +55,43 @@ def _deal(batches: Iterable[pa.RecordBatch], window: int, parts: int) -> Iterato
     """Per chunk, its unsettled windows by part of the hash range. Its own matches ride along with one of the parts."""
     for chunk in chunks(batches, CHUNK_BYTES):
         windows, matches = _settle(_windows_of(chunk, window))
-        if not len(windows):
-            continue
-        owners = (windows["hash"] % np.uint64(parts)).astype(np.min_scalar_type(parts))
-        order = np.argsort(owners, kind="stable")
-        firsts = np.flatnonzero(_changes(owners[order]))
-        packed = [_pack(own) for own in np.split(windows.take(order), firsts[1:])]
-        riders = [b""] * len(firsts)
-        riders[len(windows) % len(firsts)] = matches.tobytes()
-        yield pa.record_batch({"part": owners[order[firsts]].astype(np.int32), "windows": packed, "matches": riders})
-
-
-def _match_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if len(windows):
+            dealt = _by_part(windows, windows["hash"], parts)
+            riders = [b""] * len(dealt)
+            riders[len(windows) % len(dealt)] = _pack(matches)
+            yield dealt.append_column("matches", pa.array(riders))
+
+
+def _by_part(records: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row of ``part`` and ``packed`` records for each part that some hash falls into."""
+    owners = (hashes % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(owners, kind="stable")
+    firsts = np.flatnonzero(_changes(owners[order]))
+    packed = [_pack(own) for own in np.split(records.take(order), firsts)[1:]]
+    return pa.record_batch({"part": owners[order[firsts]].astype(np.int32), "packed": pa.array(packed, pa.binary())})
+
+
+def _part_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The matches in one part of the hash range. Repeats are settled as they pile up, so only distinct windows stay."""
-    held, pending = [], 0
+    held, riders, pending = [], [], 0
+    for batch in batches:
+        for packed, matches in zip(batch["packed"], batch["matches"]):
+            held.append(_unpack(packed, WINDOW))
+            riders.append(_unpack(matches, MATCH))
+            pending += len(held[-1]) + len(riders[-1])
+            if pending > PENDING_RECORDS:
+                windows, settled = _settle(np.concatenate(held))
+                yield np.concatenate([settled, *riders])
+                held, riders, pending = [windows], [], 0
+    yield np.concatenate([_settle(np.concatenate(held))[1], *riders])
+
+
+def _merge_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The final matches of some documents, from what all parts of the hash range found about them."""
+    merged = np.empty(0, MATCH)
     for batch in batches:
-        yield _match_batch(np.frombuffer(b"".join(batch["matches"].to_pylist()), np.int64))
-        for packed in batch["windows"]:
-            held.append(_unpack(packed.as_buffer()))
-            pending += len(held[-1])
-            if pending > PENDING_WINDOWS:
-                windows, matches = _settle(np.concatenate(held))
-                held, pending = [windows], 0
-                yield _match_batch(matches)
-    yield _match_batch(_settle(np.concatenate(held))[1])
+        merged = _hulls(np.concatenate([merged, *(_unpack(packed, MATCH) for packed in batch["packed"])]))
+    yield pa.record_batch({name: merged[name].astype(np.int64) for name in MATCH_COLUMNS})
 
 
 def _windows_of(chunk: pa.RecordBatch, window: int) -> np.ndarray:
@@ -103,19 +119,20 @@ def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sources = rivals.compress(leads).take(np.cumsum(leads) - 1)
     later = rivals["doc_id"] > sources["doc_id"]
     unsettled = np.concatenate([windows.compress(~contested), rivals.compress(~later)])
-    return unsettled, _stretches(rivals.compress(later), sources.compress(later))
+    columns = [side[name][later] for side in (rivals, sources) for name in ("doc_id", "start", "start")]
+    return unsettled, _hulls(np.asarray(np.rec.fromarrays(columns, MATCH)))
 
 
-def _stretches(copies: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """One row of ``MATCH_COLUMNS`` for each pair of segments among some matched windows."""
-    keys = [key for side in (copies, sources) for key in (side["doc_id"], side["start"] // SEGMENT)]
+def _hulls(matches: np.ndarray) -> np.ndarray:
+    """One match for each pair of segments, which covers all of theirs."""
+    keys = [matches["source_first"] // SEGMENT, matches["source_id"], matches["first"] // SEGMENT, matches["doc_id"]]
     order = np.lexsort(keys)
     firsts = np.flatnonzero(_changes(*(key[order] for key in keys)))
-    columns = []
-    for side in (copies, sources):
-        starts = side["start"][order]
-        columns += [side["doc_id"][order[firsts]], *(end.reduceat(starts, firsts) for end in (np.minimum, np.maximum))]
-    return np.column_stack(columns)
+    hulls = matches.take(order[firsts])
+    for name, outermost in (("first", np.minimum), ("last", np.maximum)):
+        for column in (name, f"source_{name}"):
+            hulls[column] = outermost.reduceat(matches[column][order], firsts)
+    return hulls
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -125,14 +142,10 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def _pack(windows: np.ndarray) -> bytes:
+def _pack(records: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: the high bytes of ids and places then compress to nothing."""
-    return windows.view(np.uint8).reshape(-1, WINDOW.itemsize).T.tobytes()
-
-
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(WINDOW.itemsize, -1).T.tobytes(), WINDOW)
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
 
 
-def _match_batch(matches: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(MATCH_COLUMNS, matches.reshape(-1, len(MATCH_COLUMNS)).T)))
+def _unpack(packed: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(packed.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)

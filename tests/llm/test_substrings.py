@@ -42,7 +42,7 @@ def test_spans_are_maximal_and_the_first_occurrence_stays(spark):
 @pytest.mark.parametrize("tiny_limits", [False, True], ids=["broadcast automata", "many shards, batches and segments"])
 def test_random_texts_with_a_hot_passage(spark, monkeypatch, tiny_limits):
     if tiny_limits:
-        for name, value in {"SEGMENT": 16, "CHUNK_BYTES": 2000, "TEXT_BYTES_PER_PART": 2000, "PENDING_WINDOWS": 50}.items():
+        for name, value in {"SEGMENT": 16, "CHUNK_BYTES": 2000, "TEXT_BYTES_PER_PART": 2000, "PENDING_RECORDS": 50}.items():
             monkeypatch.setattr(shared_windows, name, value)
         monkeypatch.setattr(substrings, "SHARD_WORDS", 500)
         monkeypatch.setattr(substrings, "BATCH_WORDS", 500)
