@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.byte_planes import byte_planes, from_byte_planes
 from shelfwise.llm.text_arrays import chunks, mix, ngram_hashes, places_within, split_words, word_hashes
 from shelfwise.session import wide_partitions
 
@@ -58,7 +59,7 @@ def _deal(batches: Iterable[pa.RecordBatch], window: int, parts: int) -> Iterato
         if len(windows):
             dealt = _by_part(windows, windows["hash"], parts)
             riders = [b""] * len(dealt)
-            riders[len(windows) % len(dealt)] = _pack(matches)
+            riders[len(windows) % len(dealt)] = byte_planes(matches)
             yield dealt.append_column("matches", pa.array(riders))
 
 
@@ -67,7 +68,7 @@ def _by_part(records: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBa
     owners = (hashes % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(owners, kind="stable")
     firsts = np.flatnonzero(_changes(owners[order]))
-    packed = [_pack(own) for own in np.split(records.take(order), firsts)[1:]]
+    packed = [byte_planes(own) for own in np.split(records.take(order), firsts)[1:]]
     return pa.record_batch({"part": owners[order[firsts]].astype(np.int32), "packed": pa.array(packed, pa.binary())})
 
 
@@ -76,8 +77,8 @@ def _part_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     held, riders, pending = [], [], 0
     for batch in batches:
         for packed, matches in zip(batch["packed"], batch["matches"]):
-            held.append(_unpack(packed, WINDOW))
-            riders.append(_unpack(matches, MATCH))
+            held.append(from_byte_planes(packed.as_buffer(), WINDOW))
+            riders.append(from_byte_planes(matches.as_buffer(), MATCH))
             pending += len(held[-1]) + len(riders[-1])
             if pending > PENDING_RECORDS:
                 windows, settled = _settle(np.concatenate(held))
@@ -90,7 +91,8 @@ def _merge_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The final matches of some documents, from what all parts of the hash range found about them."""
     merged = np.empty(0, MATCH)
     for batch in batches:
-        merged = _hulls(np.concatenate([merged, *(_unpack(packed, MATCH) for packed in batch["packed"])]))
+        arrived = [from_byte_planes(packed.as_buffer(), MATCH) for packed in batch["packed"]]
+        merged = _hulls(np.concatenate([merged, *arrived]))
     yield pa.record_batch({name: merged[name].astype(np.int64) for name in MATCH_COLUMNS})
 
 
@@ -140,12 +142,3 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     changed = np.ones(len(columns[0]), bool)
     changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return changed
-
-
-def _pack(records: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: the high bytes of ids and places then compress to nothing."""
-    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
-
-
-def _unpack(packed: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(packed.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)

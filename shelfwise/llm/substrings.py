@@ -50,9 +50,8 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
     spans = stage(_matched_spans(stage(_passages(comparable, requests)), min_words))
 
     marked = texts.withColumn("version", F.xxhash64("text"))
-    marked = marked.join(_per_document(spans, "starts"), ["doc_id", "version"], "left")
-    starts, ends = (F.coalesce(column, F.array().cast("array<long>")) for column in ("starts", "ends"))
-    cut = let(words_of(F.col("text")), lambda words: _cut(words, starts, ends))
+    marked = marked.join(_per_document(spans, "spans"), ["doc_id", "version"], "left")
+    cut = let(words_of(F.col("text")), lambda words: _cut(words, F.coalesce("spans", F.array())))
     return marked.select("doc_id", F.inline(F.array(cut)))
 
 
@@ -96,7 +95,7 @@ def _passages(texts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _matched_spans(passages: DataFrame, min_words: int) -> DataFrame:
-    """Per ``doc_id`` and ``version``, the sorted ``starts`` and the sorted ``ends`` of all long matches.
+    """Per ``doc_id`` and ``version``, the sorted, disjoint ``spans`` that long matches cover.
 
     The automata are broadcast if their proven size allows. Beyond that, each goes only to the batches of its shard.
     """
@@ -116,7 +115,14 @@ def _matched_spans(passages: DataFrame, min_words: int) -> DataFrame:
         paired = batches.join(copies.hint("merge"), ["shard", "batch"])
     spans = paired.mapInArrow(lambda rows: _stream(rows, min_words), ", ".join(f"{name} long" for name in SPANS.names))
     bounds = [F.sort_array(F.collect_list(bound)).alias(f"{bound}s") for bound in ("start", "end")]
-    return spans.groupBy("doc_id", "version").agg(*bounds)
+    # With starts and ends sorted apart, a gap lies wherever the next start comes after an end.
+    starts, ends = F.col("starts"), F.col("ends")
+    merged = F.zip_with(
+        F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1))),
+        F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1))),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    return spans.groupBy("doc_id", "version").agg(*bounds).select("doc_id", "version", merged.alias("spans"))
 
 
 def _build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,17 +150,11 @@ def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(place, 1).to_pylist()
 
 
-def _cut(words: Column, starts: Column, ends: Column) -> Column:
-    """With starts and ends sorted apart, the words from one end up to the next start are those that no span covers."""
+def _cut(words: Column, spans: Column) -> Column:
     gaps = F.zip_with(
-        F.concat(F.array(F.lit(0)), ends),
-        F.concat(starts, F.array(F.size(words))),
-        lambda end, start: F.slice(words, end + 1, F.greatest(start - end, F.lit(0))),
-    )
-    spans = F.zip_with(
-        F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1))),
-        F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1))),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        F.concat(F.array(F.lit(0)), spans["end"]),
+        F.concat(spans["start"], F.array(F.size(words))),
+        lambda end, start: F.slice(words, end + 1, start - end),
     )
     return let(
         F.flatten(gaps),

@@ -7,8 +7,11 @@ from collections.abc import Iterable
 
 import numpy as np
 
-AUTOMATON_COLUMNS = ("vocabulary", "owners", "states", "edges", "targets")
-# At most two states of three 32-bit numbers and three edges of twelve bytes for each word or passage end.
+from shelfwise.llm.byte_planes import byte_planes, from_byte_planes
+
+AUTOMATON_COLUMNS = ("vocabulary", "owners", "states", "edges")
+NUMBER = np.dtype("<i4")
+# Each word or passage end adds at most two states of four numbers and three edges of two, and a passage its owner.
 MAX_BYTES_PER_WORD = 128
 PASSAGE_END = b""
 
@@ -47,24 +50,26 @@ def build_automaton(passages: Iterable[tuple[int, bytes]]) -> dict[str, bytes]:
                 moves[state][letter] = clone
                 state = links[state]
 
-    origins = np.repeat(np.arange(len(moves)), [len(own) for own in moves])
-    arrays = {
-        "owners": np.array([doc_id for doc_id, _ in passages], np.int64),
-        "states": np.array([links, lengths, earliest], np.int32),
-        "edges": origins * len(vocabulary) + np.array([letter for own in moves for letter in own], np.int64),
-        "targets": np.array([target for own in moves for target in own.values()], np.int32),
+    edges = [[letter for own in moves for letter in own], [target for own in moves for target in own.values()]]
+    return {
+        "vocabulary": b" ".join(vocabulary),
+        "owners": np.array([doc_id for doc_id, _ in passages], np.int64).tobytes(),
+        "states": byte_planes(np.array([links, lengths, earliest, list(map(len, moves))], NUMBER)),
+        "edges": byte_planes(np.array(edges, NUMBER)),
     }
-    return {"vocabulary": b" ".join(vocabulary), **{name: array.tobytes() for name, array in arrays.items()}}
 
 
 class SuffixAutomaton:
     """A stored automaton, ready to stream texts through."""
 
-    def __init__(self, vocabulary: bytes, owners: bytes, states: bytes, edges: bytes, targets: bytes):
+    def __init__(self, vocabulary: bytes, owners: bytes, states: bytes, edges: bytes):
         self._letters = {word: letter for letter, word in enumerate(vocabulary.split(b" "))}
         self._owners = np.frombuffer(owners, np.int64).tolist()
-        self._links, self._lengths, self._earliest = np.frombuffer(states, np.int32).reshape(3, -1).tolist()
-        self._moves = dict(zip(np.frombuffer(edges, np.int64).tolist(), np.frombuffer(targets, np.int32).tolist()))
+        *columns, degrees = from_byte_planes(states, NUMBER).reshape(4, -1)
+        self._links, self._lengths, self._earliest = (column.tolist() for column in columns)
+        letters, targets = from_byte_planes(edges, NUMBER).reshape(2, -1)
+        keys = np.repeat(np.arange(len(degrees)), degrees) * len(self._letters) + letters
+        self._moves = dict(zip(keys.tolist(), targets.tolist()))
 
     def matching_statistics(self, text: bytes, doc_id: int) -> np.ndarray:
         """For each word, the length of the longest run ending there that a document with a smaller id holds."""
