@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import flat_values, list_lengths, to_lists
-from shelfwise.llm.staging import stage
+from shelfwise.llm.staging import lowest_hashes, stage
 from shelfwise.llm.text_arrays import Words, chunks, mix, ngram_hashes, split_words, word_hashes
 
 HASH_BITS = 18
@@ -85,7 +85,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: Ftrl =
     one is used. Without any example, every score is 0.5. The model does not depend on how the input is partitioned.
     """
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples))
+    chosen = F.broadcast(lowest_hashes(known, F.xxhash64("doc_id"), settings.max_examples))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max("text"))
 
     def examples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
-"""Intermediate tables of the corpus jobs, and joining them back to texts."""
+"""Intermediate tables of the corpus jobs: storing them, sampling them and joining them back to texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import configured
@@ -38,3 +38,12 @@ def broadcast_if_small(table: DataFrame, size_in_bytes: int) -> DataFrame:
 def id_filter(ids: DataFrame) -> DataFrame:
     """A staged table of ids as the right side of a semi or anti join. Few ids spare the texts a shuffle."""
     return broadcast_if_small(ids, 32 * ids.count())
+
+
+def lowest_hashes(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` distinct rows: those with the lowest values of a 64-bit hash.
+
+    A threshold first leaves little more than the sample, so the final sort does not grow with the number of tasks.
+    """
+    share = (1.2 * size + 100) / max(rows.count(), 1)
+    return rows.where(hashed < (share - 0.5) * 2.0**64).distinct().orderBy(hashed).limit(size)
