@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import array_sum, let, run_hashes, text_or_empty, words_of
+from shelfwise.llm.expressions import array_sum, let, text_or_empty, words_of
 from shelfwise.llm.staging import stage
 from shelfwise.llm.text_statistics import MIN_WORDS
 from shelfwise.operators.ordering import collect_bounded, top_k
+from shelfwise.operators.tiles import block_of
 from shelfwise.sources.workspace import small_table
 
 # Each pattern takes its characters from what the earlier ones left: a to z, other lower-case or caseless letters,
@@ -25,6 +26,8 @@ CLASS_PATTERNS = [
 # Copies of one text that make up more than this share of a language count as a single document.
 MASS_COPY_SHARE = 0.01
 CENTRING_STEPS = 3
+SHORT_WORD = 5
+LONG_WORD_POOLS = 1024
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,19 @@ def class_shares(text: Column, words: Column) -> Column:
 
 def word_shares(candidates: Column, n_words: Column, common_words: Column) -> Column:
     """The share of each common word in a text, then that of all others. ``candidates`` may leave out other words."""
-    counts = F.transform(common_words, lambda word: F.size(candidates) - F.size(F.array_remove(candidates, word)))
-    return let(let(counts, lambda found: F.concat(found, F.array(n_words - array_sum(found, "int")))), _as_shares)
+
+    def without(state: Column, word: Column) -> Column:
+        rest = F.array_remove(state["rest"], word).alias("rest")
+        return F.struct(rest, F.concat(state["sizes"], F.array(F.size(state["rest"]))).alias("sizes"))
+
+    def counts(state: Column) -> Column:
+        sizes, left = state["sizes"], F.size(state["rest"])
+        found = F.transform(sizes, lambda size, i: size - F.coalesce(F.get(sizes, i + 1), left))
+        return F.concat(found, F.array(n_words - F.size(candidates) + left))
+
+    # Taking out the most frequent words first leaves little for the others to search.
+    start = F.struct(candidates.alias("rest"), F.array().cast("array<int>").alias("sizes"))
+    return let(F.aggregate(common_words, start, without, counts), _as_shares)
 
 
 def _as_shares(counts: Column) -> Column:
@@ -83,9 +97,7 @@ def fit_references(
     """
     texts = documents.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"))
     texts = texts.withColumn("words", words_of(F.col("text")))
-    # The smallest trigram hash is a one-value MinHash, which copies and most near copies share.
-    family = F.when(F.size("words") >= MIN_WORDS, F.array_min(run_hashes(F.col("words"), 3)))
-    texts = texts.withColumn("family", family)
+    texts = texts.withColumn("family", F.when(F.size("words") >= MIN_WORDS, _family(F.col("words"))))
 
     shares = texts.select("lang", "family", class_shares(F.col("text"), F.col("words")).alias("shares"))
     families = shares.groupBy("lang", "family").agg(F.count("*").alias("copies"), _mean_shares(F.lit(1)))
@@ -104,6 +116,12 @@ def fit_references(
     return [LanguageReference(name, _rounded(classes[name]), *vocabulary[name]) for name in sorted(classes)]
 
 
+def _family(words: Column) -> Column:
+    """A key that copies and most near copies share: the few words around the one with the smallest hash."""
+    anchor = let(F.transform(words, lambda word: F.xxhash64(word)), lambda own: F.array_position(own, F.array_min(own)))
+    return F.xxhash64(F.slice(words, F.greatest(anchor - 1, F.lit(1)), 4))
+
+
 def _recentred(families: DataFrame, centres: dict[str, list[float]]) -> dict[str, list[float]]:
     """Means that favour the texts near the last ones. Repeated, they settle on the majority and ignore junk."""
     known = F.broadcast(small_table(families.sparkSession, list(centres.items()), "lang string, centre array<double>"))
@@ -117,18 +135,32 @@ def _mean_shares(weight: Column) -> Column:
     return F.array(*means).alias("shares")
 
 
-def _common_words(texts: DataFrame, count: int) -> dict[str, tuple[list[str], list[float]]]:
-    """Per language, its most frequent words made of letters, and their shares followed by that of the rest."""
+def _common_words(texts: DataFrame, count: int, pooled: bool = True) -> dict[str, tuple[list[str], list[float]]]:
+    """Per language, its most frequent words made of letters, and their shares followed by that of the rest.
+
+    Long words make up most of a vocabulary but are seldom common, so they are first counted in a few pools. If no
+    whole pool is as frequent as the common words, none of its words is; otherwise all are counted one by one.
+    """
     weight = F.when(F.col("family").isNotNull(), 1 / F.coalesce("copies", F.lit(1))).otherwise(0.0)
     # No word is empty, so the empty string can carry the documents' whole weight and always ranks first.
     occurrences = texts.select("lang", weight.alias("weight"), F.size("words").alias("n"), "words").select(
         "lang", "weight", "n", F.explode(F.concat("words", F.lit([""]))).alias("word")
     )
     share = F.when(F.col("word") == "", F.col("weight")).otherwise(F.col("weight") / F.col("n"))
-    mass = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"), F.rint(1e6 * F.sum(share))).alias("mass")
-    ranked = top_k(occurrences.groupBy("lang", "word").agg(mass), ["lang"], [F.desc("mass"), "word"], count + 1).dropna()
+    is_long = F.length("word") > SHORT_WORD if pooled else F.lit(False)
+    counted = occurrences.select(
+        "lang",
+        F.when(is_long, "").otherwise(F.col("word")).alias("word"),
+        F.when(is_long, 1 + block_of("word", LONG_WORD_POOLS)).otherwise(0).alias("pool"),
+        share.alias("share"),
+    )
+    mass = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"), F.rint(1e6 * F.sum("share"))).alias("mass")
+    masses = counted.groupBy("lang", "word", "pool").agg(mass)
+    ranked = top_k(masses, ["lang"], [F.desc("mass"), "word"], count + 1).dropna().collect()
+    if any(row.pool for row in ranked):
+        return _common_words(texts, count, pooled=False)
     by_language: dict[str, list] = {}
-    for row in sorted(ranked.collect(), key=lambda row: row["rank"]):
+    for row in sorted(ranked, key=lambda row: row["rank"]):
         by_language.setdefault(row.lang, []).append(row)
     vocabulary = {}
     for language, (whole, *common) in by_language.items():

@@ -134,7 +134,8 @@ def _nearest(profile: Column, references: list[LanguageReference], limits: Diver
 
     def decide(own: Column) -> Column:
         look_further = F.col("lang").isNull() | (own["excess"] > 1)
-        return F.when(look_further, F.array_min(F.transform(known, compare))).otherwise(own)
+        others = F.filter(known, lambda reference: ~reference["language"].eqNullSafe(F.col("lang")))
+        return F.when(look_further, F.least(own, F.array_min(F.transform(others, compare)))).otherwise(own)
 
     return let(F.array_min(F.transform(labelled, compare)), decide)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import array_sum, contains_any, let, run_hashes
+from shelfwise.llm.expressions import array_sum, contains_any, let
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -24,12 +24,27 @@ def repeated_words(words: Column) -> Column:
 
     A repeated window repeats six trigrams, and counting those is enough to clear most texts without a sort.
     """
-    repeated_trigrams = let(run_hashes(words, 3), _surplus)
-    windows = F.transform(
-        run_hashes(words, REPEAT_WINDOW), lambda hashed, start: F.struct(hashed.alias("hash"), start.alias("start"))
-    )
-    starts = F.sort_array(let(F.sort_array(windows), _with_equal_neighbour)["start"])
-    return F.when(repeated_trigrams >= REPEAT_WINDOW - 2, let(starts, _words_under)).otherwise(0)
+
+    def covered(keys: Column) -> Column:
+        def window(start: Column) -> Column:
+            trigrams = [keys[start + shift] for shift in (*range(0, REPEAT_WINDOW - 3, 3), REPEAT_WINDOW - 3)]
+            return F.struct(F.xxhash64(*trigrams).alias("hash"), start.alias("start"))
+
+        windows = F.transform(F.sequence(F.lit(0), F.size(keys) - REPEAT_WINDOW), window)
+        starts = F.sort_array(let(F.sort_array(windows), _with_equal_neighbour)["start"])
+        may_repeat = (F.size(keys) > REPEAT_WINDOW) & (_surplus(keys) >= REPEAT_WINDOW - 2)
+        return F.when(may_repeat, let(starts, _words_under)).otherwise(0)
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), _trigram_keys), covered)
+
+
+def _trigram_keys(hashes: Column) -> Column:
+    """A cheap number for each place that is equal for equal trigrams, and null for the last two places."""
+
+    def key(first: Column, i: Column) -> Column:
+        return first.bitwiseXOR(F.shiftleft(F.get(hashes, i + 1), 1)).bitwiseXOR(F.shiftleft(F.get(hashes, i + 2), 2))
+
+    return F.transform(hashes, key)
 
 
 def _surplus(items: Column) -> Column:
