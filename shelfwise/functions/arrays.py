@@ -35,6 +35,17 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_row_bytes(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a binary column with one value per row, which Spark moves far faster than lists of numbers."""
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def from_row_bytes(rows: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+    """The read-only matrix that :func:`to_row_bytes` packed."""
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype).reshape(len(rows), -1)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each vector along the last axis scaled to length 1; all-zero vectors stay as they are."""
     lengths = np.linalg.norm(matrix, axis=-1, keepdims=True)

@@ -75,24 +75,26 @@ def best_split(histogram: np.ndarray, min_leaf_rows: int, l2: float) -> list[flo
 
 
 class CandidateLists:
-    """The labels of a batch of lists, padded into a matrix. Each list holds a positive label."""
+    """The labels of a batch of lists. Those that hold a positive label are padded into a matrix."""
 
     def __init__(self, labels: np.ndarray, lengths: np.ndarray):
-        self.filled = np.arange(lengths.max()) < lengths[:, None]
+        self.has_positive = np.maximum.reduceat(labels, np.cumsum(lengths) - lengths) > 0
+        self.rows = np.repeat(self.has_positive, lengths)
+        self.filled = np.arange(lengths.max()) < lengths[self.has_positive, None]
         self.gains = self._padded(labels, 0.0)
         self.discounts = 1 / np.log2(np.arange(lengths.max()) + 2)
         self.ideal = np.cumsum(-np.sort(-self.gains, axis=1) * self.discounts, axis=1)
 
     def _padded(self, values: np.ndarray, padding: float) -> np.ndarray:
         matrix = np.full(self.filled.shape, padding)
-        matrix[self.filled] = values
+        matrix[self.filled] = values[self.rows]
         return matrix
 
     def _order(self, scores: np.ndarray) -> np.ndarray:
         return np.argsort(-self._padded(scores, -np.inf), axis=1, kind="stable")
 
     def ndcg(self, scores: np.ndarray, k: int) -> np.ndarray:
-        """Each list's NDCG at ``k`` when ordered by ``scores``; ties keep the list's order."""
+        """The NDCG at ``k`` of each list with a positive label, ordered by ``scores``; ties keep the list's order."""
         top_gains = np.take_along_axis(self.gains, self._order(scores)[:, :k], axis=1)
         return (top_gains * self.discounts[:k]).sum(axis=1) / self.ideal[:, :k][:, -1]
 
@@ -107,6 +109,8 @@ class CandidateLists:
         def per_row(pairs: np.ndarray, sign_for_lower: int) -> np.ndarray:
             totals = sign_for_lower * np.add.reduceat(pairs, np.searchsorted(lists, np.arange(len(self.gains))))
             totals[positives] += pairs.sum(axis=1)
-            return np.rint(totals[self.filled] / GRADIENT_GRID) * GRADIENT_GRID
+            values = np.zeros(len(scores))
+            values[self.rows] = np.rint(totals[self.filled] / GRADIENT_GRID) * GRADIENT_GRID
+            return values
 
         return per_row(swings * misordered, -1), per_row(swings * misordered * (1 - misordered), 1)

@@ -11,38 +11,45 @@ import math
 import numpy as np
 
 from shelfwise.functions.arrays import unit_rows
-from shelfwise.functions.vectors import EMBEDDING_WIDTH
 
 HIDDEN_UNITS = 32
+# How strongly the third layer passes on the features at the start, beside the id embedding.
+FEATURE_GAIN = 0.1
 FEATURE_COUNTS = {"customer": 5, "article": 4}
-# Each layer's (units, inputs).
-LAYER_SHAPES = {
-    tower: [(HIDDEN_UNITS, n), (EMBEDDING_WIDTH, HIDDEN_UNITS), (EMBEDDING_WIDTH, 2 * EMBEDDING_WIDTH)]
-    for tower, n in FEATURE_COUNTS.items()
-}
-_N_WEIGHTS = sum(units * (inputs + 1) for shapes in LAYER_SHAPES.values() for units, inputs in shapes)
-# All layers and, in the last place, the temperature fill this many rows of embedding width.
-DENSE_ROWS = math.ceil((_N_WEIGHTS + 1) / EMBEDDING_WIDTH)
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
+def layer_shapes(width: int) -> dict[str, list[tuple[int, int]]]:
+    """Each tower's (units, inputs) per layer, for embeddings of ``width`` values."""
+    return {tower: [(HIDDEN_UNITS, n), (width, HIDDEN_UNITS), (width, 2 * width)] for tower, n in FEATURE_COUNTS.items()}
+
+
+def dense_rows(width: int) -> int:
+    """How many rows of ``width`` values all layers and, in the last place, the temperature fill."""
+    n_weights = sum(units * (inputs + 1) for shapes in layer_shapes(width).values() for units, inputs in shapes)
+    return math.ceil((n_weights + 1) / width)
+
+
 def layer_views(dense: np.ndarray) -> dict[str, Layers]:
     """Each tower's (weights, biases) per layer, as views into the matrix of dense parameters."""
     rest, towers = dense.reshape(-1), {}
-    for tower, shapes in LAYER_SHAPES.items():
+    for tower, shapes in layer_shapes(dense.shape[1]).items():
         for units, inputs in shapes:
             weights, biases, rest = np.split(rest, [units * inputs, units * (inputs + 1)])
             towers.setdefault(tower, []).append((weights.reshape(units, inputs), biases))
     return towers
 
 
-def initial_dense(temperature: float, seed: int) -> np.ndarray:
-    """Weights drawn uniformly within 1 / sqrt(inputs), and zero biases."""
-    random, dense = np.random.default_rng(seed), np.zeros((DENSE_ROWS, EMBEDDING_WIDTH), np.float32)
-    for layers in layer_views(dense).values():
-        for weights, _ in layers:
-            weights[:] = random.uniform(-1, 1, weights.shape) / math.sqrt(weights.shape[1])
+def initial_dense(width: int, temperature: float, seed: int) -> np.ndarray:
+    """A random first layer under two that just pass the id embedding on, and zero biases.
+
+    Id embeddings then learn from their first step, without waiting for the shared layers to undo a random start.
+    """
+    random, dense = np.random.default_rng(seed), np.zeros((dense_rows(width), width), np.float32)
+    for (first, _), _, (third, _) in layer_views(dense).values():
+        first[:] = random.uniform(-1, 1, first.shape) / math.sqrt(first.shape[1])
+        third[:] = np.hstack([np.eye(width), FEATURE_GAIN * np.eye(width)])
     dense[-1, -1] = temperature
     return dense
 
@@ -89,12 +96,20 @@ def loss_and_gradients(dense: np.ndarray, batch: dict[str, tuple]):
 
 
 class Adam:
-    """Adam (Kingma and Ba, 2015) on the rows of a matrix. Only rows that have a gradient take a step."""
+    """Adam (Kingma and Ba, 2015) on the rows of a matrix. Only rows that have a gradient take a step.
+
+    A row of ``state`` holds its values, their two moving averages and its number of steps, and is updated in place.
+    """
+
+    def __init__(self, state: np.ndarray, learning_rate: float, weight_decay: float):
+        self.state, self.learning_rate, self.weight_decay = state, learning_rate, weight_decay
+        self.values, self.mean, self.square = np.hsplit(state[:, :-1], 3)
+        self.steps = state[:, -1:]
 
-    def __init__(self, values: np.ndarray, learning_rate: float, weight_decay: float):
-        self.values, self.learning_rate, self.weight_decay = values, learning_rate, weight_decay
-        self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
-        self.steps = np.zeros((len(values), 1), values.dtype)
+    @staticmethod
+    def initial_state(values: np.ndarray) -> np.ndarray:
+        """The state of rows that have not taken a step."""
+        return np.pad(values, [(0, 0), (0, 2 * values.shape[1] + 1)])
 
     def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Update ``values`` in place; gradients of a repeated row add up."""

@@ -1,121 +1,131 @@
 """Collaborative filtering by implicit-feedback alternating least squares (Hu, Koren and Volinsky, 2008).
 
-MLlib does the fitting. It solves for an id inside one task, which must hold the factors of everything
-that id is paired with: too much for an article that most customers bought. Such a crowded id is fitted
-as several stand-ins that share its pairs, and is afterwards solved for as a whole from distributed sums.
+Each side's pairs are laid out once, in tiles of bounded size. A half step sends every tile the factors of its partners,
+solves for its ids and writes them to the shared folder. An id with very many pairs, such as an article that most
+customers bought, is spread over several tiles. These return their terms of its normal equations, which are added up and
+solved in the same half step, so splitting changes where the sums are made and not the factors.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import from_matrix, to_matrix
-from shelfwise.operators.ordering import collect_bounded
-from shelfwise.operators.tiles import block_of
-from shelfwise.session import task_slots
+from shelfwise.functions.arrays import from_matrix, from_row_bytes, to_row_bytes, unit_rows
+from shelfwise.functions.least_squares import Objective
+from shelfwise.operators.lookup import lookup_by_counts
+from shelfwise.operators.sums import added_up, collect_sums
+from shelfwise.operators.tiles import ResidentTiles, block_of
+from shelfwise.session import concurrently, task_slots
 from shelfwise.settings import AlsSettings
 from shelfwise.sources.workspace import materialize
 
-BLOCK_PAIRS = 1_000_000
-CROWDED_PAIRS = 500_000
-CHUNK_FACTORS = 50_000
-OTHER = {"article": "customer", "customer": "article"}
+TILE_PAIRS = 250_000
+MIN_TILE_PAIRS = 40_000
+CROWDED_PAIRS = 25_000
+OTHER = {"customer": "article", "article": "customer"}
+# Factor tables have rows (idx, sums). Those with this idx hold a task's term of the factors' Gram matrix instead.
+GRAM = -1
+FACTORS = "idx long, sums binary, is_partial boolean"
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) -> DataFrame:
     """Rows (entity, entity_id, factors) learned from rows (customer_idx, article_idx, confidence)."""
-    ratings = materialize(feedback.select("customer_idx", "article_idx", "confidence"))
+    spark, ratings = feedback.sparkSession, materialize(feedback.select("customer_idx", "article_idx", "confidence"))
     n_pairs = ratings.count()
     if not n_pairs:
         return index.select("entity", "entity_id", F.array().cast("array<float>").alias("factors"))
 
-    crowded = _crowded_ids(ratings) if n_pairs > CROWDED_PAIRS else {}
-    spread = ratings
-    for entity, ids in crowded.items():
-        spread = _with_stand_ins(spread, entity, ids)
-    blocks = max(task_slots(ratings.sparkSession), math.ceil(n_pairs / BLOCK_PAIRS))
-    model = ALS(
-        userCol="customer_idx",
-        itemCol="article_idx",
-        ratingCol="confidence",
-        implicitPrefs=True,
-        rank=settings.factors,
-        regParam=settings.regularization,
-        maxIter=settings.iterations,
-        alpha=settings.alpha,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(spread)
-
-    fitted = {"customer": model.userFactors, "article": model.itemFactors}
-    factors = {
-        entity: rows.where(F.col("id") >= 0).select(F.col("id").cast("long"), "features").toDF("idx", "factors")
-        for entity, rows in fitted.items()
-    }
-    for entity, ids in crowded.items():
+    tiles = max(math.ceil(n_pairs / TILE_PAIRS), min(task_slots(spark), n_pairs // MIN_TILE_PAIRS))
+    articles = index.where(F.col("entity") == "article").select("idx").repartition(tiles, "idx")
+    fitted = {"article": materialize(articles.mapInArrow(partial(_random_factors, settings=settings), FACTORS))}
+    with ExitStack() as resident:
+        sides = concurrently(spark, *[partial(_Side.lay_out, ratings, entity, tiles, resident) for entity in OTHER])
+        for _ in range(settings.iterations):
+            for entity, side in zip(OTHER, sides):
+                fitted[entity] = side.solve(fitted[OTHER[entity]], settings)
+
+    @F.arrow_udf("array<float>")
+    def unpacked(rows: pa.Array) -> pa.Array:
+        return from_matrix(from_row_bytes(rows, np.float32))
+
+    customers, articles = (fitted[entity].withColumn("entity", F.lit(entity)) for entity in OTHER)
+    named = index.join(customers.unionByName(articles), ["entity", "idx"])
+    return named.select("entity", "entity_id", unpacked("sums").alias("factors"))
+
+
+@dataclass(frozen=True)
+class _Side:
+    """One entity's pairs by tile, the tiles that need each partner, and how many of its ids are split."""
+
+    pairs: ResidentTiles
+    needs: DataFrame
+    n_split: int
+
+    @classmethod
+    def lay_out(cls, ratings: DataFrame, entity: str, tiles: int, resident: ExitStack) -> _Side:
         own = ratings.select(f"{entity}_idx", f"{OTHER[entity]}_idx", "confidence").toDF("idx", "partner", "confidence")
-        solved = materialize(_solve(own, ids, factors[OTHER[entity]].toDF("partner", "factors"), settings))
-        factors[entity] = factors[entity].join(ids, "idx", "left_anti").unionByName(solved)
-    customers, articles = (rows.withColumn("entity", F.lit(entity)) for entity, rows in factors.items())
-    return index.join(customers.unionByName(articles), ["entity", "idx"]).select("entity", "entity_id", "factors")
-
-
-def _crowded_ids(ratings: DataFrame) -> dict[str, DataFrame]:
-    """Rows (idx, n_pairs) for each entity that has crowded ids."""
-    sizes = {entity: ratings.groupBy(f"{entity}_idx").count().toDF("idx", "n_pairs") for entity in OTHER}
-    crowded = {entity: materialize(rows.where(F.col("n_pairs") > CROWDED_PAIRS)) for entity, rows in sizes.items()}
-    return {entity: rows for entity, rows in crowded.items() if not rows.isEmpty()}
-
-
-def _with_stand_ins(ratings: DataFrame, entity: str, crowded: DataFrame) -> DataFrame:
-    """Deal each crowded id's pairs to its own run of negative ids."""
-    own, needed = f"{entity}_idx", F.ceil(F.col("n_pairs") / CROWDED_PAIRS)
-    # This window sees one row per CROWDED_PAIRS pairs at most.
-    runs = crowded.select("idx", needed, -F.sum(needed).over(Window.orderBy("idx"))).toDF(own, "stand_ins", "first")
-    stand_in = F.col("first") + block_of(f"{OTHER[entity]}_idx", F.col("stand_ins"))
-    return ratings.join(runs, own, "left").withColumn(own, F.coalesce(stand_in, own)).select(*ratings.columns)
-
-
-def _solve(ratings: DataFrame, ids: DataFrame, partners: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The least-squares factors of ``ids`` given their partners' factors, under MLlib's objective."""
-    width, extra = settings.factors, settings.alpha * F.col("confidence")
-    constants = {"idx": 0, "n_pairs": partners.count(), "weight": 1.0, "target": 0.0}
-    over_all = _normal_equations(partners.withColumns({name: F.lit(value) for name, value in constants.items()}))
-    cells = collect_bounded(over_all.select("cell", "total"), width * (width + 1), "matrix cells")
-    unbought = [total for _, total in sorted(cells)]
-
-    def solve(sums: pa.Table) -> pa.Table:
-        system = (sums.sort_by("cell")["total"].to_numpy() + unbought).reshape(width, width + 1)
-        ridge = settings.regularization * sums["n_pairs"][0].as_py() * np.eye(width)
-        solution = np.linalg.solve(system[:, :-1] + ridge, system[:, -1])
-        return pa.table({"idx": sums["idx"][:1], "factors": from_matrix(solution[None].astype(np.float32))})
-
-    bought = ratings.join(ids, "idx").join(partners, "partner").withColumns({"weight": extra, "target": 1 + extra})
-    return _normal_equations(bought).groupBy("idx").applyInArrow(solve, "idx long, factors array<float>")
-
-
-def _normal_equations(rows: DataFrame) -> DataFrame:
-    """Per ``idx``, the cells of [sum of weight * y * y' | sum of target * y] over its partners' factors y."""
-
-    def chunk_sums(chunk: pa.Table) -> pa.Table:
-        factors, weight, target = to_matrix(chunk["factors"]), chunk["weight"].to_numpy(), chunk["target"].to_numpy()
-        sums = factors.T @ np.column_stack([factors * weight[:, None], target])
-        keys = {name: chunk[name][:1].cast(pa.int64()) for name in ("idx", "n_pairs")}
-        return pa.table({**keys, "sums": from_matrix(sums.reshape(1, -1))})
-
-    return (
-        rows.withColumn("chunk", block_of("partner", F.ceil(F.col("n_pairs") / CHUNK_FACTORS)))
-        .groupBy("idx", "chunk")
-        .applyInArrow(chunk_sums, "idx long, n_pairs long, sums array<double>")
-        .select("idx", "n_pairs", F.posexplode("sums").alias("cell", "part"))
-        .groupBy("idx", "n_pairs", "cell")
-        .agg(F.sum("part").alias("total"))
-    )
+        crowded = materialize(own.groupBy("idx").count().where(F.col("count") > CROWDED_PAIRS))
+        parts = F.coalesce(F.ceil(F.col("count") / CROWDED_PAIRS), F.lit(1))
+        tile = (block_of("idx", tiles) + block_of("partner", parts)) % tiles
+        marked = lookup_by_counts(own, crowded, ["idx"], "partner", crowded, "left")
+        pairs = materialize(marked.select(tile.alias("tile"), *own.columns, (parts > 1).alias("is_split")))
+        needs = materialize(pairs.select(F.col("partner").alias("idx"), "tile").distinct())
+        return cls(resident.enter_context(ResidentTiles(pairs, tiles)), needs, crowded.count())
+
+    def solve(self, partners: DataFrame, settings: AlsSettings) -> DataFrame:
+        """This side's factor table, given that of the other."""
+        terms = partners.where(F.col("idx") == GRAM)
+        (gram,) = collect_sums(terms, ["idx"], 2 * self.pairs.tiles).values()
+        objective = Objective(gram.reshape(settings.factors, -1), settings.alpha, settings.regularization)
+        delivered = self.needs.join(partners.select("idx", "sums"), "idx")
+        results = materialize(self.pairs.apply(delivered, partial(_solve_tile, objective=objective), FACTORS))
+        if not self.n_split:
+            return results
+        equations = added_up(results.where("is_partial"), ["idx"]).coalesce(self.pairs.tiles)
+        split = materialize(equations.mapInArrow(partial(_solve_sums, objective=objective), FACTORS))
+        return results.where("NOT is_partial").unionByName(split)
+
+
+def _random_factors(batches: Batches, settings: AlsSettings) -> Iterator[pa.RecordBatch]:
+    ids = np.array(sorted(idx for batch in batches for idx in batch["idx"].to_pylist()), np.int64)
+    draws = [np.random.default_rng([settings.seed, idx]).normal(size=settings.factors) for idx in ids]
+    yield from _factor_rows(ids, unit_rows(np.reshape(draws, (-1, settings.factors)))).to_batches()
+
+
+def _solve_tile(pairs: pa.Table, partners: pa.Table, objective: Objective) -> pa.Table:
+    """The factors of a tile's whole ids, and its terms of the normal equations of the split ones."""
+    pairs, partners = pairs.sort_by([("idx", "ascending"), ("partner", "ascending")]), partners.sort_by("idx")
+    factors, confidence = from_row_bytes(partners["sums"], np.float32), pairs["confidence"].to_numpy()
+    rows = np.searchsorted(partners["idx"].to_numpy(), pairs["partner"].to_numpy())
+    ids, starts, counts = np.unique(pairs["idx"].to_numpy(), return_index=True, return_counts=True)
+    split = pairs["is_split"].to_numpy()[starts]
+
+    solved = objective.solve_each(factors, rows, confidence, starts[~split], counts[~split])
+    runs = map(slice, starts[split], (starts + counts)[split])
+    terms = [objective.terms(factors[rows[run]], confidence[run]).tobytes() for run in runs]
+    partial_rows = pa.table([ids[split], pa.array(terms, pa.binary()), split[split]], ["idx", "sums", "is_partial"])
+    return pa.concat_tables([_factor_rows(ids[~split], solved), partial_rows])
+
+
+def _solve_sums(batches: Batches, objective: Objective) -> Iterator[pa.RecordBatch]:
+    solved = {row["idx"]: objective.solve(np.frombuffer(row["sums"])) for batch in batches for row in batch.to_pylist()}
+    if solved:
+        yield from _factor_rows(np.array(list(solved)), np.array(list(solved.values()))).to_batches()
+
+
+def _factor_rows(ids: np.ndarray, factors: np.ndarray) -> pa.Table:
+    stored = factors.astype(np.float32)
+    exact = stored.astype(np.float64)
+    sums = pa.concat_arrays([to_row_bytes(stored), to_row_bytes((exact.T @ exact).reshape(1, -1))])
+    return pa.table({"idx": np.append(ids, GRAM), "sums": sums, "is_partial": np.zeros(len(sums), bool)})

@@ -18,14 +18,14 @@ from shelfwise.functions.boosting import NO_SPLIT, CandidateLists, LevelTree, be
 from shelfwise.operators.features import RANKER_FEATURES
 from shelfwise.operators.ordering import collect_bounded, ordered_list
 from shelfwise.operators.ranking_set import EmptyRankingSet
+from shelfwise.operators.sums import collect_sums
 from shelfwise.session import task_slots
 from shelfwise.settings import RankerSettings
 from shelfwise.sources.workspace import materialize
 
 LISTS = "held_out boolean, labels array<int>, bins binary, scores array<double>"
-MIN_TASK_ROWS = 5_000
+MIN_TASK_ROWS = 30_000
 MAX_TASK_ROWS = 5_000_000
-MAX_REDUCERS = 512
 # Bin edges come from a grid that covers the sizes 2^-OCTAVES to 2^OCTAVES.
 OCTAVES = 32
 GRID_POINTS_PER_OCTAVE = 64
@@ -49,15 +49,14 @@ class BinnedLists:
 
     @classmethod
     def pack(cls, labelled: DataFrame, settings: RankerSettings) -> BinnedLists:
-        """A list without a positive label is left out: it has no pair to order and no NDCG, so it adds to no sum."""
+        """Bin and store every labelled row. Lists without a positive label have no gradient, but their rows count."""
         edges, n_rows = _bin_edges(labelled, settings.bins)
         tasks = max(math.ceil(n_rows / MAX_TASK_ROWS), min(task_slots(labelled.sparkSession), n_rows // MIN_TASK_ROWS))
         held_out = F.col("held_out") if "held_out" in labelled.columns else F.lit(False)
         lists = (
             labelled.repartition(tasks, "customer_id")
             .groupBy("customer_id", held_out.alias("held_out"))
-            .agg(ordered_list("fusion_rank", F.struct("label", "features")).alias("rows"), F.max("label").alias("top"))
-            .where(F.col("top") > 0)
+            .agg(ordered_list("fusion_rank", F.struct("label", "features")).alias("rows"))
             .select("held_out", "rows")
         )
         return cls(materialize(lists.mapInArrow(partial(_to_bins, edges=edges), LISTS)), edges, tasks, settings)
@@ -73,21 +72,24 @@ class BinnedLists:
         """One pass over all lists, under the scores of the ``finished`` trees.
 
         Returns the best split of each growing tree's lowest nodes, and the (training, held-out) mean NDCG
-        for each number of trees in ``measured``. That is a few hundred small rows whatever the data.
+        for each number of trees in ``measured``. The sums behind them take about 2 MB whatever the data.
         """
         work = _Pass(self.applied, finished[self.applied :], growing, measured, self.settings)
-        rows = (
-            self.table.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
-            .repartition(min(self.tasks, MAX_REDUCERS), "tree", "slot")
-            .mapInArrow(partial(_findings, settings=self.settings), "tree long, slot long, finding array<double>")
-            .collect()
-        )
-        found = {(row.tree, row.slot): row.finding for row in rows}
-        splits = [
-            np.array([found.get((number, slot), NO_SPLIT) for slot in range(tree.n_slots)])
-            for number, tree in enumerate(growing)
-        ]
-        return splits, [tuple(found.get((QUALITY, n_trees), (0.0, 0.0))) for n_trees in measured]
+        terms = self.table.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
+        totals = collect_sums(terms, ["tree", "slot"], max(self.tasks, task_slots(terms.sparkSession)))
+
+        def split(number: int, slot: int) -> list[float]:
+            if (number, slot) not in totals:
+                return NO_SPLIT
+            histogram = totals[number, slot].reshape(-1, 3, self.settings.bins)
+            return best_split(histogram, self.settings.min_leaf_rows, self.settings.l2)
+
+        def mean_ndcg(n_trees: int) -> tuple[float, float]:
+            sums, n_lists = totals[QUALITY, n_trees].reshape(2, 2)
+            return tuple(np.round(sums / np.maximum(n_lists, 1), 12).tolist())
+
+        splits = [np.array([split(number, slot) for slot in range(tree.n_slots)]) for number, tree in enumerate(growing)]
+        return splits, [mean_ndcg(n_trees) for n_trees in measured]
 
 
 def _bin_edges(labelled: DataFrame, n_bins: int) -> tuple[list[np.ndarray], int]:
@@ -150,34 +152,18 @@ class _Pass:
             bins, scores, lengths = _bins_of(batch), flat_values(batch["scores"]), list_lengths(batch["labels"])
             lists = CandidateLists(flat_values(batch["labels"]), lengths)
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+            sides = held_out[lists.has_positive]
             for n_trees, tree in enumerate([None, *self.unapplied], self.applied):
                 scores = scores + tree.scores(bins) if tree else scores
                 if n_trees in self.measured:
                     ndcg = lists.ndcg(scores, self.settings.ndcg_at)
-                    quality[n_trees] += np.array([np.bincount(held_out, ndcg, 2), np.bincount(held_out, None, 2)])
+                    quality[n_trees] += np.array([np.bincount(sides, ndcg, 2), np.bincount(sides, None, 2)])
             learning = np.repeat(~held_out, lengths)
             inputs = [values.compress(learning, axis=-1) for values in (bins, *lists.lambdas(scores))]
             for number, tree in enumerate(self.growing):
                 histograms[number] += tree.histograms(*inputs, self.settings.bins)
-        by_tree = {QUALITY: quality, **{number: dict(enumerate(sums)) for number, sums in histograms.items()}}
-        for number, by_slot in by_tree.items():
-            if by_slot:
-                sums = [values.tobytes() for values in by_slot.values()]
-                yield pa.record_batch({"tree": [number] * len(sums), "slot": list(by_slot), "sums": sums})
-
-
-def _findings(batches: Batches, settings: RankerSettings) -> Batches:
-    """Add up the tasks' sums as they stream in, then turn each total into a best split or a pair of NDCG means."""
-    totals = defaultdict(float)
-    for batch in batches:
-        for number, slot, sums in zip(batch["tree"].to_pylist(), batch["slot"].to_pylist(), batch["sums"]):
-            totals[number, slot] += np.frombuffer(sums.as_buffer())
-    rows = []
-    for (number, slot), sums in totals.items():
-        if number == QUALITY:
-            finding = np.round(sums[:2] / np.maximum(sums[2:], 1), 12).tolist()
-        else:
-            finding = best_split(sums.reshape(-1, 3, settings.bins), settings.min_leaf_rows, settings.l2)
-        rows.append({"tree": number, "slot": slot, "finding": finding})
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+        terms = [(QUALITY, n_trees, sums.tobytes()) for n_trees, sums in quality.items()]
+        for number, by_slot in histograms.items():
+            terms += [(number, slot, sums.tobytes()) for slot, sums in enumerate(by_slot) if sums[0, 2].any()]
+        if terms:
+            yield pa.record_batch(list(map(list, zip(*terms))), names=["tree", "slot", "sums"])

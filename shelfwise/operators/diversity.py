@@ -42,7 +42,9 @@ def cap_categories(candidates: DataFrame, order: str, max_per_category: int) ->
     )
 
 
-def maximal_marginal_relevance(candidates: DataFrame, vectors: DataFrame, relevance_weight: float) -> DataFrame:
+def maximal_marginal_relevance(
+    candidates: DataFrame, vectors: DataFrame, relevance_weight: float, width: int = EMBEDDING_WIDTH
+) -> DataFrame:
     """Pick ``n`` of each list's candidates, trading relevance against similarity to earlier picks.
 
     ``candidates`` has rows (customer_id, n, rank, article_id, score, ...) and ``vectors`` has rows
@@ -54,7 +56,7 @@ def maximal_marginal_relevance(candidates: DataFrame, vectors: DataFrame, releva
     """
     fields = ["article_id", *[name for name in candidates.columns if name not in (*LIST, "article_id")]]
     lists = (
-        candidates.join(vectors.where(is_usable("embedding")), "article_id", "left")
+        candidates.join(vectors.where(is_usable("embedding", width)), "article_id", "left")
         .repartition(wide_partitions(candidates.sparkSession), *LIST)
         .groupBy(*LIST)
         .agg(F.sort_array(F.collect_list(F.struct(*fields, "embedding"))).alias("entries"))
@@ -63,19 +65,19 @@ def maximal_marginal_relevance(candidates: DataFrame, vectors: DataFrame, releva
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), LISTS_AT_ONCE):
-                yield _pick(batch.slice(start, LISTS_AT_ONCE), fields, relevance_weight)
+                yield _pick(batch.slice(start, LISTS_AT_ONCE), fields, relevance_weight, width)
 
     return lists.mapInArrow(pick, candidates.select(*LIST, *fields).schema).select(*candidates.columns)
 
 
-def _pick(lists: pa.RecordBatch, fields: list[str], relevance_weight: float) -> pa.RecordBatch:
+def _pick(lists: pa.RecordBatch, fields: list[str], relevance_weight: float, width: int) -> pa.RecordBatch:
     entries, lengths = lists["entries"].flatten(), list_lengths(lists["entries"])
     wanted = np.minimum(lists["n"].to_numpy(), lengths)[:, None]
     filled = np.arange(lengths.max()) < lengths[:, None]
     entry_at = np.minimum(np.arange(lengths.max()), lengths[:, None] - 1) + (np.cumsum(lengths) - lengths)[:, None]
-    embeddings = np.zeros((len(entries), EMBEDDING_WIDTH))
+    embeddings = np.zeros((len(entries), width))
     embedded = pc.is_valid(entries.field("embedding")).to_numpy(zero_copy_only=False)
-    embeddings[embedded] = flat_values(entries.field("embedding")).reshape(-1, EMBEDDING_WIDTH)
+    embeddings[embedded] = flat_values(entries.field("embedding")).reshape(-1, width)
     directions = unit_rows(embeddings)[entry_at]
     relevance = _relevance(entries.field("score").to_numpy()[entry_at])
     given_order = -entries.field("rank").to_numpy()[entry_at]

@@ -13,21 +13,23 @@ from shelfwise.operators.vector_search import exact_top_k
 INDEXED_RECALL = 0.95
 
 
-def unbought_best(vectors: DataFrame, bought: DataFrame, k: int, indexed_from: int | None = None) -> DataFrame:
-    """Rows (customer_id, rank, article_id, score): the best other articles for the customers of ``bought`` pairs.
+def best_articles(
+    vectors: DataFrame, bought: DataFrame, k: int, indexed: bool = False, keep_bought: bool = False
+) -> DataFrame:
+    """Rows (customer_id, rank, article_id, score): the best articles for the customers of ``bought`` pairs.
 
-    The search is exact below ``indexed_from`` articles. From there on it uses an inverted-file index,
-    with as many probes as it takes to find 95% of the exact lists.
+    What a customer has bought is left out unless ``keep_bought``. The search is exact at any size, unless ``indexed``
+    asks for an inverted-file index, with as many probes as it takes to find 95% of the exact lists.
     """
     bought = bought.select(*CUSTOMER_ARTICLE).toDF("query_id", "target_id")
     customers = of_entity(vectors, "customer").toDF("query_id", "vector")
     customers = customers.join(bought.select("query_id").distinct(), "query_id")
-    articles = of_entity(vectors, "article").toDF("target_id", "vector")
-    if indexed_from is None or articles.count() < indexed_from:
-        matches = exact_top_k(customers, articles, k, bought)
-    else:
+    articles, excluded = of_entity(vectors, "article").toDF("target_id", "vector"), None if keep_bought else bought
+    if indexed:
         index = IvfIndex.fit(articles)
-        matches = index.search(customers, k, bought, index.probes_for_recall(customers, k, INDEXED_RECALL, bought))
+        matches = index.search(customers, k, excluded, index.probes_for_recall(customers, k, INDEXED_RECALL, excluded))
+    else:
+        matches = exact_top_k(customers, articles, k, excluded)
     return _as_ranked(matches).toDF(*CANDIDATE)
 
 

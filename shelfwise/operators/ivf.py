@@ -41,9 +41,9 @@ class IvfIndex:
         is also the one the clustering chose.
         """
         has_direction = F.exists("vector", lambda value: value != 0)
-        total, directed = targets.agg(F.count("*"), F.count_if(has_direction)).first()
+        total, directed, width = targets.agg(F.count("*"), F.count_if(has_direction), F.max(F.size("vector"))).first()
         n_cells = max(1, min(math.isqrt(total), MAX_CELLS))
-        centres = np.zeros((1, EMBEDDING_WIDTH))
+        centres = np.zeros((1, width or EMBEDDING_WIDTH))
         if n_cells > 1 and directed:
             points = (
                 targets.where(has_direction)

@@ -1,13 +1,12 @@
 """Training the ranker: LambdaRank boosted trees from distributed histograms.
 
 MLlib has no ranking loss, so the trees are grown here. Each pass over the candidate lists computes
-gradients and per-node histograms where the lists lie, shuffles the histograms by node, and returns only
-each node's best split. Every split and leaf value therefore rests on all lists.
+gradients and per-node histograms where the lists lie, and returns only their sums. Every split and leaf
+value therefore rests on all rows.
 
-One pass per level of each tree would make 1,800 passes. Instead the trees overlap: every pass starts
-``trees_per_pass`` new trees and deepens all unfinished ones by a level, always with the gradients left by
-the trees finished so far. The default model takes 35 passes. With ``trees_per_pass=1``, each tree's leaf
-values follow from all the trees before it.
+Each round adds one tree, whose leaves are fitted to the gradients left by all trees before it. One pass per
+level would make 1,800 passes, so by default a pass also takes the next few trees one level deeper, on the
+same gradients. The default model then needs 305 passes. ``overlap=False`` grows one tree at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from shelfwise.operators.forest import Forest, Node
 from shelfwise.settings import RankerSettings
 
 # Finished trees are applied anew in every pass until this many are added to the stored scores at once.
-MAX_UNAPPLIED_TREES = 80
+MAX_UNAPPLIED_TREES = 30
 
 
 @dataclass
@@ -55,6 +54,10 @@ class _Booster:
 
     def __init__(self, labelled: DataFrame, settings: RankerSettings):
         self.settings = settings
+        unknown = set(settings.features) - set(RANKER_FEATURES)
+        if unknown:
+            raise ValueError(f"unknown ranker features: {sorted(unknown)}")
+        self.features = [RANKER_FEATURES.index(name) for name in settings.features or RANKER_FEATURES]
         self.lists = BinnedLists.pack(labelled, settings)
         self.random = np.random.default_rng(settings.seed)
         self.finished: list[LevelTree] = []
@@ -66,9 +69,9 @@ class _Booster:
         settled = measured.start if measured else len(self.finished)
         if settled - self.lists.applied >= MAX_UNAPPLIED_TREES:
             self.lists = self.lists.with_scores_of(self.finished[:settled])
-        n_usable = max(1, round(settings.feature_fraction * len(RANKER_FEATURES)))
-        for _ in range(min(settings.trees_per_pass, settings.trees - len(self.finished) - len(self.growing))):
-            self.growing.append(LevelTree(np.sort(self.random.permutation(len(RANKER_FEATURES))[:n_usable])))
+        if len(self.finished) + len(self.growing) < settings.trees and (settings.overlap or not self.growing):
+            n_usable = max(1, round(settings.feature_fraction * len(self.features)))
+            self.growing.append(LevelTree(np.sort(self.random.permutation(self.features)[:n_usable])))
 
         splits, quality = self.lists.examine(self.finished, self.growing, measured)
         for tree, own_splits in zip(self.growing, splits):

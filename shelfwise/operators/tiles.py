@@ -42,15 +42,46 @@ def most_tile_tasks(spark: SparkSession) -> int:
     return 4 * wide_partitions(spark)
 
 
+def _dealt(rows: DataFrame, tiles: int) -> DataFrame:
+    """Rows by ``tile``. Tiles are dealt to tasks in turn, not by hash."""
+    numbered = rows.withColumn("tile", F.col("tile").cast("int"))
+    return numbered.toDF(*numbered.columns).repartitionById(min(tiles, most_tile_tasks(rows.sparkSession)), "tile")
+
+
+def _by_tile(left: DataFrame, right: DataFrame, work: Callable, schema: str) -> DataFrame:
+    return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(lambda a, b: work(a, b), schema)
+
+
 def apply_to_tiles(left: DataFrame, right: DataFrame, tiles: int, work: Callable, schema: str) -> DataFrame:
-    """Call ``work`` with the two Arrow tables of each ``tile``. Tiles are dealt to tasks in turn, not by hash."""
-    partitions = min(tiles, most_tile_tasks(left.sparkSession))
+    """Call ``work`` with the two Arrow tables of each ``tile``."""
+    return _by_tile(_dealt(left, tiles), _dealt(right, tiles), work, schema)
+
+
+def apply_to_blocks(rows: DataFrame, tiles: int, work: Callable, schema: str) -> DataFrame:
+    """Call ``work`` with the one Arrow table of each ``tile``."""
+    return _dealt(rows, tiles).groupBy("tile").applyInArrow(lambda table: work(table), schema)
+
+
+class ResidentTiles:
+    """Stored rows that stay in their tiles during a ``with`` block, so that an iteration moves only what changes.
+
+    Tiles that vanish with an executor are rebuilt from the stored table.
+    """
+
+    def __init__(self, rows: DataFrame, tiles: int):
+        self.tiles = tiles
+        self._rows = _dealt(rows, tiles)
+
+    def __enter__(self) -> ResidentTiles:
+        self._rows.persist().count()
+        return self
 
-    def grouped(side: DataFrame):
-        numbered = side.withColumn("tile", F.col("tile").cast("int"))
-        return numbered.toDF(*numbered.columns).repartitionById(partitions, "tile").groupBy("tile")
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
 
-    return grouped(left).cogroup(grouped(right)).applyInArrow(lambda a, b: work(a, b), schema)
+    def apply(self, changing: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """:func:`apply_to_tiles` with the resident rows as the first table."""
+        return _by_tile(self._rows, _dealt(changing, self.tiles), work, schema)
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,15 @@
 """The two-tower neural retriever: training pairs, distributed training and embedding.
 
-Training is local SGD (Zinkevich et al., 2010). The pairs are dealt into shards of bounded size. All
-parameters live in one table of rows (part, idx, vector). In each epoch a shard is joined with just the
-rows it needs, runs mini-batch Adam on them, and a grouped sum merges the shards' results into the next
-table. No task holds all embeddings, and each epoch's table is written to the shared folder.
+Training is local SGD (Zinkevich et al., 2010). The pairs are dealt once into shards of bounded size. All
+parameters live, with their optimiser state, in one table of rows (part, idx, sums). In each round a shard
+receives just the rows it needs and runs mini-batch Adam on them, and a grouped sum merges the shards' results
+into the next table. No task holds all embeddings, and each round's table is written to the shared folder.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import tower_network as network
-from shelfwise.functions.arrays import from_matrix, to_matrix, unit_rows
-from shelfwise.functions.vectors import EMBEDDING_WIDTH
+from shelfwise.functions.arrays import from_matrix, from_row_bytes, to_matrix, to_row_bytes, unit_rows
 from shelfwise.operators.features import BEHAVIOUR_FEATURES, SALES_FEATURES, feature_vector
 from shelfwise.operators.interactions import entity_index
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import collect_bounded
 from shelfwise.operators.scaling import Scaling
-from shelfwise.operators.tiles import apply_to_tiles, block_of
+from shelfwise.operators.sums import added_up
+from shelfwise.operators.tiles import ResidentTiles, block_of
 from shelfwise.session import concurrently
 from shelfwise.settings import TowerSettings
 from shelfwise.sources.inputs import SCHEMAS
@@ -37,9 +38,11 @@ SHARD_PAIRS = 500_000
 MIN_SHARDS = 8
 # A customer who would fill more than this share of a shard is spread over several.
 MAX_CUSTOMER_SHARE = 1 / 64
-# Up to this many steps of a row, shards' updates barely interact and are added; beyond it they tend to the mean.
-ADDITIVE_STEPS = 32
+# In about this many steps a row covers most of the way to where its gradients lead; see _shard_needs.
+SETTLING_STEPS = 32
 INITIAL_SPREAD = 0.02
+MAX_UNITS = 20_000
+PARAMETERS = "part string, idx long, sums binary"
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,8 @@ class TowerWeights:
     @classmethod
     def from_table(cls, units: DataFrame) -> TowerWeights:
         """Load rows (tower, layer_no, unit_no, weights, bias), one per output unit."""
-        n_units = sum(n for shapes in network.LAYER_SHAPES.values() for n, _ in shapes)
-        rows = sorted(collect_bounded(units, n_units, "tower units"), key=lambda row: row.unit_no)
+        rows = sorted(collect_bounded(units, MAX_UNITS, "tower units"), key=lambda row: row.unit_no)
+        width = max(1, sum((row.tower, row.layer_no) == ("customer", 3) for row in rows))
 
         def layer(tower: str, number: int, shape: tuple[int, int]):
             own = [row for row in rows if (row.tower, row.layer_no) == (tower, number)]
@@ -63,7 +66,7 @@ class TowerWeights:
         return cls(
             {
                 tower: [layer(tower, number, shape) for number, shape in enumerate(shapes, 1)]
-                for tower, shapes in network.LAYER_SHAPES.items()
+                for tower, shapes in network.layer_shapes(width).items()
             }
         )
 
@@ -83,7 +86,7 @@ class TowerWeights:
 
         @F.arrow_udf("array<double>")
         def outputs(towers: pa.Array, ids: pa.Array, features: pa.Array) -> pa.Array:
-            result = np.zeros((len(towers), EMBEDDING_WIDTH))
+            result = np.zeros((len(towers), len(layers["customer"][-1][1])))
             for tower in pc.unique(towers).to_pylist():
                 own = pc.equal(towers, tower).to_numpy(zero_copy_only=False)
                 inputs = to_matrix(ids.filter(own)), to_matrix(features.filter(own))
@@ -138,25 +141,38 @@ def fit_towers(
     entities = materialize(with_tower_features(index, scaled_behaviour, scaled_sales))
     needs, parameters = concurrently(
         spark,
-        partial(materialize, _shard_needs(pairs, entities, n_shards)),
+        partial(materialize, _shard_needs(pairs, entities, settings)),
         partial(materialize, _initial_parameters(entities, settings)),
     )
-    total = F.expr(f"array({', '.join(f'float(sum(vector[{i}]))' for i in range(EMBEDDING_WIDTH))})")
-    losses = []
-    for epoch in range(settings.epochs):
-        train = partial(_train_shard, epoch=epoch, settings=settings)
-        shard_parameters = needs.join(parameters, ["part", "idx"])
-        results = apply_to_tiles(pairs, shard_parameters, n_shards, train, "part string, idx long, vector array<float>")
-        parameters = materialize(results.groupBy("part", "idx").agg(total.alias("vector")))
-        losses.append(parameters.where(F.col("part") == "loss"))
+    losses, addresses = [], needs.select("part", "idx", "tile")
+    with ResidentTiles(pairs.unionByName(needs, allowMissingColumns=True), n_shards) as shards:
+        for number in range(0 if pairs.isEmpty() else settings.epochs * settings.merges_per_epoch):
+            train = partial(_train_shard, round_number=number, settings=settings)
+            terms = shards.apply(addresses.join(parameters, ["part", "idx"]), train, PARAMETERS)
+            parameters = materialize(added_up(terms, ["part", "idx"], np.float32))
+            losses.append(parameters.where(F.col("part") == "loss"))
+    return _trained_model(parameters, losses, entities, settings)
+
+
+def _trained_model(
+    parameters: DataFrame, losses: list[DataFrame], entities: DataFrame, settings: TowerSettings
+) -> TowerModel:
+    width = settings.width
+
+    @F.arrow_udf("array<float>")
+    def values(states: pa.Array) -> pa.Array:
+        return from_matrix(from_row_bytes(states, np.float32)[:, :width])
 
     summary = reduce(DataFrame.union, losses, parameters.where(F.col("part") == "dense"))
-    rows = sorted(collect_bounded(summary, network.DENSE_ROWS + settings.epochs, "dense parameter rows"))
-    id_embeddings = parameters.toDF("entity", "idx", "id_embedding")
+    dense, by_epoch = np.zeros((network.dense_rows(width), width)), np.zeros((settings.epochs, 2))
+    for part, idx, sums in collect_bounded(summary, len(dense) + len(losses), "dense parameter rows"):
+        row = dense[idx] if part == "dense" else by_epoch[idx]
+        row += np.frombuffer(sums, np.float32, len(row))
+    known = entities.join(parameters.withColumnRenamed("part", "entity"), ["entity", "idx"])
     return TowerModel(
-        TowerWeights(network.layer_views(np.array([row.vector for row in rows if row.part == "dense"]))),
-        entities.join(id_embeddings, ["entity", "idx"]).select("entity", "entity_id", "id_embedding", "features"),
-        [row.vector[0] / max(row.vector[1], 1) for row in rows if row.part == "loss"],
+        TowerWeights(network.layer_views(dense)),
+        known.select("entity", "entity_id", values("sums").alias("id_embedding"), "features"),
+        [total / max(n_pairs, 1) for total, n_pairs in by_epoch.tolist()],
     )
 
 
@@ -194,57 +210,69 @@ def deal_into_shards(feedback: DataFrame, settings: TowerSettings) -> tuple[Data
     return materialize(dealt), n_shards
 
 
-def _shard_needs(pairs: DataFrame, entities: DataFrame, n_shards: int) -> DataFrame:
-    """The parameter rows each shard needs, with the weights of their start value and change in the merge."""
-    sides = F.stack(F.lit(2), F.lit("customer"), "customer_idx", F.lit("article"), "article_idx").alias("part", "idx")
-    used = pairs.select("tile", "n", sides).groupBy("tile", "part", "idx").agg(F.sum("n").alias("n"))
-    share = 1 / F.count("*")
-    merge = used.groupBy("part", "idx").agg(
-        share.alias("start_weight"),
-        F.greatest(share, F.least(F.lit(1.0), ADDITIVE_STEPS / F.sum("n"))).alias("change_weight"),
-    )
+def _shard_needs(pairs: DataFrame, entities: DataFrame, settings: TowerSettings) -> DataFrame:
+    """The parameter rows each shard needs, with its ``share`` of their steps and the weight of its change in a merge.
+
+    A row that n pairs use in a round covers about 1 - exp(-n / SETTLING_STEPS) of its way. Shards' changes are scaled
+    so that together they cover what all those pairs in one shard would. The same rule thus adds the changes of a rarely
+    used row and averages those of a busy one, such as a layer's, whatever the number of shards.
+    """
+    parts = (F.lit("customer"), "customer_idx", F.lit("article"), "article_idx", F.lit("dense"), F.lit(0).cast("long"))
+    steps = F.sum("n") / settings.merges_per_epoch
+    used = pairs.select("tile", "n", F.stack(F.lit(3), *parts).alias("part", "idx"))
+    used = used.groupBy("tile", "part", "idx").agg(steps.alias("steps"))
+
+    def covered(n: Column) -> Column:
+        return -F.expm1(-n / SETTLING_STEPS)
+
+    change_weight = (covered(F.sum("steps")) / F.sum(covered(F.col("steps")))).cast("float").alias("change_weight")
+    merge = used.groupBy("part", "idx").agg(F.sum("steps").alias("all_steps"), change_weight)
     features = entities.select(F.col("entity").alias("part"), "idx", "features")
-    dense = pairs.sparkSession.range(n_shards).select(
-        F.col("id").alias("tile"),
-        F.lit("dense").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(network.DENSE_ROWS - 1))).alias("idx"),
-        F.lit(1 / n_shards).alias("start_weight"),
-        F.lit(1 / n_shards).alias("change_weight"),
+    last_row = F.when(F.col("part") == "dense", network.dense_rows(settings.width) - 1).otherwise(F.col("idx"))
+    share = (F.col("steps") / F.col("all_steps")).cast("float").alias("share")
+    return used.join(merge.join(features, ["part", "idx"], "left"), ["part", "idx"]).select(
+        "tile", "part", F.explode(F.sequence("idx", last_row)).alias("idx"), share, "change_weight", "features"
     )
-    embeddings = used.drop("n").join(merge.join(features, ["part", "idx"]), ["part", "idx"])
-    return embeddings.unionByName(dense, allowMissingColumns=True)
 
 
 def _initial_parameters(entities: DataFrame, settings: TowerSettings) -> DataFrame:
     def noise(place: Column) -> Column:
         return (F.xxhash64(F.lit(settings.seed), "entity", "idx", place) * (INITIAL_SPREAD / 2**63)).cast("float")
 
-    vector = F.transform(F.sequence(F.lit(1), F.lit(EMBEDDING_WIDTH)), noise)
-    dense = network.initial_dense(settings.temperature, settings.seed)
+    def with_state(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            state = network.Adam.initial_state(to_matrix(batch["vector"], np.float32))
+            yield batch.drop_columns("vector").append_column("sums", to_row_bytes(state))
+
+    vector = F.transform(F.sequence(F.lit(1), F.lit(settings.width)), noise)
+    dense = network.initial_dense(settings.width, settings.temperature, settings.seed)
     dense_rows = [("dense", idx, row) for idx, row in enumerate(dense.tolist())]
-    return entities.select(F.col("entity").alias("part"), "idx", vector.alias("vector")).union(
+    vectors = entities.select(F.col("entity").alias("part"), "idx", vector.alias("vector")).union(
         small_table(entities.sparkSession, dense_rows, "part string, idx long, vector array<float>")
     )
+    return vectors.mapInArrow(with_state, PARAMETERS)
 
 
-def _train_shard(pairs: pa.Table, parameters: pa.Table, epoch: int, settings: TowerSettings) -> pa.Table:
-    """One epoch on one shard. Returns the shard's term of each merged row, and a row with its loss."""
-    random = np.random.default_rng([settings.seed, epoch, parameters["tile"][0].as_py()])
-    parameters = parameters.sort_by([("part", "ascending"), ("idx", "ascending")])
-    pairs = pairs.sort_by([("customer_idx", "ascending"), ("article_idx", "ascending")])
-    start = to_matrix(parameters["vector"], np.float32)
-    adam = network.Adam(start.copy(), settings.learning_rate, settings.weight_decay)
-    dense_rows = np.arange(len(start) - network.DENSE_ROWS, len(start))
+def _train_shard(shard: pa.Table, parameters: pa.Table, round_number: int, settings: TowerSettings) -> pa.Table:
+    """One round on one shard. Returns the shard's term of each merged row, and a row with its loss."""
+    epoch, turn = divmod(round_number, settings.merges_per_epoch)
+    by_row, is_pair = [("part", "ascending"), ("idx", "ascending")], pc.is_null(shard["part"])
+    needs, parameters = shard.filter(pc.invert(is_pair)).sort_by(by_row), parameters.sort_by(by_row)
+    pairs = shard.filter(is_pair).sort_by([("customer_idx", "ascending"), ("article_idx", "ascending")])
+    start = network.Adam(from_row_bytes(parameters["sums"], np.float32), settings.learning_rate, settings.weight_decay)
+    adam = network.Adam(start.state.copy(), settings.learning_rate, settings.weight_decay)
+    dense_rows = np.arange(len(needs) - network.dense_rows(settings.width), len(needs))
 
     lookups = {}
-    for tower in TOWER_FEATURES if len(pairs) else ():
-        own = np.flatnonzero(pc.equal(parameters["part"], tower).to_numpy())
-        places = np.searchsorted(parameters["idx"].to_numpy()[own], pairs[f"{tower}_idx"].to_numpy())
-        lookups[tower] = own[places], to_matrix(parameters["features"].take(own), np.float32)[places]
-
-    order = random.permutation(np.repeat(np.arange(len(pairs)), pairs["n"].to_numpy()))
-    loss_row = np.zeros(EMBEDDING_WIDTH)
-    for first in range(0, len(order), settings.batch_size):
+    for tower in TOWER_FEATURES:
+        own = np.flatnonzero(pc.equal(needs["part"], tower).to_numpy())
+        places = np.searchsorted(needs["idx"].to_numpy()[own], pairs[f"{tower}_idx"].to_numpy())
+        lookups[tower] = own[places], to_matrix(needs["features"].take(own), np.float32)[places]
+
+    seed = [settings.seed, epoch, shard["tile"][0].as_py()]
+    order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(pairs)), pairs["n"].to_numpy()))
+    random, loss_sums = np.random.default_rng([*seed, turn + 1]), np.zeros(2)
+    for first in range(0, len(order), settings.batch_size)[turn :: settings.merges_per_epoch]:
         picked = order[first : first + settings.batch_size]
         batch = {}
         for tower, (rows, features) in lookups.items():
@@ -253,14 +281,16 @@ def _train_shard(pairs: pa.Table, parameters: pa.Table, epoch: int, settings: To
         loss, dense_gradient, id_gradients = network.loss_and_gradients(adam.values[dense_rows], batch)
         touched = [dense_rows, *[lookups[tower][0][picked] for tower in id_gradients]]
         adam.step(np.concatenate(touched), np.vstack([dense_gradient, *id_gradients.values()]))
-        loss_row[:2] += loss * len(picked), len(picked)
-
-    start_weight, change_weight = (parameters[name].to_numpy()[:, None] for name in ("start_weight", "change_weight"))
-    terms = np.vstack([start_weight * start + change_weight * (adam.values - start), loss_row])
-    return pa.table(
-        {
-            "part": pa.concat_arrays([parameters["part"].combine_chunks(), pa.array(["loss"])]),
-            "idx": np.append(parameters["idx"].to_numpy(), epoch),
-            "vector": from_matrix(terms.astype(np.float32)),
-        }
-    )
+        loss_sums += loss * len(picked), len(picked)
+
+    terms = needs.select(["part", "idx"]).append_column("sums", to_row_bytes(_merge_terms(start, adam, needs)))
+    loss_row = pa.table([["loss"], [epoch], [loss_sums.astype(np.float32).tobytes()]], schema=terms.schema)
+    return pa.concat_tables([terms, loss_row])
+
+
+def _merge_terms(start: network.Adam, end: network.Adam, needs: pa.Table) -> np.ndarray:
+    """A shard's terms of the merged state: changes of values are weighted, moments averaged and steps added."""
+    share, change_weight = (needs[name].to_numpy()[:, None] for name in ("share", "change_weight"))
+    values = share * start.values + change_weight * (end.values - start.values)
+    steps = share * start.steps + (end.steps - start.steps)
+    return np.hstack([values, share * end.mean, share * end.square, steps], dtype=np.float32)

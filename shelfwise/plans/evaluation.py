@@ -31,9 +31,9 @@ class Baselines:
         """The best sellers of the customer's own age group, bought or not."""
         return PopularLists(scores, self.n).for_audience(cold_start.with_lookup_group(self.customers, profiles))
 
-    def learned(self, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    def learned(self, vectors: DataFrame, pairs: DataFrame, indexed: bool = False) -> DataFrame:
         """The best unbought articles by factors or tower embeddings."""
-        return embeddings.unbought_best(vectors, self._own(pairs), self.n)
+        return embeddings.best_articles(vectors, self._own(pairs), self.n, indexed)
 
     def content(self, neighbors: DataFrame, history: History) -> DataFrame:
         """The unbought articles most like the latest purchases."""
@@ -98,9 +98,10 @@ def baseline_als(
 def baseline_two_tower(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
-    """Evaluate the two-tower retriever's exact top 12 alone. Customers it does not know score 0."""
+    """Evaluate the two-tower retriever's top 12 alone. Customers it does not know score 0."""
     trainer = Trainer(spark, data_dir, settings, model_dir)
-    ranked = Baselines(trainer.buyers("test"), settings).learned(trainer.tower_fit, trainer.pairs)
+    alone = Baselines(trainer.buyers("test"), settings)
+    ranked = alone.learned(trainer.tower_fit, trainer.pairs, settings.towers.indexed)
     return summarize_ranked(ranked, trainer.truth())
 
 

@@ -17,7 +17,7 @@ from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, feature_importance
 from shelfwise.operators.history import History
 from shelfwise.operators.popularity import EVERYONE
-from shelfwise.operators.ranking_set import EmptyRankingSet, describe_labels, label_candidates
+from shelfwise.operators.ranking_set import EmptyRankingSet, describe_labels, hold_out, label_candidates
 from shelfwise.operators.recommender import Ranker, Recommender
 from shelfwise.operators.segments import Centres
 from shelfwise.plans.data import RetailData
@@ -163,13 +163,18 @@ class Trainer(Tables):
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None):
         super().__init__(spark, data_dir, settings)
-        self.recipe = {"library": shelfwise.__version__, "inputs": self.signature(), "settings": asdict(settings)}
+        recipe = {"library": shelfwise.__version__, "inputs": self.signature(), "settings": asdict(settings)}
+        self.recipe = json.loads(json.dumps(recipe))
+        self._unsaved: dict[str, DataFrame] = {}
         self.folder = Output(spark, "model", model_dir or f"{shared_folder(spark)}/model-{_digest(self.recipe)}")
         _claim(self.folder, self.recipe)
 
+    def stores(self, name: str) -> bool:
+        return True
+
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read a stage from the folder, building it first if no earlier run did."""
-        return self.folder.table(name).write_once(0, build)
+        return self.folder.table(name).write_once(0, lambda: self._unsaved.setdefault(name, build()))
 
     def train(self) -> SavedModel:
         """Run every stage, then publish the folder."""
@@ -185,8 +190,13 @@ class Trainer(Tables):
         return _retrieval(partial(getattr, self), self.settings)
 
     def recommender(self) -> Recommender:
-        """Both stages as fitted, without going through the manifest."""
-        return _both_stages(partial(getattr, self), self.settings)
+        """Both stages as fitted. Tables that this trainer built come from their plans, not from the saved copies."""
+
+        def as_fitted(name: str) -> DataFrame:
+            saved = getattr(self, name)
+            return materialize(self._unsaved[name]) if name in self._unsaved else saved
+
+        return _both_stages(as_fitted, self.settings)
 
     @stage
     def customer_ages(self) -> DataFrame:
@@ -226,7 +236,12 @@ class Trainer(Tables):
             raise EmptyRankingSet
         retrieval, features = self.retrieval(), FeatureTables(*self.together(*FEATURE_TABLES))
         labelled = materialize(label_candidates(features.attach(retrieval.candidates(learners)), self.truth("val")))
-        nodes = ranker.fit_ranker(labelled, self.settings.ranker).to_table(self.spark)
+        if self.settings.ranker.early_stopping:
+            forest, curve = ranker.fit_with_early_stopping(hold_out(labelled), self.settings.ranker)
+            self.folder.report(best_tree=curve.best, ndcg_by_tree=curve.points)
+        else:
+            forest = ranker.fit_ranker(labelled, self.settings.ranker)
+        nodes = forest.to_table(self.spark)
         most_used = {row.feature_name: row.importance for row in feature_importance(nodes).head(10)}
         self.folder.report(ranking_set=describe_labels(labelled), most_used_features=most_used)
         return nodes

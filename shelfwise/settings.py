@@ -61,9 +61,11 @@ class AlsSettings:
 
 @dataclass(frozen=True)
 class TowerSettings:
-    """The two-tower retriever. From ``indexed_from`` articles on, it searches an inverted-file index."""
+    """The two-tower retriever. Its search is exact unless ``indexed`` asks for an inverted-file index."""
 
+    width: int = 64
     epochs: int = 10
+    merges_per_epoch: int = 2
     batch_size: int = 512
     learning_rate: float = 0.001
     weight_decay: float = 0.00001
@@ -71,7 +73,7 @@ class TowerSettings:
     temperature: float = 0.07
     seed: int = 42
     candidates: int = 50
-    indexed_from: int = 50_000
+    indexed: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,11 @@ class FusionSettings:
 
 @dataclass(frozen=True)
 class RankerSettings:
-    """LambdaRank boosted trees. ``trees_per_pass`` trees are finished by each pass over the data."""
+    """LambdaRank boosted trees, on the named ``features`` or by default on all.
+
+    With ``early_stopping``, the full model holds out every fifth customer and ends at the tree that serves them best.
+    With ``overlap``, a tree's upper splits are chosen while the few trees before it are still growing.
+    """
 
     trees: int = 300
     max_leaves: int = 63
@@ -97,12 +103,15 @@ class RankerSettings:
     min_leaf_rows: int = 20
     l2: float = 1.0
     bins: int = 64
-    trees_per_pass: int = 10
+    features: tuple[str, ...] = ()
+    overlap: bool = True
+    early_stopping: bool = False
     patience: int = 30
     ndcg_at: int = 12
     seed: int = 42
 
     def __post_init__(self):
+        object.__setattr__(self, "features", tuple(self.features))
         if not 2 <= self.bins <= 255:
             raise ValueError(f"bins must lie between 2 and 255, not {self.bins}")
 

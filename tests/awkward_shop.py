@@ -3,7 +3,7 @@
 import random
 from datetime import date, datetime, time, timedelta
 
-from shelfwise.functions.tower_network import LAYER_SHAPES
+from shelfwise.functions.tower_network import layer_shapes
 from shelfwise.operators.features import RANKER_FEATURES
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -215,7 +215,7 @@ def _ranker_nodes(draw: random.Random) -> list[tuple]:
 def _tower_units(draw: random.Random) -> list[tuple]:
     units = [
         (tower, layer, unit + 1, [draw.gauss(0, 0.1) for _ in range(inputs)], draw.gauss(0, 0.1))
-        for tower, shapes in LAYER_SHAPES.items()
+        for tower, shapes in layer_shapes(64).items()
         for layer, (n_units, inputs) in enumerate(shapes, 1)
         for unit in range(n_units)
     ]

@@ -40,6 +40,8 @@ def uncoalesced(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Maps the name of a sample data set, such as ``sf0.01``, to its folder."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
     return lambda name: os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -1,12 +1,14 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
 from shelfwise.functions import tower_network as network
-from shelfwise.operators import als, towers
+from shelfwise.operators import als, sums, towers
 from shelfwise.plans import learned_retrieval
 from shelfwise.plans.model import Trainer
 from shelfwise.settings import Settings, TowerSettings
@@ -16,7 +18,7 @@ from tests.support import assert_same_rows, grouped, rows_of, write_tables
 SETTINGS = Settings.from_dict(
     {
         "als": {"factors": 4, "iterations": 6, "candidates": 3},
-        "towers": {"epochs": 5, "batch_size": 32, "learning_rate": 0.01, "candidates": 3},
+        "towers": {"width": 24, "epochs": 5, "batch_size": 32, "learning_rate": 0.01, "candidates": 3},
     }
 )
 
@@ -50,24 +52,41 @@ def test_an_article_is_its_own_nearest_neighbour_and_the_rest_share_its_communit
         assert neighbors[0]["score"] == 1 and {row["neighbor_id"][0] for row in neighbors} == {article[0]}
 
 
-def test_crowded_articles_fitted_in_parts_end_at_their_least_squares_factors(spark, communities, tmp_path, monkeypatch):
-    monkeypatch.setattr(als, "CROWDED_PAIRS", 18)
-    monkeypatch.setattr(als, "CHUNK_FACTORS", 7)
+def test_splitting_crowded_ids_changes_no_factor(spark, communities, tmp_path, monkeypatch):
+    def factors(**options):
+        return np.array([row.factors for row in sorted(job(settings=SETTINGS, **options).collect())])
+
+    job = partial(learned_retrieval.als_fit, spark, communities[0])
+    whole = factors()
+    monkeypatch.setattr(als, "CROWDED_PAIRS", 8)
+    monkeypatch.setattr(als, "TILE_PAIRS", 200)
+    monkeypatch.setattr(sums, "DIRECT_TASKS", 0)
+    np.testing.assert_allclose(factors(model_dir=str(tmp_path)), whole, atol=1e-5)
+
+
+@pytest.mark.parametrize("width", [4, 32], ids=["more pairs than factors", "fewer pairs than factors"])
+def test_articles_end_at_their_least_squares_factors(spark, communities, width):
     data_dir, purchases = communities
-    fitted = learned_retrieval.als_fit(spark, data_dir, settings=SETTINGS, model_dir=str(tmp_path))
-    factors = {row["entity_id"]: np.array(row["factors"]) for row in rows_of(fitted)}
+    settings = replace(SETTINGS, als=replace(SETTINGS.als, factors=width))
+    fitted = rows_of(learned_retrieval.als_fit(spark, data_dir, settings=settings))
+    factors = {row["entity_id"]: np.array(row["factors"]) for row in fitted}
     counts = Counter(purchase[1:3] for purchase in purchases)
     customers, buyers = sorted({customer for customer, _ in counts}), Counter(article for _, article in counts)
-    crowded = [article for article, n in buyers.items() if n > 18]
-    assert crowded and sorted(factors) == sorted([*customers, *buyers])
+    assert sorted(factors) == sorted([*customers, *buyers])
     matrix = np.array([factors[customer] for customer in customers])
-    for article in crowded:
+    for article, n_buyers in buyers.items():
         weights = 1 + np.log1p([counts[customer, article] for customer in customers])
-        system = matrix.T @ (matrix * weights[:, None]) + 0.01 * buyers[article] * np.eye(4)
-        np.testing.assert_allclose(
-            factors[article], np.linalg.solve(system, matrix.T @ (weights * (weights > 1))), atol=1e-5
-        )
-        assert {customers[i][0] for i in np.argsort(matrix @ factors[article])[-20:]} == {article[0]}
+        system = matrix.T @ (matrix * weights[:, None]) + 0.01 * n_buyers * np.eye(width)
+        solution = np.linalg.solve(system, matrix.T @ (weights * (weights > 1)))
+        np.testing.assert_allclose(factors[article], solution, atol=1e-5)
+        assert {customers[i][0] for i in np.argsort(matrix @ factors[article])[-n_buyers:]} == {article[0]}
+
+
+def test_bought_articles_can_stay_in_the_factor_candidates(spark, communities):
+    data_dir, purchases = communities
+    rows = learned_retrieval.als_candidates(spark, data_dir, settings=SETTINGS, keep_bought=True).collect()
+    bought = {purchase[1:3] for purchase in purchases}
+    assert len(rows) == 120 * 3 and np.mean([(row.customer_id, row.article_id) in bought for row in rows]) > 0.5
 
 
 def test_saved_tower_weights_reproduce_the_embeddings(spark, communities):
@@ -76,10 +95,23 @@ def test_saved_tower_weights_reproduce_the_embeddings(spark, communities):
     units, inputs, losses = (trainer.folder.table(f"tower_{name}").latest() for name in ("units", "inputs", "losses"))
     assert_same_rows(rows_of(towers.TowerWeights.from_table(units).embed(inputs)), fitted, tolerance=1e-6)
     assert np.linalg.norm([row["embedding"] for row in fitted], axis=1) == pytest.approx(1)
+    assert {len(row["embedding"]) for row in fitted} == {SETTINGS.towers.width}
     by_epoch = dict(losses.collect())
     assert sorted(by_epoch) == [1, 2, 3, 4, 5] and by_epoch[5] < by_epoch[1]
 
 
+def test_on_one_shard_merging_more_often_changes_nothing(spark, communities, monkeypatch):
+    """This holds only if the optimiser's state survives each merge."""
+    monkeypatch.setattr(towers, "MIN_SHARDS", 1)
+
+    def embeddings(merges):
+        quick = replace(SETTINGS.towers, epochs=2, dropout=0.0, batch_size=600, merges_per_epoch=merges)
+        fitted = learned_retrieval.tower_fit(spark, communities[0], settings=replace(SETTINGS, towers=quick))
+        return [row.embedding for row in sorted(fitted.collect())]
+
+    np.testing.assert_allclose(embeddings(1), embeddings(2), atol=1e-3)
+
+
 def test_shards_hold_every_purchase_and_stay_balanced_under_a_heavy_pair(spark):
     rows = [(customer, customer % 17, 3) for customer in range(1, 2001)] + [(0, 0, 3001)]
     feedback = small_table(spark, rows, "customer_idx long, article_idx long, n_purchases long")
@@ -94,7 +126,7 @@ def test_shards_hold_every_purchase_and_stay_balanced_under_a_heavy_pair(spark):
 
 def test_tower_gradients_match_finite_differences():
     generator = np.random.default_rng(0)
-    dense = network.initial_dense(0.5, seed=0) + generator.normal(0, 0.01, (network.DENSE_ROWS, 64))
+    dense = network.initial_dense(64, 0.5, seed=0) + generator.normal(0, 0.1, (network.dense_rows(64), 64))
     batch = {
         tower: (generator.normal(size=(6, 64)), generator.normal(size=(6, n)), (generator.random((6, 32)) > 0.2) / 0.8)
         for tower, n in network.FEATURE_COUNTS.items()
@@ -114,6 +146,6 @@ def test_tower_gradients_match_finite_differences():
 
 
 def test_adam_adds_up_repeated_rows_and_leaves_the_others_alone():
-    adam = network.Adam(np.ones((3, 2)), learning_rate=0.1, weight_decay=0.0)
+    adam = network.Adam(network.Adam.initial_state(np.ones((3, 2))), learning_rate=0.1, weight_decay=0.0)
     adam.step(np.array([2, 0, 2]), np.array([[1.0, 1.0], [5.0, -5.0], [-3.0, 1.0]]))
     np.testing.assert_allclose(adam.values, [[0.9, 1.1], [1.0, 1.0], [1.1, 0.9]])

@@ -1,12 +1,13 @@
 from dataclasses import replace
-from itertools import permutations
+from itertools import groupby, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.boosting import CandidateLists, LevelTree, best_split
-from shelfwise.operators import binned_lists, ranker
+from shelfwise.functions.numeric import round_nine_digits
+from shelfwise.operators import binned_lists, ranker, sums
 from shelfwise.operators.forest import Forest, Node, feature_importance
 from shelfwise.operators.ranking_set import hold_out
 from shelfwise.plans import ranking
@@ -15,7 +16,8 @@ from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize, small_table
 from tests.support import grouped, rows_of, stated
 
-SMALL = RankerSettings(trees=12, max_leaves=7, trees_per_pass=4, learning_rate=0.2)
+SMALL = RankerSettings(trees=12, max_leaves=7, learning_rate=0.2)
+RANKING_SET = "customer_id string, article_id string, fusion_rank int, features array<double>, label int"
 
 
 def ndcg(labels, k=None):
@@ -74,8 +76,7 @@ def planted(spark):
         for place, features in enumerate(generator.normal(size=(1 + customer % 40, 20)), 1):
             label = int(features[0] - features[5] + generator.normal(0, 0.7) > 2)
             rows.append((f"c{customer:03d}", f"a{place}", place, features.tolist(), label))
-    schema = "customer_id string, article_id string, fusion_rank int, features array<double>, label int"
-    return materialize(small_table(spark, rows, schema))
+    return materialize(small_table(spark, rows, RANKING_SET))
 
 
 @pytest.fixture(scope="module")
@@ -90,10 +91,46 @@ def test_the_ranker_recovers_planted_structure_on_unseen_customers(spark, plante
     assert {row.feature_name for row in feature_importance(fitted.to_table(spark)).head(2)} == {"purchase_count", "age"}
 
 
-def test_trees_respect_the_leaf_limits(planted, fitted):
-    trees = [[node for node in fitted.nodes if node.tree_id == number] for number in range(SMALL.trees)]
+def trees_of(forest):
+    return [list(nodes) for _, nodes in groupby(forest.nodes, key=lambda node: node.tree_id)]
+
+
+def leaves_reached(rows, trees):
+    """For each row, the id of its leaf in each tree."""
     leaf_of = [Forest([node._replace(node_value=node.node_id) for node in tree]).score("features") for tree in trees]
-    reached = np.array(planted.where("customer_id < 'c110'").select(*leaf_of).collect())
+    return np.array([row[2:] for row in sorted(rows.select("customer_id", "fusion_rank", *leaf_of).collect())])
+
+
+@pytest.mark.parametrize("overlap", [True, False])
+def test_each_trees_leaves_follow_from_all_earlier_trees(planted, overlap):
+    trees = trees_of(ranker.fit_ranker(planted, replace(SMALL, trees=6, overlap=overlap)))
+    customers, _, labels = zip(*sorted(planted.select("customer_id", "fusion_rank", "label").collect()))
+    lists, scores = CandidateLists(np.array(labels), np.unique_counts(customers).counts), np.zeros(len(labels))
+    for tree, leaves in zip(trees, leaves_reached(planted, trees).T):
+        gradients, hessians = lists.lambdas(scores)
+        for leaf in (node for node in tree if node.is_leaf):
+            own = leaves == leaf.node_id
+            step = gradients[own].sum() / (hessians[own].sum() + SMALL.l2)
+            assert leaf.node_value == pytest.approx(SMALL.learning_rate * step)
+            scores[own] += leaf.node_value
+
+
+def test_rows_of_lists_without_a_positive_count_towards_the_leaf_size(spark):
+    rows = [(f"c{c}", f"a{i}", i + 1, [float(i)] * 20, int(c == 0 and i == 1)) for c in range(20) for i in range(2)]
+    forest = ranker.fit_ranker(materialize(small_table(spark, rows, RANKING_SET)), replace(SMALL, trees=1))
+    assert sum(node.is_leaf for node in forest.nodes) == 2
+
+
+def test_only_the_named_features_are_used(planted):
+    forest = ranker.fit_ranker(planted, replace(SMALL, features=("age", "fused_score"), feature_fraction=1.0))
+    assert "age" in {node.feature_name for node in forest.nodes if not node.is_leaf} <= {"age", "fused_score"}
+    with pytest.raises(ValueError, match="unknown ranker features"):
+        ranker.fit_ranker(planted, replace(SMALL, features=("shoe_size",)))
+
+
+def test_trees_respect_the_leaf_limits(planted, fitted):
+    trees = trees_of(fitted)
+    reached = leaves_reached(planted.where("customer_id < 'c110'"), trees)
     for tree, leaves in zip(trees, reached.T):
         sizes = np.unique(leaves, return_counts=True)[1]
         assert len(sizes) == sum(node.is_leaf for node in tree) <= SMALL.max_leaves
@@ -102,6 +139,7 @@ def test_trees_respect_the_leaf_limits(planted, fitted):
 
 def test_neither_the_number_of_tasks_nor_storing_scores_changes_the_trees(planted, fitted, monkeypatch):
     monkeypatch.setattr(binned_lists, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(sums, "DIRECT_TASKS", 0)
     monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
     assert ranker.fit_ranker(planted.where("customer_id < 'c110'").repartition(5), SMALL) == fitted
 
@@ -135,7 +173,7 @@ def test_the_saved_ranker_scores_like_the_fitted_one(spark, awkward_dir, tmp_pat
     folder = Output(spark, "check", str(tmp_path))
     loaded = Forest.from_table(folder.table("ranker").latest())
     rescored = folder.table("ranking_set").latest().select(
-        "customer_id", "article_id", "label", loaded.score("features")
+        "customer_id", "article_id", "label", round_nine_digits(loaded.score("features"))
     )
     assert sorted(fitted.drop("rank").collect()) == sorted(rescored.collect())
     assert sum(folder.last_report()["splits"].values()) == sum(not node.is_leaf for node in loaded.nodes) > 0
