@@ -23,10 +23,10 @@ def with_lookup_group(customers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def cold_lists(
-    audience: DataFrame, history: History, neighbors: DataFrame, popular: PopularLists, settings: Settings
+    audience: DataFrame, own: History, neighbors: DataFrame, popular: PopularLists, settings: Settings
 ) -> DataFrame:
-    """The :func:`blend` for cold customers, with content candidates from their few purchases."""
-    own, warm_from = history.of(audience).materialized(), settings.lists.warm_from
+    """The :func:`blend` for cold customers, with content candidates from their ``own`` stored history."""
+    warm_from = settings.lists.warm_from
     # A long list may use every neighbour of those purchases.
     similar = content_candidates(own.latest, own.bought, neighbors, settings.content.neighbors * warm_from)
     return blend(audience, similar, popular, warm_from)

@@ -9,6 +9,7 @@ from shelfwise.functions.numeric import best_first, ratio
 from shelfwise.functions.text import terms
 from shelfwise.operators.features import ATTRIBUTES
 from shelfwise.operators.interactions import CANDIDATE, CUSTOMER_ARTICLE, PURCHASE
+from shelfwise.operators.link_pruning import HubGraph
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import ordered_list, top_k
 from shelfwise.operators.sparse_search import sparse_top_k
@@ -46,7 +47,8 @@ def similar_articles(vectors: DataFrame, k: int, wanted: DataFrame | None = None
     Many articles share a text, so only distinct vectors are compared, each named by its lowest article id.
     That is exact: the best k + 1 articles belong to the best k + 1 vectors and are among their k + 1
     lowest ids, and one spare is enough to leave the article itself out. ``wanted`` limits which articles
-    get a list; neighbours always come from the whole catalog.
+    get a list; neighbours always come from the whole catalog. Words that very many texts share are followed only
+    as far as an upper bound requires.
     """
     by_article = vectors.groupBy("article_id").agg(ordered_list("term", F.struct("term", "weight")).alias("vector"))
     by_article = materialize(by_article.withColumn("digest", F.sha2(F.to_json("vector"), 256)))
@@ -66,7 +68,8 @@ def similar_articles(vectors: DataFrame, k: int, wanted: DataFrame | None = None
     queries = asking_texts.select("digest", F.inline("vector")).toDF("query_id", "key", "weight")
     postings = texts.select("text_id", F.inline("vector")).toDF("target_id", "key", "strength")
     nearest = (
-        sparse_top_k(queries, postings, k + 1)
+        HubGraph.prepare(postings)
+        .top_k(queries, k + 1)
         .join(texts.select(F.col("text_id").alias("target_id"), "members"), "target_id")
         .select(F.col("query_id").alias("digest"), F.explode("members").alias("article_id"), "score")
     )

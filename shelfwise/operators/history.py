@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,12 @@ from shelfwise.functions.numeric import time_decay
 from shelfwise.operators.content import latest_purchases
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE, PURCHASE
 from shelfwise.operators.lookup import salted_lookup
-from shelfwise.session import concurrently
 from shelfwise.settings import Settings
 from shelfwise.sources.workspace import materialize
 
+BOUGHT = [*CUSTOMER_ARTICLE, "n_purchases", "weight"]
+LATEST = [*PURCHASE, "weight"]
+
 
 @dataclass(frozen=True)
 class History:
@@ -54,5 +55,17 @@ class History:
 
     def materialized(self) -> History:
         """The same history, computed once for the several retrievers that read it."""
-        steps = [partial(materialize, rows) for rows in (self.bought, self.latest)]
-        return History(*concurrently(self.bought.sparkSession, *steps))
+        return _views(materialize(self._stacked()))
+
+    def split(self, customers: DataFrame, flag: str) -> tuple[History, History]:
+        """The stored histories of the ``customers`` with and without a ``flag``, from one join and one write."""
+        stored = materialize(self._stacked().join(customers.select("customer_id", flag).distinct(), "customer_id"))
+        return _views(stored.where(F.col(flag))), _views(stored.where(~F.col(flag)))
+
+    def _stacked(self) -> DataFrame:
+        return self.bought.select(*BOUGHT).unionByName(self.latest.select(*LATEST), allowMissingColumns=True)
+
+
+def _views(stacked: DataFrame) -> History:
+    is_total = F.col("t_dat").isNull()
+    return History(stacked.where(is_total).select(*BOUGHT), stacked.where(~is_total).select(*LATEST))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.age import fit_group
-from shelfwise.functions.numeric import best_first, time_decay
+from shelfwise.functions.numeric import best_first
 from shelfwise.operators.ordering import ordered_list, row_numbers, top_k
 from shelfwise.settings import PopularitySettings
 from shelfwise.sources.workspace import materialize
@@ -34,9 +34,9 @@ def relative_scores(sales: DataFrame) -> DataFrame:
     return sales.join(best, "age_group").select("age_group", "article_id", score.alias("score"))
 
 
-def overall_scores(purchases: DataFrame, as_of: Column, settings: PopularitySettings) -> DataFrame:
-    """Time-decayed sales over all buyers, as the scores of the group ``all``."""
-    sales = purchases.groupBy("article_id").agg(F.sum(time_decay(as_of, settings.decay_days)).alias("sales"))
+def overall_scores(sold: DataFrame) -> DataFrame:
+    """The scores of the group ``all``, from rows with an ``article_id`` and its time-decayed ``sales``."""
+    sales = sold.groupBy("article_id").agg(F.sum("sales").alias("sales"))
     score = F.col("sales") / sales.agg(F.max("sales")).scalar()
     return sales.select(F.lit(EVERYONE).alias("age_group"), "article_id", score.alias("score"))
 
@@ -76,17 +76,22 @@ class PopularLists:
     def for_audience(self, audience: DataFrame, n: Column | int | None = None) -> DataFrame:
         """Repeat each row for the first ``n`` entries of its list, adding list_used, rank, article_id and score.
 
-        A row joins only the pages it needs, so one request for a very long list costs the others nothing.
+        A row joins only the pages it needs. The first ``MAX_BROADCAST_DEPTH`` entries of each list are always
+        broadcast, so only the rows that ask for more are shuffled, and their pages spread over all tasks.
         """
-        wanted = F.least(F.lit(n), F.lit(self.depth))
+        wanted, audience = F.least(F.lit(n), F.lit(self.depth)), self.with_list_used(audience)
         pages = self.lists.withColumn("page", F.ceil(F.col("rank") / PAGE_ENTRIES))
-        return (
-            self.with_list_used(audience.where(wanted >= 1))
-            .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(wanted / PAGE_ENTRIES))))
-            .join(F.broadcast(pages) if self.depth <= MAX_BROADCAST_DEPTH else pages, ["list_used", "page"])
-            .where(F.col("rank") <= wanted)
-            .drop("page")
-        )
+
+        def entries(table: DataFrame, after: int, last: Column) -> DataFrame:
+            numbers = F.sequence(F.lit(after // PAGE_ENTRIES + 1), F.ceil(last / PAGE_ENTRIES))
+            asking = audience.where(wanted > after).withColumn("page", F.explode(numbers))
+            return asking.join(table, ["list_used", "page"]).where(F.col("rank") <= wanted).drop("page")
+
+        is_deep = F.col("rank") > MAX_BROADCAST_DEPTH
+        first = entries(F.broadcast(pages.where(~is_deep)), 0, F.least(wanted, F.lit(MAX_BROADCAST_DEPTH)))
+        if self.depth <= MAX_BROADCAST_DEPTH:
+            return first
+        return first.unionByName(entries(pages.where(is_deep), MAX_BROADCAST_DEPTH, wanted))
 
     def overall_for(self, audience: DataFrame, n: Column) -> DataFrame:
         """Repeat each row for the first ``n`` entries of the overall list, adding rank, article_id and score."""

@@ -13,18 +13,25 @@ from shelfwise.settings import RecencySettings
 from shelfwise.sources.workspace import materialize
 
 
-def cooccurrence(purchases: DataFrame, as_of: Column, settings: RecencySettings) -> DataFrame:
+def recent_weights(as_of: Column, settings: RecencySettings) -> dict[str, Column]:
+    """What :func:`cooccurrence` needs summed per customer and article; null for purchases before the window."""
+    weight = F.when(is_recent(as_of, settings), time_decay(as_of, settings.decay_days))
+    return {"recent_weight": weight, "recent_squares": weight * weight, "n_recent": F.when(weight.isNotNull(), 1)}
+
+
+def is_recent(as_of: Column, settings: RecencySettings) -> Column:
+    """A filter for the purchases within the window."""
+    return F.col("t_dat") >= F.date_sub(as_of, settings.window_days)
+
+
+def cooccurrence(totals: DataFrame) -> DataFrame:
     """The symmetric graph (article_a, article_b, score) of recent purchases by the same customer.
 
-    Any two of a customer's purchases add the product of their weights. Summing the weights per article
-    first gives the same totals from far fewer pairs; repeats of one article make its self-edge.
+    Any two of a customer's purchases add the product of their weights. Stored pair ``totals`` of
+    :func:`recent_weights` give the same sums from far fewer pairs; repeats of one article make its self-edge.
     """
-    weight = time_decay(as_of, settings.decay_days)
-    items = materialize(
-        purchases.where(F.col("t_dat") >= F.date_sub(as_of, settings.window_days))
-        .groupBy(*CUSTOMER_ARTICLE)
-        .agg(F.sum(weight).alias("weight"), F.sum(weight * weight).alias("squares"), F.count("*").alias("n"))
-    )
+    recent = totals.where(F.col("n_recent") > 0).select(*CUSTOMER_ARTICLE, "recent_weight", "recent_squares", "n_recent")
+    items = recent.toDF(*CUSTOMER_ARTICLE, "weight", "squares", "n")
     self_edges = (
         items.where(F.col("n") > 1)
         .groupBy("article_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import cold_start
 from shelfwise.operators.content import content_candidates
 from shelfwise.operators.diversity import cap_categories, category, maximal_marginal_relevance, with_category
-from shelfwise.operators.embeddings import unbought_best, within_unit_range
+from shelfwise.operators.embeddings import best_articles, within_unit_range
 from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.forest import Forest, ranker_order
 from shelfwise.operators.fusion import fuse_sources
@@ -80,11 +80,12 @@ class Recommender:
     ranker: Ranker | None = None
     relevance_weight: float | None = None
 
-    def candidates(self, customers: DataFrame, popular: PopularLists | None = None) -> DataFrame:
+    def candidates(self, customers: DataFrame) -> DataFrame:
         """Fused candidates for stored ``customers``. Only popularity can propose an article they already bought."""
-        settings = self.settings
-        customers = customers.select("customer_id")
-        history = self.history.of(customers).materialized()
+        return self._retrieve(customers, self.history.of(customers).materialized(), None)
+
+    def _retrieve(self, customers: DataFrame, history: History, popular: PopularLists | None) -> DataFrame:
+        settings, customers = self.settings, customers.select("customer_id")
 
         def trending() -> DataFrame:
             lists = popular or PopularLists(self.popularity, settings.popularity.candidates)
@@ -100,10 +101,10 @@ class Recommender:
         if self.cooccurrence is not None:
             retrievers["recency"] = partial(recency_candidates, history.bought, self.cooccurrence, settings.recency)
         if self.factors is not None:
-            retrievers["als"] = partial(unbought_best, self.factors, history.bought, settings.als.candidates)
+            retrievers["als"] = partial(best_articles, self.factors, history.bought, settings.als.candidates)
         if self.embeddings is not None:
             towers = settings.towers
-            search = partial(unbought_best, self.embeddings, history.bought, towers.candidates, towers.indexed_from)
+            search = partial(best_articles, self.embeddings, history.bought, towers.candidates, towers.indexed)
             retrievers["two_tower"] = lambda: within_unit_range(search())
         sources = concurrently(customers.sparkSession, *retrievers.values())
         return fuse_sources(dict(zip(retrievers, sources)), settings.fusion)
@@ -125,22 +126,26 @@ class Recommender:
             .fillna({"n_train": 0})
             .withColumn("is_cold_start", F.col("n_train") < settings.lists.warm_from)
         )
-        longest = audience.agg(F.max("n")).first()[0] or 0
-        popular = PopularLists(self.popularity, max(longest, settings.popularity.candidates))
+        spark, longest = requests.sparkSession, audience.agg(F.max("n")).first()[0] or 0
         cold, warm = audience.where("is_cold_start"), audience.where("NOT is_cold_start").select(*REQUEST)
+        popular, (cold_history, warm_history) = concurrently(
+            spark,
+            partial(PopularLists, self.popularity, max(longest, settings.popularity.candidates)),
+            partial(self.history.split, audience if delivered is None else cold, "is_cold_start"),
+        )
         blended, ranked = concurrently(
-            requests.sparkSession,
-            partial(cold_start.cold_lists, cold, self.history, self.neighbors, popular, settings),
-            partial(self._warm_lists, warm, delivered, popular, longest),
+            spark,
+            partial(cold_start.cold_lists, cold, cold_history, self.neighbors, popular, settings),
+            partial(self._warm_lists, warm, warm_history, delivered, popular, longest),
         )
         blended = blended.drop("source_name").withColumns({"source_list": F.lit(""), "is_cold_start": F.lit(True)})
         entries = blended.unionByName(ranked.withColumn("is_cold_start", F.lit(False)))
         return Recommendations(audience.select(*REQUEST, "is_cold_start"), entries)
 
     def _warm_lists(
-        self, warm: DataFrame, delivered: DataFrame | None, popular: PopularLists, longest: int
+        self, warm: DataFrame, history: History, delivered: DataFrame | None, popular: PopularLists, longest: int
     ) -> DataFrame:
-        candidates = self.candidates(warm, popular) if delivered is None else delivered
+        candidates = self._retrieve(warm, history, popular) if delivered is None else delivered
         listed = self._diversified(self._shortlist(candidates, 2 * longest), warm).select(*REQUEST, *ENTRY)
         if delivered is None:
             return listed
@@ -164,7 +169,8 @@ class Recommender:
         in_reach = F.col("place") <= 2 * F.col("n").cast("long")
         if self.relevance_weight is not None:
             rows = shortlist.join(warm, "customer_id").where(in_reach).withColumnRenamed("place", "rank")
-            return maximal_marginal_relevance(rows, of_entity(self.embeddings, "article"), self.relevance_weight)
+            vectors = of_entity(self.embeddings, "article")
+            return maximal_marginal_relevance(rows, vectors, self.relevance_weight, self.settings.towers.width)
         # Whether a candidate passes the cap does not depend on n, so each customer is capped only once.
         capped = cap_categories(shortlist, "place", self.settings.lists.max_per_category)
         return capped.join(warm, "customer_id").where(in_reach & (F.col("rank") <= F.col("n")))

@@ -18,15 +18,19 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
+from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import collect_bounded
 from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
-from shelfwise.session import concurrently
+from shelfwise.session import concurrently, wide_partitions
 from shelfwise.sources.workspace import materialize
 
 BLOCK_QUERY_ROWS = 50_000
 TILE_LINKS = 4_000_000
 MAX_BROADCAST_KEYS = 1_000_000
 FEW_QUERIES_RATIO = 20
+# A key is shipped by several tasks if one would have to ship more than this, and more than an even share.
+MIN_SHIPPED_LINKS = 20_000
+MAX_HUBS = 100_000
 PAIR = ["query_id", "target_id"]
 
 
@@ -39,9 +43,9 @@ def sparse_top_k(
     out targets that are among the query's keys. Up to ``runners_up`` further targets follow if they trail
     the k-th by no more than the sum of the query's ``slack`` column.
     """
-    sizes = queries.groupBy("query_id").count()
-    (rows, longest), n_links = concurrently(
-        queries.sparkSession, sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first, links.count
+    sizes, totals = queries.groupBy("query_id").count(), [or_zero(F.sum("count")), or_zero(F.max("count"))]
+    (rows, longest), (n_links, most_links) = concurrently(
+        queries.sparkSession, sizes.agg(*totals).first, links.groupBy("key").count().agg(*totals).first
     )
     if rows <= min(MAX_BROADCAST_KEYS, n_links / FEW_QUERIES_RATIO):
         # A small batch of queries should not pay for shuffling the whole graph.
@@ -49,11 +53,13 @@ def sparse_top_k(
     target_blocks = 1 if n_links <= TILE_LINKS else _target_blocks(links)
     grid = Grid.covering(queries.sparkSession, rows / BLOCK_QUERY_ROWS, target_blocks)
     score_tile = partial(_score_tile, k=k, runners_up=runners_up, skip_own_keys=skip_own_keys)
+    share = max(MIN_SHIPPED_LINKS, n_links / wide_partitions(queries.sparkSession))
+    lane_links = share if most_links * grid.query_blocks > share else None
     if longest <= BLOCK_QUERY_ROWS:
-        return grid.search(*_tile_sides(queries, links, grid), score_tile, k + runners_up)
+        return grid.search(*_tile_sides(queries, links, grid, lane_links), score_tile, k + runners_up)
     oversized = materialize(sizes.where(F.col("count") > BLOCK_QUERY_ROWS).select("query_id"))
     fitting, too_long = (queries.join(oversized, "query_id", how) for how in ("left_anti", "left_semi"))
-    tiled = grid.search(*_tile_sides(fitting, links, grid), score_tile, k + runners_up)
+    tiled = grid.search(*_tile_sides(fitting, links, grid, lane_links), score_tile, k + runners_up)
     return tiled.unionByName(_search_by_join(too_long, links, k + runners_up, skip_own_keys))
 
 
@@ -67,19 +73,48 @@ def _target_blocks(links: DataFrame) -> int:
     return max(1, math.ceil(most_links / TILE_LINKS))
 
 
-def _tile_sides(queries: DataFrame, links: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """Each tile's query rows, and the lists of links that lead from their keys into its target block."""
-    blocked = queries.withColumn("query_block", block_of("query_id", grid.query_blocks))
-    every_target_block = F.explode(F.sequence(F.lit(0), F.lit(grid.target_blocks - 1)))
-    query_side = blocked.withColumn("target_block", every_target_block).select(grid.tile(), *queries.columns)
+def _tile_sides(
+    queries: DataFrame, links: DataFrame, grid: Grid, lane_links: float | None = MIN_SHIPPED_LINKS
+) -> tuple[DataFrame, DataFrame]:
+    """Each tile's query rows, and the lists of links that lead from their keys into its target block.
+
+    A hub's list goes to nearly every query block. Its query blocks are therefore dealt into lanes that ship about
+    ``lane_links`` each, and every lane gathers its own copy of the list. None says that no key needs lanes.
+    """
+    routed = _with_target_blocks(queries, links, grid.target_blocks)
+    routed = routed.withColumn("query_block", block_of("query_id", grid.query_blocks))
+    askers = routed.where(F.col("weight").isNotNull()).select("key", "target_block", "query_block").distinct()
+    links, address = links.withColumn("target_block", block_of("target_id", grid.target_blocks)), ["key", "target_block"]
+    if lane_links:
+        needed = F.least(F.ceil(F.count("*") * grid.query_blocks / lane_links), F.lit(grid.query_blocks))
+        hubs = links.groupBy(*address).agg(needed.alias("lanes")).where(F.col("lanes") > 1)
+        hubs, lanes = F.broadcast(hubs.orderBy(F.desc("lanes"), *address).limit(MAX_HUBS)), F.coalesce("lanes", F.lit(1))
+        askers = askers.join(hubs, address, "left").withColumn("lane", F.col("query_block") % lanes)
+        links = links.join(hubs, address, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        address = [*address, "lane"]
+        links = links.repartition(wide_partitions(links.sparkSession), *address)
     link_side = (
-        links.groupBy("key", block_of("target_id", grid.target_blocks).alias("target_block"))
+        links.groupBy(*address)
         .agg(F.collect_list(F.struct("target_id", "strength")).alias("links"))
-        .select("key", "target_block", "links.target_id", "links.strength")
-        .join(blocked.where(F.col("weight").isNotNull()).select("query_block", "key").distinct(), "key")
+        .select(*address, "links.target_id", "links.strength")
+        .join(askers, address)
         .select(grid.tile(), "key", "target_id", "strength")
     )
-    return query_side, link_side
+    return routed.select(grid.tile(), *queries.columns), link_side
+
+
+def _with_target_blocks(queries: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
+    """Each query row once per ``target_block`` into which its key links or in which it is a target itself.
+
+    A row with ``slack`` bears on every target, so it goes to all blocks.
+    """
+    if blocks == 1:
+        return queries.withColumn("target_block", block_of("key", 1))
+    reach = links.groupBy("key").agg(F.collect_set(block_of("target_id", blocks)).alias("reached"))
+    visited = F.array_union(F.coalesce("reached", F.array()), F.array(block_of("key", blocks)))
+    if "slack" in queries.columns:
+        visited = F.when(F.col("slack") > 0, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(visited)
+    return salted_lookup(queries, reach, ["key"], "query_id", "left").withColumn("target_block", F.explode(visited))
 
 
 def _score_tile(queries: pa.Table, links: pa.Table, k: int, runners_up: int, skip_own_keys: bool) -> pa.Table:

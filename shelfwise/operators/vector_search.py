@@ -18,21 +18,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, to_matrix, unit_rows
-from shelfwise.operators.tiles import NO_MATCHES, Grid, block_of, tile_matches
-from shelfwise.session import wide_partitions
+from shelfwise.operators.tiles import MATCHES, NO_MATCHES, Grid, apply_to_blocks, block_of, tile_matches
+from shelfwise.session import concurrently, wide_partitions
 
 BLOCK_QUERIES = 65_536
 BLOCK_TARGETS = 65_536
 SLAB_TARGETS = 4096
 SCORES_AT_ONCE = 8_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+# Beyond that size, targets are classed by length, and each query first meets this many of the longest.
+LENGTH_CLASSES = 32
+CLASSES_PER_OCTAVE = 8
+SCOUT_TARGETS = 16_384
 
 
 def exact_top_k(
     queries: DataFrame, targets: DataFrame, k: int, excluded: DataFrame | None = None, cosine: bool = False
 ) -> DataFrame:
-    """Each query's ``k`` best among all targets. With ``cosine``, vectors are scaled to unit length first."""
+    """Each query's ``k`` best among all targets. With ``cosine``, vectors are scaled to unit length first.
+
+    Targets whose measured size allows it are broadcast, and each query is shuffled once. Otherwise both sides meet in
+    tiles, and a query is sent only to the targets that are long enough to enter its list.
+    """
+    size = F.sum(8 * F.size("vector") + F.octet_length("target_id"))
+    (n_targets, n_bytes), n_queries = concurrently(
+        queries.sparkSession, targets.agg(F.count("*"), size).first, queries.count
+    )
     queries, targets = queries.withColumn("cells", F.array(F.lit(0))), targets.withColumn("cell_id", F.lit(0))
-    return search_cells(queries, targets, [targets.count()], queries.count(), k, excluded, cosine)
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return _search_broadcast(queries, targets, n_queries, k, excluded, cosine)
+    if cosine:
+        return search_cells(queries, targets, [n_targets], n_queries, k, excluded, cosine)
+    return _search_by_length(queries, targets, n_queries, k, excluded)
+
+
+def _search_broadcast(
+    queries: DataFrame, targets: DataFrame, n_queries: int, k: int, excluded: DataFrame | None, cosine: bool = False
+) -> DataFrame:
+    spark = queries.sparkSession
+    shared = spark.sparkContext.broadcast(targets.select("target_id", "vector", "cell_id").toArrow())
+    visits = queries.select("query_id", "vector", "cells")
+    if excluded is not None:
+        bans = excluded.select("query_id", F.col("target_id").alias("banned_id"))
+        visits = visits.unionByName(bans, allowMissingColumns=True)
+
+    def score(block: pa.Table) -> pa.Table:
+        return _score_tile(block, shared.value, k, cosine) if len(shared.value) else NO_MATCHES
+
+    blocks = Grid.covering(spark, n_queries / BLOCK_QUERIES, 1).query_blocks
+    return apply_to_blocks(visits.withColumn("tile", block_of("query_id", blocks)), blocks, score, MATCHES)
+
+
+def _search_by_length(
+    queries: DataFrame, targets: DataFrame, n_queries: int, k: int, excluded: DataFrame | None
+) -> DataFrame:
+    """A search among the longest targets gives each query a floor. No score exceeds the product of two lengths."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    scouts = targets.orderBy(length.desc(), "target_id").limit(SCOUT_TARGETS)
+    floors = _search_broadcast(queries, scouts, n_queries, k, excluded).where(F.col("rank") == k)
+
+    longest = targets.agg(F.max(length)).first()[0]
+    shortfall = F.floor(-CLASSES_PER_OCTAVE * F.log2(F.try_divide(length, F.lit(longest))))
+    classed = targets.withColumn("cell_id", F.least(shortfall, F.lit(LENGTH_CLASSES - 1)).cast("int"))
+    sizes = dict(classed.groupBy("cell_id").count().collect())
+
+    def visited(cell: Column) -> Column:
+        ceiling = F.col("length") * longest * (1 + 2 * TIE_MARGIN) * F.pow(2.0, -cell / CLASSES_PER_OCTAVE)
+        return F.when(ceiling < F.col("score"), 0).otherwise(cell)
+
+    bounded = queries.withColumn("length", length).join(floors.select("query_id", "score"), "query_id", "left")
+    bounded = bounded.withColumn("cells", F.transform(F.lit(list(range(LENGTH_CLASSES))), visited))
+    return search_cells(bounded, classed, [sizes.get(cell, 0) for cell in range(LENGTH_CLASSES)], n_queries, k, excluded)
 
 
 class _CellLayout:

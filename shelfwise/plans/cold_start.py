@@ -46,7 +46,7 @@ def cold_user_blend(spark: SparkSession, data_dir: str, *, settings: Settings =
         lambda: tables.together("history", "content_neighbors"),
         lambda: PopularLists(tables.popularity, n),
     )
-    return cold_start.cold_lists(audience, history, neighbors, popular, settings).drop("n")
+    return cold_start.cold_lists(audience, history.of(audience).materialized(), neighbors, popular, settings).drop("n")
 
 
 def new_item_neighbors(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, k: int = 5) -> DataFrame:

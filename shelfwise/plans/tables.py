@@ -45,9 +45,13 @@ class Tables(RetailData):
         super().__init__(spark, data_dir, settings)
         self.reused = frozenset(reused)
 
+    def stores(self, name: str) -> bool:
+        """Whether the stage ``name`` is written, which makes it cheaper to read than the purchases behind it."""
+        return name in self.reused
+
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build the stage ``name``."""
-        return materialize(build()) if name in self.reused else build()
+        return materialize(build()) if self.stores(name) else build()
 
     def together(self, *names: str) -> list:
         """Several tables, whose preparatory jobs run side by side."""
@@ -60,8 +64,16 @@ class Tables(RetailData):
             self.training,
             sales=time_decay(self.as_of, self.settings.popularity.decay_days),
             weight=time_decay(self.as_of, self.settings.recency.decay_days),
+            **recency.recent_weights(self.as_of, self.settings.recency),
         )
 
+    @once
+    def sold(self) -> DataFrame:
+        """Rows with ``customer_id``, ``article_id`` and decayed ``sales``: the stored pairs, or else the purchases."""
+        if self.stores("pairs"):
+            return self.pairs
+        return self.training.withColumn("sales", time_decay(self.as_of, self.settings.popularity.decay_days))
+
     @stage
     def latest_purchases(self) -> DataFrame:
         return content.latest_purchases(self.training, self.settings.content.recent_purchases)
@@ -94,7 +106,7 @@ class Tables(RetailData):
 
     @once
     def median_age(self) -> float | None:
-        return features.median_buyer_age(self.training, self.profiles)
+        return features.median_buyer_age(self.sold, self.profiles)
 
     @stage
     def user_features(self) -> DataFrame:
@@ -104,7 +116,7 @@ class Tables(RetailData):
     @stage
     def age_groups(self) -> DataFrame:
         """The age groups of ``user_features``, without computing the other features."""
-        return features.with_age(self.buyers("train"), self.profiles, self.median_age).drop("age")
+        return features.with_age(self.sold.select("customer_id").distinct(), self.profiles, self.median_age).drop("age")
 
     @stage
     def article_sales(self) -> DataFrame:
@@ -130,7 +142,7 @@ class Tables(RetailData):
 
     @once
     def overall_popularity(self) -> DataFrame:
-        return popularity.overall_scores(self.training, self.as_of, self.settings.popularity)
+        return popularity.overall_scores(self.sold)
 
     @once
     def age_group_popularity(self) -> DataFrame:
@@ -154,7 +166,11 @@ class Tables(RetailData):
 
     @stage
     def recency_cooccurrence(self) -> DataFrame:
-        return recency.cooccurrence(self.training, self.as_of, self.settings.recency)
+        if self.stores("pairs"):
+            return recency.cooccurrence(self.pairs)
+        window = self.as_of, self.settings.recency
+        recent = self.training.where(recency.is_recent(*window))
+        return recency.cooccurrence(materialize(interactions.pair_totals(recent, **recency.recent_weights(*window))))
 
     @once
     def recency_graph(self) -> HubGraph:

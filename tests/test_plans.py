@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfwise.catalog import jobs
+from tests.support import executions
 
 
 @pytest.fixture
@@ -30,3 +31,15 @@ def test_top_k_cuts_each_group_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["id_index", "popularity_global", "user_history", "ranking_features", "category_cap"])
 def test_large_results_stay_in_the_jvm_and_never_meet_in_one_partition(plan_of, name):
     assert not re.search(r"SinglePartition|EvalPython|InArrow|InPandas|NestedLoop|Cartesian", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["recommend_without_ranker", "popularity_candidates"])
+def test_list_jobs_scan_the_purchases_four_times_at_most(spark, awkward_dir, name):
+    before = max((record.executionId() for record in executions(spark)), default=-1)
+    jobs()[name](spark, awkward_dir).collect()
+    scans = 0
+    for record in (record for record in executions(spark) if record.executionId() > before):
+        tree, _, details = record.physicalPlanDescription().partition("\n\n")
+        numbers = re.findall(r"(\(\d+\)) Scan parquet *\n.*\n.*\n.*purchases\.parquet\]", details)
+        scans += sum(tree.rpartition("Initial Plan")[2].count(number) for number in numbers)
+    assert 3 <= scans <= 4

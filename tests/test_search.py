@@ -8,9 +8,11 @@ import pytest
 
 from shelfwise.operators import embeddings, link_pruning, sparse_search, vector_search
 from shelfwise.operators.ivf import IvfIndex
+from shelfwise.operators.tiles import Grid
+from shelfwise.plans.cold_start import new_item_neighbors
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize, small_table
-from tests.support import assert_same_rows, best_by_brute_force
+from tests.support import assert_same_rows, best_by_brute_force, rows_of, stated
 
 K = 5
 
@@ -47,8 +49,9 @@ def graph(spark):
         {"BLOCK_QUERY_ROWS": 30, "TILE_LINKS": 150},
         {"HUB_LINKS": 50, "HEAD_LINKS": 25},
         {"HUB_LINKS": 5, "HEAD_LINKS": 2},
+        {"HUB_LINKS": 50, "HEAD_LINKS": 25, "TILE_LINKS": 40, "MIN_SHIPPED_LINKS": 10},
     ],
-    ids=["one target block", "many tiles and an oversized query", "two hubs", "only hubs"],
+    ids=["one target block", "many tiles and an oversized query", "two hubs", "only hubs", "hubs in lanes"],
 )
 def test_sparse_search_is_exact(graph, monkeypatch, limits, skip_own_keys):
     for name, value in limits.items():
@@ -125,6 +128,8 @@ def any_tiling(request, monkeypatch):
         monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 40)
         monkeypatch.setattr(vector_search, "BLOCK_TARGETS", 16)
         monkeypatch.setattr(vector_search, "SCORES_AT_ONCE", 1)
+        monkeypatch.setattr(vector_search, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(vector_search, "SCOUT_TARGETS", 30)
 
 
 def test_dense_search_is_exact(space, any_tiling):
@@ -132,6 +137,33 @@ def test_dense_search_is_exact(space, any_tiling):
     assert_same_rows(found.collect(), best_by_brute_force(space.scores, K))
 
 
+def test_targets_too_short_to_win_are_not_visited(spark, monkeypatch):
+    for name, value in {"MAX_BROADCAST_BYTES": 0, "SCOUT_TARGETS": 20, "BLOCK_TARGETS": 20}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    generator, visits, search = np.random.default_rng(0), [], Grid.search
+    queries = {f"q{i}": vector for i, vector in enumerate(generator.random((30, 8)))}
+    targets = {f"t{i}": vector * 0.98**i for i, vector in enumerate(generator.random((400, 8)))}
+
+    def counting(grid, query_side, *others):
+        visits.append(query_side.count() / grid.target_blocks)
+        return search(grid, query_side, *others)
+
+    monkeypatch.setattr(Grid, "search", counting)
+    tables = [
+        small_table(spark, [(i, v.tolist()) for i, v in side.items()], f"{name} string, vector array<double>")
+        for name, side in (("query_id", queries), ("target_id", targets))
+    ]
+    scores = {(q, t): query @ target for q, query in queries.items() for t, target in targets.items()}
+    assert_same_rows(vector_search.exact_top_k(*tables, K).collect(), best_by_brute_force(scores, K))
+    assert visits[0] < len(queries) / 4
+
+
+def test_texts_with_common_words_get_the_same_neighbours_under_pruning(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(link_pruning, "HUB_LINKS", 3)
+    monkeypatch.setattr(link_pruning, "HEAD_LINKS", 2)
+    assert_same_rows(rows_of(new_item_neighbors(spark, awkward_dir)), stated(awkward_dir, "new_item_neighbors"))
+
+
 @pytest.fixture(scope="module")
 def index(spark, space):
     folder = Output(spark, "index")
@@ -166,10 +198,10 @@ def test_an_index_can_be_built_from_degenerate_vectors(spark, vectors):
     assert built.search(targets.toDF("query_id", "vector"), 1).count() == len(vectors)
 
 
-def test_large_catalogs_are_searched_with_enough_probes(spark, space):
+def test_an_index_on_request_is_searched_with_enough_probes(spark, space):
     rows = [("customer", i, v.tolist()) for i, v in space.queries.items()]
     rows += [("article", i, v.tolist()) for i, v in space.targets.items()]
     vectors = materialize(small_table(spark, rows, "entity string, entity_id string, embedding array<float>"))
-    found = embeddings.unbought_best(vectors, space.excluded.toDF("customer_id", "article_id"), K, indexed_from=100)
+    found = embeddings.best_articles(vectors, space.excluded.toDF("customer_id", "article_id"), K, indexed=True)
     exact = {(query, target) for query, _, target, _ in best_by_brute_force(space.scores, K)}
     assert len(exact & {(row.customer_id, row.article_id) for row in found.collect()}) >= 0.95 * len(exact)

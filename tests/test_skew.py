@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.catalog import jobs
+from shelfwise.operators import diversity, features, interactions, sparse_search
 from shelfwise.operators.lookup import salted_lookup
+from shelfwise.operators.popularity import PopularLists
+from shelfwise.operators.tiles import Grid
+from shelfwise.plans.data import RetailData
+from shelfwise.session import SPLIT_SKEWED_JOINS, configured
+from shelfwise.sources.workspace import materialize
 from tests.support import assert_same_rows, rows_of, stated, write_tables
 
 
@@ -44,3 +50,77 @@ def test_jobs_with_a_row_per_purchase_spread_the_copies(spark, as_on_a_cluster,
     result = jobs()[name](spark, copies_dir)
     assert_same_rows(rows_of(result), stated(copies_dir, name))
     assert largest_share(result) < 0.3
+
+
+def test_a_key_held_by_every_query_is_shipped_by_many_tasks(spark, as_on_a_cluster):
+    queries = spark.range(2000).selectExpr("string(id) AS query_id", "explode(array('hub', string(id))) AS key", "1D AS weight")
+    links = spark.range(22_000).selectExpr(
+        "if(id < 2000, string(id), 'hub') AS key", "string(id) AS target_id", "1D AS strength"
+    )
+    _, shipped = sparse_search._tile_sides(queries, links, Grid(64, 1))
+    assert largest_share(shipped.select(F.explode("strength"))) < 0.3
+
+
+def test_one_very_long_list_neither_gathers_the_other_requests_nor_is_cut(spark, as_on_a_cluster):
+    scores = spark.range(25_000).selectExpr("'all' AS age_group", "string(id) AS article_id", "1 / (id + 1) AS score")
+    audience = spark.range(0, 40_000, 1, 8).selectExpr("id", "'all' AS age_group", "if(id = 0, 1000000, 12) AS n")
+    lists = PopularLists(scores, 1_000_000).for_audience(materialize(audience), F.col("n")).select("id", "rank")
+    assert largest_share(lists) < 0.2
+    assert sorted(row["rank"] for row in lists.where("id = 0").collect()) == list(range(1, 25_001))
+    assert lists.count() == 25_000 + 12 * 39_999
+
+
+def attribute_totals(pairs, catalog, index):
+    return features.attribute_totals(pairs, catalog)
+
+
+def ranker_features(pairs, catalog, index):
+    totals = materialize(features.attribute_totals(pairs, catalog))
+    customers = features.customer_behaviour(totals, F.current_date()).withColumn("age", F.lit(30.0))
+    return features.FeatureTables(customers, features.customer_affinities(totals), catalog).attach(pairs)
+
+
+def feedback_matrix(pairs, catalog, index):
+    return interactions.interaction_confidence(pairs, index)
+
+
+def category_cap(pairs, catalog, index):
+    return diversity.cap_categories(diversity.with_category(pairs, catalog), "rank", 3)
+
+
+def marginal_relevance(pairs, catalog, index):
+    return diversity.maximal_marginal_relevance(pairs, catalog.select("article_id", "embedding"), 0.7, width=1)
+
+
+@pytest.mark.parametrize("join", [attribute_totals, ranker_features, feedback_matrix, category_cap, marginal_relevance])
+def test_joins_on_a_best_seller_are_split(spark, as_on_a_cluster, capsys, join):
+    pairs = spark.range(30_000).selectExpr(
+        "string(id) AS customer_id",
+        "string(if(id % 3 = 0, 0, id % 1000)) AS article_id",
+        *[f"1 AS {column}" for column in ("n", "rank", "n_purchases")],
+        *[f"DATE '2020-08-01' AS {column}" for column in ("first_date", "last_date")],
+        "1D AS score",
+    )
+    attributes = [f"string(id % 7) AS {column}" for column in features.ATTRIBUTES]
+    catalog = spark.range(1000).selectExpr("string(id) AS article_id", *attributes, "array(1F) AS embedding")
+    index = spark.range(30_000).selectExpr(
+        "explode(array('customer', 'article')) AS entity", "string(id) AS entity_id", "id AS idx"
+    )
+    # Sizes are scaled down to this table, and the factor to its eight partitions.
+    scaled = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with configured(spark, scaled):
+        joined = join(*map(materialize, (pairs, catalog, index)))
+        joined.collect()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_jobs_split_skewed_joins_in_a_callers_session_too(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset(SPLIT_SKEWED_JOINS)
+    RetailData(session, awkward_dir)
+    assert session.conf.get(SPLIT_SKEWED_JOINS) == "true"
