@@ -13,32 +13,42 @@ PAIR = ["article_a", "article_b"]
 BLOCK_ARTICLES = 256
 
 
-def article_pairs(items: DataFrame, basket: list[str]) -> DataFrame:
+def article_pairs(items: DataFrame, basket: list[str], needs: str | None = None) -> DataFrame:
     """Each pair of a basket's articles once, as structs ``a`` and ``b`` of the item columns, lower id first.
 
     Repeated rows of ``items`` count once. The pairs are the result, so none can be skipped; instead a large
-    basket is cut into blocks, and every two of its blocks make a separate piece of work.
+    basket is cut into blocks, and every two of its blocks make a separate piece of work. ``needs`` names a
+    boolean column: pairs in which it holds for neither item are then never formed.
     """
     item = F.struct("article_id", *[name for name in items.columns if name not in (*basket, "article_id")])
     contents = F.collect_set(item).alias("items")
     rough_size = F.approx_count_distinct("article_id", 0.2)
     large = items.groupBy(*basket).agg(F.ceil(rough_size / BLOCK_ARTICLES).alias("blocks")).where("blocks > 1")
     if large.isEmpty():
-        pairs = _within(items.groupBy(*basket).agg(contents))
+        pairs = _within(items.groupBy(*basket).agg(contents), needs)
     else:
         block = F.pmod(F.xxhash64("article_id"), F.coalesce("blocks", F.lit(1))).alias("block")
         blocks = items.join(materialize(large), basket, "left").groupBy(*basket, "blocks", block).agg(contents)
         blocks = materialize(blocks.repartition(wide_partitions(items.sparkSession), *basket, "block"))
-        pairs = _within(blocks).unionByName(_across(blocks.where(F.col("blocks") > 1), basket))
+        pairs = _within(blocks, needs).unionByName(_across(blocks.where(F.col("blocks") > 1), basket, needs))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _within(blocks: DataFrame) -> DataFrame:
+def _within(blocks: DataFrame, needs: str | None) -> DataFrame:
+    """Each item is paired with those before it. With the needed items last, only they have to take a turn."""
+    if needs:
+        others, needed = F.filter("items", lambda item: ~item[needs]), F.filter("items", lambda item: item[needs])
+        blocks = blocks.withColumn("items", F.concat(others, needed))
     firsts = blocks.where(F.size("items") > 1).select("items", F.posexplode("items").alias("place", "a"))
-    return firsts.select("a", F.explode(F.slice("items", 1, F.col("place"))).alias("b"))
+    turns = firsts.where(F.col("a")[needs]) if needs else firsts
+    return turns.select("a", F.explode(F.slice("items", 1, F.col("place"))).alias("b"))
 
 
-def _across(blocks: DataFrame, basket: list[str]) -> DataFrame:
+def _across(blocks: DataFrame, basket: list[str], needs: str | None) -> DataFrame:
+    partners = F.col("later_items")
+    if needs:
+        partners = F.when(F.col("a")[needs], partners).otherwise(F.col("needed_items"))
+    needed_items = F.filter("later_items", lambda item: item[needs]) if needs else F.col("later_items")
     later = blocks.where(F.col("block") > 0).select(
         *basket,
         F.col("block").alias("later_block"),
@@ -48,8 +58,9 @@ def _across(blocks: DataFrame, basket: list[str]) -> DataFrame:
     return (
         later.join(blocks, [*basket, "block"])
         .repartition(wide_partitions(blocks.sparkSession), *basket, "block", "later_block")
-        .select("later_items", F.explode("items").alias("a"))
-        .select("a", F.explode("later_items").alias("b"))
+        .withColumn("needed_items", needed_items)
+        .select("later_items", "needed_items", F.explode("items").alias("a"))
+        .select("a", F.explode(partners).alias("b"))
     )
 
 

@@ -1,0 +1,26 @@
+"""Storing rows by a hash of their key, so that looking up a few keys reads only the files that hold them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+BUCKETS = 8192
+
+
+def _bucket(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def in_buckets(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with their bucket in column ``BUCKET``, arranged so that each bucket is written to one file."""
+    return rows.withColumn(BUCKET, _bucket(keys)).hint("rebalance", BUCKET)
+
+
+def buckets_of(rows: DataFrame, keys: list[str]) -> Column:
+    """A filter for the buckets of these rows' keys. Parquet's dictionaries let a scan skip all other row groups."""
+    touched = rows.select(_bucket(keys)).distinct().toArrow()[0].to_pylist()
+    if len(touched) > BUCKETS // 2:
+        return F.lit(True)
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, touched or [-1]))})")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.sources.buckets import BUCKET, buckets_of, in_buckets
 from shelfwise.sources.files import Files
 from shelfwise.sources.workspace import shared_folder
 
@@ -88,6 +89,7 @@ class KeyedTable:
     """A table that takes upserts. A version holds only the changed rows; readers keep each key's newest.
 
     Every ``full_every``-th version holds the whole table, which bounds how many versions a read opens.
+    Rows are stored by key bucket, so a lookup reads only the buckets of its keys.
     """
 
     full_every = 16
@@ -111,12 +113,21 @@ class KeyedTable:
         last_full = max((number for number in versions if number % self.full_every == 0), default=0)
         folders = [folder for number, folder in versions.items() if number >= last_full]
         changes = self._log.read(folders)
-        narrowed = narrow(changes).select(*changes.columns)
+        narrowed = narrow(changes).select(*changes.columns).drop(BUCKET)
         return narrowed.drop("_version") if len(folders) == 1 else self._newest(narrowed)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``wanted``, which should be cheap to read."""
+        touched = buckets_of(wanted, self.keys)
+        return self.current(lambda rows: rows.where(touched).join(wanted, self.keys, "left_semi"))
+
     def with_stored_rows(self, additions: DataFrame) -> DataFrame:
         """``additions`` together with the stored rows of the same keys, ready to be combined and upserted."""
-        return additions.unionByName(self.current(lambda rows: rows.join(additions, self.keys, "left_semi")))
+        return additions.unionByName(self.lookup(additions))
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote: at least those that it changed."""
+        return self._log.read([self._log.versions()[version]]).drop("_version", BUCKET)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key. Repeating a ``version``, as a replayed batch does, has no effect."""
@@ -126,7 +137,8 @@ class KeyedTable:
             written = changes
             if version % self.full_every == 0 and self.exists():
                 written = self.current().join(changes, self.keys, "left_anti").unionByName(changes)
-            return written.select(*changes.columns, F.lit(version).cast("long").alias("_version"))
+            numbered = written.select(*changes.columns, F.lit(version).cast("long").alias("_version"))
+            return in_buckets(numbered, self.keys)
 
         self._log.write_once(version, rows)
 

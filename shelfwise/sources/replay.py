@@ -1,40 +1,71 @@
-"""Replaying a stored table as a stream, to backfill a streaming job."""
+"""Replaying a stored table as a stream, to backfill a streaming job and to catch up with the table later."""
 
 from __future__ import annotations
 
 import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfwise.session import task_slots
 from shelfwise.sources.files import Files
-from shelfwise.sources.outputs import Table
+from shelfwise.sources.workspace import materialize
 
 MIN_FILE_ROWS = 10_000
 MAX_FILE_ROWS = 2_000_000
+IDS_PER_PERIOD = 1_000_000
 
 
-def replay(rows: DataFrame, arrival: str, landing: Table, batches: int = 3) -> DataFrame:
+def replay(rows: DataFrame, arrival: str, landing: str, batches: int = 3) -> DataFrame:
     """Stream ``rows``, unchanged and in order of ``arrival``, in at least ``batches`` micro-batches.
 
-    The rows are cut into files in ``landing`` once, so a restarted query finds the files its checkpoint names.
+    The stream reads copies in the folder ``landing``, where files are only ever added, so a restarted query finds
+    those that its checkpoint names. Each call lands the rows that are not there yet, however the table has been
+    extended or rewritten in between and wherever an earlier landing stopped.
     """
-    spark = rows.sparkSession
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    if files.matching(landing, "*/part-*"):
+        landed = spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing)
+        new = materialize(_not_landed(rows, landed, arrival))
+        n_files = 0 if new.isEmpty() else _land(new, arrival, landing, batches)
+    else:
+        n_files = _land(rows, arrival, landing, batches)
+    per_batch = max(1, min(n_files // batches, task_slots(spark)))
+    reader = spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True)
+    return reader.parquet(landing)
 
-    def deliveries() -> DataFrame:
-        batch_rows = rows.count() / batches
-        file_rows = min(max(batch_rows / task_slots(spark), MIN_FILE_ROWS), MAX_FILE_ROWS)
-        n_files = batches * max(1, round(batch_rows / file_rows))
-        numbered = rows.withColumn("copy", F.monotonically_increasing_id())
-        return numbered.repartitionByRange(n_files, arrival, "copy").drop("copy")
 
-    landing.write_once(0, deliveries)
-    folder = landing.versions()[0]
+def _land(rows: DataFrame, arrival: str, landing: str, batches: int) -> int:
+    """Cut the rows into files by arrival, and return how many there are."""
+    spark, folder = rows.sparkSession, f"{landing}/{uuid.uuid4().hex}"
+    batch_rows = rows.count() / batches
+    file_rows = min(max(batch_rows / task_slots(spark), MIN_FILE_ROWS), MAX_FILE_ROWS)
+    numbered = rows.withColumn("copy", F.monotonically_increasing_id())
+    cut = numbered.repartitionByRange(batches * max(1, round(batch_rows / file_rows)), arrival, "copy")
+    cut.drop("copy").write.parquet(folder)
     files = Files(spark)
     parts = files.matching(folder, "part-*")
     # The file source takes the oldest files first.
     for stamp, part in enumerate(parts, int(time.time()) * 1000 - len(parts)):
         files.set_modified(part, stamp)
-    per_batch = max(1, min(len(parts) // batches, task_slots(spark)))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    return len(parts)
+
+
+def _not_landed(rows: DataFrame, landed: DataFrame, arrival: str) -> DataFrame:
+    """The rows, counting repeats, that ``landed`` lacks. Only periods whose checksums differ are compared row by row."""
+    is_id = isinstance(rows.schema[arrival].dataType, NumericType)
+    period = F.xxhash64(F.floor(F.col(arrival) / IDS_PER_PERIOD) if is_id else F.to_date(arrival))
+
+    def checksums(table: DataFrame) -> DataFrame:
+        return table.groupBy(period.alias("period")).agg(content_checksum(table))
+
+    changed = materialize(checksums(rows).subtract(checksums(landed)).select("period"))
+    current, known = (table.join(changed, period == F.col("period"), "left_semi") for table in (rows, landed))
+    return current.exceptAll(known)
+
+
+def content_checksum(table: DataFrame) -> Column:
+    """An aggregate that changes with any row of ``table``, but not with their order."""
+    return F.sum(F.xxhash64(F.to_json(F.struct(*table.columns))).cast("decimal(28, 0)"))

@@ -38,7 +38,7 @@ def _with_colour(purchases: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def _without_adjacent_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch. Streaming deduplication has no map-side step of its own."""
+    """Drop repeats within each Arrow batch. Neither salt nor streaming deduplication splits copies of one row."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,8 +57,8 @@ def track_activity(
     """
     purchases = complete(purchases)
     facts = F.stack(F.lit(2), F.lit("article"), "article_id", F.lit("colour"), "colour_group_name")
-    seen = _with_colour(purchases, articles).select("customer_id", facts.alias("kind", "value")).dropna()
-    first_seen = _without_adjacent_copies(seen).dropDuplicates()
+    bought = _with_colour(_without_adjacent_copies(purchases.select("customer_id", "article_id")), articles)
+    first_seen = bought.select("customer_id", facts.alias("kind", "value")).dropna().dropDuplicates()
     totals = (
         purchases.unionByName(first_seen, allowMissingColumns=True)
         .groupBy("customer_id")

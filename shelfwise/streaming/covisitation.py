@@ -39,7 +39,7 @@ def track_covisitation(purchases: DataFrame, folder: Output) -> DataStreamWriter
         new = items.write_once(batch_id, lambda: batch.distinct().join(earlier, PURCHASE, "left_anti"))
         reopened = earlier.join(new.select(*BASKET).distinct(), BASKET, "left_semi")
         touched = new.withColumn("is_new", F.lit(True)).unionByName(reopened.withColumn("is_new", F.lit(False)))
-        new_pairs = baskets.article_pairs(touched, BASKET).where(F.col("a.is_new") | F.col("b.is_new"))
+        new_pairs = baskets.article_pairs(touched, BASKET, needs="is_new")
         raised = baskets.by_pair(new_pairs).agg(F.count("*").alias("baskets"))
         if counts.exists():
             both = counts.with_stored_rows(materialize(raised))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.functions.numeric import time_decay
+from shelfwise.functions.numeric import best_first, time_decay
 from shelfwise.operators import popularity
 from shelfwise.operators.interactions import complete, latest_date, pair_totals
+from shelfwise.operators.ordering import top_k
 from shelfwise.plans.data import RetailData
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.outputs import Output
@@ -18,6 +19,8 @@ from shelfwise.sources.workspace import materialize
 from shelfwise.streaming.backfill import backfill, each_batch
 
 LIST_DEPTH = 100
+# More than a list holds, so that rounding cannot decide which of two nearly tied articles is forgotten.
+KEPT_LEADERS = 10 * LIST_DEPTH
 GROUP_ARTICLE = ["age_group", "article_id"]
 
 
@@ -27,14 +30,15 @@ def track_trending(
     """Publish the top 100 of every age group, and of all buyers, after each batch.
 
     Decayed sales are stored per group and article with the day ``t_dat`` they refer to. They can be
-    moved to any later day by one multiplication, so only the sums that a batch adds to are rewritten.
+    moved to any later day by one multiplication, so only the sums that a batch adds to are rewritten. All sums
+    decay alike, so a batch's lists hold only earlier leaders and the articles that it sold.
     """
     stored, lists = folder.keyed_table("sales", GROUP_ARTICLE), folder.table("lists")
-    decay_days = settings.popularity.decay_days
+    leaders, decay_days = folder.table("leaders"), settings.popularity.decay_days
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("t_dat").union(stored.current().select("t_dat")) if stored.exists() else batch
-        today = latest_date(days)
+        earlier = [leaders.read([path]) for path in list(leaders.versions(before=batch_id).values())[-1:]]
+        today = latest_date(reduce(DataFrame.union, [rows.select("t_dat") for rows in (batch, *earlier)]))
         sales_today = F.col("sales") * time_decay(today, decay_days)
         if not stored.has_version(batch_id):
             changed = (
@@ -48,7 +52,10 @@ def track_trending(
                 both = stored.with_stored_rows(materialize(changed))
                 changed = both.groupBy(*GROUP_ARTICLE).agg(F.sum(sales_today).alias("sales"), today.alias("t_dat"))
             stored.upsert(changed, batch_id)
-        scores = popularity.relative_scores(stored.current().withColumn("sales", sales_today))
+        contenders = reduce(DataFrame.unionByName, earlier, stored.written_by(batch_id))
+        current = contenders.groupBy(*GROUP_ARTICLE).agg(F.max(sales_today).alias("sales"), today.alias("t_dat"))
+        best = top_k(current, ["age_group"], best_first("sales", "article_id"), KEPT_LEADERS).drop("rank")
+        scores = popularity.relative_scores(leaders.write_once(batch_id, lambda: best))
         lists.write_once(batch_id, partial(popularity.top_lists, scores, LIST_DEPTH))
 
     return each_batch(complete(purchases), folder, handle)

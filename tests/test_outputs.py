@@ -11,7 +11,7 @@ from shelfwise.sources import workspace
 from shelfwise.sources.files import Files
 from shelfwise.sources.outputs import KeyedTable, Output, Table
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_rows, rows_of, stated, write_tables
+from tests.support import assert_same_rows, rows_of, scanned_rows, stated, write_tables
 
 
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
@@ -39,6 +39,14 @@ def test_upserts_keep_each_keys_newest_row_across_full_versions(spark, tmp_path,
     assert dict(table.current().collect()) == expected
 
 
+def test_looking_up_one_key_reads_a_small_part_of_a_large_table(spark, tmp_path, uncoalesced):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for sign in (1, -1):
+        table.upsert(spark.range(100_000).withColumn("value", sign * F.col("id")))
+    found = table.lookup(spark.range(7, 8))
+    assert scanned_rows(found) < 200_000 / 6 and found.collect() == [(7, -7)]
+
+
 def test_intermediate_tables_go_below_the_configured_shared_folder(spark):
     (path,) = workspace.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
@@ -89,6 +97,18 @@ def test_merging_in_instalments_or_twice_ends_in_the_same_table(spark, awkward_d
     assert len(line_ids) == len(set(line_ids)) > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "base"), [(ingestion.merge_articles_csv, "articles"), (serving.refresh_recommendations, "served_lists")]
+)
+def test_a_rerun_takes_in_rows_added_to_the_base_table(spark, awkward_dir, tmp_path, job, base):
+    tables = awkward_tables()
+    earlier = {**tables, base: tables[base][::2], "customer_profiles": []}
+    for data_dir in (write_tables(tmp_path / "earlier", **earlier), awkward_dir):
+        result = job(spark, data_dir, output=str(tmp_path / "output"))
+    key = result.columns[0]
+    assert {row[key] for row in result.collect()} == {row[key] for row in stated(awkward_dir, job.__name__)}
+
+
 def test_reruns_leave_each_response_and_rejection_once_as_json_lines(spark, awkward_dir, half_delivered, tmp_path):
     for data_dir in (half_delivered, awkward_dir):
         serving.export_campaign_lists(spark, data_dir, output=str(tmp_path / "output"))

@@ -1,6 +1,8 @@
 """Streaming jobs end in the batch result, whatever the arrival order and wherever they are stopped."""
 
 import random
+import shutil
+from datetime import date
 from functools import partial
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shelfwise.catalog import jobs
 from shelfwise.operators.baskets import covisitation_scores
 from shelfwise.plans.data import RetailData
+from shelfwise.session import configured
 from shelfwise.sources.inputs import SCHEMAS
 from shelfwise.sources.outputs import KeyedTable, Output, Table
 from shelfwise.streaming import activity, covisitation, reuse, trending
@@ -82,3 +85,42 @@ def test_rows_may_arrive_in_any_order_between_restarts(spark, awkward_dir, tmp_p
         stream = spark.readStream.schema(SCHEMAS[table]).parquet(f"{tmp_path}/inbox/*/{table}.parquet")
         start(stream, RetailData(spark, awkward_dir), folder).trigger(availableNow=True).start().awaitTermination()
     assert_same_rows(rows_of(result(folder)), stated(awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", [*LIVE_JOBS, "stream_refresh"])
+def test_a_restart_takes_in_the_rows_added_to_the_table(spark, awkward_dir, tmp_path, name):
+    tables, table = awkward_tables(), "api_requests" if name == "stream_request_reuse" else "purchases"
+    rows = tables[table]
+    # Only rows from after training come late here, so that the fitted recommender stays the same.
+    late = [i % 2 and (name != "stream_refresh" or (row[0] or date.min) >= date(2020, 9, 1)) for i, row in enumerate(rows)]
+    first, second = (
+        write_tables(tmp_path / f"delivery{side}", **{table: [row for row, is_late in zip(rows, late) if is_late == side]})
+        for side in (0, 1)
+    )
+    data = tmp_path / "data"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    (data / f"{table}.parquet").mkdir()
+    for number, delivery in enumerate((first, second)):
+        shutil.copy(f"{delivery}/{table}.parquet", data / f"{table}.parquet" / f"{number}.parquet")
+        result = jobs()[name](spark, str(data), output=str(tmp_path / "output"))
+    assert any(late) and not list(tmp_path.glob("output/refitted-*"))
+    assert_same_rows(rows_of(result), stated(awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", ["stream_user_activity", "stream_refresh"])
+def test_a_rewritten_table_is_caught_up_with_and_an_unchanged_one_adds_no_batch(spark, awkward_dir, tmp_path, name):
+    tables = awkward_tables()
+    half = write_tables(tmp_path / "half", **{**tables, "purchases": tables["purchases"][::2]})
+    batches = []
+    for data_dir in (half, awkward_dir, awkward_dir):
+        result = jobs()[name](spark, data_dir, output=str(tmp_path / "output"))
+        batches.append(len(list(tmp_path.glob("output/**/commits/[0-9]*"))))
+    assert batches[0] < batches[1] == batches[2]
+    assert_same_rows(rows_of(result), stated(awkward_dir, name))
+
+
+def test_activity_state_is_kept_in_rocksdb_in_any_session(spark, awkward_dir, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with configured(spark, {provider: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}):
+        activity.stream_user_activity(spark, awkward_dir, output=str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
