@@ -30,6 +30,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, default in (job.__kwdefaults__ or {}).items():
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
+        elif isinstance(default, tuple):
+            kind = {"type": type(default[0]), "nargs": "+"}
         else:
             kind = {"type": _settings_file if name == "settings" else str if default is None else type(default)}
         help_text = OPTION_HELP.get(name, f"default: {default}")

@@ -18,6 +18,7 @@ from shelfwise.sources.workspace import small_table
 CUTOFFS = (5, 12, 20)
 HEADLINE_CUTOFF = 12
 INTERVAL_METRICS = ("ap", "ndcg", "hit", "recall")
+SUMMARY_METRICS = ("mean_precision", "mean_recall", "mean_ap", "mean_ndcg", "hit_rate", "catalog_coverage")
 LIST = ["model_name", "customer_id"]
 MAX_MODELS = 10_000
 
@@ -160,15 +161,15 @@ def summarize(lists: ModelLists, truth: DataFrame, cutoffs: Sequence[int] = CUTO
     )
 
 
-def compare_models(summary: DataFrame, baseline: str) -> DataFrame:
-    """Add to a summary each model's ``model_rank`` by mean average precision, and its ``lift`` over ``baseline``."""
+def compare_models(summary: DataFrame, baseline: str, metric: str = "mean_ap") -> DataFrame:
+    """Add to a summary each model's ``model_rank`` by the column ``metric``, and its ``lift`` over ``baseline``."""
     cutoff = Window.partitionBy("k")
-    baseline_ap = F.max(F.when(F.col("model_name") == baseline, F.col("mean_ap"))).over(cutoff)
+    baseline_value = F.max(F.when(F.col("model_name") == baseline, F.col(metric))).over(cutoff)
     return summary.select(
         "model_name",
-        F.row_number().over(cutoff.orderBy(F.desc("mean_ap"), "model_name")).alias("model_rank"),
+        F.row_number().over(cutoff.orderBy(F.desc(metric), "model_name")).alias("model_rank"),
         *summary.columns[1:],
-        F.try_divide("mean_ap", baseline_ap).alias("lift"),
+        F.try_divide(metric, baseline_value).alias("lift"),
     )
 
 
