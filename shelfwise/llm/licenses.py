@@ -88,10 +88,11 @@ def _shingles(scan: LicenseScan) -> Column:
 def _template_pieces(templates: DataFrame, scan: LicenseScan) -> DataFrame:
     """Rows of ``license``, its whole ``notice`` as distinct shingles, and the ``shingles`` of one even piece."""
     count = F.greatest(F.ceil(F.size("notice") / scan.window), F.lit(1))
+    own = F.filter("notice", lambda _, i: F.floor(i * count / F.size("notice")) == F.col("piece"))
     return (
         templates.select("license", F.array_distinct(_shingles(scan)).alias("notice"))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumn("shingles", F.filter("notice", lambda _, i: F.floor(i * count / F.size("notice")) == F.col("piece")))
+        .withColumn("shingles", own)
     )
 
 

@@ -49,7 +49,8 @@ class Mixture:
     def shares(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``."""
         taken = (F.col("size") * F.col("copies")).alias("taken")
-        return self._with_copies(self.sizes).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+        counted = self._with_copies(self.sizes)
+        return counted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Each row, with all its columns, as often as the mix takes it. Its copies lie in different partitions."""

@@ -74,7 +74,8 @@ def _routes(matches: DataFrame, window: int) -> DataFrame:
     )
 
     shard = block_of(F.xxhash64("source_id", segment_of("source_first")), shards).alias("shard")
-    probes = stage(matches.groupBy("doc_id", segment_of("first").alias("segment"), shard).agg(*stretch("first", "last")))
+    probes = matches.groupBy("doc_id", segment_of("first").alias("segment"), shard)
+    probes = stage(probes.agg(*stretch("first", "last")))
     batches = F.ceil(F.sum("length") / BATCH_WORDS).alias("batches")
     loads = stage(probes.groupBy("shard").agg(F.count("*").alias("count"), batches))
     probes = lookup_by_counts(probes, loads, ["shard"], "doc_id", loads)
@@ -135,11 +136,11 @@ def _build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stream(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for row in _single_rows(batches):
         automaton = SuffixAutomaton(*(row[name] for name in AUTOMATON_COLUMNS))
-        spans = [
-            {**passage, "start": passage["start"] + start, "end": passage["start"] + end}
-            for passage in row["passages"]
-            for start, end in maximal_spans(automaton.matching_statistics(passage["text"], passage["doc_id"]), min_words)
-        ]
+        spans = []
+        for passage in row["passages"]:
+            statistics, offset = automaton.matching_statistics(passage["text"], passage["doc_id"]), passage["start"]
+            for start, end in maximal_spans(statistics, min_words):
+                spans.append({**passage, "start": offset + start, "end": offset + end})
         yield pa.RecordBatch.from_pylist(spans, SPANS)
 
 

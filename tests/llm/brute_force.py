@@ -70,7 +70,8 @@ def without_repeated_spans(rows: list[tuple], length: int) -> list[tuple]:
     results = []
     for doc_id, text in rows:
         found = words(text)
-        starts = [i for i, window in enumerate(windows(found, length)) if doc_id is not None and earliest[window] < doc_id]
+        runs = [] if doc_id is None else windows(found, length)
+        starts = [start for start, window in enumerate(runs) if earliest[window] < doc_id]
         removed = {start + i for start in starts for i in range(length)}
         kept = " ".join(word for place, word in enumerate(found) if place not in removed)
         results.append((doc_id, len(found), len(removed), kept))
@@ -84,5 +85,5 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         "access": ([match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "")], 18),
         "hex": ([match.span() for match in re.finditer("[0-9a-f]+", text or "")], 16),
     }
-    spans = [(kind, start, end) for kind, (found, least) in kinds.items() for start, end in found if end - start >= least]
+    spans = [(kind, *span) for kind, (found, least) in kinds.items() for span in found if span[1] - span[0] >= least]
     return sorted(spans, key=lambda span: span[1])

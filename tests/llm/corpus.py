@@ -31,6 +31,7 @@ def edited(text: str, places, mark: str = "changed") -> str:
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, repeated rows and ids, and unusual characters."""
     text, long_text = prose(1, 80), prose(2, 30_000)
+    unusual = "naïve\u00a0Ünï 漢字 😀 e\u0301 a\u2003b \x1c\x00 \u0085 <|endoftext|> #*$ it's"
     return [
         (1, text, "en", "web"),
         (1, text, "en", "web"),
@@ -44,7 +45,7 @@ def odd_rows() -> list[tuple]:
         (9, f"{prose(3, 20)}\r\n{long_text}", "en", "web"),
         (10, "x" * 100_000, "en", "web"),
         (11, "again " * 5000, "en", "web"),
-        (12, "naïve\u00a0Ünï 漢字 😀 e\u0301 a\u2003b \x1c\x00 \u0085 <|endoftext|> #*$ it's\n\nline\nline\n \n ", "fr", "Ω"),
+        (12, f"{unusual}\n\nline\nline\n \n ", "fr", "Ω"),
         (13, prose(4, 60), "en", "web"),
         (13, prose(5, 70), "en", "books"),
         (14, prose(5, 70), "en", None),

@@ -41,11 +41,14 @@ def test_links_at_the_threshold_and_through_a_chain(spark):
     assert {row.doc_id for row in found if row.kept} == {1, 3, 15}
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+def test_crowded_buckets_lose_no_link_even_if_their_leaders_find_few(spark, monkeypatch):
     """Variants of one text that are mostly just too different, beside documents that only share a passage."""
     monkeypatch.setattr(crowded_buckets, "BLOCK_CHARACTERS", 50_000)
     monkeypatch.setattr(crowded_buckets, "MATRIX_COLUMNS", 64)
     monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
+    all_pairs = near_duplicates._candidate_pairs
+    monkeypatch.setattr(near_duplicates, "_candidate_pairs", lambda members: all_pairs(members).where("doc_id < 50"))
     draw, base, passage = random.Random(0), prose(0, 120), prose(1, 90)
     variants = [edited(base, draw.sample(range(120), 4), f"v{i}x") for i in range(100)]
     texts = variants + [f"{text} and so on" for text in variants[:40]]
@@ -59,7 +62,7 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "remaining_links", recording)
     assert same_rows(near_duplicate_groups(corpus(spark, rows)).collect(), brute_force.near_duplicate_groups(rows, 5))
-    assert not repaired[0].isEmpty()
+    assert repaired[0].count() >= 20
 
 
 def test_a_large_group_costs_few_comparisons_per_member(spark, monkeypatch):

@@ -1,6 +1,6 @@
-import hashlib
 import random
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from shelfwise.llm import jobs, shared_windows, staging, substrings
 from shelfwise.llm.substrings import remove_repeated_spans
 from shelfwise.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton, build_automaton
+from shelfwise.statements import statement
 from tests.llm.brute_force import without_repeated_spans
 from tests.llm.corpus import corpus, prose, same_rows
 
@@ -42,7 +43,8 @@ def test_spans_are_maximal_and_the_first_occurrence_stays(spark):
 @pytest.mark.parametrize("tiny_limits", [False, True], ids=["broadcast automata", "many shards, batches and segments"])
 def test_random_texts_with_a_hot_passage(spark, monkeypatch, tiny_limits):
     if tiny_limits:
-        for name, value in {"SEGMENT": 16, "CHUNK_BYTES": 2000, "TEXT_BYTES_PER_PART": 2000, "PENDING_RECORDS": 50}.items():
+        limits = {"SEGMENT": 16, "CHUNK_BYTES": 2000, "TEXT_BYTES_PER_PART": 2000, "PENDING_RECORDS": 50}
+        for name, value in limits.items():
             monkeypatch.setattr(shared_windows, name, value)
         monkeypatch.setattr(substrings, "SHARD_WORDS", 500)
         monkeypatch.setattr(substrings, "BATCH_WORDS", 500)
@@ -63,6 +65,8 @@ def test_empty_table_and_nothing_repeated(spark, empty):
     assert remove_repeated_spans(corpus(spark, [(1, "a  b")])).collect() == [(1, 2, 0, [], "a b")]
 
 
-def test_sample_data(spark, sample_dir, sample_texts):
-    expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in without_repeated_spans(sample_texts, 13)]
+def test_sample_data(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir('sf0.01')}/documents.parquet").create_view("documents")
+        expected = database.execute(statement("repeated_span_report")).fetchall()
     assert same_rows(jobs.repeated_span_report(spark, sample_dir("sf0.01")).collect(), expected)

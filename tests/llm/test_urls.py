@@ -57,7 +57,8 @@ def site(spark):
 
 def test_a_mostly_bad_template_blocks_its_unlabelled_pages_on_that_host_only(site):
     rows, slugs = site
-    assert {url for url, row in rows.items() if row.verdict == "block"} == {f"http://a.test/tag/{s}" for s in slugs[:80]}
+    blocked = {url for url, row in rows.items() if row.verdict == "block"}
+    assert blocked == {f"http://a.test/tag/{slug}" for slug in slugs[:80]}
     assert {row.template for url, row in rows.items() if "/tag/" in url} == {"/tag/*"}
 
 
