@@ -22,7 +22,8 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 
 def layer_shapes(width: int) -> dict[str, list[tuple[int, int]]]:
     """Each tower's (units, inputs) per layer, for embeddings of ``width`` values."""
-    return {tower: [(HIDDEN_UNITS, n), (width, HIDDEN_UNITS), (width, 2 * width)] for tower, n in FEATURE_COUNTS.items()}
+    upper = [(width, HIDDEN_UNITS), (width, 2 * width)]
+    return {tower: [(HIDDEN_UNITS, n), *upper] for tower, n in FEATURE_COUNTS.items()}
 
 
 def dense_rows(width: int) -> int:

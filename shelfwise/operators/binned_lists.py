@@ -88,7 +88,7 @@ class BinnedLists:
             sums, n_lists = totals[QUALITY, n_trees].reshape(2, 2)
             return tuple(np.round(sums / np.maximum(n_lists, 1), 12).tolist())
 
-        splits = [np.array([split(number, slot) for slot in range(tree.n_slots)]) for number, tree in enumerate(growing)]
+        splits = [np.array([split(i, slot) for slot in range(tree.n_slots)]) for i, tree in enumerate(growing)]
         return splits, [mean_ndcg(n_trees) for n_trees in measured]
 
 

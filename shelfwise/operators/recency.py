@@ -10,7 +10,6 @@ from shelfwise.operators.baskets import article_pairs, by_pair
 from shelfwise.operators.interactions import CANDIDATE, CUSTOMER_ARTICLE
 from shelfwise.operators.link_pruning import HubGraph, pruned_top_k
 from shelfwise.settings import RecencySettings
-from shelfwise.sources.workspace import materialize
 
 
 def recent_weights(as_of: Column, settings: RecencySettings) -> dict[str, Column]:
@@ -30,7 +29,7 @@ def cooccurrence(totals: DataFrame) -> DataFrame:
     Any two of a customer's purchases add the product of their weights. Stored pair ``totals`` of
     :func:`recent_weights` give the same sums from far fewer pairs; repeats of one article make its self-edge.
     """
-    recent = totals.where(F.col("n_recent") > 0).select(*CUSTOMER_ARTICLE, "recent_weight", "recent_squares", "n_recent")
+    recent = totals.select(*CUSTOMER_ARTICLE, "recent_weight", "recent_squares", "n_recent").dropna()
     items = recent.toDF(*CUSTOMER_ARTICLE, "weight", "squares", "n")
     self_edges = (
         items.where(F.col("n") > 1)

@@ -84,11 +84,13 @@ def _tile_sides(
     routed = _with_target_blocks(queries, links, grid.target_blocks)
     routed = routed.withColumn("query_block", block_of("query_id", grid.query_blocks))
     askers = routed.where(F.col("weight").isNotNull()).select("key", "target_block", "query_block").distinct()
-    links, address = links.withColumn("target_block", block_of("target_id", grid.target_blocks)), ["key", "target_block"]
+    links = links.withColumn("target_block", block_of("target_id", grid.target_blocks))
+    address = ["key", "target_block"]
     if lane_links:
         needed = F.least(F.ceil(F.count("*") * grid.query_blocks / lane_links), F.lit(grid.query_blocks))
         hubs = links.groupBy(*address).agg(needed.alias("lanes")).where(F.col("lanes") > 1)
-        hubs, lanes = F.broadcast(hubs.orderBy(F.desc("lanes"), *address).limit(MAX_HUBS)), F.coalesce("lanes", F.lit(1))
+        hubs = F.broadcast(hubs.orderBy(F.desc("lanes"), *address).limit(MAX_HUBS))
+        lanes = F.coalesce("lanes", F.lit(1))
         askers = askers.join(hubs, address, "left").withColumn("lane", F.col("query_block") % lanes)
         links = links.join(hubs, address, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         address = [*address, "lane"]

@@ -88,7 +88,8 @@ def _search_by_length(
 
     bounded = queries.withColumn("length", length).join(floors.select("query_id", "score"), "query_id", "left")
     bounded = bounded.withColumn("cells", F.transform(F.lit(list(range(LENGTH_CLASSES))), visited))
-    return search_cells(bounded, classed, [sizes.get(cell, 0) for cell in range(LENGTH_CLASSES)], n_queries, k, excluded)
+    class_sizes = [sizes.get(cell, 0) for cell in range(LENGTH_CLASSES)]
+    return search_cells(bounded, classed, class_sizes, n_queries, k, excluded)
 
 
 class _CellLayout:

@@ -54,7 +54,7 @@ def _land(rows: DataFrame, arrival: str, landing: str, batches: int) -> int:
 
 
 def _not_landed(rows: DataFrame, landed: DataFrame, arrival: str) -> DataFrame:
-    """The rows, counting repeats, that ``landed`` lacks. Only periods whose checksums differ are compared row by row."""
+    """The rows, counting repeats, that ``landed`` lacks. Periods with equal checksums are not compared further."""
     is_id = isinstance(rows.schema[arrival].dataType, NumericType)
     period = F.xxhash64(F.floor(F.col(arrival) / IDS_PER_PERIOD) if is_id else F.to_date(arrival))
 

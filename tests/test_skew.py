@@ -53,7 +53,9 @@ def test_jobs_with_a_row_per_purchase_spread_the_copies(spark, as_on_a_cluster,
 
 
 def test_a_key_held_by_every_query_is_shipped_by_many_tasks(spark, as_on_a_cluster):
-    queries = spark.range(2000).selectExpr("string(id) AS query_id", "explode(array('hub', string(id))) AS key", "1D AS weight")
+    queries = spark.range(2000).selectExpr(
+        "string(id) AS query_id", "explode(array('hub', string(id))) AS key", "1D AS weight"
+    )
     links = spark.range(22_000).selectExpr(
         "if(id < 2000, string(id), 'hub') AS key", "string(id) AS target_id", "1D AS strength"
     )

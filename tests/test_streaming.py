@@ -91,19 +91,19 @@ def test_rows_may_arrive_in_any_order_between_restarts(spark, awkward_dir, tmp_p
 def test_a_restart_takes_in_the_rows_added_to_the_table(spark, awkward_dir, tmp_path, name):
     tables, table = awkward_tables(), "api_requests" if name == "stream_request_reuse" else "purchases"
     rows = tables[table]
-    # Only rows from after training come late here, so that the fitted recommender stays the same.
-    late = [i % 2 and (name != "stream_refresh" or (row[0] or date.min) >= date(2020, 9, 1)) for i, row in enumerate(rows)]
-    first, second = (
-        write_tables(tmp_path / f"delivery{side}", **{table: [row for row, is_late in zip(rows, late) if is_late == side]})
-        for side in (0, 1)
-    )
+    # For the refresh, only rows from after training come late, so that the fitted recommender stays the same.
+    on_time, late = [], []
+    for place, row in enumerate(rows):
+        may_wait = name != "stream_refresh" or (row[0] or date.min) >= date(2020, 9, 1)
+        (late if place % 2 and may_wait else on_time).append(row)
+    first, second = (write_tables(tmp_path / f"part{i}", **{table: part}) for i, part in enumerate((on_time, late)))
     data = tmp_path / "data"
     shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
     (data / f"{table}.parquet").mkdir()
     for number, delivery in enumerate((first, second)):
         shutil.copy(f"{delivery}/{table}.parquet", data / f"{table}.parquet" / f"{number}.parquet")
         result = jobs()[name](spark, str(data), output=str(tmp_path / "output"))
-    assert any(late) and not list(tmp_path.glob("output/refitted-*"))
+    assert late and not list(tmp_path.glob("output/refitted-*"))
     assert_same_rows(rows_of(result), stated(awkward_dir, name))
 
 
