@@ -19,7 +19,7 @@ from shelfwise.llm.language_references import (
     jensen_shannon_distance,
     word_shares,
 )
-from shelfwise.llm.text_statistics import short_or_repetitive, text_counts
+from shelfwise.llm.text_statistics import COUNTS, short_or_repetitive, text_counts
 
 
 @dataclass(frozen=True)
@@ -71,27 +71,26 @@ def keep_good_documents(
 def _assessment(documents: DataFrame, references: list[LanguageReference] | None, limits: DivergenceLimits) -> Column:
     references = fit_references(documents) if references is None else references
     text = text_or_empty()
-
-    def verdict(measured: Column) -> Column:
-        counts, nearest = measured["counts"], measured["nearest"]
-        failed = short_or_repetitive(counts["n_words"], counts["n_repeat_words"])
-        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        return F.struct(
-            *[counts[name].alias(name) for name in names],
-            failed.alias("base_failed"),
-            (~failed & F.coalesce(nearest["excess"] <= 1, F.lit(True))).alias("kept"),
-            *[nearest[name].alias(name) for name in ("reference", "class_distance", "word_distance")],
-        )
+    common = sorted({word for reference in references for word in reference.common_words})
 
     def measure(words: Column) -> Column:
-        common = sorted({word for reference in references for word in reference.common_words})
-        profile = F.struct(
-            F.size(words).alias("n_words"),
+        return F.struct(
+            *text_counts(text, words),
             class_shares(text, words).alias("classes"),
             F.filter(words, lambda word: word.isin(common)).alias("candidates"),
         )
-        nearest = let(profile, lambda bound: _nearest(bound, references, limits))
-        return F.struct(text_counts(text, words).alias("counts"), nearest.alias("nearest"))
+
+    def verdict(profile: Column) -> Column:
+        failed = short_or_repetitive(profile["n_words"], profile["n_repeat_words"])
+        return let(
+            _nearest(profile, failed, references, limits),
+            lambda nearest: F.struct(
+                *[profile[name].alias(name) for name in COUNTS],
+                failed.alias("base_failed"),
+                (~failed & F.coalesce(nearest["excess"] <= 1, F.lit(True))).alias("kept"),
+                *[nearest[name].alias(name) for name in ("reference", "class_distance", "word_distance")],
+            ),
+        )
 
     return let(let(words_of(text), measure), verdict)
 
@@ -121,8 +120,8 @@ def _compare(profile: Column, reference: Column, limits: DivergenceLimits) -> Co
     return let(F.array(*[jensen_shannon_distance(p, q) for p, q in histograms]), outcome)
 
 
-def _nearest(profile: Column, references: list[LanguageReference], limits: DivergenceLimits) -> Column:
-    """The comparison that decides on a text, or null if there is none."""
+def _nearest(profile: Column, failed: Column, references: list[LanguageReference], limits: DivergenceLimits) -> Column:
+    """The comparison that decides on a text, or null if there is none. No other language saves a ``failed`` one."""
     if not references:
         return F.lit(None).cast("struct<excess:double,reference:string,class_distance:double,word_distance:double>")
 
@@ -133,7 +132,7 @@ def _nearest(profile: Column, references: list[LanguageReference], limits: Diver
     labelled = F.filter(known, lambda reference: reference["language"] == F.col("lang"))
 
     def decide(own: Column) -> Column:
-        look_further = F.col("lang").isNull() | (own["excess"] > 1)
+        look_further = ~failed & (F.col("lang").isNull() | (own["excess"] > 1))
         others = F.filter(known, lambda reference: ~reference["language"].eqNullSafe(F.col("lang")))
         return F.when(look_further, F.least(own, F.array_min(F.transform(others, compare)))).otherwise(own)
 

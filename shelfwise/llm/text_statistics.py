@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.expressions import array_sum, contains_any, let
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -28,10 +29,10 @@ def repeated_words(words: Column) -> Column:
     def covered(keys: Column) -> Column:
         def window(start: Column) -> Column:
             trigrams = [keys[start + shift] for shift in (*range(0, REPEAT_WINDOW - 3, 3), REPEAT_WINDOW - 3)]
-            return F.struct(F.xxhash64(*trigrams).alias("hash"), start.alias("start"))
+            return F.xxhash64(*trigrams)
 
         windows = F.transform(F.sequence(F.lit(0), F.size(keys) - REPEAT_WINDOW), window)
-        starts = F.sort_array(let(F.sort_array(windows), _with_equal_neighbour)["start"])
+        starts = F.sort_array(let(windows, _places_of_repeats))
         may_repeat = (F.size(keys) > REPEAT_WINDOW) & (_surplus(keys) >= REPEAT_WINDOW - 2)
         return F.when(may_repeat, let(starts, _words_under)).otherwise(0)
 
@@ -51,11 +52,25 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _with_equal_neighbour(windows: Column) -> Column:
-    def repeats(window: Column, i: Column) -> Column:
-        return window["hash"].isin(F.get(windows, i - 1)["hash"], F.get(windows, i + 1)["hash"])
+def _places_of_repeats(hashes: Column) -> Column:
+    """Where a hash occurs that also occurs elsewhere.
 
-    return F.filter(windows, repeats)
+    Plain numbers sort several times faster than pairs, so a hash carries its place in its lowest bits for the sort.
+    Neighbours in that order are then compared by their whole hashes.
+    """
+
+    def by_hash(mask: Column) -> Column:
+        entries = F.transform(hashes, lambda hashed, place: hashed.bitwiseOR(mask).bitwiseXOR(place))
+        return F.transform(F.sort_array(entries), lambda entry: F.bitwise_not(entry).bitwiseAND(mask))
+
+    def with_equal_neighbour(places: Column) -> Column:
+        def repeats(place: Column, i: Column) -> Column:
+            return (hashes[place] == hashes[F.get(places, i - 1)]) | (hashes[place] == hashes[F.get(places, i + 1)])
+
+        return F.filter(places, repeats)
+
+    place_mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(hashes)))) - 1
+    return let(let(place_mask, by_hash), with_equal_neighbour)
 
 
 def _words_under(starts: Column) -> Column:
@@ -68,13 +83,8 @@ def short_or_repetitive(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words.cast("long"))
 
 
-def text_counts(text: Column, words: Column) -> Column:
-    """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.when(contains_any(text, SYMBOLS), F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))).otherwise(0),
-        "n_dup_lines": repeated_lines(text),
-        "n_repeat_words": repeated_words(words),
-    }
-    return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
+def text_counts(text: Column, words: Column) -> list[Column]:
+    """The ``COUNTS``: words, their characters, symbols, repeated lines and repeated words."""
+    symbols = F.when(contains_any(text, SYMBOLS), F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))).otherwise(0)
+    counts = F.size(words), F.length(F.concat_ws("", words)), symbols, repeated_lines(text), repeated_words(words)
+    return [count.cast("long").alias(name) for name, count in zip(COUNTS, counts)]
