@@ -27,6 +27,8 @@ RECOMMENDED_CONFIG = {
     **STATE_STORE_CONFIG,
     # The longer jobs generate more than the default 100 classes; keeping them saves compiling each again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line behind every column expression slows down the many small plans of a job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -107,6 +107,7 @@ def test_a_restart_takes_in_the_rows_added_to_the_table(spark, awkward_dir, tmp_
     assert_same_rows(rows_of(result), stated(awkward_dir, name))
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", ["stream_user_activity", "stream_refresh"])
 def test_a_rewritten_table_is_caught_up_with_and_an_unchanged_one_adds_no_batch(spark, awkward_dir, tmp_path, name):
     tables = awkward_tables()
