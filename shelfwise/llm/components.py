@@ -1,21 +1,33 @@
-"""Connected components by hooking and pointer jumping (Liu and Tarjan, 2019), entirely in joins and aggregates."""
+"""Connected components by hooking and pointer jumping (Liu and Tarjan, 2019), within tasks and then across them."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.staging import stage
 from shelfwise.operators.lookup import lookup_by_counts
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id reachable, for every id that reaches a smaller one.
 
-    ``links`` has two columns of ids. Every step halves the depth of all trees, so even a long chain needs few. Ids with
-    many links are salted in both joins.
+    ``links`` has two columns of ids. Blocks of bounded size first reduce their own links to stars. Joins then merge
+    the blocks' stars; every step halves the depth of all trees, and ids with many links are salted.
     """
-    edges = stage(_downwards(links))
+    links = stage(_downwards(links))
+    blocks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    stars = links.repartition(blocks).mapInArrow(_local_stars, "child long, parent long")
+    if blocks == 1:
+        return stage(stars).toDF("doc_id", "component_id")
+    edges = stage(stars.distinct())
     while True:
         ids = stage(_per_id(edges))
         # In a set of stars, no id has two parents, or both a parent and a child.
@@ -26,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = lookup_by_counts(edges, known.drop("count"), [end], other, known)
         # An edge to the lowest parent skips one level. Any other edge links the two lowest parents instead.
         start = F.when(F.col("parent") == F.col("below_child"), F.col("child")).otherwise(F.col("below_child"))
-        edges = stage(_downwards(edges.select(start, "below_parent")))
+        edges = stage(_downwards(edges.select(start, "below_parent")).distinct())
 
 
 def with_component(rows: DataFrame, components: DataFrame, name: str = "component_id") -> DataFrame:
@@ -37,7 +49,22 @@ def with_component(rows: DataFrame, components: DataFrame, name: str = "componen
 
 def _downwards(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct()
+    return ends.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+
+
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id of a block's links with the smallest id that it reaches within the block."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    ids, ends = np.unique_inverse(ends)
+    roots = np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = ids[roots] < ids
+    yield pa.record_batch({"child": ids[below], "parent": ids[roots][below]})
 
 
 def _per_id(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfwise.llm import crowded_buckets, jobs, near_duplicates, staging
+from shelfwise.llm import components, crowded_buckets, jobs, near_duplicates, staging
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from shelfwise.llm.sketches import EMPTY, fast_similarity_sketches
@@ -22,7 +22,9 @@ def test_sketches_fill_every_coordinate_and_concentrate_around_the_similarity(si
     assert agreement.std() < 1.15 * np.sqrt(0.8 * 0.2 / 128)
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [1000, 250])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     draw = random.Random(0)
     chain = draw.sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, i) for i in range(500, 900)), (7, 7)]
