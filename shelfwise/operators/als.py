@@ -4,25 +4,29 @@ Each side's pairs are laid out once, in tiles of bounded size. A half step sends
 solves for its ids and writes them to the shared folder. An id with very many pairs, such as an article that most
 customers bought, is spread over several tiles. These return their terms of its normal equations, which are added up and
 solved in the same half step, so splitting changes where the sums are made and not the factors.
+
+Factors of a checked, small size reach the tiles by broadcast instead of by join. That takes one job per half step and
+no shuffle, and gives the same factors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import from_matrix, from_row_bytes, to_row_bytes, unit_rows
 from shelfwise.functions.least_squares import Objective
 from shelfwise.operators.lookup import lookup_by_counts
-from shelfwise.operators.sums import added_up, collect_sums
+from shelfwise.operators.sums import added_up, collect_sums, totals_of
 from shelfwise.operators.tiles import ResidentTiles, block_of
 from shelfwise.session import concurrently, task_slots
 from shelfwise.settings import AlsSettings
@@ -31,6 +35,7 @@ from shelfwise.sources.workspace import materialize
 TILE_PAIRS = 250_000
 MIN_TILE_PAIRS = 40_000
 CROWDED_PAIRS = 25_000
+MAX_BROADCAST_BYTES = 32 << 20
 OTHER = {"customer": "article", "article": "customer"}
 # Factor tables have rows (idx, sums). Those with this idx hold a task's term of the factors' Gram matrix instead.
 GRAM = -1
@@ -48,28 +53,45 @@ def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) ->
 
     tiles = max(math.ceil(n_pairs / TILE_PAIRS), min(task_slots(spark), n_pairs // MIN_TILE_PAIRS))
     articles = index.where(F.col("entity") == "article").select("idx").repartition(tiles, "idx")
-    fitted = {"article": materialize(articles.mapInArrow(partial(_random_factors, settings=settings), FACTORS))}
+    start = articles.mapInArrow(partial(_random_factors, settings=settings), FACTORS)
     with ExitStack() as resident:
         sides = concurrently(spark, *[partial(_Side.lay_out, ratings, entity, tiles, resident) for entity in OTHER])
-        for _ in range(settings.iterations):
-            for entity, side in zip(OTHER, sides):
-                fitted[entity] = side.solve(fitted[OTHER[entity]], settings)
+        if _half_step_bytes(index.count(), n_pairs, tiles, settings.factors) <= MAX_BROADCAST_BYTES:
+            solved = _alternate(sides, _Side.solve_by_broadcast, start.toArrow(), settings)
+            fitted = [spark.createDataFrame(factors, FACTORS) for factors in solved]
+        else:
+            fitted = _alternate(sides, _Side.solve_by_join, materialize(start), settings)
 
     @F.arrow_udf("array<float>")
     def unpacked(rows: pa.Array) -> pa.Array:
         return from_matrix(from_row_bytes(rows, np.float32))
 
-    customers, articles = (fitted[entity].withColumn("entity", F.lit(entity)) for entity in OTHER)
+    customers, articles = (factors.withColumn("entity", F.lit(entity)) for entity, factors in zip(OTHER, fitted))
     named = index.join(customers.unionByName(articles), ["entity", "idx"])
     return named.select("entity", "entity_id", unpacked("sums").alias("factors"))
 
 
+def _half_step_bytes(n_ids: int, n_pairs: int, tiles: int, width: int) -> int:
+    """An upper bound on what a half step returns: factors, Gram terms and the equations of split ids."""
+    matrices = tiles + math.ceil(2 * n_pairs / CROWDED_PAIRS)
+    return n_ids * (4 * width + 16) + matrices * 8 * width * (width + 1)
+
+
+def _alternate(sides: list[_Side], solve: Callable, articles: DataFrame | pa.Table, settings: AlsSettings) -> list:
+    """The customers' and the articles' factors after all iterations, starting from those of the ``articles``."""
+    fitted = {"article": articles}
+    for _ in range(settings.iterations):
+        for entity, side in zip(OTHER, sides):
+            fitted[entity] = solve(side, fitted[OTHER[entity]], settings)
+    return [fitted[entity] for entity in OTHER]
+
+
 @dataclass(frozen=True)
 class _Side:
-    """One entity's pairs by tile, the tiles that need each partner, and how many of its ids are split."""
+    """One entity's pairs, as stored and as held by tile, and how many of its ids are split."""
 
+    stored: DataFrame
     pairs: ResidentTiles
-    needs: DataFrame
     n_split: int
 
     @classmethod
@@ -80,10 +102,14 @@ class _Side:
         tile = (block_of("idx", tiles) + block_of("partner", parts)) % tiles
         marked = lookup_by_counts(own, crowded, ["idx"], "partner", crowded, "left")
         pairs = materialize(marked.select(tile.alias("tile"), *own.columns, (parts > 1).alias("is_split")))
-        needs = materialize(pairs.select(F.col("partner").alias("idx"), "tile").distinct())
-        return cls(resident.enter_context(ResidentTiles(pairs, tiles)), needs, crowded.count())
+        return cls(pairs, resident.enter_context(ResidentTiles(pairs, tiles)), crowded.count())
+
+    @cached_property
+    def needs(self) -> DataFrame:
+        """The tiles that need each partner."""
+        return materialize(self.stored.select(F.col("partner").alias("idx"), "tile").distinct())
 
-    def solve(self, partners: DataFrame, settings: AlsSettings) -> DataFrame:
+    def solve_by_join(self, partners: DataFrame, settings: AlsSettings) -> DataFrame:
         """This side's factor table, given that of the other."""
         terms = partners.where(F.col("idx") == GRAM)
         (gram,) = collect_sums(terms, ["idx"], 2 * self.pairs.tiles).values()
@@ -96,6 +122,22 @@ class _Side:
         split = materialize(equations.mapInArrow(partial(_solve_sums, objective=objective), FACTORS))
         return results.where("NOT is_partial").unionByName(split)
 
+    def solve_by_broadcast(self, partners: pa.Table, settings: AlsSettings) -> pa.Table:
+        """:meth:`solve_by_join` for factors that are known to fit a broadcast."""
+        (gram,) = totals_of(partners.filter(pc.field("idx") == GRAM), ["idx"]).values()
+        objective = Objective(gram.reshape(settings.factors, -1), settings.alpha, settings.regularization)
+        shared = self.stored.sparkSession.sparkContext.broadcast(partners)
+
+        def solve(pairs: pa.Table) -> pa.Table:
+            needed = shared.value.filter(pc.is_in(shared.value["idx"], pairs["partner"]))
+            return _solve_tile(pairs, needed, objective)
+
+        results = self.pairs.each(solve, FACTORS).toArrow()
+        shared.destroy()
+        equations = totals_of(results.filter(pc.field("is_partial")), ["idx"])
+        split = _solved_rows({idx: objective.solve(terms) for (idx,), terms in equations.items()})
+        return pa.Table.from_batches([*results.filter(~pc.field("is_partial")).to_batches(), *split])
+
 
 def _random_factors(batches: Batches, settings: AlsSettings) -> Iterator[pa.RecordBatch]:
     ids = np.array(sorted(idx for batch in batches for idx in batch["idx"].to_pylist()), np.int64)
@@ -120,8 +162,11 @@ def _solve_tile(pairs: pa.Table, partners: pa.Table, objective: Objective) -> pa
 
 def _solve_sums(batches: Batches, objective: Objective) -> Iterator[pa.RecordBatch]:
     solved = {row["idx"]: objective.solve(np.frombuffer(row["sums"])) for batch in batches for row in batch.to_pylist()}
-    if solved:
-        yield from _factor_rows(np.array(list(solved)), np.array(list(solved.values()))).to_batches()
+    yield from _solved_rows(solved)
+
+
+def _solved_rows(solved: dict[int, np.ndarray]) -> list[pa.RecordBatch]:
+    return _factor_rows(np.array(list(solved)), np.array(list(solved.values()))).to_batches() if solved else []
 
 
 def _factor_rows(ids: np.ndarray, factors: np.ndarray) -> pa.Table:

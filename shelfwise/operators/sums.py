@@ -37,7 +37,12 @@ def added_up(terms: DataFrame, keys: list[str], dtype=np.float64) -> DataFrame:
 def collect_sums(terms: DataFrame, keys: list[str], tasks: int) -> dict[tuple, np.ndarray]:
     """The totals of a fixed number of keys, each of which has at most one term from each of ``tasks``."""
     terms = terms.select(*keys, "sums") if tasks <= DIRECT_TASKS else added_up(terms, keys)
-    return dict(_totals(sorted(zip(*terms.toArrow().to_pydict().values())), np.float64))
+    return totals_of(terms.toArrow(), keys)
+
+
+def totals_of(terms: pa.Table, keys: list[str]) -> dict[tuple, np.ndarray]:
+    """Each key's total among collected terms. It does not depend on their order."""
+    return dict(_totals(sorted(zip(*terms.select([*keys, "sums"]).to_pydict().values())), np.float64))
 
 
 def _totals(rows: Iterable[tuple], dtype) -> Iterator[tuple[tuple, np.ndarray]]:

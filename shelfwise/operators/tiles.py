@@ -83,6 +83,10 @@ class ResidentTiles:
         """:func:`apply_to_tiles` with the resident rows as the first table."""
         return _by_tile(self._rows, _dealt(changing, self.tiles), work, schema)
 
+    def each(self, work: Callable, schema: str) -> DataFrame:
+        """:func:`apply_to_blocks` on the resident rows alone, which takes no shuffle."""
+        return self._rows.groupBy("tile").applyInArrow(lambda table: work(table), schema)
+
 
 @dataclass(frozen=True)
 class Grid:

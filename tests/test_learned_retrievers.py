@@ -52,13 +52,19 @@ def test_an_article_is_its_own_nearest_neighbour_and_the_rest_share_its_communit
         assert neighbors[0]["score"] == 1 and {row["neighbor_id"][0] for row in neighbors} == {article[0]}
 
 
-def test_splitting_crowded_ids_changes_no_factor(spark, communities, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "limits",
+    [{"CROWDED_PAIRS": 8}, {"MAX_BROADCAST_BYTES": 0}, {"CROWDED_PAIRS": 8, "MAX_BROADCAST_BYTES": 0}],
+    ids=["split", "joined", "split and joined"],
+)
+def test_neither_splitting_crowded_ids_nor_joining_changes_a_factor(spark, communities, tmp_path, monkeypatch, limits):
     def factors(**options):
         return np.array([row.factors for row in sorted(job(settings=SETTINGS, **options).collect())])
 
     job = partial(learned_retrieval.als_fit, spark, communities[0])
     whole = factors()
-    monkeypatch.setattr(als, "CROWDED_PAIRS", 8)
+    for name, limit in limits.items():
+        monkeypatch.setattr(als, name, limit)
     monkeypatch.setattr(als, "TILE_PAIRS", 200)
     monkeypatch.setattr(sums, "DIRECT_TASKS", 0)
     np.testing.assert_allclose(factors(model_dir=str(tmp_path)), whole, atol=1e-5)
