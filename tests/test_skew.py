@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.catalog import jobs
-from shelfwise.operators import diversity, features, interactions, sparse_search
+from shelfwise.operators import diagnostics, diversity, examples, features, interactions, sparse_search
+from shelfwise.operators.evaluation import ModelLists
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.operators.tiles import Grid
@@ -94,7 +95,31 @@ def marginal_relevance(pairs, catalog, index):
     return diversity.maximal_marginal_relevance(pairs, catalog.select("article_id", "embedding"), 0.7, width=1)
 
 
-@pytest.mark.parametrize("join", [attribute_totals, ranker_features, feedback_matrix, category_cap, marginal_relevance])
+def echo_chamber(pairs, catalog, index):
+    lists = pairs.selectExpr("'live' AS model_name", "customer_id", "array(article_id) AS article_ids")
+    return diagnostics.echo_chamber(ModelLists(lists, ["live"]), pairs, pairs, catalog)
+
+
+def customer_audit(pairs, catalog, index):
+    customers = pairs.select("customer_id", *[F.lit(1).alias(column) for column in examples.PROFILE])
+    bought = pairs.select("customer_id", "article_id")
+    listed, training = bought.withColumn("position", F.lit(1)), pairs.withColumnRenamed("last_date", "t_dat")
+    return examples.audit(customers, listed, training, bought, catalog)
+
+
+# Each operator, and how many of its joins on the article must be split.
+ARTICLE_JOINS = {
+    attribute_totals: 1,
+    ranker_features: 1,
+    feedback_matrix: 1,
+    category_cap: 1,
+    marginal_relevance: 1,
+    echo_chamber: 2,
+    customer_audit: 2,
+}
+
+
+@pytest.mark.parametrize("join", ARTICLE_JOINS)
 def test_joins_on_a_best_seller_are_split(spark, as_on_a_cluster, capsys, join):
     pairs = spark.range(30_000).selectExpr(
         "string(id) AS customer_id",
@@ -118,7 +143,7 @@ def test_joins_on_a_best_seller_are_split(spark, as_on_a_cluster, capsys, join):
         joined = join(*map(materialize, (pairs, catalog, index)))
         joined.collect()
     joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert capsys.readouterr().out.count("skew=true") >= ARTICLE_JOINS[join]
 
 
 def test_jobs_split_skewed_joins_in_a_callers_session_too(spark, awkward_dir):
