@@ -55,10 +55,14 @@ class LevelTree:
         """Sums of (gradient, hessian, rows), shaped (slot, usable feature, 3, bin)."""
         n_slots, first_cells = self.n_slots, self.slots(bins) * n_bins
         sums = np.empty((n_slots, len(self.features), 3, n_bins))
+        # The rows of lists without a positive label add only to the counts.
+        pulled = np.flatnonzero((gradients != 0) | (hessians != 0))
+        gradients, hessians = gradients[pulled], hessians[pulled]
         for i, feature in enumerate(self.features):
             cells = first_cells + bins[feature]
-            for j, weights in enumerate((gradients, hessians, None)):
-                sums[:, i, j] = np.bincount(cells, weights, n_slots * n_bins).reshape(n_slots, n_bins)
+            pulled_cells = cells.take(pulled)
+            for j, terms in enumerate([(pulled_cells, gradients), (pulled_cells, hessians), (cells, None)]):
+                sums[:, i, j] = np.bincount(*terms, n_slots * n_bins).reshape(n_slots, n_bins)
         return sums
 
 
