@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import socket
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,11 +31,14 @@ RECOMMENDED_CONFIG = {
     # Recording the Python line behind every column expression slows down the many small plans of a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Unix sockets shorten every Python task. A cluster's temporary folders can be too deep for a socket's path.
+LOCAL_CONFIG = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 
 
 def start_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended configuration; ``config`` overrides it."""
-    builder = SparkSession.builder.appName("shelfwise").config(map={**RECOMMENDED_CONFIG, **(config or {})})
+    local = LOCAL_CONFIG if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("shelfwise").config(map={**RECOMMENDED_CONFIG, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
