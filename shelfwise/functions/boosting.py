@@ -46,10 +46,14 @@ class LevelTree:
 
     def slots(self, bins: np.ndarray) -> np.ndarray:
         """The slot of the lowest level that each row reaches. ``bins`` has one column per row."""
-        rows, slots = np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.intp)
+        slots = np.zeros(bins.shape[1], np.min_scalar_type(self.n_slots - 1))
         for features, cuts in self.levels:
-            slots = 2 * slots + (bins.take((features * len(rows)).take(slots) + rows) > cuts.take(slots))
-        return slots
+            # Comparing whole byte columns for every node is faster than looking up each row's own node.
+            goes_right = np.zeros(len(slots), bool)
+            for slot in np.flatnonzero(cuts != NO_CUT).tolist():
+                goes_right |= (slots == slot) & (bins[features[slot]] > cuts[slot])
+            slots = 2 * slots + goes_right
+        return slots.astype(np.intp)
 
     def histograms(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, n_bins: int) -> np.ndarray:
         """Sums of (gradient, hessian, rows), shaped (slot, usable feature, 3, bin)."""

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.functions.boosting import CandidateLists, LevelTree, best_split
+from shelfwise.functions.boosting import NO_CUT, CandidateLists, LevelTree, best_split
 from shelfwise.functions.numeric import round_nine_digits
 from shelfwise.operators import binned_lists, ranker, sums
 from shelfwise.operators.forest import Forest, Node, feature_importance
@@ -68,6 +68,21 @@ def test_the_best_split_is_found_among_those_that_leave_enough_rows():
     assert tuple(split) == max(gains, key=gains.get) and gain == pytest.approx(max(gains.values()))
 
 
+@pytest.mark.parametrize("depth", [0, 6, 8, 10])
+def test_rows_reach_the_slots_that_a_walk_down_the_tree_does(depth):
+    generator = np.random.default_rng(depth)
+    bins, cuts = generator.integers(8, size=(5, 200), dtype=np.uint8), np.array([1, 3, 5, NO_CUT], np.uint8)
+    levels = [(generator.integers(5, size=2**level), generator.choice(cuts, 2**level)) for level in range(depth)]
+
+    def walk(row):
+        slot = 0
+        for features, own_cuts in levels:
+            slot = 2 * slot + int(row[features[slot]] > own_cuts[slot])
+        return slot
+
+    assert LevelTree(np.arange(5), levels).slots(bins).tolist() == [walk(row) for row in bins.T]
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Customers buy candidates for which the first feature is high and the sixth low; fusion order knows nothing."""
