@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with only A to Z in lower case. Plain ASCII texts take the much faster built-in conversion."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def contains_any(text: Column, characters: str) -> Column:
     """Whether a text holds one of a few characters. This is many times faster than a character class."""
     return reduce(or_, [text.contains(character) for character in characters])

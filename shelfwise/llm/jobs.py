@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import tables
 from shelfwise.llm.classifier import fit_quality_model
+from shelfwise.llm.clustering import cluster_embeddings
+from shelfwise.llm.decontamination import find_contamination
 from shelfwise.llm.licenses import find_licenses
 from shelfwise.llm.mixing import plan_mixture
 from shelfwise.llm.near_duplicates import near_duplicate_groups
@@ -95,3 +97,33 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses because an earlier one has the same 13 in a row, and a digest of the rest."""
     cut = remove_repeated_spans(tables.documents(spark, data_dir), min_words=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a test item, and a digest of those items."""
+    found = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16, its squared distance, the sums of those, and a digest of its centroid."""
+    found = cluster_embeddings(tables.embeddings(spark, data_dir))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        _digest(F.col("centroid").cast("array<string>")).alias("centroid_sha256"),
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def _digest(strings: Column) -> Column:
+    return F.sha2(F.array_join(strings, ","), 256)

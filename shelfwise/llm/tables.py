@@ -22,3 +22,13 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled web pages: ``page_id``, ``url`` and ``html``."""
     return _read(spark, data_dir, "pages")
+
+
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test items that must not be trained on: ``item_id`` and ``text``."""
+    return _read(spark, data_dir, "benchmark")
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of texts: ``vec_id`` and ``embedding``."""
+    return _read(spark, data_dir, "embeddings")
