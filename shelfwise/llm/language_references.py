@@ -23,6 +23,9 @@ CLASS_PATTERNS = [
     r"\p{N}+",
     r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]+""",
 ]
+# Usual shares, in prose of any script, of: white space and letters other than capitals, capitals, digits, sentence
+# punctuation, and symbols.
+NEUTRAL_SHARES = [0.945, 0.02, 0.006, 0.027, 0.002]
 # Copies of one text that make up more than this share of a language count as a single document.
 MASS_COPY_SHARE = 0.01
 CENTRING_STEPS = 3
@@ -54,6 +57,11 @@ def class_shares(text: Column, words: Column) -> Column:
     return let(let(F.concat_ws("", words), lambda joined: removed(text, joined, CLASS_PATTERNS)), _as_shares)
 
 
+def script_neutral(shares: Column) -> Column:
+    """:func:`class_shares` in the order of ``NEUTRAL_SHARES``, with the classes that depend on the script pooled."""
+    return F.concat(F.array(shares[0] + shares[1] + shares[2]), F.slice(shares, 4, len(NEUTRAL_SHARES) - 1))
+
+
 def word_shares(candidates: Column, n_words: Column, common_words: Column) -> Column:
     """The share of each common word in a text, then that of all others. ``candidates`` may leave out other words."""
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.expressions import let, text_or_empty, words_of
 from shelfwise.llm.language_references import (
+    NEUTRAL_SHARES,
     LanguageReference,
     class_shares,
     fit_references,
     jensen_shannon_distance,
+    script_neutral,
     word_shares,
 )
 from shelfwise.llm.text_statistics import COUNTS, short_or_repetitive, text_counts
@@ -53,8 +55,9 @@ def assess_quality(
 
     A text is compared with its own language first. If it diverges from that, or ``lang`` is null, the nearest
     reference decides (ties by name), so a wrong label loses no good text. A text in a language without a reference is
-    judged by its counts alone and has null distances. Repeated rows get the same verdict each. ``references`` are
-    fitted on ``documents`` unless given.
+    held to the character classes that prose has in any script, and has no ``reference`` or ``word_distance``. Long
+    texts are judged whole, and repeated rows get the same verdict each. ``references`` are fitted on ``documents``
+    unless given.
     """
     return documents.select("doc_id", F.inline(F.array(_assessment(documents, references, limits))))
 
@@ -120,10 +123,25 @@ def _compare(profile: Column, reference: Column, limits: DivergenceLimits) -> Co
     return let(F.array(*[jensen_shannon_distance(p, q) for p, q in histograms]), outcome)
 
 
+def _compare_neutrally(profile: Column, limits: DivergenceLimits) -> Column:
+    """:func:`_compare` for a text whose common words and script are unknown."""
+
+    def outcome(distance: Column) -> Column:
+        bins, n_words = F.lit(len(NEUTRAL_SHARES)), profile["n_words"]
+        return F.struct(
+            limits.excess(distance, limits.class_distance, bins, n_words, limits.min_words_for_classes).alias("excess"),
+            F.lit(None).cast("string").alias("reference"),
+            distance.alias("class_distance"),
+            F.lit(None).cast("double").alias("word_distance"),
+        )
+
+    return let(jensen_shannon_distance(script_neutral(profile["classes"]), F.lit(NEUTRAL_SHARES)), outcome)
+
+
 def _nearest(profile: Column, failed: Column, references: list[LanguageReference], limits: DivergenceLimits) -> Column:
-    """The comparison that decides on a text, or null if there is none. No other language saves a ``failed`` one."""
+    """The comparison that decides on a text. No other language saves a ``failed`` one."""
     if not references:
-        return F.lit(None).cast("struct<excess:double,reference:string,class_distance:double,word_distance:double>")
+        return _compare_neutrally(profile, limits)
 
     def compare(reference: Column) -> Column:
         return _compare(profile, reference, limits)
@@ -136,7 +154,8 @@ def _nearest(profile: Column, failed: Column, references: list[LanguageReference
         others = F.filter(known, lambda reference: ~reference["language"].eqNullSafe(F.col("lang")))
         return F.when(look_further, F.least(own, F.array_min(F.transform(others, compare)))).otherwise(own)
 
-    return let(F.array_min(F.transform(labelled, compare)), decide)
+    unreferenced = F.when(F.col("lang").isNotNull(), _compare_neutrally(profile, limits))
+    return let(F.coalesce(F.array_min(F.transform(labelled, compare)), unreferenced), decide)
 
 
 def _literal(reference: LanguageReference) -> Column:
