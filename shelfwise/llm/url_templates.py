@@ -17,6 +17,8 @@ from shelfwise.operators.lookup import lookup_by_counts
 WILDCARD = "*"
 # UUIDs and long hexadecimal runs.
 IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?=[0-9]*[a-f])[0-9a-f]{16,})\b"
+# From this depth on, a level spans as many segments as all before it, so an endless path takes few levels.
+DOUBLING_DEPTH = 16
 TOTALS = ("count", "urls", "labelled", "bad")
 
 
@@ -24,9 +26,10 @@ TOTALS = ("count", "urls", "labelled", "bad")
 class TemplateTree:
     """When segments become wildcards, when branches merge, and when a template is rejected."""
 
-    # A segment seen in fewer URLs under its parent is taken for a variable. Below ``max_depth`` all segments are.
+    # A segment seen in fewer URLs under its parent is taken for a variable.
     min_urls: int = 5
-    max_depth: int = 6
+    # Below this depth the tree grows on, to any depth, only where enough labels disagree. Other paths end in ``**``.
+    full_depth: int = 6
     # Neither merging nor rejection happens on fewer labels.
     min_labels: int = 5
     # Siblings merge if their shares of bad pages fall in one band of this width on the arcsine scale (Cohen's h)
@@ -51,14 +54,24 @@ def learn_templates(urls: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     ``purity``, and whether it is ``rejected``. Merged branches are written ``{first..last}``.
     """
     counts = [F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")]
-    shapes = stage(urls.groupBy("host", "shape").agg(*counts).withColumns({"count": F.lit(1), "template": F.lit("")}))
-    segments = runs_between(F.col("shape"), "/")
+    root = {"count": F.lit(1), "template": F.lit(""), "level": F.lit(0)}
+    shapes = stage(urls.groupBy("host", "shape").agg(*counts).withColumns(root))
+    segments, level = runs_between(F.col("shape"), "/"), 0
     depth, bad, labelled = shapes.agg(F.max(F.size(segments)), F.sum("bad"), F.sum("labelled")).first()
-    for level in range(min(depth or 0, tree.max_depth)):
-        deeper = shapes.where(F.size(segments) > level).withColumn("segment", segments[level])
-        shapes = stage(_descend(deeper, tree).select(*shapes.columns).union(shapes.where(F.size(segments) <= level)))
-
-    ending = F.when(F.size(segments) > tree.max_depth, "/**").when(F.col("shape") == "", "/").otherwise("")
+    while level < (depth or 0):
+        goes_on = (F.col("level") == level) & (F.size(segments) > level)
+        deeper, ended = shapes.where(goes_on), shapes.where(~goes_on)
+        if level >= tree.full_depth:
+            deeper = _undecided(deeper, tree)
+            if deeper.isEmpty():
+                break
+            ended = shapes.join(deeper, ["host", "shape"], "left_anti")
+        step = 1 if level < DOUBLING_DEPTH else level
+        segment, level = F.concat_ws("/", F.slice(segments, level + 1, step)), level + step
+        deeper = _descend(deeper.withColumns({"segment": segment, "level": F.lit(level)}), tree)
+        shapes = stage(ended.unionByName(deeper.select(*shapes.columns)))
+
+    ending = F.when(F.size(segments) > F.col("level"), "/**").when(F.col("shape") == "", "/").otherwise("")
     shapes = shapes.withColumn("template", F.concat("template", ending))
     prior = bad / labelled if labelled else 0.0
     purity = (F.col("bad") + tree.prior_pages * prior) / (F.col("labelled") + tree.prior_pages)
@@ -68,6 +81,13 @@ def learn_templates(urls: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     return lookup_by_counts(own, templates.drop(*TOTALS), ["host", "template"], "shape", templates)
 
 
+def _undecided(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes under the nodes at which several shapes share enough labels, and those disagree."""
+    mixed = (F.col("labelled") >= tree.min_labels) & (F.col("bad") > 0) & (F.col("bad") < F.col("labelled"))
+    nodes = _totals(shapes, "host", "template").where(mixed & (F.col("count") > 1))
+    return stage(lookup_by_counts(shapes, nodes.drop(*TOTALS), ["host", "template"], "shape", nodes))
+
+
 def _totals(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TOTALS])
 

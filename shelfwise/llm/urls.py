@@ -36,7 +36,7 @@ def filter_urls(
     Returns ``page_id``, ``host`` (A to Z in lower case), ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
     The longest rule that fits decides (the first listed of equally long ones), and also serves as that page's label.
     Without a rule, a page is blocked if its template is rejected. A URL that is null or lacks ``://`` has an empty host
-    and path, and all such pages share one template. Repeated rows are each judged and counted.
+    and path, and all such pages share one template. Long URLs count whole. Repeated rows are each judged and counted.
     """
     url = text_or_empty("url")
     host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)

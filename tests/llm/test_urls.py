@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import jobs
 from shelfwise.llm.url_templates import TemplateTree
-from shelfwise.llm.urls import filter_urls, thin_or_repetitive
+from shelfwise.llm.urls import Rule, filter_urls, thin_or_repetitive
 from shelfwise.sources.workspace import small_table
 from tests.llm.corpus import CLASHING_COLUMNS, prose, same_rows
 
@@ -52,7 +52,7 @@ def site(spark):
     labelled += [(f"http://a.test/draft/{number}", None) for number in range(30)]
     labelled += [(f"http://c.test/{number:08x}-aaaa-bbbb-cccc-0123456789ab", True) for number in range(5)]
     labelled += [("http://a.test/", None), ("http://a.test/about", False), ("http://d.test/1/2/3/4", True)]
-    return judged(spark, labelled, tree=TemplateTree(max_depth=2)), slugs
+    return judged(spark, labelled, tree=TemplateTree(full_depth=2)), slugs
 
 
 def test_a_mostly_bad_template_blocks_its_unlabelled_pages_on_that_host_only(site):
@@ -81,6 +81,19 @@ def test_a_few_bad_labels_are_smoothed_towards_the_overall_share(site):
     assert row.purity == pytest.approx((5 + 4 * 48 / 157) / (5 + 4))
 
 
+def test_a_bad_branch_is_told_from_its_siblings_at_any_depth(spark):
+    branches = {"spam": True, "docs": False, "help": False}
+    labelled = [(f"http://a.test/a/b/c/d/e/f/g/{name}/{i}", bad) for name, bad in branches.items() for i in range(20)]
+    rows = judged(spark, [*labelled, ("http://a.test/a/b/c/d/e/f/g/spam/77", None)])
+    assert all((row.verdict == "block") == ("spam" in url) for url, row in rows.items())
+    assert rows["http://a.test/a/b/c/d/e/f/g/spam/77"].template == "/a/b/c/d/e/f/g/spam/**"
+
+
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test", "/")]
+    assert [row.rule for row in judged(spark, [("http://a.test/ab", None)], rules=rules).values()] == ["test/ab"]
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     pages = {
         f"<html><p>{prose(0, 40)}</p>": False,
