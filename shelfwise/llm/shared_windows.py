@@ -3,6 +3,9 @@
 This only routes: it tells which stretches of text need to meet. Windows travel as packed arrays. Every chunk of texts
 first settles its own repeats and passes on a window only for its earliest holder, so a passage in a third of all
 documents costs one entry per chunk, and its copies are matched against many different holders.
+
+A chunk is never cut into more than ``FAN_OUT`` rows. If there are more parts than that, records are sent to some part
+in the right range, which gathers them with others and sends them on to narrower ranges.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ SEGMENT = 1024
 CHUNK_BYTES = 4 << 20
 TEXT_BYTES_PER_PART = 8 << 20
 PENDING_RECORDS = 2_000_000
+# One level serves 64 GB of text, and two serve 512 TB.
+FAN_OUT = 8192
+DEALT = "part int, packed binary, matches binary"
 
 WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 MATCH_COLUMNS = ("doc_id", "first", "last", "source_id", "source_first", "source_last")
@@ -37,13 +43,18 @@ def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(math.ceil(total_bytes / TEXT_BYTES_PER_PART), wide_partitions(texts.sparkSession))
-    dealt = texts.mapInArrow(lambda batches: _deal(batches, window, parts), "part int, packed binary, matches binary")
+    widest, *narrower = _spans(parts)
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, window, parts, widest), DEALT)
+    for span in narrower:
+        dealt = _sent_on(dealt, WINDOW, parts, span)
 
     def match_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for matches in _part_matches(batches):
-            yield _by_part(matches, mix(matches["doc_id"].astype(np.uint64)), parts)
+            yield from _by_part(matches, np.empty(0, MATCH), parts, widest)
 
-    found = dealt.groupBy("part").applyInArrow(match_part, "part int, packed binary")
+    found = dealt.groupBy("part").applyInArrow(match_part, DEALT)
+    for span in narrower:
+        found = _sent_on(found, MATCH, parts, span)
     return found.groupBy("part").applyInArrow(_merge_part, ", ".join(f"{name} long" for name in MATCH_COLUMNS))
 
 
@@ -52,39 +63,76 @@ def segment_of(place: str) -> Column:
     return F.floor(F.col(place) / SEGMENT)
 
 
-def _deal(batches: Iterable[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Per chunk, its unsettled windows by part of the hash range. Its own matches ride along with one of the parts."""
+def _spans(parts: int) -> list[int]:
+    """For each level, among how many neighbouring parts a record may still be. The last is 1."""
+    spans = [1]
+    while spans[0] * FAN_OUT < parts:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _deal(batches: Iterable[pa.RecordBatch], window: int, parts: int, span: int) -> Iterator[pa.RecordBatch]:
+    """Per chunk, its unsettled windows by part of the hash range, and its own matches."""
     for chunk in chunks(batches, CHUNK_BYTES):
-        windows, matches = _settle(_windows_of(chunk, window))
-        if len(windows):
-            dealt = _by_part(windows, windows["hash"], parts)
-            riders = [b""] * len(dealt)
-            riders[len(windows) % len(dealt)] = byte_planes(matches)
-            yield dealt.append_column("matches", pa.array(riders))
+        yield from _by_part(*_settle(_windows_of(chunk, window)), parts, span)
 
 
-def _by_part(records: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row of ``part`` and ``packed`` records for each part that some hash falls into."""
-    owners = (hashes % np.uint64(parts)).astype(np.min_scalar_type(parts))
-    order = np.argsort(owners, kind="stable")
-    firsts = np.flatnonzero(_changes(owners[order]))
-    packed = [byte_planes(own) for own in np.split(records.take(order), firsts)[1:]]
-    return pa.record_batch({"part": owners[order[firsts]].astype(np.int32), "packed": pa.array(packed, pa.binary())})
+def _sent_on(dealt: DataFrame, kind: np.dtype, parts: int, span: int) -> DataFrame:
+    """The records that each part holds, dealt again to within ``span`` parts of their own."""
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records, riders in _portions(batches, kind):
+            yield from _by_part(records, riders, parts, span)
 
-def _part_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The matches in one part of the hash range. Repeats are settled as they pile up, so only distinct windows stay."""
+    return dealt.groupBy("part").applyInArrow(send, DEALT)
+
+
+def _by_part(records: np.ndarray, riders: np.ndarray, parts: int, span: int) -> Iterator[pa.RecordBatch]:
+    """One row for each range of ``span`` parts that holds some window's hash, or some match's document.
+
+    The sender picks any part of the range. The ``riders`` are finished matches, which go along with one of the rows.
+    """
+    if not len(records):
+        return
+    doc_ids = records["doc_id"].astype(np.uint64)
+    hashes = records["hash"] if records.dtype == WINDOW else mix(doc_ids)
+    ranges = (hashes % np.uint64(parts) // np.uint64(span)).astype(np.min_scalar_type(parts // span))
+    order = np.argsort(ranges, kind="stable")
+    firsts = np.flatnonzero(_changes(ranges[order]))
+    starts, sender = ranges[order[firsts]].astype(np.int64) * span, int(mix(hashes[:1] + doc_ids.sum())[0] >> 1)
+    packed, matches = [byte_planes(own) for own in np.split(records.take(order), firsts)[1:]], [b""] * len(firsts)
+    matches[sender % len(firsts)] = byte_planes(riders)
+    chosen = starts + sender % np.minimum(span, parts - starts)
+    yield pa.record_batch({"part": chosen.astype(np.int32), "packed": packed, "matches": matches})
+
+
+def _portions(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The records and the riders of a part's rows, a bounded number at a time."""
     held, riders, pending = [], [], 0
     for batch in batches:
         for packed, matches in zip(batch["packed"], batch["matches"]):
-            held.append(from_byte_planes(packed.as_buffer(), WINDOW))
+            held.append(from_byte_planes(packed.as_buffer(), kind))
             riders.append(from_byte_planes(matches.as_buffer(), MATCH))
             pending += len(held[-1]) + len(riders[-1])
             if pending > PENDING_RECORDS:
-                windows, settled = _settle(np.concatenate(held))
-                yield np.concatenate([settled, *riders])
-                held, riders, pending = [windows], [], 0
-    yield np.concatenate([_settle(np.concatenate(held))[1], *riders])
+                yield _drained(held), _drained(riders)
+                pending = 0
+    if held:
+        yield _drained(held), _drained(riders)
+
+
+def _drained(arrays: list[np.ndarray]) -> np.ndarray:
+    joined = np.concatenate(arrays)
+    arrays.clear()
+    return joined
+
+
+def _part_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The matches in one part of the hash range. Repeats are settled as they pile up, so only distinct windows stay."""
+    unsettled = None
+    for windows, riders in _portions(batches, WINDOW):
+        unsettled, settled = _settle(windows if unsettled is None else np.concatenate([unsettled, windows]))
+        yield np.concatenate([settled, riders])
 
 
 def _merge_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

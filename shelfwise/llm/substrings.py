@@ -43,6 +43,7 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
     ``text``, the kept words joined by single spaces. Runs are judged on the input, so the first occurrence always
     stays, as do repeats within one document. Null and empty texts have no words. Rows that share an id are not earlier
     than one another, and each gets the result for its own text. Rows without an id neither lose nor cause anything.
+    A very long text is compared whole, in overlapping stretches.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     comparable = texts.dropna(subset="doc_id")

@@ -1,6 +1,7 @@
 import random
 
 import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +47,7 @@ def test_random_texts_with_a_hot_passage(spark, monkeypatch, tiny_limits):
         limits = {"SEGMENT": 16, "CHUNK_BYTES": 2000, "TEXT_BYTES_PER_PART": 2000, "PENDING_RECORDS": 50}
         for name, value in limits.items():
             monkeypatch.setattr(shared_windows, name, value)
+        monkeypatch.setattr(shared_windows, "FAN_OUT", 3)
         monkeypatch.setattr(substrings, "SHARD_WORDS", 500)
         monkeypatch.setattr(substrings, "BATCH_WORDS", 500)
         monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
@@ -56,6 +58,15 @@ def test_random_texts_with_a_hot_passage(spark, monkeypatch, tiny_limits):
     assert same_rows(found.collect(), without_repeated_spans(rows, 9))
 
 
+@pytest.mark.parametrize("terabytes", [0.0005, 0.06, 1, 100, 10_000])
+def test_a_chunk_makes_a_bounded_number_of_rows_in_a_corpus_of_any_size(terabytes):
+    chunk = pa.record_batch({"doc_id": [1], "text": [" ".join(map(str, range(200_000)))]})
+    parts = round(terabytes * 1e12 / shared_windows.TEXT_BYTES_PER_PART)
+    (dealt,) = shared_windows._deal([chunk], 13, parts, shared_windows._spans(parts)[0])
+    assert len(dealt) <= shared_windows.FAN_OUT and max(dealt["part"].to_pylist()) < parts
+    assert sum(map(len, dealt["packed"].to_pylist())) == (200_000 - 12) * shared_windows.WINDOW.itemsize
+
+
 def test_odd_rows(odd, odd_texts):
     assert same_rows(remove_repeated_spans(odd, 13).drop("spans").collect(), without_repeated_spans(odd_texts, 13))
 
