@@ -1,9 +1,26 @@
 """The notices by which licences are recognised."""
 
+# The GNU licences by SPDX identifier: their title and version.
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public", "3"),
+    "GFDL-1.1": ("Free Documentation", "1.1"),
+    "GFDL-1.2": ("Free Documentation", "1.2"),
+    "GFDL-1.3": ("Free Documentation", "1.3"),
+    "GPL-1.0": ("General Public", "1"),
+    "GPL-2.0": ("General Public", "2"),
+    "GPL-3.0": ("General Public", "3"),
+    "LGPL-2.0": ("Library General Public", "2"),
+    "LGPL-2.1": ("Lesser General Public", "2.1"),
+    "LGPL-3.0": ("Lesser General Public", "3"),
+}
+GNU_NOTICES = (
+    "GNU {} License, version {}",
+    "GNU {} License as published by the Free Software Foundation, either version {}",
+)
+
 # Pairs of a licence's short name (its SPDX identifier where it has one) and a customary notice or opening clause.
-TEMPLATES = (
-    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
-    ("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
+NOTICES = (
+    *[(name, notice.format(*title)) for name, title in GNU_LICENSES.items() for notice in GNU_NOTICES],
     ("All-Rights-Reserved", "All rights reserved"),
     ("Apache-2.0", "Apache License, Version 2.0"),
     (
@@ -17,22 +34,20 @@ TEMPLATES = (
     ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
     ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
     ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
     ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("EPL-2.0", "Eclipse Public License 2.0"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation; either version 2"),
-    ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("LGPL", "GNU Lesser General Public License"),
     ("MIT", "under the MIT License"),
     (
         "MIT",
@@ -42,3 +57,6 @@ TEMPLATES = (
     ("MPL-2.0", "Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+SPDX_IDENTIFIERS = sorted(dict(NOTICES).keys() - {"All-Rights-Reserved", "BSD"} | {"BSD-2-Clause", "BSD-3-Clause"})
+
+TEMPLATES = (*NOTICES, *[(name, f"SPDX-License-Identifier: {name}") for name in SPDX_IDENTIFIERS])

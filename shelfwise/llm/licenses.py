@@ -1,7 +1,7 @@
 """Licence scan: MinHash bands over overlapping windows retrieve templates, and shingle containment verifies them.
 
 Texts and templates become shingles of lower-cased words and numbers, so punctuation, line breaks and comment marks
-do not matter. Only the bands of the templates are broadcast. Retrieval and verification run in the scan of the texts,
+do not matter. Only the templates and their bands are sent out. Retrieval and verification run in the scan of the texts,
 in built-in functions, and nothing but verified matches is shuffled.
 """
 
@@ -11,15 +11,19 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.expressions import let, run_hashes, runs_between, text_or_empty
 from shelfwise.llm.license_templates import TEMPLATES
+from shelfwise.llm.staging import fits_broadcast
 from shelfwise.sources.workspace import small_table
 
 # White space and punctuation: that of ASCII, of Latin-1 and of the general punctuation block.
 SEPARATOR = r"[\x00-/:-`{-\xBF\u2000-\u206F]"
+# A notice can be mistaken for one of another licence that holds this share of its shingles.
+CONFUSABLE_SHARE = 0.5
+BAND_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -53,25 +57,21 @@ def find_licenses(
 
     Returns one row per ``doc_id``: ``licenses``, the sorted names, and ``matches``, with each one's ``containment``
     (the largest share of a notice's shingles found close together) and ``token`` (where that match begins, from 0;
-    the first of equally good ones). Of two licences whose notices match at the same place, only a better one is
-    reported, and both if they tie. Null and empty texts have empty arrays. Rows that share an id, or have none, are
-    reported together. A notice shorter than a shingle raises a ValueError.
+    the first of equally good ones). A match must hold every shingle that tells its notice from a similar one of another
+    licence, such as its version. Of two licences whose notices match at the same place, only a better one is reported,
+    and both if they tie. Null and empty texts have empty arrays, and long ones are scanned whole. Rows that share an
+    id, or have none, are reported together. A notice shorter than a shingle raises a ValueError, as do more notices
+    than fit a broadcast.
     """
-    pieces = _template_pieces(small_table(documents.sparkSession, list(templates), "license string, text string"), scan)
-    smallest = pieces.agg(F.min(F.size("shingles"))).first()[0]
-    if not smallest:
-        raise ValueError(f"templates are needed, each of at least {scan.shingle_tokens} tokens")
-    bands = scan.bands(smallest)
-    index = _band_keys(pieces.withColumn("start", F.lit(0)), bands, scan).select("key", "license", "notice").distinct()
-
+    index, notices, bands = _template_index(documents.sparkSession, templates, scan)
     last_start = F.greatest(F.size("shingles") - 1, F.lit(0))
     windows = documents.select("doc_id", _shingles(scan).alias("shingles")).withColumn(
         "start", F.explode(F.sequence(F.lit(0), last_start, F.lit(scan.stride)))
     )
-    retrieved = _band_keys(windows, bands, scan).join(F.broadcast(index), "key")
+    retrieved = _band_keys(windows, bands, scan).join(index, "key").join(notices, "template")
     verified = retrieved.select("doc_id", "license", F.inline(F.array(_containment(scan))))
     best = (
-        verified.where(F.col("containment") >= scan.containment)
+        verified.where(F.col("is_distinct") & (F.col("containment") >= scan.containment))
         .groupBy("doc_id", "license")
         .agg(F.min_by(F.struct("license", "containment", "token", "last"), F.struct(-F.col("containment"), "token")))
         .toDF("doc_id", "license", "match")
@@ -85,15 +85,31 @@ def _shingles(scan: LicenseScan) -> Column:
     return run_hashes(runs_between(F.lower(text_or_empty()), SEPARATOR), scan.shingle_tokens)
 
 
-def _template_pieces(templates: DataFrame, scan: LicenseScan) -> DataFrame:
-    """Rows of ``license``, its whole ``notice`` as distinct shingles, and the ``shingles`` of one even piece."""
-    count = F.greatest(F.ceil(F.size("notice") / scan.window), F.lit(1))
-    own = F.filter("notice", lambda _, i: F.floor(i * count / F.size("notice")) == F.col("piece"))
-    return (
-        templates.select("license", F.array_distinct(_shingles(scan)).alias("notice"))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumn("shingles", own)
-    )
+def _template_index(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], scan: LicenseScan
+) -> tuple[DataFrame, DataFrame, int]:
+    """Two tables of a checked size to broadcast, and the number of bands.
+
+    The first has the band ``key`` of each even piece of each ``template``. The second has each template once, with its
+    ``license``, its whole ``notice`` as distinct shingles, and the ``decisive`` ones among them.
+    """
+    texts = small_table(spark, list(templates), "license string, text string")
+    shingled = texts.select("license", F.array_distinct(_shingles(scan))).collect()
+    if not shingled or not all(notice for _, notice in shingled):
+        raise ValueError(f"templates are needed, each of at least {scan.shingle_tokens} tokens")
+    pieces, notices = [], []
+    for number, (name, notice) in enumerate(shingled):
+        count, size = math.ceil(len(notice) / scan.window), len(notice)
+        pieces += [(number, 0, notice[i * size // count : (i + 1) * size // count]) for i in range(count)]
+        differences = [set(notice).difference(rival) for other, rival in shingled if other != name]
+        decisive = set().union(*[own for own in differences if len(own) <= (1 - CONFUSABLE_SHARE) * size])
+        notices.append((number, name, notice, sorted(decisive)))
+    bands = scan.bands(min(len(shingles) for *_, shingles in pieces))
+    if not fits_broadcast(len(pieces) * (bands * BAND_BYTES + 16 * scan.window)):
+        raise ValueError("these templates are too large to broadcast; scan for a part of them at a time")
+    keys = _band_keys(small_table(spark, pieces, "template int, start int, shingles array<long>"), bands, scan)
+    described = small_table(spark, notices, "template int, license string, notice array<long>, decisive array<long>")
+    return F.broadcast(keys.select("key", "template").distinct()), F.broadcast(described), bands
 
 
 def _band_keys(windows: DataFrame, bands: int, scan: LicenseScan) -> DataFrame:
@@ -113,21 +129,23 @@ def _band_keys(windows: DataFrame, bands: int, scan: LicenseScan) -> DataFrame:
 
 
 def _containment(scan: LicenseScan) -> Column:
-    """The share of the notice found within twice its length of the window, and its first and last place there."""
+    """The share of the notice found within twice its length of the window, and where it begins and ends there."""
     reach = 2 * F.size("notice")
     begin = F.greatest(F.col("start") - reach, F.lit(0))
 
-    def summary(places: Column) -> Column:
+    def summary(nearby: Column, places: Column) -> Column:
         return F.struct(
+            F.forall("decisive", lambda shingle: F.array_contains(nearby, shingle)).alias("is_distinct"),
             (F.size(places) / F.size("notice")).alias("containment"),
-            (begin + F.array_min(places) - 1).alias("token"),
+            (begin + F.get(places, 0) - 1).alias("token"),
             (begin + F.array_max(places) - 1).alias("last"),
         )
 
-    def places(nearby: Column) -> Column:
-        return F.transform(F.array_intersect("notice", nearby), lambda shingle: F.array_position(nearby, shingle))
+    def compare(nearby: Column) -> Column:
+        found = F.transform(F.array_intersect("notice", nearby), lambda shingle: F.array_position(nearby, shingle))
+        return let(found, lambda places: summary(nearby, places))
 
-    return let(let(F.slice("shingles", begin + 1, F.col("start") - begin + scan.window + reach), places), summary)
+    return let(F.slice("shingles", begin + 1, F.col("start") - begin + scan.window + reach), compare)
 
 
 def _unrivalled(matches: Column) -> Column:
