@@ -1,4 +1,4 @@
-"""Labelled training text for the secret tagger: corpus excerpts with generated credentials and harmless look-alikes.
+"""Labelled training text for the secret tagger: prose and code with generated credentials and harmless look-alikes.
 
 All values are drawn at random when training starts; none is a real credential.
 """
@@ -20,6 +20,11 @@ ALPHABETS = {
     "base62": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "urlsafe": string.ascii_letters + string.digits + "-_",
+    "mark": string.punctuation,
+    "vowel": "aeiou",
+    "VOWEL": "AEIOU",
+    "equals": "=",
+    "dash": "-",
 }
 CHOICES = {
     "key": (
@@ -46,6 +51,67 @@ CHOICES = {
     "word": ["{lower:2-9}", "{lower:2-9}", "{lower:10-30}"],
     "title": ["{upper:1-1}{lower:2-9}"],
     "blank": ["None", "null", "true", "false", '""', "$ENV_{upper:4-8}", "<{word}>", "********", "{digit:1-4}"],
+    "abbreviation": ["{lower:1-5}{digit:1-3}", "{upper:1-5}{digit:1-4}", "{spoken}{digit:1-2}{spoken}"],
+    "syllable": ["{lower:1-1}{vowel:1-1}", "{lower:1-1}{vowel:1-1}{lower:1-1}"],
+    "spoken": ["{syllable}{syllable}", "{syllable}{syllable}", "{syllable}{spoken}"],
+    "Spoken": ["{upper:1-1}{syllable}", "{upper:1-1}{spoken}"],
+    "name": [
+        "{lower:1-12}",
+        "{lower:2-9}",
+        "{key}",
+        "{setting}",
+        "{lower:2-9}_{name}",
+        "_{name}",
+        "__{lower:3-12}__",
+        "{lower:2-9}.{name}",
+        "{title}{title}",
+        "{upper:2-5}{title}{title}",
+        "{lower:2-6}{title}{upper:1-1}{lower:1-2}{title}",
+        "{upper:2-9}_{upper:2-9}_{digit:1-4}",
+        "{abbreviation}_{name}",
+        "{abbreviation}{Spoken}",
+        "{Spoken}{digit:0-1}{Spoken}{Spoken}",
+        "{spoken}{spoken}{digit:1-4}",
+        "{digit:1-4}{Spoken}",
+        "{upper:2-2}{VOWEL:1-1}{upper:1-1}{VOWEL:1-1}{upper:1-2}{VOWEL:1-1}{upper:1-3}{digit:1-2}",
+        "{abbreviation}",
+    ],
+    "literal": [
+        "{digit:1-5}",
+        "{digit:1-1}.{digit:6-18}e-{digit:1-3}",
+        "0x{hex:2-16}",
+        "0x{digit:1-6}FFFFFFFF",
+        '"{lower:2-9} {lower:2-9}"',
+        "'{name}'",
+        '"{name}"',
+        '"{name}"',
+        '"{title}-{title}"',
+        "{digit:1-2}.{digit:6-18}",
+        "{digit:1-1}.{digit:6-18}E+{digit:1-3}",
+        "'{lower:2-9}-{abbreviation}-{lower:2-9}'",
+        "'{lower:2-2}_{upper:2-2}.{upper:3-3}{digit:4-4}-{digit:1-2}'",
+        "'/{lower:3-9}/{name}/{abbreviation}.{lower:2-4}'",
+        "'{uuid}'",
+        "r'{mark:1-6}{lower:1-3}{mark:1-9}a-zA-Z0-9{mark:1-6}'",
+        r"b'\x{hex:2-2}\x{hex:2-2}\u{hex:4-4}'",
+        "'{run}'",
+        '"{run}{run}"',
+    ],
+    "run": [string.ascii_uppercase, string.ascii_lowercase, string.digits, string.hexdigits],
+    "term": ["{name}", "{literal}", "{name}({term})", "{name}[{term}]", "{name}({literal}, {name}={term})"],
+    "rule": ["{equals:3-70}", "{dash:3-70}", "+{dash:3-20}+{equals:3-20}+"],
+    "line": [
+        "{name} = {term}",
+        "{name} = {term} {mark:1-2} {term}",
+        "{term}",
+        "{literal}: {term},",
+        "if {term} == {term}:",
+        "return {term}",
+        "def {name}({name}, {name}={term}):",
+        "class {name}({name}):",
+        "# {lower:2-9} {name} {lower:2-9} {lower:2-9}.",
+        "# {rule}",
+    ],
 }
 # What lies between « and » is the secret.
 SECRETS = (
@@ -86,6 +152,8 @@ LOOK_ALIKES = (
     "{upper:3-30}!! {upper:3-30}",
     "{word}### | {word}*** {word}$$$",
     "{lower:20-60}",
+    "https://{lower:3-9}.example.org/{title}/{name}-{digit:4-8}-{lower:2-9}/{abbreviation}#{name}",
+    *CHOICES["line"],
 )
 _FIELD = re.compile(r"\{(\w+)(?::(\d+)-(\d+))?\}")
 
@@ -102,9 +170,24 @@ def fill(template: str, draw: random.Random) -> str:
     return _FIELD.sub(value, template)
 
 
-def planted_example(excerpt: str, draw: random.Random) -> tuple[str, list[tuple[int, int]]]:
-    """Some of the excerpt's words with a few insertions between them, and the ranges of the inserted secrets."""
-    parts = re.sub("[«»]", '"', excerpt).split(" ")[: draw.choice((0, 4, 12, 24))]
+def training_file(document: str, draw: random.Random) -> tuple[str, int, list[tuple[int, int]]]:
+    """A whole file with insertions at one place: its text, where that place begins, and the inserted secrets' ranges.
+
+    The file is the document, generated source code, or nothing but the insertions.
+    """
+    kind = draw.choice(("document", "document", "code", "code", "nothing"))
+    lines = [fill("{line}\n", draw) for _ in range(draw.randint(3, 25) if kind == "code" else 0)]
+    words = (document if kind == "document" else " ".join(lines)).split(" ")
+    first = draw.randrange(len(words))
+    end = first + draw.choice((0, 4, 12))
+    before, (passage, secrets) = " ".join([*words[:first], ""]), planted_example(" ".join(words[first:end]), draw)
+    ranges = [(len(before) + start, len(before) + stop) for start, stop in secrets]
+    return before + passage + " ".join(words[end:]), len(before), ranges
+
+
+def planted_example(passage: str, draw: random.Random) -> tuple[str, list[tuple[int, int]]]:
+    """The passage's words with a few insertions between them, and the ranges of the inserted secrets."""
+    parts = re.sub("[«»]", '"', passage).split(" ")
     for _ in range(draw.randint(1, 3)):
         formats = SECRETS if draw.random() < 0.4 else LOOK_ALIKES
         parts.insert(draw.randint(0, len(parts)), fill(draw.choice(formats), draw))

@@ -18,6 +18,8 @@ CUE_WORDS = (
 ).split()
 
 LOWER, UPPER, DIGIT, NOT_HEX, NOT_ASCII = (1 << bit for bit in range(5))
+# Vowels are about a sixth of a random string, and over a third of a word that can be spoken.
+VOWEL_STEPS = (0.1, 0.2, 0.25, 0.3)
 LENGTH_STEPS = (2, 4, 6, 8, 10, 12, 16, 20, 24, 32, 48)
 # Word shapes: classes of characters, length and three levels of how often the class changes. Marks follow by code.
 WORD_SHAPES = 32 * (len(LENGTH_STEPS) + 1) * 3
@@ -32,6 +34,7 @@ TEMPLATE_SIZES = (
     CUES * 2 * OUTLINES,
     CUES * OUTLINES,
     FILE_KINDS * OUTLINES,
+    (len(VOWEL_STEPS) + 1) * OUTLINES * 2,
 )
 FEATURES = sum(TEMPLATE_SIZES)
 
@@ -52,6 +55,7 @@ _CLASSES = _byte_table(
     (string.digits, DIGIT),
     (range(128, 256), NOT_ASCII),
 )
+_VOWELS = _byte_table(0, ("aeiouAEIOU", 1))
 _LENGTH_LEVELS = np.searchsorted(LENGTH_STEPS, np.arange(LENGTH_STEPS[-1] + 1), "right").astype(np.int32)
 # Setting this bit in each of a word's first eight bytes folds A to Z into lower case.
 _FOLD = np.uint64(0x2020202020202020)
@@ -115,6 +119,7 @@ def token_features(tokens: Tokens) -> list[np.ndarray]:
         (last_cue * 2 + assigned) * OUTLINES + outline,
         earlier_cue * OUTLINES + outline,
         _file_kinds(rows, assigns) * OUTLINES + outline,
+        (_vowel_levels(tokens) * OUTLINES + outline) * 2 + (last_cue > 0),
     )
     return [numbers + sum(TEMPLATE_SIZES[:place]) for place, numbers in enumerate(templates)]
 
@@ -134,6 +139,11 @@ def _shapes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return shape, np.where(held > 0, content + (lengths >= 10), np.int32(0))
 
 
+def _vowel_levels(tokens: Tokens) -> np.ndarray:
+    vowels = np.add.reduceat(_VOWELS.take(tokens.data), tokens.starts, dtype=np.int32)
+    return np.digitize(vowels / (tokens.ends - tokens.starts), VOWEL_STEPS).astype(np.int32)
+
+
 def _neighbouring_words(tokens: Tokens, is_word: np.ndarray, assigns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The cue number (0 for none) of each token and of the two words before it, and whether = or : came since."""
     words = np.flatnonzero(is_word)
