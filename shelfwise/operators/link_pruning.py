@@ -43,7 +43,8 @@ class HubGraph:
     Only each hub's head is ``walked``. Its other links are at most as strong as the head's last, its
     ceiling, which bounds every score from above. The targets with the highest bounds are then scored
     exactly by looking up their hub links. If the k-th of them beats the bound of all other targets, the
-    list is proven; any other query is searched in full. ``ceilings`` is None if there are no hubs.
+    list is proven; any other query is searched again by prefix filtering, with that k-th score as its floor.
+    ``ceilings`` is None if there are no hubs.
     """
 
     links: DataFrame
@@ -79,8 +80,8 @@ class HubGraph:
         unproven = materialize(_unproven(hub_keys, finalists, best, k))
         if unproven.isEmpty():
             return best
-        in_full = search(materialize(queries.join(unproven, "query_id", "left_semi")), self.links)
-        return best.join(unproven, "query_id", "left_anti").unionByName(in_full)
+        again = search(materialize(queries.join(unproven, "query_id")), self.links)
+        return best.join(unproven, "query_id", "left_anti").unionByName(again)
 
 
 def _true_scores(finalists: DataFrame, hub_keys: DataFrame, hub_links: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def _true_scores(finalists: DataFrame, hub_keys: DataFrame, hub_links: DataFrame
 
 
 def _unproven(hub_keys: DataFrame, finalists: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """The queries for which a target outside the finalists could still reach the k-th best score."""
+    """The queries for which a target outside the finalists could still reach their ``floor``, the k-th best score."""
 
     def score_at(matches: DataFrame, rank: int, name: str) -> DataFrame:
         return matches.where(F.col("rank") == rank).select("query_id", F.col("score").alias(name))
@@ -107,7 +108,7 @@ def _unproven(hub_keys: DataFrame, finalists: DataFrame, best: DataFrame, k: int
         .join(score_at(finalists, FINALISTS_PER_PLACE * k, "last_finalist"), "query_id", "left")
         .join(score_at(best, k, "kth_best"), "query_id", "left")
         .where(or_zero("kth_best") <= (or_zero("last_finalist") + F.col("slack")) * (1 + TIE_MARGIN))
-        .select("query_id")
+        .select("query_id", or_zero("kth_best").alias("floor"))
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
+from shelfwise.functions.prefix_filter import PrefixFilter
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import collect_bounded
 from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
@@ -41,7 +42,8 @@ def sparse_top_k(
 
     A key's links travel once per block of queries instead of once per query. ``skip_own_keys`` leaves
     out targets that are among the query's keys. Up to ``runners_up`` further targets follow if they trail
-    the k-th by no more than the sum of the query's ``slack`` column.
+    the k-th by no more than the sum of the query's ``slack`` column. A column ``floor``, with a score that
+    the query's k-th target is known to reach, spares it the lists that cannot lift a target that high.
     """
     sizes, totals = queries.groupBy("query_id").count(), [or_zero(F.sum("count")), or_zero(F.max("count"))]
     (rows, longest), (n_links, most_links) = concurrently(
@@ -133,12 +135,15 @@ def _score_tile(queries: pa.Table, links: pa.Table, k: int, runners_up: int, ski
     weights = queries["weight"].to_numpy().tolist()
     own_targets = pc.index_in(queries["key"], target_ids).fill_null(-1).to_numpy()
     slack = queries["slack"].to_numpy() if runners_up else None
+    floors = queries["floor"].to_numpy() if "floor" in queries.column_names else None
+    prefix = None if floors is None else PrefixFilter(targets, strengths)
 
     last_seen = np.zeros(len(target_ids) + 1, np.intp)
     contenders, start = [], 0
     for query, end in enumerate(runs.run_ends.to_pylist()):
         rows, start = slice(start, end), end
         walks = [(i, weight) for i, weight in zip(lists[rows], weights[rows]) if i >= 0]
+        walks, looked_up = prefix.split(walks, floors[end - 1]) if prefix and walks else (walks, [])
         if not walks:
             continue
         reached = np.concatenate([targets[i] for i, _ in walks])
@@ -150,7 +155,7 @@ def _score_tile(queries: pa.Table, links: pa.Table, k: int, runners_up: int, ski
         if skip_own_keys:
             last_seen[own_targets[rows]] = -1
         places = np.flatnonzero(last_seen[reached] == places)
-        scores = totals[places]
+        scores = totals[places] + prefix.gains(looked_up, reached[places]) if looked_up else totals[places]
         floor = contention_floor(scores, k)
         if runners_up:
             floor = max(floor - slack[rows].sum(), contention_floor(scores, k + runners_up))

@@ -8,6 +8,7 @@ double precision with ties to the lowest id.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,9 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import TIE_MARGIN, contention_floor, to_matrix, unit_rows
+from shelfwise.functions.arrays import (
+    TIE_MARGIN,
+    contention_floor,
+    flat_values,
+    list_lengths,
+    to_lists,
+    to_matrix,
+    unit_rows,
+)
+from shelfwise.operators.cones import divide_into_cones, fit_axes, with_nearest_axis
 from shelfwise.operators.tiles import MATCHES, NO_MATCHES, Grid, apply_to_blocks, block_of, tile_matches
 from shelfwise.session import concurrently, wide_partitions
+from shelfwise.sources.workspace import materialize
 
 BLOCK_QUERIES = 65_536
 BLOCK_TARGETS = 65_536
@@ -30,6 +41,11 @@ MAX_BROADCAST_BYTES = 128 << 20
 LENGTH_CLASSES = 32
 CLASSES_PER_OCTAVE = 8
 SCOUT_TARGETS = 16_384
+# Lengths rule out little if the median one is this share of the longest but a few. Targets are then grouped by
+# direction, and each query first meets this many of the nearest for every place in its list.
+EVEN_LENGTHS = 0.8
+SCOUTS_PER_PLACE = 4
+COPY_LANES = 32
 
 
 def exact_top_k(
@@ -38,7 +54,7 @@ def exact_top_k(
     """Each query's ``k`` best among all targets. With ``cosine``, vectors are scaled to unit length first.
 
     Targets whose measured size allows it are broadcast, and each query is shuffled once. Otherwise both sides meet in
-    tiles, and a query is sent only to the targets that are long enough to enter its list.
+    tiles, and a query is sent only to the targets whose length or direction lets them enter its list.
     """
     size = F.sum(8 * F.size("vector") + F.octet_length("target_id"))
     (n_targets, n_bytes), n_queries = concurrently(
@@ -47,11 +63,20 @@ def exact_top_k(
     queries, targets = queries.withColumn("cells", F.array(F.lit(0))), targets.withColumn("cell_id", F.lit(0))
     if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
         return _search_broadcast(queries, targets, n_queries, k, excluded, cosine)
-    if cosine:
-        return search_cells(queries, targets, [n_targets], n_queries, k, excluded, cosine)
+    if cosine or _lengths_are_even(targets):
+        return _search_by_angle(queries, targets, n_targets, k, excluded, cosine)
     return _search_by_length(queries, targets, n_queries, k, excluded)
 
 
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+
+
+def _lengths_are_even(targets: DataFrame) -> bool:
+    median, long = targets.agg(F.percentile_approx(_length(), [0.5, 0.99])).first()[0]
+    return median >= EVEN_LENGTHS * long
+
+
 def _search_broadcast(
     queries: DataFrame, targets: DataFrame, n_queries: int, k: int, excluded: DataFrame | None, cosine: bool = False
 ) -> DataFrame:
@@ -73,7 +98,7 @@ def _search_by_length(
     queries: DataFrame, targets: DataFrame, n_queries: int, k: int, excluded: DataFrame | None
 ) -> DataFrame:
     """A search among the longest targets gives each query a floor. No score exceeds the product of two lengths."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    length = _length()
     scouts = targets.orderBy(length.desc(), "target_id").limit(SCOUT_TARGETS)
     floors = _search_broadcast(queries, scouts, n_queries, k, excluded).where(F.col("rank") == k)
 
@@ -92,12 +117,74 @@ def _search_by_length(
     return search_cells(bounded, classed, class_sizes, n_queries, k, excluded)
 
 
+def _search_by_angle(
+    queries: DataFrame, targets: DataFrame, n_targets: int, k: int, excluded: DataFrame | None, cosine: bool
+) -> DataFrame:
+    """A search in its nearest cells gives each query a floor, and it then skips the cells that lie too far round.
+
+    Queries are blocked by direction as well, so a block of targets is shipped only to the blocks that face it.
+    """
+    queries, targets = queries.select("query_id", "vector"), targets.select("target_id", "vector")
+    spark, axes = queries.sparkSession, fit_axes(targets, n_targets, cosine)
+    (cones, targets), queries = concurrently(
+        spark, partial(divide_into_cones, targets, axes), partial(with_nearest_axis, queries, axes)
+    )
+    layout, facing = _CellLayout(cones.sizes), dict(queries.groupBy("axis").count().collect())
+    grid = Grid.covering(spark, sum(facing.values()) / BLOCK_QUERIES, layout.blocks)
+    by_direction = _CellLayout([facing.get(axis, 0) for axis in range(len(axes.directions))], grid.query_blocks)
+    queries = queries.select("query_id", "vector", by_direction.home("query_id", "axis").alias("query_block"))
+    targets = targets.withColumn("target_block", layout.home())
+    if excluded is not None:
+        located = excluded.join(targets.drop("vector"), "target_id").join(queries.drop("vector"), "query_id")
+        excluded = materialize(located.select(grid.tile(), "query_id", F.col("target_id").alias("banned_id")))
+
+    def search(asking: DataFrame, choose: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        visits = materialize(_visits(asking, choose, layout.cells_by_block()))
+        copies = _copies(targets, visits.select("query_block", "target_block").distinct())
+        visits = visits.select(grid.tile(), "query_id", "vector", "cells")
+        if excluded is not None:
+            visits = visits.unionByName(excluded, allowMissingColumns=True)
+        copies = copies.select(grid.tile(), "target_id", "vector", "cell_id")
+        return grid.search(visits, copies, partial(_score_tile, k=k, cosine=cosine), k)
+
+    scouted = search(queries, lambda rows: cones.nearest(rows["vector"], SCOUTS_PER_PLACE * k))
+    floors = scouted.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    bounded = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+    return search(bounded, lambda rows: cones.ceilings(rows["vector"]) >= rows["floor"].to_numpy()[:, None])
+
+
+def _visits(queries: DataFrame, choose: Callable, cells_by_block: list[np.ndarray]) -> DataFrame:
+    """Each query once per ``target_block`` that holds some of the cells it chooses, with those ``cells``."""
+    step = max(1, SCORES_AT_ONCE // 8 // (cells_by_block[-1][-1] + 1))
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            chosen = choose(rows)
+            for block, cells in enumerate(cells_by_block):
+                counts = chosen[:, cells].sum(axis=1)
+                if counts.any():
+                    own = to_lists(cells[np.nonzero(chosen[:, cells])[1]], counts[counts > 0])
+                    visiting = rows.filter(counts > 0).append_column("cells", own)
+                    yield visiting.append_column("target_block", pa.array(np.full(len(own), block)))
+
+    return queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<long>, target_block long")
+
+
+def _copies(targets: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each target once per row (query_block, target_block) of its block. Lanes share that work among all tasks."""
+    tasks = wide_partitions(targets.sparkSession)
+    lanes = tiles.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(COPY_LANES - 1))))
+    spread = targets.withColumn("lane", block_of("target_id", COPY_LANES)).repartition(tasks, "target_block", "lane")
+    return spread.join(lanes, ["target_block", "lane"])
+
+
 class _CellLayout:
     """Cells laid end to end and cut into equal blocks: small cells share a block, a crowded one spans several."""
 
-    def __init__(self, cell_sizes: list[int]):
+    def __init__(self, cell_sizes: list[int], blocks: int | None = None):
         sizes = np.maximum(cell_sizes, 1)
-        self.blocks = math.ceil(sizes.sum() / BLOCK_TARGETS)
+        self._ends = sizes.cumsum()
+        self.blocks = blocks or math.ceil(sizes.sum() / BLOCK_TARGETS)
         self._block_size = math.ceil(sizes.sum() / self.blocks)
         self._starts, self._sizes = (
             F.expr(f"array({', '.join(f'{value}L' for value in values)})") for values in (sizes.cumsum() - sizes, sizes)
@@ -106,10 +193,15 @@ class _CellLayout:
     def _block_at(self, cell: Column, offset: Column | int) -> Column:
         return F.floor((self._starts[cell] + offset) / self._block_size)
 
-    def home(self) -> Column:
-        """The block of a target with ``target_id`` and ``cell_id``."""
-        cell = F.col("cell_id")
-        return self._block_at(cell, block_of("target_id", self._sizes[cell]))
+    def home(self, key: str = "target_id", cell: str = "cell_id") -> Column:
+        """The block of a row with that ``key`` and ``cell``."""
+        return self._block_at(F.col(cell), block_of(key, self._sizes[F.col(cell)]))
+
+    def cells_by_block(self) -> list[np.ndarray]:
+        """The cells that each block holds part of."""
+        starts = np.arange(0, self._ends[-1], self._block_size)
+        lasts = np.minimum(starts + self._block_size, self._ends[-1]) - 1
+        return [np.arange(first, last + 1) for first, last in self._ends.searchsorted([starts, lasts], "right").T]
 
     def visited(self) -> Column:
         """The blocks that hold part of any of a query's ``cells``."""
@@ -171,7 +263,7 @@ def _score_tile(visits: pa.Table, targets: pa.Table, k: int, cosine: bool) -> pa
     if cosine:
         query_vectors, target_vectors = unit_rows(query_vectors), unit_rows(target_vectors)
 
-    cell_of, probes = targets["cell_id"].to_numpy(), to_matrix(queries["cells"], np.intp)
+    cell_of, probes = targets["cell_id"].to_numpy(), _padded(queries["cells"])
     slabs = _slabs(target_vectors, cell_of)
     banned = _banned_pairs(visits, query_ids, target_ids, slabs)
     most_scored = np.bincount(cell_of, minlength=probes.max() + 1)[probes].sum(axis=1).max()
@@ -186,6 +278,13 @@ def _score_tile(visits: pa.Table, targets: pa.Table, k: int, cosine: bool) -> pa
     return pa.concat_tables(matches)
 
 
+def _padded(lists: pa.ChunkedArray) -> np.ndarray:
+    """Non-empty lists as a matrix, in which the shorter ones repeat their last entry."""
+    lengths = list_lengths(lists)
+    places = np.minimum(np.arange(lengths.max()), lengths[:, None] - 1)
+    return flat_values(lists)[(lengths.cumsum() - lengths)[:, None] + places]
+
+
 def _slabs(vectors: np.ndarray, cell_of: np.ndarray) -> list[_Slab]:
     """Each cell's targets, longest vectors first: those tend to score highest and let the rest be skipped."""
     lengths, slabs = np.linalg.norm(vectors, axis=1), []

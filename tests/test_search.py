@@ -6,7 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.operators import embeddings, link_pruning, sparse_search, vector_search
+from shelfwise.functions.arrays import unit_rows
+from shelfwise.functions.prefix_filter import PrefixFilter
+from shelfwise.operators import cones, embeddings, link_pruning, sparse_search, vector_search
 from shelfwise.operators.ivf import IvfIndex
 from shelfwise.operators.tiles import Grid
 from shelfwise.plans.cold_start import new_item_neighbors
@@ -130,6 +132,7 @@ def any_tiling(request, monkeypatch):
         monkeypatch.setattr(vector_search, "SCORES_AT_ONCE", 1)
         monkeypatch.setattr(vector_search, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(vector_search, "SCOUT_TARGETS", 30)
+        monkeypatch.setattr(vector_search, "EVEN_LENGTHS", 2)
 
 
 def test_dense_search_is_exact(space, any_tiling):
@@ -158,6 +161,61 @@ def test_targets_too_short_to_win_are_not_visited(spark, monkeypatch):
     assert visits[0] < len(queries) / 4
 
 
+@pytest.fixture
+def by_angle(monkeypatch):
+    for name, value in {"MAX_BROADCAST_BYTES": 0, "EVEN_LENGTHS": 0, "BLOCK_TARGETS": 50, "BLOCK_QUERIES": 50}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    monkeypatch.setattr(cones, "TARGETS_PER_AXIS", 20)
+
+
+@pytest.mark.parametrize(("cosine", "k"), [(True, K), (False, K), (False, 100)])
+def test_search_by_angle_is_exact_down_to_negative_scores(space, by_angle, cosine, k):
+    lengths = {i: cosine and np.linalg.norm(vector) or 1 for i, vector in (space.queries | space.targets).items()}
+    scores = {(q, t): score / lengths[q] / lengths[t] for (q, t), score in space.scores.items()}
+    found = vector_search.exact_top_k(space.query_table, space.target_table, k, space.excluded, cosine)
+    assert_same_rows(found.collect(), best_by_brute_force(scores, k))
+
+
+def test_clustered_unit_vectors_skip_most_tiles(spark, by_angle, monkeypatch):
+    generator, shares, search = np.random.default_rng(0), [], Grid.search
+    centres = generator.normal(size=(20, 32))
+    points = unit_rows(centres[generator.integers(20, size=1000)] + generator.normal(0, 0.3, (1000, 32)))
+
+    def counting(grid, query_side, target_side, *others):
+        shares.append(target_side.select("tile").distinct().count() / (grid.query_blocks * grid.target_blocks))
+        return search(grid, query_side, target_side, *others)
+
+    monkeypatch.setattr(Grid, "search", counting)
+    table = small_table(spark, [(f"v{i}", v) for i, v in enumerate(points.tolist())], "id string, vector array<double>")
+    found = vector_search.exact_top_k(table.toDF("query_id", "vector"), table.toDF("target_id", "vector"), K)
+    scores = {(f"v{q}", f"v{t}"): score for (q, t), score in np.ndenumerate(points @ points.T)}
+    assert_same_rows(found.collect(), best_by_brute_force(scores, K))
+    assert shares[-1] < 0.4
+
+
+def test_a_term_of_every_text_is_looked_up_and_not_walked():
+    generator = np.random.default_rng(0)
+    texts = unit_rows(np.column_stack([generator.uniform(0.2, 1, 2000), 3.0 * (generator.random((2000, 200)) < 0.01)]))
+    lists = [np.flatnonzero(column) for column in texts.T]
+    prefix, walked, in_full = PrefixFilter(lists, [column[own] for column, own in zip(texts.T, lists)]), 0, 0
+    for query in texts[:100]:
+        scores, walks = texts @ query, [(term, query[term]) for term in np.flatnonzero(query)]
+        floor = np.sort(scores)[-K]
+        kept, spared = prefix.split(walks, floor)
+        reached = np.unique(np.concatenate([lists[term] for term, _ in kept]))
+        assert set(np.flatnonzero(scores >= floor)) <= set(reached)
+        found = sum(weight * texts[reached, term] for term, weight in kept) + prefix.gains(spared, reached)
+        np.testing.assert_allclose(found, scores[reached])
+        walked += sum(len(lists[term]) for term, _ in kept)
+        in_full += sum(len(lists[term]) for term, _ in walks)
+    assert walked < in_full / 4
+
+
+def test_norms_spare_lists_whose_strongest_links_together_would_not_allow_it():
+    prefix = PrefixFilter([np.array([0, 1]), np.array([2, 3]), np.array([4])], [np.ones(2), np.ones(2), np.ones(1)])
+    assert prefix.split([(0, 0.4), (1, 0.3), (2, 0.8)], floor=0.6) == ([(2, 0.8)], [(0, 0.4), (1, 0.3)])
+
+
 def test_texts_with_common_words_get_the_same_neighbours_under_pruning(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(link_pruning, "HUB_LINKS", 3)
     monkeypatch.setattr(link_pruning, "HEAD_LINKS", 2)
