@@ -14,8 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ from shelfwise.operators.sums import added_up, collect_sums, totals_of
 from shelfwise.operators.tiles import ResidentTiles, block_of
 from shelfwise.session import concurrently, task_slots
 from shelfwise.settings import AlsSettings
-from shelfwise.sources.workspace import materialize
+from shelfwise.sources.iterations import Iterations
+from shelfwise.sources.workspace import materialize, scratch_scope
 
 TILE_PAIRS = 250_000
 MIN_TILE_PAIRS = 40_000
@@ -44,8 +45,13 @@ FACTORS = "idx long, sums binary, is_partial boolean"
 Batches = Iterable[pa.RecordBatch]
 
 
-def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Rows (entity, entity_id, factors) learned from rows (customer_idx, article_idx, confidence)."""
+def fit_factors(
+    feedback: DataFrame, index: DataFrame, settings: AlsSettings, checkpoints: str | None = None
+) -> DataFrame:
+    """Rows (entity, entity_id, factors) learned from rows (customer_idx, article_idx, confidence).
+
+    A stopped fit of the same rows and settings resumes from the last iteration in its folder of ``checkpoints``.
+    """
     spark, ratings = feedback.sparkSession, materialize(feedback.select("customer_idx", "article_idx", "confidence"))
     n_pairs = ratings.count()
     if not n_pairs:
@@ -53,14 +59,16 @@ def fit_factors(feedback: DataFrame, index: DataFrame, settings: AlsSettings) ->
 
     tiles = max(math.ceil(n_pairs / TILE_PAIRS), min(task_slots(spark), n_pairs // MIN_TILE_PAIRS))
     articles = index.where(F.col("entity") == "article").select("idx").repartition(tiles, "idx")
-    start = articles.mapInArrow(partial(_random_factors, settings=settings), FACTORS)
+    random, progress = partial(_random_factors, settings=settings), Iterations(spark, checkpoints)
+    start = progress.resume(lambda: articles.mapInArrow(random, FACTORS))
     with ExitStack() as resident:
         sides = concurrently(spark, *[partial(_Side.lay_out, ratings, entity, tiles, resident) for entity in OTHER])
         if _half_step_bytes(index.count(), n_pairs, tiles, settings.factors) <= MAX_BROADCAST_BYTES:
-            solved = _alternate(sides, _Side.solve_by_broadcast, start.toArrow(), settings)
+            solved = _alternate(sides, _Side.solve_by_broadcast, start.toArrow(), settings, progress)
             fitted = [spark.createDataFrame(factors, FACTORS) for factors in solved]
         else:
-            fitted = _alternate(sides, _Side.solve_by_join, materialize(start), settings)
+            sides = [side.with_needs() for side in sides]
+            fitted = _alternate(sides, _Side.solve_by_join, start, settings, progress)
 
     @F.arrow_udf("array<float>")
     def unpacked(rows: pa.Array) -> pa.Array:
@@ -77,13 +85,22 @@ def _half_step_bytes(n_ids: int, n_pairs: int, tiles: int, width: int) -> int:
     return n_ids * (4 * width + 16) + matrices * 8 * width * (width + 1)
 
 
-def _alternate(sides: list[_Side], solve: Callable, articles: DataFrame | pa.Table, settings: AlsSettings) -> list:
-    """The customers' and the articles' factors after all iterations, starting from those of the ``articles``."""
-    fitted = {"article": articles}
-    for _ in range(settings.iterations):
-        for entity, side in zip(OTHER, sides):
-            fitted[entity] = solve(side, fitted[OTHER[entity]], settings)
-    return [fitted[entity] for entity in OTHER]
+def _alternate(
+    sides: list[_Side], solve: Callable, articles: DataFrame | pa.Table, settings: AlsSettings, progress: Iterations
+) -> list:
+    """The customers' and the articles' factors after the remaining iterations, from those of the ``articles``.
+
+    An iteration needs nothing of its predecessor but the articles' factors, so only these outlive it.
+    """
+
+    def iterate(start: DataFrame | pa.Table) -> list:
+        customers = solve(sides[0], start, settings)
+        return [customers, solve(sides[1], customers, settings)]
+
+    for _ in range(progress.done, settings.iterations - 1):
+        with scratch_scope(sides[0].stored.sparkSession):
+            articles = progress.save(iterate(articles)[1])
+    return iterate(articles)
 
 
 @dataclass(frozen=True)
@@ -93,6 +110,7 @@ class _Side:
     stored: DataFrame
     pairs: ResidentTiles
     n_split: int
+    needs: DataFrame | None = None
 
     @classmethod
     def lay_out(cls, ratings: DataFrame, entity: str, tiles: int, resident: ExitStack) -> _Side:
@@ -104,10 +122,9 @@ class _Side:
         pairs = materialize(marked.select(tile.alias("tile"), *own.columns, (parts > 1).alias("is_split")))
         return cls(pairs, resident.enter_context(ResidentTiles(pairs, tiles)), crowded.count())
 
-    @cached_property
-    def needs(self) -> DataFrame:
-        """The tiles that need each partner."""
-        return materialize(self.stored.select(F.col("partner").alias("idx"), "tile").distinct())
+    def with_needs(self) -> _Side:
+        """The side with ``needs``, the tiles that need each partner, as :meth:`solve_by_join` requires."""
+        return replace(self, needs=materialize(self.stored.select(F.col("partner").alias("idx"), "tile").distinct()))
 
     def solve_by_join(self, partners: DataFrame, settings: AlsSettings) -> DataFrame:
         """This side's factor table, given that of the other."""

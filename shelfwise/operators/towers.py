@@ -3,7 +3,7 @@
 Training is local SGD (Zinkevich et al., 2010). The pairs are dealt once into shards of bounded size. All
 parameters live, with their optimiser state, in one table of rows (part, idx, sums). In each round a shard
 receives just the rows it needs and runs mini-batch Adam on them, and a grouped sum merges the shards' results
-into the next table. No task holds all embeddings, and each round's table is written to the shared folder.
+into the next table. No task holds all embeddings, and each round's table replaces the one before it on disk.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from shelfwise.operators.tiles import ResidentTiles, block_of
 from shelfwise.session import concurrently
 from shelfwise.settings import TowerSettings
 from shelfwise.sources.inputs import SCHEMAS
+from shelfwise.sources.iterations import Iterations
 from shelfwise.sources.workspace import materialize, small_table
 
 TOWER_FEATURES = {"customer": BEHAVIOUR_FEATURES, "article": SALES_FEATURES}
@@ -128,10 +129,18 @@ def tower_pairs(purchases: DataFrame, index: DataFrame, behaviour: DataFrame, sa
 
 
 def fit_towers(
-    feedback: DataFrame, index: DataFrame, behaviour: DataFrame, sales: DataFrame, settings: TowerSettings
+    feedback: DataFrame,
+    index: DataFrame,
+    behaviour: DataFrame,
+    sales: DataFrame,
+    settings: TowerSettings,
+    checkpoints: str | None = None,
 ) -> TowerModel:
-    """Train on every purchase, given as rows (customer_idx, article_idx, n_purchases)."""
-    spark = feedback.sparkSession
+    """Train on every purchase, given as rows (customer_idx, article_idx, n_purchases).
+
+    A stopped fit of the same rows and settings resumes from the last round in its folder of ``checkpoints``.
+    """
+    spark, progress = feedback.sparkSession, Iterations(feedback.sparkSession, checkpoints)
     (pairs, n_shards), scaled_behaviour, scaled_sales = concurrently(
         spark,
         partial(deal_into_shards, feedback, settings),
@@ -142,30 +151,28 @@ def fit_towers(
     needs, parameters = concurrently(
         spark,
         partial(materialize, _shard_needs(pairs, entities, settings)),
-        partial(materialize, _initial_parameters(entities, settings)),
+        partial(progress.resume, lambda: materialize(_initial_parameters(entities, settings))),
     )
-    losses, addresses = [], needs.select("part", "idx", "tile")
+    addresses = needs.select("part", "idx", "tile")
     with ResidentTiles(pairs.unionByName(needs, allowMissingColumns=True), n_shards) as shards:
-        for number in range(0 if pairs.isEmpty() else settings.epochs * settings.merges_per_epoch):
+        for number in range(progress.done, 0 if pairs.isEmpty() else settings.epochs * settings.merges_per_epoch):
             train = partial(_train_shard, round_number=number, settings=settings)
             terms = shards.apply(addresses.join(parameters, ["part", "idx"]), train, PARAMETERS)
-            parameters = materialize(added_up(terms, ["part", "idx"], np.float32))
-            losses.append(parameters.where(F.col("part") == "loss"))
-    return _trained_model(parameters, losses, entities, settings)
+            earlier_losses = parameters.where(F.col("part") == "loss")
+            parameters = progress.save(added_up(terms.unionByName(earlier_losses), ["part", "idx"], np.float32))
+    return _trained_model(parameters, entities, settings)
 
 
-def _trained_model(
-    parameters: DataFrame, losses: list[DataFrame], entities: DataFrame, settings: TowerSettings
-) -> TowerModel:
+def _trained_model(parameters: DataFrame, entities: DataFrame, settings: TowerSettings) -> TowerModel:
     width = settings.width
 
     @F.arrow_udf("array<float>")
     def values(states: pa.Array) -> pa.Array:
         return from_matrix(from_row_bytes(states, np.float32)[:, :width])
 
-    summary = reduce(DataFrame.union, losses, parameters.where(F.col("part") == "dense"))
+    summary = parameters.where(F.col("part").isin("dense", "loss"))
     dense, by_epoch = np.zeros((network.dense_rows(width), width)), np.zeros((settings.epochs, 2))
-    for part, idx, sums in collect_bounded(summary, len(dense) + len(losses), "dense parameter rows"):
+    for part, idx, sums in collect_bounded(summary, len(dense) + settings.epochs, "dense parameter rows"):
         row = dense[idx] if part == "dense" else by_epoch[idx]
         row += np.frombuffer(sums, np.float32, len(row))
     known = entities.join(parameters.withColumnRenamed("part", "entity"), ["entity", "idx"])

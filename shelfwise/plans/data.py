@@ -14,8 +14,7 @@ from shelfwise.operators import interactions
 from shelfwise.operators.evaluation import ModelLists
 from shelfwise.session import split_skewed_joins
 from shelfwise.settings import DEFAULTS, Settings
-from shelfwise.sources.files import Files
-from shelfwise.sources.inputs import read_table, table_path
+from shelfwise.sources.inputs import DataFolder, Snapshot, as_declared
 
 
 class once:
@@ -39,27 +38,26 @@ class once:
 
 
 class RetailData:
-    """The tables of one data folder."""
+    """The tables of one data folder, or of a snapshot."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, data_dir: str | Snapshot, settings: Settings = DEFAULTS):
         split_skewed_joins(spark)
         self.spark = spark
-        self.data_dir = str(data_dir)
+        self.inputs = data_dir if isinstance(data_dir, Snapshot) else DataFolder(spark, str(data_dir))
         self.settings = settings
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Any input table, checked and typed."""
-        return read_table(self.spark, self.data_dir, name, columns)
+        return as_declared(self.inputs.table(name), name, columns)
 
     def check_columns(self) -> None:
         """Fail now, before any work is done, if purchases, catalog or profiles lack a required column."""
         for name in ("purchases", "articles", "profiles"):
             getattr(self, name)
 
-    def signature(self) -> dict[str, list]:
-        """A description of the files of purchases, catalog and profiles that changes when they do."""
-        paths = [table_path(self.spark, self.data_dir, name) for name in ("purchases", "articles", "customer_profiles")]
-        return {path: Files(self.spark).signature(path) for path in paths if path}
+    def signature(self) -> dict:
+        """A description of purchases, catalog and profiles that changes when they do."""
+        return self.inputs.signature()
 
     @once
     def purchases(self) -> DataFrame:

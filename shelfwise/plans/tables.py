@@ -18,6 +18,7 @@ from shelfwise.operators.segments import standardize
 from shelfwise.plans.data import RetailData, once
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings
+from shelfwise.sources.inputs import Snapshot
 from shelfwise.sources.workspace import materialize
 
 # The stages that a piece of work reads more than once.
@@ -41,7 +42,9 @@ class Tables(RetailData):
     computed once instead, when they are first needed.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reused: Iterable[str] = ()):
+    def __init__(
+        self, spark: SparkSession, data_dir: str | Snapshot, settings: Settings = DEFAULTS, reused: Iterable[str] = ()
+    ):
         super().__init__(spark, data_dir, settings)
         self.reused = frozenset(reused)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field, fields, replace
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -17,6 +17,12 @@ class Periods:
         if date.fromisoformat(self.train_end) > date.fromisoformat(self.val_end):
             raise ValueError(f"train_end {self.train_end} lies after val_end {self.val_end}")
 
+    @classmethod
+    def before(cls, day: str, validation_days: int) -> Periods:
+        """The periods whose validation ends on the eve of ``day``."""
+        end = date.fromisoformat(day)
+        return cls((end - timedelta(validation_days)).isoformat(), end.isoformat())
+
 
 @dataclass(frozen=True)
 class PopularitySettings:
@@ -90,8 +96,10 @@ class FusionSettings:
 
 @dataclass(frozen=True)
 class RankerSettings:
-    """LambdaRank boosted trees, on the named ``features`` or by default on all.
+    """LambdaRank boosted trees, on the listed ``features`` or by default on the usual twenty.
 
+    Any numeric column of the featured candidates can be listed, and a name that is none counts as 0. Trees grow level
+    by level, or with ``leaf_wise`` by always splitting the most promising leaf, to any depth.
     With ``early_stopping``, the full model holds out every fifth customer and ends at the tree that serves them best.
     With ``overlap``, a tree's upper splits are chosen while the few trees before it are still growing.
     """
@@ -104,6 +112,7 @@ class RankerSettings:
     l2: float = 1.0
     bins: int = 64
     features: tuple[str, ...] = ()
+    leaf_wise: bool = False
     overlap: bool = True
     early_stopping: bool = False
     patience: int = 30
@@ -111,7 +120,7 @@ class RankerSettings:
     seed: int = 42
 
     def __post_init__(self):
-        object.__setattr__(self, "features", tuple(self.features))
+        object.__setattr__(self, "features", tuple(dict.fromkeys(self.features)))
         if not 2 <= self.bins <= 255:
             raise ValueError(f"bins must lie between 2 and 255, not {self.bins}")
 

@@ -25,6 +25,15 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob pattern."""
         literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
@@ -46,27 +55,35 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, document) -> None:
+        self.write_bytes(path, json.dumps(document, indent=1).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears complete or not at all."""
-        system, location = self._locate(path)
-        _, draft = self._locate(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
         try:
-            stream.write(bytearray(json.dumps(document, indent=1).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(path)
+        self.commit(draft, path)
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
+    def commit(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, which must not be taken."""
         system, location = self._locate(path)
-        system.setTimes(location, epoch_millis, -1)
+        if system.exists(location) or not system.rename(self._locate(draft)[1], location):
+            raise FileExistsError(path)
+
+    def make_folder(self, parent: str, prefix: str, lasting: bool = True) -> tuple[str, Callable[[], None]]:
+        """Create a folder with a new name, and a function that removes it.
 
-    def make_scratch_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
-        """Create a folder with a new name, to be removed by the returned function or else when the application ends."""
-        path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        A folder that is not ``lasting`` is removed when the application ends, at the latest.
+        """
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
-        system.deleteOnExit(location)
+        if not lasting:
+            system.deleteOnExit(location)
 
         def remove() -> None:
             system.delete(location, True)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.sources.files import Files
 
@@ -41,18 +44,60 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if files.exists(path)), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """The named columns of an input table (all declared ones by default), checked and typed.
-
-    CSV columns are matched by header and read as text first, so ids keep their leading zeros.
-    """
+def required_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The :func:`table_path` of a table that must exist."""
     path = table_path(spark, data_dir, name)
     if path is None:
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
-    frame = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    return path
+
+
+def load_files(reader: DataFrameReader | DataStreamReader, path: str, pattern: str | None = None) -> DataFrame:
+    """The table at ``path`` as it is stored, or those of its files that match a ``pattern``.
+
+    CSV columns are matched by header and read as text, so ids keep their leading zeros.
+    """
+    if path.endswith(".csv"):
+        return reader.csv(pattern or path, header=True, escape='"')
+    return reader.parquet(pattern or path)
+
+
+def as_declared(frame: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The named columns of the input table ``name`` (all declared ones by default), checked and typed."""
     types = dict(column.split(" ") for column in SCHEMAS[name].split(", "))
     columns = columns or list(types)
     missing = [column for column in columns if column not in frame.columns]
     if missing:
         raise ValueError(f"table {name} lacks the required columns {missing}")
     return frame.selectExpr(*[f"CAST({column} AS {types[column]}) AS {column}" for column in columns])
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """Input tables as they lie in a folder."""
+
+    spark: SparkSession
+    path: str
+
+    def table(self, name: str) -> DataFrame:
+        return load_files(self.spark.read, required_table_path(self.spark, self.path, name))
+
+    def signature(self) -> dict[str, list]:
+        """A description of the files of purchases, catalog and profiles that changes when they do."""
+        paths = [table_path(self.spark, self.path, name) for name in ("purchases", "articles", "customer_profiles")]
+        return {path: Files(self.spark).signature(path) for path in paths if path}
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Input tables as committed versions of stored tables, which later loads cannot change."""
+
+    tables: dict[str, DataFrame]
+    revisions: dict[str, str]
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+    def signature(self) -> dict[str, str]:
+        """The names of those versions."""
+        return self.revisions

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.sources.buckets import BUCKET, buckets_of, in_buckets
 from shelfwise.sources.files import Files
 from shelfwise.sources.workspace import shared_folder
 
@@ -43,6 +42,10 @@ class Table:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def revision(self) -> str:
+        """A name for the table's content that no other table or version has."""
+        return list(self.versions().values())[-1].rpartition("/")[2]
+
     def publish(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``frame`` as the newest version and read it back."""
         return self._write(frame, self.next_version(), partition_by)
@@ -75,28 +78,34 @@ class Table:
 
     def _write(self, frame: DataFrame, version: int, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        frame.write.format(self.file_format).partitionBy(*partition_by).save(folder)
+        self._save(frame, folder, partition_by)
         self._files.write_json(f"{folder}/{MARKER}", frame.schema.jsonValue())
         return self.read([folder], frame.schema)
 
+    def _save(self, frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        frame.write.format(self.file_format).partitionBy(*partition_by).save(folder)
+
+    def _schema(self, folder: str) -> StructType:
+        return StructType.fromJson(self._files.read_json(f"{folder}/{MARKER}"))
+
     def read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         """The rows of the given version folders."""
-        schema = schema or StructType.fromJson(self._files.read_json(f"{folders[-1]}/{MARKER}"))
+        schema = schema or self._schema(folders[-1])
         return self.spark.read.format(self.file_format).schema(schema).load(folders).select(*schema.names)
 
 
 class KeyedTable:
     """A table that takes upserts. A version holds only the changed rows; readers keep each key's newest.
 
-    Every ``full_every``-th version holds the whole table, which bounds how many versions a read opens.
-    Rows are stored by key bucket, so a lookup reads only the buckets of its keys.
+    Every ``full_every`` versions the whole table is written anew, but only if the changes since the last such copy
+    have outgrown it. So small batches never pay for rewriting a large table.
     """
 
     full_every = 16
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.keys = keys
-        self._log = Table(spark, path)
+        self._log, self._full = Table(spark, path), Table(spark, f"{path}/full")
 
     def exists(self) -> bool:
         return bool(self._log.versions())
@@ -105,42 +114,37 @@ class KeyedTable:
         """Whether the upsert of this number, such as a batch's, has been committed."""
         return version in self._log.versions()
 
+    def revision(self) -> str:
+        """See :meth:`Table.revision`."""
+        return self._log.revision()
+
     def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table's rows. ``narrow`` may filter on key columns, before anything is shuffled."""
-        versions = self._log.versions()
-        if not versions:
+        full, changes = self._folders()
+        if not full + changes:
             raise FileNotFoundError(f"no committed table in {self._log.path}")
-        last_full = max((number for number in versions if number % self.full_every == 0), default=0)
-        folders = [folder for number, folder in versions.items() if number >= last_full]
-        changes = self._log.read(folders)
-        narrowed = narrow(changes).select(*changes.columns).drop(BUCKET)
-        return narrowed.drop("_version") if len(folders) == 1 else self._newest(narrowed)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``, which should be cheap to read."""
-        touched = buckets_of(wanted, self.keys)
-        return self.current(lambda rows: rows.where(touched).join(wanted, self.keys, "left_semi"))
-
-    def with_stored_rows(self, additions: DataFrame) -> DataFrame:
-        """``additions`` together with the stored rows of the same keys, ready to be combined and upserted."""
-        return additions.unionByName(self.lookup(additions))
-
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote: at least those that it changed."""
-        return self._log.read([self._log.versions()[version]]).drop("_version", BUCKET)
+        stored = self._log.read(full + changes)
+        narrowed = narrow(stored).select(*stored.columns)
+        return narrowed.drop("_version") if len(full + changes) == 1 else self._newest(narrowed)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key. Repeating a ``version``, as a replayed batch does, has no effect."""
         version = self._log.next_version() if version is None else version
-
-        def rows() -> DataFrame:
-            written = changes
-            if version % self.full_every == 0 and self.exists():
-                written = self.current().join(changes, self.keys, "left_anti").unionByName(changes)
-            numbered = written.select(*changes.columns, F.lit(version).cast("long").alias("_version"))
-            return in_buckets(numbered, self.keys)
-
-        self._log.write_once(version, rows)
+        if self.has_version(version):
+            return
+        number = F.lit(version).cast("long")
+        self._log.write_once(version, lambda: changes.withColumn("_version", number))
+        if version and version % self.full_every == 0:
+            files = Files(self._log.spark)
+            copied, changed = (sum(files.signature(folder)[0] for folder in folders) for folders in self._folders())
+            if changed >= copied:
+                self._full.write_once(version, lambda: self.current().withColumn("_version", number))
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """The newest full copy, if there is one, and the versions after it."""
+        copies = self._full.versions()
+        later = [folder for number, folder in self._log.versions().items() if number > max(copies, default=-1)]
+        return list(copies.values())[-1:], later
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         columns = [name for name in changes.columns if name != "_version"]

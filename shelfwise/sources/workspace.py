@@ -44,7 +44,7 @@ def scratch_path(spark: SparkSession) -> str:
         key = (spark.sparkContext.applicationId, parent)
         with _lock:
             if key not in _scratch_folders:
-                _scratch_folders[key], _ = Files(spark).make_scratch_folder(parent)
+                _scratch_folders[key], _ = Files(spark).make_folder(parent, "scratch", lasting=False)
             folder = _scratch_folders[key]
     return f"{folder}/{uuid.uuid4().hex}"
 
@@ -54,7 +54,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends, so that a stream does not pile them up."""
     context = spark.sparkContext
     outer = context.getLocalProperty(SCOPE_PROPERTY)
-    folder, remove = Files(spark).make_scratch_folder(shared_folder(spark))
+    folder, remove = Files(spark).make_folder(shared_folder(spark), "scratch", lasting=False)
     context.setLocalProperty(SCOPE_PROPERTY, folder)
     try:
         yield

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each module has a function that takes any streaming DataFrame and returns a ready stream writer, and a job
-that backfills it by replaying the stored table. Results do not depend on arrival order, batch boundaries
-or restarts: every write is a table version named after its batch, so a replayed batch changes nothing.
+Each module has functions that take any streaming DataFrames and return ready stream writers, and a job that
+feeds them the files of the input tables. Results do not depend on arrival order, batch boundaries
+or restarts: every write is named after its batch, so a replayed batch changes nothing.
 No watermark is used, because a purchase counts however late it arrives.
 """

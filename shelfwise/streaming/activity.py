@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators.features import activity_rates
-from shelfwise.operators.interactions import complete
-from shelfwise.operators.tiles import block_of
+from shelfwise.operators.interactions import CUSTOMER_ARTICLE, complete
 from shelfwise.plans.data import RetailData
 from shelfwise.settings import DEFAULTS, Settings
+from shelfwise.sources.feeds import TableFeed
 from shelfwise.sources.outputs import KeyedTable, Output
-from shelfwise.streaming.backfill import backfill, each_batch
-
-MAX_BROADCAST_BYTES = 200_000_000
-SALTS = 32
+from shelfwise.streaming.backfill import backfill
+from shelfwise.streaming.stateful import upsert_changes, with_copies_counted, with_static
 
 
 def activity_table(folder: Output) -> KeyedTable:
@@ -27,26 +23,6 @@ def activity_table(folder: Output) -> KeyedTable:
     return folder.keyed_table("activity", ["customer_id"])
 
 
-def _with_colour(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """Look up each article's colour. A stateful query cannot split skewed joins, so a large catalog is salted."""
-    colours = articles.select("article_id", "colour_group_name").dropna()
-    size = colours.agg(F.sum(F.octet_length("article_id") + F.octet_length("colour_group_name") + 32)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return purchases.join(F.broadcast(colours), "article_id", "left")
-    copies = colours.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return purchases.withColumn("salt", block_of("customer_id", SALTS)).join(copies, ["article_id", "salt"], "left")
-
-
-def _without_adjacent_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch. Neither salt nor streaming deduplication splits copies of one row."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def track_activity(
     purchases: DataFrame, articles: DataFrame, folder: Output, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
@@ -57,7 +33,8 @@ def track_activity(
     """
     purchases = complete(purchases)
     facts = F.stack(F.lit(2), F.lit("article"), "article_id", F.lit("colour"), "colour_group_name")
-    bought = _with_colour(_without_adjacent_copies(purchases.select("customer_id", "article_id")), articles)
+    colours = articles.select("article_id", "colour_group_name").dropna()
+    bought = with_static(with_copies_counted(purchases.select(*CUSTOMER_ARTICLE)), colours, "article_id", "customer_id")
     first_seen = bought.select("customer_id", facts.alias("kind", "value")).dropna().dropDuplicates()
     totals = (
         purchases.unionByName(first_seen, allowMissingColumns=True)
@@ -71,22 +48,13 @@ def track_activity(
         )
         .withColumns({**activity_rates(), "is_cold": F.col("purchase_count") < settings.lists.warm_from})
     )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table = activity_table(folder)
-        if table.has_version(batch_id):
-            # A replayed batch must still be computed, or the state store would not advance.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(changed, batch_id)
-
-    return each_batch(totals, folder, upsert).outputMode("update")
+    return upsert_changes(totals, activity_table(folder), folder)
 
 
 def stream_user_activity(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep each customer's purchase counts, variety, active period and cold status current as purchases arrive."""
-    data, folder = RetailData(spark, data_dir), Output(spark, "stream_user_activity", output)
-    job = partial(track_activity, articles=data.articles, folder=folder, settings=settings)
-    backfill(data.table("purchases"), "received_at", folder, job)
-    return activity_table(folder).current()
+    job = partial(track_activity, articles=RetailData(spark, data_dir).articles, settings=settings)
+    purchases = TableFeed(spark, data_dir, "purchases", "received_at")
+    return activity_table(backfill(Output(spark, "stream_user_activity", output), job, purchases)).current()

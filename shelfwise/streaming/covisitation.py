@@ -1,8 +1,13 @@
-"""Bought-together counts, kept current while baskets arrive in pieces."""
+"""Bought-together counts, kept current in Spark's state store while baskets arrive in pieces.
+
+Spark cannot chain two aggregates that keep changing, so there are two queries, which may run side by side. The first
+holds the baskets and writes the pairs that each batch completes to a folder. The second streams that folder into the
+counts. Both read and write only the state of the keys in their batch.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators import baskets
 from shelfwise.operators.baskets import BASKET, PAIR
-from shelfwise.operators.interactions import PURCHASE, complete
-from shelfwise.operators.ordering import value_range
-from shelfwise.plans.data import RetailData
+from shelfwise.operators.interactions import complete
+from shelfwise.sources.feeds import TableFeed
+from shelfwise.sources.files import Files
 from shelfwise.sources.outputs import KeyedTable, Output
 from shelfwise.sources.workspace import materialize
-from shelfwise.streaming.backfill import backfill, each_batch
+from shelfwise.streaming.backfill import backfill, catch_up, each_batch
+from shelfwise.streaming.stateful import upsert_changes
+
+NEW_PAIRS = "new_pairs"
 
 
 def pair_table(folder: Output) -> KeyedTable:
@@ -23,35 +31,46 @@ def pair_table(folder: Output) -> KeyedTable:
     return folder.keyed_table("pair_counts", PAIR)
 
 
-def track_covisitation(purchases: DataFrame, folder: Output) -> DataStreamWriter:
-    """Store each batch's new basket items, and raise the counts of just the pairs that they complete."""
-    items, counts = folder.table("basket_items"), pair_table(folder)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if counts.has_version(batch_id):
-            return
-        earlier = items.appended(before=batch_id)
-        if earlier is None:
-            earlier = batch.limit(0)
-        else:
-            # Stored versions follow arrival time, so their file statistics let the scan skip most of them.
-            earlier = earlier.where(F.col("t_dat").between(*value_range(batch, "t_dat")))
-        new = items.write_once(batch_id, lambda: batch.distinct().join(earlier, PURCHASE, "left_anti"))
-        reopened = earlier.join(new.select(*BASKET).distinct(), BASKET, "left_semi")
-        touched = new.withColumn("is_new", F.lit(True)).unionByName(reopened.withColumn("is_new", F.lit(False)))
-        new_pairs = baskets.article_pairs(touched, BASKET, needs="is_new")
-        raised = baskets.by_pair(new_pairs).agg(F.count("*").alias("baskets"))
-        if counts.exists():
-            both = counts.with_stored_rows(materialize(raised))
-            raised = both.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
-        counts.upsert(raised, batch_id)
-
-    return each_batch(complete(purchases), folder, handle)
+def track_baskets(purchases: DataFrame, folder: Output) -> DataStreamWriter:
+    """Add each batch to its baskets, and write how many more baskets hold each pair because of it.
+
+    A basket's state names its articles, not its rows, with the time of the batches that brought them. That is about
+    the square root of its pairs, which are formed in blocks by many tasks.
+    """
+    stamped = complete(purchases).withColumn("batch_time", F.current_timestamp())
+    contents = stamped.groupBy(*BASKET).agg(F.collect_set(F.struct("article_id", "batch_time")).alias("items"))
+    earlier = F.filter("items", lambda item: item["batch_time"] != F.col("this_batch"))["article_id"]
+    grown = (
+        contents.withColumn("this_batch", F.current_timestamp())
+        .withColumns({"known": F.array_distinct(earlier), "new": F.array_except("items.article_id", earlier)})
+        .where(F.size("new") > 0)
+        .select(*BASKET, F.size("new").alias("n_new"), F.posexplode(F.concat("new", "known")))
+        .select(*BASKET, F.col("col").alias("article_id"), (F.col("pos") < F.col("n_new")).alias("is_new"))
+    )
+    files, outbox = Files(folder.spark), f"{folder.path}/{NEW_PAIRS}"
+
+    def handle(items: DataFrame, batch_id: int) -> None:
+        # A replayed batch must still be computed, or the state store would not advance.
+        items, target = materialize(items), f"{outbox}/batch-{batch_id:08d}"
+        if not files.exists(target):
+            pairs, draft = baskets.article_pairs(items, BASKET, needs="is_new"), f"{outbox}/_{uuid.uuid4().hex}"
+            baskets.by_pair(pairs).agg(F.count("*").alias("baskets")).write.parquet(draft)
+            files.commit(draft, target)
+
+    return each_batch(grown, folder, handle).outputMode("update")
+
+
+def count_pairs(folder: Output) -> DataStreamWriter:
+    """Add up what :func:`track_baskets` writes, and upsert the counts that change."""
+    reader = folder.spark.readStream.schema("article_a string, article_b string, baskets long")
+    added = reader.parquet(f"{folder.path}/{NEW_PAIRS}/batch-*")
+    counts = added.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
+    return upsert_changes(counts, pair_table(folder), folder, "pair_checkpoint")
 
 
 def stream_covisitation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep the number of baskets that hold each pair of articles current as purchases arrive."""
-    folder = Output(spark, "stream_covisitation", output)
-    purchases = RetailData(spark, data_dir).table("purchases")
-    backfill(purchases, "received_at", folder, partial(track_covisitation, folder=folder))
+    purchases = TableFeed(spark, data_dir, "purchases", "received_at")
+    folder = backfill(Output(spark, "stream_covisitation", output), track_baskets, purchases)
+    catch_up(spark, count_pairs(folder))
     return baskets.covisitation_scores(pair_table(folder).current())

@@ -1,24 +1,27 @@
-"""Cache decisions for arriving requests, corrected when late requests change them."""
+"""Cache decisions for arriving requests, corrected when late requests or late purchases change them."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators import requests
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import value_range
-from shelfwise.operators.reuse import CACHE_KEY, serving_requests
-from shelfwise.plans.data import RetailData
+from shelfwise.operators.reuse import CACHE_KEY, MICROS, micros, serving_requests
+from shelfwise.session import split_skewed_joins
 from shelfwise.settings import DEFAULTS, Settings
+from shelfwise.sources.feeds import TableFeed
 from shelfwise.sources.outputs import KeyedTable, Output
 from shelfwise.sources.workspace import materialize
 from shelfwise.streaming.backfill import backfill, each_batch
 
 REQUEST = ["request_id", *CACHE_KEY, "requested_at"]
+LOGGED = ["request_id", "requested_at", "endpoint", "customer_id", "customer_ids", "article_id", "list_size"]
+ARRIVAL = ["customer_id", "received_at"]
 
 
 def decision_table(folder: Output) -> KeyedTable:
@@ -27,16 +30,28 @@ def decision_table(folder: Output) -> KeyedTable:
 
 
 def decide_reuse(
-    logged: DataFrame, arrivals: DataFrame, folder: Output, settings: Settings = DEFAULTS
+    logged: DataFrame, purchases: DataFrame, folder: Output, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Decide each batch's requests, and decide again the stored ones of the same key that come after them.
+    """Decide requests from two streams, the ``logged`` calls and the ``purchases``, under one checkpoint.
 
-    Of the stored requests before them, only the misses of the last time-to-live can still have an effect.
-    Only new and changed decisions are written.
+    Either may lag behind the other by any time. A batch opens its own requests and the stored hits that its purchases
+    cast doubt on, and with them all later requests of the same key. Of the stored requests before them, only the misses
+    of the last time-to-live can still have an effect. Only new and changed decisions are written.
     """
-    decisions, ttl_seconds = decision_table(folder), settings.lists.ttl_seconds
+    decisions, arrivals, ttl_seconds = decision_table(folder), folder.table("arrivals"), settings.lists.ttl_seconds
     ttl, requested_at = F.make_dt_interval(secs=F.lit(ttl_seconds)), F.col("requested_at")
 
+    def period(time: str) -> Column:
+        return F.floor(micros(time) / (ttl_seconds * MICROS))
+
+    def doubted_by(bought: DataFrame) -> DataFrame:
+        """The first decision that a purchase overturns is a hit less than a time-to-live after it."""
+        first, last = value_range(bought, "received_at")
+        hits = decisions.current(lambda rows: rows.where(requested_at.between(first, last + ttl))).where("cache_hit")
+        reached = F.explode(F.sequence(period("received_at"), period("received_at") + 1))
+        reach = bought.select("customer_id", reached.alias("period")).distinct()
+        return hits.withColumn("period", period("requested_at")).join(reach, reach.columns).select(*REQUEST)
+
     def affected_by(new: DataFrame) -> DataFrame:
         since = new.groupBy(*CACHE_KEY).agg(F.min("requested_at").alias("since"))
         earliest, _ = value_range(new, "requested_at")
@@ -45,30 +60,40 @@ def decide_reuse(
         live_miss = ~F.col("cache_hit") & (requested_at > F.col("since") - ttl)
         return recent.where((requested_at >= F.col("since")) | live_miss).select(*REQUEST, "computed_by")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(events: DataFrame, batch_id: int) -> None:
         if decisions.has_version(batch_id):
             return
-        checked = requests.validated(batch, ["recommend"], ["customer_id", "requested_at"])
-        undecided = F.lit(None).cast("long").alias("computed_by")
-        open_requests = checked.where(requests.is_valid()).select(*REQUEST, undecided)
+        # In order of time, the files' statistics let later batches skip all but the period of their requests.
+        times = events.select(*ARRIVAL).dropna().distinct().sortWithinPartitions("received_at")
+        bought = arrivals.write_once(batch_id, lambda: times)
+        checked = requests.validated(events, ["recommend"], ["customer_id", "requested_at"])
+        new = checked.where(requests.is_valid()).select(*REQUEST)
         if decisions.exists():
-            open_requests = affected_by(open_requests).unionByName(open_requests)
+            new = materialize(new.unionByName(doubted_by(bought)))
+            open_requests = affected_by(new).unionByName(new, allowMissingColumns=True)
+        else:
+            open_requests = new.withColumn("computed_by", F.lit(None).cast("long"))
         open_requests = materialize(open_requests.groupBy(*REQUEST).agg(F.max("computed_by").alias("previously")))
-        decided = serving_requests(open_requests, arrivals, ttl_seconds)
+        decided = serving_requests(open_requests, arrivals.appended(), ttl_seconds)
         changed = decided.where(~F.col("computed_by").eqNullSafe(F.col("previously")))
         is_hit = F.col("computed_by") != F.col("request_id")
         decisions.upsert(changed.select(*REQUEST, is_hit.alias("cache_hit"), "computed_by"), batch_id)
 
-    return each_batch(logged, folder, handle)
+    both = logged.select(*LOGGED).unionByName(purchases.select(*ARRIVAL), allowMissingColumns=True)
+    return each_batch(both, folder, handle)
 
 
 def stream_request_reuse(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Decide for each arriving request whether an earlier request's list is still fresh enough to serve it."""
-    data, folder = RetailData(spark, data_dir), Output(spark, "stream_request_reuse", output)
-    job = partial(decide_reuse, arrivals=data.arrivals, folder=folder, settings=settings)
-    backfill(data.table("api_requests"), "request_id", folder, job)
+    split_skewed_joins(spark)
+    folder = backfill(
+        Output(spark, "stream_request_reuse", output),
+        partial(decide_reuse, settings=settings),
+        TableFeed(spark, data_dir, "api_requests", "request_id", LOGGED),
+        TableFeed(spark, data_dir, "purchases", "received_at", ARRIVAL),
+    )
     decisions = decision_table(folder).current().drop("requested_at")
     hits, misses = decisions.agg(F.count_if("cache_hit"), F.count_if(~F.col("cache_hit"))).first()
     folder.report(hits=hits, misses=misses, hit_rate=hits / max(hits + misses, 1))

@@ -1,27 +1,77 @@
-"""Trending lists, kept current as purchases arrive."""
+"""Trending lists, kept current from decayed sales in Spark's state store.
+
+A decayed sum is kept with the day it refers to, and one multiplication moves it to any later day. So time passes
+without any state being touched, and no weight ever exceeds 1.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions.numeric import best_first, time_decay
 from shelfwise.operators import popularity
-from shelfwise.operators.interactions import complete, latest_date, pair_totals
+from shelfwise.operators.interactions import complete, latest_date
 from shelfwise.operators.ordering import top_k
 from shelfwise.plans.data import RetailData
-from shelfwise.settings import DEFAULTS, Settings
+from shelfwise.settings import DEFAULTS, PopularitySettings, Settings
+from shelfwise.sources.feeds import TableFeed
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize
 from shelfwise.streaming.backfill import backfill, each_batch
+from shelfwise.streaming.stateful import with_copies_counted, with_static
 
 LIST_DEPTH = 100
 # More than a list holds, so that rounding cannot decide which of two nearly tied articles is forgotten.
 KEPT_LEADERS = 10 * LIST_DEPTH
 GROUP_ARTICLE = ["age_group", "article_id"]
+SUMS = "age_group string, article_id string, day int, sales double"
+ARTICLE_STATE = "age_groups array<string>, days array<int>, sales array<double>"
+
+
+def decayed_sales(purchases: DataFrame, profiles: DataFrame, settings: PopularitySettings) -> DataFrame:
+    """A stream of updates (age_group, article_id, sales, t_dat): the sums of each article that sells, as of ``t_dat``.
+
+    An article's state is one sum per age group. Sales are added up before the shuffle, so a best seller's task
+    receives a few rows for every thousand purchases.
+    """
+    aged = with_static(
+        with_copies_counted(complete(purchases)), profiles.dropna(), "customer_id", F.struct("article_id", "t_dat")
+    )
+    sold = aged.select(popularity.buyer_groups(settings), "article_id", F.unix_date("t_dat"), "copies")
+    sums = sold.toDF(*GROUP_ARTICLE, "day", "sales").mapInPandas(partial(_partial_sums, settings.decay_days), SUMS)
+    updates = sums.groupBy("article_id").applyInPandasWithState(
+        partial(_add_to_state, settings.decay_days), SUMS, ARTICLE_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    return updates.select(*GROUP_ARTICLE, "sales", F.date_from_unix_date("day").alias("t_dat"))
+
+
+def _partial_sums(decay_days: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        last_day = rows.groupby(GROUP_ARTICLE, sort=False)["day"].transform("max")
+        moved = rows.assign(day=last_day, sales=rows["sales"] * np.exp((rows["day"] - last_day) / decay_days))
+        yield moved.groupby([*GROUP_ARTICLE, "day"], sort=False, as_index=False)["sales"].sum()
+
+
+def _add_to_state(
+    decay_days: float, key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    totals = {group: (day, sales) for group, day, sales in zip(*state.get)} if state.exists else {}
+    for rows in batches:
+        for group, day, sales in zip(*[rows[name].tolist() for name in ("age_group", "day", "sales")]):
+            (earlier_day, earlier), (later_day, later) = sorted([totals.get(group, (day, 0.0)), (day, sales)])
+            totals[group] = later_day, later + earlier * math.exp((earlier_day - later_day) / decay_days)
+    days, sums = map(list, zip(*totals.values()))
+    state.update((list(totals), days, sums))
+    yield pd.DataFrame({"age_group": list(totals), "article_id": key[0], "day": days, "sales": sums})
 
 
 def track_trending(
@@ -29,43 +79,27 @@ def track_trending(
 ) -> DataStreamWriter:
     """Publish the top 100 of every age group, and of all buyers, after each batch.
 
-    Decayed sales are stored per group and article with the day ``t_dat`` they refer to. They can be
-    moved to any later day by one multiplication, so only the sums that a batch adds to are rewritten. All sums
-    decay alike, so a batch's lists hold only earlier leaders and the articles that it sold.
+    All sums decay alike, so a batch's lists hold only earlier leaders and the articles that it sold.
     """
-    stored, lists = folder.keyed_table("sales", GROUP_ARTICLE), folder.table("lists")
-    leaders, decay_days = folder.table("leaders"), settings.popularity.decay_days
+    leaders, lists = folder.table("leaders"), folder.table("lists")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(changed: DataFrame, batch_id: int) -> None:
         earlier = [leaders.read([path]) for path in list(leaders.versions(before=batch_id).values())[-1:]]
-        today = latest_date(reduce(DataFrame.union, [rows.select("t_dat") for rows in (batch, *earlier)]))
-        sales_today = F.col("sales") * time_decay(today, decay_days)
-        if not stored.has_version(batch_id):
-            changed = (
-                pair_totals(batch, sales=time_decay(today, decay_days))
-                .join(profiles, "customer_id", "left")
-                .withColumn("age_group", popularity.buyer_groups(settings.popularity))
-                .groupBy(*GROUP_ARTICLE)
-                .agg(F.sum("sales").alias("sales"), today.alias("t_dat"))
-            )
-            if stored.exists():
-                both = stored.with_stored_rows(materialize(changed))
-                changed = both.groupBy(*GROUP_ARTICLE).agg(F.sum(sales_today).alias("sales"), today.alias("t_dat"))
-            stored.upsert(changed, batch_id)
-        contenders = reduce(DataFrame.unionByName, earlier, stored.written_by(batch_id))
+        contenders = reduce(DataFrame.unionByName, earlier, materialize(changed))
+        today = latest_date(contenders)
+        sales_today = F.col("sales") * time_decay(today, settings.popularity.decay_days)
         current = contenders.groupBy(*GROUP_ARTICLE).agg(F.max(sales_today).alias("sales"), today.alias("t_dat"))
         best = top_k(current, ["age_group"], best_first("sales", "article_id"), KEPT_LEADERS).drop("rank")
         scores = popularity.relative_scores(leaders.write_once(batch_id, lambda: best))
         lists.write_once(batch_id, partial(popularity.top_lists, scores, LIST_DEPTH))
 
-    return each_batch(complete(purchases), folder, handle)
+    return each_batch(decayed_sales(purchases, profiles, settings.popularity), folder, handle).outputMode("update")
 
 
 def stream_popularity(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep the 100 trending articles, overall and per age group, current as purchases arrive."""
-    data, folder = RetailData(spark, data_dir), Output(spark, "stream_popularity", output)
-    job = partial(track_trending, profiles=data.profiles, folder=folder, settings=settings)
-    backfill(data.table("purchases"), "received_at", folder, job)
-    return folder.table("lists").latest()
+    job = partial(track_trending, profiles=RetailData(spark, data_dir).profiles, settings=settings)
+    purchases = TableFeed(spark, data_dir, "purchases", "received_at")
+    return backfill(Output(spark, "stream_popularity", output), job, purchases).table("lists").latest()

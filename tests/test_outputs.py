@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shelfwise.plans import ingestion, serving
 from shelfwise.session import concurrently
 from shelfwise.sources import workspace
+from shelfwise.sources.buckets import buckets_of, in_buckets
 from shelfwise.sources.files import Files
+from shelfwise.sources.iterations import Iterations
 from shelfwise.sources.outputs import KeyedTable, Output, Table
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_rows, rows_of, scanned_rows, stated, write_tables
+from tests.support import assert_same_rows, rows_of, scanned_rows, stated, table_of, write_tables
 
 
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
@@ -39,12 +41,35 @@ def test_upserts_keep_each_keys_newest_row_across_full_versions(spark, tmp_path,
     assert dict(table.current().collect()) == expected
 
 
-def test_looking_up_one_key_reads_a_small_part_of_a_large_table(spark, tmp_path, uncoalesced):
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "full_every", 2)
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    for sign in (1, -1):
-        table.upsert(spark.range(100_000).withColumn("value", sign * F.col("id")))
-    found = table.lookup(spark.range(7, 8))
-    assert scanned_rows(found) < 200_000 / 6 and found.collect() == [(7, -7)]
+    for rows in (100_000, 1, 2, 3, 4, 5, 6):
+        table.upsert(spark.range(rows, numPartitions=1).withColumn("value", F.lit(rows)))
+    assert len(list(tmp_path.glob("full/v*"))) == 1
+    assert sorted(table.current().groupBy("value").count().collect()) == [(6, 6), (100_000, 99_994)]
+
+
+def test_looking_up_one_key_reads_a_small_part_of_a_large_table(spark, uncoalesced):
+    stored = workspace.materialize(in_buckets(spark.range(200_000), ["id"]))
+    found = stored.where(buckets_of(spark.range(7, 8), ["id"]))
+    assert scanned_rows(found) < 200_000 / 6 and 7 in [row.id for row in found.collect()]
+
+
+def test_iterations_rotate_and_a_later_run_resumes_without_removing_what_it_found(spark, tmp_path):
+    stopped = Iterations(spark, str(tmp_path))
+    state = stopped.resume(lambda: spark.range(1))
+    for _ in range(3):
+        state = stopped.save(state.withColumn("id", F.col("id") + 1))
+        assert len(list(tmp_path.iterdir())) == 1
+    with pytest.raises(SparkRuntimeException):
+        stopped.save(state.withColumn("id", F.raise_error("stop").cast("long")))
+    found, resumed = set(tmp_path.iterdir()), Iterations(spark, str(tmp_path))
+    assert len(found) == 2 and resumed.done == 3 and resumed.resume(None).collect() == [(3,)]
+    for value in (4, 5):
+        resumed.save(table_of([{"id": value}]))
+    assert len(set(tmp_path.iterdir()) ^ found) == 1
+    assert Iterations(spark, str(tmp_path)).resume(None).collect() == [(5,)]
 
 
 def test_intermediate_tables_go_below_the_configured_shared_folder(spark):

@@ -1,20 +1,24 @@
 """Streaming jobs end in the batch result, whatever the arrival order and wherever they are stopped."""
 
+import os
 import random
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfwise.catalog import jobs
 from shelfwise.operators.baskets import covisitation_scores
 from shelfwise.plans.data import RetailData
 from shelfwise.session import configured
+from shelfwise.sources.files import Files
 from shelfwise.sources.inputs import SCHEMAS
 from shelfwise.sources.outputs import KeyedTable, Output, Table
-from shelfwise.streaming import activity, covisitation, reuse, trending
+from shelfwise.streaming import activity, covisitation, reuse, stateful, trending
+from shelfwise.streaming.backfill import catch_up, live_folder
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_rows, rows_of, stated, write_tables
 
@@ -24,8 +28,7 @@ from tests.support import assert_same_rows, rows_of, stated, write_tables
     [
         ("stream_user_activity", "activity"),
         ("stream_popularity", "lists"),
-        ("stream_covisitation", "basket_items"),
-        ("stream_covisitation", "pair_counts"),
+        ("stream_request_reuse", "arrivals"),
         ("stream_request_reuse", "decisions"),
         ("stream_refresh", "history"),
     ],
@@ -49,44 +52,135 @@ def test_a_stop_between_a_write_and_the_checkpoint_loses_and_repeats_nothing(
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
 
 
+def test_both_covisitation_queries_survive_a_stop_after_their_write(spark, awkward_dir, tmp_path, monkeypatch):
+    job, commit = partial(covisitation.stream_covisitation, spark, awkward_dir, output=str(tmp_path)), Files.commit
+
+    def commit_then_stop(files, draft, path):
+        commit(files, draft, path)
+        if path.endswith("batch-00000001") or "/pair_counts/" in path:
+            raise InterruptedError("stopped by the test")
+
+    for finished_batches in (1, 3):
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            patched.setattr(Files, "commit", commit_then_stop)
+            job()
+        assert len(list(tmp_path.glob("*checkpoint/commits/[0-9]*"))) == finished_batches
+    assert_same_rows(rows_of(job()), stated(awkward_dir, "stream_covisitation"))
+
+
 LIVE_JOBS = {
     "stream_user_activity": (
-        "purchases",
-        lambda stream, data, folder: activity.track_activity(stream, data.articles, folder),
+        lambda streams, data, folder: [activity.track_activity(streams["purchases"], data.articles, folder)],
         lambda folder: activity.activity_table(folder).current(),
     ),
     "stream_popularity": (
-        "purchases",
-        lambda stream, data, folder: trending.track_trending(stream, data.profiles, folder),
+        lambda streams, data, folder: [trending.track_trending(streams["purchases"], data.profiles, folder)],
         lambda folder: folder.table("lists").latest(),
     ),
     "stream_covisitation": (
-        "purchases",
-        lambda stream, data, folder: covisitation.track_covisitation(stream, folder),
+        lambda streams, data, folder: [
+            covisitation.track_baskets(streams["purchases"], folder),
+            covisitation.count_pairs(folder),
+        ],
         lambda folder: covisitation_scores(covisitation.pair_table(folder).current()),
     ),
     "stream_request_reuse": (
-        "api_requests",
-        lambda stream, data, folder: reuse.decide_reuse(stream, data.arrivals, folder),
+        lambda streams, data, folder: [reuse.decide_reuse(streams["api_requests"], streams["purchases"], folder)],
         lambda folder: reuse.decision_table(folder).current().drop("requested_at"),
     ),
 }
 
 
+def inbox_stream(spark, inbox, table):
+    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{inbox}/*/{table}.parquet")
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_rows_may_arrive_in_any_order_between_restarts(spark, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(KeyedTable, "full_every", 2)
-    monkeypatch.setattr(activity, "MAX_BROADCAST_BYTES", 0)
-    table, start, result = LIVE_JOBS[name]
-    rows, folder = awkward_tables()[table], Output(spark, name, str(tmp_path / "output"))
-    random.Random(0).shuffle(rows)
-    for number, delivery in enumerate([rows[::3], [], rows[1::3], rows[2::3]]):
-        write_tables(tmp_path / "inbox" / str(number), **{table: delivery})
-        stream = spark.readStream.schema(SCHEMAS[table]).parquet(f"{tmp_path}/inbox/*/{table}.parquet")
-        start(stream, RetailData(spark, awkward_dir), folder).trigger(availableNow=True).start().awaitTermination()
+    monkeypatch.setattr(stateful, "MAX_BROADCAST_BYTES", 0)
+    (writers, result), folder = LIVE_JOBS[name], Output(spark, name, str(tmp_path / "output"))
+    tables = {table: awkward_tables()[table] for table in ("purchases", "api_requests")}
+    for rows in tables.values():
+        random.Random(0).shuffle(rows)
+    for number, part in enumerate([slice(0, None, 3), slice(0), slice(1, None, 3), slice(2, None, 3)]):
+        write_tables(tmp_path / "inbox" / str(number), **{table: rows[part] for table, rows in tables.items()})
+        streams = {table: inbox_stream(spark, tmp_path / "inbox", table) for table in tables}
+        for writer in writers(streams, RetailData(spark, awkward_dir), folder):
+            catch_up(spark, writer)
     assert_same_rows(rows_of(result(folder)), stated(awkward_dir, name))
 
 
+@pytest.mark.parametrize("as_new_file", [True, False], ids=["in a new file", "in a rewritten file"])
+def test_a_late_purchase_reopens_the_decisions_after_it(spark, tmp_path, as_new_file):
+    def at(seconds):
+        return datetime(2020, 9, 9) + timedelta(seconds=seconds)
+
+    def decisions():
+        found = rows_of(reuse.stream_request_reuse(spark, str(data), output=folder.path))
+        return [row["computed_by"] for row in sorted(found, key=lambda row: row["request_id"])]
+
+    # The requests of 200 and 520 seconds are misses, until a purchase makes those of 310 and 700 the misses instead.
+    asked = [(i, at(time), "recommend", "c", None, None, None, None) for i, time in enumerate([200, 310, 520, 700])]
+    bought = [(None, "other", "a", at(250)), (None, "c", None, at(299))]
+    data, folder = tmp_path / "data", Output(spark, "check", str(tmp_path / "output"))
+    (data / "purchases.parquet").mkdir(parents=True)
+    first = write_tables(tmp_path / "first", api_requests=asked, purchases=bought[:1])
+    shutil.copy(f"{first}/api_requests.parquet", data)
+    shutil.copy(f"{first}/purchases.parquet", data / "purchases.parquet/0.parquet")
+    assert decisions() == [0, 0, 2, 2]
+    second = write_tables(tmp_path / "second", purchases=bought[as_new_file:])
+    shutil.copy(f"{second}/purchases.parquet", data / f"purchases.parquet/{as_new_file:d}.parquet")
+    assert decisions() == [0, 1, 1, 3] and (live_folder(folder).path == folder.path) == as_new_file
+
+
+def test_a_restart_opens_only_new_files_however_old_they_look(spark, tmp_path):
+    data, header = tmp_path / "data", "t_dat,customer_id,article_id,received_at\n"
+    (data / "purchases.csv").mkdir(parents=True)
+    (data / "articles.csv").write_text("article_id,product_type_name,colour_group_name,section_name\n")
+    old, new = data / "purchases.csv/2.csv", data / "purchases.csv/1.csv"
+    job = partial(activity.stream_user_activity, spark, str(data), output=str(tmp_path / "output"))
+    old.write_text(f"{header}2020-09-01,c,007,2020-09-01 10:00:00\n")
+    assert job().first().purchase_count == 1
+
+    # Were the first file read again, its date would now fail the job.
+    before = old.stat()
+    old.write_text(old.read_text().replace("2020-09-01,", "not a date,"))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    new.write_text(f"{header}2020-09-02,c,7,2020-09-02 10:00:00\n")
+    os.utime(new, (0, 1_000_000_000))
+    assert job().select("purchase_count", "unique_items").collect() == [(2, 2)]
+    assert {path.name for path in (tmp_path / "output").iterdir()} == {"activity", "checkpoint", "input_files"}
+
+
+def test_a_batch_of_a_thousand_pairs_reads_little_of_a_state_of_two_million(spark, tmp_path):
+    folder, metrics = Output(spark, "check", str(tmp_path)), []
+    for batch, step in enumerate([1, 2000]):
+        ids = [F.col("id").cast("string").alias(name) for name in ("article_a", "article_b")]
+        pairs = spark.range(0, 2_000_000, step).select(*ids, F.lit(1).cast("long").alias("baskets"))
+        pairs.write.parquet(f"{tmp_path}/{covisitation.NEW_PAIRS}/batch-{batch}")
+        (state,) = catch_up(spark, covisitation.count_pairs(folder)).lastProgress.stateOperators
+        metrics.append(state.customMetrics)
+    whole, small = metrics
+    read = small["rocksdbTotalBytesRead"] + small["rocksdbTotalBytesReadThroughIterator"]
+    assert state.numRowsUpdated == 1000 and 0 < read < 0.05 * whole["rocksdbTotalBytesWritten"]
+    assert folder.table("pair_counts").latest().groupBy("baskets").count().collect() == [(2, 1000)]
+
+
+def test_trending_touches_only_the_state_of_the_articles_that_sold(spark, awkward_dir, tmp_path):
+    folder, profiles = Output(spark, "check", str(tmp_path / "output")), RetailData(spark, awkward_dir).profiles
+    for day, articles in ((date(2020, 8, 2), range(1200)), (date(2020, 9, 1), [998, 999])):
+        sold = [(day, "c", str(article), datetime(2020, 9, 1)) for article in articles]
+        write_tables(tmp_path / "inbox" / str(day), purchases=sold)
+        writer = trending.track_trending(inbox_stream(spark, tmp_path / "inbox", "purchases"), profiles, folder)
+        (state,) = catch_up(spark, writer).lastProgress.stateOperators
+        assert state.numRowsUpdated == len(articles)
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    # Neither article was among the leaders, so their earlier sale is known from the state alone.
+    top = sorted(folder.table("lists").latest().where("age_group = 'all' AND rank <= 3").collect())
+    assert [row.article_id for row in top] == ["998", "999", "0"] and top[2].score == pytest.approx(0.2689414)
+
+
 @pytest.mark.parametrize("name", [*LIVE_JOBS, "stream_refresh"])
 def test_a_restart_takes_in_the_rows_added_to_the_table(spark, awkward_dir, tmp_path, name):
     tables, table = awkward_tables(), "api_requests" if name == "stream_request_reuse" else "purchases"
