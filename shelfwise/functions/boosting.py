@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,15 @@ NO_SPLIT = [0.0] * 6
 GRADIENT_GRID = 2.0**-24
 
 
+class Branch(NamedTuple):
+    """A split of a finished tree: rows whose bin exceeds ``cut`` go right. A side is a branch or a leaf's value."""
+
+    feature: int
+    cut: int
+    left: Branch | float
+    right: Branch | float
+
+
 @dataclass
 class LevelTree:
     """A tree grown level by level on binned features. Slot s of a level has the children 2s and 2s + 1."""
@@ -57,17 +67,32 @@ class LevelTree:
 
     def histograms(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, n_bins: int) -> np.ndarray:
         """Sums of (gradient, hessian, rows), shaped (slot, usable feature, 3, bin)."""
-        n_slots, first_cells = self.n_slots, self.slots(bins) * n_bins
-        sums = np.empty((n_slots, len(self.features), 3, n_bins))
-        # The rows of lists without a positive label add only to the counts.
-        pulled = np.flatnonzero((gradients != 0) | (hessians != 0))
-        gradients, hessians = gradients[pulled], hessians[pulled]
-        for i, feature in enumerate(self.features):
-            cells = first_cells + bins[feature]
-            pulled_cells = cells.take(pulled)
-            for j, terms in enumerate([(pulled_cells, gradients), (pulled_cells, hessians), (cells, None)]):
-                sums[:, i, j] = np.bincount(*terms, n_slots * n_bins).reshape(n_slots, n_bins)
-        return sums
+        columns = [bins[feature] for feature in self.features]
+        return slot_histograms(self.slots(bins), self.n_slots, columns, gradients, hessians, n_bins)
+
+    def nested(self, level: int = 0, slot: int = 0) -> Branch | float:
+        """The finished tree from a slot, by default its root, leaving out the levels at which a node was not split."""
+        if level == len(self.levels):
+            return self.values[slot]
+        feature, cut = (values[slot] for values in self.levels[level])
+        left = self.nested(level + 1, 2 * slot)
+        return left if cut == NO_CUT else Branch(feature, cut, left, self.nested(level + 1, 2 * slot + 1))
+
+
+def slot_histograms(
+    slots: np.ndarray, n_slots: int, columns: list[np.ndarray], gradients: np.ndarray, hessians: np.ndarray, n_bins: int
+) -> np.ndarray:
+    """Sums of (gradient, hessian, rows) over rows with a slot and a bin in each column: (slot, column, 3, bin)."""
+    sums, first_cells = np.empty((n_slots, len(columns), 3, n_bins)), slots * n_bins
+    # The rows of lists without a positive label add only to the counts.
+    pulled = np.flatnonzero((gradients != 0) | (hessians != 0))
+    gradients, hessians = gradients[pulled], hessians[pulled]
+    for i, bins in enumerate(columns):
+        cells = first_cells + bins
+        pulled_cells = cells.take(pulled)
+        for j, terms in enumerate([(pulled_cells, gradients), (pulled_cells, hessians), (cells, None)]):
+            sums[:, i, j] = np.bincount(*terms, n_slots * n_bins).reshape(n_slots, n_bins)
+    return sums
 
 
 def best_split(histogram: np.ndarray, min_leaf_rows: int, l2: float) -> list[float]:

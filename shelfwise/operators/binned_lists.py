@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import flat_values, list_lengths, to_lists, to_matrix
-from shelfwise.functions.boosting import NO_SPLIT, CandidateLists, LevelTree, best_split
-from shelfwise.operators.features import RANKER_FEATURES
+from shelfwise.functions.boosting import CandidateLists, LevelTree
+from shelfwise.functions.leaf_trees import LeafTree, SomeLeaves
 from shelfwise.operators.ordering import collect_bounded, ordered_list
 from shelfwise.operators.ranking_set import EmptyRankingSet
 from shelfwise.operators.sums import collect_sums
@@ -35,6 +35,10 @@ NOISE_MARGIN = 1e-9
 QUALITY = -1
 
 Batches = Iterator[pa.RecordBatch]
+Tree = LevelTree | LeafTree
+# How many finished trees the gradients follow from, and what sums them into histograms.
+Question = tuple[int, LevelTree | LeafTree | SomeLeaves]
+Quality = list[tuple[float, float]]
 
 
 @dataclass(frozen=True)
@@ -48,9 +52,9 @@ class BinnedLists:
     applied: int = 0
 
     @classmethod
-    def pack(cls, labelled: DataFrame, settings: RankerSettings) -> BinnedLists:
+    def pack(cls, labelled: DataFrame, n_features: int, settings: RankerSettings) -> BinnedLists:
         """Bin and store every labelled row. Lists without a positive label have no gradient, but their rows count."""
-        edges, n_rows = _bin_edges(labelled, settings.bins)
+        edges, n_rows = _bin_edges(labelled, n_features, settings.bins)
         tasks = max(math.ceil(n_rows / MAX_TASK_ROWS), min(task_slots(labelled.sparkSession), n_rows // MIN_TASK_ROWS))
         held_out = F.col("held_out") if "held_out" in labelled.columns else F.lit(False)
         lists = (
@@ -61,38 +65,34 @@ class BinnedLists:
         )
         return cls(materialize(lists.mapInArrow(partial(_to_bins, edges=edges), LISTS)), edges, tasks, settings)
 
-    def with_scores_of(self, trees: list[LevelTree]) -> BinnedLists:
+    def with_scores_of(self, trees: list[Tree]) -> BinnedLists:
         """The same lists, stored again with the scores of the first ``trees``."""
         rescored = self.table.mapInArrow(partial(_add_scores, trees=trees[self.applied :]), LISTS)
         return replace(self, table=materialize(rescored), applied=len(trees))
 
     def examine(
-        self, finished: list[LevelTree], growing: list[LevelTree], measured: range
-    ) -> tuple[list[np.ndarray], list[tuple[float, float]]]:
-        """One pass over all lists, under the scores of the ``finished`` trees.
+        self, finished: list[Tree], questions: list[Question], measured: range
+    ) -> tuple[list[dict[int, np.ndarray]], Quality]:
+        """One pass over all lists, under the scores of some or all of the ``finished`` trees.
 
-        Returns the best split of each growing tree's lowest nodes, and the (training, held-out) mean NDCG
-        for each number of trees in ``measured``. The sums behind them take about 2 MB whatever the data.
+        Returns each question's flat histograms by slot, leaving out slots without rows, and the (training, held-out)
+        mean NDCG for each number of trees in ``measured``. These sums take a few megabytes whatever the data.
         """
-        work = _Pass(self.applied, finished[self.applied :], growing, measured, self.settings)
+        work = _Pass(self.applied, finished[self.applied :], questions, measured, self.settings)
         terms = self.table.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
         totals = collect_sums(terms, ["tree", "slot"], max(self.tasks, task_slots(terms.sparkSession)))
-
-        def split(number: int, slot: int) -> list[float]:
-            if (number, slot) not in totals:
-                return NO_SPLIT
-            histogram = totals[number, slot].reshape(-1, 3, self.settings.bins)
-            return best_split(histogram, self.settings.min_leaf_rows, self.settings.l2)
+        answers = defaultdict(dict)
+        for (number, slot), sums in totals.items():
+            answers[number][slot] = sums
 
         def mean_ndcg(n_trees: int) -> tuple[float, float]:
-            sums, n_lists = totals[QUALITY, n_trees].reshape(2, 2)
+            sums, n_lists = answers[QUALITY][n_trees].reshape(2, 2)
             return tuple(np.round(sums / np.maximum(n_lists, 1), 12).tolist())
 
-        splits = [np.array([split(i, slot) for slot in range(tree.n_slots)]) for i, tree in enumerate(growing)]
-        return splits, [mean_ndcg(n_trees) for n_trees in measured]
+        return [answers[number] for number in range(len(questions))], [mean_ndcg(n_trees) for n_trees in measured]
 
 
-def _bin_edges(labelled: DataFrame, n_bins: int) -> tuple[list[np.ndarray], int]:
+def _bin_edges(labelled: DataFrame, n_features: int, n_bins: int) -> tuple[list[np.ndarray], int]:
     """The upper edges of each feature's quantile bins, and the number of rows.
 
     Values are counted on a fixed logarithmic grid. Unlike a quantile sketch, such counts do not depend on
@@ -102,12 +102,14 @@ def _bin_edges(labelled: DataFrame, n_bins: int) -> tuple[list[np.ndarray], int]
     step = F.pow(2.0, F.floor(F.log2(F.greatest(F.abs(value), F.lit(2.0**-OCTAVES))))) / GRID_POINTS_PER_OCTAVE
     values = labelled.select(F.posexplode("features").alias("feature", "value"))
     on_grid = values.groupBy("feature", F.ceil(value / step - NOISE_MARGIN) * step).count()
-    most_points = len(RANKER_FEATURES) * 4 * (OCTAVES + 1) * GRID_POINTS_PER_OCTAVE
+    most_points = n_features * 4 * (OCTAVES + 1) * GRID_POINTS_PER_OCTAVE
     counts = np.array(sorted(collect_bounded(on_grid, most_points, "grid points")))
     if not len(counts):
         raise EmptyRankingSet
+    if counts[-1, 0] + 1 != n_features:
+        raise ValueError(f"the ranking set has {counts[-1, 0] + 1:.0f} features, but {n_features} are listed")
     edges = []
-    for feature in range(len(RANKER_FEATURES)):
+    for feature in range(n_features):
         _, points, rows = counts[counts[:, 0] == feature].T
         chosen = np.unique(points[np.searchsorted(rows.cumsum(), rows.sum() * np.arange(1, n_bins) / n_bins)])
         edges.append(chosen + NOISE_MARGIN * np.abs(chosen))
@@ -124,11 +126,11 @@ def _to_bins(batches: Batches, edges: list[np.ndarray]) -> Batches:
 
 
 def _bins_of(batch: pa.RecordBatch) -> np.ndarray:
-    by_row = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(-1, len(RANKER_FEATURES))
-    return np.ascontiguousarray(by_row.T)
+    by_row = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8)
+    return np.ascontiguousarray(by_row.reshape(list_lengths(batch["labels"]).sum(), -1).T)
 
 
-def _add_scores(batches: Batches, trees: list[LevelTree]) -> Batches:
+def _add_scores(batches: Batches, trees: list[Tree]) -> Batches:
     for batch in batches:
         bins = _bins_of(batch)
         scores = sum((tree.scores(bins) for tree in trees), flat_values(batch["scores"]))
@@ -140,28 +142,29 @@ class _Pass:
     """What the tasks of one pass need. ``unapplied`` are the finished trees that the stored scores lack."""
 
     applied: int
-    unapplied: list[LevelTree]
-    growing: list[LevelTree]
+    unapplied: list[Tree]
+    questions: list[Question]
     measured: range
     settings: RankerSettings
 
     def partial_sums(self, batches: Batches) -> Batches:
-        """A task's histogram for each growing node, and its NDCG sums and list counts for each measured size."""
+        """A task's histograms for each question, and its NDCG sums and list counts for each measured size."""
         histograms, quality = defaultdict(float), defaultdict(float)
         for batch in batches:
             bins, scores, lengths = _bins_of(batch), flat_values(batch["scores"]), list_lengths(batch["labels"])
             lists = CandidateLists(flat_values(batch["labels"]), lengths)
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-            sides = held_out[lists.has_positive]
+            sides, learning = held_out[lists.has_positive], np.repeat(~held_out, lengths)
+            learning_bins = bins.compress(learning, axis=1)
             for n_trees, tree in enumerate([None, *self.unapplied], self.applied):
                 scores = scores + tree.scores(bins) if tree else scores
                 if n_trees in self.measured:
                     ndcg = lists.ndcg(scores, self.settings.ndcg_at)
                     quality[n_trees] += np.array([np.bincount(sides, ndcg, 2), np.bincount(sides, None, 2)])
-            learning = np.repeat(~held_out, lengths)
-            inputs = [values.compress(learning, axis=-1) for values in (bins, *lists.lambdas(scores))]
-            for number, tree in enumerate(self.growing):
-                histograms[number] += tree.histograms(*inputs, self.settings.bins)
+                asked = {number: part for number, (after, part) in enumerate(self.questions) if after == n_trees}
+                pulls = [values[learning] for values in lists.lambdas(scores)] if asked else []
+                for number, part in asked.items():
+                    histograms[number] += part.histograms(learning_bins, *pulls, self.settings.bins)
         terms = [(QUALITY, n_trees, sums.tobytes()) for n_trees, sums in quality.items()]
         for number, by_slot in histograms.items():
             terms += [(number, slot, sums.tobytes()) for slot, sums in enumerate(by_slot) if sums[0, 2].any()]

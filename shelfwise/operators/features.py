@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfwise.functions.age import fit_group
 from shelfwise.functions.numeric import or_zero
 from shelfwise.operators.ordering import exact_median, position
 from shelfwise.session import wide_partitions
+from shelfwise.settings import RankerSettings
 from shelfwise.sources.workspace import materialize
 
+log = logging.getLogger("shelfwise")
+
 ATTRIBUTES = ["product_type_name", "colour_group_name", "section_name"]
 AFFINITY_ATTRIBUTES = {"section": "section_name", "color": "colour_group_name", "product_type": "product_type_name"}
 
@@ -126,11 +132,24 @@ def customer_affinities(by_attribute: DataFrame) -> DataFrame:
     return shares.where(F.col("attribute_value").isNotNull())
 
 
-def feature_vector(names: list[str]) -> Column:
+def feature_vector(names: Sequence[str]) -> Column:
     """The named columns as an array of doubles, with 0 for null."""
     return F.expr(f"array({', '.join(f'coalesce(double({name}), 0D)' for name in names)})")
 
 
+def ranker_features(settings: RankerSettings) -> tuple[str, ...]:
+    """The features of a ranker with these settings, in the order in which it takes them."""
+    return settings.features or tuple(RANKER_FEATURES)
+
+
+def listed_features(rows: DataFrame, names: Sequence[str]) -> Column:
+    """The :func:`feature_vector` of ``rows``. A name that is no numeric column of theirs counts as 0, with a warning."""
+    numeric = {column.name for column in rows.schema if isinstance(column.dataType, NumericType)}
+    if absent := [name for name in names if name not in numeric]:
+        log.warning("the ranker features %s do not exist and count as 0", absent)
+    return feature_vector([name if name in numeric else "NULL" for name in names])
+
+
 @dataclass(frozen=True)
 class FeatureTables:
     """Everything the ranker knows about customers and articles.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,26 +38,36 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class Forest:
-    """The ranker. Its size follows from its settings, not from the data, so it travels with the tasks."""
+    """The ranker and the features it takes. Its size follows from its settings, so it travels with the tasks."""
 
     nodes: list[Node]
+    features: tuple[str, ...] = tuple(RANKER_FEATURES)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Forest:
+    def from_table(cls, table: DataFrame, features: Sequence[str] = RANKER_FEATURES) -> Forest:
         """Load a table with the columns of :class:`Node`."""
-        return cls(sorted(Node(*row) for row in collect_bounded(table.select(*Node._fields), MAX_NODES, "tree nodes")))
+        rows = collect_bounded(table.select(*Node._fields), MAX_NODES, "tree nodes")
+        return cls(sorted(Node(*row) for row in rows), tuple(features))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The table that :meth:`from_table` loads."""
         return small_table(spark, self.nodes, SCHEMAS["ranker_nodes"])
 
+    def split_features(self) -> list[list[str]]:
+        """For each tree in turn, the sorted features that it splits on."""
+        used = {tree_id: set() for tree_id in sorted({node.tree_id for node in self.nodes})}
+        for node in self.nodes:
+            if not node.is_leaf:
+                used[node.tree_id].add(node.feature_name)
+        return list(map(sorted, used.values()))
+
     def score(self, features: Column | str | None = None) -> Column:
-        """The sum of the leaves reached by an array of ``RANKER_FEATURES``, by default the columns of those names.
+        """The sum of the leaves reached by an array of the forest's features, by default the columns of those names.
 
         A split on any other name sees the value 0.
         """
         place = {node.node_id: i for i, node in enumerate(self.nodes)}
-        column_of = {name: i for i, name in enumerate(RANKER_FEATURES)}
+        column_of = {name: i for i, name in enumerate(self.features)}
         roots = np.flatnonzero([node.node_depth == 0 for node in self.nodes])
         columns = np.array([column_of.get(node.feature_name, len(column_of)) for node in self.nodes], np.intp)
         thresholds = np.array([node.threshold for node in self.nodes])
@@ -76,7 +87,7 @@ class Forest:
                 scores.append(values.take(at).sum(axis=1))
             return pa.array(np.concatenate(scores))
 
-        return forest_score(feature_vector(RANKER_FEATURES) if features is None else features)
+        return forest_score(feature_vector(self.features) if features is None else features)
 
     def _longest_path(self, roots: np.ndarray, children: np.ndarray) -> int:
         is_split = np.array([not node.is_leaf for node in self.nodes], bool)
@@ -94,14 +105,14 @@ def ranker_order() -> list[Column]:
     return best_first("rank_score", "fusion_rank")
 
 
-def feature_importance(nodes: DataFrame) -> DataFrame:
+def feature_importance(nodes: DataFrame, features: Sequence[str] = RANKER_FEATURES) -> DataFrame:
     """Rows (feature_name, importance, rank): how many splits use each ranker feature."""
     tallies = [
         F.struct(
             (-F.count_if(~F.col("is_leaf") & (F.col("feature_name") == name))).alias("negated"),
             F.lit(name).alias("feature_name"),
         )
-        for name in RANKER_FEATURES
+        for name in features
     ]
     ordered = nodes.agg(F.sort_array(F.array(*tallies)).alias("tallies")).select(F.posexplode("tallies"))
     return ordered.select(

@@ -17,19 +17,38 @@ from shelfwise.settings import FusionSettings
 SOURCES = ("als", "content", "popularity", "recency", "two_tower")
 
 
+def votes_of(sources: dict[str, DataFrame]) -> DataFrame:
+    """Rows (customer_id, article_id, source_name, source_rank, score) from each retriever's ranked candidates."""
+    named = [rows.select(*CUSTOMER_ARTICLE, F.lit(name), "rank", "score") for name, rows in sources.items()]
+    return reduce(DataFrame.union, named).toDF(*CUSTOMER_ARTICLE, "source_name", "source_rank", "score")
+
+
 def fuse_sources(sources: dict[str, DataFrame], settings: FusionSettings) -> DataFrame:
-    """Fuse the retrievers' own lists, each with rows (customer_id, rank, article_id, score).
+    """Fuse the retrievers' own lists, each with rows (customer_id, rank, article_id, score)."""
+    return fuse_votes(votes_of(sources), sources, settings)
+
+
+def fuse_votes(votes: DataFrame, sources: Iterable[str], settings: FusionSettings) -> DataFrame:
+    """Fuse the :func:`votes_of` the named retrievers.
 
-    Those lists are short and hold no article twice, so one shuffle by customer serves both the merge
+    Their lists are short and hold no article twice, so one shuffle by customer serves both the merge
     and the final cut.
     """
-    named = [rows.select(*CUSTOMER_ARTICLE, F.lit(name), "rank", "score") for name, rows in sources.items()]
-    votes = reduce(DataFrame.union, named).toDF(*CUSTOMER_ARTICLE, "source_name", "source_rank", "score")
     names = sorted(sources)
     listed = F.concat_ws(",", *[F.when(_score_of(name).isNotNull(), name) for name in names])
     return _fuse(votes.repartition(wide_partitions(votes.sparkSession), "customer_id"), names, listed, settings)
 
 
+def usable_votes(feeds: DataFrame) -> DataFrame:
+    """The delivered rows that have an article and a positive rank."""
+    return feeds.where(F.col("article_id").isNotNull() & (F.col("source_rank") >= 1))
+
+
+def rank_divisor(settings: FusionSettings) -> Column:
+    """What a source's weight is divided by for its vote at ``source_rank``."""
+    return F.col("source_rank") + (settings.rank_offset - 1.0)
+
+
 def fuse_feeds(feeds: DataFrame, settings: FusionSettings) -> DataFrame:
     """Fuse delivered rows (customer_id, source_name, source_rank, article_id, score) of any sources and length.
 
@@ -38,7 +57,7 @@ def fuse_feeds(feeds: DataFrame, settings: FusionSettings) -> DataFrame:
     """
     best_entry = F.min(F.struct("source_rank", (-or_zero(nan_as_null("score"))).alias("negated")))
     votes = (
-        feeds.where(F.col("article_id").isNotNull() & (F.col("source_rank") >= 1))
+        usable_votes(feeds)
         .groupBy(*CUSTOMER_ARTICLE, "source_name")
         .agg(best_entry.alias("best"))
         .select(*CUSTOMER_ARTICLE, "source_name", "best.source_rank", (-F.col("best.negated")).alias("score"))
@@ -54,7 +73,7 @@ def _fuse(votes: DataFrame, scored_sources: Iterable[str], source_list: Column,
     named_weights = [F.when(F.col("source_name") == name, float(value)) for name, value in settings.weights.items()]
     weight = F.coalesce(*named_weights, F.lit(float(settings.other_weight)))
     fused = votes.groupBy(*CUSTOMER_ARTICLE).agg(
-        F.sum(weight / (F.col("source_rank") + (settings.rank_offset - 1.0))).alias("fused_score"),
+        F.sum(weight / rank_divisor(settings)).alias("fused_score"),
         F.count("*").cast("int").alias("n_sources"),
         source_list.alias("source_list"),
         *[or_zero(_score_of(name)).alias(f"{name}_score") for name in scored_sources],

@@ -58,12 +58,16 @@ class History:
         return _views(materialize(self._stacked()))
 
     def split(self, customers: DataFrame, flag: str) -> tuple[History, History]:
-        """The stored histories of the ``customers`` with and without a ``flag``, from one join and one write."""
-        stored = materialize(self._stacked().join(customers.select("customer_id", flag).distinct(), "customer_id"))
+        """The stored histories of the ``customers`` with and without a ``flag``, from one write."""
+        # Joining before stacking lets tables that are bucketed by customer stay where they are.
+        flags = customers.select("customer_id", flag).distinct()
+        flagged = History(*[rows.join(flags, "customer_id") for rows in (self.bought, self.latest)])
+        stored = materialize(flagged._stacked(flag))
         return _views(stored.where(F.col(flag))), _views(stored.where(~F.col(flag)))
 
-    def _stacked(self) -> DataFrame:
-        return self.bought.select(*BOUGHT).unionByName(self.latest.select(*LATEST), allowMissingColumns=True)
+    def _stacked(self, *others: str) -> DataFrame:
+        bought, latest = self.bought.select(*BOUGHT, *others), self.latest.select(*LATEST, *others)
+        return bought.unionByName(latest, allowMissingColumns=True)
 
 
 def _views(stacked: DataFrame) -> History:

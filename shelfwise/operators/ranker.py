@@ -5,34 +5,42 @@ gradients and per-node histograms where the lists lie, and returns only their su
 value therefore rests on all rows.
 
 Each round adds one tree, whose leaves are fitted to the gradients left by all trees before it. One pass per
-level would make 1,800 passes, so by default a pass also takes the next few trees one level deeper, on the
-same gradients. The default model then needs 305 passes. ``overlap=False`` grows one tree at a time.
+level would make 1,800 passes, so by default a pass also takes the next few trees one level deeper. The default
+model then needs little more than one pass per tree. ``overlap=False`` grows one tree at a time.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfwise.functions.boosting import NO_CUT, LevelTree
-from shelfwise.operators.binned_lists import BinnedLists
-from shelfwise.operators.features import RANKER_FEATURES
+from shelfwise.functions.boosting import NO_SPLIT, Branch, LevelTree, best_split
+from shelfwise.functions.leaf_trees import GrowingTree
+from shelfwise.operators.binned_lists import BinnedLists, Quality, Tree
+from shelfwise.operators.features import ranker_features
 from shelfwise.operators.forest import Forest, Node
 from shelfwise.settings import RankerSettings
 
 # Finished trees are applied anew in every pass until this many are added to the stored scores at once.
 MAX_UNAPPLIED_TREES = 30
+# This bounds the work of a pass over leaf-wise trees, and how old the gradients behind their splits can be.
+MAX_GROWING_TREES = 20
 
 
 @dataclass
 class LearningCurve:
-    """The (training, held-out) mean NDCG after 0, 1, 2, ... trees, up to the point where training should stop."""
+    """The (training, held-out) mean NDCG after 0, 1, 2, ... trees, up to the point where training should stop.
+
+    ``grown`` holds the trees of all those rounds, also those after the ``best``.
+    """
 
     settings: RankerSettings
     points: list[tuple[float, float]] = field(default_factory=list)
     best: int = 1
+    grown: Forest | None = None
 
     @property
     def is_complete(self) -> bool:
@@ -49,62 +57,105 @@ class LearningCurve:
             self.points.append(point)
 
 
-class _Booster:
+class _Booster(ABC):
     """The trees of one training run, finished and growing."""
 
     def __init__(self, labelled: DataFrame, settings: RankerSettings):
         self.settings = settings
-        unknown = set(settings.features) - set(RANKER_FEATURES)
-        if unknown:
-            raise ValueError(f"unknown ranker features: {sorted(unknown)}")
-        self.features = [RANKER_FEATURES.index(name) for name in settings.features or RANKER_FEATURES]
-        self.lists = BinnedLists.pack(labelled, settings)
+        self.features = ranker_features(settings)
+        self.lists = BinnedLists.pack(labelled, len(self.features), settings)
         self.random = np.random.default_rng(settings.seed)
-        self.finished: list[LevelTree] = []
-        self.growing: list[LevelTree] = []
+        self.finished: list[Tree] = []
+        self.growing: list = []
 
-    def advance(self, measured: range = range(0)) -> list[tuple[float, float]]:
+    @abstractmethod
+    def advance(self, measured: range = range(0)) -> Quality:
         """Run one pass. Returns the NDCG means for the numbers of already finished trees in ``measured``."""
-        settings = self.settings
-        settled = measured.start if measured else len(self.finished)
+
+    def _settle(self, *still_needed: int) -> None:
+        """Now and then, store the scores of as many trees as no pass has to look behind any more."""
+        settled = min([len(self.finished), *still_needed])
         if settled - self.lists.applied >= MAX_UNAPPLIED_TREES:
             self.lists = self.lists.with_scores_of(self.finished[:settled])
-        if len(self.finished) + len(self.growing) < settings.trees and (settings.overlap or not self.growing):
-            n_usable = max(1, round(settings.feature_fraction * len(self.features)))
-            self.growing.append(LevelTree(np.sort(self.random.permutation(self.features)[:n_usable])))
 
-        splits, quality = self.lists.examine(self.finished, self.growing, measured)
-        for tree, own_splits in zip(self.growing, splits):
-            tree.add_level(own_splits, settings.max_leaves, settings.learning_rate)
-        self.finished += [tree for tree in self.growing if tree.is_finished]
-        self.growing = [tree for tree in self.growing if not tree.is_finished]
-        return quality
+    def _may_start_tree(self) -> bool:
+        room = MAX_GROWING_TREES if self.settings.overlap else 1
+        return len(self.growing) < min(room, self.settings.trees - len(self.finished))
+
+    def _drawn_features(self) -> np.ndarray:
+        n_usable = max(1, round(self.settings.feature_fraction * len(self.features)))
+        return np.sort(self.random.permutation(len(self.features))[:n_usable])
 
     def forest(self, n_trees: int) -> Forest:
-        """The first ``n_trees`` as nodes with real thresholds, leaving out the levels at which a node was not split."""
+        """The first ``n_trees`` as nodes with real thresholds."""
         nodes: list[Node] = []
 
-        def add(tree_id: int, level: int, slot: int, depth: int) -> int:
-            tree = self.finished[tree_id]
-            if level == len(tree.levels):
-                nodes.append(Node(len(nodes), tree_id, depth, True, "", 0.0, len(nodes), len(nodes), tree.values[slot]))
-                return len(nodes) - 1
-            feature, cut = (values[slot] for values in tree.levels[level])
-            if cut == NO_CUT:
-                return add(tree_id, level + 1, 2 * slot, depth)
-            children = [add(tree_id, level + 1, 2 * slot + side, depth + 1) for side in (0, 1)]
-            split = RANKER_FEATURES[feature], self.lists.edges[feature][cut]
-            nodes.append(Node(len(nodes), tree_id, depth, False, *split, *children, 0.0))
+        def add(tree_id: int, part: Branch | float, depth: int) -> int:
+            if isinstance(part, Branch):
+                children = [add(tree_id, side, depth + 1) for side in (part.left, part.right)]
+                split = self.features[part.feature], self.lists.edges[part.feature][part.cut]
+                nodes.append(Node(len(nodes), tree_id, depth, False, *split, *children, 0.0))
+            else:
+                nodes.append(Node(len(nodes), tree_id, depth, True, "", 0.0, len(nodes), len(nodes), part))
             return len(nodes) - 1
 
-        for number in range(n_trees):
-            add(number, 0, 0, 0)
-        return Forest(nodes)
+        for number, tree in enumerate(self.finished[:n_trees]):
+            add(number, tree.nested(), 0)
+        return Forest(nodes, self.features)
+
+
+class _LevelBooster(_Booster):
+    """Grows every tree by one whole level per pass, on the gradients of that pass."""
+
+    def advance(self, measured: range = range(0)) -> Quality:
+        settings = self.settings
+        self._settle(*measured)
+        if self._may_start_tree():
+            self.growing.append(LevelTree(self._drawn_features()))
+
+        def split(sums: np.ndarray | None) -> list[float]:
+            if sums is None:
+                return NO_SPLIT
+            return best_split(sums.reshape(-1, 3, settings.bins), settings.min_leaf_rows, settings.l2)
+
+        questions = [(len(self.finished), tree) for tree in self.growing]
+        answers, quality = self.lists.examine(self.finished, questions, measured)
+        for tree, histograms in zip(self.growing, answers):
+            splits = np.array([split(histograms.get(slot)) for slot in range(tree.n_slots)])
+            tree.add_level(splits, settings.max_leaves, settings.learning_rate)
+        self.finished += [tree for tree in self.growing if tree.is_finished]
+        self.growing = [tree for tree in self.growing if not tree.is_finished]
+        return quality
+
+
+class _LeafBooster(_Booster):
+    """Grows every tree best-first, on the gradients it started with. Each pass fits one grown tree's leaves anew."""
+
+    def advance(self, measured: range = range(0)) -> Quality:
+        if self._may_start_tree():
+            self.growing.append(GrowingTree(self._drawn_features(), len(self.finished), self.settings))
+        searching = [tree for tree in self.growing if not tree.is_grown]
+        due = [tree for tree in self.growing if tree.is_grown][:1]
+        self._settle(*measured, *[tree.born for tree in searching])
+
+        questions = [(tree.born, tree.question) for tree in searching]
+        questions += [(len(self.finished), tree.question.tree) for tree in due]
+        answers, quality = self.lists.examine(self.finished, questions, measured)
+        for tree, histograms in zip(searching, answers):
+            tree.answer(histograms)
+        for tree in due:
+            self.growing.remove(tree)
+            self.finished.append(tree.question.tree.fitted_to(answers[-1].get(0), self.settings))
+        return quality
+
+
+def _booster(labelled: DataFrame, settings: RankerSettings) -> _Booster:
+    return (_LeafBooster if settings.leaf_wise else _LevelBooster)(labelled, settings)
 
 
 def fit_ranker(labelled: DataFrame, settings: RankerSettings) -> Forest:
-    """Fit all trees to a stored ranking set."""
-    booster = _Booster(labelled, settings)
+    """Fit all trees to a stored ranking set, whose ``features`` are those that the settings list, in that order."""
+    booster = _booster(labelled, settings)
     while len(booster.finished) < settings.trees:
         booster.advance()
     return booster.forest(settings.trees)
@@ -112,7 +163,8 @@ def fit_ranker(labelled: DataFrame, settings: RankerSettings) -> Forest:
 
 def fit_with_early_stopping(labelled: DataFrame, settings: RankerSettings) -> tuple[Forest, LearningCurve]:
     """Fit until ``patience`` trees bring no better NDCG for the ``held_out`` customers, and cut at the best tree."""
-    booster, curve = _Booster(labelled, settings), LearningCurve(settings)
+    booster, curve = _booster(labelled, settings), LearningCurve(settings)
     while not curve.is_complete:
         curve.extend(booster.advance(range(len(curve.points), len(booster.finished) + 1)))
+    curve.grown = booster.forest(len(curve.points) - 1)
     return booster.forest(curve.best), curve

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import or_zero
-from shelfwise.operators.features import RANKER_FEATURES, feature_vector
+from shelfwise.operators.features import RANKER_FEATURES, listed_features
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE
 from shelfwise.operators.ordering import row_numbers
 
@@ -18,12 +20,12 @@ class EmptyRankingSet(ValueError):
         return "the ranking set is empty: no customer with candidates bought in both training and validation"
 
 
-def label_candidates(featured: DataFrame, bought: DataFrame) -> DataFrame:
+def label_candidates(featured: DataFrame, bought: DataFrame, features: Sequence[str] = RANKER_FEATURES) -> DataFrame:
     """Label featured candidates with 1 if they are among the distinct ``bought`` pairs, else 0."""
     return featured.join(bought.withColumn("label", F.lit(1)), CUSTOMER_ARTICLE, "left").select(
         *CUSTOMER_ARTICLE,
         "fusion_rank",
-        feature_vector(RANKER_FEATURES).alias("features"),
+        listed_features(featured, features).alias("features"),
         or_zero("label").alias("label"),
         F.count("*").over(Window.partitionBy("customer_id")).cast("int").alias("group_size"),
     )

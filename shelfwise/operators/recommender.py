@@ -12,9 +12,9 @@ from shelfwise.operators import cold_start
 from shelfwise.operators.content import content_candidates
 from shelfwise.operators.diversity import cap_categories, category, maximal_marginal_relevance, with_category
 from shelfwise.operators.embeddings import best_articles, within_unit_range
-from shelfwise.operators.features import FeatureTables
+from shelfwise.operators.features import FeatureTables, listed_features
 from shelfwise.operators.forest import Forest, ranker_order
-from shelfwise.operators.fusion import fuse_sources
+from shelfwise.operators.fusion import fuse_sources, votes_of
 from shelfwise.operators.history import History
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE, of_entity
 from shelfwise.operators.link_pruning import HubGraph
@@ -31,10 +31,14 @@ ENTRY = ["rank", "article_id", "score", "source_list"]
 
 @dataclass(frozen=True)
 class Recommendations:
-    """``requests`` has rows (customer_id, n, is_cold_start); ``entries`` adds one row per listed article."""
+    """``requests`` has rows (customer_id, n, is_cold_start); ``entries`` adds one row per listed article.
+
+    ``pool`` has the rows (customer_id, n, place, article_id, score) that the warm customers' entries were picked from.
+    """
 
     requests: DataFrame
     entries: DataFrame
+    pool: DataFrame
 
     def rows(self) -> DataFrame:
         """Rows (customer_id, rank, article_id, score, source_list, is_cold_start), for requests of one size."""
@@ -45,6 +49,11 @@ class Recommendations:
         lists = self.entries.groupBy(*REQUEST).agg(ordered_list("rank", F.struct(*ENTRY)).alias("entries"))
         return self.requests.join(lists, REQUEST, "left").withColumn("entries", F.coalesce("entries", F.array()))
 
+    def lists_with_pools(self) -> DataFrame:
+        """:meth:`lists` with each one's ``pool`` of (article_id, score), best first; a cold customer's is empty."""
+        pools = self.pool.groupBy(*REQUEST).agg(ordered_list("place", F.struct("article_id", "score")).alias("pool"))
+        return self.lists().join(pools, REQUEST, "left").withColumn("pool", F.coalesce("pool", F.array()))
+
 
 @dataclass(frozen=True)
 class Ranker:
@@ -55,7 +64,14 @@ class Ranker:
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add all features and ``rank_score`` to fused candidates."""
-        return self.features.attach(candidates).withColumn("rank_score", self.forest.score())
+        featured = self.features.attach(candidates)
+        return featured.withColumn("rank_score", self.forest.score(listed_features(featured, self.forest.features)))
+
+    def shortlist(self, candidates: DataFrame, length: int) -> DataFrame:
+        """Each customer's ``length`` best fused candidates, with their ``category``, ``score`` and ``place``."""
+        scored, place = self.score(candidates), position(["customer_id"], ranker_order())
+        ordered = scored.withColumns({"category": category(), "score": F.col("rank_score"), "place": place})
+        return ordered.where(F.col("place") <= length)
 
 
 @dataclass(frozen=True)
@@ -82,9 +98,15 @@ class Recommender:
 
     def candidates(self, customers: DataFrame) -> DataFrame:
         """Fused candidates for stored ``customers``. Only popularity can propose an article they already bought."""
-        return self._retrieve(customers, self.history.of(customers).materialized(), None)
+        return fuse_sources(self._retrieve(customers, self.history.of(customers).materialized()), self.settings.fusion)
+
+    def votes(self, customers: DataFrame) -> DataFrame:
+        """Everything that the retrievers propose for stored ``customers``, before it is fused and cut."""
+        return votes_of(self._retrieve(customers, self.history.of(customers).materialized()))
 
-    def _retrieve(self, customers: DataFrame, history: History, popular: PopularLists | None) -> DataFrame:
+    def _retrieve(
+        self, customers: DataFrame, history: History, popular: PopularLists | None = None
+    ) -> dict[str, DataFrame]:
         settings, customers = self.settings, customers.select("customer_id")
 
         def trending() -> DataFrame:
@@ -106,8 +128,7 @@ class Recommender:
             towers = settings.towers
             search = partial(best_articles, self.embeddings, history.bought, towers.candidates, towers.indexed)
             retrievers["two_tower"] = lambda: within_unit_range(search())
-        sources = concurrently(customers.sparkSession, *retrievers.values())
-        return fuse_sources(dict(zip(retrievers, sources)), settings.fusion)
+        return dict(zip(retrievers, concurrently(customers.sparkSession, *retrievers.values())))
 
     def recommend(self, requests: DataFrame, delivered: DataFrame | None = None) -> Recommendations:
         """Final lists for rows (customer_id, n); without a column ``n``, lists have the default size.
@@ -133,25 +154,25 @@ class Recommender:
             partial(PopularLists, self.popularity, max(longest, settings.popularity.candidates)),
             partial(self.history.split, audience if delivered is None else cold, "is_cold_start"),
         )
-        blended, ranked = concurrently(
+        blended, (ranked, pool) = concurrently(
             spark,
             partial(cold_start.cold_lists, cold, cold_history, self.neighbors, popular, settings),
             partial(self._warm_lists, warm, warm_history, delivered, popular, longest),
         )
         blended = blended.drop("source_name").withColumns({"source_list": F.lit(""), "is_cold_start": F.lit(True)})
         entries = blended.unionByName(ranked.withColumn("is_cold_start", F.lit(False)))
-        return Recommendations(audience.select(*REQUEST, "is_cold_start"), entries)
+        return Recommendations(audience.select(*REQUEST, "is_cold_start"), entries, pool)
 
     def _warm_lists(
         self, warm: DataFrame, history: History, delivered: DataFrame | None, popular: PopularLists, longest: int
-    ) -> DataFrame:
-        candidates = self._retrieve(warm, history, popular) if delivered is None else delivered
-        listed = self._diversified(self._shortlist(candidates, 2 * longest), warm).select(*REQUEST, *ENTRY)
+    ) -> tuple[DataFrame, DataFrame]:
         if delivered is None:
-            return listed
+            fused = fuse_sources(self._retrieve(warm, history, popular), self.settings.fusion)
+            return self._diversified(self._shortlist(fused, 2 * longest), warm)
+        listed, pool = self._diversified(self._shortlist(delivered, 2 * longest), warm)
         unserved = warm.join(delivered.where(F.col("fusion_rank") == 1), "customer_id", "left_anti")
         fallback = popular.overall_for(unserved, F.col("n"))
-        return listed.unionByName(fallback.withColumn("source_list", F.lit("")).select(*REQUEST, *ENTRY))
+        return listed.unionByName(fallback.withColumn("source_list", F.lit("")).select(*REQUEST, *ENTRY)), pool
 
     def _shortlist(self, candidates: DataFrame, length: int) -> DataFrame:
         """Each customer's best candidates with their ``category``, final ``score`` and ``place``."""
@@ -159,18 +180,19 @@ class Recommender:
             first = with_category(candidates.where(F.col("fusion_rank") <= length), self.articles)
             ordered = first.withColumnsRenamed({"fused_score": "score", "fusion_rank": "place"})
         else:
-            scored = self.ranker.score(candidates).withColumn("category", category())
-            place = position(["customer_id"], ranker_order())
-            ordered = scored.withColumns({"score": F.col("rank_score"), "place": place}).where(F.col("place") <= length)
+            ordered = self.ranker.shortlist(candidates, length)
         return ordered.select(*CUSTOMER_ARTICLE, "category", "source_list", "score", "place")
 
-    def _diversified(self, shortlist: DataFrame, warm: DataFrame) -> DataFrame:
-        """The n articles that each request keeps of its customer's first 2n, with their ``rank``."""
+    def _diversified(self, shortlist: DataFrame, warm: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The n articles that each request keeps of its customer's first 2n, with their ``rank``, and those 2n."""
         in_reach = F.col("place") <= 2 * F.col("n").cast("long")
-        if self.relevance_weight is not None:
-            rows = shortlist.join(warm, "customer_id").where(in_reach).withColumnRenamed("place", "rank")
-            vectors = of_entity(self.embeddings, "article")
-            return maximal_marginal_relevance(rows, vectors, self.relevance_weight, self.settings.towers.width)
-        # Whether a candidate passes the cap does not depend on n, so each customer is capped only once.
-        capped = cap_categories(shortlist, "place", self.settings.lists.max_per_category)
-        return capped.join(warm, "customer_id").where(in_reach & (F.col("rank") <= F.col("n")))
+        pool = shortlist.join(warm, "customer_id").where(in_reach)
+        if self.relevance_weight is None:
+            # Whether a candidate passes the cap does not depend on n, so each customer is capped only once.
+            capped = cap_categories(shortlist, "place", self.settings.lists.max_per_category)
+            kept = capped.join(warm, "customer_id").where(in_reach & (F.col("rank") <= F.col("n")))
+        else:
+            pool, vectors = materialize(pool), of_entity(self.embeddings, "article")
+            rows = pool.withColumnRenamed("place", "rank")
+            kept = maximal_marginal_relevance(rows, vectors, self.relevance_weight, self.settings.towers.width)
+        return kept.select(*REQUEST, *ENTRY), pool

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import shelfwise
 from shelfwise.operators import als, ranker, recency, towers
-from shelfwise.operators.features import FeatureTables
+from shelfwise.operators.features import FeatureTables, ranker_features
 from shelfwise.operators.forest import Forest, feature_importance
 from shelfwise.operators.history import History
 from shelfwise.operators.popularity import EVERYONE
@@ -24,7 +24,9 @@ from shelfwise.plans.data import RetailData
 from shelfwise.plans.tables import Tables, stage
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings
+from shelfwise.sources.bucketed import BucketedTable
 from shelfwise.sources.files import Files
+from shelfwise.sources.inputs import Snapshot
 from shelfwise.sources.outputs import Output, Table
 from shelfwise.sources.workspace import materialize, shared_folder, small_table
 
@@ -46,9 +48,15 @@ ARTIFACTS = (
 )
 # Stages that let a model serve from its folder alone, and tables that other stages write on the side.
 SERVING_STAGES = ("catalog", "customer_ages", "pairs", "latest_purchases", "content_neighbors")
-SIDE_TABLES = ("tower_units", "tower_inputs", "tower_losses", "segment_centres", "segment_scaling")
+SIDE_TABLES = ("tower_units", "tower_inputs", "tower_losses", "segment_centres", "segment_scaling", "ranker_rounds")
 RETRIEVER_STAGES = ("als_fit", "tower_fit", "popularity_global", "popularity_by_segment", "recency_cooccurrence")
 FEATURE_TABLES = ("user_features", "user_affinities", "catalog")
+# The tables that serving joins by customer, with the column that they are bucketed by for it.
+CUSTOMER_KEYS = {
+    **dict.fromkeys(("pairs", "latest_purchases", "customer_ages", "user_features", "user_affinities"), "customer_id"),
+    **dict.fromkeys(("als_fit", "tower_fit"), "entity_id"),
+}
+ROUNDS = "n_trees int, train_ndcg double, holdout_ndcg double, is_best boolean, split_features array<string>"
 RECIPE = "recipe.json"
 MANIFEST = "manifest.json"
 
@@ -57,6 +65,12 @@ def _digest(document: dict) -> str:
     return hashlib.sha256(json.dumps(document, sort_keys=True).encode()).hexdigest()[:20]
 
 
+def _stored(folder: Output, name: str) -> Table:
+    if name in CUSTOMER_KEYS:
+        return BucketedTable(folder.spark, f"{folder.path}/{name}", CUSTOMER_KEYS[name])
+    return folder.table(name)
+
+
 def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recommender:
     """The first stage, with all five retrievers, from a model's tables."""
     overall = table("popularity_global").where(F.col("rank").isNotNull()).withColumn("age_group", F.lit(EVERYONE))
@@ -75,7 +89,8 @@ def _retrieval(table: Callable[[str], DataFrame], settings: Settings) -> Recomme
 
 
 def _both_stages(table: Callable[[str], DataFrame], settings: Settings) -> Recommender:
-    second_stage = Ranker(Forest.from_table(table("ranker")), FeatureTables(*map(table, FEATURE_TABLES)))
+    forest = Forest.from_table(table("ranker"), ranker_features(settings.ranker))
+    second_stage = Ranker(forest, FeatureTables(*map(table, FEATURE_TABLES)))
     return replace(_retrieval(table, settings), ranker=second_stage)
 
 
@@ -95,7 +110,11 @@ class SavedModel:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables that the manifest names."""
-        return self.folder.table(name).latest()
+        return _stored(self.folder, name).latest()
+
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several tables, as :meth:`Trainer.together` gives them."""
+        return list(map(self.table, names))
 
     def retrieval(self) -> Recommender:
         """The five retrievers without the ranker."""
@@ -133,7 +152,7 @@ class SavedModel:
         _claim(target, {key: value for key, value in self.manifest.items() if key != "tables"})
 
         def copy(name: str) -> None:
-            target.table(name).write_once(0, partial(self.table, name))
+            _stored(target, name).write_once(0, partial(self.table, name))
 
         concurrently(target.spark, *[partial(copy, name) for name in self.manifest["tables"]])
         _publish(target, self.manifest)
@@ -158,15 +177,23 @@ class Trainer(Tables):
     """Fits the model stage by stage. Each stage is stored as it finishes, and a restart builds only the missing ones.
 
     Without a ``model_dir``, the folder is named after the inputs and settings, so all jobs that ask
-    for the same model share one fit.
+    for the same model share one fit. It lies in ``parent``, by default the shared folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | Snapshot,
+        settings: Settings = DEFAULTS,
+        model_dir: str | None = None,
+        parent: str | None = None,
+    ):
         super().__init__(spark, data_dir, settings)
         recipe = {"library": shelfwise.__version__, "inputs": self.signature(), "settings": asdict(settings)}
         self.recipe = json.loads(json.dumps(recipe))
         self._unsaved: dict[str, DataFrame] = {}
-        self.folder = Output(spark, "model", model_dir or f"{shared_folder(spark)}/model-{_digest(self.recipe)}")
+        model_dir = model_dir or f"{parent or shared_folder(spark)}/model-{_digest(self.recipe)}"
+        self.folder = Output(spark, "model", model_dir)
         _claim(self.folder, self.recipe)
 
     def stores(self, name: str) -> bool:
@@ -174,7 +201,7 @@ class Trainer(Tables):
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read a stage from the folder, building it first if no earlier run did."""
-        return self.folder.table(name).write_once(0, lambda: self._unsaved.setdefault(name, build()))
+        return _stored(self.folder, name).write_once(0, lambda: self._unsaved.setdefault(name, build()))
 
     def train(self) -> SavedModel:
         """Run every stage, then publish the folder."""
@@ -205,13 +232,13 @@ class Trainer(Tables):
     @stage
     def als_fit(self) -> DataFrame:
         """Rows (entity, entity_id, factors)."""
-        return als.fit_factors(self.feedback, self.id_index, self.settings.als)
+        return als.fit_factors(self.feedback, self.id_index, self.settings.als, f"{self.folder.path}/als_iterations")
 
     @stage
     def tower_fit(self) -> DataFrame:
         """Rows (entity, entity_id, embedding). Weights, inputs and losses are stored first, as side tables."""
         inputs = self.together("feedback", "id_index", "behaviour", "article_sales")
-        model = towers.fit_towers(*inputs, self.settings.towers)
+        model = towers.fit_towers(*inputs, self.settings.towers, f"{self.folder.path}/tower_iterations")
         losses = small_table(self.spark, list(enumerate(model.epoch_losses, 1)), "epoch int, mean_loss double")
         self.folder.report(tower_epoch_losses=model.epoch_losses)
         self.folder.table("tower_losses").publish(losses)
@@ -235,22 +262,40 @@ class Trainer(Tables):
         if learners.isEmpty():
             raise EmptyRankingSet
         retrieval, features = self.retrieval(), FeatureTables(*self.together(*FEATURE_TABLES))
-        labelled = materialize(label_candidates(features.attach(retrieval.candidates(learners)), self.truth("val")))
-        if self.settings.ranker.early_stopping:
-            forest, curve = ranker.fit_with_early_stopping(hold_out(labelled), self.settings.ranker)
-            self.folder.report(best_tree=curve.best, ndcg_by_tree=curve.points)
+        settings, names = self.settings.ranker, ranker_features(self.settings.ranker)
+        featured = features.attach(retrieval.candidates(learners))
+        labelled = materialize(label_candidates(featured, self.truth("val"), names))
+        if settings.early_stopping:
+            forest, curve = ranker.fit_with_early_stopping(hold_out(labelled), settings)
+            rounds = _rounds(curve.grown, curve.points, curve.best)
         else:
-            forest = ranker.fit_ranker(labelled, self.settings.ranker)
+            forest = ranker.fit_ranker(labelled, settings)
+            rounds = _rounds(forest, [(None, None)] * (settings.trees + 1), settings.trees)
+        self.folder.table("ranker_rounds").publish(small_table(self.spark, rounds, ROUNDS))
         nodes = forest.to_table(self.spark)
-        most_used = {row.feature_name: row.importance for row in feature_importance(nodes).head(10)}
+        most_used = {row.feature_name: row.importance for row in feature_importance(nodes, names).head(10)}
         self.folder.report(ranking_set=describe_labels(labelled), most_used_features=most_used)
         return nodes
 
 
+def _rounds(grown: Forest, ndcg: list[tuple], kept: int) -> list[tuple]:
+    """Rows of ``ROUNDS``, from before the first tree to the last one grown."""
+    described = enumerate(zip(ndcg, [[], *grown.split_features()], strict=True))
+    return [(n_trees, *quality, n_trees == kept, features) for n_trees, (quality, features) in described]
+
+
+def load_or_start(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> SavedModel | Trainer:
+    """The complete model in ``model_dir``, whatever it was trained on; else a trainer that fits stages on demand."""
+    if model_dir and Files(spark).exists(f"{model_dir}/{MANIFEST}"):
+        return SavedModel(spark, model_dir)
+    return Trainer(spark, data_dir, settings, model_dir)
+
+
 def load_or_train(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> SavedModel:
     """The complete model in ``model_dir``, whatever it was trained on; else one trained now."""
-    if model_dir and Files(spark).exists(f"{model_dir}/{MANIFEST}"):
-        return SavedModel(spark, model_dir)
-    return Trainer(spark, data_dir, settings, model_dir).train()
+    model = load_or_start(spark, data_dir, settings, model_dir)
+    return model if isinstance(model, SavedModel) else model.train()

@@ -9,9 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfwise.session import configured
+from shelfwise.settings import Settings
 from shelfwise.sources.inputs import SCHEMAS
 from shelfwise.statements import statement
 
+QUICK = Settings.from_dict(
+    {
+        "als": {"factors": 8, "iterations": 3},
+        "towers": {"epochs": 2},
+        "ranker": {"trees": 10, "max_leaves": 7},
+        "segments": {"starts": 2},
+    }
+)
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -52,6 +61,19 @@ def stated(data_dir: str, name: str, **replaced: pa.Table) -> list[dict]:
         return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
+def walked_scores(nodes: list[dict], candidates: list[dict]) -> pa.Table:
+    """Rows (customer_id, article_id, rank_score), from walking each featured candidate down every tree."""
+    by_id, roots = {node["node_id"]: node for node in nodes}, [node for node in nodes if node["node_depth"] == 0]
+
+    def value(node: dict, row: dict) -> float:
+        while not node["is_leaf"]:
+            node = by_id[node["left_id" if row[node["feature_name"]] <= node["threshold"] else "right_id"]]
+        return node["node_value"]
+
+    scores = [sum(value(root, row) for root in roots) for row in candidates]
+    return table_of(candidates).select(["customer_id", "article_id"]).append_column("rank_score", pa.array(scores))
+
+
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

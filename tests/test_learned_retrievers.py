@@ -12,6 +12,7 @@ from shelfwise.operators import als, sums, towers
 from shelfwise.plans import learned_retrieval
 from shelfwise.plans.model import Trainer
 from shelfwise.settings import Settings, TowerSettings
+from shelfwise.sources.iterations import Iterations
 from shelfwise.sources.workspace import small_table
 from tests.support import assert_same_rows, grouped, rows_of, write_tables
 
@@ -88,6 +89,28 @@ def test_articles_end_at_their_least_squares_factors(spark, communities, width):
         assert {customers[i][0] for i in np.argsort(matrix @ factors[article])[-n_buyers:]} == {article[0]}
 
 
+@pytest.mark.parametrize(("fit", "broadcast_bytes", "last"), [("als", 1 << 20, 5), ("als", 0, 5), ("tower", 0, 10)])
+def test_a_stopped_fit_resumes_at_its_last_iteration(
+    spark, communities, tmp_path, monkeypatch, fit, broadcast_bytes, last
+):
+    job = partial(getattr(learned_retrieval, f"{fit}_fit"), spark, communities[0], settings=SETTINGS)
+    unbroken, saved, save = [row[2] for row in sorted(job().collect())], [], Iterations.save
+
+    def save_or_stop(progress, state):
+        saved.append(progress.done + 1)
+        if saved == [1, 2, 3]:
+            raise InterruptedError
+        return save(progress, state)
+
+    monkeypatch.setattr(Iterations, "save", save_or_stop)
+    monkeypatch.setattr(als, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    with pytest.raises(InterruptedError):
+        job(model_dir=str(tmp_path))
+    resumed = [row[2] for row in sorted(job(model_dir=str(tmp_path)).collect())]
+    np.testing.assert_allclose(resumed, unbroken, atol=1e-5)
+    assert saved == [1, 2, 3, *range(3, last + 1)] and len(list(tmp_path.glob(f"{fit}_iterations/*"))) == 2
+
+
 def test_bought_articles_can_stay_in_the_factor_candidates(spark, communities):
     data_dir, purchases = communities
     rows = learned_retrieval.als_candidates(spark, data_dir, settings=SETTINGS, keep_bought=True).collect()

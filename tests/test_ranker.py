@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.functions.boosting import NO_CUT, CandidateLists, LevelTree, best_split
+from shelfwise.functions.boosting import NO_CUT, CandidateLists, LevelTree, best_split, slot_histograms
+from shelfwise.functions.leaf_trees import GrowingTree
 from shelfwise.functions.numeric import round_nine_digits
 from shelfwise.operators import binned_lists, ranker, sums
 from shelfwise.operators.forest import Forest, Node, feature_importance
@@ -117,8 +118,9 @@ def leaves_reached(rows, trees):
 
 
 @pytest.mark.parametrize("overlap", [True, False])
-def test_each_trees_leaves_follow_from_all_earlier_trees(planted, overlap):
-    trees = trees_of(ranker.fit_ranker(planted, replace(SMALL, trees=6, overlap=overlap)))
+@pytest.mark.parametrize("leaf_wise", [False, True])
+def test_each_trees_leaves_follow_from_all_earlier_trees(planted, overlap, leaf_wise):
+    trees = trees_of(ranker.fit_ranker(planted, replace(SMALL, trees=6, overlap=overlap, leaf_wise=leaf_wise)))
     customers, _, labels = zip(*sorted(planted.select("customer_id", "fusion_rank", "label").collect()))
     lists, scores = CandidateLists(np.array(labels), np.unique_counts(customers).counts), np.zeros(len(labels))
     for tree, leaves in zip(trees, leaves_reached(planted, trees).T):
@@ -136,11 +138,57 @@ def test_rows_of_lists_without_a_positive_count_towards_the_leaf_size(spark):
     assert sum(node.is_leaf for node in forest.nodes) == 2
 
 
-def test_only_the_named_features_are_used(planted):
-    forest = ranker.fit_ranker(planted, replace(SMALL, features=("age", "fused_score"), feature_fraction=1.0))
-    assert "age" in {node.feature_name for node in forest.nodes if not node.is_leaf} <= {"age", "fused_score"}
-    with pytest.raises(ValueError, match="unknown ranker features"):
-        ranker.fit_ranker(planted, replace(SMALL, features=("shoe_size",)))
+def test_a_ranker_takes_the_features_that_it_lists(planted):
+    settings = replace(SMALL, features=("shoe_size", "hat_size"), feature_fraction=1.0)
+    listed = planted.withColumn("features", F.expr("array(features[18], features[5])"))
+    forest = ranker.fit_ranker(listed, settings)
+    assert "hat_size" in {node.feature_name for node in forest.nodes if not node.is_leaf} <= set(settings.features)
+    by_name = listed.withColumns({"hat_size": F.col("features")[1], "shoe_size": F.col("features")[0]})
+    assert all(a == b for a, b in by_name.select(forest.score(), forest.score("features")).collect())
+    with pytest.raises(ValueError, match="20 features, but 19 are listed"):
+        ranker.fit_ranker(planted, replace(SMALL, features=tuple("abcdefghijklmnopqrs")))
+
+
+def split_one_by_one(bins, gradients, hessians, settings):
+    """The best-first tree by its definition: after every split, measure all leaves from their own rows."""
+    leaves, splits = np.zeros(bins.shape[1], int), []
+    while len(splits) + 1 < settings.max_leaves:
+        histograms = slot_histograms(leaves, len(splits) + 1, list(bins), gradients, hessians, settings.bins)
+        offers = [best_split(histogram, settings.min_leaf_rows, settings.l2)[:3] for histogram in histograms]
+        leaf = int(np.argmax([gain for gain, *_ in offers]))
+        gain, feature, cut = offers[leaf]
+        if gain <= 0:
+            break
+        splits.append((leaf, int(feature), int(cut)))
+        leaves[(leaves == leaf) & (bins[int(feature)] > cut)] = len(splits)
+    return splits, leaves
+
+
+@pytest.mark.parametrize(("rows", "max_leaves"), [(6000, 63), (6000, 2), (300, 63), (20_000, 300)])
+def test_passes_that_look_ahead_and_subtract_give_exactly_the_best_first_tree(rows, max_leaves):
+    generator, settings = np.random.default_rng(rows), RankerSettings(max_leaves=max_leaves)
+    bins = generator.integers(64, size=(4, rows), dtype=np.uint8)
+    gradients = np.rint(generator.normal(size=rows) * (bins[0] / 16.0) ** 4 * 64) / 64
+    hessians, measured = np.ones(rows), []
+    tree = GrowingTree(np.arange(4), 0, settings)
+    while not tree.is_grown:
+        histograms = tree.question.histograms(bins, gradients, hessians, settings.bins)
+        measured.append(histograms[:, 0, 2].sum())
+        tree.answer(dict(enumerate(histograms)))
+    splits, leaves = split_one_by_one(bins, gradients, hessians, settings)
+    assert tree.question.tree.splits == splits and tree.question.tree.leaves(bins).tolist() == leaves.tolist()
+    assert max(measured[1:], default=0) <= rows / 2 and len(measured) <= max(len(splits) // 2, 10)
+
+
+def test_leaf_wise_trees_fill_their_leaves_beyond_depth_six_however_the_work_is_split(planted, monkeypatch):
+    # With a penalty, so few rows would run out of gainful splits before the trees are full.
+    settings = RankerSettings(trees=2, leaf_wise=True, min_leaf_rows=10, l2=0.0)
+    forest = ranker.fit_ranker(planted, settings)
+    for tree, leaves in zip(trees_of(forest), leaves_reached(planted, trees_of(forest)).T):
+        sizes = np.unique_counts(leaves).counts
+        assert len(sizes) == 63 and sizes.min() >= 10 and max(node.node_depth for node in tree) > 6
+    monkeypatch.setattr(binned_lists, "MIN_TASK_ROWS", 1000)
+    assert ranker.fit_ranker(planted.repartition(5), settings) == forest
 
 
 def test_trees_respect_the_leaf_limits(planted, fitted):
@@ -159,10 +207,11 @@ def test_neither_the_number_of_tasks_nor_storing_scores_changes_the_trees(plante
     assert ranker.fit_ranker(planted.where("customer_id < 'c110'").repartition(5), SMALL) == fitted
 
 
-def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkeypatch):
+@pytest.mark.parametrize("leaf_wise", [False, True])
+def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkeypatch, leaf_wise):
     monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
     split = hold_out(planted)
-    forest, curve = ranker.fit_with_early_stopping(split, replace(SMALL, trees=100, patience=5))
+    forest, curve = ranker.fit_with_early_stopping(split, replace(SMALL, trees=100, patience=5, leaf_wise=leaf_wise))
     held_out = [value for _, value in curve.points]
     assert curve.best == held_out.index(max(held_out[1:]), 1) == len(curve.points) - 6
     assert {node.tree_id for node in forest.nodes} == set(range(curve.best))
@@ -173,8 +222,9 @@ def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkey
     assert {row["customer_id"] for row in sides[1]} == {f"c{customer:03d}" for customer in range(0, 150, 5)}
 
 
-def test_without_positive_labels_every_tree_is_one_leaf(planted):
-    forest = ranker.fit_ranker(planted.withColumn("label", F.lit(0)), SMALL)
+@pytest.mark.parametrize("leaf_wise", [False, True])
+def test_without_positive_labels_every_tree_is_one_leaf(planted, leaf_wise):
+    forest = ranker.fit_ranker(planted.withColumn("label", F.lit(0)), replace(SMALL, leaf_wise=leaf_wise))
     assert [(node.is_leaf, node.node_value) for node in forest.nodes] == [(True, 0.0)] * SMALL.trees
 
 
