@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import round_nine_digits
+from shelfwise.functions.numeric import or_zero, round_nine_digits
 from shelfwise.operators.interactions import CANDIDATE, CUSTOMER_ARTICLE, of_entity
 from shelfwise.operators.ivf import IvfIndex
+from shelfwise.operators.lookup import salted_lookup
+from shelfwise.operators.ordering import ordered_list
 from shelfwise.operators.vector_search import exact_top_k
+from shelfwise.sources.workspace import materialize
 
 INDEXED_RECALL = 0.95
 
@@ -40,6 +43,42 @@ def nearest_articles(vectors: DataFrame, k: int) -> DataFrame:
     return _as_ranked(matches).toDF("article_id", "rank", "neighbor_id", "score")
 
 
+def with_repurchases(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add to ranked candidates ``times_bought``, from the pair totals, and ``again_rank`` among the bought ones."""
+    marked = candidates.join(pairs.select(*CUSTOMER_ARTICLE, "n_purchases"), CUSTOMER_ARTICLE, "left")
+    bought_so_far = F.count("n_purchases").over(Window.partitionBy("customer_id").orderBy("rank"))
+    again_rank = F.when(F.col("n_purchases").isNotNull(), bought_so_far).cast("int")
+    return marked.select(*CANDIDATE, or_zero("n_purchases").alias("times_bought"), again_rank.alias("again_rank"))
+
+
+def borrowed_vectors(neighbors: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Rows (article_id, vector, donor_ids) from stored rows (article_id, rank, neighbor_id, score) of similar articles.
+
+    The donors are the neighbours that have a learned vector, and the article's is the mean of theirs, weighted by
+    score. An article without donors has no row.
+    """
+    lenders = of_entity(vectors, "article").toDF("neighbor_id", "lent")
+    lent = salted_lookup(neighbors, lenders, ["neighbor_id"], "article_id")
+    donors = ordered_list("rank", F.struct("neighbor_id", "score", "lent")).alias("donors")
+    total = F.aggregate("donors.score", F.lit(0.0), lambda so_far, score: so_far + score)
+
+    def add(sums: Column, donor: Column) -> Column:
+        return F.zip_with(sums, donor["lent"], lambda so_far, value: or_zero(so_far) + donor["score"] * value)
+
+    weighted = F.aggregate("donors", F.array().cast("array<double>"), add)
+    vector = F.transform(weighted, lambda value: value / F.col("total")).alias("vector")
+    gathered = lent.groupBy("article_id").agg(donors).withColumn("total", total)
+    return gathered.select("article_id", vector, F.col("donors.neighbor_id").alias("donor_ids"))
+
+
+def best_borrowers(vectors: DataFrame, borrowed: DataFrame, k: int) -> DataFrame:
+    """Rows (customer_id, rank, article_id, score, donor_ids): every customer's best stored :func:`borrowed_vectors`."""
+    customers = of_entity(vectors, "customer").toDF("query_id", "vector")
+    matches = exact_top_k(customers, borrowed.select("article_id", "vector").toDF("target_id", "vector"), k)
+    best = materialize(_as_ranked(matches).toDF(*CANDIDATE))
+    return salted_lookup(best, borrowed.drop("vector"), ["article_id"], "customer_id").select(*CANDIDATE, "donor_ids")
+
+
 def within_unit_range(candidates: DataFrame) -> DataFrame:
     """Clip scores of unit vectors to [-1, 1], which single-precision storage can overshoot."""
     return candidates.withColumn("score", F.greatest(F.lit(-1.0), F.least("score", F.lit(1.0))))
