@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Its result is written
 to Parquet in the shared folder and read back, so a lost executor never causes an earlier stage to run again. All
 stages but the last return the columns they were given, extra ones included, and all accept an empty table.
+Every stage reads texts whole, however long, and takes a null text as an empty one.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets with a placeholder and bring ``n_chars`` up to date; it is null for a null text."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets with a placeholder and bring ``n_chars``, if present, up to date; it is null for null."""
+    redacted = redact_secrets(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder and return the packed pieces."""
     docs = tables.documents(spark, sf_dir)
-    for _, step in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, step in earlier:
         docs = stage(step(spark, docs, sf_dir))
-    return docs
+    # Packing returns its pieces from Parquet already; storing them again would write every token id twice.
+    return last(spark, docs, sf_dir)
