@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,6 +37,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, odd):
     assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == mixed
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, odd, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd, "unused")
+    assert name == "packing" or result.dtypes == odd.dtypes
+    kept = {row.doc_id for row in result.collect()}
+    assert kept and (name == "source_mixing" or {None, 3, 4, 5, 8} <= kept)
+
+
 def test_empty_table(spark, empty, tmp_path):
     empty.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
