@@ -71,16 +71,17 @@ def near_pairs(words: DataFrame, settings: GramSettings = GramSettings()) -> Dat
     letters = words.agg(F.sum(F.length("word") + MARKS)).first()[0] or 0
     spread = words.repartition(max(wide_partitions(spark), math.ceil(letters / TASK_LETTERS)), "word")
     words = stage(spread.select(F.monotonically_increasing_id().alias("id"), "word", "n"))
-    dictionary = spark.sparkContext.broadcast(fit_dictionary(words, letters, settings))
+    # Unlike task code, a broadcast does not carry its classes along, so it holds only the dictionary's fields.
+    shared = spark.sparkContext.broadcast(vars(fit_dictionary(words, letters, settings)))
     try:
-        tiles = stage(_tiles(words, dictionary))
+        tiles = stage(_tiles(words, shared))
         groups = math.ceil((tiles.agg(F.sum(F.col("width") + MARKS)).first()[0] or 0) / GROUP_LETTERS)
         tasks = max(wide_partitions(spark), groups)
         grouped = tiles.join(words, "id").withColumn("group", block_of("tile", tasks).cast("int"))
         pairs = grouped.repartitionById(tasks, "group").groupBy("group")
-        return stage(pairs.applyInArrow(lambda rows: _search(rows, dictionary.value), from_arrow_schema(PAIRS)))
+        return stage(pairs.applyInArrow(lambda rows: _search(rows, shared), from_arrow_schema(PAIRS)))
     finally:
-        dictionary.destroy()
+        shared.destroy()
 
 
 def fit_dictionary(words: DataFrame, letters: int, settings: GramSettings) -> GramDictionary:
@@ -110,30 +111,31 @@ def _by_width(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
                 yield own["id"].to_numpy(), matrix, width
 
 
-def _entries(batches: Batches, dictionary: Broadcast, searching: bool) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Batches, shared: Broadcast, searching: bool) -> Iterator[pa.RecordBatch]:
     """The lists that words are in, or those that they search."""
+    dictionary = GramDictionary(**shared.value)
 
     def rows(ids: np.ndarray, keys: np.ndarray, width: int, role: int, divide: np.ndarray | int) -> pa.RecordBatch:
-        blocks = dictionary.value.frequency(keys) * (width + MARKS) // BLOCK_LETTERS + 1
+        blocks = dictionary.frequency(keys) * (width + MARKS) // BLOCK_LETTERS + 1
         columns = np.array(np.broadcast_arrays(ids, keys, blocks, width, role, divide))
         return pa.record_batch(list(columns), ["id", "key", "blocks", "width", "role", "divide"])
 
     for ids, matrix, width in _by_width(batches):
         if not searching:
-            grams = dictionary.value.decompose(matrix, width)
+            grams = dictionary.decompose(matrix, width)
             owners, keys = distinct_per_word(grams.keys[:, grams.lead :])
             yield rows(ids[owners], keys, width, LISTED, 0)
         elif 0 < width == matrix.shape[1] - MARKS:
-            left, right, divide = dictionary.value.rarest_pair(dictionary.value.decompose(matrix, width))
+            left, right, divide = dictionary.rarest_pair(dictionary.decompose(matrix, width))
             yield rows(ids, left, width, LEFT, divide)
             yield rows(ids, right, width, RIGHT, divide)
 
 
-def _tiles(words: DataFrame, dictionary: Broadcast) -> DataFrame:
+def _tiles(words: DataFrame, shared: Broadcast) -> DataFrame:
     """Rows (tile, id, width, role, divide). A tile is one block of a list with one block of its searchers."""
     schema = "id long, key long, blocks long, width long, role long, divide long"
     listed, searchers = (
-        words.mapInArrow(partial(_entries, dictionary=dictionary, searching=searching), schema)
+        words.mapInArrow(partial(_entries, shared=shared, searching=searching), schema)
         for searching in (False, True)
     )
     own_block, place = block_of("id", F.col("blocks")), ["key", "width", "block"]
@@ -143,9 +145,9 @@ def _tiles(words: DataFrame, dictionary: Broadcast) -> DataFrame:
     return listed.unionByName(searchers).select("tile", "id", "width", "role", "divide")
 
 
-def _search(rows: pa.Table, dictionary: GramDictionary) -> pa.Table:
+def _search(rows: pa.Table, shared: Broadcast) -> pa.Table:
     """The near pairs in some tiles."""
-    rows, found = rows.sort_by("tile"), [PAIRS.empty_table()]
+    dictionary, rows, found = GramDictionary(**shared.value), rows.sort_by("tile"), [PAIRS.empty_table()]
     for width in pc.unique(rows["width"]).to_pylist():
         own = rows.filter(pc.field("width") == width)
         searchers = own.filter(pc.field("role") != LISTED)

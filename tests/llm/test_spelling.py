@@ -1,5 +1,6 @@
 """All words and misspellings here are made up."""
 
+import pickle
 import random
 from collections import Counter
 from itertools import combinations, product
@@ -71,11 +72,14 @@ def test_dense_random_words_with_a_hot_stem(spark, monkeypatch, grams, tiny_limi
     assert same_rows(found.collect(), by_brute_force(counts, 2))
 
 
-def test_each_pair_is_reported_once(spark):
+def test_each_pair_is_reported_once_by_workers_that_lack_this_package(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
     words = ["".join(letters) for length in range(7) for letters in product("ab", repeat=length)]
     pairs = near_pairs(numbered(spark, words), GramSettings(frequent=4)).collect()
     expected = [sorted(pair) for pair in combinations(words, 2) if is_near(*pair)]
     assert sorted(sorted((row.word, row.other)) for row in pairs) == sorted(expected)
+    assert sent and b"shelfwise" not in pickle.dumps(sent)
 
 
 def test_frequent_stretches_get_longer_grams_and_the_dictionary_stays_bounded(spark):
@@ -97,7 +101,8 @@ def test_an_edit_affects_only_the_grams_within_its_bounds(word, draw):
     grams = dictionary.decompose(matrix, len(word))
     for place, (first, end) in enumerate(zip(*[bounds[0] for bounds in grams.affected()])):
         for replacement in ("", "a", "z"):
-            other = dictionary.decompose(marked_code_points([word[:place] + replacement + word[place + 1 :]]), len(word))
+            edited = marked_code_points([word[:place] + replacement + word[place + 1 :]])
+            other = dictionary.decompose(edited, len(word))
             assert {*grams.keys[0, :first], *grams.keys[0, end:]} <= set(other.keys[0])
 
 
