@@ -1,11 +1,14 @@
+import math
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import jobs, tables
-from shelfwise.llm.classifier import Ftrl, fit_quality_model
+from shelfwise.llm.classifier import Ftrl, fit_quality_model, hashed_features
 from shelfwise.sources.workspace import small_table
 from tests.llm.corpus import corpus, prose, same_rows
 
@@ -24,6 +27,41 @@ def test_without_regularisation_the_updates_are_adaptive_gradient_steps():
     np.testing.assert_allclose(settings.weights(*state), weights)
 
 
+def test_features_are_the_root_shares_of_word_and_shape_ngrams():
+    words, shapes = "red fox Red fox 42 red fox".split(), ["aaa", "aaa", "Aaa", "aaa", "000", "aaa", "aaa"]
+    counts = Counter(gram for tokens in (words, shapes) for gram in [*tokens, *zip(tokens, tokens[1:])])
+    _, _, values = hashed_features(pa.array([" ".join(words)]), 2)
+    assert sorted(values) == pytest.approx([*sorted(math.sqrt(n / counts.total()) for n in counts.values()), 1])
+
+
+def test_sharded_training_and_scores_equal_the_updates_made_one_by_one(spark):
+    settings = Ftrl(shards=3, epochs=2, l1=0.2)
+    texts = [prose(i, 15).upper() if i % 2 else prose(i, 15) for i in range(40)]
+    vectors = [dict(zip(*[side.tolist() for side in hashed_features(pa.array([text]), 2)[1:]])) for text in texts]
+    documents, state = corpus(spark, list(enumerate(texts))), defaultdict(lambda: (0.0, 0.0))
+
+    def weight(z, n):
+        shrunk = math.copysign(max(abs(z) - settings.l1, 0), -z)
+        return shrunk / ((settings.beta + math.sqrt(n)) / settings.alpha + settings.l2)
+
+    def score(own, vector):
+        return 1 / (1 + math.exp(-sum(weight(*own[feature]) * value for feature, value in vector.items())))
+
+    for epoch in range(settings.epochs):
+        shards = [state.copy() for _ in range(settings.shards)]
+        for draw, doc_id in sorted(documents.select(F.xxhash64(F.lit(epoch), "doc_id"), "doc_id").collect()):
+            own = shards[draw % settings.shards]
+            error = score(own, vectors[doc_id]) - doc_id % 2
+            for feature, value in vectors[doc_id].items():
+                (z, n), gradient = own[feature], error * value
+                step = (math.sqrt(n + gradient**2) - math.sqrt(n)) / settings.alpha
+                own[feature] = z + gradient - step * weight(z, n), n + gradient**2
+        state.update({feature: np.mean([own[feature] for own in shards], axis=0) for feature in set().union(*shards)})
+    model = fit_quality_model(documents, small_table(spark, [(i, i % 2) for i in range(40)], LABELS), settings)
+    assert 0 < np.count_nonzero(model.weights) == sum(weight(*sums) != 0 for sums in state.values()) < len(state) / 2
+    assert dict(model.score(documents).collect()) == pytest.approx({i: score(state, v) for i, v in enumerate(vectors)})
+
+
 def test_word_order_is_learned_whatever_the_partitioning(spark):
     rows = [(i, f"{prose(i, 6)} {'dog bites man' if i % 2 else 'man bites dog'} {prose(-i, 6)}") for i in range(400)]
     labels = small_table(spark, [(i, i % 2) for i in range(300)], LABELS)

@@ -82,7 +82,8 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     phrases = small_table(spark, [(1, ["to", "be"]), (2, []), (3, None)], "phrase_id long, terms array<string>")
 
     def matches(slop):
-        return sorted(index.search(phrases, slop).join(index.documents, "row").select("doc_id", "start", "end").collect())
+        found = index.search(phrases, slop).join(index.documents, "row")
+        return sorted(found.select("doc_id", "start", "end").collect())
 
     assert index.postings.count() == 9
     assert matches(0) == [(1, 0, 2)] and matches(1) == matches(5) == [(1, 0, 2), (1, 4, 7)]
@@ -90,7 +91,8 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
 
 def test_candidates_come_from_the_rarest_term(spark):
     index = PositionalIndex.build(corpus(spark, [(i, "the of " * 50 + "rare" * (i < 3)) for i in range(40)]))
-    phrases = small_table(spark, [(1, ["the", "of", "rare"]), (2, ["the", "none"])], "phrase_id int, terms array<string>")
+    rows = [(1, ["the", "of", "rare"]), (2, ["the", "none"])]
+    phrases = small_table(spark, rows, "phrase_id int, terms array<string>")
     assert positional_index._Search(index.postings, phrases, 0).anchors().select("origin").collect() == [(98,)] * 3
 
 

@@ -1,5 +1,9 @@
 """All addresses and pages in this file are made up for the tests."""
 
+import math
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +93,42 @@ def test_a_bad_branch_is_told_from_its_siblings_at_any_depth(spark):
     assert rows["http://a.test/a/b/c/d/e/f/g/spam/77"].template == "/a/b/c/d/e/f/g/spam/**"
 
 
+def plain_templates(pages: list[tuple], prefix: str = "") -> dict[str, str]:
+    """The default tree by recursion, for one host's rows (url, remaining segments, label)."""
+    templates = {url: prefix or "/" for url, rest, _ in pages if not rest}
+    seen, branches = Counter(rest[0] for _, rest, _ in pages if rest), defaultdict(list)
+    for url, rest, bad in (page for page in pages if page[1]):
+        branches[rest[0] if seen[rest[0]] >= 5 else "*"].append((url, rest[1:], bad))
+    labels = {name: [bad for *_, bad in own if bad is not None] for name, own in branches.items()}
+    shares = {name: sum(own) / len(own) for name, own in labels.items() if len(own) >= 5}
+    bands, merged = {name: 2 * math.asin(math.sqrt(share)) // 0.8 for name, share in shares.items()}, defaultdict(list)
+    for name, own in branches.items():
+        alike = [other for other in bands if bands[other] == bands.get(name)]
+        if len(alike) > 1:
+            pooled = sum(sum(labels[other]) for other in alike) / sum(len(labels[other]) for other in alike)
+            if abs(shares[name] - pooled) <= 3 * math.sqrt(pooled * (1 - pooled) / len(labels[name])):
+                name = f"{{{min(alike)}..{max(alike)}}}"
+        merged[name] += own
+    for name, own in merged.items():
+        templates |= plain_templates(own, f"{prefix}/{name}")
+    return templates
+
+
+def test_a_random_site_gets_the_templates_and_verdicts_of_a_plain_recursion(spark):
+    draw, pages = random.Random(0), []
+    for number in range(900):
+        segments = draw.choices("uvwxyz", [9, 9, 9, 3, 1, 1], k=draw.randrange(4))
+        bad = draw.random() < (0.95 if "v" in segments[:2] else 0.2)
+        pages.append((f"http://a.test/{'/'.join(segments)}?{number}", segments, draw.choice([bad, bad, None])))
+    templates, labelled = plain_templates(pages), [(url, bad) for url, _, bad in pages if bad is not None]
+    prior, rows = sum(bad for _, bad in labelled) / len(labelled), judged(spark, [page[::2] for page in pages])
+    for url, template in templates.items():
+        own = [bad for other, bad in labelled if templates[other] == template]
+        rejected = len(own) >= 5 and (sum(own) + 4 * prior) / (len(own) + 4) >= 0.8
+        assert (rows[url].template, rows[url].verdict == "block") == (template, rejected)
+    assert {row.verdict for row in rows.values()} == {"allow", "block"}
+
+
 def test_of_equally_long_rules_the_first_decides(spark):
     rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test", "/")]
     assert [row.rule for row in judged(spark, [("http://a.test/ab", None)], rules=rules).values()] == ["test/ab"]
