@@ -155,7 +155,9 @@ def _score_tile(queries: pa.Table, links: pa.Table, k: int, runners_up: int, ski
         if skip_own_keys:
             last_seen[own_targets[rows]] = -1
         places = np.flatnonzero(last_seen[reached] == places)
-        scores = totals[places] + prefix.gains(looked_up, reached[places]) if looked_up else totals[places]
+        if looked_up:
+            totals[places] += prefix.gains(looked_up, reached[places])
+        scores = totals[places]
         floor = contention_floor(scores, k)
         if runners_up:
             floor = max(floor - slack[rows].sum(), contention_floor(scores, k + runners_up))
