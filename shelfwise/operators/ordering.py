@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import or_zero
+from shelfwise.session import wide_partitions
 from shelfwise.sources.workspace import materialize
 
 # Up to this k, Spark cuts every group to k rows before the shuffle.
@@ -39,8 +40,10 @@ def row_numbers(frame: DataFrame, keys: list[str], order: Sequence[Column | str]
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first group can have begun earlier, so this holds at most one row per range.
     offsets = ranged.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier).alias("_offset")).dropna()
+    # Each range goes back to a task of its own. By hash, several pieces of one large group could meet again.
     return (
-        ranged.withColumn(name, position(piece, order))
+        ranged.repartitionById(wide_partitions(frame.sparkSession), "_range")
+        .withColumn(name, position(piece, order))
         .join(F.broadcast(offsets), piece, "left")
         .select(*frame.columns, (F.col(name) + or_zero("_offset")).alias(name))
     )
