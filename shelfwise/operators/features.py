@@ -143,7 +143,7 @@ def ranker_features(settings: RankerSettings) -> tuple[str, ...]:
 
 
 def listed_features(rows: DataFrame, names: Sequence[str]) -> Column:
-    """The :func:`feature_vector` of ``rows``. A name that is no numeric column of theirs counts as 0, with a warning."""
+    """The :func:`feature_vector` of ``rows``. A name that is not a numeric column counts as 0, with a warning."""
     numeric = {column.name for column in rows.schema if isinstance(column.dataType, NumericType)}
     if absent := [name for name in names if name not in numeric]:
         log.warning("the ranker features %s do not exist and count as 0", absent)

@@ -1,4 +1,4 @@
-"""Steps around Spark's state store. A stateful query runs without adaptive execution, so it has to handle skew itself."""
+"""Steps around Spark's state store. A stateful query runs without adaptive execution, so it must handle skew itself."""
 
 from __future__ import annotations
 

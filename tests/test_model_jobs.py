@@ -135,8 +135,8 @@ def test_requests_are_answered_by_marginal_relevance_from_their_pool(spark, run,
     found = run(serving.serve_requests_with_mmr, relevance_weight=0.6)
     assert_same_rows([tuple(row.values()) for row in found], expected)
     assert any(entry["score"] < 0 for row in found for entry in row["pool"])
-    rejected = [json.loads(line) for path in tmp_path.glob("rejected/*/part-*") for line in path.read_text().splitlines()]
-    assert {row["reason"] for row in rejected} >= {"list_size_too_small"}
+    rejected = [line for path in tmp_path.glob("rejected/*/part-*") for line in path.read_text().splitlines()]
+    assert {json.loads(line)["reason"] for line in rejected} >= {"list_size_too_small"}
 
 
 def test_the_model_chosen_on_validation_is_marked_on_both_periods(spark, run, awkward_dir, tmp_path):
@@ -168,8 +168,8 @@ def test_tuned_weights_beat_the_whole_coarse_grid_and_can_be_loaded(spark, run,
 
     def quality(weights, split):
         weight_of, scores = dict(zip(tuning.TUNED_SOURCES, weights)), defaultdict(float)
-        for vote in votes:
-            scores[vote["customer_id"], vote["article_id"]] += weight_of[vote["source_name"]] / (59 + vote["source_rank"])
+        for customer, article, source, rank, _ in map(dict.values, votes):
+            scores[customer, article] += weight_of[source] / (59 + rank)
         lists = defaultdict(list)
         for customer, _, article, _ in best_by_brute_force(scores, 12):
             lists[customer].append(article)
