@@ -26,6 +26,7 @@ from shelfwise.llm.text_arrays import chunks
 from shelfwise.llm.tokenizing import TextEncoder
 
 ID_BYTES = 4
+CHUNK_BYTES = 2 << 20
 # A sequence id is made of the merge level, the packer's number on that level and a counter, from high bits to low.
 LEVEL_SHIFT, PACKER_SHIFT = 58, 30
 
@@ -163,7 +164,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, sett
         if "encoder" not in tokenizer.value:
             tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
         encoder, packer = tokenizer.value["encoder"], BestFitPacker(settings, 0, TaskContext.get().partitionId())
-        for chunk in chunks(batches, 4 << 20):
+        for chunk in chunks(batches, CHUNK_BYTES):
             rows = zip(chunk["doc_id"].to_pylist(), chunk["row_id"].to_pylist(), encoder.encode(chunk["text"]))
             for doc_id, row_id, ids in rows:
                 packer.add(Piece(doc_id, row_id, len(ids) + 1, 0, ids.astype("<u4").tobytes() + end))

@@ -14,12 +14,12 @@ from tokenizers.models import Model
 
 from shelfwise.functions.arrays import flat_values, list_lengths, to_lists
 
-CACHED_WORDS = 1_000_000
-CACHED_BYTES = 32 << 20
-CACHED_PIECES = 200_000
+# The words' cache is measured, ids included. A cached piece is short, and takes under 500 bytes with its ids.
+CACHED_BYTES = 24 << 20
+CACHED_PIECES = 30_000
 
 # Most words are some Latin-1 letters followed by some marks.
-_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@]*)")
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,32})([!-&(-/:;=?@]{0,32})")
 _PROBES = [word for code in range(256) for word in (f"{chr(code)}He{chr(code)}", f"and.{chr(code)}")]
 # Byte-level vocabularies spell a byte as that Latin-1 character, and the unprintable ones as characters from 256 on.
 _BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -41,8 +41,7 @@ class TextEncoder:
         self._by_word = self._drops_white_space()
         self._piece_ids = lru_cache(CACHED_PIECES)(partial(_model_ids, self._tokenizer.model))
         self._by_piece = all(self._quick_ids(word) == self._full_ids(word) for word in _PROBES)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._cache: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -61,16 +60,26 @@ class TextEncoder:
         return splitter is not None and len(splitter.pre_tokenize_str("a b")) == 2 and whole.ids == apart.ids
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        while len(self._words) > CACHED_WORDS or self._words.nbytes > CACHED_BYTES:
+        """Only the given words are put into a hash table. The cache streams past it, and is never copied."""
+        while sum(part.nbytes for part in self._cache) > CACHED_BYTES:
             # Words that were seen first tend to be the frequent ones.
-            self._words, self._ids = (column[: len(column) // 2] for column in (self._words, self._ids))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unseen = list(map(self._quick_ids if self._by_piece else self._full_ids, coded.dictionary[known:].to_pylist()))
-        lengths = np.array([len(ids) for ids in unseen], np.int64) // 4
-        self._ids = pa.concat_arrays([self._ids, to_lists(np.frombuffer(b"".join(unseen), np.uint32), lengths)])
-        self._words = coded.dictionary
-        return self._ids.take(coded.indices[known:])
+            self._cache.pop()
+        coded, numbers, ids = words.dictionary_encode(), [], []
+        cached = pa.chunked_array([part["word"] for part in self._cache], pa.string())
+        places, unseen = pc.index_in(cached, coded.dictionary), np.ones(len(coded.dictionary), bool)
+        for part in self._cache:
+            own, places = places[: len(part)].combine_chunks(), places[len(part) :]
+            numbers.append(own.drop_null().to_numpy())
+            ids.append(part["ids"].filter(own.is_valid()))
+            unseen[numbers[-1]] = False
+        new_words = coded.dictionary.filter(unseen)
+        encoded = list(map(self._quick_ids if self._by_piece else self._full_ids, new_words.to_pylist()))
+        lengths = np.array([len(own) for own in encoded], np.int64) // 4
+        new_ids = to_lists(np.frombuffer(b"".join(encoded), np.uint32), lengths)
+        if len(new_words):
+            self._cache.append(pa.record_batch({"word": new_words, "ids": new_ids}))
+        in_order = np.argsort(np.concatenate([*numbers, np.flatnonzero(unseen)]))
+        return pa.concat_arrays([*ids, new_ids]).take(in_order).take(coded.indices)
 
     def _full_ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

@@ -61,11 +61,12 @@ def test_cached_encoding_equals_the_tokenizers_own(encoders, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
-def test_a_full_cache_changes_no_id(monkeypatch, ids_of):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
+def test_a_full_cache_changes_no_id_and_stays_bounded(monkeypatch, ids_of):
+    monkeypatch.setattr(tokenizing, "CACHED_BYTES", 10_000)
     encoder = TextEncoder(definition())
-    for text in [prose(seed % 3, 200) for seed in range(6)]:
+    for text in [prose(seed % 9, 200) for seed in range(18)]:
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+        assert sum(part.nbytes for part in encoder._cache[:-1]) <= 10_000
 
 
 def test_pieces_go_to_the_tightest_window_and_the_fullest_leaves_first():
