@@ -16,6 +16,7 @@ from shelfwise.sources.workspace import materialize
 
 BOUGHT = [*CUSTOMER_ARTICLE, "n_purchases", "weight"]
 LATEST = [*PURCHASE, "weight"]
+STACKED = "customer_id string, article_id string, n_purchases long, weight double, t_dat date"
 
 
 @dataclass(frozen=True)
@@ -55,21 +56,23 @@ class History:
 
     def materialized(self) -> History:
         """The same history, computed once for the several retrievers that read it."""
-        return _views(materialize(self._stacked()))
+        return unstacked(materialize(self.stacked()))
 
     def split(self, customers: DataFrame, flag: str) -> tuple[History, History]:
         """The stored histories of the ``customers`` with and without a ``flag``, from one write."""
         # Joining before stacking lets tables that are bucketed by customer stay where they are.
         flags = customers.select("customer_id", flag).distinct()
         flagged = History(*[rows.join(flags, "customer_id") for rows in (self.bought, self.latest)])
-        stored = materialize(flagged._stacked(flag))
-        return _views(stored.where(F.col(flag))), _views(stored.where(~F.col(flag)))
+        stored = materialize(flagged.stacked(flag))
+        return unstacked(stored.where(F.col(flag))), unstacked(stored.where(~F.col(flag)))
 
-    def _stacked(self, *others: str) -> DataFrame:
+    def stacked(self, *others: str) -> DataFrame:
+        """Both views in one table of ``STACKED`` rows, all of which have a weight."""
         bought, latest = self.bought.select(*BOUGHT, *others), self.latest.select(*LATEST, *others)
         return bought.unionByName(latest, allowMissingColumns=True)
 
 
-def _views(stacked: DataFrame) -> History:
+def unstacked(stacked: DataFrame) -> History:
+    """The history that :meth:`History.stacked` made these rows from."""
     is_total = F.col("t_dat").isNull()
     return History(stacked.where(is_total).select(*BOUGHT), stacked.where(~is_total).select(*LATEST))

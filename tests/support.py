@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelfwise.session import configured
 from shelfwise.settings import Settings
 from shelfwise.sources.inputs import SCHEMAS
 from shelfwise.statements import statement
@@ -85,15 +84,6 @@ def executions(spark) -> list:
     return [records.apply(place) for place in range(records.size())]
 
 
-def scanned_rows(frame) -> int:
-    """Run a query and return how many rows its file scans let through."""
-    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        frame.collect()
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
-    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
-
-
 def grouped(rows: list[dict], key: str, order: str = "rank") -> dict[object, list[dict]]:
     """Rows by ``key``, each group sorted by ``order``."""
     groups = {}

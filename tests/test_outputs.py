@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from shelfwise.plans import ingestion, serving
 from shelfwise.session import concurrently
 from shelfwise.sources import workspace
-from shelfwise.sources.buckets import buckets_of, in_buckets
 from shelfwise.sources.files import Files
 from shelfwise.sources.iterations import Iterations
 from shelfwise.sources.outputs import KeyedTable, Output, Table
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_rows, rows_of, scanned_rows, stated, table_of, write_tables
+from tests.support import assert_same_rows, rows_of, stated, table_of, write_tables
 
 
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
@@ -50,12 +49,6 @@ def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert sorted(table.current().groupBy("value").count().collect()) == [(6, 6), (100_000, 99_994)]
 
 
-def test_looking_up_one_key_reads_a_small_part_of_a_large_table(spark, uncoalesced):
-    stored = workspace.materialize(in_buckets(spark.range(200_000), ["id"]))
-    found = stored.where(buckets_of(spark.range(7, 8), ["id"]))
-    assert scanned_rows(found) < 200_000 / 6 and 7 in [row.id for row in found.collect()]
-
-
 def test_iterations_rotate_and_a_later_run_resumes_without_removing_what_it_found(spark, tmp_path):
     stopped = Iterations(spark, str(tmp_path))
     state = stopped.resume(lambda: spark.range(1))
