@@ -21,7 +21,7 @@ from shelfwise.operators.ranking_set import EmptyRankingSet
 from shelfwise.operators.sums import collect_sums
 from shelfwise.session import task_slots
 from shelfwise.settings import RankerSettings
-from shelfwise.sources.workspace import materialize
+from shelfwise.sources.iterations import Iterations
 
 LISTS = "held_out boolean, labels array<int>, bins binary, scores array<double>"
 MIN_TASK_ROWS = 30_000
@@ -43,9 +43,14 @@ Quality = list[tuple[float, float]]
 
 @dataclass(frozen=True)
 class BinnedLists:
-    """One stored row per customer: labels, a byte per feature value and the scores of the first ``applied`` trees."""
+    """One stored row per customer: labels, a byte per feature value and the scores of the first ``applied`` trees.
+
+    The rows stay cached on the executors until :meth:`close`, and those of a lost executor come back from the shared
+    folder. Of the ``copies`` stored there, only the newest is kept.
+    """
 
     table: DataFrame
+    copies: Iterations
     edges: list[np.ndarray]
     tasks: int
     settings: RankerSettings
@@ -63,12 +68,19 @@ class BinnedLists:
             .agg(ordered_list("fusion_rank", F.struct("label", "features")).alias("rows"))
             .select("held_out", "rows")
         )
-        return cls(materialize(lists.mapInArrow(partial(_to_bins, edges=edges), LISTS)), edges, tasks, settings)
+        binned, copies = lists.mapInArrow(partial(_to_bins, edges=edges), LISTS), Iterations(labelled.sparkSession)
+        return cls(copies.save(binned).persist(), copies, edges, tasks, settings)
 
     def with_scores_of(self, trees: list[Tree]) -> BinnedLists:
-        """The same lists, stored again with the scores of the first ``trees``."""
+        """The same lists, stored again with the scores of the first ``trees``. They replace these."""
         rescored = self.table.mapInArrow(partial(_add_scores, trees=trees[self.applied :]), LISTS)
-        return replace(self, table=materialize(rescored), applied=len(trees))
+        stored = self.copies.save(rescored)
+        self.close()
+        return replace(self, table=stored.persist(), applied=len(trees))
+
+    def close(self) -> None:
+        """Free the executors' memory."""
+        self.table.unpersist()
 
     def examine(
         self, finished: list[Tree], questions: list[Question], measured: range

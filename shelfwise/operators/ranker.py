@@ -68,6 +68,12 @@ class _Booster(ABC):
         self.finished: list[Tree] = []
         self.growing: list = []
 
+    def __enter__(self) -> _Booster:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.lists.close()
+
     @abstractmethod
     def advance(self, measured: range = range(0)) -> Quality:
         """Run one pass. Returns the NDCG means for the numbers of already finished trees in ``measured``."""
@@ -155,16 +161,17 @@ def _booster(labelled: DataFrame, settings: RankerSettings) -> _Booster:
 
 def fit_ranker(labelled: DataFrame, settings: RankerSettings) -> Forest:
     """Fit all trees to a stored ranking set, whose ``features`` are those that the settings list, in that order."""
-    booster = _booster(labelled, settings)
-    while len(booster.finished) < settings.trees:
-        booster.advance()
+    with _booster(labelled, settings) as booster:
+        while len(booster.finished) < settings.trees:
+            booster.advance()
     return booster.forest(settings.trees)
 
 
 def fit_with_early_stopping(labelled: DataFrame, settings: RankerSettings) -> tuple[Forest, LearningCurve]:
     """Fit until ``patience`` trees bring no better NDCG for the ``held_out`` customers, and cut at the best tree."""
-    booster, curve = _booster(labelled, settings), LearningCurve(settings)
-    while not curve.is_complete:
-        curve.extend(booster.advance(range(len(curve.points), len(booster.finished) + 1)))
+    curve = LearningCurve(settings)
+    with _booster(labelled, settings) as booster:
+        while not curve.is_complete:
+            curve.extend(booster.advance(range(len(curve.points), len(booster.finished) + 1)))
     curve.grown = booster.forest(len(curve.points) - 1)
     return booster.forest(curve.best), curve

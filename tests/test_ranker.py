@@ -13,6 +13,7 @@ from shelfwise.operators.forest import Forest, Node, feature_importance
 from shelfwise.operators.ranking_set import hold_out
 from shelfwise.plans import ranking
 from shelfwise.settings import DEFAULTS, RankerSettings
+from shelfwise.sources.files import Files
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.workspace import materialize, small_table
 from tests.support import grouped, rows_of, stated
@@ -207,6 +208,23 @@ def test_neither_the_number_of_tasks_nor_storing_scores_changes_the_trees(plante
     assert ranker.fit_ranker(planted.where("customer_id < 'c110'").repartition(5), SMALL) == fitted
 
 
+def test_passes_read_one_cached_copy_of_the_lists_and_survive_its_loss(spark, planted, fitted, monkeypatch):
+    examine, copies = binned_lists.BinnedLists.examine, {}
+
+    def watched(lists, finished, *rest):
+        assert lists.table.storageLevel.useMemory and len(Files(spark).matching(lists.copies._path, "*")) == 1
+        copies[lists.applied] = lists.table
+        if len(finished) == 2:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return examine(lists, finished, *rest)
+
+    monkeypatch.setattr(binned_lists.BinnedLists, "examine", watched)
+    monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
+    assert ranker.fit_ranker(planted.where("customer_id < 'c110'"), SMALL) == fitted
+    assert list(copies) == [0, 4, 8] and not any(table.storageLevel.useMemory for table in copies.values())
+
+
 @pytest.mark.parametrize("leaf_wise", [False, True])
 def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkeypatch, leaf_wise):
     monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
