@@ -3,12 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from shelfwise.llm.expressions import run_hashes
 from shelfwise.llm.fingerprints import OrderMinHash, by_characters, fingerprint_documents
 from shelfwise.sources.workspace import small_table
 from tests.llm.brute_force import windows, words
-from tests.llm.corpus import edited, prose, same_rows
+from tests.llm.corpus import corpus, edited, prose, same_rows
 
 
 def likenesses(spark, pairs, scheme=OrderMinHash()):
@@ -33,6 +35,37 @@ def collision_probability(first: str, second: str) -> float:
     return in_order / (union * (union - 1) / 2)
 
 
+def short_hash(*numbers: int) -> int:
+    """The upper half of Spark's ``xxhash64`` of some longs."""
+    hashed = 42
+    for number in numbers:
+        hashed = xxhash.xxh64_intdigest(number.to_bytes(8, "little"), hashed)
+    return hashed >> 32
+
+
+def signature(kmers: list[int], scheme: OrderMinHash) -> str:
+    """The fingerprint by its definition: every coordinate sorts all the numbered k-mers."""
+    seen, numbered, digits = Counter(), [], []
+    for kmer in (hashed % 2**64 >> 32 for hashed in kmers):
+        numbered.append(short_hash(kmer * 2**31 + seen[kmer]))
+        seen[kmer] += 1
+    n = scheme.coordinates
+    for coordinate in range(n):
+        ranked = sorted(((coordinate - own * n // 2**32) * (own | 1) % n, own, i) for i, own in enumerate(numbered))
+        places = sorted(place for *_, place in ranked[: scheme.tuple_size])
+        digits.append(f"{short_hash(*[numbered[place] for place in places]):08x}")
+    return "".join(digits)
+
+
+@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(3, 4, 8, by_characters)], ids=["words", "characters"])
+def test_fingerprints_equal_their_definition(spark, scheme):
+    texts = ["two words", "again " * 200, f"{prose(0, 30)} " * 3, *[prose(n, n) for n in (3, 20, 70, 1500)]]
+    kmers = run_hashes(F.col("units"), scheme.k)
+    split = corpus(spark, list(enumerate(texts))).withColumn("units", scheme.units(F.col("text")))
+    found = split.select(kmers, scheme.fingerprint(F.col("text"))).collect()
+    assert [fingerprint for _, fingerprint in found] == [signature(hashes, scheme) for hashes, _ in found]
+
+
 def swapped_halves(text: str) -> str:
     found = words(text)
     return " ".join(found[len(found) // 2 :] + found[: len(found) // 2])
