@@ -6,6 +6,9 @@ building it takes no shuffle, and the list of even the most frequent word is spr
 A phrase is looked up from its rarest term. Each posting of that term, less the term's offset in the phrase, is a place
 where the phrase could start. These places are intersected with the offset-adjusted list of the next rarest term, and
 the few that are left with the lists of all terms. Intersections join on document and position, never on a term alone.
+
+Postings pass a Bloom filter of bounded size before every shuffle, so the lists that a step does not ask for stay where
+they are even when the phrases are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -16,13 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.expressions import ascii_lower, runs_between, text_or_empty
-from shelfwise.llm.staging import fits_broadcast, id_filter, stage
+from shelfwise.llm.key_filter import may_match
+from shelfwise.llm.staging import fits_broadcast, stage
 from shelfwise.operators.lookup import lookup_by_counts
 
 # Every ASCII character except digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # What a broadcast row takes beside its term.
 SLOT_BYTES = 64
+# Postings near candidates are selected in stretches of 2 ** STRETCH_BITS words, so that a passage takes few keys.
+STRETCH_BITS = 6
 CANDIDATE = ["phrase_id", "row", "origin"]
 POSTING = ["row", "position", "term"]
 
@@ -85,35 +91,35 @@ class PositionalIndex:
         return search.complete(stage(search.narrowed(search.anchors())))
 
 
+def _ranked(rank: int) -> Column:
+    return F.col("slots")[F.least(F.lit(rank), F.size("slots") - 1)]
+
+
+def _slots_fit_broadcast(phrases: DataFrame) -> bool:
+    size = F.sum(F.octet_length("term") + SLOT_BYTES)
+    return fits_broadcast(phrases.select(F.inline("slots")).agg(size).first()[0] or 0)
+
+
 class _Search:
     """The steps of one search. A candidate's ``origin`` is the position of its rarest term less that term's offset."""
 
     def __init__(self, postings: DataFrame, phrases: DataFrame, slop: int):
         self._postings, self._slop = postings, slop
         slots = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        self._is_small = fits_broadcast(slots.agg(F.sum(F.octet_length("term") + SLOT_BYTES)).first()[0] or 0)
-        counts = self._lists_of(slots).groupBy("term").count()
-        self._counts = stage(counts.join(self._sent(slots.select("term").distinct()), "term", "left_semi"))
-        counted = lookup_by_counts(slots, self._counts, ["term"], "phrase_id", slots.groupBy("term").count(), "left")
+        counts = stage(self._lists_of(slots).groupBy("term").count())
+        counted = lookup_by_counts(slots, counts, ["term"], "phrase_id", slots.groupBy("term").count(), "left")
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
         ordered = counted.groupBy("phrase_id").agg(rarest_first.alias("slots"))
         # A term without a count sorts first. It is in no document, and so neither is its phrase.
         self._phrases = stage(ordered.where(F.col("slots")[0]["count"].isNotNull()))
 
-    def _sent(self, of_phrases: DataFrame) -> DataFrame:
-        """A table no larger than the phrases' terms: broadcast if their measured size allows it."""
-        return F.broadcast(of_phrases) if self._is_small else of_phrases
-
     def _lists_of(self, wanted: DataFrame) -> DataFrame:
-        """At least the postings of the wanted terms. A shuffle by term would gather a common word in one task."""
-        if not self._is_small:
-            return self._postings
-        return self._postings.join(F.broadcast(wanted.select("term").distinct()), "term", "left_semi")
+        """The postings of the wanted terms and of a few others, without a shuffle."""
+        return may_match(self._postings, wanted, "term")
 
     def _slot(self, rank: int) -> DataFrame:
-        """Each phrase's term of that rank by rarity, or its last."""
-        slot = F.col("slots")[F.least(F.lit(rank), F.size("slots") - 1)]
-        return self._phrases.select("phrase_id", slot["offset"].alias("offset"), slot["term"].alias("term"))
+        """Rows (count, offset, term): each phrase's term of that rank by rarity, or its last."""
+        return self._phrases.select(_ranked(rank).alias("slot")).select("slot.*")
 
     def _probes(self, candidates: DataFrame) -> DataFrame:
         """The positions at which a candidate's term at ``offset`` may lie, each ``shift`` words from its exact one."""
@@ -121,37 +127,34 @@ class _Search:
         return shifted.withColumn("position", F.col("origin") + F.col("offset") + F.col("shift"))
 
     def anchors(self) -> DataFrame:
-        """One candidate for each posting of each phrase's rarest term."""
-        rarest = self._slot(0)
-        if self._is_small:
-            found = self._postings.join(F.broadcast(rarest), "term")
+        """One candidate for each posting of each phrase's rarest term, with ``offset`` and ``term`` of the next."""
+        rarest = [_ranked(0)[name].alias(name) for name in ("offset", "term")]
+        leading, lists = self._phrases.select("phrase_id", *rarest, _ranked(1).alias("next")), self._slot(0)
+        if _slots_fit_broadcast(self._phrases.select(F.slice("slots", 1, 2).alias("slots"))):
+            found = self._postings.join(F.broadcast(leading), "term")
         else:
-            found = lookup_by_counts(self._postings, rarest, ["term"], "row", self._counts)
-        return found.select("phrase_id", "row", (F.col("position") - F.col("offset")).alias("origin"))
+            found = lookup_by_counts(self._lists_of(lists), leading, ["term"], "row", lists.drop("offset").distinct())
+        origin = F.col("position") - F.col("offset")
+        return found.select("phrase_id", "row", origin.alias("origin"), "next.offset", "next.term")
 
-    def narrowed(self, candidates: DataFrame) -> DataFrame:
+    def narrowed(self, anchors: DataFrame) -> DataFrame:
         """The candidates that are also in the list of their second rarest term."""
-        second = self._slot(1)
-        probes = self._probes(self._with_phrase(candidates, second))
-        return probes.join(self._lists_of(second), POSTING, "left_semi").select(*CANDIDATE).distinct()
-
-    def _with_phrase(self, candidates: DataFrame, of_phrases: DataFrame) -> DataFrame:
-        """Look up a row per phrase. A phrase has at most as many candidates as its rarest term has postings."""
-        if self._is_small:
-            return candidates.join(F.broadcast(of_phrases), "phrase_id")
-        counts = self._phrases.select("phrase_id", F.col("slots")[0]["count"].alias("count"))
-        return lookup_by_counts(candidates, of_phrases, ["phrase_id"], "row", counts)
+        met = self._probes(anchors).join(self._lists_of(self._slot(1)), POSTING, "left_semi")
+        return met.select(*CANDIDATE).distinct()
 
     def complete(self, candidates: DataFrame) -> DataFrame:
-        """The matches among stored candidates, from all their terms' lists within the candidates' documents."""
-        slots = self._with_phrase(candidates, self._phrases).select(
-            *CANDIDATE, F.size("slots").alias("length"), F.inline("slots")
-        )
-        nearby = self._lists_of(self._phrases.select(F.inline("slots")))
-        nearby = nearby.join(id_filter(stage(candidates.select("row").distinct())), "row", "left_semi")
+        """The matches among stored candidates, from all their terms' lists within the candidates' stretches of text."""
+        counts = candidates.groupBy("phrase_id").count()
+        # Most phrases have no candidate left, so the others can often be broadcast where all could not.
+        phrases = stage(self._phrases.join(counts, "phrase_id", "left_semi"))
+        if _slots_fit_broadcast(phrases):
+            described = candidates.join(F.broadcast(phrases), "phrase_id")
+        else:
+            described = lookup_by_counts(candidates, phrases, ["phrase_id"], "row", counts)
+        probes = self._probes(described.select(*CANDIDATE, F.size("slots").alias("length"), F.inline("slots")))
+        lists = self._lists_of(phrases.select(F.inline("slots")))
         found = (
-            self._probes(slots)
-            .join(nearby, POSTING)
+            probes.join(may_match(lists, probes, "row", F.shiftright("position", STRETCH_BITS)), POSTING)
             .groupBy(*CANDIDATE, "length")
             .agg(F.sort_array(F.collect_list(F.struct("offset", "shift"))).alias("found"))
             .where(F.size("found") >= F.col("length"))

@@ -7,9 +7,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import jobs, positional_index, staging
+from shelfwise.llm import jobs, key_filter, positional_index, staging
 from shelfwise.llm.decontamination import find_contamination
 from shelfwise.llm.positional_index import PositionalIndex
+from shelfwise.session import configured
 from shelfwise.sources.workspace import small_table
 from shelfwise.statements import statement
 from tests.llm.corpus import corpus, prose, same_rows
@@ -65,6 +66,9 @@ def test_windows_are_found_whatever_their_case_and_punctuation(spark):
 def test_random_texts_with_a_hot_passage(spark, monkeypatch, slop, broadcast):
     if not broadcast:
         monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    if slop == 3:
+        # A filter this small lets nearly everything through.
+        monkeypatch.setattr(key_filter, "WORDS", 1)
     draw, hot = random.Random(slop), prose(0, 12)
 
     def text(longest):
@@ -96,6 +100,29 @@ def test_candidates_come_from_the_rarest_term(spark):
     assert positional_index._Search(index.postings, phrases, 0).anchors().select("origin").collect() == [(98,)] * 3
 
 
+def shuffled_rows(spark, run):
+    """The result of ``run``, and how many rows all its queries wrote to shuffles."""
+    before = max((record.executionId() for record in executions(spark)), default=-1)
+    result, store, written = run(), spark._jsparkSession.sharedState().statusStore(), {}
+    for record in (record for record in executions(spark) if record.executionId() > before):
+        values = store.executionMetrics(record.executionId()).toString()
+        for metric in re.findall(r"shuffle records written,(\d+)", record.metrics().toString()):
+            written[metric] = sum(int(n.replace(",", "")) for n in re.findall(rf"\b{metric} -> ([\d,]+)", values))
+    return result, sum(written.values())
+
+
+def test_phrases_too_many_to_broadcast_still_leave_most_postings_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    texts = [(doc_id, prose(doc_id, 5000)) for doc_id in range(12)]
+    index = PositionalIndex.build(corpus(spark, texts))
+    wanted = [(doc_id, terms(text)[60:70]) for doc_id, text in texts]
+    phrases = small_table(spark, wanted, "phrase_id long, terms array<string>")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, shuffled = shuffled_rows(spark, lambda: index.search(phrases).drop("row").collect())
+    assert sorted(found) == [(doc_id, 60, 70) for doc_id, _ in texts]
+    assert 0 < shuffled < 0.05 * index.postings.count()
+
+
 def test_odd_rows(spark, odd, odd_texts):
     items = [(1, prose(1, 14)), (1, prose(1, 14)), (None, prose(5, 11)), (2, None), (3, ""), (4, "?!"), (5, "ONE")]
     items += [(6, "again " * 12), (7, "漢字 😀"), (8, " ".join(prose(2, 30_000).split()[-11:])), (9, "x" * 100_000)]
