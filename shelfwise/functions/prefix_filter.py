@@ -10,6 +10,7 @@ from shelfwise.functions.arrays import TIE_MARGIN
 
 # A list's number and the query's weight for it.
 Walk = tuple[int, float]
+NO_TARGETS = np.empty(0, np.intp)
 
 
 class PrefixFilter:
@@ -26,6 +27,13 @@ class PrefixFilter:
         squares = np.bincount(np.concatenate(targets), np.concatenate(strengths) ** 2)
         self._largest_norm = max(np.sqrt(squares.max()), self._strongest.max())
         self._sorted: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._weakest_first: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _bounds(self, walks: list[Walk]) -> np.ndarray:
+        """The most that the first one, two, ... of some lists add to any score, even as a tie."""
+        numbers, weights = map(np.array, zip(*walks))
+        by_links, by_norms = np.cumsum(weights * self._strongest[numbers]), np.hypot.accumulate(weights)
+        return np.minimum(by_links, by_norms * self._largest_norm) * (1 + 2 * TIE_MARGIN)
 
     def split(self, walks: list[Walk], floor: float) -> tuple[list[Walk], list[Walk]]:
         """The lists to walk, and those to look up."""
@@ -33,11 +41,29 @@ class PrefixFilter:
         for number, weight in walks:
             weight_of[number] += weight
         longest_first = sorted(weight_of.items(), key=lambda walk: -len(self._targets[walk[0]]))
-        numbers, weights = map(np.array, zip(*longest_first))
-        by_links, by_norms = np.cumsum(weights * self._strongest[numbers]), np.hypot.accumulate(weights)
-        spared = np.searchsorted(np.minimum(by_links, by_norms * self._largest_norm) * (1 + 2 * TIE_MARGIN), floor)
+        spared = np.searchsorted(self._bounds(longest_first), floor)
         return longest_first[spared:], longest_first[:spared]
 
+    def plan(self, walks: list[Walk], floor: float) -> tuple[list[Walk], list[Walk], np.ndarray]:
+        """The lists to walk, those to look up, and further targets to look up in them.
+
+        The longest list that cannot be spared whole matters only through its links that close the gap between the
+        spared lists and the floor. If those are few, their targets stand in for it.
+        """
+        walked, looked_up = self.split(walks, floor)
+        if not walked or walked[0][1] <= 0:
+            return walked, looked_up, NO_TARGETS
+        number, weight = walked[0]
+        if number not in self._weakest_first:
+            order = np.argsort(self._strengths[number])
+            self._weakest_first[number] = self._targets[number][order], self._strengths[number][order]
+        linked, strengths = self._weakest_first[number]
+        gap = floor * (1 - 2 * TIE_MARGIN) - (self._bounds(looked_up)[-1] if looked_up else 0)
+        strong = linked[np.searchsorted(strengths, gap / weight) :]
+        if 2 * len(strong) > len(linked):
+            return walked, looked_up, NO_TARGETS
+        return walked[1:], [*looked_up, walked[0]], strong
+
     def gains(self, looked_up: list[Walk], targets: np.ndarray) -> np.ndarray:
         """What the lists that were not walked add to the scores of some targets."""
         totals = np.zeros(len(targets))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import contention_floor, flat_values, list_lengths
 from shelfwise.functions.numeric import or_zero
-from shelfwise.functions.prefix_filter import PrefixFilter
+from shelfwise.functions.prefix_filter import NO_TARGETS, PrefixFilter
 from shelfwise.operators.lookup import salted_lookup
 from shelfwise.operators.ordering import collect_bounded
 from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
@@ -143,11 +143,11 @@ def _score_tile(queries: pa.Table, links: pa.Table, k: int, runners_up: int, ski
     for query, end in enumerate(runs.run_ends.to_pylist()):
         rows, start = slice(start, end), end
         walks = [(i, weight) for i, weight in zip(lists[rows], weights[rows]) if i >= 0]
-        walks, looked_up = prefix.split(walks, floors[end - 1]) if prefix and walks else (walks, [])
-        if not walks:
+        walks, looked_up, strong = prefix.plan(walks, floors[end - 1]) if prefix and walks else (walks, [], NO_TARGETS)
+        if not walks and not len(strong):
             continue
-        reached = np.concatenate([targets[i] for i, _ in walks])
-        gains = np.concatenate([weight * strengths[i] for i, weight in walks])
+        reached = np.concatenate([strong, *[targets[i] for i, _ in walks]])
+        gains = np.concatenate([np.zeros(len(strong)), *[weight * strengths[i] for i, weight in walks]])
         # Sum each target's gains at one of its occurrences, so the cost follows the links, not the tile.
         places = np.arange(len(reached))
         last_seen[reached] = places

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.functions.arrays import unit_rows
@@ -211,6 +212,34 @@ def test_a_term_of_every_text_is_looked_up_and_not_walked():
     assert walked < in_full / 4
 
 
+def test_a_list_that_decides_the_last_places_alone_is_entered_only_by_its_strongest_links():
+    common = np.random.default_rng(0).permutation(10_000) / 10_000
+    prefix = PrefixFilter([np.arange(10_000), np.array([7, 8])], [common, np.ones(2)])
+    walked, looked_up, strong = prefix.plan([(0, 0.5), (1, 0.8)], floor=0.5 * 0.9997)
+    assert (walked, looked_up) == ([(1, 0.8)], [(0, 0.5)]) and sorted(common[strong]) == [0.9997, 0.9998, 0.9999]
+
+
+@pytest.mark.parametrize("skip_own_keys", [False, True])
+@pytest.mark.parametrize("levels", [3, 20, 10_000])
+def test_any_true_floor_leaves_a_tiles_matches_as_they_are(levels, skip_own_keys):
+    draw, nodes = random.Random(levels), [f"n{i:03d}" for i in range(300)]
+    lists = {key: draw.sample(nodes, size) for key, size in zip(nodes, [300, 200, 100] + [3] * 40)}
+    links = {key: {target: draw.randint(1, levels) / levels for target in own} for key, own in lists.items()}
+    keys = {f"q{i}": draw.sample(nodes[:3], 1 + i % 3) + draw.sample(nodes[3:43], i % 4) for i in range(200)}
+    rows = [(query, key, draw.choice([0.0, 0.01, 0.3, 1.0])) for query, own in keys.items() for key in own]
+    scores = defaultdict(float)
+    for query, key, weight in rows:
+        for target in links[key].keys() - set(keys[query] if skip_own_keys else []):
+            scores[query, target] += weight * links[key][target]
+    expected = best_by_brute_force(scores, K)
+    floors = {query: score * draw.choice([1, 1, 0.9]) for query, rank, _, score in expected if rank == K}
+    queries = pa.table(list(zip(*[(*row, floors[row[0]]) for row in rows])), ["query_id", "key", "weight", "floor"])
+    listed = [(key, list(own), list(own.values())) for key, own in links.items()]
+    tile = pa.table(list(zip(*listed)), ["key", "target_id", "strength"])
+    found = sparse_search._score_tile(queries, tile, K, 0, skip_own_keys)
+    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
+
+
 def test_norms_spare_lists_whose_strongest_links_together_would_not_allow_it():
     prefix = PrefixFilter([np.array([0, 1]), np.array([2, 3]), np.array([4])], [np.ones(2), np.ones(2), np.ones(1)])
     assert prefix.split([(0, 0.4), (1, 0.3), (2, 0.8)], floor=0.6) == ([(2, 0.8)], [(0, 0.4), (1, 0.3)])
