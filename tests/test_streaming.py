@@ -167,6 +167,21 @@ def test_a_batch_of_a_thousand_pairs_reads_little_of_a_state_of_two_million(spar
     assert folder.table("pair_counts").latest().groupBy("baskets").count().collect() == [(2, 1000)]
 
 
+def test_a_batch_of_a_thousand_articles_reads_little_of_the_sales_of_thirty_thousand(spark, awkward_dir, tmp_path):
+    folder, metrics = Output(spark, "check", str(tmp_path / "output")), []
+    profiles = RetailData(spark, awkward_dir).profiles
+    for batch, step in enumerate([1, 30]):
+        sale = F.lit(date(2020, 9, 1)), F.lit("c"), F.col("id").cast("string")
+        sold = spark.range(0, 30_000, step).select(*sale).toDF("t_dat", "customer_id", "article_id")
+        sold.write.parquet(f"{tmp_path}/inbox/{batch}/purchases.parquet")
+        writer = trending.track_trending(inbox_stream(spark, tmp_path / "inbox", "purchases"), profiles, folder)
+        (state,) = catch_up(spark, writer).lastProgress.stateOperators
+        metrics.append(state.customMetrics)
+    whole, small = metrics
+    read = small["rocksdbTotalBytesRead"] + small["rocksdbTotalBytesReadThroughIterator"]
+    assert state.numRowsUpdated == 1000 and 0 < read < 0.05 * whole["rocksdbTotalBytesWritten"]
+
+
 def test_trending_touches_only_the_state_of_the_articles_that_sold(spark, awkward_dir, tmp_path):
     folder, profiles = Output(spark, "check", str(tmp_path / "output")), RetailData(spark, awkward_dir).profiles
     for day, articles in ((date(2020, 8, 2), range(1200)), (date(2020, 9, 1), [998, 999])):
