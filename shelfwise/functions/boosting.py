@@ -40,6 +40,17 @@ class LevelTree:
     def is_finished(self) -> bool:
         return self.values is not None
 
+    def to_record(self) -> dict:
+        """The tree, finished or not, as plain lists."""
+        levels = [[part.tolist() for part in level] for level in self.levels]
+        values = self.values.tolist() if self.is_finished else None
+        return {"features": self.features.tolist(), "levels": levels, "values": values}
+
+    @classmethod
+    def from_record(cls, record: dict) -> LevelTree:
+        levels = [(np.array(features), np.array(cuts, np.uint8)) for features, cuts in record["levels"]]
+        return cls(np.array(record["features"]), levels, record["values"] and np.array(record["values"]))
+
     def add_level(self, splits: np.ndarray, max_leaves: int, learning_rate: float) -> None:
         """Apply the most gainful of the slots' splits that the leaf budget allows. The last level fixes the values."""
         gains, positions, cuts, whole_steps, left_steps, right_steps = splits.T
@@ -86,12 +97,13 @@ def slot_histograms(
     sums, first_cells = np.empty((n_slots, len(columns), 3, n_bins)), slots * n_bins
     # The rows of lists without a positive label add only to the counts.
     pulled = np.flatnonzero((gradients != 0) | (hessians != 0))
-    gradients, hessians = gradients[pulled], hessians[pulled]
+    # As the parts of one complex number, gradient and hessian are summed in a single sweep.
+    pulls = gradients[pulled] + 1j * hessians[pulled]
     for i, bins in enumerate(columns):
-        cells = first_cells + bins
-        pulled_cells = cells.take(pulled)
-        for j, terms in enumerate([(pulled_cells, gradients), (pulled_cells, hessians), (cells, None)]):
-            sums[:, i, j] = np.bincount(*terms, n_slots * n_bins).reshape(n_slots, n_bins)
+        cells, totals = first_cells + bins, np.zeros(n_slots * n_bins, complex)
+        np.add.at(totals, cells.take(pulled), pulls)
+        for j, part in enumerate([totals.real, totals.imag, np.bincount(cells, None, n_slots * n_bins)]):
+            sums[:, i, j] = part.reshape(n_slots, n_bins)
     return sums
 
 

@@ -24,6 +24,14 @@ class LeafTree:
     splits: list[tuple[int, int, int]]
     values: np.ndarray | None = None
 
+    def to_record(self) -> dict:
+        """The finished tree as plain lists."""
+        return {"splits": self.splits, "values": self.values.tolist()}
+
+    @classmethod
+    def from_record(cls, record: dict) -> LeafTree:
+        return cls(list(map(tuple, record["splits"])), np.array(record["values"]))
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches. ``bins`` has one column per row."""
         leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(self.splits)))
@@ -86,7 +94,7 @@ class GrowingTree:
     """The search for the best-first tree over ``features``, under the gradients left by the first ``born`` trees."""
 
     def __init__(self, features: np.ndarray, born: int, settings: RankerSettings):
-        self.born, self._settings = born, settings
+        self.born, self.passes, self._settings = born, 0, settings
         self.question = SomeLeaves(LeafTree([]), features, [0])
         self._root: _Node | None = None
         self._unopened: list[_Node] = []
@@ -96,6 +104,10 @@ class GrowingTree:
         """Whether the tree of ``question`` is final."""
         return not self.question.wanted
 
+    def to_record(self) -> dict:
+        """What repeats the search up to here. Its histograms, which take megabytes, follow from that."""
+        return {"features": self.question.features.tolist(), "born": self.born, "passes": self.passes}
+
     def answer(self, histograms: dict[int, np.ndarray]) -> None:
         """Take in the histograms that ``question`` asked for, of which those without rows may be absent."""
         shape = len(self.question.features), 3, self._settings.bins
@@ -105,6 +117,7 @@ class GrowingTree:
             smaller = histograms[slot].reshape(shape)
             children = [_Node(histogram, self._settings) for histogram in (smaller, parent.histogram - smaller)]
             parent.children = children if parent.left_is_smaller else children[::-1]
+        self.passes += 1
         self._choose_splits()
 
     def _choose_splits(self) -> None:

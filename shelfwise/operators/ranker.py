@@ -7,27 +7,38 @@ value therefore rests on all rows.
 Each round adds one tree, whose leaves are fitted to the gradients left by all trees before it. One pass per
 level would make 1,800 passes, so by default a pass also takes the next few trees one level deeper. The default
 model then needs little more than one pass per tree. ``overlap=False`` grows one tree at a time.
+
+Given a folder, a fit records its trees there now and then. After a stop it carries on from the last record, and ends
+with exactly the trees of a run that was never stopped.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwise.functions.boosting import NO_SPLIT, Branch, LevelTree, best_split
-from shelfwise.functions.leaf_trees import GrowingTree
+from shelfwise.functions.leaf_trees import GrowingTree, LeafTree
 from shelfwise.operators.binned_lists import BinnedLists, Quality, Tree
 from shelfwise.operators.features import ranker_features
 from shelfwise.operators.forest import Forest, Node
 from shelfwise.settings import RankerSettings
+from shelfwise.sources.iterations import Iterations
+
+log = logging.getLogger("shelfwise")
 
 # Finished trees are applied anew in every pass until this many are added to the stored scores at once.
 MAX_UNAPPLIED_TREES = 30
 # This bounds the work of a pass over leaf-wise trees, and how old the gradients behind their splits can be.
 MAX_GROWING_TREES = 20
+# A stopped fit loses fewer passes than this.
+PASSES_PER_RECORD = 30
 
 
 @dataclass
@@ -60,13 +71,15 @@ class LearningCurve:
 class _Booster(ABC):
     """The trees of one training run, finished and growing."""
 
-    def __init__(self, labelled: DataFrame, settings: RankerSettings):
+    def __init__(self, labelled: DataFrame, settings: RankerSettings, folder: str | None):
         self.settings = settings
         self.features = ranker_features(settings)
         self.lists = BinnedLists.pack(labelled, len(self.features), settings)
         self.random = np.random.default_rng(settings.seed)
         self.finished: list[Tree] = []
         self.growing: list = []
+        self.curve = LearningCurve(settings)
+        self._records = Iterations(labelled.sparkSession, folder) if folder else None
 
     def __enter__(self) -> _Booster:
         return self
@@ -78,6 +91,46 @@ class _Booster(ABC):
     def advance(self, measured: range = range(0)) -> Quality:
         """Run one pass. Returns the NDCG means for the numbers of already finished trees in ``measured``."""
 
+    @abstractmethod
+    def _restore(self, finished: list[dict], growing: list[dict]) -> None:
+        """Take over the trees of a record."""
+
+    def run(self, early_stopping: bool) -> None:
+        """Pass over the lists until all trees are finished or, with ``early_stopping``, the curve is complete."""
+        self._resume()
+        passes = 0
+        while not (self.curve.is_complete if early_stopping else len(self.finished) >= self.settings.trees):
+            unmeasured = range(len(self.curve.points), len(self.finished) + 1) if early_stopping else range(0)
+            self.curve.extend(self.advance(unmeasured))
+            passes += 1
+            if self._records and passes % PASSES_PER_RECORD == 0:
+                self._record()
+
+    def _basis(self) -> list:
+        """What a record's trees rest on: their cuts number these bins."""
+        return [repr(self.settings), [edges.tolist() for edges in self.lists.edges]]
+
+    def _record(self) -> None:
+        record = {
+            "basis": self._basis(),
+            "finished": [tree.to_record() for tree in self.finished],
+            "growing": [tree.to_record() for tree in self.growing],
+            "random": self.random.bit_generator.state,
+            "curve": self.curve.points,
+        }
+        self._records.save(pa.table({"record": [json.dumps(record)]}))
+
+    def _resume(self) -> None:
+        if not self._records or not self._records.done:
+            return
+        record = json.loads(self._records.newest().first().record)
+        if record["basis"] != self._basis():
+            log.warning("the recorded trees belong to other settings or feature values; the ranker starts afresh")
+            return
+        self.random.bit_generator.state = record["random"]
+        self.curve.extend(list(map(tuple, record["curve"])))
+        self._restore(record["finished"], record["growing"])
+
     def _settle(self, *still_needed: int) -> None:
         """Now and then, store the scores of as many trees as no pass has to look behind any more."""
         settled = min([len(self.finished), *still_needed])
@@ -113,6 +166,9 @@ class _Booster(ABC):
 class _LevelBooster(_Booster):
     """Grows every tree by one whole level per pass, on the gradients of that pass."""
 
+    def _restore(self, finished: list[dict], growing: list[dict]) -> None:
+        self.finished, self.growing = (list(map(LevelTree.from_record, trees)) for trees in (finished, growing))
+
     def advance(self, measured: range = range(0)) -> Quality:
         settings = self.settings
         self._settle(*measured)
@@ -137,6 +193,16 @@ class _LevelBooster(_Booster):
 class _LeafBooster(_Booster):
     """Grows every tree best-first, on the gradients it started with. Each pass fits one grown tree's leaves anew."""
 
+    def _restore(self, finished: list[dict], growing: list[dict]) -> None:
+        """The growing trees repeat their searches side by side, in about as many passes as one is deep."""
+        self.finished = list(map(LeafTree.from_record, finished))
+        self.growing = [GrowingTree(np.array(record["features"]), record["born"], self.settings) for record in growing]
+        self._settle(*[tree.born for tree in self.growing])
+        while behind := [tree for tree, record in zip(self.growing, growing) if tree.passes < record["passes"]]:
+            answers, _ = self.lists.examine(self.finished, [(tree.born, tree.question) for tree in behind], range(0))
+            for tree, histograms in zip(behind, answers):
+                tree.answer(histograms)
+
     def advance(self, measured: range = range(0)) -> Quality:
         if self._may_start_tree():
             self.growing.append(GrowingTree(self._drawn_features(), len(self.finished), self.settings))
@@ -155,23 +221,26 @@ class _LeafBooster(_Booster):
         return quality
 
 
-def _booster(labelled: DataFrame, settings: RankerSettings) -> _Booster:
-    return (_LeafBooster if settings.leaf_wise else _LevelBooster)(labelled, settings)
+def _booster(labelled: DataFrame, settings: RankerSettings, folder: str | None = None) -> _Booster:
+    return (_LeafBooster if settings.leaf_wise else _LevelBooster)(labelled, settings, folder)
 
 
-def fit_ranker(labelled: DataFrame, settings: RankerSettings) -> Forest:
-    """Fit all trees to a stored ranking set, whose ``features`` are those that the settings list, in that order."""
-    with _booster(labelled, settings) as booster:
-        while len(booster.finished) < settings.trees:
-            booster.advance()
+def fit_ranker(labelled: DataFrame, settings: RankerSettings, folder: str | None = None) -> Forest:
+    """Fit all trees to a stored ranking set, whose ``features`` are those that the settings list, in that order.
+
+    A ``folder`` lets a stopped fit carry on. It must not be shared with a fit to other rows.
+    """
+    with _booster(labelled, settings, folder) as booster:
+        booster.run(early_stopping=False)
     return booster.forest(settings.trees)
 
 
-def fit_with_early_stopping(labelled: DataFrame, settings: RankerSettings) -> tuple[Forest, LearningCurve]:
+def fit_with_early_stopping(
+    labelled: DataFrame, settings: RankerSettings, folder: str | None = None
+) -> tuple[Forest, LearningCurve]:
     """Fit until ``patience`` trees bring no better NDCG for the ``held_out`` customers, and cut at the best tree."""
-    curve = LearningCurve(settings)
-    with _booster(labelled, settings) as booster:
-        while not curve.is_complete:
-            curve.extend(booster.advance(range(len(curve.points), len(booster.finished) + 1)))
+    with _booster(labelled, settings, folder) as booster:
+        booster.run(early_stopping=True)
+    curve = booster.curve
     curve.grown = booster.forest(len(curve.points) - 1)
     return booster.forest(curve.best), curve

@@ -265,11 +265,12 @@ class Trainer(Tables):
         settings, names = self.settings.ranker, ranker_features(self.settings.ranker)
         featured = features.attach(retrieval.candidates(learners))
         labelled = materialize(label_candidates(featured, self.truth("val"), names))
+        records = f"{self.folder.path}/ranker_iterations"
         if settings.early_stopping:
-            forest, curve = ranker.fit_with_early_stopping(hold_out(labelled), settings)
+            forest, curve = ranker.fit_with_early_stopping(hold_out(labelled), settings, records)
             rounds = _rounds(curve.grown, curve.points, curve.best)
         else:
-            forest = ranker.fit_ranker(labelled, settings)
+            forest = ranker.fit_ranker(labelled, settings, records)
             rounds = _rounds(forest, [(None, None)] * (settings.trees + 1), settings.trees)
         self.folder.table("ranker_rounds").publish(small_table(self.spark, rounds, ROUNDS))
         nodes = forest.to_table(self.spark)

@@ -33,7 +33,11 @@ class Iterations:
 
     def resume(self, start: Callable[[], DataFrame]) -> DataFrame:
         """The newest state, or the one that ``start`` builds if no iteration has finished."""
-        return self._spark.read.parquet(f"{self._newest}/state") if self.done else start()
+        return self.newest() if self.done else start()
+
+    def newest(self) -> DataFrame:
+        """The state after the last finished iteration, of which there must be one."""
+        return self._spark.read.parquet(f"{self._newest}/state")
 
     def save(self, state: State) -> State:
         """Store the state after one more iteration. A DataFrame is read back; a local table is written as it is."""

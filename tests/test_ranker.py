@@ -1,5 +1,6 @@
 from dataclasses import replace
 from itertools import groupby, permutations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -240,6 +241,44 @@ def test_early_stopping_measures_every_tree_and_cuts_at_the_best(planted, monkey
     assert {row["customer_id"] for row in sides[1]} == {f"c{customer:03d}" for customer in range(0, 150, 5)}
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Counts the passes over the lists, and stops the fit at the one numbered ``stop_at``."""
+    examine, counter = binned_lists.BinnedLists.examine, SimpleNamespace(made=0, stop_at=None)
+
+    def counted(*arguments):
+        counter.made += 1
+        if counter.made == counter.stop_at:
+            raise InterruptedError
+        return examine(*arguments)
+
+    monkeypatch.setattr(binned_lists.BinnedLists, "examine", counted)
+    return counter
+
+
+@pytest.mark.parametrize("fit", [ranker.fit_ranker, ranker.fit_with_early_stopping])
+@pytest.mark.parametrize("leaf_wise", [False, True])
+def test_a_stopped_fit_carries_on_to_the_very_same_trees(planted, passes, monkeypatch, tmp_path, fit, leaf_wise):
+    monkeypatch.setattr(ranker, "PASSES_PER_RECORD", 3)
+    monkeypatch.setattr(ranker, "MAX_UNAPPLIED_TREES", 4)
+    rows, settings = materialize(hold_out(planted)), replace(SMALL, leaf_wise=leaf_wise)
+    expected, needed = fit(rows, settings), passes.made
+    passes.made, passes.stop_at = 0, 11
+    with pytest.raises(InterruptedError):
+        fit(rows, settings, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 1
+    passes.made, passes.stop_at = 0, None
+    assert fit(rows, settings, str(tmp_path)) == expected
+    # Leaf-wise trees repeat their unfinished searches, of at most one pass per split.
+    assert needed - 9 <= passes.made <= needed - 9 + leaf_wise * (SMALL.max_leaves - 1)
+
+
+def test_trees_recorded_for_other_feature_values_are_not_taken_over(planted, fitted, monkeypatch, tmp_path):
+    monkeypatch.setattr(ranker, "PASSES_PER_RECORD", 5)
+    assert ranker.fit_ranker(planted, SMALL, str(tmp_path)) != fitted
+    assert ranker.fit_ranker(planted.where("customer_id < 'c110'"), SMALL, str(tmp_path)) == fitted
+
+
 @pytest.mark.parametrize("leaf_wise", [False, True])
 def test_without_positive_labels_every_tree_is_one_leaf(planted, leaf_wise):
     forest = ranker.fit_ranker(planted.withColumn("label", F.lit(0)), replace(SMALL, leaf_wise=leaf_wise))
