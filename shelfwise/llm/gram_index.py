@@ -77,7 +77,7 @@ def near_pairs(words: DataFrame, settings: GramSettings = GramSettings()) -> Dat
         tiles = stage(_tiles(words, shared))
         groups = math.ceil((tiles.agg(F.sum(F.col("width") + MARKS)).first()[0] or 0) / GROUP_LETTERS)
         tasks = max(wide_partitions(spark), groups)
-        grouped = tiles.join(words, "id").withColumn("group", block_of("tile", tasks).cast("int"))
+        grouped = tiles.hint("merge").join(words, "id").withColumn("group", block_of("tile", tasks).cast("int"))
         pairs = grouped.repartitionById(tasks, "group").groupBy("group")
         return stage(pairs.applyInArrow(lambda rows: _search(rows, shared), from_arrow_schema(PAIRS)))
     finally:
@@ -141,7 +141,9 @@ def _tiles(words: DataFrame, shared: Broadcast) -> DataFrame:
     own_block, place = block_of("id", F.col("blocks")), ["key", "width", "block"]
     searchers = searchers.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     searchers = stage(searchers.withColumn("tile", F.xxhash64(*place, own_block)))
-    listed = listed.withColumn("block", own_block).join(searchers.select(*place, "tile").distinct(), place)
+    # Spark takes the lists to be as small as the stored words, and would broadcast their row per letter.
+    listed = listed.withColumn("block", own_block).hint("merge")
+    listed = listed.join(searchers.select(*place, "tile").distinct(), place)
     return listed.unionByName(searchers).select("tile", "id", "width", "role", "divide")
 
 

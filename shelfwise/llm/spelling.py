@@ -42,11 +42,13 @@ def group_spellings(
     both_ways = F.stack(F.lit(2), "word", "other", "other_n", "other", "word", "n").alias("word", "form", "form_n")
     most_frequent = F.min(F.struct((-F.col("form_n")).alias("order"), "form", "form_n"))
     neighbours = near_pairs(words, grams).select(both_ways).groupBy("word")
-    described = words.join(neighbours.agg(F.count("*").alias("n_near"), most_frequent.alias("best")), "word", "left")
+    # A stored vocabulary is many times smaller than in memory, so its size on disk must not decide on a broadcast.
+    neighbours = neighbours.agg(F.count("*").alias("n_near"), most_frequent.alias("best")).hint("merge")
+    described = words.join(neighbours, "word", "left")
     best = F.when(F.col("best.form_n") >= ratio * F.col("n"), F.col("best"))
     forms = described.select("word", "n", "n_near", best["form"].alias("form"), best["form_n"].alias("form_n"))
     forms = stage(forms.fillna({"n_near": 0}))
-    rooted = forms.join(_roots(forms), "word", "left")
+    rooted = forms.join(_roots(forms).hint("merge"), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -54,7 +56,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """Rows (word, root) for the words with a form. Each join doubles the steps taken, and chains are short."""
     links = forms.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     while True:
-        jumped = stage(salted_lookup(links, links.toDF("root", "further"), ["root"], "word", "left"))
+        jumped = stage(salted_lookup(links, links.toDF("root", "further"), ["root"], "word", "left", shuffled=True))
         links = jumped.select("word", F.coalesce("further", "root").alias("root"))
         if jumped.where(F.col("further").isNotNull()).isEmpty():
             return links

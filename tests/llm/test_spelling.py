@@ -135,3 +135,11 @@ def test_empty_table_and_a_ratio_that_allows_circles(spark):
     assert group_spellings(occurrences(spark, {})).isEmpty()
     with pytest.raises(ValueError, match="ratio"):
         group_spellings(occurrences(spark, {}), ratio=1)
+
+
+def test_the_lists_of_a_small_vocabulary_are_not_broadcast(spark, monkeypatch, capsys):
+    stage = gram_index.stage
+    monkeypatch.setattr(gram_index, "stage", lambda frame: frame.explain() or stage(frame))
+    assert near_pairs(numbered(spark, ["colour", "color", "collar"])).count() == 1
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "BroadcastExchange" not in plans
