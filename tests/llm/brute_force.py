@@ -81,9 +81,9 @@ def without_repeated_spans(rows: list[tuple], length: int) -> list[tuple]:
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": ([match.span(2) for match in re.finditer(assignment, text or "", re.I | re.A)], 12),
-        "access": ([match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "")], 18),
-        "hex": ([match.span() for match in re.finditer("[0-9a-f]+", text or "")], 16),
+        "assign": [match for match in re.finditer(assignment, text or "", re.I | re.A) if len(match[2]) >= 12],
+        "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 18],
+        "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 16],
     }
-    spans = [(kind, *span) for kind, (found, least) in kinds.items() for span in found if span[1] - span[0] >= least]
+    spans = [(kind, *match.span()) for kind, found in kinds.items() for match in found]
     return sorted(spans, key=lambda span: span[1])
