@@ -178,3 +178,15 @@ def test_adam_adds_up_repeated_rows_and_leaves_the_others_alone():
     adam = network.Adam(network.Adam.initial_state(np.ones((3, 2))), learning_rate=0.1, weight_decay=0.0)
     adam.step(np.array([2, 0, 2]), np.array([[1.0, 1.0], [5.0, -5.0], [-3.0, 1.0]]))
     np.testing.assert_allclose(adam.values, [[0.9, 1.1], [1.0, 1.0], [1.1, 0.9]])
+
+
+def test_factors_too_large_for_a_broadcast_are_not_broadcast_by_their_join(
+    spark, communities, tmp_path, monkeypatch, capsys
+):
+    materialize = als.materialize
+    monkeypatch.setattr(als, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(als, "materialize", lambda frame: frame.explain() or materialize(frame))
+    settings = replace(SETTINGS, als=replace(SETTINGS.als, iterations=1))
+    learned_retrieval.als_fit(spark, communities[0], settings=settings, model_dir=str(tmp_path))
+    half_steps = [plan for plan in capsys.readouterr().out.split("Physical Plan") if "CoGroups" in plan]
+    assert len(half_steps) == 2 and not any("BroadcastExchange" in plan for plan in half_steps)
