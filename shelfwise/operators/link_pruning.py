@@ -18,7 +18,7 @@ from shelfwise.functions.numeric import or_zero
 from shelfwise.operators.ordering import top_k
 from shelfwise.operators.sparse_search import PAIR, sparse_top_k
 from shelfwise.operators.tiles import best_matches, query_sample
-from shelfwise.session import concurrently
+from shelfwise.session import concurrently, releasing_shuffles
 from shelfwise.sources.workspace import materialize
 
 # A key with more links than this is a hub; below it, walking them all costs less than proving that
@@ -73,9 +73,12 @@ class HubGraph:
         slack = or_zero(F.col("weight") * F.col("ceiling"))
         with_slack = queries.join(self.ceilings, "key", "left").withColumn("slack", slack)
         runners_up = (FINALISTS_PER_PLACE - 1) * k
-        finalists = materialize(search(with_slack.drop("ceiling"), self.walked, runners_up=runners_up))
-        hub_keys, hub_links = with_slack.dropna(), self.links.join(self.ceilings, "key", "left_semi")
-        best = materialize(best_matches(_true_scores(finalists, hub_keys, hub_links), k))
+        hub_keys = materialize(with_slack.dropna().withColumn("row_id", F.monotonically_increasing_id()))
+        hub_links = self.links.join(self.ceilings, "key", "left_semi")
+        finalists = search(with_slack.drop("ceiling"), self.walked, runners_up=runners_up)
+        with releasing_shuffles(queries.sparkSession):
+            finalists = materialize(finalists)
+            best = materialize(best_matches(_true_scores(finalists, hub_keys, hub_links), k))
 
         unproven = materialize(_unproven(hub_keys, finalists, best, k))
         if unproven.isEmpty():
@@ -85,11 +88,16 @@ class HubGraph:
 
 
 def _true_scores(finalists: DataFrame, hub_keys: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The finalists' walked scores plus the parts of their hub links that lie below the ceilings."""
+    """The finalists' walked scores plus the parts of their hub links that lie below the ceilings.
+
+    The lookup scatters a query's rows, so they carry the stored ``row_id`` of its hub key instead of its long id.
+    """
     below_ceiling = (
         finalists.select(*PAIR)
         .join(hub_keys, "query_id")
         .join(hub_links, ["key", "target_id"])
+        .select("row_id", "target_id", "strength")
+        .join(hub_keys, "row_id")
         .select(*PAIR, (F.col("weight") * F.least("strength", "ceiling")).alias("score"))
     )
     terms = finalists.drop("rank").unionByName(below_ceiling).repartition("query_id")

@@ -8,7 +8,6 @@ A key with a null weight leads nowhere. Both tables are read several times, so t
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,14 @@ from shelfwise.functions.arrays import contention_floor, flat_values, list_lengt
 from shelfwise.functions.numeric import or_zero
 from shelfwise.functions.prefix_filter import NO_TARGETS, PrefixFilter
 from shelfwise.operators.lookup import salted_lookup
-from shelfwise.operators.ordering import collect_bounded
+from shelfwise.operators.parcels import from_parcels, to_parcels
 from shelfwise.operators.tiles import Grid, best_matches, block_of, tile_matches
 from shelfwise.session import concurrently, wide_partitions
 from shelfwise.sources.workspace import materialize
 
 BLOCK_QUERY_ROWS = 50_000
 TILE_LINKS = 4_000_000
+FINER_BLOCKS = (1, 2, 4)
 MAX_BROADCAST_KEYS = 1_000_000
 FEW_QUERIES_RATIO = 20
 # A key is shipped by several tasks if one would have to ship more than this, and more than an even share.
@@ -52,33 +52,46 @@ def sparse_top_k(
     if rows <= min(MAX_BROADCAST_KEYS, n_links / FEW_QUERIES_RATIO):
         # A small batch of queries should not pay for shuffling the whole graph.
         links = links.join(F.broadcast(queries.select("key")), "key", "left_semi")
-    target_blocks = 1 if n_links <= TILE_LINKS else _target_blocks(links)
-    grid = Grid.covering(queries.sparkSession, rows / BLOCK_QUERY_ROWS, target_blocks)
-    score_tile = partial(_score_tile, k=k, runners_up=runners_up, skip_own_keys=skip_own_keys)
-    share = max(MIN_SHIPPED_LINKS, n_links / wide_partitions(queries.sparkSession))
-    lane_links = share if most_links * grid.query_blocks > share else None
+
+    def score_tile(query_rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _score_tile(query_rows, from_parcels(parcels), k, runners_up, skip_own_keys)
+
+    def search_tiles(fitting: DataFrame) -> DataFrame:
+        grid = _fitting_grid(fitting, links, rows, n_links)
+        share = max(MIN_SHIPPED_LINKS, n_links / wide_partitions(queries.sparkSession))
+        lane_links = share if most_links * grid.query_blocks > share else None
+        query_side, link_side = _tile_sides(fitting, links, grid, lane_links)
+        return grid.search(query_side, to_parcels(link_side), score_tile, k + runners_up)
+
     if longest <= BLOCK_QUERY_ROWS:
-        return grid.search(*_tile_sides(queries, links, grid, lane_links), score_tile, k + runners_up)
+        return search_tiles(queries)
     oversized = materialize(sizes.where(F.col("count") > BLOCK_QUERY_ROWS).select("query_id"))
     fitting, too_long = (queries.join(oversized, "query_id", how) for how in ("left_anti", "left_semi"))
-    tiled = grid.search(*_tile_sides(fitting, links, grid, lane_links), score_tile, k + runners_up)
-    return tiled.unionByName(_search_by_join(too_long, links, k + runners_up, skip_own_keys))
+    return search_tiles(fitting).unionByName(_search_by_join(too_long, links, k + runners_up, skip_own_keys))
 
 
-def _target_blocks(links: DataFrame) -> int:
-    """Enough target blocks that even a block of queries on the best-linked keys fits in a tile."""
-    octaves = links.groupBy("key").count().groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.avg("count"))
-    keys_left, most_links = BLOCK_QUERY_ROWS, 0
-    for _, n_keys, mean_links in sorted(collect_bounded(octaves, 64, "size classes"), reverse=True):
-        most_links += min(n_keys, keys_left) * mean_links
-        keys_left -= min(n_keys, keys_left)
-    return max(1, math.ceil(most_links / TILE_LINKS))
+def _fitting_grid(queries: DataFrame, links: DataFrame, n_rows: int, n_links: int) -> Grid:
+    """A grid in which the links that each block of queries asks for fit its tiles.
+
+    Smaller query blocks are tried first, since every further target block repeats all queries and their matches.
+    """
+    grids = [Grid.covering(queries.sparkSession, finer * n_rows / BLOCK_QUERY_ROWS, 1) for finer in FINER_BLOCKS]
+    if n_links <= TILE_LINKS:
+        return grids[0]
+    lengths, loads = materialize(links.groupBy("key").count()).hint("merge"), []
+    for grid in dict.fromkeys(grids):
+        asked = queries.select("key", block_of("query_id", grid.query_blocks).alias("block")).distinct()
+        by_block = asked.join(lengths, "key").groupBy("block").agg(F.sum("count").alias("links"))
+        loads.append(by_block.agg(or_zero(F.max("links"))).first()[0])
+        if loads[-1] <= TILE_LINKS:
+            return grid
+    return Grid(grids[0].query_blocks, math.ceil(loads[0] / TILE_LINKS))
 
 
 def _tile_sides(
     queries: DataFrame, links: DataFrame, grid: Grid, lane_links: float | None = MIN_SHIPPED_LINKS
 ) -> tuple[DataFrame, DataFrame]:
-    """Each tile's query rows, and the lists of links that lead from their keys into its target block.
+    """Each tile's query rows, and each key's list of links into a target block with the ``tiles`` that ask for it.
 
     A hub's list goes to nearly every query block. Its query blocks are therefore dealt into lanes that ship about
     ``lane_links`` each, and every lane gathers its own copy of the list. None says that no key needs lanes.
@@ -101,8 +114,8 @@ def _tile_sides(
         links.groupBy(*address)
         .agg(F.collect_list(F.struct("target_id", "strength")).alias("links"))
         .select(*address, "links.target_id", "links.strength")
-        .join(askers, address)
-        .select(grid.tile(), "key", "target_id", "strength")
+        .join(askers.groupBy(*address).agg(F.collect_list(grid.tile()).alias("tiles")).hint("merge"), address)
+        .select("tiles", "key", "target_id", "strength")
     )
     return routed.select(grid.tile(), *queries.columns), link_side
 
