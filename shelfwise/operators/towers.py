@@ -28,7 +28,7 @@ from shelfwise.operators.ordering import collect_bounded
 from shelfwise.operators.scaling import Scaling
 from shelfwise.operators.sums import added_up
 from shelfwise.operators.tiles import ResidentTiles, block_of
-from shelfwise.session import concurrently
+from shelfwise.session import concurrently, releasing_shuffles
 from shelfwise.settings import TowerSettings
 from shelfwise.sources.inputs import SCHEMAS
 from shelfwise.sources.iterations import Iterations
@@ -153,13 +153,15 @@ def fit_towers(
         partial(materialize, _shard_needs(pairs, entities, settings)),
         partial(progress.resume, lambda: materialize(_initial_parameters(entities, settings))),
     )
-    addresses = needs.select("part", "idx", "tile")
+    # Addresses compress so well that Spark would broadcast millions of them.
+    addresses = needs.select("part", "idx", "tile").hint("merge")
     with ResidentTiles(pairs.unionByName(needs, allowMissingColumns=True), n_shards) as shards:
         for number in range(progress.done, 0 if pairs.isEmpty() else settings.epochs * settings.merges_per_epoch):
             train = partial(_train_shard, round_number=number, settings=settings)
             terms = shards.apply(addresses.join(parameters, ["part", "idx"]), train, PARAMETERS)
             earlier_losses = parameters.where(F.col("part") == "loss")
-            parameters = progress.save(added_up(terms.unionByName(earlier_losses), ["part", "idx"], np.float32))
+            with releasing_shuffles(spark):
+                parameters = progress.save(added_up(terms.unionByName(earlier_losses), ["part", "idx"], np.float32))
     return _trained_model(parameters, entities, settings)
 
 
