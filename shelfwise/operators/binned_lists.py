@@ -18,7 +18,7 @@ from shelfwise.functions.boosting import CandidateLists, LevelTree
 from shelfwise.functions.leaf_trees import LeafTree, SomeLeaves
 from shelfwise.operators.ordering import collect_bounded, ordered_list
 from shelfwise.operators.ranking_set import EmptyRankingSet
-from shelfwise.operators.sums import collect_sums
+from shelfwise.operators.sums import collect_totals
 from shelfwise.session import task_slots
 from shelfwise.settings import RankerSettings
 from shelfwise.sources.iterations import Iterations
@@ -91,8 +91,8 @@ class BinnedLists:
         mean NDCG for each number of trees in ``measured``. These sums take a few megabytes whatever the data.
         """
         work = _Pass(self.applied, finished[self.applied :], questions, measured, self.settings)
-        terms = self.table.mapInArrow(work.partial_sums, "tree long, slot long, sums binary")
-        totals = collect_sums(terms, ["tree", "slot"], max(self.tasks, task_slots(terms.sparkSession)))
+        terms = self.table.mapInArrow(work.partial_sums, "tree long, slot long, sums array<double>")
+        totals = collect_totals(terms, ["tree", "slot"], self.tasks)
         answers = defaultdict(dict)
         for (number, slot), sums in totals.items():
             answers[number][slot] = sums
@@ -177,8 +177,8 @@ class _Pass:
                 pulls = [values[learning] for values in lists.lambdas(scores)] if asked else []
                 for number, part in asked.items():
                     histograms[number] += part.histograms(learning_bins, *pulls, self.settings.bins)
-        terms = [(QUALITY, n_trees, sums.tobytes()) for n_trees, sums in quality.items()]
+        terms = [(QUALITY, n_trees, sums.ravel()) for n_trees, sums in quality.items()]
         for number, by_slot in histograms.items():
-            terms += [(number, slot, sums.tobytes()) for slot, sums in enumerate(by_slot) if sums[0, 2].any()]
+            terms += [(number, slot, sums.ravel()) for slot, sums in enumerate(by_slot) if sums[0, 2].any()]
         if terms:
             yield pa.record_batch(list(map(list, zip(*terms))), names=["tree", "slot", "sums"])

@@ -10,6 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwise.session import wide_partitions
@@ -40,6 +41,20 @@ def collect_sums(terms: DataFrame, keys: list[str], tasks: int) -> dict[tuple, n
     return totals_of(terms.toArrow(), keys)
 
 
+def collect_totals(terms: DataFrame, keys: list[str], tasks: int) -> dict[tuple, np.ndarray]:
+    """:func:`collect_sums` for ``sums`` that are arrays of doubles, in a loop of many short jobs.
+
+    The driver receives one array per key, however many ``tasks`` there are. Adding takes no further Python task.
+    """
+    if tasks > 1:
+        total = "aggregate(slice(terms, 2, size(terms)), terms[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS sums"
+        gathered = terms.repartition(tasks, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(sums)) AS terms"))
+        terms = gathered.selectExpr(*keys, total)
+    table = terms.toArrow()
+    packed = pa.array([sums.values.to_numpy().tobytes() for sums in table["sums"]], pa.binary())
+    return totals_of(table.select(keys).append_column("sums", packed), keys)
+
+
 def totals_of(terms: pa.Table, keys: list[str]) -> dict[tuple, np.ndarray]:
     """Each key's total among collected terms. It does not depend on their order."""
     return dict(_totals(sorted(zip(*terms.select([*keys, "sums"]).to_pydict().values())), np.float64))

@@ -312,3 +312,17 @@ def test_the_early_stopping_job_starts_from_fusion_order_and_saves_the_best_rank
     (best,) = [row for row in curve if row.is_best]
     assert best == max(curve[1:], key=lambda row: row.holdout_ndcg)
     assert folder.table("ranker").latest().select("tree_id").distinct().count() == best.n_trees
+
+
+def test_the_driver_receives_each_histogram_once_however_many_tasks_there_are(planted, monkeypatch):
+    totals_of, repeats = sums.totals_of, []
+
+    def watched(terms, keys):
+        totals = totals_of(terms, keys)
+        repeats.append(len(terms) - len(totals))
+        return totals
+
+    monkeypatch.setattr(sums, "totals_of", watched)
+    monkeypatch.setattr(binned_lists, "MAX_TASK_ROWS", 500)
+    ranker.fit_ranker(planted, replace(SMALL, trees=1))
+    assert repeats and not any(repeats)
