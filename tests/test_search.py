@@ -292,3 +292,19 @@ def test_an_index_on_request_is_searched_with_enough_probes(spark, space):
     found = embeddings.best_articles(vectors, space.excluded.toDF("customer_id", "article_id"), K, indexed=True)
     exact = {(query, target) for query, _, target, _ in best_by_brute_force(space.scores, K)}
     assert len(exact & {(row.customer_id, row.article_id) for row in found.collect()}) >= 0.95 * len(exact)
+
+
+def dense_tile(n_queries: int, n_targets: int) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """Queries with long ids, targets, and the scores of all pairs."""
+    queries, targets = np.split(np.random.default_rng(0).normal(size=(n_queries + n_targets, 8)), [n_queries])
+    visits = {"query_id": [f"{i:064d}" for i in range(n_queries)], "vector": list(queries), "cells": [[0]] * n_queries}
+    listed = {"target_id": [f"{i:010d}" for i in range(n_targets)], "vector": list(targets), "cell_id": [0] * n_targets}
+    return pa.table(visits), pa.table(listed), queries @ targets.T
+
+
+def test_a_tile_does_not_repeat_a_long_query_id_for_every_match():
+    visits, targets, scores = dense_tile(5000, 100)
+    found = vector_search._score_tile(visits, targets, 50, False)
+    assert found.nbytes < 30 * 50 * len(visits)
+    listed = [[int(match["target_id"]) for match in own] for own in found["matches"].to_pylist()]
+    assert found["query_id"] == visits["query_id"] and listed == np.argsort(-scores)[:, :50].tolist()
