@@ -308,3 +308,12 @@ def test_a_tile_does_not_repeat_a_long_query_id_for_every_match():
     assert found.nbytes < 30 * 50 * len(visits)
     listed = [[int(match["target_id"]) for match in own] for own in found["matches"].to_pylist()]
     assert found["query_id"] == visits["query_id"] and listed == np.argsort(-scores)[:, :50].tolist()
+
+
+def test_a_tile_returns_only_the_matches_that_reach_a_known_floor():
+    visits, targets, scores = dense_tile(30, 100)
+    floors = np.sort(scores)[:, -3]
+    floors[0] = 1000
+    found = vector_search._score_tile(visits.append_column("floor", pa.array(floors)), targets, 50, False)
+    listed = [[int(match["target_id"]) for match in own] for own in found["matches"].to_pylist()]
+    assert listed == np.argsort(-scores)[1:, :3].tolist()
