@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import best_first, nan_as_null, or_zero
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE
+from shelfwise.operators.lookup import HOT_KEYS
 from shelfwise.operators.ordering import top_k
+from shelfwise.operators.tiles import block_of
 from shelfwise.session import wide_partitions
 from shelfwise.settings import FusionSettings
 
 SOURCES = ("als", "content", "popularity", "recency", "two_tower")
+# A customer's feed is merged in lanes of about this many rows.
+LANE_VOTES = 2000
 
 
 def votes_of(sources: dict[str, DataFrame]) -> DataFrame:
@@ -53,30 +57,37 @@ def fuse_feeds(feeds: DataFrame, settings: FusionSettings) -> DataFrame:
     """Fuse delivered rows (customer_id, source_name, source_rank, article_id, score) of any sources and length.
 
     Rows without an article or a positive rank are ignored. An article that a source lists twice counts
-    once, at its best rank.
+    once, at its best rank. One shuffle by customer serves both merges; the longest feeds are split by article.
     """
+    votes, lanes = usable_votes(feeds), F.coalesce(F.ceil(F.col("count") / LANE_VOTES), F.lit(1))
+    long_feeds = votes.groupBy("customer_id").count().where(F.col("count") > LANE_VOTES)
+    longest = F.broadcast(long_feeds.orderBy(F.desc("count"), "customer_id").limit(HOT_KEYS))
     best_entry = F.min(F.struct("source_rank", (-or_zero(nan_as_null("score"))).alias("negated")))
     votes = (
-        usable_votes(feeds)
-        .groupBy(*CUSTOMER_ARTICLE, "source_name")
+        votes.join(longest, "customer_id", "left")
+        .withColumn("lane", block_of("article_id", lanes))
+        .repartition("customer_id", "lane")
+        .groupBy(*CUSTOMER_ARTICLE, "lane", "source_name")
         .agg(best_entry.alias("best"))
-        .select(*CUSTOMER_ARTICLE, "source_name", "best.source_rank", (-F.col("best.negated")).alias("score"))
+        .select(*CUSTOMER_ARTICLE, "lane", "source_name", "best.source_rank", (-F.col("best.negated")).alias("score"))
     )
-    return _fuse(votes, SOURCES, F.array_join(F.sort_array(F.collect_list("source_name")), ","), settings)
+    return _fuse(votes, SOURCES, F.array_join(F.sort_array(F.collect_list("source_name")), ","), settings, "lane")
 
 
 def _score_of(source: str) -> Column:
     return F.max(F.when(F.col("source_name") == source, F.col("score")))
 
 
-def _fuse(votes: DataFrame, scored_sources: Iterable[str], source_list: Column, settings: FusionSettings) -> DataFrame:
+def _fuse(
+    votes: DataFrame, scored_sources: Iterable[str], source_list: Column, settings: FusionSettings, *dealt_by: str
+) -> DataFrame:
     named_weights = [F.when(F.col("source_name") == name, float(value)) for name, value in settings.weights.items()]
     weight = F.coalesce(*named_weights, F.lit(float(settings.other_weight)))
-    fused = votes.groupBy(*CUSTOMER_ARTICLE).agg(
+    fused = votes.groupBy(*CUSTOMER_ARTICLE, *dealt_by).agg(
         F.sum(weight / rank_divisor(settings)).alias("fused_score"),
         F.count("*").cast("int").alias("n_sources"),
         source_list.alias("source_list"),
         *[or_zero(_score_of(name)).alias(f"{name}_score") for name in scored_sources],
-    )
+    ).drop(*dealt_by)
     best = top_k(fused, ["customer_id"], best_first("fused_score", "article_id"), settings.candidates, "fusion_rank")
     return best.select(*CUSTOMER_ARTICLE, "fusion_rank", *fused.columns[2:])
