@@ -19,7 +19,7 @@ from shelfwise.plans.data import RetailData, once
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.inputs import Snapshot
-from shelfwise.sources.workspace import materialize
+from shelfwise.sources.workspace import clustered, materialize
 
 # The stages that a piece of work reads more than once.
 CONTENT_STAGES = ("pairs", "latest_purchases", "content_neighbors")
@@ -54,7 +54,9 @@ class Tables(RetailData):
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build the stage ``name``."""
-        return materialize(build()) if self.stores(name) else build()
+        if not self.stores(name):
+            return build()
+        return materialize(clustered(build(), "customer_id") if name == "pairs" else build())
 
     def together(self, *names: str) -> list:
         """Several tables, whose preparatory jobs run side by side."""
