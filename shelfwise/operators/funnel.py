@@ -24,11 +24,12 @@ def candidate_funnel(
     Every ``source_name`` in ``sources`` is reported, and only customers who bought in a split count towards it.
     """
     delivered = votes.groupBy(*CUSTOMER_ARTICLE).agg(F.collect_set("source_name").alias("sources"))
-    hit, everyone = F.col("bought").isNotNull(), F.lit(None).cast("string")
+    bought = truth.groupBy(*CUSTOMER_ARTICLE).agg(F.collect_set("split").alias("bought_in"))
+    hit, everyone = F.array_contains("bought_in", F.col("split")), F.lit(None).cast("string")
     by_depth = (
         delivered.join(survivors, CUSTOMER_ARTICLE, "left")
+        .join(bought, CUSTOMER_ARTICLE, "left")
         .join(truth.select("split", "customer_id").distinct(), "customer_id")
-        .join(truth.withColumn("bought", F.lit(True)), ["split", *CUSTOMER_ARTICLE], "left")
         .withColumn("source_name", F.explode(F.array_append("sources", everyone)))
         .groupBy("split", "source_name", or_zero("depth").alias("depth"))
         .agg(F.count("*"), F.count_if(hit), F.count_if(hit & (F.size("sources") == 1)))
