@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators.tiles import block_of
+from shelfwise.sources.bucketed import BucketedTable
 from shelfwise.sources.outputs import KeyedTable, Output
+from shelfwise.sources.workspace import scratch_path
 from shelfwise.streaming.backfill import each_batch
 
-MAX_BROADCAST_BYTES = 200_000_000
-SALTS = 32
+# A broadcast passes through the driver anew in every batch.
+MAX_BROADCAST_BYTES = 4 << 20
+# A larger table is stored once per salt: as often as fits this size, within these bounds.
+SALTED_BYTES = 128 << 20
+MIN_SALTS, MAX_SALTS = 8, 32
 
 
 def with_copies_counted(rows: DataFrame) -> DataFrame:
@@ -29,12 +34,23 @@ def with_copies_counted(rows: DataFrame) -> DataFrame:
 
 
 def with_static(stream: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Left-join a stored table: by broadcast if its measured size allows, and otherwise salted by ``spread_by``."""
+    """Left-join a stored table: by broadcast if its measured size allows, and otherwise salted by ``spread_by``.
+
+    The salted table is written once, in buckets, so that a batch shuffles only its own rows.
+    """
     size = table.agg(F.sum(F.octet_length(F.concat_ws("", *table.columns)) + 32)).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return stream.join(F.broadcast(table), key, "left")
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return stream.withColumn("salt", block_of(spread_by, SALTS)).join(repeated, [key, "salt"], "left").drop("salt")
+    salts = min(max(SALTED_BYTES // size, MIN_SALTS), MAX_SALTS)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        address = F.concat(F.col("address").cast("string"), F.lit(":"), key)
+        return rows.withColumn("address", salt).withColumn("address", address)
+
+    spark, copies = table.sparkSession, salted(table, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).drop(key)
+    stored = BucketedTable(spark, scratch_path(spark), "address").publish(copies)
+    joined = salted(stream, block_of(spread_by, salts)).join(stored.hint("merge"), "address", "left")
+    return joined.select(key, *joined.drop(key, "address").columns)
 
 
 def upsert_changes(

@@ -234,3 +234,13 @@ def test_activity_state_is_kept_in_rocksdb_in_any_session(spark, awkward_dir, tm
     with configured(spark, {provider: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}):
         activity.stream_user_activity(spark, awkward_dir, output=str(tmp_path))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
+def test_a_large_static_table_is_neither_broadcast_nor_shuffled_for_a_batch(spark, capsys):
+    table = spark.range(60_000).selectExpr("sha2(string(id), 256) AS customer_id", "id AS age")
+    batch = spark.range(59_900, 60_100).selectExpr("sha2(string(nullif(id, 59950)), 256) AS customer_id", "id AS item")
+    joined = stateful.with_static(batch, table, "customer_id", "item")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.count("Exchange") == 1
+    assert_same_rows(rows_of(joined), rows_of(batch.join(table, "customer_id", "left")))
