@@ -1,11 +1,15 @@
 """What a sparse search sends to its tiles."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwise.operators import sparse_search
+from shelfwise.functions.link_lists import LinkLists, ListSearch
+from shelfwise.operators import link_pruning, sparse_search
 from shelfwise.operators.tiles import Grid
+from shelfwise.session import task_slots
 from shelfwise.sources.workspace import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, best_by_brute_force
 
 
 @pytest.fixture
@@ -29,3 +33,56 @@ def test_targets_are_not_cut_into_blocks_while_the_links_asked_for_fit_a_tile(sh
 
 def test_links_travel_in_fewer_bytes_than_their_strengths_alone_would_take(shipped):
     assert shipped[1].toArrow().nbytes < 8 * 64_000
+
+
+@pytest.fixture
+def grids(monkeypatch):
+    """The grid of every search so far."""
+    seen, search = [], Grid.search
+    monkeypatch.setattr(Grid, "search", lambda grid, *rest: seen.append(grid) or search(grid, *rest))
+    return seen
+
+
+def test_a_million_query_rows_need_only_one_copy_of_the_links_per_core(spark, grids):
+    queries = spark.range(1_000_000).selectExpr("string(id DIV 50) AS query_id", "string(id % 50) AS key", "1D weight")
+    links = spark.range(50).selectExpr("string(id) AS key", "'target' AS target_id", "1D AS strength")
+    sparse_search.sparse_top_k(queries, links, 1)
+    assert grids == [Grid(task_slots(spark), 1)]
+
+
+def test_hubs_are_settled_in_one_search_even_where_their_heads_prove_nothing(spark, grids, monkeypatch):
+    monkeypatch.setattr(link_pruning, "HUB_LINKS", 10)
+    monkeypatch.setattr(link_pruning, "HEAD_LINKS", 2)
+    queries = spark.range(1).selectExpr("'q' AS query_id", "'hub' AS key", "2D AS weight")
+    links = spark.range(50).selectExpr("'hub' AS key", "string(id) AS target_id", "double(id) AS strength")
+    found = link_pruning.HubGraph.prepare(materialize(links)).top_k(materialize(queries), 3)
+    assert_same_rows(found.collect(), [("q", 1, "49", 98.0), ("q", 2, "48", 96.0), ("q", 3, "47", 94.0)])
+    assert len(grids) == 1
+
+
+def test_only_the_head_of_a_hub_is_walked_where_that_proves_the_list(monkeypatch):
+    walked, walk, ids = [], ListSearch._walk, [f"{i:04d}" for i in range(5000)]
+    monkeypatch.setattr(ListSearch, "_walk", lambda *given: walked.extend(given[1]) or walk(*given))
+    links = {"key": ["hub", "rare"], "target_id": [ids, ids[7:8]], "strength": [np.arange(5000.0), [9000.0]]}
+    search = ListSearch(LinkLists.gather([pa.table(links)]), k=2, head_links=10, hub_links=100)
+    targets, scores = search.contenders([(0, 1.0), (1, 1.0)], skipped=np.array([4999]))
+    assert dict(zip(targets, scores)) == {7: 9007, 4998: 4998}
+    assert sum(len(targets) for targets, _ in walked) == 11
+
+
+@pytest.mark.parametrize("head_links", [0, 1, 8, 40])
+@pytest.mark.parametrize("levels", [2, 1000])
+def test_a_tile_of_several_parcels_is_exact_with_any_heads(monkeypatch, head_links, levels):
+    monkeypatch.setattr(sparse_search, "CONTENDERS_AT_ONCE", 50)
+    random, ids = np.random.default_rng(levels), np.array([f"n{i}" for i in range(200)])
+    linked = random.random((200, 200)) < np.where(np.arange(200) < 4, 0.8, 0.02)[:, None]
+    held = random.random((150, 200)) < np.where(np.arange(200) < 4, 0.4, 0.01)
+    strengths = linked * random.integers(levels + 1, size=linked.shape) / levels
+    weights = held * random.choice([0, 1e-20, 0.3, 1], held.shape)
+    lists = [(ids[key], ids[linked[key]].tolist(), strengths[key, linked[key]]) for key in random.permutation(200)]
+    parcels = [pa.table(list(zip(*lists[first::3])), ["key", "target_id", "strength"]) for first in range(3)]
+    askers, keys = random.permutation(np.argwhere(held)).T
+    queries = pa.table({"query_id": ids[askers], "key": ids[keys], "weight": weights[askers, keys]})
+    found, products = sparse_search._score_tile(queries, parcels, 5, head_links, True, 50), weights @ strengths
+    scores = {(f"n{query}", f"n{to}"): products[query, to] for query, to in np.argwhere(held @ linked & ~held)}
+    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], best_by_brute_force(scores, 5))
