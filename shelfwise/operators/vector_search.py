@@ -46,7 +46,8 @@ BLOCK_TARGETS = 65_536
 SLAB_TARGETS = 4096
 SCORES_AT_ONCE = 8_000_000
 QUERIES_AT_ONCE = 512
-MAX_BROADCAST_BYTES = 128 << 20
+# The driver holds several copies of what it broadcasts, and several searches may run at once.
+MAX_BROADCAST_BYTES = 32 << 20
 # Beyond that size, targets are classed by length, and each query first meets this many of the longest.
 LENGTH_CLASSES = 32
 CLASSES_PER_OCTAVE = 8
@@ -66,7 +67,8 @@ def exact_top_k(
     Targets whose measured size allows it are broadcast, and each query is shuffled once. Otherwise both sides meet in
     tiles, and a query is sent only to the targets whose length or direction lets them enter its list.
     """
-    size = F.sum(8 * F.size("vector") + F.octet_length("target_id"))
+    value_bytes = 4 if dict(targets.dtypes)["vector"] == "array<float>" else 8
+    size = F.sum(value_bytes * F.size("vector") + F.octet_length("target_id"))
     (n_targets, n_bytes), n_queries = concurrently(
         queries.sparkSession, targets.agg(F.count("*"), size).first, queries.count
     )
