@@ -14,6 +14,8 @@ CUSTOMER_ARTICLE = ["customer_id", "article_id"]
 CANDIDATE = ["customer_id", "rank", "article_id", "score"]
 SPLITS = ("train", "val", "test")
 INCOMPLETE = "none"
+HEAVY_PURCHASES = 5000
+MAX_HEAVY_BUYERS = 1000
 
 
 def complete(purchases: DataFrame) -> DataFrame:
@@ -58,6 +60,20 @@ def pair_totals(purchases: DataFrame, **weights: Column) -> DataFrame:
     )
 
 
+def pair_totals_by_customer(purchases: DataFrame, **weights: Column) -> DataFrame:
+    """:func:`pair_totals` with a customer's rows side by side, where the long id costs little on disk and in shuffles.
+
+    One shuffle by customer serves both the totals and that order. The heaviest buyers, found by the hash of their id,
+    are added up before their shuffle instead, and spread by article.
+    """
+    buyer = F.hash("customer_id")
+    counts = purchases.groupBy(buyer.alias("buyer")).count().where(F.col("count") > HEAVY_PURCHASES)
+    heavy = [row.buyer for row in counts.orderBy(F.desc("count"), "buyer").head(MAX_HEAVY_BUYERS)]
+    usual = purchases.where(~buyer.isin(heavy)).repartition("customer_id")
+    totals = pair_totals(usual, **weights).union(pair_totals(purchases.where(buyer.isin(heavy)), **weights))
+    return totals.sortWithinPartitions("customer_id")
+
+
 def with_purchase_count(entities: DataFrame, purchases: DataFrame, key: str) -> DataFrame:
     """Add ``n_train``: the number of purchases with the row's ``key``, 0 if there are none."""
     counts = purchases.groupBy(key).agg(F.count("*").alias("n_train"))

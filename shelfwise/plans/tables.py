@@ -19,7 +19,7 @@ from shelfwise.plans.data import RetailData, once
 from shelfwise.session import concurrently
 from shelfwise.settings import DEFAULTS, Settings
 from shelfwise.sources.inputs import Snapshot
-from shelfwise.sources.workspace import clustered, materialize
+from shelfwise.sources.workspace import materialize
 
 # The stages that a piece of work reads more than once.
 CONTENT_STAGES = ("pairs", "latest_purchases", "content_neighbors")
@@ -54,9 +54,7 @@ class Tables(RetailData):
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build the stage ``name``."""
-        if not self.stores(name):
-            return build()
-        return materialize(clustered(build(), "customer_id") if name == "pairs" else build())
+        return materialize(build()) if self.stores(name) else build()
 
     def together(self, *names: str) -> list:
         """Several tables, whose preparatory jobs run side by side."""
@@ -65,7 +63,8 @@ class Tables(RetailData):
     @stage
     def pairs(self) -> DataFrame:
         """Totals per customer and article, with ``sales`` decayed for popularity and ``weight`` for recency."""
-        return interactions.pair_totals(
+        totals = interactions.pair_totals_by_customer if self.stores("pairs") else interactions.pair_totals
+        return totals(
             self.training,
             sales=time_decay(self.as_of, self.settings.popularity.decay_days),
             weight=time_decay(self.as_of, self.settings.recency.decay_days),

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from itertools import groupby
 
+from shelfwise.operators import interactions
+from shelfwise.plans import tables
 from shelfwise.plans.tables import Tables
 from tests.support import write_tables
 
@@ -12,3 +14,20 @@ def test_a_customers_pairs_are_stored_side_by_side(spark, uncoalesced, tmp_path)
     pairs = Tables(spark, write_tables(tmp_path, purchases=purchases), reused=["pairs"]).pairs.collect()
     assert [len(list(run)) for _, run in groupby(pairs, lambda pair: pair.customer_id)] == [31] * 20
     assert sum(pair.n_purchases for pair in pairs) == 700
+
+
+def test_pairs_are_added_up_and_laid_out_by_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "materialize", lambda frame: frame)
+    purchases = [(date(2020, 8, 1), "c", "a", datetime(2020, 8, 1))]
+    Tables(spark, write_tables(tmp_path, purchases=purchases), reused=["pairs"]).pairs.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_heavy_buyers_pairs_are_whole_and_spread_over_several_tasks(spark, uncoalesced):
+    purchases = spark.range(12_000).selectExpr(
+        "if(id < 10000, 'heavy', string(id DIV 4)) AS customer_id", "string(id % 500) AS article_id", "now() AS t_dat"
+    )
+    totals = interactions.pair_totals_by_customer(purchases).selectExpr("*", "spark_partition_id() AS task").collect()
+    heavy = [pair for pair in totals if pair.customer_id == "heavy"]
+    assert [pair.n_purchases for pair in heavy] == [20] * 500 and len({pair.task for pair in heavy}) == 8
+    assert len(totals) == 2500
