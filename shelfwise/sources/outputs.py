@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.session import releasing_shuffles
 from shelfwise.sources.files import Files
 from shelfwise.sources.workspace import shared_folder
 
@@ -78,7 +79,8 @@ class Table:
 
     def _write(self, frame: DataFrame, version: int, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        self._save(frame, folder, partition_by)
+        with releasing_shuffles(frame.sparkSession):
+            self._save(frame, folder, partition_by)
         self._files.write_json(f"{folder}/{MARKER}", frame.schema.jsonValue())
         return self.read([folder], frame.schema)
 

@@ -13,6 +13,7 @@ from shelfwise.sources.iterations import Iterations
 from shelfwise.sources.outputs import KeyedTable, Output, Table
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_rows, rows_of, stated, table_of, write_tables
+from tests.test_scratch_shuffles import files_left_by
 
 
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
@@ -141,3 +142,7 @@ def test_reruns_leave_each_response_and_rejection_once_as_json_lines(spark, awkw
     assert_same_rows(responses, stated(awkward_dir, "export_campaign_lists"))
     assert len({row["request_id"] for row in rejected}) == len(rejected)
     assert {row["reason"] for row in rejected} == {"missing_customer_ids", "list_size_too_small"}
+
+
+def test_a_published_table_leaves_no_shuffle_files(spark, tmp_path):
+    assert files_left_by(spark, Table(spark, str(tmp_path)).publish) == 0
