@@ -24,6 +24,7 @@ from shelfwise.sources.workspace import materialize, small_table
 MAX_CELLS = 256
 MAX_PROBES = 32
 CLUSTERING_ITERATIONS = 10
+VECTORS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,15 @@ def _nearest_cells(centroids: np.ndarray, n: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        closeness = to_matrix(vectors) @ centroids.T
-        return from_matrix(np.argsort(-closeness, axis=1, kind="stable")[:, :n].astype(np.int32))
+        return from_matrix(_best_cells(vectors, centroids, n))
 
     return nearest("vector")
+
+
+def _best_cells(vectors: pa.Array, centroids: np.ndarray, n: int) -> np.ndarray:
+    """A few vectors at a time, so that a worker's memory does not follow the size of its batches."""
+    best = np.empty((len(vectors), min(n, len(centroids))), np.int32)
+    for start in range(0, len(vectors), VECTORS_AT_ONCE):
+        closeness = to_matrix(vectors.slice(start, VECTORS_AT_ONCE)) @ centroids.T
+        best[start : start + VECTORS_AT_ONCE] = np.argsort(-closeness, axis=1, kind="stable")[:, :n]
+    return best
