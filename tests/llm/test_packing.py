@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm import jobs, tokenizing
 from shelfwise.llm.packing import BestFitPacker, Packing, Piece, pack_documents
+from shelfwise.llm.text_arrays import chunks
 from shelfwise.llm.tokenizing import TextEncoder
 from tests.llm.corpus import corpus, prose, same_rows
 from tests.support import grouped, rows_of
@@ -98,3 +99,15 @@ def test_sample_data(spark, sample_dir, sample_texts, ids_of):
     assert all(zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) == p.ids_crc32 for p in pieces)
     tokens = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == tokens > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch):
+    def checked(batches, size):
+        for batch in batches:
+            if batch.nbytes > 1.2e6:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from chunks([batch], size)
+
+    monkeypatch.setattr("shelfwise.llm.packing.chunks", checked)
+    documents = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "repeat('the ', 1000) AS text")
+    assert pack_documents(documents).groupBy().sum("length").first()[0] == 1000 * 1001
