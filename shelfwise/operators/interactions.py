@@ -60,14 +60,20 @@ def pair_totals(purchases: DataFrame, **weights: Column) -> DataFrame:
     )
 
 
-def pair_totals_by_customer(purchases: DataFrame, **weights: Column) -> DataFrame:
+def buyer_activity(purchases: DataFrame) -> DataFrame:
+    """Per ``buyer``, the hash of a customer's id: the ``count`` of purchases and the latest ``t_dat``."""
+    by_buyer = purchases.groupBy(F.hash("customer_id").alias("buyer"))
+    return by_buyer.agg(F.count("*").alias("count"), F.max("t_dat").alias("t_dat"))
+
+
+def pair_totals_by_customer(purchases: DataFrame, activity: DataFrame | None = None, **weights: Column) -> DataFrame:
     """:func:`pair_totals` with a customer's rows side by side, where the long id costs little on disk and in shuffles.
 
     One shuffle by customer serves both the totals and that order. The heaviest buyers, found by the hash of their id,
-    are added up before their shuffle instead, and spread by article.
+    are added up before their shuffle instead, and spread by article. A stored :func:`buyer_activity` saves a scan.
     """
     buyer = F.hash("customer_id")
-    counts = purchases.groupBy(buyer.alias("buyer")).count().where(F.col("count") > HEAVY_PURCHASES)
+    counts = (buyer_activity(purchases) if activity is None else activity).where(F.col("count") > HEAVY_PURCHASES)
     heavy = [row.buyer for row in counts.orderBy(F.desc("count"), "buyer").head(MAX_HEAVY_BUYERS)]
     usual = purchases.where(~buyer.isin(heavy)).repartition("customer_id")
     totals = pair_totals(usual, **weights).union(pair_totals(purchases.where(buyer.isin(heavy)), **weights))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import or_zero, time_decay
@@ -60,10 +60,22 @@ class Tables(RetailData):
         """Several tables, whose preparatory jobs run side by side."""
         return concurrently(self.spark, *[partial(getattr, self, name) for name in names])
 
+    @once
+    def buyer_activity(self) -> DataFrame:
+        """One scan that finds both the last training day and the heavy buyers."""
+        return materialize(interactions.buyer_activity(self.training))
+
+    @once
+    def as_of(self) -> Column:
+        """The last day with a training purchase."""
+        return interactions.latest_date(self.buyer_activity if self.stores("pairs") else self.training)
+
     @stage
     def pairs(self) -> DataFrame:
         """Totals per customer and article, with ``sales`` decayed for popularity and ``weight`` for recency."""
-        totals = interactions.pair_totals_by_customer if self.stores("pairs") else interactions.pair_totals
+        totals = interactions.pair_totals
+        if self.stores("pairs"):
+            totals = partial(interactions.pair_totals_by_customer, activity=self.buyer_activity)
         return totals(
             self.training,
             sales=time_decay(self.as_of, self.settings.popularity.decay_days),
