@@ -26,7 +26,8 @@ def best_articles(
     """
     bought = bought.select(*CUSTOMER_ARTICLE).toDF("query_id", "target_id")
     customers = of_entity(vectors, "customer").toDF("query_id", "vector")
-    customers = customers.join(bought.select("query_id").distinct(), "query_id")
+    # Stored pairs compress so well that Spark would broadcast the ids of very many customers.
+    customers = customers.join(bought.select("query_id").distinct().hint("merge"), "query_id")
     articles, excluded = of_entity(vectors, "article").toDF("target_id", "vector"), None if keep_bought else bought
     if indexed:
         index = IvfIndex.fit(articles)

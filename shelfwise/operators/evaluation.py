@@ -83,8 +83,10 @@ def truth_sizes(truth: DataFrame) -> DataFrame:
 
 def customer_metrics(lists: ModelLists, truth: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """Ranking metrics per model, customer with truth and cutoff ``k``. A missing list scores 0."""
+    # Spark sizes the entries by the files of the lists, not by their number, and would broadcast millions of them.
     hit_positions = (
         lists.entries(max(cutoffs))
+        .hint("merge")
         .join(truth, CUSTOMER_ARTICLE)
         .groupBy(*LIST)
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))

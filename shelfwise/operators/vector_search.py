@@ -151,7 +151,7 @@ def _search_by_angle(
     queries = queries.select("query_id", "vector", by_direction.home("query_id", "axis").alias("query_block"))
     targets = targets.withColumn("target_block", layout.home())
     if excluded is not None:
-        located = excluded.join(targets.drop("vector"), "target_id").join(queries.drop("vector"), "query_id")
+        located = _with_target_block(excluded, targets).join(queries.drop("vector").hint("merge"), "query_id")
         excluded = materialize(located.select(grid.tile(), "query_id", F.col("target_id").alias("banned_id")))
 
     def search(asking: DataFrame, choose: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
@@ -170,10 +170,15 @@ def _search_by_angle(
 
 def _with_floors(queries: DataFrame, scouted: DataFrame, k: int) -> DataFrame:
     """Add ``floor``: the k-th score among some targets, below which no tile needs to return a match."""
-    floors = scouted.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    floors = scouted.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor")).hint("merge")
     return queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
 
 
+def _with_target_block(excluded: DataFrame, targets: DataFrame) -> DataFrame:
+    """Exclusions compress so well that Spark would broadcast millions of them, so this join always shuffles."""
+    return excluded.join(targets.select("target_id", "target_block").hint("merge"), "target_id")
+
+
 def _as_visits(rows: DataFrame, grid: Grid) -> DataFrame:
     return rows.select(grid.tile(), "query_id", "vector", "cells", *{"floor"}.intersection(rows.columns))
 
@@ -254,7 +259,7 @@ def search_cells(
     visits = _as_visits(blocked.withColumn("target_block", F.explode(layout.visited())), grid)
     if excluded is not None:
         bans = (
-            excluded.join(targets.select("target_id", "target_block"), "target_id")
+            _with_target_block(excluded, targets)
             .withColumn("query_block", block_of("query_id", grid.query_blocks))
             .select(grid.tile(), "query_id", F.col("target_id").alias("banned_id"))
         )

@@ -82,3 +82,13 @@ def test_every_stored_segment_gets_a_label_and_intervals(spark, awkward_dir):
         )
         for name in ("segment_label", "mean_purchases", "mean_diversity"):
             assert row[name] == pytest.approx(described[row["segment_id"]][name])
+
+
+def test_the_entries_of_stored_lists_are_never_broadcast(spark, tmp_path, capsys):
+    spark.range(50).selectExpr(
+        "'only' AS model_name", "string(id) AS customer_id", "array('a', string(id), 'b') AS article_ids"
+    ).write.parquet(str(tmp_path / "lists"))
+    lists = ModelLists(spark.read.parquet(str(tmp_path / "lists")), ["only"])
+    truth = spark.range(10**9).selectExpr("string(id) AS customer_id", "string(id) AS article_id")
+    customer_metrics(lists, truth).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
