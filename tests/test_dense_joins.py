@@ -26,3 +26,14 @@ def test_the_tiled_search_broadcasts_neither_customers_nor_what_they_bought(vect
     assert sorted(found.collect()) == expected
     found.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
+
+
+def test_repurchases_are_marked_by_one_shuffle_and_no_broadcast(spark, pairs, capsys):
+    listed = spark.range(4).selectExpr(
+        "'0' AS customer_id", "int(id + 1) AS rank", "string(array(40, 31, 41, 30)[id]) AS article_id", "1D AS score"
+    )
+    marked = embeddings.with_repurchases(listed, pairs)
+    marked.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Broadcast" not in plan
+    assert [row[4:] for row in sorted(marked.collect())] == [(0, None), (1, 1), (0, None), (1, 2)]
