@@ -49,3 +49,7 @@ def test_a_merge_without_the_idle_shard_equals_the_weighted_merge_of_all():
     scales = np.hstack([weights] * 2 + [shares] * 4 + [np.ones((3, 1))])
     assert not terms[2].any()
     np.testing.assert_allclose(terms.sum(axis=0), before[0] + (scales * (after - before)).sum(axis=0), rtol=1e-6)
+
+
+def test_shards_hold_no_null_lists(rounds):
+    assert all(row.features is not None for row in rounds[0][0])
