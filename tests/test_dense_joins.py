@@ -37,3 +37,11 @@ def test_repurchases_are_marked_by_one_shuffle_and_no_broadcast(spark, pairs, ca
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Broadcast" not in plan
     assert [row[4:] for row in sorted(marked.collect())] == [(0, None), (1, 1), (0, None), (1, 2)]
+
+
+def test_exclusions_reach_their_tile_without_null_lists(vectors, pairs, monkeypatch):
+    seen, apply = [], vector_search.apply_to_blocks
+    monkeypatch.setattr(vector_search, "apply_to_blocks", lambda rows, *rest: seen.append(rows) or apply(rows, *rest))
+    found = {(row.customer_id, row.article_id) for row in embeddings.best_articles(vectors, pairs, 60).collect()}
+    assert len(found) == 30 * 60 - 120 and not found & {pair[:2] for pair in pairs.collect()}
+    assert seen[0].where("vector IS NULL OR cells IS NULL").isEmpty()
