@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import cold_start, content, embeddings, evaluation, recency
 from shelfwise.operators.bootstrap import bootstrap_mean
 from shelfwise.operators.evaluation import HEADLINE_CUTOFF, INTERVAL_METRICS, ModelLists
-from shelfwise.operators.history import History
+from shelfwise.operators.history import BOUGHT, History
 from shelfwise.operators.link_pruning import HubGraph
 from shelfwise.operators.popularity import PopularLists
 from shelfwise.plans.data import RetailData
@@ -44,7 +44,9 @@ class Baselines:
         return recency.recency_candidates(self._own(pairs), graph, replace(self.settings.recency, candidates=self.n))
 
     def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.customers, "customer_id", "left_semi")
+        """The customers' rows, stored because a search reads them several times."""
+        own = rows.select(*[name for name in BOUGHT if name in rows.columns])
+        return materialize(own.join(self.customers, "customer_id", "left_semi"))
 
 
 def summarize_ranked(ranked: DataFrame, truth: DataFrame) -> DataFrame:
