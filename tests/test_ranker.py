@@ -326,3 +326,16 @@ def test_the_driver_receives_each_histogram_once_however_many_tasks_there_are(pl
     monkeypatch.setattr(binned_lists, "MAX_TASK_ROWS", 500)
     ranker.fit_ranker(planted, replace(SMALL, trees=1))
     assert repeats and not any(repeats)
+
+
+def test_the_driver_receives_splits_instead_of_histograms(planted, fitted, monkeypatch):
+    totals_of, sizes = sums.totals_of, set()
+
+    def watched(terms, keys):
+        sizes.update(map(len, terms["sums"].to_pylist()))
+        return totals_of(terms, keys)
+
+    monkeypatch.setattr(sums, "totals_of", watched)
+    monkeypatch.setattr(binned_lists, "MAX_TASK_ROWS", 500)
+    assert ranker.fit_ranker(planted.where("customer_id < 'c110'"), SMALL) == fitted
+    assert sizes == {6 * 8}
