@@ -57,21 +57,28 @@ def fuse_feeds(feeds: DataFrame, settings: FusionSettings) -> DataFrame:
     """Fuse delivered rows (customer_id, source_name, source_rank, article_id, score) of any sources and length.
 
     Rows without an article or a positive rank are ignored. An article that a source lists twice counts
-    once, at its best rank. One shuffle by customer serves both merges; the longest feeds are split by article.
+    once, at its best rank. One shuffle by customer serves both merges and the final cut. Only the longest feeds are
+    split by article, and shuffled once more for that cut.
     """
-    votes, lanes = usable_votes(feeds), F.coalesce(F.ceil(F.col("count") / LANE_VOTES), F.lit(1))
+    votes, lanes = usable_votes(feeds), F.ceil(F.col("count") / LANE_VOTES)
     long_feeds = votes.groupBy("customer_id").count().where(F.col("count") > LANE_VOTES)
     longest = F.broadcast(long_feeds.orderBy(F.desc("count"), "customer_id").limit(HOT_KEYS))
+    marked = votes.join(longest, "customer_id", "left")
+    usual = marked.where(F.col("count").isNull())
+    split = marked.where(F.col("count").isNotNull()).withColumn("lane", block_of("article_id", lanes))
+    return _fuse_delivered(usual, settings).unionByName(_fuse_delivered(split, settings, "lane"))
+
+
+def _fuse_delivered(votes: DataFrame, settings: FusionSettings, *dealt_by: str) -> DataFrame:
+    vote = [*CUSTOMER_ARTICLE, *dealt_by, "source_name"]
     best_entry = F.min(F.struct("source_rank", (-or_zero(nan_as_null("score"))).alias("negated")))
     votes = (
-        votes.join(longest, "customer_id", "left")
-        .withColumn("lane", block_of("article_id", lanes))
-        .repartition("customer_id", "lane")
-        .groupBy(*CUSTOMER_ARTICLE, "lane", "source_name")
+        votes.repartition("customer_id", *dealt_by)
+        .groupBy(*vote)
         .agg(best_entry.alias("best"))
-        .select(*CUSTOMER_ARTICLE, "lane", "source_name", "best.source_rank", (-F.col("best.negated")).alias("score"))
+        .select(*vote, "best.source_rank", (-F.col("best.negated")).alias("score"))
     )
-    return _fuse(votes, SOURCES, F.array_join(F.sort_array(F.collect_list("source_name")), ","), settings, "lane")
+    return _fuse(votes, SOURCES, F.array_join(F.sort_array(F.collect_list("source_name")), ","), settings, *dealt_by)
 
 
 def _score_of(source: str) -> Column:

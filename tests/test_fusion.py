@@ -30,3 +30,9 @@ def test_a_feed_that_is_split_into_lanes_gives_the_same_list(feeds, monkeypatch)
     whole = rows_of(fusion.fuse_feeds(feeds, DEFAULTS.fusion))
     monkeypatch.setattr(fusion, "LANE_VOTES", 50)
     assert_same_rows(rows_of(fusion.fuse_feeds(feeds, DEFAULTS.fusion)), whole)
+
+
+def test_a_feed_of_usual_length_is_shuffled_only_once(feeds, capsys):
+    fusion.fuse_feeds(feeds, DEFAULTS.fusion).explain()
+    from_cut_to_votes = capsys.readouterr().out.partition("BroadcastHashJoin")[0]
+    assert "Window" in from_cut_to_votes and from_cut_to_votes.count("Exchange") == 1
