@@ -8,9 +8,11 @@ import pytest
 
 from shelfwise.functions import tower_network as network
 from shelfwise.operators import towers
+from shelfwise.operators.sums import added_up
 from shelfwise.operators.tiles import ResidentTiles
 from shelfwise.plans import learned_retrieval
 from shelfwise.settings import Settings
+from shelfwise.sources.workspace import small_table
 from tests.support import write_tables
 
 
@@ -32,23 +34,20 @@ def rounds(spark, tmp_path_factory):
     return seen
 
 
-def test_a_round_sends_every_article_somewhere_but_not_to_every_shard_that_holds_it(rounds):
+def test_a_round_sends_a_shard_only_some_of_its_articles_and_an_epoch_all(rounds):
     needed = {(row.idx, row.tile) for row in rounds[0][0] if row.part == "article"}
     first, second = ({(row.idx, row.tile) for row in sent if row.part == "article"} for _, sent in rounds)
-    assert first | second == needed
-    for sent in (first, second):
-        assert {idx for idx, _ in sent} == set(range(200)) and len(sent) < 0.8 * len(needed)
-
-
-def test_a_merge_without_the_idle_shard_equals_the_weighted_merge_of_all():
-    random, shares, weights = np.random.default_rng(0), np.array([[0.5], [0.3], [0.2]]), np.full((3, 1), 0.7)
-    before = np.tile(random.random(7), (3, 1))
-    after = before + random.random((3, 7)) * [[1], [1], [0]]
-    needs = pa.table({"share": shares[:, 0], "change_weight": weights[:, 0], "is_home": [False, True, False]})
-    terms = towers._merge_terms(network.Adam(before, 0.1, 0), network.Adam(after, 0.1, 0), needs)
-    scales = np.hstack([weights] * 2 + [shares] * 4 + [np.ones((3, 1))])
-    assert not terms[2].any()
-    np.testing.assert_allclose(terms.sum(axis=0), before[0] + (scales * (after - before)).sum(axis=0), rtol=1e-6)
+    assert first | second == needed and max(len(first), len(second)) < 0.8 * len(needed)
+
+
+def test_a_scaled_row_adds_up_to_exactly_the_terms_of_the_idle_shards(spark):
+    state, shares = np.random.default_rng(0).random(7, np.float32), np.array([0.1, 0.2, 0.3], np.float32)
+    idle = network.Adam(np.tile(state, (3, 1)), 0.1, 0)
+    terms = towers._merge_terms(idle, idle, pa.table({"share": shares, "change_weight": shares}))
+    rows = [(0, term.tobytes(), []) for term in terms] + [(1, state.tobytes(), shares.tolist())]
+    table = small_table(spark, rows, "idx int, sums binary, scales array<float>")
+    totals = dict(added_up(table, ["idx"], np.float32).collect())
+    assert totals[0] == totals[1]
 
 
 def test_shards_hold_no_null_lists(rounds):
