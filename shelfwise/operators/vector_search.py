@@ -156,16 +156,17 @@ def _search_by_angle(
         excluded = materialize(located.select(grid.tile(), "query_id", F.col("target_id").alias("banned_id")))
 
     def search(asking: DataFrame, choose: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        visits = materialize(_visits(asking, choose, layout.cells_by_block()))
-        copies = _copies(targets, visits.select("query_block", "target_block").distinct())
-        visits = _as_visits(visits, grid)
+        # Visits repeat a query's vector for every block, so they are routed twice rather than stored.
+        route = partial(_visits, asking, choose, layout.cells_by_block())
+        copies = _copies(targets, materialize(route(["query_block"]).drop("cells").distinct()))
+        visits = _as_visits(route(asking.columns), grid)
         if excluded is not None:
             visits = side_by_side(visits, excluded)
         copies = copies.select(grid.tile(), "target_id", "vector", "cell_id")
         return grid.search(visits, copies, partial(_score_tile, k=k, cosine=cosine), k)
 
     scouted = search(queries, lambda rows: cones.nearest(rows["vector"], SCOUTS_PER_PLACE * k))
-    bounded = _with_floors(queries, scouted, k)
+    bounded = materialize(_with_floors(queries, scouted, k))
     return search(bounded, lambda rows: cones.ceilings(rows["vector"]) >= rows["floor"].to_numpy()[:, None])
 
 
@@ -184,8 +185,8 @@ def _as_visits(rows: DataFrame, grid: Grid) -> DataFrame:
     return rows.select(grid.tile(), "query_id", "vector", "cells", *{"floor"}.intersection(rows.columns))
 
 
-def _visits(queries: DataFrame, choose: Callable, cells_by_block: list[np.ndarray]) -> DataFrame:
-    """Each query once per ``target_block`` that holds some of the cells it chooses, with those ``cells``."""
+def _visits(queries: DataFrame, choose: Callable, cells_by_block: list[np.ndarray], columns: list[str]) -> DataFrame:
+    """A query's ``columns`` once per ``target_block`` that holds some of the cells it chooses, with those ``cells``."""
     step = max(1, SCORES_AT_ONCE // 8 // (cells_by_block[-1][-1] + 1))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +195,12 @@ def _visits(queries: DataFrame, choose: Callable, cells_by_block: list[np.ndarra
             for block, cells in enumerate(cells_by_block):
                 counts = chosen[:, cells].sum(axis=1)
                 if counts.any():
-                    own = to_lists(cells[np.nonzero(chosen[:, cells])[1]], counts[counts > 0])
-                    visiting = rows.filter(counts > 0).append_column("cells", own)
+                    own = to_lists(cells[np.nonzero(chosen[:, cells])[1]].astype(np.int32), counts[counts > 0])
+                    visiting = rows.select(columns).filter(counts > 0).append_column("cells", own)
                     yield visiting.append_column("target_block", pa.array(np.full(len(own), block)))
 
-    return queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<long>, target_block long")
+    carried = queries.select(*columns).schema.toNullable().toDDL()
+    return queries.mapInArrow(route, f"{carried}, cells array<int>, target_block long")
 
 
 def _copies(targets: DataFrame, tiles: DataFrame) -> DataFrame:
