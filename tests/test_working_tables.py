@@ -4,7 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from shelfwise.plans import comparison
-from shelfwise.plans.tables import Tables
+from shelfwise.plans.tables import RULE_STAGES, Tables
 
 
 def is_on_disk(files: list[str]) -> bool:
@@ -23,3 +23,10 @@ def test_the_first_fit_of_a_comparison_is_gone_before_the_second_ends(spark, awk
     monkeypatch.setattr(Tables, "rule_recommender", watched)
     assert comparison.retraining_gain(spark, awkward_dir).count()
     assert on_disk == [[True], [False, True]]
+
+
+def test_fusion_reads_stored_lists_and_repeats_no_search(spark, awkward_dir, capsys):
+    tables = Tables(spark, awkward_dir, reused=RULE_STAGES)
+    fused = tables.rule_recommender().candidates(tables.customers)
+    fused.explain()
+    assert "InArrow" not in capsys.readouterr().out and fused.where("source_list LIKE '%recency%'").count()
