@@ -3,10 +3,14 @@
 import re
 
 from shelfwise.operators.evaluation import source_recall
+from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.fusion import fuse_sources
+from shelfwise.operators.ranking_set import label_candidates
+from shelfwise.plans.ranking import delivered_with_features
+from shelfwise.plans.tables import FEATURE_STAGES, Tables
 from shelfwise.session import configured
 from shelfwise.settings import DEFAULTS
-from shelfwise.sources.workspace import small_table
+from shelfwise.sources.workspace import materialize, small_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 BY_PAIR = r"Exchange hashpartitioning\(customer_id#\d+, article_id"
@@ -22,3 +26,15 @@ def test_recall_leaves_the_candidates_with_their_customer(spark, capsys):
         recall.explain()
         assert sorted(map(tuple, recall.collect())) == [("any", 3, 1, 1, 0.25), ("content", 3, 1, 1, 0.25)]
     assert not re.search(BY_PAIR, capsys.readouterr().out)
+
+
+def test_labels_leave_the_candidates_with_their_customer(spark, awkward_dir, capsys):
+    tables = Tables(spark, awkward_dir, reused=FEATURE_STAGES)
+    fused, features = delivered_with_features(tables)
+    features = FeatureTables(*map(materialize, (features.customers, features.affinities)), features.catalog)
+    with configured(spark, NO_BROADCAST):
+        labelled = label_candidates(fused, features, materialize(tables.truth("val")))
+        labelled.explain()
+    assert not re.search(BY_PAIR, capsys.readouterr().out)
+    hits = fused.join(tables.truth("val"), ["customer_id", "article_id"]).count()
+    assert labelled.where("label = 1").count() == hits and labelled.where("label = 0").count() == fused.count() - hits
