@@ -192,7 +192,10 @@ class Recommender:
         if self.ranker is not None:
             scored = self.ranker.shortlist(candidates, 2 * longest)
             return self._diversified(scored.select(*SHORTLIST, "category"), warm)
-        first = candidates.where(F.col("fusion_rank") <= 2 * longest)
+        # One customer's long list must not lengthen the shortlists of all others.
+        reach = warm.groupBy("customer_id").agg((2 * F.max("n").cast("long")).alias("reach"))
+        first = candidates.where(F.col("fusion_rank") <= 2 * longest).join(reach, "customer_id")
+        first = first.where(F.col("fusion_rank") <= F.col("reach"))
         first = first.withColumnsRenamed({"fused_score": "score", "fusion_rank": "place"}).select(*SHORTLIST)
         ids = ShortIds(warm)
         # Storing the shortlist releases the shuffle files of the searches and the fusion before it is dealt by article.

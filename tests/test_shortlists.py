@@ -25,6 +25,11 @@ def test_a_shortlist_is_stored_and_travels_without_its_customers_ids(looked_up):
     assert len({path.rpartition("/")[0] for path in looked_up.inputFiles()}) == 1
 
 
+def test_one_long_request_does_not_lengthen_the_other_shortlists(looked_up):
+    *others, longest = sorted(row["count"] for row in looked_up.groupBy("customer_id").count().collect())
+    assert longest > 4 and max(others) == 4
+
+
 def test_short_ids_give_back_every_row_of_their_customers(spark):
     rows = [(1, "a"), (1, "a"), (2, "A"), (3, "a "), (4, "")]
     table = small_table(spark, rows, "value int, customer_id string")
