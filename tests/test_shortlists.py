@@ -3,7 +3,9 @@
 import pytest
 
 from shelfwise.operators import recommender
+from shelfwise.operators.features import FeatureTables
 from shelfwise.operators.short_ids import ShortIds
+from shelfwise.plans import ranking
 from shelfwise.plans.tables import RULE_STAGES, Tables
 from shelfwise.sources.workspace import small_table
 
@@ -35,3 +37,10 @@ def test_short_ids_give_back_every_row_of_their_customers(spark):
     table = small_table(spark, rows, "value int, customer_id string")
     ids = ShortIds(table)
     assert sorted(map(tuple, ids.restore(ids.shorten(table)).collect())) == rows
+
+
+def test_candidates_are_scored_without_their_customers_ids(spark, awkward_dir, monkeypatch):
+    seen, attach = [], FeatureTables.attach
+    monkeypatch.setattr(FeatureTables, "attach", lambda own, rows: seen.append(dict(rows.dtypes)) or attach(own, rows))
+    scored = ranking.ranker_score(spark, awkward_dir)
+    assert seen[0]["customer_id"] == "bigint" and dict(scored.dtypes)["customer_id"] == "string"
