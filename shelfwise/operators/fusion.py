@@ -27,9 +27,17 @@ def votes_of(sources: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, named).toDF(*CUSTOMER_ARTICLE, "source_name", "source_rank", "score")
 
 
+def by_customer(rows: DataFrame) -> DataFrame:
+    """The rows, dealt as fusion needs them."""
+    return rows.repartition(wide_partitions(rows.sparkSession), "customer_id")
+
+
 def fuse_sources(sources: dict[str, DataFrame], settings: FusionSettings) -> DataFrame:
-    """Fuse the retrievers' own lists, each with rows (customer_id, rank, article_id, score)."""
-    return fuse_votes(votes_of(sources), sources, settings)
+    """Fuse the retrievers' own lists, each with rows (customer_id, rank, article_id, score).
+
+    Each list is dealt on its own, so one that already lies :func:`by_customer` is not shuffled at all.
+    """
+    return fuse_votes(votes_of({name: by_customer(rows) for name, rows in sources.items()}), sources, settings)
 
 
 def fuse_votes(votes: DataFrame, sources: Iterable[str], settings: FusionSettings) -> DataFrame:
@@ -40,7 +48,7 @@ def fuse_votes(votes: DataFrame, sources: Iterable[str], settings: FusionSetting
     """
     names = sorted(sources)
     listed = F.concat_ws(",", *[F.when(_score_of(name).isNotNull(), name) for name in names])
-    return _fuse(votes.repartition(wide_partitions(votes.sparkSession), "customer_id"), names, listed, settings)
+    return _fuse(by_customer(votes), names, listed, settings)
 
 
 def usable_votes(feeds: DataFrame) -> DataFrame:

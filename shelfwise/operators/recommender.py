@@ -15,7 +15,7 @@ from shelfwise.operators.diversity import cap_categories, category, maximal_marg
 from shelfwise.operators.embeddings import best_articles, within_unit_range
 from shelfwise.operators.features import FeatureTables, listed_features
 from shelfwise.operators.forest import Forest, ranker_order
-from shelfwise.operators.fusion import fuse_sources, votes_of
+from shelfwise.operators.fusion import by_customer, fuse_sources, votes_of
 from shelfwise.operators.history import History
 from shelfwise.operators.interactions import CUSTOMER_ARTICLE, of_entity
 from shelfwise.operators.link_pruning import HubGraph
@@ -124,7 +124,8 @@ class Recommender:
 
         def trending() -> DataFrame:
             lists = popular or PopularLists(self.popularity, settings.popularity.candidates)
-            audience = customers.distinct().join(self.age_groups, "customer_id", "left")
+            # Dealing the audience before it gets its lists shuffles one row per customer instead of one per article.
+            audience = by_customer(customers.distinct().join(self.age_groups, "customer_id", "left"))
             return lists.for_audience(audience, settings.popularity.candidates)
 
         retrievers = {
